@@ -67,7 +67,7 @@ def finish_profile(columns: DataFrame, tallies: DataFrame) -> DataFrame:
         "n_skipped",
         "coalesce(total, 0) AS total",
         "least(minimum, if(n_filled < n_rows, 0D, NULL)) AS minimum",
-        "greatest(maximum, if(n_filled < n_rows, 0D, NULL)) AS maximum",
+        "greatest(if(n_filled < n_rows, 0D, NULL), maximum) AS maximum",
     ).withColumn("average", mean())
 
 
