@@ -5,23 +5,26 @@ from pathlib import Path
 
 import pytest
 
+from tallyloom.operators import joins, windows
 from tallyloom.session import build_session
 from tests.odd_tables import write_tables
 
 BUILT_TABLES = {"built-odd": False, "built-empty": True}
+SPLIT = "+split"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,built-odd",
-        help=f"Which tables whole jobs are checked on: folders of TEST_DATA_DIR, {' or '.join(BUILT_TABLES)}.",
+        default=f"sf0.001,built-odd{SPLIT}",
+        help=f"Which tables whole jobs are checked on: folders of TEST_DATA_DIR, {' or '.join(BUILT_TABLES)}. "
+        f"With {SPLIT} they take the plans meant for huge tables.",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +48,24 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, sample_dir, tmp_path_factory):
-    if request.param in BUILT_TABLES:
-        return write_tables(tmp_path_factory.mktemp(request.param), sample_dir, BUILT_TABLES[request.param])
-    return str(Path(sample_dir).parent / request.param)
+def built_dirs(sample_dir, tmp_path_factory):
+    return {
+        name: write_tables(tmp_path_factory.mktemp(name), sample_dir, is_empty)
+        for name, is_empty in BUILT_TABLES.items()
+    }
+
+
+@pytest.fixture
+def data_dir(request, sample_dir, built_dirs):
+    if request.param.endswith(SPLIT):
+        request.getfixturevalue("as_if_huge")
+    name = request.param.removesuffix(SPLIT)
+    return built_dirs.get(name, str(Path(sample_dir).parent / name))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Make a handful of rows enough for groups to be cut and joins to be salted."""
+    monkeypatch.setattr(windows, "MIN_ROWS_PER_RANGE", 8)
+    monkeypatch.setattr(windows, "MAX_UNCUT_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)

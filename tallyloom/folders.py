@@ -22,6 +22,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -51,6 +58,11 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
+def literal_path(path: str) -> str:
+    """A path with its glob characters escaped, as Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
     """A `Folder.uri` as an Arrow file system and a path on it, for code that runs outside the JVM."""
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

@@ -6,7 +6,7 @@ are blank, blanks count as zero, and a column passes for numeric if its cells me
 numbers.
 
 Every cast sits behind a pattern, because Spark's own casts accept more (``1d``, ``inf``) than
-either rule does.
+either rule does. Patterns in turn sit behind comparisons that settle most cells far more cheaply.
 """
 
 from pyspark.sql import Column
@@ -22,12 +22,14 @@ _SPACES = r"\p{IsWhite_Space}*+"
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _STRICT_DECIMAL = rf"\A\s*+[+-]?{_DIGITS}\s*+\z"
 _STRICT_INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
-_STRICT_BOOLEAN = r"\A(?i:true|false)\z"
 _NUMBER_START = rf"\A{_SPACES}[+-]?(?:\.?\d|Infinity)"
 _LENIENT_DECIMAL = rf"\A{_SPACES}([+-]?(?:{_DIGITS}|Infinity)){_SPACES}\z"
-_LENIENT_ZERO = rf"\A(?:{_SPACES}|false|FALSE)\z"
+_ONLY_SPACES = rf"\A{_SPACES}\z"
 _RADIX_LITERAL = rf"\A{_SPACES}0(?i:x[0-9a-f]++|o[0-7]++|b[01]++){_SPACES}\z"
 
+# Digits, signs, the point and ASCII white space all sort below this character; letters do not.
+_PAST_DIGITS = ":"
+
 # Per radix letter: the base, and how many of its digits fit into 64 bits.
 _RADIXES = {"x": (16, 16), "o": (8, 21), "b": (2, 64)}
 
@@ -44,17 +46,17 @@ def present(cell: Column) -> Column:
 
 def decimal_value(cell: Column) -> Column:
     """The double that a strictly written number spells, else null."""
-    return F.when(cell.rlike(_STRICT_DECIMAL), cell.cast("double"))
+    return F.when((cell < _PAST_DIGITS) & cell.rlike(_STRICT_DECIMAL), cell.cast("double"))
 
 
 def integer_value(cell: Column) -> Column:
     """The 64-bit integer that the cell spells, else null."""
-    return F.when(cell.rlike(_STRICT_INTEGER), cell.try_cast("long"))
+    return F.when(~cell.contains(".") & cell.rlike(_STRICT_INTEGER), cell.try_cast("long"))
 
 
 def boolean_value(cell: Column) -> Column:
     """True or false for those words in any ASCII case, else null."""
-    return F.when(cell.rlike(_STRICT_BOOLEAN), cell.try_cast("boolean"))
+    return F.when((F.octet_length(cell) <= 5) & F.lower(cell).isin("true", "false"), F.lower(cell) == "true")
 
 
 def filled(cell: Column) -> Column:
@@ -63,26 +65,30 @@ def filled(cell: Column) -> Column:
 
 
 def first_filled_pos(cells: Column) -> Column:
-    """The position, from 1, of the first non-blank cell of an array; 0 if there is none."""
-    return F.array_position(F.transform(cells, lambda cell: cell != ""), True)
+    """The position, from 1, of the first non-blank cell of an array; null if there is none."""
+    first_filled = F.get(F.array_except(cells, F.lit(["", None])), 0)
+    return F.when(F.get(cells, 0) != "", 1).otherwise(F.array_position(cells, first_filled))
 
 
 def starts_like_number(cell: Column) -> Column:
     """The lenient class test, which ``12kg`` and ``2024-01-05`` pass."""
-    return cell.rlike(_NUMBER_START)
+    return ((cell >= "0") & (cell < _PAST_DIGITS)) | (~_is_word(cell) & cell.rlike(_NUMBER_START))
 
 
 def is_wholly_number(cell: Column) -> Column:
     """Whether the whole cell, outer white space aside, is a decimal number or ``Infinity``."""
-    return cell.rlike(_LENIENT_DECIMAL)
+    return ~_is_word(cell) & cell.rlike(_LENIENT_DECIMAL)
 
 
 def lenient_value(cell: Column) -> Column:
     """The number that lenient statistics see: 0 for a blank, null for a cell they skip."""
+    is_ascii = F.length(cell) == F.octet_length(cell)
+    digits = F.when(is_ascii, cell).otherwise(F.regexp_extract(cell, _LENIENT_DECIMAL, 1))
     return (
-        F.when(is_wholly_number(cell), F.regexp_extract(cell, _LENIENT_DECIMAL, 1).cast("double"))
-        .when(cell.isNull() | cell.rlike(_LENIENT_ZERO), 0.0)
-        .when(cell.isin("true", "TRUE"), 1.0)
+        F.when(is_wholly_number(cell), digits.cast("double"))
+        .when(cell.isNull() | cell.isin("", "false", "FALSE"), 0.0)
+        .when(_is_word(cell), F.when(cell.isin("true", "TRUE"), 1.0))
+        .when(cell.rlike(_ONLY_SPACES), 0.0)
         .when(cell.rlike(_RADIX_LITERAL), _radix_value(F.lower(cell)))
     )
 
@@ -92,6 +98,11 @@ def lenient_amount(cell: Column) -> Column:
     return F.coalesce(lenient_value(cell), F.lit(0.0))
 
 
+def _is_word(cell: Column) -> Column:
+    """Whether the cell starts with an ASCII letter or the like, and so cannot spell a number."""
+    return cell.between(_PAST_DIGITS, "~") & ~cell.startswith("Infinity")
+
+
 def _radix_value(literal: Column) -> Column:
     """A lower-case 0x, 0o or 0b literal as a double. Digits beyond 64 bits only scale it."""
     digits = F.regexp_extract(literal, r"0[xob]0*(\w+)", 1)

@@ -58,6 +58,12 @@ def is_well_formed(text: Column, width: Column, separator: str = ",") -> Column:
     return F.regexp_like(text, pattern)
 
 
+def ends_in_quote(text: Column, separator: str = ",") -> Column:
+    """Whether a text that starts at the start of a record ends inside a quoted field."""
+    field = _closed_field(separator)
+    return text.contains('"') & ~text.rlike(rf"\A{field}(?:[{re.escape(separator)}\r\n]{field})*+\z")
+
+
 def joined(cells: Column) -> Column:
     """An array of cells as one comma-separated record, quoted where needed."""
 

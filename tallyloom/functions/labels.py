@@ -77,6 +77,11 @@ def output_name(report_name: Column, moment: Column) -> Column:
     return F.concat(F.replace(name, F.lit(" "), F.lit("_")), F.lit("_"), file_stamp(moment))
 
 
+def file_stem(name: Column) -> Column:
+    """A form of any name that is safe and short enough to be part of a file name. It need not be unique."""
+    return F.substring(F.regexp_replace(name, r"[^\w-]", "_"), 1, 100)
+
+
 def run_name(report_name: str, moment: datetime) -> str:
     """`output_name` for one known run."""
     return "_".join([*report_name.split(" "), f"{moment:%Y%m%d_%H%M%S}"])
@@ -84,7 +89,4 @@ def run_name(report_name: str, moment: datetime) -> str:
 
 def json_text(value: Column) -> Column:
     """A struct, map or array as one line of JSON that keeps null fields and microseconds."""
-    text = F.to_json(value, {"ignoreNullFields": "false", **PRECISE_TIMES})
-    for line_break in "\u0085\u2028\u2029":
-        text = F.replace(text, F.lit(line_break), F.lit(f"\\u{ord(line_break):04x}"))
-    return text
+    return F.to_json(value, {"ignoreNullFields": "false", **PRECISE_TIMES})

@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.windows import over_groups, running_max
 from tallyloom.session import task_slots
+from tallyloom.staging import is_staged_within, stage
 
 LANES_PER_SLOT = 4
+MAX_BROADCAST_BYTES = 4 << 20
+
+
+def lookup_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
+    """An inner join that broadcasts ``light`` if it is measured to be small, and is a `salted_join` otherwise."""
+    light = stage(light)
+    if is_staged_within(light, MAX_BROADCAST_BYTES):
+        return heavy.join(F.broadcast(light), list(on))
+    return salted_join(heavy, light, on, salt)
 
 
 def salted_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.cells import strip
 from tallyloom.operators import lenient
-from tallyloom.operators.joins import salted_join
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import first_rows
 
 # How many observations the fallback rate is worth, and the chance given to a default that nobody has judged.
@@ -56,7 +56,7 @@ def suggest(model: DataFrame, offered: DataFrame) -> DataFrame:
         return f"(coalesce({level}_picked, 0) + {PRIOR_WEIGHT}D * {fallback}) / (coalesce({level}_offered, 0) + {PRIOR_WEIGHT}D)"
 
     headings = offered.select(*_HEADING).distinct().join(counts("heading", _HEADING), _HEADING, "left")
-    with_heading = salted_join(offered, headings, _HEADING, salt=F.col("table_id"))
+    with_heading = lookup_join(offered, headings, _HEADING, salt=F.col("table_id"))
     # Each of the four shape features has two values, so there are at most 16 shapes.
     with_shape = with_heading.join(F.broadcast(counts("shape", _SHAPE)), _SHAPE, "left")
     score = smoothed("heading", smoothed("shape", f"if(is_default, {DEFAULT_CONFIDENCE}D, 0)"))

@@ -22,8 +22,13 @@ def data_columns(frame: DataFrame, order: str) -> list[str]:
 
 
 def preview(frame: DataFrame, order: str, n: int = ANALYSIS_PREVIEW_ROWS, pos: str = "pos") -> DataFrame:
-    """The first ``n`` rows in source order, numbered in ``pos``. Each task passes on at most ``n`` rows."""
-    first = nan_to_null(frame.orderBy(column(order)).limit(n))
+    """The first ``n`` rows in source order, numbered in ``pos``.
+
+    Only the order column is scanned in full. Its n-th value becomes a filter on the second scan,
+    which skips every row group that starts later.
+    """
+    last_shown = frame.select(column(order)).orderBy(column(order)).limit(n).agg(F.max(column(order))).scalar()
+    first = nan_to_null(frame.where(column(order) <= last_shown).orderBy(column(order)).limit(n))
     listed = first.agg(F.collect_list(F.struct("*")).alias("rows"))
     in_order = F.array_sort("rows", lambda a, b: F.when(a[order] < b[order], -1).when(a[order] > b[order], 1).otherwise(0))
     return listed.select(F.posexplode(in_order)).select((F.col("pos") + 1).alias(pos), "col.*")

@@ -64,6 +64,7 @@ def column_summaries(table_set: TableSet) -> DataFrame:
         "col_pos",
         "column_name",
         "kind",
+        "inferred_type",
         "n_values",
         "CASE kind WHEN 'numeric' THEN total WHEN 'boolean' THEN n_true END AS total",
         "CASE kind WHEN 'numeric' THEN mean WHEN 'boolean' THEN n_true / n_values END AS mean",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import constant, quoted
-from tallyloom.operators.joins import salted_join
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.rows import data_columns
 
 # Neighbouring rows of a table travel together in blocks of this size; blocks are spread over tasks.
@@ -47,8 +47,8 @@ class TableSet:
         return headers.unionByName(self.rows)
 
     def rows_with(self, per_table: DataFrame) -> DataFrame:
-        """The rows joined to facts about their table, with the blocks of a large table on different tasks."""
-        return salted_join(self.rows, per_table, ["table_id"], salt=block_of("row_no"))
+        """The rows joined to facts about their table. A large table never gathers in one task."""
+        return lookup_join(self.rows, per_table, ["table_id"], salt=block_of("row_no"))
 
 
 def single_heading_row(frame: DataFrame, order: str) -> list[Column]:

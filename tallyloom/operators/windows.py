@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.labels import PRECISE_TIMES
 from tallyloom.session import task_slots
+from tallyloom.staging import is_staged_within
 
+# A staged table of this size, or any table of this many rows, is too small to be worth cutting.
+MAX_UNCUT_BYTES = 1 << 20
 MIN_ROWS_PER_RANGE = 50_000
+
 RANGES_PER_SLOT = 4
 SAMPLES_PER_RANGE = 16
 
@@ -60,18 +64,20 @@ def over_groups(frame: DataFrame, within: Sequence[str], order: Sequence[str], /
     ``order`` must tell the rows of a group apart. The rows are shuffled once, but their key
     columns are read up to three more times, so stage a frame that is costly to compute.
     """
+    if within and is_staged_within(frame, MAX_UNCUT_BYTES):
+        return frame.withColumns(_windowed(folds, within, order))
     group = F.struct(*within) if within else F.lit(0)
     key = F.struct(group.alias("group"), F.struct(*order).alias("order"))
     cuts, n_cuts = _cut_points(frame.select(key.alias("key")), min_ranges=1 if within else 2)
     if n_cuts == 0:
         return frame.withColumns(_windowed(folds, within, order))
 
-    ranged = _with_range(frame, key, cuts, n_cuts)
-    own = _windowed(folds, [*within, "_range"], order)
+    pieces = _with_piece(frame, key, cuts, n_cuts)
     return (
-        ranged.join(F.broadcast(_carried(ranged, folds)), ["_cut_group", "_range"], "left")
-        .withColumns({name: fold.combine(F.col(f"_carried_{name}"), own[name]) for name, fold in folds.items()})
-        .drop("_cut_group", "_range", *(f"_carried_{name}" for name in folds))
+        pieces.withColumns(_windowed(folds, [*within, "_piece"], order))
+        .join(F.broadcast(_carried(pieces, cuts, folds)), "_piece", "left")
+        .withColumns({name: fold.combine(F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()})
+        .drop("_piece", *(f"_carried_{name}" for name in folds))
     )
 
 
@@ -112,31 +118,34 @@ def _cut_points(keys: DataFrame, min_ranges: int) -> tuple[Column | None, int]:
     return F.from_json(F.lit(text), chosen.schema["cuts"].dataType, PRECISE_TIMES), n_cuts
 
 
-def _with_range(frame: DataFrame, key: Column, cuts: Column, n_cuts: int) -> DataFrame:
-    """Add ``_range``, the number of cuts at or below the row, and ``_cut_group``, its group if that is cut.
+def _with_piece(frame: DataFrame, key: Column, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add the row's ``_piece``, found by binary search over the cuts.
 
-    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    Range ``r`` holds the rows with ``r`` cuts at or below them, and has three pieces: ``3r`` for
+    the group of the cut below, ``3r + 2`` for that of the cut above, and ``3r + 1`` for the
+    groups between, which it holds whole.
+
+    The search is one projection per step, which keeps it in generated code. Never filter on
+    ``_piece``: pushing a filter through the steps would inline each into the next.
     """
-    found, own_key = F.col("_range"), F.col("_key")
-    frame = frame.withColumns({"_key": key, "_range": F.lit(0)})
+    key_type = frame.select(cuts[0]).schema[0].dataType
+    found, own_key = F.col("_piece"), F.col("_key")
+    frame = frame.withColumns({"_key": key.cast(key_type), "_piece": F.lit(0)})
     for step in (1 << bit for bit in reversed(range(n_cuts.bit_length()))):
-        is_past_cut = F.get(cuts, found + (step - 1)) <= own_key
-        frame = frame.withColumn("_range", F.when(is_past_cut, found + step).otherwise(found))
+        frame = frame.withColumn("_piece", found + F.when(F.get(cuts, found + (step - 1)) <= own_key, step).otherwise(0))
     below, above, group = F.get(cuts, found - 1)["group"], F.get(cuts, found)["group"], own_key["group"]
-    return frame.withColumn("_cut_group", F.when(below == group, below).when(above == group, above)).drop("_key")
+    return frame.withColumn("_piece", found * 3 + F.when(below == group, 0).when(above == group, 2).otherwise(1)).drop("_key")
 
 
-def _carried(ranged: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-    """What each piece of a cut group needs from the other pieces: at most two rows per cut."""
-    pieces = (
-        ranged.where("_cut_group IS NOT NULL")
-        .groupBy("_cut_group", "_range")
-        .agg(*(fold.aggregate(fold.value).alias(f"_carried_{name}") for name, fold in folds.items()))
-    )
-    window = Window.partitionBy("_cut_group").orderBy("_range")
+def _carried(pieces: DataFrame, cuts: Column, folds: dict[str, Fold]) -> DataFrame:
+    """What each piece of a cut group needs from the group's other pieces: at most three rows per range."""
+    partial = pieces.groupBy("_piece").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    own_cut = F.expr("int(CASE _piece % 3 WHEN 0 THEN _piece div 3 - 1 WHEN 2 THEN _piece div 3 END)")
+    window = Window.partitionBy("_group").orderBy("_piece")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.withColumns({
-        f"_carried_{name}": fold.aggregate(f"_carried_{name}").over(before if fold.running else whole)
+    is_cut = F.col("_group").isNotNull()
+    return partial.withColumn("_group", F.get(cuts, own_cut)["group"]).select("_piece", *(
+        F.when(is_cut, fold.aggregate(name).over(before if fold.running else whole)).alias(f"_carried_{name}")
         for name, fold in folds.items()
-    })
+    ))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import column, numeric_columns
+from tallyloom.functions.labels import file_stem
 from tallyloom.operators.windows import over_groups, position
 from tallyloom.session import task_slots
 from tallyloom.sinks.files import write_files
@@ -19,7 +20,6 @@ from tallyloom.sources.extracts import accepted, parse_extracts, rejected
 from tallyloom.staging import stage, staging_scope
 
 _KEYS = ["drop_id", "file_name"]
-_STEM_LENGTH = 100
 
 
 def latest_deliveries(log: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def land_current(deliveries: DataFrame, folder: str) -> None:
     """
     ranked = over_groups(stage(latest_deliveries(deliveries)), [], ["file_name"], rank=position()).select("drop_id", "rank")
     files = deliveries.dropDuplicates(["drop_id"]).join(ranked, "drop_id").repartition(task_slots(deliveries.sparkSession), "drop_id")
-    stem = F.substring(F.regexp_replace("file_name", r"(?i)\.csv\z|[^\w-]", ""), 1, _STEM_LENGTH)
+    stem = file_stem(F.regexp_replace("file_name", r"(?i)\.csv\z", ""))
     write_files(files.select(F.format_string("%012d-%s.csv", "rank", stem).alias("file_name"), F.col("csv_text").alias("content")), folder)
 
 

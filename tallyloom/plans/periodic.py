@@ -60,4 +60,4 @@ def merged_months(store: Store, additions: DataFrame, key: str, counts: Sequence
     month = F.trunc(F.col("period_start").cast("date"), "month")
     both = store.touched("totals", additions, month).select(*additions.columns).union(additions)
     merged = both.groupBy("period_start", "period_end", key).agg(*(F.sum(name).alias(name) for name in counts), *merged_figures())
-    return in_parts(merged.withColumn("mean", mean()), month, "period_start")
+    return in_parts(merged.withColumn("mean", mean()), month)

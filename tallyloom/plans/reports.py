@@ -16,19 +16,21 @@ from tallyloom.operators.profile import column_summary, matrix_cells
 from tallyloom.session import in_parallel
 from tallyloom.sinks.store import Store
 from tallyloom.sources.extracts import accepted, rejected, scan_extracts
+from tallyloom.sources.paths import SOURCE_ROW, load_table
 from tallyloom.specs import ChartSpec, ReportSpec
 from tallyloom.staging import stage, staging_scope
 
-SOURCE_ROW = "source_row"
-
 
 @staging_scope()
 def run_report(spark: SparkSession, spec: ReportSpec, run_time: datetime, output: str) -> Store:
-    """Run a report on a folder of CSV extracts, with ungrouped charts.
+    """Load a report's source and `publish_report` with ungrouped charts.
 
-    Files and records that do not fit ``schema`` go to the bundle's ``Quarantine`` with a reason.
-    A source that does not exist raises `FileNotFoundError`.
+    Without a declared schema, the source is whatever `load_table` reads. With one, files and
+    records that do not fit go to the bundle's ``Quarantine`` with a reason. A source that does not
+    exist raises `FileNotFoundError`.
     """
+    if spec.schema is None:
+        return publish_report(load_table(spark, spec.source), SOURCE_ROW, spec.name, spec.charts, run_time, output)
     records = stage(scan_extracts(spark, spec.source, spec.schema))
     table = accepted(records).select(F.struct("file_name", "record_no").alias(SOURCE_ROW), *map(column, spec.schema))
     return publish_report(table, SOURCE_ROW, spec.name, spec.charts, run_time, output, Quarantine=rejected(records, ["file_name"]))
@@ -53,7 +55,7 @@ def publish_report(
     A rerun supersedes whatever an earlier one left, and touches no other run's folder.
     """
     spark, data, output_name = table.sparkSession, table.drop(order), run_name(name, run_time)
-    store = Store(spark, f"{output}/{quote(output_name, safe='')}")
+    store = Store(spark, f"{output}/{quote(output_name, safe='')}").cleared()
 
     def write_charts() -> int:
         charts = ChartList(table, specs)

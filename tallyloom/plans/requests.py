@@ -1,5 +1,7 @@
 """Answering logged analysis and export requests, each with a table of its own."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,15 +78,16 @@ def export_requests(log: DataFrame, folder: str) -> Store:
     """
     spark = log.sparkSession
     requests = load_requests(log, "export")
-    tables = requests.tables.withColumn(
-        "file_name", F.when(F.col("status") == OK, F.concat(F.lit("report_"), file_stamp(F.col("received_at")), F.lit(".xlsx")))
+    stem = F.when(F.col("status") == OK, F.concat(F.lit("report_"), file_stamp(F.col("received_at"))))
+    tables = requests.tables.withColumn("file_name", F.concat(stem, F.lit(".xlsx")))
+    books = tables.where(F.col("status") == OK).withColumn("book", F.concat_ws("-", "table_id", stem))
+    types = strict.column_lists(strict.profile(requests), "inferred_type").join(books.select("table_id", "book"), "table_id")
+    xml = workbooks.row_xml(F.zip_with("cells", "columns.inferred_type", workbooks.inferred_cell))
+    data = workbooks.Tab(
+        headers=books.withColumn("xml", workbooks.header_xml(F.col("headings"))),
+        rows=requests.rows_with(types).withColumns({"pos": F.col("row_no"), "xml": xml}),
     )
-    books = tables.where(F.col("status") == OK).selectExpr("table_id", "headings", "concat(table_id, '-', file_name) AS file_name")
-    types = strict.column_lists(strict.profile(requests), "inferred_type").join(books.drop("headings"), "table_id")
-    cells = F.zip_with("cells", "columns.inferred_type", workbooks.inferred_cell)
-    rows = requests.rows_with(types).select("file_name", "row_no", workbooks.row_xml(cells).alias("xml"))
-    rows = rows.union(books.select("file_name", F.lit(0), workbooks.header_xml(F.col("headings")))).withColumn("tab", F.lit(DATA_TAB))
-    store = Store(spark, folder).write_files("workbooks", lambda target: workbooks.write_workbooks(rows, target, ["row_no"]))
+    store = Store(spark, folder).write_files("workbooks", partial(workbooks.write_workbooks, {DATA_TAB: data}))
 
     written = read_files(spark, store.paths("workbooks")[0], "xlsx")
     written = written.withColumn("table_id", F.regexp_extract("file_name", r"-?\d+", 0).cast("long"))

@@ -6,8 +6,21 @@ publish something do so in a fresh folder under ``spark.checkpoint.dir``; call t
 of the same name does so in DuckDB's dialect.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
+
+
+def ready_made() -> dict[str, Callable]:
+    """Every job by name: the public functions of the subpackages."""
+    modules = [import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def equivalent_sql(query: Callable) -> str | None:

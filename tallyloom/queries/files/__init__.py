@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import strict
-from tallyloom.plans import auto, catalog, configured, scheduled
+from tallyloom.plans import auto, catalog, configured, downloads, scheduled
 from tallyloom.queries.common import RUN_TIME
 from tallyloom.session import fresh_folder
 from tallyloom.sources import uploads, workbooks
@@ -35,7 +35,7 @@ def workbook_display_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_column_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the Summary sheet of every current file."""
     store = catalog.summarize_files(_files(spark, data_dir), fresh_folder(spark, "file_summaries"))
-    return store.read("summaries").drop("minimum", "summary")
+    return store.read("summaries").drop("inferred_type", "minimum", "summary")
 
 
 def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,13 @@ def run_configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured.run_reports(_definitions(spark, data_dir), _files(spark, data_dir), RUN_TIME, folder).read("RunLog")
 
 
+def report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every report definition, write each finished report as a workbook, and list the workbooks' tabs."""
+    folder = fresh_folder(spark, "report_workbooks")
+    store = configured.run_reports(_definitions(spark, data_dir), _files(spark, data_dir), RUN_TIME, folder)
+    return downloads.report_workbooks(store).read("workbook_tabs")
+
+
 def configured_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ungrouped points that each definition asks of its source. A bad spec gives an error row."""
     definitions = _definitions(spark, data_dir).select("report_id", "data_source", "charts")

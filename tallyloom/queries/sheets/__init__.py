@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import lenient, strict
 from tallyloom.operators.comparison import compare_rules
 from tallyloom.operators.picks import SELECTORS
-from tallyloom.plans import auto
+from tallyloom.plans import auto, downloads
 from tallyloom.plans.suggestions import learn_roles
 from tallyloom.session import fresh_folder
 from tallyloom.sources.tables import read_sheets, read_table
@@ -72,6 +72,13 @@ def export_sheet_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sheet_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every sheet's three tabs as a workbook to download, and list the workbooks' tabs."""
+    folder = fresh_folder(spark, "sheet_workbooks")
+    store = auto.export_sheets(read_sheets(spark, data_dir), _changes(spark, data_dir), folder)
+    return downloads.sheet_workbooks(store).read("workbook_tabs")
+
+
 def learn_role_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the picks on earlier sheets, and suggest the category and value column of each later one."""
     store = learn_roles(read_sheets(spark, data_dir), _changes(spark, data_dir), TRAINING_CUT_OFF, fresh_folder(spark, "role_model"))

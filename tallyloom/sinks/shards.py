@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallyloom.folders import literal_path
 from tallyloom.functions.cells import filled
 from tallyloom.functions.columns import column, nan_to_null
-from tallyloom.functions.labels import PRECISE_TIMES
+from tallyloom.functions.labels import PRECISE_TIMES, preview_text
 from tallyloom.operators.windows import over_groups, position, running_sum
 from tallyloom.session import task_slots
 from tallyloom.sinks import xlsx
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
-from tallyloom.sinks.workbooks import header_xml, typed_row_xml
+from tallyloom.sinks.workbooks import MAX_DATA_ROWS, header_xml, typed_row_xml
 from tallyloom.sources.files import read_files
 from tallyloom.sources.workbooks import sheet_rows
-from tallyloom.sources.xlsx import MAX_ROWS
 from tallyloom.staging import stage
 
 FORMATS = ("csv", "parquet", "xlsx")
@@ -43,31 +43,29 @@ _CSV_OPTIONS = {
 
 
 def export_table(
-    frame: DataFrame, order: str, folder: str, file_format: str = "csv", n_shards: int | None = None, max_rows: int = MAX_ROWS
+    frame: DataFrame,
+    order: str,
+    folder: str,
+    file_format: str = "csv",
+    keep_order: bool = True,
+    n_shards: int | None = None,
+    max_rows: int = MAX_DATA_ROWS,
 ) -> Store:
-    """Write all rows and columns, in ascending ``order``, as CSV, Parquet or workbook shards.
+    """Write all rows, in ascending ``order``, as CSV, Parquet or workbook shards.
 
-    There is one shard per task slot unless ``n_shards`` says otherwise; a workbook shard that would
-    have more than ``max_rows`` rows, its header included, is cut into several.
+    The order column itself is written unless ``keep_order`` is false. There is one shard per task
+    slot unless ``n_shards`` says otherwise; a workbook shard that would have more than
+    ``max_rows`` data rows is cut into several.
     """
-    if file_format not in FORMATS:
+    writers = {"csv": _write_csv, "parquet": _write_parquet, "xlsx": partial(_write_workbook_shards, max_rows=max_rows)}
+    if file_format not in writers:
         raise ValueError(f"Expected one of {', '.join(FORMATS)}, not {file_format!r}.")
     spark = frame.sparkSession
     n_ranges = min(n_shards or task_slots(spark), MAX_SHARDS)
     ranged = nan_to_null(frame).repartitionByRange(n_ranges, column(order)).sortWithinPartitions(column(order))
-
-    def write(target: str) -> None:
-        if file_format == "parquet":
-            ranged.write.parquet(target)
-        elif file_format == "csv":
-            texts = {field.name: filled(column(field.name)) for field in frame.schema if field.dataType == StringType()}
-            ranged.withColumns(texts).write.options(**_CSV_OPTIONS).csv(target)
-        else:
-            header = spark.range(1).select(header_xml(frame.columns)).first()[0]
-            rows = ranged.select(F.spark_partition_id().alias("partition"), typed_row_xml(frame, frame.columns).alias("xml"))
-            write_files(rows, target, partial(xlsx.pack_shards, DATA_TAB, header, max_rows))
-
-    return Store(spark, folder).write_files("shards", write).commit(format=file_format, schema=frame.schema.jsonValue())
+    rows = ranged if keep_order else ranged.drop(order)
+    store = Store(spark, folder).write_files("shards", partial(writers[file_format], rows))
+    return store.commit(format=file_format, schema=rows.schema.jsonValue())
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +78,25 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     (shards,), schema = store.paths("shards"), StructType.fromJson(store.facts["schema"])
     if store.facts["format"] == "xlsx":
         return _read_workbook_shards(spark, shards, schema)
-    return _with_position(spark.read.schema(schema).options(**_CSV_OPTIONS).format(store.facts["format"]).load(shards))
+    return _with_position(spark.read.schema(schema).options(**_CSV_OPTIONS).format(store.facts["format"]).load(literal_path(shards)))
+
+
+def _write_csv(rows: DataFrame, folder: str) -> None:
+    texts = {field.name: filled(column(field.name)) for field in rows.schema if field.dataType == StringType()}
+    if len(rows.columns) == 1:
+        # A lone null would be a blank line, which is no record, so it is written as empty quotes.
+        texts = {name: preview_text(column(name)) for name in rows.columns}
+    rows.withColumns(texts).write.options(**_CSV_OPTIONS).csv(folder)
+
+
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
+
+
+def _write_workbook_shards(rows: DataFrame, folder: str, max_rows: int) -> None:
+    header = rows.sparkSession.range(1).select(header_xml(rows.columns)).first()[0]
+    lines = rows.select(F.spark_partition_id().alias("partition"), typed_row_xml(rows, rows.columns).alias("xml"))
+    write_files(lines, folder, partial(xlsx.pack_shards, DATA_TAB, header, max_rows))
 
 
 def _with_position(scan: DataFrame) -> DataFrame:

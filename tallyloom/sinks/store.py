@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.session import in_parallel, task_slots
-from tallyloom.folders import Folder
+from tallyloom.folders import Folder, literal_path
 
 PART = "_part"
 
@@ -25,11 +25,12 @@ Planned = DataFrame | Callable[[], DataFrame]
 
 
 def in_parts(frame: DataFrame, part: Column, *order: str) -> DataFrame:
-    """Lay a dataset out in one folder per value of ``part``, with its files sorted by ``order``.
+    """Lay a dataset out in one folder per value of ``part``, with its files sorted by ``order`` if there is one.
 
-    Rebalancing splits a part that is too large for one task and joins small ones.
+    Both the sort's ranges and rebalancing split a part that is too large for one task.
     """
-    return frame.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *order)
+    labelled = frame.withColumn(PART, part)
+    return labelled.orderBy(PART, *order) if order else labelled.hint("rebalance", PART)
 
 
 class Store:
@@ -55,7 +56,7 @@ class Store:
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(self._datasets[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(name, parts))
+        return self.spark.read.schema(schema).parquet(*map(literal_path, self.paths(name, parts)))
 
     def unseen(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
         """The rows of ``frame`` whose keys the dataset does not hold yet."""

@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import csv_text
 from tallyloom.functions.cells import boolean_value, decimal_value, integer_value, present
-from tallyloom.operators.table_sets import OK
+from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.table_sets import OK, block_of
 from tallyloom.sources.csv_documents import spread_records
-from tallyloom.sources.files import read_files
+from tallyloom.sources.csv_files import read_records
+from tallyloom.sources.files import file_sizes, read_files
 
 # The header of a sales extract and the type of each column.
 SALES_EXTRACT = {
@@ -21,13 +23,23 @@ SALES_EXTRACT = {
     "Units": "long",
 }
 
+# Files up to this size are read in one piece, which needs no numbering across tasks.
+MAX_WHOLE_FILE_BYTES = 64 << 20
+
 _READERS = {"string": present, "double": decimal_value, "long": integer_value, "boolean": boolean_value}
 
 
 def scan_extracts(spark: SparkSession, folder: str, schema: Mapping[str, str]) -> DataFrame:
-    """`parse_extracts` of a folder's CSV files, keyed by ``file_name``."""
-    files = read_files(spark, folder, "csv").selectExpr("file_name", "string(content) AS csv_text")
-    return parse_extracts(files, ["file_name"], schema)
+    """`parse_extracts` of a folder's CSV files, keyed by ``file_name``. A large file is read by many tasks."""
+    small = read_files(spark, folder, "csv", MAX_WHOLE_FILE_BYTES)
+    parsed = parse_extracts(small.selectExpr("file_name", "string(content) AS csv_text"), ["file_name"], schema)
+    large = [name for name, size in file_sizes(spark, folder, "csv").items() if size > MAX_WHOLE_FILE_BYTES]
+    if not large:
+        return parsed
+    records = read_records(spark, folder, large)
+    verdicts = records.where("row_no = 0").select("file_name", _header_fault(F.col("record"), schema).alias("facts"))
+    judged = lookup_join(records, verdicts, ["file_name"], salt=block_of("row_no"))
+    return parsed.union(_typed_records(judged.where("(row_no > 0) = (facts IS NULL)"), ["file_name"], schema))
 
 
 def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -36,11 +48,9 @@ def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, s
     A record that is ``too_long`` or has a ``bad_number`` keeps its text in ``rejected_text`` and
     has no values. A file that is ``empty`` or has a ``bad_header`` gives one such row, numbered 0.
     """
-    header = csv_text.fields(F.get("records", 0))
-    verdict = F.when(F.size("records") == 0, "empty").when(header != F.lit(list(schema)), "bad_header")
     documents = (
         files.select(*keys, csv_text.records(csv_text.without_bom(F.col("csv_text"))).alias("records"))
-        .withColumn("facts", verdict)
+        .withColumn("facts", _header_fault(F.get("records", 0), schema))
         .withColumn("records", F.expr("nvl2(facts, slice(records, 1, 1), records)"))
     )
     records = spread_records(documents, keys).where("row_no > 0 OR facts IS NOT NULL")
@@ -56,6 +66,10 @@ def rejected(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return records.where(F.col("status") != OK).selectExpr(*keys, "record_no", "status AS reason", "rejected_text")
 
 
+def _header_fault(header: Column, schema: Mapping[str, str]) -> Column:
+    return F.when(header.isNull(), "empty").when(csv_text.fields(header) != F.lit(list(schema)), "bad_header")
+
+
 def _typed_records(records: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
     cells = {name: F.get("cells", no) for no, name in enumerate(schema)}
     values = F.struct(*(_READERS[kind](cells[name]).alias(name) for name, kind in schema.items()))

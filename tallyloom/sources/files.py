@@ -1,40 +1,37 @@
 """Whole files of a folder as rows."""
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.folders import Folder, arrow_location
+from tallyloom.folders import Folder, arrow_location, literal_path
+from tallyloom.session import task_slots
 
 
-def read_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of one file, or of a folder's files with this extension in any case.
-
-    Spark's listing passes over files of zero bytes. They are added, so that jobs can report them.
-    """
+def file_sizes(spark: SparkSession, path: str, extension: str) -> dict[str, int]:
+    """The name and size of one file, or of a folder's visible files with this extension in any case."""
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"No such source: {path}")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", any_case_glob(extension)).load(literal_path(path))
-    named = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    if empty := _empty_files(folder.uri, extension):
-        return named.union(spark.createDataFrame(pa.table({"file_name": empty, "content": [b""] * len(empty)})))
-    return named
-
+    filesystem, location = arrow_location(folder.uri)
+    listed = filesystem.get_file_info(FileSelector(location) if folder.is_folder() else [location])
+    visible = (entry for entry in listed if entry.is_file and not entry.base_name.startswith(("_", ".")))
+    return {entry.base_name: entry.size for entry in visible if entry.extension.lower() == extension}
 
-def any_case_glob(extension: str) -> str:
-    return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
 
+def read_files(spark: SparkSession, path: str, extension: str, max_bytes: int | None = None) -> DataFrame:
+    """The ``file_name`` and ``content`` of the `file_sizes` files; with ``max_bytes``, of those no larger.
 
-def literal_path(path: str) -> str:
-    """A path with its glob characters escaped, as Spark takes every path for a pattern."""
-    return "".join(f"\\{character}" if character in r"\*?[]{}" else character for character in str(path))
-
-
-def _empty_files(uri: str, extension: str) -> list[str]:
-    filesystem, path = arrow_location(uri)
-    source = filesystem.get_file_info(path)
-    listed = filesystem.get_file_info(FileSelector(path)) if source.type == FileType.Directory else [source]
-    names = (entry.base_name for entry in listed if entry.size == 0 and entry.extension.lower() == extension)
-    return [name for name in names if not name.startswith(("_", "."))]
+    Spark's scan passes over files of zero bytes. They are added, so that jobs can report them. It
+    would also start a task for every few small files, so its tasks are merged.
+    """
+    empty = [name for name, size in file_sizes(spark, path, extension).items() if size == 0]
+    any_case = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", any_case).load(literal_path(path))
+    if max_bytes is not None:
+        files = files.where(F.col("length") <= max_bytes)
+    named = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content").coalesce(task_slots(spark))
+    if empty:
+        return named.union(spark.createDataFrame(pa.table({"file_name": empty, "content": [b""] * len(empty)})))
+    return named

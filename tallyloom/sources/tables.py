@@ -5,9 +5,41 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.table_sets import TableSet
 
+_SPEC = "kind string, title string, x_col string, y_col string, y_cols array<string>, label_col string, value_col string"
+_BUDGET_FIGURES = ", ".join(
+    f"{version}_{measure}_{month:02d} {'bigint' if measure == 'units' else money}"
+    for version, money in (("plan", "decimal(14,2)"), ("actual", "double"))
+    for measure in ("revenue", "expenses", "units")
+    for month in range(1, 13)
+)
+
+# A table's first column identifies and orders its rows. The three logs may hold a row twice.
+SCHEMAS = {
+    "ledger": """row_id bigint, received_at timestamp_ntz, booked_at timestamp_ntz, branch string, account string,
+        month_name string, region_name string, category string, revenue double, expenses double, units bigint,
+        adjustment double, taxed boolean, approved boolean, note string""",
+    "ledger_text": """row_id bigint, month_name string, region_name string, category string, revenue string,
+        expenses string, units string, discount string, paid string, entry_date string, spare string""",
+    "budget_grid": f"""budget_id bigint, cost_centre string, region_name string, category string, frozen boolean,
+        reviewed boolean, revised_at timestamp_ntz, {_BUDGET_FIGURES}""",
+    "chart_specs": f"chart_id bigint, {_SPEC}",
+    "source_files": "file_id bigint, file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "report_configs": f"""report_id bigint, report_name string, data_source string, charts array<struct<{_SPEC}>>,
+        timing struct<run_mode string, at_time string, week_day string, every_hours int>,
+        email struct<enabled boolean, sender string, recipients array<string>, subject string, body string>,
+        started_at timestamp_ntz""",
+    "sheets": "sheet_id bigint, pasted_at timestamp_ntz, lang string, headings array<string>",
+    "sheet_rows": "line_id bigint, sheet_id bigint, cells array<string>",
+    "ledger_drops": "drop_id bigint, file_name string, delivered_at timestamp_ntz, csv_text string",
+    "api_requests": "request_id bigint, received_at timestamp_ntz, route string, body string",
+    "selector_changes": "change_id bigint, sheet_id bigint, changed_at timestamp_ntz, selector string, picked string",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the service's tables by its declared schema, or any other table by that of its files."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_sheets(spark: SparkSession, data_dir: str) -> TableSet:

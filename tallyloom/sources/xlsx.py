@@ -46,6 +46,7 @@ class FirstSheet:
         book_path = dict(self._links("").values())["officeDocument"]
         book, links = self._tree(book_path), self._links(book_path)
         self._ns = book.tag.removesuffix("workbook")
+        self._cell_tag, self._value_tag, self._inline_tag, self._text_tag = (self._ns + tag for tag in ("c", "v", "is", "t"))
         tabs = [links[value] for tab in book.iter(f"{self._ns}sheet") for key, value in tab.items() if key.endswith("}id")]
         self._path = [path for kind, path in tabs if kind == "worksheet"][0]
         self._is_1904 = any(found.get("date1904") in ("1", "true") for found in book.iter(f"{self._ns}workbookPr"))
@@ -66,19 +67,24 @@ class FirstSheet:
 
     def _cells(self, row: Element) -> list[Cell]:
         """The row up to its last value, with gaps filled."""
-        found, col_pos = {}, 0
-        for element in row.findall(f"{self._ns}c"):
+        cells, col_pos = [], 0
+        for element in row.findall(self._cell_tag):
             address = element.get("r")
             col_pos = _column_number(address.rstrip("0123456789")) if address else col_pos + 1
-            if (cell := self._cell(element))[0]:
-                found[col_pos] = cell
-        return [found.get(pos, EMPTY) for pos in range(1, max(found, default=0) + 1)]
+            cell = self._cell(element)
+            if cell[0] and col_pos == len(cells) + 1:
+                cells.append(cell)
+            elif cell[0]:
+                cells += [EMPTY] * (col_pos - len(cells))
+                cells[col_pos - 1] = cell
+        return cells
 
     def _cell(self, element: Element) -> Cell:
-        cell_type = element.get("t", "n")
+        cell_type = element.get("t")
         if cell_type == "inlineStr":
-            return "".join(map(self._rich_text, element.findall(f"{self._ns}is"))), "text", None
-        stored = element.findtext(f"{self._ns}v")
+            item = element.find(self._inline_tag)
+            return EMPTY if item is None else (self._rich_text(item), "text", None)
+        stored = element.findtext(self._value_tag)
         if not stored:
             return EMPTY
         match cell_type:
@@ -107,9 +113,9 @@ class FirstSheet:
 
     def _rich_text(self, item: Element) -> str:
         """Plain text, or its runs joined; phonetic guides are no part of it."""
-        plain = item.findtext(f"{self._ns}t")
+        plain = item.findtext(self._text_tag)
         if plain is None:
-            plain = "".join(run.findtext(f"{self._ns}t", "") for run in item.findall(f"{self._ns}r"))
+            plain = "".join(run.findtext(self._text_tag, "") for run in item.findall(f"{self._ns}r"))
         return _unescaped(plain)
 
     def _number_formats(self, styles: Element) -> dict[str, str]:

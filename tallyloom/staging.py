@@ -4,10 +4,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.folders import Folder
+from tallyloom.folders import Folder, literal_path
 from tallyloom.session import fresh_folder, in_parallel
 
 
@@ -23,6 +24,7 @@ class _Scratch(Folder):
 
 
 _in_scope: ContextVar[list[_Scratch] | None] = ContextVar("staged_in_scope", default=None)
+_staged: WeakKeyDictionary[DataFrame, _Scratch] = WeakKeyDictionary()
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -31,11 +33,20 @@ def stage(frame: DataFrame) -> DataFrame:
     This cuts the lineage, so several consumers share the work and a lost executor costs no
     recomputation. It also gives the optimizer the table's real size and lets it prune columns.
     """
+    if frame in _staged:
+        return frame
     scratch = _Scratch(frame.sparkSession)
     frame.write.parquet(scratch.path)
     if (scope := _in_scope.get()) is not None:
         scope.append(scratch)
-    return frame.sparkSession.read.schema(frame.schema).parquet(scratch.path)
+    staged = frame.sparkSession.read.schema(frame.schema).parquet(literal_path(scratch.path))
+    _staged[staged] = scratch
+    return staged
+
+
+def is_staged_within(frame: DataFrame, n_bytes: int) -> bool:
+    """Whether ``frame`` came straight from `stage` and its files take at most ``n_bytes``. This runs no job."""
+    return frame in _staged and _staged[frame].size() <= n_bytes
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:

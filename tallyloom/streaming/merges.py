@@ -17,7 +17,7 @@ from tallyloom.operators.table_sets import TableSet
 from tallyloom.plans import deliveries
 from tallyloom.plans.periodic import PeriodTotals, merged_months
 from tallyloom.plans.requests import write_answers
-from tallyloom.sinks.store import Store
+from tallyloom.sinks.store import Store, in_parts
 from tallyloom.staging import stage
 from tallyloom.streaming.runner import run_stream
 
@@ -93,8 +93,8 @@ def stream_sheet_totals(changes: DataFrame, sheets: TableSet, folder: str, every
             roles = picks.with_picks(lenient.default_roles(lenient.profile(redrawn)), current)
             totals = lenient.totals(lenient.readings(lenient.kept_rows(redrawn, roles)), "category_pos", "value_pos")
             others = store.touched("charts", totals, bucket).join(changed, "table_id", "left_anti")
-            return store.by_key(totals.unionByName(others), "table_id", "pos")
+            return in_parts(totals.unionByName(others), bucket)
 
-        store.write(patch={"picks": store.by_key(current, "table_id"), "charts": charts})
+        store.write(patch={"picks": in_parts(current, bucket), "charts": charts})
 
     return run_stream(changes, folder, write_batch, every)

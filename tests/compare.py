@@ -1,9 +1,27 @@
-"""Comparing results: order-free, exact but for the last bits of floating-point sums."""
+"""Building inputs and comparing results: order-free, exact but for the last bits of floating-point sums."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def table(spark, schema, rows):
+    """A small DataFrame, sent through Arrow so that it costs no Python worker."""
+    parsed = StructType.fromDDL(schema)
+    records = [dict(zip(parsed.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(parsed)), parsed)
+
+
+def plan_of(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def rows_of(frame):

@@ -1,22 +1,14 @@
 """Every ready-made job with an exact result, against its SQL or its brute-force version."""
 
-import importlib
-import inspect
-import pkgutil
+import re
 
 import pytest
 
 from tallyloom import queries
-from tests.compare import arrow_rows, assert_rows, run_sql
+from tests.compare import arrow_rows, assert_rows, plan_of, run_sql
 from tests.plain import files, ledger, read, requests, sheets, text
 
-QUERIES = {
-    name: function
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    if found.ispkg
-    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-    if function.__module__ == found.name and not name.startswith("_")
-}
+QUERIES = queries.ready_made()
 WITH_SQL = [name for name, query in QUERIES.items() if queries.equivalent_sql(query)]
 BRUTE_FORCE = {name: getattr(module, name) for module in (files, ledger, requests, sheets) for name in QUERIES if hasattr(module, name)}
 
@@ -46,13 +38,20 @@ def rounded_columns(name, data_dir):
     }.get(name)
 
 
+def assert_scalable(result):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, data_dir, name):
     result, expected = QUERIES[name](spark, data_dir), run_sql(queries.equivalent_sql(QUERIES[name]), data_dir)
+    assert_scalable(result)
     assert result.columns == expected.column_names
     assert_rows(result, arrow_rows(expected), rounded_columns(name, data_dir))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_matches_brute_force(spark, data_dir, name):
-    assert_rows(QUERIES[name](spark, data_dir), BRUTE_FORCE[name](data_dir), rounded_columns(name, data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert_scalable(result)
+    assert_rows(result, BRUTE_FORCE[name](data_dir), rounded_columns(name, data_dir))
