@@ -8,8 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tallyloom.operators.picks import SELECTORS
+from tallyloom.plans import scheduled
 from tallyloom.plans.analysis import analyze_table
 from tallyloom.plans.auto import report_table
+from tallyloom.plans.configured import run_reports
+from tallyloom.plans.downloads import bundle_workbook, report_workbooks
+from tallyloom.plans.outbox import compose_messages, queue_messages
 from tallyloom.plans.reports import run_report
 from tallyloom.queries import ready_made
 from tallyloom.session import build_session
@@ -23,6 +28,7 @@ from tallyloom.sources.paths import (
     load_table,
     load_text_table,
 )
+from tallyloom.sources.tables import read_table
 from tallyloom.specs import ChartSpec, ReportSpec
 from tallyloom.staging import staging_scope
 
@@ -30,7 +36,8 @@ from tallyloom.staging import staging_scope
 def report(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Run the report that a JSON config defines."""
     spec = ReportSpec.from_config(json.loads(args.config.read_text(encoding="utf-8")))
-    return run_report(spark, spec, args.run_time or datetime.now(), args.output)
+    bundle = run_report(spark, spec, args.run_time, args.output)
+    return bundle_workbook(bundle) if args.workbook else bundle
 
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -52,6 +59,22 @@ def export(spark: SparkSession, args: argparse.Namespace) -> Store:
     return export_table(table, SOURCE_ROW, args.output, args.format, keep_order=False)
 
 
+def run_all(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Run every stored report definition once and queue its message. Repeat the run time to resume."""
+    inputs = [read_table(spark, args.data_dir, name) for name in ("report_configs", "source_files")]
+    store = run_reports(*inputs, args.run_time, args.output)
+    if args.workbook:
+        report_workbooks(store)
+    queue_messages(compose_messages(*inputs, args.run_time), args.run_time, f"{args.output}/outbox")
+    return store
+
+
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> Store:
+    """Run what the stored report definitions' schedules have made due since the last call."""
+    inputs = [read_table(spark, args.data_dir, name) for name in ("report_configs", "source_files")]
+    return scheduled.catch_up(*inputs, args.run_time, args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Run a ready-made job on the service's tables and store its result."""
     return Store(spark, args.output).write({args.name: ready_made()[args.name](spark, args.data_dir)}).commit()
@@ -61,21 +84,29 @@ def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="tallyloom", description="Tabular reporting on Spark.")
     commands = top.add_subparsers(required=True)
     options = {}
-    for command in (report, analyze, auto, export, query):
-        options[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    for command in (report, analyze, auto, export, run_all, catch_up, query):
+        name = command.__name__.replace("_", "-")
+        options[command] = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options[command].add_argument("--output", required=True, help="the folder to publish in")
         options[command].set_defaults(command=command)
+
+    options[report].add_argument("config", type=Path, help="a JSON file with data_source, report_name and charts")
+    options[query].add_argument("name", choices=sorted(ready_made()), metavar="name", help="one of: %(choices)s")
+    options[analyze].add_argument("--charts", type=json.loads, default=[], help="a JSON list of chart specs")
+    options[export].add_argument("--format", choices=FORMATS, default="xlsx")
+    for role in SELECTORS:
+        options[auto].add_argument(f"--{role}", help=f"the {role} column, instead of the guessed one")
     for command in (analyze, auto, export):
         options[command].add_argument("source", help="a .csv or .xlsx file, or a folder of CSV files")
         options[command].add_argument("--separator", choices=SEPARATORS, default="comma")
-    options[report].add_argument("config", type=Path)
-    options[report].add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; default: now")
-    options[analyze].add_argument("--charts", type=json.loads, default=[], help="a JSON list of chart specs")
-    for role in ("category", "value", "time"):
-        options[auto].add_argument(f"--{role}", help=f"the {role} column, instead of the guessed one")
-    options[export].add_argument("--format", choices=FORMATS, default="xlsx")
-    options[query].add_argument("name", choices=sorted(ready_made()), metavar="name", help="one of: %(choices)s")
-    options[query].add_argument("data_dir", help="the folder that holds the tables")
+    for command in (run_all, catch_up, query):
+        options[command].add_argument("data_dir", help="the folder that holds the service's tables")
+    for command in (report, run_all, catch_up):
+        options[command].add_argument(
+            "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="an ISO time; by default now"
+        )
+    for command in (report, run_all):
+        options[command].add_argument("--workbook", action="store_true", help="also write .xlsx files")
     return top
 
 

@@ -3,12 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import column
+
+
+def row_count(name: str = "n_rows") -> Column:
+    return F.count("*").alias(name)
+
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, without values."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def totals_of(*names: str) -> list[Column]:
+    """The `total` of each column, under its own name."""
+    return [total(column(name)).alias(name) for name in names]
+
+
 def figures(value: Column | str) -> list[Column]:
     """``n_values``, ``total``, ``minimum`` and ``maximum``: all that is needed to merge results later."""
     return [
@@ -21,12 +32,7 @@ def figures(value: Column | str) -> list[Column]:
 
 def merged_figures() -> list[Column]:
     """The `figures` of a whole, from those of its parts."""
-    return [
-        F.sum("n_values").alias("n_values"),
-        F.sum("total").alias("total"),
-        F.min("minimum").alias("minimum"),
-        F.max("maximum").alias("maximum"),
-    ]
+    return [*totals_of("n_values", "total"), F.min("minimum").alias("minimum"), F.max("maximum").alias("maximum")]
 
 
 def mean() -> Column:
@@ -34,10 +40,20 @@ def mean() -> Column:
     return F.try_divide("total", "n_values")
 
 
+def sorted_list(*fields: str) -> Column:
+    """A group's rows as an array of structs, sorted by the fields. Only for groups whose size has a bound."""
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
 def pie_whole(summed: Column, least: Column) -> Column:
     """What slices are shares of: their sum, or null if one is negative or none is positive."""
     return F.when((least >= 0) & (summed > 0), summed)
 
 
+def whole_of(value: Column | str) -> Column:
+    """`pie_whole` as an aggregate over the slices."""
+    return pie_whole(F.sum(value), F.min(value))
+
+
 def share(value: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * value, whole)

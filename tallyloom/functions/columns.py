@@ -1,11 +1,15 @@
 """Addressing the columns of a typed table, and passing small constants into a plan."""
 
 import json
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
+
+# Integers summed in this type stay exact, and no partial sum can overflow.
+WIDE_INTEGER = "decimal(28,0)"
 
 
 def quoted(name: str) -> str:
@@ -17,15 +21,33 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def expressions(*texts: str) -> list[Column]:
+    """SQL texts as columns, for methods that have no ``Expr`` form."""
+    return [F.expr(text) for text in texts]
+
+
+def slots(role: str, names: Sequence[str], data_type: str | None = None) -> dict[str, Column]:
+    """The named columns under plain working names such as ``_key_0``, which are safe to use in SQL text."""
+    values = [column(name).cast(data_type) if data_type else column(name) for name in names]
+    return {f"_{role}_{no}": value for no, value in enumerate(values)}
+
+
+def columns_of_type(frame: DataFrame, *types: type[DataType]) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, types)]
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     """The integer, decimal and floating-point columns, in order. Booleans are not numeric."""
-    return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
+    return columns_of_type(frame, NumericType)
+
+
+def float_columns(frame: DataFrame) -> list[str]:
+    return columns_of_type(frame, FloatType, DoubleType)
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Make null the only missing value, since a single NaN would poison every aggregate."""
-    floats = [field.name for field in frame.schema if isinstance(field.dataType, FloatType | DoubleType)]
-    return frame.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
+    return frame.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in float_columns(frame)})
 
 
 def as_doubles(names: list[str]) -> Column:

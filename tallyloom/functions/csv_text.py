@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
+_BLANK_LINE = r"[ \t]*+(?:[\r\n]|\z)"
 
 
 def _field(separator: str) -> str:
@@ -30,7 +31,7 @@ def without_bom(text: Column) -> Column:
 def records(text: Column, separator: str = ",") -> Column:
     """The records of a text, unsplit and in order."""
     field = _field(separator)
-    at_filled_line = r"(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))"
+    at_filled_line = rf"(?<![^\r\n])(?!{_BLANK_LINE})"
     return F.regexp_extract_all(text, F.lit(f"{at_filled_line}{field}(?:{re.escape(separator)}{field})*+"), 0)
 
 
@@ -51,7 +52,7 @@ def is_well_formed(text: Column, width: Column, separator: str = ",") -> Column:
     """Whether every quote is closed and no record has more than ``width`` fields."""
     field = _closed_field(separator)
     pattern = F.concat(
-        F.lit(rf"\A(?:{field}(?:{re.escape(separator)}{field}){{0,"),
+        F.lit(rf"\A(?:{_BLANK_LINE}|{field}(?:{re.escape(separator)}{field}){{0,"),
         (width - 1).cast("string"),
         F.lit(r"}+(?:[\r\n]++|\z))*+\z"),
     )

@@ -63,7 +63,8 @@ def _masked(size: Column, mask: Column) -> Column:
     thousands = F.length(F.regexp_extract(mask, r",*+\z", 0))
     pattern = F.regexp_replace(F.translate(mask, "?e+-", "#E"), r",++\z", "")
     is_valid = pattern.rlike(r"\A[#,]*+[0,]*+(?<!,)(?:\.0*+#*+)?(?:E0+)?\z")
-    text = F.when(is_valid, patterned(size * _TIE_NUDGE / F.pow(1000.0, thousands), pattern)).otherwise(size.cast("string"))
+    scaled = size * _TIE_NUDGE / F.pow(1000.0, thousands)
+    text = F.when(is_valid, patterned(scaled, pattern)).otherwise(size.cast("string"))
     return F.regexp_replace(text, r"E(?=\d)", "E+")
 
 
@@ -82,10 +83,12 @@ def _date_text(moment: Column, section: Column) -> Column:
             return F.when(width == 3, F.date_format(day, short)).otherwise(F.date_format(day, short + short[0]))
 
         def is_near(offset: int, neighbour: str) -> Column:
-            return F.concat_ws("", F.get(tokens, i + offset), F.get(tokens, i + 2 * offset)).rlike(rf"(?i)\A[^ymdhs]*{neighbour}")
+            next_two = F.concat_ws("", F.get(tokens, i + offset), F.get(tokens, i + 2 * offset))
+            return next_two.rlike(rf"(?i)\A[^ymdhs]*{neighbour}")
 
         return (
-            F.when(letter == "y", F.when(width > 2, F.lpad(F.year(day), 4, "0")).otherwise(F.lpad(F.year(day) % 100, 2, "0")))
+            F.when((letter == "y") & (width > 2), F.lpad(F.year(day), 4, "0"))
+            .when(letter == "y", F.lpad(F.year(day) % 100, 2, "0"))
             .when((letter == "m") & (width > 2), named("MMM"))
             .when((letter == "m") & (is_near(-1, "h") | is_near(1, "s")), padded(F.minute(moment)))
             .when(letter == "m", padded(F.month(day)))

@@ -48,13 +48,16 @@ def summary_line(total: Column, mean: Column, maximum: Column, n_unique: Column)
 
 def unique_names(headings: Column) -> Column:
     """Headings that can serve as keys: an empty one becomes ``Unnamed: 3``, a repeated one ``Revenue.1``."""
-    names = F.transform(headings, lambda name, no: F.coalesce(filled(name), F.concat(F.lit("Unnamed: "), no.cast("string"))))
+
+    def named(heading: Column, no: Column) -> Column:
+        return F.coalesce(filled(heading), F.concat(F.lit("Unnamed: "), no.cast("string")))
 
     def add(taken: Column, name: Column) -> Column:
         numbered = F.transform(taken, lambda _, no: F.concat_ws(".", name, no + 1))
-        return F.array_append(taken, F.when(F.array_contains(taken, name), F.array_except(numbered, taken)[0]).otherwise(name))
+        first_free = F.array_except(numbered, taken)[0]
+        return F.array_append(taken, F.when(F.array_contains(taken, name), first_free).otherwise(name))
 
-    return F.aggregate(names, F.array().cast("array<string>"), add)
+    return F.aggregate(F.transform(headings, named), F.array().cast("array<string>"), add)
 
 
 def minute_text(moment: Column) -> Column:

@@ -101,7 +101,10 @@ def _whole_digits(whole: Column) -> Column:
     base = 10**_LIMB_DIGITS
 
     def doubled(limbs: Column, _: Column) -> Column:
-        return F.transform(limbs, lambda limb, i: limb * 2 % base + F.when(F.get(limbs, i + 1) >= base // 2, 1).otherwise(0))
+        def carry_into(no: Column) -> Column:
+            return F.when(F.get(limbs, no + 1) >= base // 2, 1).otherwise(0)
+
+        return F.transform(limbs, lambda limb, no: limb * 2 % base + carry_into(no))
 
     doublings = (F.log2(whole) - 55).cast("int")
     leading_bits = (whole / F.pow(2.0, doublings)).cast("long")

@@ -1,32 +1,40 @@
-"""Bar, line and pie data of one typed table.
+"""A list of bar, line and pie charts of one typed table.
 
 Chart data is a long table of points: ``chart_pos``, ``kind`` and ``title`` name the chart,
 ``series_pos`` and ``series`` its measure, and ``pos``, ``label``, ``value`` and ``pct`` the point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import pie_whole, share, total
-from tallyloom.functions.columns import as_doubles, column, constant, nan_to_null, numeric_columns
-from tallyloom.operators.windows import first_rows, group_min, group_sum, over_groups, position
-from tallyloom.specs import BAD_COLUMN, BAD_PIE, CHART_KINDS, UNKNOWN_TYPE, UNTITLED, ChartSpec
+from tallyloom.functions.aggregates import pie_whole, share, totals_of, whole_of
+from tallyloom.functions.columns import as_doubles, constant, nan_to_null, numeric_columns, slots
+from tallyloom.operators.series import by_each_key, key_label
+from tallyloom.operators.windows import group_min, group_sum, over_groups, position
+from tallyloom.specs import BAD_PIE, UNTITLED, ChartSpec
 from tallyloom.staging import stage
 
-POINT_COLUMNS = ("chart_pos", "series_pos", "pos", "kind", "title", "series", "label", "value", "pct")
-REST_LABEL = "(other)"
+POINT_COLUMNS = {
+    "chart_pos": "int",
+    "series_pos": "int",
+    "pos": "bigint",
+    "kind": "string",
+    "title": "string",
+    "series": "string",
+    "label": "string",
+    "value": "double",
+    "pct": "double",
+}
 
 # Specs become part of a query plan, so a stored list of them has to be of a size written by hand.
 MAX_STORED_SPECS = 10_000
 
-_OUTCOMES_TYPE = "array<struct<chart_pos: int, kind: string, title: string, error: string, pie_no: int>>"
-_SERIES_TYPE = (
-    "array<struct<chart_pos: int, series_pos: int, kind: string, title: string, series: string, "
-    "key_no: int, measure_no: int>>"
-)
+_CHART_FIELDS = "chart_pos int, kind string, title string"
+_OUTCOMES_TYPE = f"array<struct<{_CHART_FIELDS}, error string, pie_no int>>"
+_SERIES_TYPE = f"array<struct<{_CHART_FIELDS}, series_pos int, series string, key_no int, measure_no int, pie_no int>>"
 
 
 class Charts(NamedTuple):
@@ -50,178 +58,101 @@ def stored_specs(specs: DataFrame, order: str) -> list[ChartSpec]:
 
 
 class ChartList:
-    """Chart specs checked against a table's schema, to be computed together in one pass over it."""
+    """Chart specs checked against a table's schema, to be computed together in one pass over it.
+
+    The table is reduced to the distinct key and measure columns that the specs use. Only at the
+    end is each row spread into one point per series, by a literal list that says which key,
+    measure and pie each series is made of.
+    """
 
     def __init__(self, frame: DataFrame, specs: Sequence[ChartSpec], untitled: str = UNTITLED + " {}"):
-        self._frame = frame
-        numeric = set(numeric_columns(frame))
-        errors = [_spec_error(spec, frame.columns, numeric) for spec in specs]
-        usable = [spec for spec, error in zip(specs, errors) if not error]
-        self._keys = list(dict.fromkeys(spec.key for spec in usable))
-        self._measures = list(dict.fromkeys(name for spec in usable for name in spec.measures))
-        self._key_slots = [f"key_{no}" for no in range(len(self._keys))]
-        self._measure_slots = [f"measure_{no}" for no in range(len(self._measures))]
-
-        self._outcomes, self._series, self._pies = [], [], []
+        errors = [spec.error(frame.columns, numeric_columns(frame)) for spec in specs]
+        usable = [spec for spec, error in zip(specs, errors) if error is None]
+        keys = list(dict.fromkeys(spec.key for spec in usable))
+        measures = list(dict.fromkeys(name for spec in usable for name in spec.measures))
+        key_slots, measure_slots = slots("key", keys), slots("measure", measures, "double")
+
+        self._rows = nan_to_null(frame.withColumns(key_slots | measure_slots))
+        self._keys, self._measures = list(key_slots), list(measure_slots)
+        self._outcomes: list[dict] = []
+        self._series: list[dict] = []
+        self._pies: list[tuple[int, str]] = []
         for chart_pos, (spec, error) in enumerate(zip(specs, errors), 1):
             title = untitled.format(chart_pos) if spec.title is None else spec.title
             chart = {"chart_pos": chart_pos, "kind": spec.kind, "title": title, "error": error}
             self._outcomes.append(chart)
-            for series_pos, name in enumerate(() if error else spec.measures, 1):
-                slots = {"key_no": self._keys.index(spec.key), "measure_no": self._measures.index(name)}
-                self._series.append(chart | slots | {"series_pos": series_pos, "series": name})
-                if spec.kind == "pie":
-                    chart["pie_no"] = len(self._pies)
-                    self._pies.append((slots["key_no"], self._measure_slots[slots["measure_no"]]))
+            if error is None:
+                self._add_series(chart, keys.index(spec.key), spec.measures, measures)
 
     def sums(self, within: Sequence[str] = ()) -> DataFrame:
         """Every measure summed by every key, as grouping sets of one aggregate. Also runs on a stream."""
-        return _by_each_key(self._inputs(within), within, self._key_slots, [total(slot).alias(slot) for slot in self._measure_slots])
+        if not self._series:
+            raise ValueError("None of the chart specs fits the table.")
+        return by_each_key(self._rows, within, self._keys, *totals_of(*self._measures))
 
     def points(self, sums: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """Staged `sums` as points ranked in their key's own type. A pie that cannot be drawn has no ``pct``."""
-        folds, wholes = {"pos": position()}, {}
-        for _, slot in self._pies:
-            folds |= {f"sum_{slot}": group_sum(slot), f"min_{slot}": group_min(slot)}
-            wholes[slot] = pie_whole(F.col(f"sum_{slot}"), F.col(f"min_{slot}"))
+        """`sums` as points ranked in their key's own type. A pie that cannot be drawn has no ``pct``."""
+        folds = {"pos": position()}
+        for _, measure in self._pies:
+            folds |= {f"sum{measure}": group_sum(measure), f"min{measure}": group_min(measure)}
+        ranked = over_groups(stage(sums), [*within, "key_no"], self._keys, **folds)
+        wholes = _doubles([pie_whole(F.col(f"sum{measure}"), F.col(f"min{measure}")) for _, measure in self._pies])
         by_key = [[series for series in self._series if series["key_no"] == no] for no in range(len(self._keys))]
-        ranked = over_groups(sums, [*within, "key_no"], self._key_slots, **folds).withColumnRenamed("key_no", "own_key")
-        return self._spread(ranked, F.get(constant(by_key, f"array<{_SERIES_TYPE}>"), "own_key"), self._per_measure(wholes), within)
+        own_series = F.get(constant(by_key, f"array<{_SERIES_TYPE}>"), "own_key_no")
+        points = self._spread(ranked.withColumnRenamed("key_no", "own_key_no"), own_series, wholes)
+        return points.select(*within, *POINT_COLUMNS)
 
     def grouped(self) -> Charts:
         """One point per measure and distinct key. Rows without a key are left out, also from a pie's whole."""
         if not self._series:
             return self._only_failures()
         sums = stage(self.sums())
-        slices = [F.when(F.col("key_no") == key_no, F.col(slot)) for key_no, slot in self._pies]
-        wholes = sums.agg(_doubles([pie_whole(F.sum(value), F.min(value)) for value in slices]).alias("wholes"))
+        slices = [F.when(F.col("key_no") == key_no, F.col(measure)) for key_no, measure in self._pies]
+        wholes = sums.agg(_doubles([whole_of(value) for value in slices]).alias("wholes"))
         return Charts(self._judged(wholes), self.points(sums).where("kind != 'pie' OR pct IS NOT NULL"))
 
     def ungrouped(self, order: str) -> Charts:
         """One point per measure and row, in source order. Repeated and null labels stay separate points."""
         if not self._series:
             return self._only_failures()
-        rows = self._inputs([order])
-        per_pie = [pie_whole(F.sum(slot), F.min(slot)) for _, slot in self._pies]
-        wholes = rows.agg(_doubles(per_pie).alias("wholes"))
-        per_measure = self._per_measure({slot: F.col("wholes")[no] for no, (_, slot) in enumerate(self._pies)})
-        ranked = over_groups(rows, [], [order], pos=position()).withColumn("wholes", wholes.scalar())
-        points = self._spread(ranked, constant(self._series, _SERIES_TYPE), per_measure, ["whole"])
-        return Charts(self._judged(wholes), points.where("kind != 'pie' OR whole IS NOT NULL").drop("whole"))
-
-    def _inputs(self, keep: Sequence[str]) -> DataFrame:
-        keys = (column(name).alias(slot) for name, slot in zip(self._keys, self._key_slots))
-        measures = (column(name).cast("double").alias(slot) for name, slot in zip(self._measures, self._measure_slots))
-        return nan_to_null(self._frame.select(*keep, *keys, *measures))
-
-    def _per_measure(self, wholes: dict[str, Column]) -> Column:
-        return _doubles([wholes.get(slot, F.lit(None)) for slot in self._measure_slots])
-
-    def _spread(self, ranked: DataFrame, series: Column, wholes: Column, keep: Sequence[str]) -> DataFrame:
-        """Turn each ranked row into one point for every entry of ``series``."""
+        rows = self._rows.select(F.col(order).alias("_order"), *self._keys, *self._measures)
+        wholes = stage(rows.agg(_doubles([whole_of(measure) for _, measure in self._pies]).alias("wholes")))
+        ranked = over_groups(rows, [], ["_order"], pos=position())
+        points = self._spread(ranked, constant(self._series, _SERIES_TYPE), wholes.scalar())
+        return Charts(self._judged(wholes), points.where("kind != 'pie' OR whole IS NOT NULL").select(*POINT_COLUMNS))
+
+    def _add_series(self, chart: dict, key_no: int, names: Sequence[str], all_measures: Sequence[str]) -> None:
+        for series_pos, name in enumerate(names, 1):
+            measure_no = all_measures.index(name)
+            if chart["kind"] == "pie":
+                chart["pie_no"] = len(self._pies)
+                self._pies.append((key_no, self._measures[measure_no]))
+            series = {"series_pos": series_pos, "series": name, "key_no": key_no, "measure_no": measure_no}
+            self._series.append(chart | series)
+
+    def _spread(self, ranked: DataFrame, series: Column, wholes: Column) -> DataFrame:
+        """Turn each ranked row into one point for every entry of ``series``. ``wholes`` has one entry per pie."""
         points = ranked.select("*", F.inline(series)).withColumns({
-            "label": _key_label(self._key_slots),
-            "value": F.get(as_doubles(self._measure_slots), "measure_no"),
-            "whole": F.when(F.col("kind") == "pie", F.get(wholes, "measure_no")),
+            "label": key_label(self._keys),
+            "value": F.get(as_doubles(self._measures), "measure_no"),
+            "whole": F.get(wholes, "pie_no"),
         })
-        return points.withColumn("pct", share(F.col("value"), F.col("whole"))).select(*keep, *POINT_COLUMNS)
+        return points.withColumn("pct", share(F.col("value"), F.col("whole")))
 
     def _judged(self, wholes: DataFrame) -> DataFrame:
-        """The outcomes, given one row that holds the whole of each pie."""
-        return wholes.select("wholes", F.inline(constant(self._outcomes, _OUTCOMES_TYPE))).selectExpr(
-            "chart_pos", "kind", "title", f"if(pie_no IS NOT NULL AND wholes[pie_no] IS NULL, '{BAD_PIE}', error) AS error"
-        )
+        """The outcomes, given one row that holds the ``wholes`` of the pies."""
+        charts = wholes.select("wholes", F.inline(constant(self._outcomes, _OUTCOMES_TYPE)))
+        error = f"if(pie_no IS NOT NULL AND wholes[pie_no] IS NULL, '{BAD_PIE}', error) AS error"
+        return charts.selectExpr("chart_pos", "kind", "title", error)
 
     def _only_failures(self) -> Charts:
-        outcomes = self._judged(self._frame.sparkSession.range(1).select(_doubles([]).alias("wholes")))
-        no_points = outcomes.limit(0).selectExpr("*", "0 series_pos", "0L pos", "'' series", "'' label", "0D value", "0D pct")
-        return Charts(outcomes, no_points.select(*POINT_COLUMNS))
-
-
-def axis_positions(frame: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """Each distinct value of each key column with its place on a sorted axis and on one in order of appearance."""
-    slots = [f"key_{no}" for no in range(len(keys))]
-    rows = nan_to_null(frame.select(column(order).alias("row"), *(column(key).alias(slot) for key, slot in zip(keys, slots))))
-    groups = stage(_by_each_key(rows, [], slots, [F.count("*").alias("n_rows"), F.min("row").alias("first_row")]))
-    by_key = over_groups(groups, ["key_no"], slots, sorted_pos=position())
-    return over_groups(by_key, ["key_no"], ["first_row"], first_seen_pos=position()).select(
-        F.get(F.lit(list(keys)), "key_no").alias("key_column"), _key_label(slots).alias("label"), "n_rows", "sorted_pos", "first_seen_pos"
-    )
-
-
-def row_series(frame: DataFrame, order: str, key: str, measures: Sequence[str]) -> DataFrame:
-    """One point per row and measure that keeps the row's ``order`` value. Missing values stay as gaps."""
-    slots = [f"measure_{no}" for no in range(len(measures))]
-    values = (column(name).alias(slot) for name, slot in zip(measures, slots))
-    rows = nan_to_null(frame.select(order, column(key).alias("label"), *values))
-    series = F.arrays_zip(F.lit(list(measures)).alias("series"), as_doubles(slots).alias("value"))
-    return (
-        over_groups(rows, [], [order], pos=position())
-        .select(order, "pos", "label", F.posexplode(series).alias("series_no", "point"))
-        .selectExpr(order, "point.series", "series_no + 1 AS series_pos", "pos", "string(label) AS label", "point.value")
-    )
-
-
-def row_shares(frame: DataFrame, order: str, key: str, measure: str) -> DataFrame:
-    """Each row's percentage of the measure's total. The total is a scalar, so no row is shuffled."""
-    rows = nan_to_null(frame.select(order, column(key).alias("label"), column(measure).cast("double").alias("value")))
-    whole = rows.agg(pie_whole(F.sum("value"), F.min("value"))).scalar()
-    return rows.withColumns({"label": F.col("label").cast("string"), "pct": share(F.col("value"), whole)})
-
-
-def with_shares(slices: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``pos`` and ``pct`` to rows that each hold the ``value`` of one slice of a pie."""
-    ranked = over_groups(slices, within, order, pos=position(), _sum=group_sum("value"), _min=group_min("value"))
-    return ranked.withColumn("pct", share(F.col("value"), pie_whole(F.col("_sum"), F.col("_min")))).drop("_sum", "_min")
-
-
-def top_slices(frame: DataFrame, within: str, key: str, measure: str, n: int = 9) -> DataFrame:
-    """A readable pie per ``within`` group: its ``n`` largest keys, and one slice for all the rest.
-
-    Integer measures are summed exactly. The rest is the group's total minus its top slices, so
-    the many small keys are never ranked.
-    """
-    is_integer = dict(frame.dtypes)[measure].endswith("int")
-    amount = column(measure).cast("decimal(28,0)" if is_integer else "double")
-    keyed = nan_to_null(frame.select(within, column(key).alias("label"), amount.alias("value"))).dropna(subset=[within, "label"])
-    sums = stage(keyed.groupBy(within, "label").agg(total("value").alias("value")))
-    top = first_rows(sums, [within], [F.desc("value"), "label"], n).groupBy(within).agg(
-        F.expr("collect_list(struct(pos, string(label) AS label, value, 1L AS n_groups)) AS top"),
-        F.sum("value").alias("top_value"),
-    )
-    groups = sums.groupBy(within).agg(F.sum("value").alias("whole"), F.count("*").alias("n_keys"))
-    rest = f"struct({n + 1} AS pos, '{REST_LABEL}' AS label, whole - top_value AS value, n_keys - {n} AS n_groups)"
-    pies = top.join(groups, within).selectExpr(within, "whole", f"if(n_keys > {n}, array_append(top, {rest}), top) AS slices")
-    whole = pie_whole(F.col("whole"), F.array_min("slices.value")).cast("double")
-    return pies.select(within, F.inline("slices"), whole.alias("whole")).select(
-        within,
-        "pos",
-        "label",
-        F.col("value").try_cast("long" if is_integer else "double").alias("value"),
-        "n_groups",
-        share(F.col("value").cast("double"), F.col("whole")).alias("pct"),
-    )
-
-
-def _by_each_key(rows: DataFrame, within: Sequence[str], slots: Sequence[str], aggregates: list[Column]) -> DataFrame:
-    """Aggregate by each key column in turn, in one pass. ``key_no`` says which one a row belongs to; the others are null."""
-    key_no = ", ".join(f"nvl2({slot}, {no}, NULL)" for no, slot in enumerate(slots))
-    keyed = rows.where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    groups = keyed.groupingSets([[*within, slot] for slot in slots], *within, *slots).agg(*aggregates)
-    return groups.selectExpr("*", f"coalesce({key_no}) AS key_no").where("key_no IS NOT NULL")
-
-
-def _key_label(slots: Sequence[str]) -> Column:
-    return F.expr(f"elt(key_no + 1, {', '.join(f'string({slot})' for slot in slots)})")
-
-
-def _spec_error(spec: ChartSpec, names: Sequence[str], numeric: set[str]) -> str | None:
-    if spec.kind not in CHART_KINDS:
-        return UNKNOWN_TYPE
-    if spec.key not in names or not spec.measures or not numeric.issuperset(spec.measures):
-        return BAD_COLUMN
-    return None
+        one_row = self._rows.sparkSession.range(1)
+        return Charts(self._judged(one_row.select(_doubles([]).alias("wholes"))), _no_rows(one_row, POINT_COLUMNS))
 
 
 def _doubles(values: list[Column]) -> Column:
     return F.array(*values).cast("array<double>")
+
+
+def _no_rows(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return frame.limit(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))

@@ -12,9 +12,9 @@ def compare_rules(table_set: TableSet) -> DataFrame:
         "table_id", "col_pos", "n_values AS strict_count", "total AS strict_total", "mean AS strict_mean"
     )
     leniently = lenient.profile(table_set).where("n_rows > 0")
-    both = leniently.join(strictly, ["table_id", "col_pos"], "left").where("kind = 'numeric' OR strict_count IS NOT NULL")
+    both = leniently.join(strictly, ["table_id", "col_pos"], "left")
     lenient_figures = {"lenient_count": "n_values", "lenient_total": "total", "lenient_mean": "average"}
-    return both.selectExpr(
+    return both.where("kind = 'numeric' OR strict_count IS NOT NULL").selectExpr(
         "table_id",
         "col_pos",
         "column_name",

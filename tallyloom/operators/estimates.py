@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import total
+from tallyloom.functions.aggregates import row_count, total, totals_of
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import column, nan_to_null
 from tallyloom.operators.rows import melt
 from tallyloom.session import task_slots
 
-# 2^14 HyperLogLog registers: at most 8 KB per sketch and a standard error of 0.8%.
+# 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 
 # A frequent-items sketch with this many counters is off by less than 0.05% of the values it has seen.
@@ -21,17 +21,21 @@ TRACKED_LABELS = 6_000
 
 def unique_sketch(name: str) -> Column:
     """A mergeable sketch of a column's distinct values. They are hashed first, as the sketch skips empty text."""
-    return F.hll_sketch_agg(F.when(column(name).isNotNull(), F.xxhash64(column(name))), SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(column(name).isNotNull(), F.xxhash64(column(name))), SKETCH_BITS).alias("sketch")
 
 
 def unique_counts(frame: DataFrame, names: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Per group and named column, the exact ``n_values`` and an ``approx_unique``. Also runs on a stream."""
     per_column = [
-        F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("n_values"), unique_sketch(name).alias("sketch"))
+        F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("n_values"), unique_sketch(name))
         for name in names
     ]
-    sketches = frame.groupBy(*within).agg(F.array(*per_column).alias("sketches")).select(*within, F.inline("sketches"))
-    return sketches.selectExpr(*within, "column_name", "n_values", "least(hll_sketch_estimate(sketch), n_values) AS approx_unique")
+    return (
+        frame.groupBy(*within)
+        .agg(F.array(*per_column).alias("sketches"))
+        .select(*within, F.inline("sketches"))
+        .selectExpr("* EXCEPT (sketch)", "least(hll_sketch_estimate(sketch), n_values) AS approx_unique")
+    )
 
 
 def period_sketches(frame: DataFrame, time: str, key: str, counted: str, cadence: Cadence) -> DataFrame:
@@ -39,13 +43,13 @@ def period_sketches(frame: DataFrame, time: str, key: str, counted: str, cadence
     return (
         frame.where(column(key).isNotNull())
         .groupBy(key, cadence.period(column(time))["start"].alias("period_start"))
-        .agg(F.count("*").alias("n_rows"), unique_sketch(counted).alias("sketch"))
+        .agg(row_count(), unique_sketch(counted))
     )
 
 
 def period_uniques(sketches: DataFrame, key: str) -> DataFrame:
     """Unique counts per period and up to each period's end, from any number of `period_sketches` batches."""
-    merged = sketches.groupBy(key, "period_start").agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    merged = sketches.groupBy(key, "period_start").agg(*totals_of("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
     so_far = Window.partitionBy(key).orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
     return merged.select(
         key,
@@ -64,14 +68,14 @@ def frequent_labels(frame: DataFrame, names: Sequence[str], min_share: float = 0
     lane = F.spark_partition_id() % task_slots(frame.sparkSession)
     values = melt(frame, [], names, "string").where("value IS NOT NULL").withColumn("lane", lane)
     lanes = values.groupBy("column_name", "lane").agg(
-        F.count("*").alias("n_values"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_LABELS}) AS sketch")
+        row_count("n_values"), F.expr(f"approx_top_k_accumulate(value, {TRACKED_LABELS}) AS sketch")
     )
     columns = lanes.groupBy("column_name").agg(
-        F.sum("n_values").alias("n_values"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_LABELS}) AS sketch")
+        *totals_of("n_values"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_LABELS}) AS sketch")
     )
-    most_that_can_qualify = math.ceil(2 / min_share)
-    top = columns.selectExpr("column_name", f"inline(approx_top_k_estimate(sketch, {most_that_can_qualify}))", "n_values")
-    return top.toDF("column_name", "label", "approx_rows", "n_values").where(f"approx_rows >= {min_share} * n_values")
+    more_than_can_qualify = math.ceil(2 / min_share)
+    top = f"inline(approx_top_k_estimate(sketch, {more_than_can_qualify})) AS (label, approx_rows)"
+    return columns.selectExpr("column_name", top, "n_values").where(f"approx_rows >= {min_share} * n_values")
 
 
 def is_sampled(row_key: str, one_in: int, seed: int = 0) -> Column:
@@ -81,10 +85,9 @@ def is_sampled(row_key: str, one_in: int, seed: int = 0) -> Column:
 
 def sampled_totals(frame: DataFrame, sample: DataFrame, one_in: int, key: str, measure: str) -> DataFrame:
     """Per non-null key of the whole table, its exact ``n_rows`` and the ``approx_value`` that the sample suggests."""
-    sizes = frame.groupBy(column(key).alias("label")).agg(F.count("*").alias("n_rows")).where("label IS NOT NULL")
-    drawn = nan_to_null(sample).groupBy(column(key).alias("label")).agg(
-        F.count("*").alias("n_sampled"), (total(column(measure).cast("double")) * one_in).alias("approx_value")
-    )
+    label, scaled_up = column(key).alias("label"), total(column(measure).cast("double")) * one_in
+    sizes = frame.groupBy(label).agg(row_count()).where("label IS NOT NULL")
+    drawn = nan_to_null(sample).groupBy(label).agg(row_count("n_sampled"), scaled_up.alias("approx_value"))
     return sizes.join(drawn, "label", "left").selectExpr(
         "label", "n_rows", "coalesce(n_sampled, 0) AS n_sampled", "coalesce(approx_value, 0) AS approx_value"
     )

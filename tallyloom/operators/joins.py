@@ -13,31 +13,35 @@ LANES_PER_SLOT = 4
 MAX_BROADCAST_BYTES = 4 << 20
 
 
-def lookup_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
-    """An inner join that broadcasts ``light`` if it is measured to be small, and is a `salted_join` otherwise."""
+def lookup_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """An inner or left join that broadcasts ``light`` if it measures small, and is a `salted_join` otherwise."""
     light = stage(light)
     if is_staged_within(light, MAX_BROADCAST_BYTES):
-        return heavy.join(F.broadcast(light), list(on))
-    return salted_join(heavy, light, on, salt)
+        return heavy.join(F.broadcast(light), list(on), how)
+    return salted_join(heavy, light, on, salt, how)
 
 
-def salted_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
-    """An inner join that spreads the ``heavy`` rows of a key over lanes chosen by ``salt``.
+def salted_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the ``heavy`` rows of a key over lanes chosen by ``salt``.
 
     A ``light`` row is copied only into the lanes that its key really uses, so keys with one salt
     value cost nothing extra. ``heavy`` is read twice, the first time for its keys alone.
 
     Adaptive execution cannot be left to do this: by default it keeps a skewed join whole when the
-    next step groups by the same key. The merge hint stops Spark from broadcasting exploded rows,
-    whose size it underestimates.
+    next step groups by the same key, and it sizes tasks by their input, however many rows each
+    input row matches. The merge hint stops Spark from broadcasting exploded rows, whose size it
+    underestimates.
     """
-    n_lanes = LANES_PER_SLOT * task_slots(heavy.sparkSession)
-    heavy = heavy.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(n_lanes)))
-    copies = light.join(heavy.select(*on, "_lane").distinct(), list(on))
-    return heavy.join(copies.hint("merge"), [*on, "_lane"]).drop("_lane")
+    n_tasks = task_slots(heavy.sparkSession)
+    keys = [*on, "_lane"]
+    heavy = heavy.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(LANES_PER_SLOT * n_tasks)))
+    copies = light.join(heavy.select(keys).distinct(), list(on))
+    return heavy.repartition(n_tasks, *keys).join(copies.hint("merge"), keys, how).drop("_lane")
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, moment: str, event_id: str, version_id: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, versions: DataFrame, key: str, moment: str, event_id: str, version_id: str
+) -> DataFrame:
     """Give each event the ``version_id`` that its key had at its ``moment``, or null.
 
     Both sides have the columns ``key`` and ``moment``. Of versions with equal times the greatest

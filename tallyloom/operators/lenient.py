@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import mean
+from tallyloom.functions.aggregates import mean, row_count
 from tallyloom.functions.cells import (
     filled,
     first_filled_pos,
@@ -14,7 +14,7 @@ from tallyloom.functions.cells import (
     lenient_value,
     starts_like_number,
 )
-from tallyloom.functions.columns import column
+from tallyloom.functions.columns import column, expressions
 from tallyloom.functions.labels import key_text, sequence_label
 from tallyloom.functions.numbers import grouped_text, in_spanish, round_nearest
 from tallyloom.operators.rows import AUTO_PREVIEW_ROWS, drop_blank_rows
@@ -37,8 +37,12 @@ def tally_cells(rows: DataFrame) -> DataFrame:
     """
     cell = F.col("cell")
     cells = cell_rows(rows.withColumn("leading_pos", first_filled_pos(F.col("cells"))), "leading_pos")
-    read = cells.withColumns({"value": lenient_value(cell), "passes": starts_like_number(cell), "is_number": is_wholly_number(cell)})
-    return read.groupBy("table_id", "col_pos").agg(*map(F.expr, [
+    read = cells.withColumns({
+        "value": lenient_value(cell),
+        "passes": starts_like_number(cell),
+        "is_number": is_wholly_number(cell),
+    })
+    return read.groupBy("table_id", "col_pos").agg(*expressions(
         "count(*) AS n_filled",
         "count_if(col_pos = leading_pos) AS n_leading",
         "count_if(passes) AS n_passing",
@@ -48,7 +52,7 @@ def tally_cells(rows: DataFrame) -> DataFrame:
         "sum(value) AS total",
         "min(value) AS minimum",
         "max(value) AS maximum",
-    ]))
+    ))
 
 
 def finish_profile(columns: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -101,20 +105,18 @@ def printed_statistics(columns: DataFrame, language: str) -> DataFrame:
 def default_roles(columns: DataFrame) -> DataFrame:
     """From a `profile`, the size and the category, value and time column of each table with kept rows."""
     is_time = f"column_name RLIKE '(?i){'|'.join(TIME_WORDS)}'"
-    return columns.where("n_rows > 0").groupBy("table_id").agg(*map(F.expr, [
+    return columns.where("n_rows > 0").groupBy("table_id").agg(*expressions(
         "max(n_rows) AS n_rows",
         "max(col_pos) AS n_columns",
         "int(count_if(kind = 'numeric')) AS n_number_like",
         "coalesce(min(col_pos) FILTER (WHERE kind != 'numeric'), 1) AS category_pos",
         "coalesce(min(col_pos) FILTER (WHERE kind = 'numeric'), max(col_pos)) AS value_pos",
         f"min(col_pos) FILTER (WHERE {is_time}) AS time_pos",
-    ]))
+    ))
 
 
-def kept_rows(table_set: TableSet, per_table: DataFrame | None = None) -> DataFrame:
+def kept_rows(table_set: TableSet, per_table: DataFrame) -> DataFrame:
     """The rows with a filled cell under some heading, joined to ``per_table``, which must hold ``n_columns``."""
-    if per_table is None:
-        per_table = table_set.tables.selectExpr("table_id", "size(headings) AS n_columns")
     return table_set.rows_with(per_table).where(first_filled_pos(F.col("cells")).between(1, F.col("n_columns")))
 
 
@@ -135,12 +137,12 @@ def numbered_cells(kept: DataFrame) -> DataFrame:
 
 def readings(kept: DataFrame) -> DataFrame:
     """What charts read from `kept_rows` joined to roles: each row's ``category``, ``time`` and ``amount``."""
-    return kept.withColumns({
+    return kept.withColumn("amount", cell_at("value_pos")).withColumns({
         "category": cell_at("category_pos"),
         "time": cell_at("time_pos"),
         "has_time": F.col("time_pos").isNotNull(),
-        "amount": cell_at("value_pos"),
-    }).withColumn("amount", lenient_amount(F.col("amount")))
+        "amount": lenient_amount(F.col("amount")),
+    })
 
 
 def table_readings(frame: DataFrame, order: str, category: str, value: str, time: str | None = None) -> DataFrame:
@@ -158,7 +160,7 @@ def table_readings(frame: DataFrame, order: str, category: str, value: str, time
 def totals(rows: DataFrame, *keep: str) -> DataFrame:
     """Bar and pie data from `readings`: amounts summed by category, in order of first appearance."""
     sums = rows.groupBy("table_id", *keep, key_text(F.col("category")).alias("label")).agg(
-        F.min("row_no").alias("first_row"), F.count("*").alias("n_rows"), F.sum("amount").alias("value")
+        F.min("row_no").alias("first_row"), row_count(), F.sum("amount").alias("value")
     )
     return over_groups(stage(sums), ["table_id"], ["first_row"], pos=position()).drop("first_row")
 

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import figures, mean, total
+from tallyloom.functions.aggregates import figures, mean, row_count, total
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import column, interval, nan_to_null
-from tallyloom.operators.charts import with_shares
+from tallyloom.operators.series import with_shares
 from tallyloom.staging import stage
 
 PERIOD_BOUNDS = ("period.start AS period_start", "period.end AS period_end")
@@ -24,7 +24,7 @@ def period_figures(frame: DataFrame, time: str, measures: Sequence[str], cadence
     periods = (
         nan_to_null(frame)
         .groupBy(cadence.period(column(time)).alias("period"))
-        .agg(F.count("*").alias("n_rows"), F.array(*per_measure).alias("figures"))
+        .agg(row_count(), F.array(*per_measure).alias("figures"))
         .selectExpr(*PERIOD_BOUNDS, "n_rows", "inline(figures)")
     )
     so_far = Window.partitionBy("measure").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
@@ -54,7 +54,7 @@ def keyed_period_figures(frame: DataFrame, time: str, key: str, measure: str, ca
         nan_to_null(frame)
         .where(column(key).isNotNull())
         .groupBy(cadence.period(column(time)).alias("period"), column(key))
-        .agg(F.count("*").alias("n_rows"), *figures(column(measure).cast("double")))
+        .agg(row_count(), *figures(column(measure).cast("double")))
         .selectExpr(*PERIOD_BOUNDS, "* EXCEPT (period)")
     )
 
@@ -70,7 +70,7 @@ def restatements(frame: DataFrame, time: str, arrival: str, key: str, measure: s
     periods = rows.groupBy(F.col("_period.start").alias("period_start"), column(key)).agg(
         F.count_if(is_on_time).alias("first_rows"),
         total(F.when(is_on_time, value)).alias("first_total"),
-        F.count("*").alias("final_rows"),
+        row_count("final_rows"),
         total(value).alias("final_total"),
         F.max(column(arrival)).alias("last_arrival"),
     )
@@ -86,7 +86,7 @@ def chart_history(frame: DataFrame, arrival: str, key: str, measure: str, cadenc
     first_seen = stage(
         nan_to_null(frame)
         .groupBy(cadence.period(column(arrival))["end"].alias("seen_at"), column(key).alias("label"))
-        .agg(F.count("*").alias("n_rows"), total(column(measure).cast("double")).alias("value"))
+        .agg(row_count(), total(column(measure).cast("double")).alias("value"))
     )
     step = interval(cadence.length)
     by_run = Window.partitionBy("label").orderBy("seen_at")

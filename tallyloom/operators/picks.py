@@ -21,20 +21,25 @@ def latest_picks(changes: DataFrame, tables: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("changed_at", "change_id")).alias("change"))
     )
     clears_time = (F.col("selector") == "time") & (F.col("picked") == NO_TIME_COLUMN)
-    located = named.join(tables.select("table_id", "headings"), "table_id").withColumn(
-        "col_pos", F.when(~clears_time, heading_pos(F.col("picked")))
+    valid = (
+        named.join(tables.select("table_id", "headings"), "table_id")
+        .withColumn("col_pos", F.when(~clears_time, heading_pos(F.col("picked"))))
+        .where(clears_time | F.col("col_pos").isNotNull())
     )
-    return newest(located.where(clears_time | F.col("col_pos").isNotNull()).select("table_id", "selector", "change.*", "col_pos"))
+    return newest(valid.select("table_id", "selector", "change.*", "col_pos"))
 
 
 def newest(picks: DataFrame) -> DataFrame:
     """One pick per table and selector out of several candidates."""
-    latest = picks.groupBy("table_id", "selector").agg(F.max(F.struct("changed_at", "change_id", "col_pos")).alias("pick"))
-    return latest.select("table_id", "selector", "pick.*")
+    latest = F.max(F.struct("changed_at", "change_id", "col_pos"))
+    return picks.groupBy("table_id", "selector").agg(latest.alias("pick")).select("table_id", "selector", "pick.*")
 
 
 def with_picks(roles: DataFrame, picks: DataFrame) -> DataFrame:
     """Default roles with each picked position in place of the guessed one."""
-    by_table = picks.groupBy("table_id").agg(F.expr("map_from_entries(collect_list(struct(selector, col_pos))) AS picks"))
-    chosen = {f"{name}_pos": F.expr(f"if(map_contains_key(picks, '{name}'), picks['{name}'], {name}_pos)") for name in SELECTORS}
-    return roles.join(by_table, "table_id", "left").withColumns(chosen).drop("picks")
+    by_selector = F.expr("map_from_entries(collect_list(struct(selector, col_pos))) AS picks")
+    chosen = {
+        f"{name}_pos": F.expr(f"if(map_contains_key(picks, '{name}'), picks['{name}'], {name}_pos)")
+        for name in SELECTORS
+    }
+    return roles.join(picks.groupBy("table_id").agg(by_selector), "table_id", "left").withColumns(chosen).drop("picks")

@@ -1,13 +1,13 @@
 """Profiles of one typed table. Every column of the given frame counts, so drop its order column first."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, NumericType
+from pyspark.sql.types import AtomicType, BooleanType
 
-from tallyloom.functions.aggregates import mean
-from tallyloom.functions.columns import constant, numeric_columns, quoted
+from tallyloom.functions.aggregates import mean, row_count
+from tallyloom.functions.columns import columns_of_type, constant, numeric_columns, quoted
 from tallyloom.functions.labels import heading_text, summary_line
 from tallyloom.functions.numbers import figure_text, round_scaled
 
@@ -15,44 +15,34 @@ from tallyloom.functions.numbers import figure_text, round_scaled
 STAT_NAMES = {"sum": "total", "mean": "mean", "max": "maximum", "min": "minimum"}
 STATISTICS = tuple(STAT_NAMES.values())
 
-# Rows in the long form in which a whole report fits into one table.
-SECTIONS_TYPE = "array<struct<section: string, name: string, pos: bigint, label: string, value: double>>"
-
 # The rows of the printed statistics table, and the figure each one shows.
 MATRIX_ROWS = {"Sum": "total", "Mean": "mean", "Max": "maximum"}
 
+# Rows in the long form in which a whole report fits into one table.
+SECTIONS_TYPE = "array<struct<section: string, name: string, pos: bigint, label: string, value: double>>"
+
 
 def shape(frame: DataFrame) -> DataFrame:
     """One row per column: ``col_pos``, ``column_name``, and the table's ``n_columns`` and ``n_rows``."""
-    counted = frame.agg(F.count("*").alias("n_rows"))
-    return counted.select(F.inline(_names(frame, frame.columns)), F.lit(len(frame.columns)).alias("n_columns"), "n_rows")
+    return _per_column(frame, frame.columns, lambda _: f"{len(frame.columns)} AS n_columns", n_rows=row_count())
 
 
-def numeric_stats(frame: DataFrame, names: Sequence[str] | None = None, within: Sequence[str] = (), **whole_table: Column) -> DataFrame:
+def numeric_stats(
+    frame: DataFrame, names: Sequence[str] | None = None, within: Sequence[str] = (), **whole_table: Column
+) -> DataFrame:
     """One row per numeric (or named) column with ``n_rows``, ``n_values`` and the `STATISTICS`.
 
     All figures come from one pass with one row of state (per ``within`` group), so this also runs
     on a stream. ``whole_table`` adds aggregates to that pass.
     """
-    names = numeric_columns(frame) if names is None else names
-    values = [f"nanvl(CAST({quoted(name)} AS double), NULL)" for name in names]
-    structs = ", ".join(f"struct(count({v}), coalesce(sum({v}), 0), max({v}), min({v}))" for v in values)
-    figures_type = "array<struct<n_values: bigint, total: double, maximum: double, minimum: double>>"
-    one_row = frame.groupBy(*within).agg(
-        F.expr(f"CAST(array({structs}) AS {figures_type}) AS figures"),
-        F.count("*").alias("n_rows"),
-        *(aggregate.alias(name) for name, aggregate in whole_table.items()),
-    )
-    paired = F.inline(F.arrays_zip(_names(frame, names).alias("names"), "figures"))
-    shared = [*within, "n_rows", *whole_table]
-    return one_row.select(paired, *shared).select("names.*", "figures.*", *shared).withColumn("mean", mean())
 
+    def figures(name: str) -> str:
+        value = f"nanvl(double({name}), NULL)"
+        return f"""count({value}) AS n_values, coalesce(sum({value}), 0) AS total,
+                   max({value}) AS maximum, min({value}) AS minimum"""
 
-def stacked_statistics(stats: DataFrame, *keep: str, names: Mapping[str, str] = STAT_NAMES) -> DataFrame:
-    """One row per column and statistic, in the long form of reports: ``section``, ``name``, ``pos``, ``label``, ``value``."""
-    pairs = ", ".join(f"'{name}', {figure}" for name, figure in names.items())
-    stacked = stats.selectExpr(*keep, "column_name", f"stack({len(names)}, {pairs}) AS (section, value)")
-    return stacked.selectExpr(*keep, "section", "column_name AS name", "1L AS pos", "string(NULL) AS label", "value")
+    names = numeric_columns(frame) if names is None else names
+    return _per_column(frame, names, figures, within, n_rows=row_count(), **whole_table).withColumn("mean", mean())
 
 
 def with_rounded(stats: DataFrame) -> DataFrame:
@@ -60,34 +50,34 @@ def with_rounded(stats: DataFrame) -> DataFrame:
     return stats.withColumns({f"{name}_2dp": round_scaled(F.col(name)) for name in STATISTICS})
 
 
-def distinct_counts(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """One row per text or time (or named) column with ``n_unique``, its exact number of distinct non-null values.
+def stacked_statistics(stats: DataFrame, *keep: str, names: Mapping[str, str] = STAT_NAMES) -> DataFrame:
+    """One row per column and statistic, with the ``keep`` columns and those of `SECTIONS_TYPE`."""
+    pairs = ", ".join(f"'{name}', {figure}" for name, figure in names.items())
+    stacked = stats.selectExpr(*keep, "column_name", f"stack({len(names)}, {pairs}) AS (section, value)")
+    return stacked.selectExpr(*keep, "section", "column_name AS name", "1L AS pos", "string(NULL) AS label", "value")
+
+
+def distinct_counts(frame: DataFrame) -> DataFrame:
+    """One row per text or time column with ``n_unique``, its exact number of distinct non-null values.
 
     Values are deduplicated before the shuffle and shuffled by value, so a dominant one is harmless.
     """
-    if names is None:
-        flat = (field for field in frame.schema if isinstance(field.dataType, AtomicType))
-        names = [field.name for field in flat if not isinstance(field.dataType, NumericType | BooleanType)]
-    counts = ", ".join(f"count(DISTINCT {quoted(name)})" for name in names)
-    one_row = frame.agg(F.expr(f"CAST(array({counts}) AS array<bigint>) AS n_unique"))
-    paired = F.inline(F.arrays_zip(_names(frame, names).alias("names"), "n_unique"))
-    return one_row.select(paired).select("names.*", "n_unique")
+    summable = _summable_columns(frame)
+    names = [name for name in columns_of_type(frame, AtomicType) if name not in summable]
+    return _per_column(frame, names, lambda name: f"count(DISTINCT {name}) AS n_unique")
 
 
 def column_contents(frame: DataFrame) -> DataFrame:
     """Each column's ``data_type``, ``n_missing`` and ``n_distinct``, and the ``total`` of a numeric or boolean one."""
-    entries = []
-    for field in frame.schema:
-        name = quoted(field.name)
-        is_summed = isinstance(field.dataType, NumericType | BooleanType)
-        entries.append(f"""struct(
-            '{field.dataType.typeName()}' AS data_type,
-            count(*) - count({name}) AS n_missing,
-            count(DISTINCT {name}) AS n_distinct,
-            {f"coalesce(sum(double({name})), 0)" if is_summed else "double(NULL)"} AS total
-        )""")
-    one_row = frame.agg(F.expr(f"array({', '.join(entries)}) AS contents"))
-    return one_row.select(F.inline(F.arrays_zip(_names(frame, frame.columns).alias("names"), "contents"))).select("names.*", "contents.*")
+    types = {quoted(field.name): field.dataType.typeName() for field in frame.schema}
+    summable = set(map(quoted, _summable_columns(frame)))
+
+    def contents(name: str) -> str:
+        total = f"coalesce(sum(double({name})), 0)" if name in summable else "double(NULL)"
+        return f"""'{types[name]}' AS data_type, count(*) - count({name}) AS n_missing,
+                   count(DISTINCT {name}) AS n_distinct, {total} AS total"""
+
+    return _per_column(frame, frame.columns, contents)
 
 
 def column_summary(frame: DataFrame) -> DataFrame:
@@ -95,13 +85,12 @@ def column_summary(frame: DataFrame) -> DataFrame:
 
     A boolean column is measured as ones and zeros only if it has no null. Nested columns are left out.
     """
-    booleans = [field.name for field in frame.schema if isinstance(field.dataType, BooleanType)]
     kind = (
-        F.when(~F.col("column_name").isin(booleans), "numeric")
+        F.when(~F.col("column_name").isin(columns_of_type(frame, BooleanType)), "numeric")
         .when(F.col("n_values") == F.col("n_rows"), "boolean")
         .otherwise("other")
     )
-    measured = numeric_stats(frame, numeric_columns(frame) + booleans).withColumn("kind", kind).selectExpr(
+    measured = numeric_stats(frame, _summable_columns(frame)).withColumn("kind", kind).selectExpr(
         "col_pos",
         "column_name",
         "kind",
@@ -119,7 +108,7 @@ def with_summary_line(summary: DataFrame) -> DataFrame:
 def matrix_cells(stats: DataFrame, *keep: str) -> DataFrame:
     """The printed Sum, Mean and Max table with one row per cell, from one row of figures per column."""
     rows = ", ".join(f"{pos}, '{label}', {name}" for pos, (label, name) in enumerate(MATRIX_ROWS.items(), 1))
-    cells = stats.selectExpr(*keep, "col_pos", "column_name", f"stack({len(MATRIX_ROWS)}, {rows}) AS (stat_pos, statistic, value)")
+    cells = stats.selectExpr("*", f"stack({len(MATRIX_ROWS)}, {rows}) AS (stat_pos, statistic, value)")
     return cells.select(
         *keep,
         "stat_pos",
@@ -133,14 +122,32 @@ def matrix_cells(stats: DataFrame, *keep: str) -> DataFrame:
 
 
 def printed_matrix(cells: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`matrix_cells` as three rows with one column of text for each name."""
-    by_name = cells.groupBy("stat_pos", "statistic").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_name", "shown"))).alias("shown")
-    )
-    return by_name.select("stat_pos", "statistic", *(by_name["shown"][name].alias(name) for name in names))
+    """`matrix_cells` as three rows with one column of text for each of the table's numeric ``names``."""
+    listed = F.expr("sort_array(collect_list(struct(col_pos, shown))).shown AS texts")
+    texts = (f"texts[{no}] AS {quoted(name)}" for no, name in enumerate(names))
+    return cells.groupBy("stat_pos", "statistic").agg(listed).selectExpr("stat_pos", "statistic", *texts)
+
 
+def _summable_columns(frame: DataFrame) -> list[str]:
+    return numeric_columns(frame) + columns_of_type(frame, BooleanType)
 
-def _names(frame: DataFrame, names: Sequence[str]) -> Column:
+
+def _per_column(
+    frame: DataFrame,
+    names: Sequence[str],
+    aggregates: Callable[[str], str],
+    within: Sequence[str] = (),
+    **whole_table: Column,
+) -> DataFrame:
+    """Compute the SQL ``aggregates`` of every named column in one pass, and give each column a row."""
     positions = {name: pos for pos, name in enumerate(frame.columns, 1)}
-    entries = [{"col_pos": positions[name], "column_name": name} for name in names]
-    return constant(entries, "array<struct<col_pos: int, column_name: string>>")
+    labels = [{"col_pos": positions[name], "column_name": name} for name in names]
+    # Without any column, a null stands in so that the empty result still has its schema.
+    structs = ", ".join(f"struct({aggregates(name)})" for name in list(map(quoted, names)) or ["NULL"])
+    wide = frame.groupBy(*within).agg(
+        constant(labels, "array<struct<col_pos: int, column_name: string>>").alias("labels"),
+        F.expr(f"slice(array({structs}), 1, {len(names)}) AS results"),
+        *(aggregate.alias(name) for name, aggregate in whole_table.items()),
+    )
+    long = wide.select(F.inline(F.arrays_zip("labels", "results")), *within, *whole_table)
+    return long.select("labels.*", "results.*", *within, *whole_table)

@@ -7,7 +7,7 @@ which in turn is smoothed towards "take the default". So unseen headings fall ba
 cells, and a model without any picks suggests the defaults.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.cells import strip
@@ -50,18 +50,19 @@ def suggest(model: DataFrame, offered: DataFrame) -> DataFrame:
     """The best column per table and selector, with its ``score``. Ties go to the default, then to the left."""
 
     def counts(level: str, keys: list[str]) -> DataFrame:
-        return model.groupBy(*keys).agg(F.sum("n_offered").alias(f"{level}_offered"), F.sum("n_picked").alias(f"{level}_picked"))
+        sums = (F.sum(f"n_{event}").alias(f"{level}_{event}") for event in ("offered", "picked"))
+        return model.groupBy(*keys).agg(*sums)
 
-    def smoothed(level: str, fallback: str) -> str:
-        return f"(coalesce({level}_picked, 0) + {PRIOR_WEIGHT}D * {fallback}) / (coalesce({level}_offered, 0) + {PRIOR_WEIGHT}D)"
+    def smoothed(level: str, fallback: Column) -> Column:
+        n_picked, n_offered = F.zeroifnull(f"{level}_picked"), F.zeroifnull(f"{level}_offered")
+        return (n_picked + PRIOR_WEIGHT * fallback) / (n_offered + PRIOR_WEIGHT)
 
-    headings = offered.select(*_HEADING).distinct().join(counts("heading", _HEADING), _HEADING, "left")
-    with_heading = lookup_join(offered, headings, _HEADING, salt=F.col("table_id"))
+    with_heading = lookup_join(offered, counts("heading", _HEADING), _HEADING, F.col("table_id"), "left")
     # Each of the four shape features has two values, so there are at most 16 shapes.
     with_shape = with_heading.join(F.broadcast(counts("shape", _SHAPE)), _SHAPE, "left")
-    score = smoothed("heading", smoothed("shape", f"if(is_default, {DEFAULT_CONFIDENCE}D, 0)"))
+    score = smoothed("heading", smoothed("shape", F.when(F.col("is_default"), DEFAULT_CONFIDENCE).otherwise(0.0)))
     ranking = [F.desc("score"), F.desc("is_default"), "col_pos"]
-    best = first_rows(with_shape.withColumn("score", F.expr(score)), ["table_id", "selector"], ranking, 1)
+    best = first_rows(with_shape.withColumn("score", score), ["table_id", "selector"], ranking, 1)
     return best.select("table_id", "selector", "col_pos", "column_name", "score")
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from tallyloom.functions.columns import column, nan_to_null, numeric_columns, quoted
+from tallyloom.functions.aggregates import sorted_list
+from tallyloom.functions.columns import column, float_columns, nan_to_null, numeric_columns, quoted
 from tallyloom.functions.labels import json_text
 from tallyloom.functions.numbers import finite
 from tallyloom.specs import NoDataWarning
@@ -29,9 +29,8 @@ def preview(frame: DataFrame, order: str, n: int = ANALYSIS_PREVIEW_ROWS, pos: s
     """
     last_shown = frame.select(column(order)).orderBy(column(order)).limit(n).agg(F.max(column(order))).scalar()
     first = nan_to_null(frame.where(column(order) <= last_shown).orderBy(column(order)).limit(n))
-    listed = first.agg(F.collect_list(F.struct("*")).alias("rows"))
-    in_order = F.array_sort("rows", lambda a, b: F.when(a[order] < b[order], -1).when(a[order] > b[order], 1).otherwise(0))
-    return listed.select(F.posexplode(in_order)).select((F.col("pos") + 1).alias(pos), "col.*")
+    listed = first.select(column(order).alias("place"), F.struct("*").alias("row")).agg(sorted_list("place", "row"))
+    return listed.select(F.posexplode(listed[0])).select((F.col("pos") + 1).alias(pos), "col.row.*")
 
 
 def select_numeric(frame: DataFrame, order: str) -> DataFrame:
@@ -60,9 +59,8 @@ def melt(frame: DataFrame, keep: Sequence[str], names: Sequence[str], data_type:
 
 def json_records(frame: DataFrame, order: str) -> DataFrame:
     """Each row as a JSON ``record``, and its ``n_nulls``. JSON has no NaN or infinity, so they become null."""
-    floats = [field.name for field in frame.schema if isinstance(field.dataType, FloatType | DoubleType)]
     names = [quoted(name) for name in data_columns(frame, order)]
     n_nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in names) or "0")
-    return frame.withColumns({name: finite(column(name)) for name in floats}).select(
+    return frame.withColumns({name: finite(column(name)) for name in float_columns(frame)}).select(
         column(order), json_text(F.struct(*names)).alias("record"), n_nulls.alias("n_nulls")
     )

@@ -1,10 +1,11 @@
 """Types and figures of text tables under the strict reading of cells."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import sorted_list
 from tallyloom.functions.cells import boolean_value, decimal_value, integer_value, present
-from tallyloom.functions.columns import column
+from tallyloom.functions.columns import column, expressions
 from tallyloom.operators.profile import STATISTICS, with_summary_line
 from tallyloom.operators.table_sets import TableSet, cell_rows
 
@@ -20,8 +21,11 @@ def profile(table_set: TableSet) -> DataFrame:
     cell = F.col("cell")
     values = cell_rows(table_set.rows).where(present(cell).isNotNull()).withColumn("number", decimal_value(cell))
     is_number = F.col("number").isNotNull()
-    read = values.withColumns({"integer": F.when(is_number, integer_value(cell)), "truth": F.when(~is_number, boolean_value(cell))})
-    tallies = read.groupBy("table_id", "col_pos").agg(*map(F.expr, [
+    read = values.withColumns({
+        "integer": F.when(is_number, integer_value(cell)),
+        "truth": F.when(~is_number, boolean_value(cell)),
+    })
+    tallies = read.groupBy("table_id", "col_pos").agg(*expressions(
         "count(*) AS n_values",
         "count(number) AS n_numbers",
         "count(integer) AS n_integers",
@@ -32,7 +36,7 @@ def profile(table_set: TableSet) -> DataFrame:
         "max(number) AS maximum",
         "min(number) AS minimum",
         "min_by(cell, row_no) FILTER (WHERE number IS NULL) AS first_not_number",
-    ]))
+    ))
     counts = ["n_values", "n_numbers", "n_integers", "n_booleans", "n_true", "n_unique"]
     columns = table_set.columns("n_rows").join(tallies, ["table_id", "col_pos"], "left").fillna(0, counts)
     return columns.selectExpr(
@@ -65,6 +69,7 @@ def column_summaries(table_set: TableSet) -> DataFrame:
         "column_name",
         "kind",
         "inferred_type",
+        "is_numeric",
         "n_values",
         "CASE kind WHEN 'numeric' THEN total WHEN 'boolean' THEN n_true END AS total",
         "CASE kind WHEN 'numeric' THEN mean WHEN 'boolean' THEN n_true / n_values END AS mean",
@@ -76,24 +81,22 @@ def column_summaries(table_set: TableSet) -> DataFrame:
 
 def described(table_set: TableSet) -> DataFrame:
     """The set's ``tables`` with ``columns``: the type and statistics of each column, by heading position."""
-    return table_set.tables.join(column_lists(profile(table_set), "inferred_type", "is_numeric", *STATISTICS), "table_id", "left")
+    columns = column_lists(profile(table_set), "inferred_type", "is_numeric", *STATISTICS)
+    return table_set.tables.join(columns, "table_id", "left")
 
 
 def column_lists(per_column: DataFrame, *fields: str) -> DataFrame:
     """Fold one row per column into one row per table, whose ``columns`` hold the given fields."""
-    return per_column.groupBy("table_id").agg(F.sort_array(F.collect_list(F.struct("col_pos", *fields))).alias("columns"))
+    return per_column.groupBy("table_id").agg(sorted_list("col_pos", *fields).alias("columns"))
 
 
 def inferred_types(frame: DataFrame, order: str) -> dict[str, str]:
-    """The type of each data column of one text table, in column order."""
-    columns = profile(TableSet.of(frame, order)).select("col_pos", "column_name", "inferred_type")
-    return {name: inferred for _, name, inferred in sorted(columns.collect())}
+    """The type of each data column of one text table. A column without values is a double."""
+    columns = profile(TableSet.of(frame, order)).selectExpr("column_name", "if(n_values = 0, 'double', inferred_type)")
+    return dict(columns.collect())
 
 
 def typed(frame: DataFrame, order: str) -> DataFrame:
     """A text table with missing cells as nulls and each column cast to its inferred type."""
-
-    def cast(name: str, inferred: str) -> Column:
-        return present(column(name)).cast(inferred)
-
-    return frame.withColumns({name: cast(name, inferred) for name, inferred in inferred_types(frame, order).items()})
+    types = inferred_types(frame, order)
+    return frame.withColumns({name: present(column(name)).cast(inferred) for name, inferred in types.items()})

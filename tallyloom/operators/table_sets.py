@@ -10,14 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import row_count
 from tallyloom.functions.columns import constant, quoted
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import lookup_join, salted_join
 from tallyloom.operators.rows import data_columns
 
 # Neighbouring rows of a table travel together in blocks of this size; blocks are spread over tasks.
 BLOCK_ROWS = 4096
 
+# The status of a table that was read, and of one that holds nothing to report on.
 OK = "ok"
+NO_DATA = "no_data"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class TableSet:
     @classmethod
     def of(cls, frame: DataFrame, order: str) -> "TableSet":
         """One DataFrame as a set of one table."""
-        head = frame.agg(F.count("*").alias("n_rows"))
+        head = frame.agg(row_count())
         return cls(head.select(*single_heading_row(frame, order), "n_rows"), as_rows(frame, order))
 
     def columns(self, *keep: str) -> DataFrame:
@@ -51,7 +54,24 @@ class TableSet:
         return lookup_join(self.rows, per_table, ["table_id"], salt=block_of("row_no"))
 
 
+def keyed_as(name: str, frame: DataFrame, *columns: str) -> DataFrame:
+    """A result with ``table_id`` under the name that its users know, followed by ``columns`` if any are given."""
+    return (frame.selectExpr("table_id", *columns) if columns else frame).withColumnRenamed("table_id", name)
+
+
+def rows_for_each(owners: DataFrame, owner: str, rows: DataFrame) -> DataFrame:
+    """Each row of ``owners`` joined to all ``rows`` of its ``table_id``, which are numbered 1 to its ``n_rows``.
+
+    The join is split both ways: by block for a table with many rows, and by ``owner`` for a table
+    that many owners share.
+    """
+    wanted = owners.withColumn("_block", F.explode(F.sequence(F.lit(0), block_of("n_rows"))))
+    blocks = rows.withColumn("_block", block_of("row_no"))
+    return salted_join(wanted, blocks, ["table_id", "_block"], salt=F.col(owner)).drop("_block")
+
+
 def single_heading_row(frame: DataFrame, order: str) -> list[Column]:
+    """The ``table_id`` and ``headings`` that go with `as_rows`."""
     return [F.expr("0L AS table_id"), constant(data_columns(frame, order), "array<string>").alias("headings")]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import total
-from tallyloom.functions.columns import column, nan_to_null
+from tallyloom.functions.columns import WIDE_INTEGER, column, nan_to_null
 from tallyloom.operators.rows import melt
 from tallyloom.operators.windows import group_sum, over_groups, position
 from tallyloom.session import ship_package
@@ -53,8 +53,8 @@ def simplified_lines(frame: DataFrame, key: str, time: str, integer_measure: str
 
     A line is thinned in one piece. That is safe for any key, as it has one point per calendar day.
     """
-    ship_package(frame.sparkSession)
-    points = _daily_points(frame, key, time, total(column(integer_measure).cast("decimal(28,0)")).cast("long"))
+    ship_package()
+    points = _daily_points(frame, key, time, total(column(integer_measure).cast(WIDE_INTEGER)).cast("long"))
     lines = points.groupBy(key).agg(F.expr("sort_array(collect_list(struct(unix_date(day) AS x, value AS y))) AS line"))
     depths = F.arrow_udf(_depths_of_lines, "array<int>")("line.x", "line.y")
     return (

@@ -132,9 +132,11 @@ def _with_piece(frame: DataFrame, key: Column, cuts: Column, n_cuts: int) -> Dat
     found, own_key = F.col("_piece"), F.col("_key")
     frame = frame.withColumns({"_key": key.cast(key_type), "_piece": F.lit(0)})
     for step in (1 << bit for bit in reversed(range(n_cuts.bit_length()))):
-        frame = frame.withColumn("_piece", found + F.when(F.get(cuts, found + (step - 1)) <= own_key, step).otherwise(0))
+        is_past_cut = F.get(cuts, found + (step - 1)) <= own_key
+        frame = frame.withColumn("_piece", found + F.when(is_past_cut, step).otherwise(0))
     below, above, group = F.get(cuts, found - 1)["group"], F.get(cuts, found)["group"], own_key["group"]
-    return frame.withColumn("_piece", found * 3 + F.when(below == group, 0).when(above == group, 2).otherwise(1)).drop("_key")
+    side = F.when(below == group, 0).when(above == group, 2).otherwise(1)
+    return frame.withColumn("_piece", found * 3 + side).drop("_key")
 
 
 def _carried(pieces: DataFrame, cuts: Column, folds: dict[str, Fold]) -> DataFrame:

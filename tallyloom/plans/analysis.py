@@ -1,12 +1,13 @@
 """The analysis of one typed table as a JSON document."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import sorted_list
 from tallyloom.functions.columns import column, constant, numeric_columns
 from tallyloom.operators.charts import ChartList, Charts
 from tallyloom.operators.profile import SECTIONS_TYPE, STATISTICS, numeric_stats, stacked_statistics
@@ -58,20 +59,24 @@ def analyze_table(table: DataFrame, order: str, folder: str, specs: Sequence[Cha
     Without ``specs`` the default charts are drawn. A chart that fails appears as its title and
     error. A giant document continues in ``analysis.json.000001`` and so on.
     """
-    spark, names = table.sparkSession, data_columns(table, order)
-    n_rows, stats, charts, first_rows = in_parallel(spark, [
+    n_rows, stats, charts, first_rows = in_parallel(table.sparkSession, [
         table.count,
         lambda: stage(numeric_stats(table.drop(order))),
         ChartList(table, specs or default_charts(), untitled=UNTITLED).grouped,
         lambda: stage(preview(table, order, pos="_pos").drop(order)),
     ])
-    figures = stats.agg(F.sort_array(F.collect_list(F.struct("col_pos", "column_name", *STATISTICS)))).scalar()
-    records = json_records(first_rows, "_pos").agg(F.expr("sort_array(collect_list(struct(_pos, record))).record AS preview"))
-    head = documents.head(F.lit(n_rows), constant(names, "array<string>"), F.col("figures"), F.col("preview"))
-    heads = records.withColumn("figures", figures).select(head.alias("head"))
-    heads, outcomes, points = (frame.withColumn("table_id", F.lit(0)) for frame in (heads, *charts))
-    files = documents.assemble(heads, Charts(outcomes, points)).selectExpr(
-        f"concat('{DOCUMENT_NAME}', if(part_no = 0, '', format_string('.%06d', part_no))) AS file_name", "text AS content"
-    )
-    store = Store(spark, folder).write_files("document", lambda target: write_files(files, target)).commit()
-    return Analysis(store, n_rows, stats, charts, first_rows)
+    analysis = Analysis(Store(table.sparkSession, folder), n_rows, stats, charts, first_rows)
+    suffix = "if(part_no = 0, '', format_string('.%06d', part_no))"
+    files = _document(analysis).selectExpr(f"'{DOCUMENT_NAME}' || {suffix} AS file_name", "text AS content")
+    analysis.store.write_files("document", partial(write_files, files)).commit()
+    return analysis
+
+
+def _document(analysis: Analysis) -> DataFrame:
+    names = constant(data_columns(analysis.first_rows, "_pos"), "array<string>")
+    stats = analysis.stats.agg(sorted_list("col_pos", "column_name", *STATISTICS)).scalar()
+    records = json_records(analysis.first_rows, "_pos").agg(sorted_list("_pos", "record")["record"].alias("records"))
+    head = documents.head(F.lit(analysis.n_rows), names, F.col("stats"), F.col("records"))
+    heads = records.withColumn("stats", stats).select(head.alias("head"))
+    heads, outcomes, points = (frame.withColumn("table_id", F.lit(0)) for frame in (heads, *analysis.charts))
+    return documents.assemble(heads, Charts(outcomes, points))

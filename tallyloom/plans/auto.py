@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import row_count
 from tallyloom.operators import lenient
 from tallyloom.operators.picks import NO_TIME_COLUMN, latest_picks, with_picks
 from tallyloom.operators.rows import AUTO_PREVIEW_ROWS, data_columns, drop_blank_rows, preview
-from tallyloom.operators.table_sets import OK, TableSet, fitted_cells
+from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, fitted_cells, keyed_as
 from tallyloom.operators.windows import first_rows
 from tallyloom.sinks.store import Store
-from tallyloom.sources.requests import NO_DATA
 from tallyloom.sources.uploads import load_files
 from tallyloom.staging import stage, staging_scope
 
@@ -20,7 +20,12 @@ SUMMARY, CHART_DATA, RAW_DATA = TABS = ("Summary", "Chart Data", "Raw Data")
 
 @staging_scope()
 def report_table(
-    frame: DataFrame, order: str, folder: str, category: str | None = None, value: str | None = None, time: str | None = None
+    frame: DataFrame,
+    order: str,
+    folder: str,
+    category: str | None = None,
+    value: str | None = None,
+    time: str | None = None,
 ) -> Store:
     """Publish the three `TABS`, a ``Trend`` and a ``Preview`` of one table whose cells are read leniently.
 
@@ -42,13 +47,14 @@ def report_table(
     if time == NO_TIME_COLUMN:
         roles["time"] = None
     kept, readings = drop_blank_rows(frame, order), lenient.table_readings(frame, order, **roles)
-    return store.write({
+    store.write({
         SUMMARY: lenient.statistics(columns).drop("table_id"),
         CHART_DATA: lambda: lenient.totals(readings).select("pos", "label", "value"),
         RAW_DATA: kept.orderBy(order),
         "Trend": lambda: lenient.trend(readings, within=[]).select("pos", "label", "value"),
         "Preview": preview(kept, order, AUTO_PREVIEW_ROWS, pos="preview_row"),
-    }).commit(status=OK, n_rows=guessed.n_rows, **roles)
+    })
+    return store.commit(status=OK, n_rows=guessed.n_rows, **roles)
 
 
 @staging_scope()
@@ -59,24 +65,13 @@ def chart_sheets(sheets: TableSet, changes: DataFrame, folder: str) -> Store:
     than their sheet has headings.
     """
     store = Store(sheets.rows.sparkSession, folder)
-    roles = stage(sheet_roles(lenient.profile(sheets), sheets, changes))
-    widths = sheets.tables.selectExpr("table_id", "size(headings) AS n_columns")
-    lengths = TableSet(widths, sheets.rows.selectExpr("table_id", "row_no", "size(cells) AS n_cells"))
-
-    def charts() -> DataFrame:
-        positions = ["category_pos", "value_pos", "time_pos"]
-        readings = stage(lenient.readings(lenient.kept_rows(sheets, roles)).select(*lenient.READING_COLUMNS, *positions))
-        columns = ["table_id AS sheet_id", "pos", "label", "value", "value_pos"]
-        totals = lenient.totals(readings, *positions).selectExpr("'total' AS chart", "category_pos AS label_pos", *columns)
-        trend = lenient.trend(readings).selectExpr("'trend'", "coalesce(time_pos, category_pos)", *columns)
-        return store.by_key(totals.union(trend), "sheet_id", "chart", "pos")
-
-    return store.write({
-        "charts": charts,
-        "empty_sheets": widths.join(roles, "table_id", "left_anti").selectExpr("table_id AS sheet_id"),
-        "surplus_rows": lengths.rows_with(widths).where("n_cells > n_columns")
-        .withColumnsRenamed({"table_id": "sheet_id", "row_no": "line_id"}),
-    }).commit()
+    roles = stage(_sheet_roles(lenient.profile(sheets), sheets, changes))
+    store.write({
+        "charts": lambda: store.by_key(_sheet_charts(sheets, roles), "sheet_id", "chart", "pos"),
+        "empty_sheets": sheets.tables.join(roles, "table_id", "left_anti").selectExpr("table_id AS sheet_id"),
+        "surplus_rows": lambda: _surplus_rows(sheets),
+    })
+    return store.commit()
 
 
 @staging_scope()
@@ -87,12 +82,12 @@ def export_sheets(sheets: TableSet, changes: DataFrame, folder: str) -> Store:
     """
     store = Store(sheets.rows.sparkSession, folder)
     columns = stage(lenient.profile(sheets))
-    roles = sheet_roles(columns, sheets, changes)
+    roles = stage(_sheet_roles(columns, sheets, changes))
     kept = stage(lenient.kept_rows(sheets, roles))
-    headers = sheets.tables.join(columns.where("n_rows > 0"), "table_id", "left_semi").selectExpr("table_id", "0L", "headings")
+    headers = sheets.tables.join(roles, "table_id", "left_semi").selectExpr("table_id", "0L", "headings")
 
     def by_sheet(tab: DataFrame, order: str) -> DataFrame:
-        return store.by_key(tab.withColumnRenamed("table_id", "sheet_id"), "sheet_id", order)
+        return store.by_key(keyed_as("sheet_id", tab), "sheet_id", order)
 
     store.write({
         SUMMARY: by_sheet(lenient.statistics(columns), "col_pos"),
@@ -100,39 +95,56 @@ def export_sheets(sheets: TableSet, changes: DataFrame, folder: str) -> Store:
         RAW_DATA: lambda: by_sheet(lenient.numbered_cells(kept).union(headers), "pos"),
     })
     lines = reduce(DataFrame.union, (store.read(tab).select("sheet_id", F.lit(tab).alias("tab")) for tab in TABS))
-    return store.write({"Manifest": lines.groupBy("sheet_id", "tab").agg(F.count("*").alias("n_lines"))}).commit()
+    return store.write({"Manifest": lines.groupBy("sheet_id", "tab").agg(row_count("n_lines"))}).commit()
 
 
 @staging_scope()
-def report_uploads(files: DataFrame, folder: str) -> Store:
-    """Report on every upload that the store does not know yet: ``statistics``, ``previews``, ``totals`` and ``trends``.
+def report_uploads(files: DataFrame, folder: str, detect_delimiters: bool = False) -> Store:
+    """Add ``statistics``, ``previews``, ``totals`` and ``trends`` for every upload that the store does not know yet.
 
     ``uploads`` logs each file with its roles and figures, or with the ``status`` that says why it was rejected.
     """
     store = Store(files.sparkSession, folder)
-    loaded = load_files(store.unseen("uploads", files, "file_id"))
+    loaded = load_files(store.unseen("uploads", files, "file_id"), detect_delimiters)
     columns = stage(lenient.profile(loaded))
-    roles = lenient.default_roles(columns)
+    roles = stage(lenient.default_roles(columns))
     readings = stage(lenient.readings(lenient.kept_rows(loaded, roles)))
-    totals = lenient.totals(readings)
     first = first_rows(readings, ["table_id"], ["row_no"], AUTO_PREVIEW_ROWS)
-    figures = roles.join(totals.groupBy("table_id").agg(F.count("*").alias("n_groups"), F.sum("value").alias("total")), "table_id")
-    log = loaded.tables.select("table_id", "status").join(figures, "table_id", "left").withColumn(
-        "status", F.expr(f"if(status = '{OK}' AND n_rows IS NULL, '{NO_DATA}', status)")
-    )
+    totals = lenient.totals(readings)
+    store.write(append={
+        "statistics": keyed_as("file_id", lenient.statistics(columns)),
+        "previews": keyed_as("file_id", first.withColumn("cells", fitted_cells("n_columns")), "pos", "cells"),
+        "totals": keyed_as("file_id", totals),
+        "trends": lambda: keyed_as("file_id", lenient.trend(readings), "pos", "label", "value"),
+        "uploads": keyed_as("file_id", _upload_log(loaded.tables, roles, totals)),
+    })
+    return store.commit()
 
-    def by_file(frame: DataFrame) -> DataFrame:
-        return frame.withColumnRenamed("table_id", "file_id")
 
-    return store.write(append={
-        "statistics": by_file(lenient.statistics(columns)),
-        "previews": by_file(first.select("table_id", "pos", fitted_cells("n_columns").alias("cells"))),
-        "totals": by_file(totals),
-        "trends": lambda: by_file(lenient.trend(readings).select("table_id", "pos", "label", "value")),
-        "uploads": by_file(log),
-    }).commit()
+def _sheet_roles(columns: DataFrame, sheets: TableSet, changes: DataFrame) -> DataFrame:
+    return with_picks(lenient.default_roles(columns), latest_picks(changes, sheets.tables))
 
 
-def sheet_roles(columns: DataFrame, sheets: TableSet, changes: DataFrame) -> DataFrame:
-    """The roles of each sheet with data, given its lenient profile and the log of selector changes."""
-    return with_picks(lenient.default_roles(columns), latest_picks(changes, sheets.tables))
+def _sheet_charts(sheets: TableSet, roles: DataFrame) -> DataFrame:
+    positions = ["category_pos", "value_pos", "time_pos"]
+    readings = stage(lenient.readings(lenient.kept_rows(sheets, roles)).select(*lenient.READING_COLUMNS, *positions))
+
+    def chart(name: str, points: DataFrame, label_pos: str) -> DataFrame:
+        columns = f"'{name}' AS chart", "pos", "label", "value", f"{label_pos} AS label_pos", "value_pos"
+        return keyed_as("sheet_id", points, *columns)
+
+    totals = chart("total", lenient.totals(readings, *positions), "category_pos")
+    return totals.union(chart("trend", lenient.trend(readings), "coalesce(time_pos, category_pos)"))
+
+
+def _surplus_rows(sheets: TableSet) -> DataFrame:
+    widths = sheets.tables.selectExpr("table_id", "size(headings) AS n_columns")
+    lengths = TableSet(widths, sheets.rows.selectExpr("table_id", "row_no", "size(cells) AS n_cells"))
+    too_long = lengths.rows_with(widths).where("n_cells > n_columns")
+    return keyed_as("sheet_id", too_long, "row_no AS line_id", "n_cells", "n_columns")
+
+
+def _upload_log(tables: DataFrame, roles: DataFrame, totals: DataFrame) -> DataFrame:
+    figures = totals.groupBy("table_id").agg(row_count("n_groups"), F.sum("value").alias("total"))
+    log = tables.select("table_id", "status").join(roles.join(figures, "table_id"), "table_id", "left")
+    return log.withColumn("status", F.expr(f"if(status = '{OK}' AND n_rows IS NULL, '{NO_DATA}', status)"))

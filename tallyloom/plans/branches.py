@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import row_count
 from tallyloom.functions.columns import column
 from tallyloom.operators.charts import ChartList
 from tallyloom.operators.profile import numeric_stats, stacked_statistics
-from tallyloom.session import in_parallel
 from tallyloom.sinks.store import Store
 from tallyloom.specs import ChartSpec
-from tallyloom.staging import stage, staging_scope
+from tallyloom.staging import staging_scope
 
 
 @staging_scope()
@@ -23,16 +22,18 @@ def publish_branch_reports(
     The datasets are bucketed by branch, so ``store.read_key(name, branch, value)`` reads one
     report alone. A folder per branch would mean millions of tiny files and one huge task.
     """
-    spark = table.sparkSession
+    store = Store(table.sparkSession, folder)
     rows = table.where(column(branch).isNotNull())
-    store = Store(spark, folder)
-
-    def write_figures() -> None:
-        stats = stacked_statistics(numeric_stats(rows, measures, within=[branch]), branch).withColumnRenamed("name", "series")
-        charts = ChartList(rows, specs)
-        points = charts.points(stage(charts.sums([branch])), [branch]).withColumnRenamed("kind", "section")
-        figures = points.select(branch, "section", "series", "pos", "label", "value", "pct")
-        store.write({"Figures": store.by_key(figures.unionByName(stats, allowMissingColumns=True), branch)})
-
-    in_parallel(spark, [write_figures, lambda: store.write({"Rows": store.by_key(rows, branch, order)})])
-    return store.write({"Manifest": store.read("Rows").groupBy(branch).agg(F.count("*").alias("n_rows"))}).commit()
+    store.write({
+        "Figures": lambda: store.by_key(_figures(rows, branch, measures, specs), branch),
+        "Rows": store.by_key(rows, branch, order),
+    })
+    return store.write({"Manifest": store.read("Rows").groupBy(branch).agg(row_count())}).commit()
+
+
+def _figures(rows: DataFrame, branch: str, measures: Sequence[str], specs: Sequence[ChartSpec]) -> DataFrame:
+    charts = ChartList(rows, specs)
+    points = charts.points(charts.sums([branch]), [branch])
+    drawn = points.selectExpr(branch, "kind AS section", "series", "pos", "label", "value", "pct")
+    stats = stacked_statistics(numeric_stats(rows, measures, within=[branch]), branch)
+    return drawn.unionByName(stats.withColumnRenamed("name", "series"), allowMissingColumns=True)

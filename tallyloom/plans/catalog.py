@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import mean, total
+from tallyloom.functions.aggregates import mean, row_count, total
 from tallyloom.functions.cells import decimal_value, present
 from tallyloom.operators import strict
-from tallyloom.operators.table_sets import OK, TableSet, cell_at, heading_pos
+from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.table_sets import OK, TableSet, cell_at, cell_rows, heading_pos, keyed_as
 from tallyloom.operators.windows import over_groups, position
 from tallyloom.sinks.store import Store
 from tallyloom.sources.uploads import load_current, load_files, load_sources
@@ -17,13 +18,11 @@ from tallyloom.staging import stage_all, staging_scope
 def load_configured_sources(definitions: DataFrame, files: DataFrame, folder: str) -> Store:
     """Publish the ``rows`` of every configured source, its header being row 0, and a ``catalog`` of the outcomes."""
     catalog, loaded = load_sources(definitions, files)
-    n_present = F.size(F.filter("cells", lambda cell: present(cell).isNotNull()))
-    filled = loaded.rows.groupBy(F.col("table_id").alias("file_id")).agg(F.sum(n_present).alias("n_present"))
-    counted = catalog.join(filled, "file_id", "left").selectExpr(
-        "data_source", "n_reports", "file_id", "reader", "status", "n_rows", "n_columns",
-        "n_rows * n_columns - coalesce(n_present, 0) AS n_missing",
+    filled = cell_rows(loaded.rows).groupBy("table_id").agg(F.count(present(F.col("cell"))).alias("n_present"))
+    counted = catalog.join(keyed_as("file_id", filled), "file_id", "left").selectExpr(
+        *catalog.columns, "n_rows * n_columns - coalesce(n_present, 0) AS n_missing"
     )
-    rows = loaded.with_header_rows().withColumnRenamed("table_id", "file_id")
+    rows = keyed_as("file_id", loaded.with_header_rows())
     return Store(files.sparkSession, folder).write({"rows": rows, "catalog": counted}).commit()
 
 
@@ -31,10 +30,8 @@ def load_configured_sources(definitions: DataFrame, files: DataFrame, folder: st
 def summarize_files(files: DataFrame, folder: str) -> Store:
     """Publish the column ``summaries`` of each path's current version, and list those ``left_out``."""
     loaded = load_current(files)
-    return Store(files.sparkSession, folder).write({
-        "summaries": strict.column_summaries(loaded).withColumnRenamed("table_id", "file_id"),
-        "left_out": _left_out(loaded.tables, files),
-    }).commit()
+    summaries, left_out = keyed_as("file_id", strict.column_summaries(loaded)), _left_out(loaded.tables, files)
+    return Store(files.sparkSession, folder).write({"summaries": summaries, "left_out": left_out}).commit()
 
 
 @staging_scope()
@@ -44,9 +41,10 @@ def consolidate(files: DataFrame, key: str, measure: str, folder: str) -> Store:
     ``left_out`` lists the other current files with the reason.
     """
     loaded = load_current(files)
-    located = loaded.tables.withColumns({"key_pos": heading_pos(F.lit(key)), "measure_pos": heading_pos(F.lit(measure))})
-    located = located.withColumn("status", F.expr(f"if(status = '{OK}' AND key_pos + measure_pos IS NULL, 'missing_column', status)"))
-    rows = loaded.rows_with(located.where(F.col("status") == OK).select("table_id", "key_pos", "measure_pos")).select(
+    positions = {"key_pos": heading_pos(F.lit(key)), "measure_pos": heading_pos(F.lit(measure))}
+    status = F.expr(f"if(status = '{OK}' AND (key_pos IS NULL OR measure_pos IS NULL), 'missing_column', status)")
+    located = loaded.tables.withColumns(positions).withColumn("status", status)
+    rows = loaded.rows_with(located.where(F.col("status") == OK).select("table_id", *positions)).select(
         F.col("table_id").alias("file_id"),
         "row_no",
         present(cell_at("key_pos")).alias("label"),
@@ -56,7 +54,7 @@ def consolidate(files: DataFrame, key: str, measure: str, folder: str) -> Store:
     store = Store(files.sparkSession, folder).write({"rows": rows, "left_out": _left_out(located, files)})
     totals = store.read("rows").where("label IS NOT NULL").groupBy("label").agg(
         F.count_distinct("file_id").alias("n_files"),
-        F.count("*").alias("n_rows"),
+        row_count(),
         F.count("value").alias("n_values"),
         (F.count("cell") - F.count("value")).alias("n_bad"),
         total("value").alias("total"),
@@ -64,28 +62,32 @@ def consolidate(files: DataFrame, key: str, measure: str, folder: str) -> Store:
     return store.write({"totals": totals.withColumn("mean", mean())}).commit()
 
 
-def schema_drift(files: DataFrame, definitions: DataFrame) -> DataFrame:
+def schema_drift(definitions: DataFrame, files: DataFrame) -> DataFrame:
     """The columns added, removed or retyped between each loadable version of a path and the one before.
 
     ``n_reports`` counts the reports on that path which chart a column of that name.
     """
     loaded = load_files(files)
-    loadable = loaded.tables.where(F.col("status") == OK).selectExpr("table_id AS file_id")
-    versions, kinds = stage_all(files.select("file_id", "file_path", "modified_at").join(loadable, "file_id"), _column_kinds(loaded))
-    numbered = over_groups(versions, ["file_path"], ["modified_at", "file_id"], version_no=position()).join(kinds, "file_id", "left")
-    numbered = numbered.selectExpr("file_path", "version_no", "file_id", "coalesce(kinds, map()) AS kinds")
-    earlier = numbered.selectExpr("file_path", "version_no + 1 AS version_no", "file_id AS previous_file_id", "kinds AS old_kinds")
+    loadable = keyed_as("file_id", loaded.tables.where(F.col("status") == OK))
+    versions, kinds, charted = stage_all(
+        files.select("file_id", "file_path", "modified_at").join(loadable, "file_id", "left_semi"),
+        _column_kinds(loaded),
+        _charted_columns(definitions),
+    )
+    numbered = over_groups(versions, ["file_path"], ["modified_at", "file_id"], version_no=position())
+    newer = numbered.join(kinds, "file_id", "left").withColumn("kinds", F.expr("coalesce(kinds, map())"))
+    older = newer.selectExpr("file_path", "version_no + 1 AS version_no", "file_id AS old_id", "kinds AS old_kinds")
     changes = (
-        numbered.join(earlier, ["file_path", "version_no"])
+        newer.join(older, ["file_path", "version_no"])
         .selectExpr("*", "explode(array_union(map_keys(kinds), map_keys(old_kinds))) AS column_name")
         .selectExpr("*", "old_kinds[column_name] AS old_kind", "kinds[column_name] AS new_kind")
         .where("old_kind IS DISTINCT FROM new_kind")
     )
-    return changes.join(_charted_columns(definitions), ["file_path", "column_name"], "left").selectExpr(
+    return lookup_join(changes, charted, ["file_path", "column_name"], F.col("file_id"), "left").selectExpr(
         "file_id",
         "column_name",
         "file_path",
-        "previous_file_id",
+        "old_id AS previous_file_id",
         "CASE WHEN old_kind IS NULL THEN 'added' WHEN new_kind IS NULL THEN 'removed' ELSE 'retyped' END AS change",
         "old_kind",
         "new_kind",
@@ -94,18 +96,23 @@ def schema_drift(files: DataFrame, definitions: DataFrame) -> DataFrame:
 
 
 def _left_out(tables: DataFrame, files: DataFrame) -> DataFrame:
-    failed = tables.where(F.col("status") != OK).selectExpr("table_id AS file_id", "status AS reason")
+    failed = keyed_as("file_id", tables.where(F.col("status") != OK), "status AS reason")
     return files.select("file_id", "file_path").join(failed, "file_id")
 
 
 def _column_kinds(loaded: TableSet) -> DataFrame:
     """Per file, a map from each column name to the kind of the first column that has it."""
-    named = strict.profile(loaded).where("column_name IS NOT NULL").groupBy(F.col("table_id").alias("file_id"), "column_name")
-    first = named.agg(F.expr("if(min_by(is_numeric, col_pos), 'numeric', 'other') AS kind"))
-    return first.groupBy("file_id").agg(F.expr("map_from_entries(collect_list(struct(column_name, kind))) AS kinds"))
+    return (
+        keyed_as("file_id", strict.profile(loaded).where("column_name IS NOT NULL"))
+        .groupBy("file_id", "column_name")
+        .agg(F.expr("if(min_by(is_numeric, col_pos), 'numeric', 'other') AS kind"))
+        .groupBy("file_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(column_name, kind))) AS kinds"))
+    )
 
 
 def _charted_columns(definitions: DataFrame) -> DataFrame:
-    names = "concat(array(c.x_col, c.y_col, c.label_col, c.value_col), coalesce(c.y_cols, array()))"
-    uses = definitions.selectExpr("data_source AS file_path", f"explode(array_distinct(flatten(transform(charts, c -> {names})))) AS column_name")
-    return uses.groupBy("file_path", "column_name").agg(F.count("*").alias("n_reports"))
+    of_spec = "array(spec.x_col, spec.y_col, spec.label_col, spec.value_col) || coalesce(spec.y_cols, array())"
+    of_report = f"array_distinct(flatten(transform(charts, spec -> {of_spec})))"
+    uses = definitions.selectExpr("data_source AS file_path", f"explode({of_report}) AS column_name")
+    return uses.groupBy("file_path", "column_name").agg(row_count("n_reports"))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import row_count, totals_of
 from tallyloom.functions.columns import column, numeric_columns
 from tallyloom.functions.labels import file_stem
 from tallyloom.operators.windows import over_groups, position
@@ -24,8 +25,11 @@ _KEYS = ["drop_id", "file_name"]
 
 def latest_deliveries(log: DataFrame) -> DataFrame:
     """Per ``file_name``, its current delivery (latest time, then greatest id) and the rows it has in the log."""
-    latest = log.groupBy("file_name").agg(F.max(F.struct("delivered_at", "drop_id")).alias("latest"), F.count("*").alias("n_deliveries"))
-    return latest.select("file_name", "latest.drop_id", "latest.delivered_at", "n_deliveries")
+    return (
+        log.groupBy("file_name")
+        .agg(F.max(F.struct("delivered_at", "drop_id")).alias("latest"), row_count("n_deliveries"))
+        .select("file_name", "latest.drop_id", "latest.delivered_at", "n_deliveries")
+    )
 
 
 @staging_scope()
@@ -35,10 +39,11 @@ def land_current(deliveries: DataFrame, folder: str) -> None:
     A delivered name may be anything, so files are called by its rank and a harmless form of it.
     They therefore sort as the delivered names do.
     """
-    ranked = over_groups(stage(latest_deliveries(deliveries)), [], ["file_name"], rank=position()).select("drop_id", "rank")
-    files = deliveries.dropDuplicates(["drop_id"]).join(ranked, "drop_id").repartition(task_slots(deliveries.sparkSession), "drop_id")
+    ranked = over_groups(stage(latest_deliveries(deliveries)), [], ["file_name"], rank=position())
     stem = file_stem(F.regexp_replace("file_name", r"(?i)\.csv\z", ""))
-    write_files(files.select(F.format_string("%012d-%s.csv", "rank", stem).alias("file_name"), F.col("csv_text").alias("content")), folder)
+    names = ranked.select("drop_id", F.format_string("%012d-%s.csv", "rank", stem).alias("file_name"))
+    texts = deliveries.dropDuplicates(["drop_id"]).selectExpr("drop_id", "csv_text AS content")
+    write_files(texts.join(names, "drop_id").repartition(task_slots(deliveries.sparkSession), "drop_id"), folder)
 
 
 def reload(deliveries: DataFrame, schema: Mapping[str, str], folder: str) -> Store:
@@ -48,7 +53,10 @@ def reload(deliveries: DataFrame, schema: Mapping[str, str], folder: str) -> Sto
 
 @staging_scope()
 def apply_deliveries(
-    store: Store, deliveries: DataFrame, schema: Mapping[str, str], digest: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    store: Store,
+    deliveries: DataFrame,
+    schema: Mapping[str, str],
+    digest: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Store:
     """Write, for the caller to commit, the deliveries that supersede what the store holds.
 
@@ -74,11 +82,11 @@ def current_rows(store: Store) -> DataFrame:
 
 def file_totals(store: Store) -> DataFrame:
     """Each file's current delivery with its stored ``n_rows`` and the sum of every numeric column."""
-    rows = store.read("rows")
+    rows, files = store.read("rows"), current_files(store)
     measures = numeric_columns(rows.drop("drop_id", "record_no"))
-    sums = rows.groupBy("drop_id").agg(F.count("*").alias("n_rows"), *(F.sum(column(name)).alias(name) for name in measures))
-    files = current_files(store)
-    return files.join(sums, "drop_id", "left").select(*files.columns, *(F.zeroifnull(column(name)).alias(name) for name in sums.columns[1:]))
+    sums = rows.groupBy("drop_id").agg(row_count(), *totals_of(*measures))
+    figures = (F.zeroifnull(column(name)).alias(name) for name in ["n_rows", *measures])
+    return files.join(sums, "drop_id", "left").select(*files.columns, *figures)
 
 
 def compact(store: Store) -> Store:

@@ -13,4 +13,5 @@ from tallyloom.staging import stage, staging_scope
 def ingest_extracts(spark: SparkSession, source: str, schema: Mapping[str, str], folder: str) -> Store:
     """Publish the ``records`` that fit ``schema``, and a ``quarantine`` of the rest with file and reason."""
     records = stage(scan_extracts(spark, source, schema))
-    return Store(spark, folder).write({"records": accepted(records), "quarantine": rejected(records, ["file_name"])}).commit()
+    datasets = {"records": accepted(records), "quarantine": rejected(records, ["file_name"])}
+    return Store(spark, folder).write(datasets).commit()

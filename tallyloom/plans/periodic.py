@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import mean, merged_figures
+from tallyloom.functions.aggregates import mean, merged_figures, totals_of
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import column
 from tallyloom.operators.periods import keyed_period_figures, period_figures
@@ -39,19 +39,22 @@ def merge_new_rows(source: DataFrame, row_id: str, arrival: str, spec: PeriodTot
     """
     store = Store(source.sparkSession, folder)
     arrived, time_type = column(arrival), source.schema[arrival].dataType
-    unmerged = new = source
-    if "merged_through" in store.facts:
-        mark = F.lit(store.facts["merged_through"]).cast(time_type)
-        unmerged = source.where(arrived >= mark)
-        new = source.where(arrived > mark).unionByName(store.unseen("frontier", source.where(arrived == mark), row_id))
-    latest = unmerged.agg(F.max(arrived).cast("string")).first()[0]
+    mark = store.facts.get("merged_through")
+    new = source
+    if mark is not None:
+        merged_through = F.lit(mark).cast(time_type)
+        at_mark = store.unseen("frontier", source.where(arrived == merged_through), row_id)
+        new = source.where(arrived > merged_through).unionByName(at_mark)
+    latest = new.agg(F.max(arrived).cast("string")).first()[0]
     if latest is None and "totals" in store:
         return store
-    store.write(
-        replace={"frontier": source.where(arrived == F.lit(latest).cast(time_type)).select(row_id)},
-        patch={"totals": lambda: merged_months(store, keyed_period_figures(new, spec.time, spec.key, spec.measure, spec.cadence), spec.key)},
-    )
-    return store.commit(merged_through=latest) if latest else store.commit()
+
+    frontier = new.where(arrived == F.lit(latest).cast(time_type)).select(row_id)
+    additions = keyed_period_figures(new, spec.time, spec.key, spec.measure, spec.cadence)
+    return store.write(
+        replace={"frontier": frontier.union(store.read("frontier")) if mark and latest == mark else frontier},
+        patch={"totals": lambda: merged_months(store, additions, spec.key)},
+    ).commit(merged_through=latest)
 
 
 def merged_months(store: Store, additions: DataFrame, key: str, counts: Sequence[str] = ("n_rows",)) -> DataFrame:
@@ -59,5 +62,5 @@ def merged_months(store: Store, additions: DataFrame, key: str, counts: Sequence
     additions = stage(additions)
     month = F.trunc(F.col("period_start").cast("date"), "month")
     both = store.touched("totals", additions, month).select(*additions.columns).union(additions)
-    merged = both.groupBy("period_start", "period_end", key).agg(*(F.sum(name).alias(name) for name in counts), *merged_figures())
+    merged = both.groupBy("period_start", "period_end", key).agg(*totals_of(*counts), *merged_figures())
     return in_parts(merged.withColumn("mean", mean()), month)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.aggregates import total
 from tallyloom.functions.columns import column, nan_to_null, numeric_columns
 from tallyloom.functions.labels import run_name
-from tallyloom.operators.charts import ChartList, Charts
+from tallyloom.operators.charts import ChartList
 from tallyloom.operators.profile import column_summary, matrix_cells
 from tallyloom.session import in_parallel
 from tallyloom.sinks.store import Store
@@ -33,7 +33,8 @@ def run_report(spark: SparkSession, spec: ReportSpec, run_time: datetime, output
         return publish_report(load_table(spark, spec.source), SOURCE_ROW, spec.name, spec.charts, run_time, output)
     records = stage(scan_extracts(spark, spec.source, spec.schema))
     table = accepted(records).select(F.struct("file_name", "record_no").alias(SOURCE_ROW), *map(column, spec.schema))
-    return publish_report(table, SOURCE_ROW, spec.name, spec.charts, run_time, output, Quarantine=rejected(records, ["file_name"]))
+    quarantine = rejected(records, ["file_name"])
+    return publish_report(table, SOURCE_ROW, spec.name, spec.charts, run_time, output, Quarantine=quarantine)
 
 
 @staging_scope()
@@ -59,8 +60,8 @@ def publish_report(
 
     def write_charts() -> int:
         charts = ChartList(table, specs)
-        result: Charts = charts.grouped() if grouped else charts.ungrouped(order)
-        store.write({"ChartLog": result.outcomes, "Charts": result.points})
+        outcomes, points = charts.grouped() if grouped else charts.ungrouped(order)
+        store.write({"ChartLog": outcomes, "Charts": points})
         return store.read("ChartLog").where("error IS NULL").count()
 
     summary, n_rows, charts_ok, _ = in_parallel(spark, [
@@ -72,9 +73,13 @@ def publish_report(
     if not charts_ok:
         store.withdraw("Charts")
     heading = {"n_rows": F.lit(n_rows).cast("long"), "charts_ok": F.lit(charts_ok), "output_name": F.lit(output_name)}
-    store.write({"Summary": summary.withColumns(heading), "Statistics": matrix_cells(summary.where("kind = 'numeric'"))})
-    manifest = _manifest(store, next(iter(numeric_columns(data)), None)).withColumn("output_name", F.lit(output_name))
-    return store.write({"Manifest": manifest}).commit(report_name=name, generated_at=f"{run_time:%Y-%m-%d %H:%M}")
+    statistics = matrix_cells(summary.where("kind = 'numeric'"))
+    store.write({"Summary": summary.withColumns(heading), "Statistics": statistics})
+
+    manifest = _manifest(store, control=next(iter(numeric_columns(data)), None))
+    store.write({"Manifest": manifest.withColumn("output_name", F.lit(output_name))})
+    generated_at = f"{run_time:%Y-%m-%d %H:%M}"
+    return store.commit(report_name=name, output_name=output_name, generated_at=generated_at, order=order)
 
 
 def _manifest(store: Store, control: str | None) -> DataFrame:

@@ -13,15 +13,15 @@ from tallyloom.functions.numbers import finite
 from tallyloom.operators import set_charts, strict
 from tallyloom.operators.charts import Charts
 from tallyloom.operators.rows import ANALYSIS_PREVIEW_ROWS
-from tallyloom.operators.table_sets import OK, TableSet
+from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, keyed_as
 from tallyloom.session import in_parallel
 from tallyloom.sinks import documents, workbooks
 from tallyloom.sinks.shards import DATA_TAB
 from tallyloom.sinks.store import Store
 from tallyloom.sources.files import read_files
-from tallyloom.sources.requests import BAD_CSV, BAD_REQUEST, NO_DATA, load_requests
+from tallyloom.sources.requests import BAD_CSV, BAD_REQUEST, load_requests
 from tallyloom.sources.workbooks import workbook_cells
-from tallyloom.specs import UNTITLED, default_charts
+from tallyloom.specs import default_charts
 from tallyloom.staging import stage, staging_scope
 
 # What a rejected request is told.
@@ -35,8 +35,9 @@ MESSAGES = {
 def request_charts(requests: TableSet, tables: DataFrame) -> Charts:
     """The grouped charts that each request asks for, or the default ones. ``tables`` is `strict.described`."""
     defaults = constant([spec.as_row() for spec in default_charts()], tables.schema["charts"].dataType.simpleString())
-    asked = tables.select("table_id", F.when(F.array_size("charts") > 0, F.col("charts")).otherwise(defaults).alias("charts"))
-    return set_charts.grouped(requests, tables, set_charts.spec_rows(asked, F.lit(UNTITLED)))
+    charts = F.when(F.array_size("charts") > 0, F.col("charts")).otherwise(defaults)
+    readable = tables.where(F.col("status") == OK)
+    return set_charts.grouped(requests, readable.select("table_id", "headings", "columns", charts.alias("charts")))
 
 
 def answer_requests(log: DataFrame, folder: str) -> Store:
@@ -63,7 +64,7 @@ def write_answers(log: DataFrame, store: Store) -> Store:
         message = constant(MESSAGES, "map<string, string>")[F.col("status")]
         refusal = json_text(F.struct(F.col("status").alias("error"), message.alias("message")))
         refusals = tables.where(F.col("status") != OK).select("table_id", F.lit(0), refusal)
-        store.write(append={"responses": analyses.union(refusals).withColumnRenamed("table_id", "request_id")})
+        store.write(append={"responses": keyed_as("request_id", analyses.union(refusals))})
 
     in_parallel(store.spark, [write_responses, lambda: store.write(append={"answers": _answers(tables, charts)})])
     return store
@@ -81,22 +82,15 @@ def export_requests(log: DataFrame, folder: str) -> Store:
     stem = F.when(F.col("status") == OK, F.concat(F.lit("report_"), file_stamp(F.col("received_at"))))
     tables = requests.tables.withColumn("file_name", F.concat(stem, F.lit(".xlsx")))
     books = tables.where(F.col("status") == OK).withColumn("book", F.concat_ws("-", "table_id", stem))
-    types = strict.column_lists(strict.profile(requests), "inferred_type").join(books.select("table_id", "book"), "table_id")
-    xml = workbooks.row_xml(F.zip_with("cells", "columns.inferred_type", workbooks.inferred_cell))
+    types = strict.column_lists(strict.profile(requests), "inferred_type")
+    rows = requests.rows_with(types.join(books.select("table_id", "book"), "table_id"))
     data = workbooks.Tab(
         headers=books.withColumn("xml", workbooks.header_xml(F.col("headings"))),
-        rows=requests.rows_with(types).withColumns({"pos": F.col("row_no"), "xml": xml}),
+        rows=rows.withColumns({"pos": F.col("row_no"), "xml": workbooks.inferred_row_xml()}),
     )
     store = Store(spark, folder).write_files("workbooks", partial(workbooks.write_workbooks, {DATA_TAB: data}))
 
-    written = read_files(spark, store.paths("workbooks")[0], "xlsx")
-    written = written.withColumn("table_id", F.regexp_extract("file_name", r"-?\d+", 0).cast("long"))
-    is_number = F.col("kind") == "number"
-    tallies = workbook_cells(written).where("row_no > 1").groupBy("table_id").agg(
-        F.count_if(is_number).alias("n_number_cells"),
-        F.count_if(~is_number).alias("n_other_cells"),
-        total(F.when(is_number, F.col("cell").cast("double"))).alias("number_total"),
-    )
+    tallies = _written_cells(read_files(spark, store.paths("workbooks")[0], "xlsx"))
     exports = tables.join(tallies, "table_id", "left").selectExpr(
         "table_id AS request_id",
         "status",
@@ -108,6 +102,17 @@ def export_requests(log: DataFrame, folder: str) -> Store:
     return store.write({"exports": exports}).commit()
 
 
+def _written_cells(files: DataFrame) -> DataFrame:
+    """What each request's workbook holds below its header."""
+    cells = workbook_cells(files.withColumn("table_id", F.regexp_extract("file_name", r"-?\d+", 0).cast("long")))
+    is_number = F.col("kind") == "number"
+    return cells.where("row_no > 1").groupBy("table_id").agg(
+        F.count_if(is_number).alias("n_number_cells"),
+        F.count_if(~is_number).alias("n_other_cells"),
+        total(F.when(is_number, F.col("cell").cast("double"))).alias("number_total"),
+    )
+
+
 def _answers(tables: DataFrame, charts: Charts) -> DataFrame:
     counted = tables.join(set_charts.outcome_counts(charts.outcomes, "table_id"), "table_id", "left")
     return counted.withColumn("numeric", F.expr("filter(columns, c -> c.is_numeric)")).selectExpr(

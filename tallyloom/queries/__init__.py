@@ -10,16 +10,23 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 
 def ready_made() -> dict[str, Callable]:
-    """Every job by name: the public functions of the subpackages."""
+    """Every job of the subpackages, by name."""
     modules = [import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg]
+    return {name: job for module in modules for name, job in public_jobs(module).items()}
+
+
+def public_jobs(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines and that take a session."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
     }
 
 

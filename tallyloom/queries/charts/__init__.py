@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import total
+from tallyloom.functions.aggregates import row_count, total, totals_of
 from tallyloom.functions.columns import nan_to_null
 from tallyloom.functions.numbers import percent_text
-from tallyloom.operators import charts, trends
+from tallyloom.operators import charts, series, trends
 from tallyloom.queries.common import BAR, LEDGER_START, LINE, PIE, ROW_ID, ledger
 from tallyloom.sources.tables import read_table
 from tallyloom.specs import ChartSpec
@@ -31,32 +31,33 @@ def group_sum_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pie of revenue by category, with each slice's percentage."""
-    return _points(spark, data_dir, PIE).select("label", "pos", "value", "pct", percent_text(F.col("pct")).alias("pct_text"))
+    slices = _points(spark, data_dir, PIE).select("label", "pos", "value", "pct")
+    return slices.withColumn("pct_text", percent_text(F.col("pct")))
 
 
 def order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The axis position of every account and every unit count, by key and by first appearance."""
-    return charts.axis_positions(ledger(spark, data_dir), ROW_ID, ["account", "units"])
+    return series.axis_positions(ledger(spark, data_dir), ROW_ID, ["account", "units"])
 
 
 def row_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One revenue bar per ledger row."""
-    return charts.row_series(ledger(spark, data_dir), ROW_ID, BAR.key, BAR.measures).drop("series", "series_pos")
+    return series.row_series(ledger(spark, data_dir), ROW_ID, BAR.key, BAR.measures).drop("series", "series_pos")
 
 
 def row_series_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of revenue and expenses with one point per ledger row."""
-    return charts.row_series(ledger(spark, data_dir), ROW_ID, LINE.key, LINE.measures)
+    return series.row_series(ledger(spark, data_dir), ROW_ID, LINE.key, LINE.measures)
 
 
 def row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger row's percentage of all revenue."""
-    return charts.row_shares(ledger(spark, data_dir), ROW_ID, PIE.key, *PIE.measures)
+    return series.row_shares(ledger(spark, data_dir), ROW_ID, PIE.key, *PIE.measures)
 
 
 def top_groups_with_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, a pie of the nine accounts with the most units and one slice for the rest."""
-    return charts.top_slices(ledger(spark, data_dir), "region_name", "account", "units")
+    return series.top_slices(ledger(spark, data_dir), "region_name", "account", "units")
 
 
 def trend_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +78,28 @@ def fit_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order revenue and its share by region. Orders are summed before each join, so no customer or nation can skew one."""
-    orders, customer, nation, region = (read_table(spark, data_dir, name) for name in ("orders", "customer", "nation", "region"))
-    sums = [F.sum("n_rows").alias("n_rows"), F.sum("value").alias("value")]
-    per_customer = nan_to_null(orders).groupBy("o_custkey").agg(F.count("*").alias("n_rows"), total("o_totalprice").alias("value"))
-    per_nation = per_customer.join(customer, F.expr("o_custkey = c_custkey")).groupBy("c_nationkey").agg(*sums)
+    """Order revenue and its share by region.
+
+    Orders are summed before each join, so no customer or nation can skew one.
+    """
+    orders, customer, nation, region = (
+        read_table(spark, data_dir, name) for name in ("orders", "customer", "nation", "region")
+    )
     regions = nation.join(region, F.expr("n_regionkey = r_regionkey")).where("r_name IS NOT NULL")
-    per_region = per_nation.join(regions, F.expr("c_nationkey = n_nationkey")).groupBy(F.col("r_name").alias("label")).agg(*sums)
-    slices = stage(per_region.withColumn("chart_pos", F.lit(1)))
-    return charts.with_shares(slices, ["chart_pos"], ["label"]).select("label", "pos", "n_rows", "value", "pct")
+    slices = stage(
+        nan_to_null(orders)
+        .groupBy("o_custkey")
+        .agg(row_count(), total("o_totalprice").alias("value"))
+        .join(customer, F.expr("o_custkey = c_custkey"))
+        .groupBy("c_nationkey")
+        .agg(*totals_of("n_rows", "value"))
+        .join(regions, F.expr("c_nationkey = n_nationkey"))
+        .groupBy(F.lit(1).alias("chart_pos"), F.col("r_name").alias("label"))
+        .agg(*totals_of("n_rows", "value"))
+    )
+    return series.with_shares(slices, ["chart_pos"], ["label"]).select("label", "pos", "n_rows", "value", "pct")
 
 
 def _points(spark: SparkSession, data_dir: str, spec: ChartSpec) -> DataFrame:
     chart = charts.ChartList(ledger(spark, data_dir), [spec])
-    return chart.points(stage(chart.sums()))
+    return chart.points(chart.sums())

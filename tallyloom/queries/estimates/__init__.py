@@ -19,7 +19,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each region's accounts per week, and estimate weekly and cumulative counts from those alone."""
-    sketches = estimates.period_sketches(ledger(spark, data_dir), "booked_at", "region_name", "account", Cadence.weekly())
+    rows = ledger(spark, data_dir)
+    sketches = estimates.period_sketches(rows, "booked_at", "region_name", "account", Cadence.weekly())
     store = Store(spark, fresh_folder(spark, "weekly_uniques")).write(append={"sketches": sketches}).commit()
     return estimates.period_uniques(store.read("sketches"), "region_name")
 
@@ -32,5 +33,6 @@ def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_chart_draft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a repeatable tenth of the ledger for trying out charts, and estimate revenue by category from it."""
     rows = ledger(spark, data_dir)
-    store = Store(spark, fresh_folder(spark, "draft")).write({"sample": rows.where(estimates.is_sampled(ROW_ID, DRAFT_ONE_IN))})
-    return estimates.sampled_totals(rows, store.commit().read("sample"), DRAFT_ONE_IN, "category", "revenue")
+    sample = rows.where(estimates.is_sampled(ROW_ID, DRAFT_ONE_IN))
+    store = Store(spark, fresh_folder(spark, "draft")).write({"sample": sample}).commit()
+    return estimates.sampled_totals(rows, store.read("sample"), DRAFT_ONE_IN, "category", "revenue")

@@ -4,14 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators import strict
-from tallyloom.plans import auto, catalog, configured, downloads, scheduled
+from tallyloom.operators.table_sets import keyed_as
+from tallyloom.plans import auto, catalog, configured, downloads, outbox, scheduled
 from tallyloom.queries.common import RUN_TIME
 from tallyloom.session import fresh_folder
 from tallyloom.sources import uploads, workbooks
 from tallyloom.sources.csv_documents import detect_separators
 from tallyloom.sources.tables import read_table
-from tallyloom.staging import stage, stage_all
+from tallyloom.staging import stage
 
 CAUGHT_UP_TO = datetime(2024, 5, 1)
 
@@ -19,33 +19,34 @@ CAUGHT_UP_TO = datetime(2024, 5, 1)
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each configured source, telling absent, unsupported and unreadable files apart."""
     folder = fresh_folder(spark, "sources")
-    return catalog.load_configured_sources(_definitions(spark, data_dir), _files(spark, data_dir), folder).read("catalog")
+    return catalog.load_configured_sources(*_definitions_and_files(spark, data_dir), folder).read("catalog")
 
 
 def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field separator of every CSV file."""
-    return _by_file(detect_separators(uploads.csv_texts_among(_files(spark, data_dir))))
+    return keyed_as("file_id", detect_separators(uploads.csv_texts_among(_files(spark, data_dir))))
 
 
 def workbook_display_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first worksheet of every workbook as lines of CSV, with cells as a spreadsheet displays them."""
-    return _by_file(workbooks.display_lines(uploads.workbooks_among(_files(spark, data_dir))))
+    return keyed_as("file_id", workbooks.display_lines(uploads.workbooks_among(_files(spark, data_dir))))
 
 
 def file_column_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the Summary sheet of every current file."""
     store = catalog.summarize_files(_files(spark, data_dir), fresh_folder(spark, "file_summaries"))
-    return store.read("summaries").drop("inferred_type", "minimum", "summary")
+    return store.read("summaries").drop("inferred_type", "is_numeric", "minimum", "summary")
 
 
 def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region over all current files that have those two columns."""
-    return catalog.consolidate(_files(spark, data_dir), "Region", "Revenue", fresh_folder(spark, "consolidated")).read("totals")
+    folder = fresh_folder(spark, "consolidated")
+    return catalog.consolidate(_files(spark, data_dir), "Region", "Revenue", folder).read("totals")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that changed between versions of a file, and how many reports chart them."""
-    return catalog.schema_drift(_files(spark, data_dir), _definitions(spark, data_dir))
+    return catalog.schema_drift(*_definitions_and_files(spark, data_dir))
 
 
 def auto_report_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,37 +54,40 @@ def auto_report_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return auto.report_uploads(_files(spark, data_dir), fresh_folder(spark, "upload_reports")).read("uploads")
 
 
+def auto_report_delimited_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`auto_report_uploads` with each CSV file split by its own separator: comma, tab, bar or semicolon."""
+    folder = fresh_folder(spark, "upload_reports")
+    return auto.report_uploads(_files(spark, data_dir), folder, detect_delimiters=True).read("uploads")
+
+
 def run_configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report definition once, and return the run log."""
     folder = fresh_folder(spark, "configured_reports")
-    return configured.run_reports(_definitions(spark, data_dir), _files(spark, data_dir), RUN_TIME, folder).read("RunLog")
+    return configured.run_reports(*_definitions_and_files(spark, data_dir), RUN_TIME, folder).read("RunLog")
 
 
 def report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report definition, write each finished report as a workbook, and list the workbooks' tabs."""
     folder = fresh_folder(spark, "report_workbooks")
-    store = configured.run_reports(_definitions(spark, data_dir), _files(spark, data_dir), RUN_TIME, folder)
+    store = configured.run_reports(*_definitions_and_files(spark, data_dir), RUN_TIME, folder)
     return downloads.report_workbooks(store).read("workbook_tabs")
 
 
 def configured_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ungrouped points that each definition asks of its source. A bad spec gives an error row."""
-    definitions = _definitions(spark, data_dir).select("report_id", "data_source", "charts")
-    sources = uploads.load_sources(definitions, _files(spark, data_dir))
-    reports, tables = stage_all(configured.with_sources(definitions, sources.catalog), strict.described(sources.loaded))
-    return configured.configured_charts(reports, sources.loaded, tables).points_and_errors()
+    return configured.chart_data(*_definitions_and_files(spark, data_dir)).points_and_errors()
 
 
 def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up every report's schedule, and return the run history."""
     folder = fresh_folder(spark, "schedules")
-    return scheduled.catch_up(_definitions(spark, data_dir), _files(spark, data_dir), CAUGHT_UP_TO, folder).read("history")
+    return scheduled.catch_up(*_definitions_and_files(spark, data_dir), CAUGHT_UP_TO, folder).read("history")
 
 
 def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a message for each finished report, and return those queued along with the incomplete ones."""
-    messages = stage(configured.compose_messages(_definitions(spark, data_dir), _files(spark, data_dir), RUN_TIME))
-    configured.queue_messages(messages, RUN_TIME, fresh_folder(spark, "outbox"))
+    messages = stage(outbox.compose_messages(*_definitions_and_files(spark, data_dir), RUN_TIME))
+    outbox.queue_messages(messages, RUN_TIME, fresh_folder(spark, "outbox"))
     return messages
 
 
@@ -91,9 +95,5 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_files")
 
 
-def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_configs")
-
-
-def _by_file(frame: DataFrame) -> DataFrame:
-    return frame.withColumnRenamed("table_id", "file_id")
+def _definitions_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "report_configs"), _files(spark, data_dir)

@@ -14,14 +14,18 @@ def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each adjustment rounded to cents under the rule of analyses and under that of sheet exports."""
     adjustment = F.col("adjustment")
     return nan_to_null(ledger(spark, data_dir)).select(
-        ROW_ID, numbers.round_scaled(adjustment).alias("scaled_2dp"), numbers.round_nearest(adjustment).alias("nearest_2dp"), "units"
+        ROW_ID,
+        numbers.round_scaled(adjustment).alias("scaled_2dp"),
+        numbers.round_nearest(adjustment).alias("nearest_2dp"),
+        "units",
     )
 
 
 def format_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts printed with zero, one and two decimals, and as percentages."""
     texts = {f"text_{places}": numbers.fixed_text(F.col("value"), places) for places in range(3)}
-    return _amounts(spark, data_dir).withColumns(texts).withColumn("pct_text", F.concat("text_1", F.lit("%"))).drop("value")
+    printed = _amounts(spark, data_dir).withColumns(texts).drop("value")
+    return printed.withColumn("pct_text", F.concat("text_1", F.lit("%")))
 
 
 def format_locale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +65,5 @@ def to_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return melt(ledger(spark, data_dir), [ROW_ID], ["revenue", "adjustment"], "double").withColumnRenamed("column_name", "measure")
+    amounts = melt(ledger(spark, data_dir), [ROW_ID], ["revenue", "adjustment"], "double")
+    return amounts.withColumnRenamed("column_name", "measure")

@@ -31,8 +31,10 @@ def weekly_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue figures per region that late rows changed after they were first reported."""
-    return periods.restatements(ledger(spark, data_dir), "booked_at", "received_at", "region_name", "revenue", Cadence.daily())
+    rows = ledger(spark, data_dir)
+    return periods.restatements(rows, "booked_at", "received_at", "region_name", "revenue", Cadence.daily())
 
 
 def _report(spark: SparkSession, data_dir: str, cadence: Cadence) -> DataFrame:
-    return publish_periods(ledger(spark, data_dir), "booked_at", MEASURES, cadence, fresh_folder(spark, "periods")).read("periods")
+    store = publish_periods(ledger(spark, data_dir), "booked_at", MEASURES, cadence, fresh_folder(spark, "periods"))
+    return store.read("periods")

@@ -17,7 +17,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and ordered data columns of each large source."""
     tables = {name: read_table(spark, data_dir, name) for name in ("ledger", "ledger_text", "budget_grid")}
     return reduce(DataFrame.union, (
-        profile.shape(table.drop(table.columns[0])).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+        profile.shape(table.drop(table.columns[0])).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     ))
 
 

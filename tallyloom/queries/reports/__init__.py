@@ -13,8 +13,8 @@ from tallyloom.sinks.shards import export_table, read_export
 
 def write_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger's report with grouped charts, and return its manifest."""
-    folder = fresh_folder(spark, "reports")
-    return publish_report(ledger(spark, data_dir), ROW_ID, REPORT_NAME, LEDGER_CHARTS, RUN_TIME, folder, grouped=True).read("Manifest")
+    table, folder = ledger(spark, data_dir), fresh_folder(spark, "reports")
+    return publish_report(table, ROW_ID, REPORT_NAME, LEDGER_CHARTS, RUN_TIME, folder, grouped=True).read("Manifest")
 
 
 def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one report per branch, and return their statistics and chart points."""
-    folder = fresh_folder(spark, "branch_reports")
-    return publish_branch_reports(ledger(spark, data_dir), ROW_ID, "branch", MEASURES, LEDGER_CHARTS, folder).read("Figures")
+    table, folder = ledger(spark, data_dir), fresh_folder(spark, "branch_reports")
+    return publish_branch_reports(table, ROW_ID, "branch", MEASURES, LEDGER_CHARTS, folder).read("Figures")
 
 
 def export_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import lenient, strict
 from tallyloom.operators.comparison import compare_rules
 from tallyloom.operators.picks import SELECTORS
+from tallyloom.operators.table_sets import TableSet, keyed_as
 from tallyloom.plans import auto, downloads
 from tallyloom.plans.suggestions import learn_roles
 from tallyloom.session import fresh_folder
@@ -18,49 +19,51 @@ TRAINING_CUT_OFF = datetime(2024, 3, 1)
 
 def sheet_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight non-blank rows of every sheet, cell by cell."""
-    return _by_sheet(lenient.previews(read_sheets(spark, data_dir)))
+    return keyed_as("sheet_id", lenient.previews(read_sheets(spark, data_dir)))
 
 
 def infer_sheet_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet's column types, and the cells that keep a column from being numeric."""
     columns = strict.profile(read_sheets(spark, data_dir))
-    return _by_sheet(columns, "col_pos", "column_name", "inferred_type", "n_missing", "n_values", "n_not_number", "first_not_number")
+    findings = "inferred_type", "n_missing", "n_values", "n_not_number", "first_not_number"
+    return keyed_as("sheet_id", columns, "col_pos", "column_name", *findings)
 
 
 def classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column is numeric, judged by how its cells start and by their whole text."""
-    return _by_sheet(lenient.profile(read_sheets(spark, data_dir)), "col_pos", "column_name", "n_filled", "kind", "strict_kind")
+    columns = lenient.profile(read_sheets(spark, data_dir))
+    return keyed_as("sheet_id", columns, "col_pos", "column_name", "n_filled", "kind", "strict_kind")
 
 
 def guess_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category, value and time column that each sheet's charts start with."""
     sheets = read_sheets(spark, data_dir)
-    roles = lenient.default_roles(lenient.profile(sheets)).join(sheets.tables.select("table_id", "headings"), "table_id")
+    roles = lenient.default_roles(lenient.profile(sheets)).join(sheets.tables, "table_id")
     names = (f"get(headings, {role}_pos - 1) AS {role}_column" for role in SELECTORS)
-    return _by_sheet(roles, *(f"{role}_pos" for role in SELECTORS), *names)
+    return keyed_as("sheet_id", roles, *(f"{role}_pos" for role in SELECTORS), *names)
 
 
 def sheet_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's statistics, printed in its user's language."""
     lines = lenient.printed_statistics(lenient.profile(read_sheets(spark, data_dir), "lang"), "lang")
     texts = ("total_text", "average_text", "minimum_text AS min_text", "maximum_text AS max_text")
-    return _by_sheet(lines, "col_pos", "column_name", "n_rows", "total", "average", *texts)
+    return keyed_as("sheet_id", lines, "col_pos", "column_name", "n_rows", "total", "average", *texts)
 
 
 def stats_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns whose statistics would change if their users moved from one reading of cells to the other."""
-    return _by_sheet(compare_rules(read_sheets(spark, data_dir)))
+    return keyed_as("sheet_id", compare_rules(read_sheets(spark, data_dir)))
 
 
 def auto_report_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the total and trend chart of every sheet."""
-    store = auto.chart_sheets(read_sheets(spark, data_dir), _changes(spark, data_dir), fresh_folder(spark, "sheet_charts"))
-    return store.read("charts").select("sheet_id", "chart", "pos", "label", "value", "label_pos", "value_pos")
+    store = auto.chart_sheets(*_sheets_and_changes(spark, data_dir), fresh_folder(spark, "sheet_charts"))
+    return store.read("charts")
 
 
 def export_sheet_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tabs of every sheet, and return one row per written line."""
-    store = auto.export_sheets(read_sheets(spark, data_dir), _changes(spark, data_dir), fresh_folder(spark, "sheet_exports"))
+    store = auto.export_sheets(*_sheets_and_changes(spark, data_dir), fresh_folder(spark, "sheet_exports"))
 
     def lines(tab: str, *columns: str) -> DataFrame:
         return store.read(tab).selectExpr("sheet_id", f"'{tab}' AS tab", *columns).where(F.col("pos") > 0)
@@ -75,19 +78,15 @@ def export_sheet_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every sheet's three tabs as a workbook to download, and list the workbooks' tabs."""
     folder = fresh_folder(spark, "sheet_workbooks")
-    store = auto.export_sheets(read_sheets(spark, data_dir), _changes(spark, data_dir), folder)
+    store = auto.export_sheets(*_sheets_and_changes(spark, data_dir), folder)
     return downloads.sheet_workbooks(store).read("workbook_tabs")
 
 
 def learn_role_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the picks on earlier sheets, and suggest the category and value column of each later one."""
-    store = learn_roles(read_sheets(spark, data_dir), _changes(spark, data_dir), TRAINING_CUT_OFF, fresh_folder(spark, "role_model"))
-    return _by_sheet(store.read("suggestions"))
+    store = learn_roles(*_sheets_and_changes(spark, data_dir), TRAINING_CUT_OFF, fresh_folder(spark, "role_model"))
+    return keyed_as("sheet_id", store.read("suggestions"))
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "selector_changes")
-
-
-def _by_sheet(frame: DataFrame, *columns: str) -> DataFrame:
-    return (frame.selectExpr("table_id", *columns) if columns else frame).withColumnRenamed("table_id", "sheet_id")
+def _sheets_and_changes(spark: SparkSession, data_dir: str) -> tuple[TableSet, DataFrame]:
+    return read_sheets(spark, data_dir), read_table(spark, data_dir, "selector_changes")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.cells import lenient_value
 from tallyloom.functions.columns import constant
 from tallyloom.operators import lenient, profile, rows, strict
+from tallyloom.operators.picks import SELECTORS
 from tallyloom.operators.table_sets import OK, TableSet
 from tallyloom.plans import auto
 from tallyloom.queries.common import ROW_ID, ledger_text
@@ -17,8 +18,9 @@ from tallyloom.sinks.store import Store
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table with inferred column types, and describe each column as it was written."""
-    store = Store(spark, fresh_folder(spark, "infer_types")).write({"typed": strict.typed(ledger_text(spark, data_dir), ROW_ID)})
-    return profile.column_contents(store.commit().read("typed").drop(ROW_ID)).withColumnRenamed("data_type", "inferred_type")
+    typed = strict.typed(ledger_text(spark, data_dir), ROW_ID)
+    store = Store(spark, fresh_folder(spark, "infer_types")).write({"typed": typed}).commit()
+    return profile.column_contents(store.read("typed").drop(ROW_ID)).withColumnRenamed("data_type", "inferred_type")
 
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that each amount cell gives to lenient statistics and to lenient charts."""
-    cells = rows.melt(ledger_text(spark, data_dir), [ROW_ID], ["revenue", "expenses", "units", "discount", "paid"], "string")
+    amounts = ["revenue", "expenses", "units", "discount", "paid"]
+    cells = rows.melt(ledger_text(spark, data_dir), [ROW_ID], amounts, "string")
     values = cells.select(ROW_ID, "column_name", lenient_value(F.col("value")).alias("stat_value"))
     return values.withColumn("series_value", F.zeroifnull("stat_value"))
 
@@ -46,12 +49,12 @@ def group_sum_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A revenue line with one point per row, labelled by its entry date."""
-    return _trend(lenient.table_readings(ledger_text(spark, data_dir), ROW_ID, "category", "revenue", time="entry_date"))
+    return _trend(spark, data_dir, "revenue", time="entry_date")
 
 
 def sequence_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line of units with one point per row, labelled by its category or position."""
-    return _trend(lenient.table_readings(ledger_text(spark, data_dir), ROW_ID, "category", "units"))
+    return _trend(spark, data_dir, "units", time=None)
 
 
 def auto_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def auto_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = auto.report_table(ledger_text(spark, data_dir), ROW_ID, fresh_folder(spark, "auto_report"))
     facts = store.facts
     heading = [{"section": "rows", "name": "rows", "pos": 1, "value": facts["n_rows"]}]
-    heading += [{"section": role, "name": facts[role], "pos": 1} for role in ("category", "value", "time") if facts.get(role)]
+    heading += [{"section": role, "name": facts[role], "pos": 1} for role in SELECTORS if facts.get(role)]
     sections = [spark.range(1).select(F.inline(constant(heading, profile.SECTIONS_TYPE)))]
     if facts["status"] == OK:
         names = dict(zip(("sum", "average", "min", "max"), lenient.STATISTICS))
@@ -69,5 +72,6 @@ def auto_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sections)
 
 
-def _trend(readings: DataFrame) -> DataFrame:
+def _trend(spark: SparkSession, data_dir: str, value: str, time: str | None) -> DataFrame:
+    readings = lenient.table_readings(ledger_text(spark, data_dir), ROW_ID, "category", value, time)
     return lenient.trend(readings, within=[]).select(F.col("row_no").alias(ROW_ID), "pos", "label", "value")

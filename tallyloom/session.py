@@ -1,20 +1,15 @@
 """The Spark session, and what jobs need to know about the cluster behind it."""
 
-import io
+import sys
 import tempfile
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tallyloom.folders import Folder
-
 # No result depends on these settings, so the library also runs in a session built elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,9 +21,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
@@ -69,17 +61,6 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
         return [future.result() for future in running]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable inside tasks, so that executors need no install."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        package, buffer = Path(__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, fresh_folder(spark, "package"))
-        folder.create_file("tallyloom-tasks.zip", buffer.getvalue())
-        context.addPyFile(f"{folder.uri}/tallyloom-tasks.zip")
-        _shipped_to.add(context.applicationId)
+def ship_package() -> None:
+    """Send this package's code along with the tasks that use it, so that executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -7,6 +7,7 @@ grow with the data, so each of their points is a fragment of its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import sorted_list
 from tallyloom.functions.labels import json_text
 from tallyloom.functions.numbers import finite, round_scaled
 from tallyloom.operators.charts import Charts
@@ -32,7 +33,8 @@ def head(n_rows: Column, names: Column, stats: Column, records: Column) -> Colum
         rounded = (finite(round_scaled(figures[figure])).alias(name) for name, figure in STAT_NAMES.items())
         return F.struct(figures["column_name"], F.struct(*rounded))
 
-    members = (n_rows, json_text(names), json_text(F.map_from_entries(F.transform(stats, entry))), F.array_join(records, ","))
+    by_name = F.map_from_entries(F.transform(stats, entry))
+    members = n_rows, json_text(names), json_text(by_name), F.array_join(records, ",")
     return F.format_string('{"rows":%d,"columns":%s,"stats":%s,"preview":[%s],"charts":[', *members)
 
 
@@ -44,7 +46,7 @@ def assemble(heads: DataFrame, charts: Charts) -> DataFrame:
     failed = json_text(F.struct("title", "error"))
     drawn = F.regexp_replace(json_text(F.struct("title", F.col("kind").alias("type"))), r"\}\z", ',"points":[')
     chart = _listed(F.when(F.col("error").isNull(), drawn).otherwise(failed), is_first="chart_pos = 1")
-    point = F.to_json(F.struct("series", "label", finite(F.col("value")).alias("value"), finite(F.col("pct")).alias("pct")))
+    point = F.to_json(F.struct("series", "label", *(finite(F.col(name)).alias(name) for name in ("value", "pct"))))
     fragments = (
         _enclosing(heads, "0, 0", F.col("head"), f"{_LAST}, 0", "']}'")
         .union(_enclosing(charts.outcomes, "chart_pos, 0", chart, f"chart_pos, {_LAST}", "nvl2(error, '', ']}')"))
@@ -52,7 +54,7 @@ def assemble(heads: DataFrame, charts: Charts) -> DataFrame:
     )
     measured = over_groups(stage(fragments), ["table_id"], _ORDER, length=running_sum(F.length("text")))
     return measured.groupBy("table_id", F.expr(f"int((length - length(text)) div {PART_CHARACTERS}) AS part_no")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct(*_ORDER, "text")))["text"], "").alias("text")
+        F.array_join(sorted_list(*_ORDER, "text")["text"], "").alias("text")
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyloom.folders import literal_path
 from tallyloom.functions.cells import filled
-from tallyloom.functions.columns import column, nan_to_null
+from tallyloom.functions.columns import column, columns_of_type, nan_to_null
 from tallyloom.functions.labels import PRECISE_TIMES, preview_text
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import over_groups, position, running_sum
 from tallyloom.session import task_slots
 from tallyloom.sinks import xlsx
@@ -78,11 +79,12 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     (shards,), schema = store.paths("shards"), StructType.fromJson(store.facts["schema"])
     if store.facts["format"] == "xlsx":
         return _read_workbook_shards(spark, shards, schema)
-    return _with_position(spark.read.schema(schema).options(**_CSV_OPTIONS).format(store.facts["format"]).load(literal_path(shards)))
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).format(store.facts["format"])
+    return _with_position(reader.load(literal_path(shards)))
 
 
 def _write_csv(rows: DataFrame, folder: str) -> None:
-    texts = {field.name: filled(column(field.name)) for field in rows.schema if field.dataType == StringType()}
+    texts = {name: filled(column(name)) for name in columns_of_type(rows, StringType)}
     if len(rows.columns) == 1:
         # A lone null would be a blank line, which is no record, so it is written as empty quotes.
         texts = {name: preview_text(column(name)) for name in rows.columns}
@@ -107,8 +109,9 @@ def _with_position(scan: DataFrame) -> DataFrame:
     piece = F.struct("_metadata.file_name", "_metadata.file_block_start")
     rows = stage(scan.withColumns({"_piece": piece, "_id": F.monotonically_increasing_id()}))
     pieces = stage(rows.groupBy("_piece").agg(F.count("*").alias("n_rows"), F.max("_id").alias("last_id")))
-    shifts = over_groups(pieces, [], ["_piece"], last_pos=running_sum("n_rows")).selectExpr("_piece", "last_pos - last_id AS _shift")
-    return rows.join(shifts, "_piece").withColumn("pos", F.col("_id") + F.col("_shift")).drop("_piece", "_id", "_shift")
+    placed = over_groups(pieces, [], ["_piece"], last_pos=running_sum("n_rows"))
+    shifted = lookup_join(rows, placed.selectExpr("_piece", "last_pos - last_id AS _shift"), ["_piece"], F.col("_id"))
+    return shifted.withColumn("pos", F.col("_id") + F.col("_shift")).drop("_piece", "_id", "_shift")
 
 
 def _read_workbook_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.session import in_parallel, task_slots
 from tallyloom.folders import Folder, literal_path
+from tallyloom.session import in_parallel, task_slots
 
 PART = "_part"
 
@@ -60,7 +60,9 @@ class Store:
 
     def unseen(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
         """The rows of ``frame`` whose keys the dataset does not hold yet."""
-        return frame.join(self.read(name).select(*keys), list(keys), "left_anti") if name in self else frame
+        if name not in self:
+            return frame
+        return frame.join(self.read(name).select(*keys).distinct(), list(keys), "left_anti")
 
     def bucket(self, key: Column | str) -> Column:
         """The hash bucket of a key. Their number is set by the cluster that first writes the store."""

@@ -1,6 +1,7 @@
 """CSV documents held in a column, each with its own header."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,18 @@ def spread_records(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     task that holds a huge document only cuts it up, and all further work on it is parallel.
     """
     starts = f"sequence(1, greatest(array_size(records), 1), {BLOCK_ROWS})"
-    blocks = documents.selectExpr(
-        *keys, "facts", f"posexplode(transform({starts}, start -> slice(records, start, {BLOCK_ROWS}))) AS (block_no, block)"
-    ).selectExpr(*keys, "block_no", "block", "if(block_no = 0, facts, NULL) AS facts")
-    spread = blocks.repartition(task_slots(documents.sparkSession), *keys, "block_no")
-    return spread.selectExpr(*keys, "block_no", "facts", "posexplode_outer(block) AS (record_no, record)").selectExpr(
-        *keys,
-        f"block_no * {BLOCK_ROWS}L + coalesce(record_no, 0) AS row_no",
-        "record",
-        "if(record_no > 0, NULL, facts) AS facts",
+    blocks = f"transform({starts}, start -> slice(records, start, {BLOCK_ROWS}))"
+    return (
+        documents.selectExpr(*keys, "facts", f"posexplode({blocks}) AS (block_no, block)")
+        .withColumn("facts", F.expr("if(block_no = 0, facts, NULL)"))
+        .repartition(task_slots(documents.sparkSession), *keys, "block_no")
+        .selectExpr(*keys, "block_no", "facts", "posexplode_outer(block) AS (record_no, record)")
+        .selectExpr(
+            *keys,
+            f"block_no * {BLOCK_ROWS}L + coalesce(record_no, 0) AS row_no",
+            "record",
+            "if(record_no > 0, NULL, facts) AS facts",
+        )
     )
 
 
@@ -38,22 +42,24 @@ def parse_documents(documents: DataFrame, malformed: str) -> DataFrame:
     """Parse ``table_id``, ``text`` and ``status`` into the rows that `staged_set` takes.
 
     A document whose ``status`` is already set is not read. The others become ``ok`` or get the
-    status ``malformed``. Any further columns are passed on as facts about the table.
+    status ``malformed``. Commas separate fields unless a ``delimiter`` column names one of the
+    `SEPARATORS`. Any further columns are passed on as facts about the table.
     """
-    extras = [name for name in documents.columns if name not in ("table_id", "text", "status")]
-    text = F.col("text")
-    read = (
+    keys = [name for name in ("table_id", "delimiter") if name in documents.columns]
+    extras = [name for name in documents.columns if name not in (*keys, "text", "status")]
+    in_dialect = _by_delimiter if "delimiter" in keys else lambda function, *arguments: function(*arguments)
+    text, is_ok = F.col("text"), F.col("status") == OK
+    verdict = F.when(in_dialect(csv_text.is_well_formed, text, F.array_size("headings")), OK).otherwise(malformed)
+    judged = (
         documents.withColumn("text", F.when(F.col("status").isNull(), csv_text.without_bom(text)))
-        .withColumn("records", csv_text.records(text))
-        .withColumn("headings", F.transform(csv_text.fields(F.get("records", 0)), filled))
-    )
-    verdict = F.when(csv_text.is_well_formed(text, F.array_size("headings")), OK).otherwise(malformed)
-    judged = read.withColumn("status", F.coalesce("status", verdict)).selectExpr(
-        "* EXCEPT (records, headings)", *(f"if(status = '{OK}', {name}, NULL) AS {name}" for name in ("records", "headings"))
+        .withColumn("records", in_dialect(csv_text.records, text))
+        .withColumn("headings", F.transform(in_dialect(csv_text.fields, F.get("records", 0)), filled))
+        .withColumn("status", F.coalesce("status", verdict))
+        .withColumns({name: F.when(is_ok, F.col(name)) for name in ("records", "headings")})
+        .withColumn("facts", F.struct("status", "headings", F.expr("array_size(records) - 1L AS n_rows"), *extras))
     )
-    facts = F.struct("status", "headings", F.expr("array_size(records) - 1L AS n_rows"), *extras)
-    rows = spread_records(judged.withColumn("facts", facts), ["table_id"])
-    return rows.select("table_id", "row_no", csv_text.fields(F.col("record")).alias("cells"), "facts")
+    cells = in_dialect(csv_text.fields, F.col("record"))
+    return spread_records(judged, keys).select("table_id", "row_no", cells.alias("cells"), "facts")
 
 
 def staged_set(parsed: DataFrame) -> TableSet:
@@ -66,24 +72,22 @@ def detect_separators(documents: DataFrame) -> DataFrame:
     """Per ``table_id``, the ``delimiter`` under which most records of its ``text`` are as wide as the header.
 
     Quotes open only at the start of a field, so each separator finds records of its own. One that
-    does not split the header is no candidate, and its records are never looked at.
+    does not split the header is no candidate, and its records are never looked at. The comma is
+    always tried, as it is the answer when there is no candidate.
     """
+    text = F.col("text")
 
     def attempt(name: str, separator: str) -> Column:
-        is_fallback = separator == ","
-        records = F.when(F.lit(is_fallback) | F.col("text").contains(separator), csv_text.records(F.col("text"), separator))
+        records = F.when(F.lit(separator == ",") | text.contains(separator), csv_text.records(text, separator))
         return F.struct(F.lit(name).alias("delimiter"), records.alias("records"))
 
     def width(record: Column) -> Column:
-        return F.coalesce(*(
-            F.when(F.col("delimiter") == name, F.array_size(csv_text.raw_fields(record, separator)))
-            for name, separator in SEPARATORS.items()
-        ), F.lit(0))
+        return F.zeroifnull(F.array_size(_by_delimiter(csv_text.raw_fields, record)))
 
     attempts = (
-        documents.withColumn("text", csv_text.without_bom(F.col("text")))
+        documents.withColumn("text", csv_text.without_bom(text))
         .select("table_id", F.posexplode(F.array(*(attempt(*entry) for entry in SEPARATORS.items()))))
-        .selectExpr("table_id", "pos AS preference", "col.*", "true AS facts")
+        .selectExpr("table_id", "pos AS preference", "col.*", "NULL AS facts")
         .withColumn("n_columns", width(F.get("records", 0)))
         .where("n_columns > 1 OR preference = 0")
     )
@@ -92,5 +96,12 @@ def detect_separators(documents: DataFrame) -> DataFrame:
         F.max("row_no").alias("n_rows"),
         F.count_if((F.col("row_no") > 0) & (width(F.col("record")) == F.col("n_columns"))).alias("n_matching"),
     )
-    best = "max_by(struct(delimiter, n_columns, n_rows, n_matching), struct(n_columns > 1, n_matching, n_columns, -preference))"
-    return scores.groupBy("table_id").agg(F.expr(f"{best} AS best")).select("table_id", "best.*")
+    merit = F.expr("struct(n_columns > 1, n_matching, n_columns, -preference)")
+    best = F.max_by(F.struct("delimiter", "n_columns", "n_rows", "n_matching"), merit)
+    return scores.groupBy("table_id").agg(best.alias("best")).select("table_id", "best.*")
+
+
+def _by_delimiter(function: Callable[..., Column], *arguments: Column) -> Column:
+    """A `csv_text` function applied with the separator that each row's ``delimiter`` names."""
+    apply = partial(function, *arguments)
+    return F.coalesce(*(F.when(F.col("delimiter") == name, apply(separator)) for name, separator in SEPARATORS.items()))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.folders import Folder, literal_path
 from tallyloom.functions import csv_text
-from tallyloom.operators.windows import group_sum, over_groups, position, running_max, running_sum
+from tallyloom.functions.aggregates import sorted_list
+from tallyloom.operators.windows import group_sum, over_groups, running_max, running_sum
 from tallyloom.staging import stage
 
 # A prime, so that records of any regular number of lines cannot straddle every block's end.
@@ -23,39 +24,47 @@ BLOCK_LINES = 251
 def read_records(spark: SparkSession, path: str, names: Sequence[str], separator: str = ",") -> DataFrame:
     """``file_name``, ``row_no`` from 0 and ``record`` for one file, or for the named files of a folder.
 
-    A file of nothing but blank lines gives a row 0 without a record.
+    Bytes that are not UTF-8 become replacement characters, and ``is_utf8`` is false for their block.
     """
     paths = [f"{path}/{name}" for name in names] if Folder(spark, path).is_folder() else [path]
-    lines = spark.read.text([literal_path(file) for file in paths], lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
-        "value AS text",
-    )
-    place = F.expr(f"struct(split, line_id div {BLOCK_LINES} AS block) AS place")
     text = F.col("text")
-    blocks = stage(lines.groupBy("file_name", place).agg(_joined_lines("line_id")).withColumns({
+    blocks = stage(_line_blocks(spark, paths).withColumns({
         "opens": csv_text.ends_in_quote(text, separator),
         "stays_open": csv_text.ends_in_quote(F.concat(F.lit('"'), text), separator),
+        "n_bytes": F.octet_length(text) + 1,
     }))
     if not blocks.where("opens").isEmpty():
-        chained = blocks.join(_chunk_numbers(blocks.drop("text")), ["file_name", "place"])
-        blocks = chained.groupBy("file_name", "chunk_no").agg(_joined_lines("place"), F.min("place").alias("place"))
+        blocks = (
+            blocks.join(_chunk_numbers(blocks.drop("text")), ["file_name", "place"])
+            .withColumn("text", F.concat(text, "ending"))
+            .groupBy("file_name", "chunk_no")
+            .agg(_joined_lines("place"), F.min("place").alias("place"))
+        )
 
-    chunks = blocks.select("file_name", "place", csv_text.records(text, separator).alias("records"))
-    sized = stage(chunks.withColumn("n_records", F.size("records")))
-    counted = over_groups(
-        sized, ["file_name"], ["place"], so_far=running_sum("n_records"), in_file=group_sum("n_records"), chunk_pos=position()
-    )
+    chunks = blocks.withColumns({"records": csv_text.records(text, separator), "is_utf8": F.is_valid_utf8(text)})
+    sized = stage(chunks.select("file_name", "place", "is_utf8", "records", F.size("records").alias("n_records")))
     return (
-        counted.where("n_records > 0 OR (in_file = 0 AND chunk_pos = 1)")
-        .selectExpr("file_name", "so_far - n_records AS offset", "posexplode_outer(records) AS (record_no, record)")
-        .selectExpr("file_name", "offset + coalesce(record_no, 0) AS row_no", "record")
+        over_groups(sized, ["file_name"], ["place"], so_far=running_sum("n_records"))
+        .selectExpr("file_name", "is_utf8", "so_far - n_records AS offset", "posexplode(records)")
+        .selectExpr("file_name", "offset + pos AS row_no", "col AS record", "is_utf8")
+    )
+
+
+def _line_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` of each block, and its ``place`` in the file. A task numbers the lines of a split in order."""
+    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_id",
+        "value AS text",
     )
+    place = F.expr(f"struct(split, line_id div {BLOCK_LINES} AS block) AS place")
+    return lines.groupBy("file_name", "file_size", place).agg(_joined_lines("line_id"))
 
 
 def _joined_lines(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
+    return F.array_join(sorted_list(order, "text")["text"], "\n").alias("text")
 
 
 def _chunk_numbers(flags: DataFrame) -> DataFrame:
@@ -66,9 +75,15 @@ def _chunk_numbers(flags: DataFrame) -> DataFrame:
     for each block of the second kind since.
     """
     in_file = ["file_name"], ["place"]
-    flipped = stage(over_groups(flags, *in_file, flips=running_sum(F.expr("int(opens AND NOT stays_open)"))))
+    flips = running_sum(F.expr("int(opens AND NOT stays_open)"))
+    counted = over_groups(flags, *in_file, flips=flips, read=running_sum("n_bytes"), in_all=group_sum("n_bytes"))
     settles = F.expr("if(opens = stays_open, struct(place, int(opens) + flips AS parity), NULL)")
-    settled = over_groups(flipped, *in_file, known=running_max(settles))
-    ends = settled.selectExpr("file_name", "place", "1 - (coalesce(known.parity, 0) + flips) % 2 AS is_end")
+    ends = over_groups(stage(counted), *in_file, known=running_max(settles)).selectExpr(
+        "file_name",
+        "place",
+        "1 - (coalesce(known.parity, 0) + flips) % 2 AS is_end",
+        # The line reader drops a byte-order mark and the file's last line break, which an open quote takes in.
+        r"if(read = in_all AND file_size - in_all IN (0, 3), '\n', '') AS ending",
+    )
     numbered = over_groups(stage(ends), *in_file, n_ends=running_sum("is_end"))
-    return numbered.selectExpr("file_name", "place", "n_ends - is_end AS chunk_no")
+    return numbered.selectExpr("file_name", "place", "n_ends - is_end AS chunk_no", "ending")

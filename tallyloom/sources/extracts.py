@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tallyloom.operators.table_sets import OK, block_of
 from tallyloom.sources.csv_documents import spread_records
 from tallyloom.sources.csv_files import read_records
 from tallyloom.sources.files import file_sizes, read_files
+from tallyloom.staging import stage
 
 # The header of a sales extract and the type of each column.
 SALES_EXTRACT = {
@@ -37,9 +39,12 @@ def scan_extracts(spark: SparkSession, folder: str, schema: Mapping[str, str]) -
     if not large:
         return parsed
     records = read_records(spark, folder, large)
-    verdicts = records.where("row_no = 0").select("file_name", _header_fault(F.col("record"), schema).alias("facts"))
-    judged = lookup_join(records, verdicts, ["file_name"], salt=block_of("row_no"))
-    return parsed.union(_typed_records(judged.where("(row_no > 0) = (facts IS NULL)"), ["file_name"], schema))
+    listed = spark.createDataFrame(pa.table({"file_name": large, "row_no": [0] * len(large)}))
+    headers = listed.join(records, ["file_name", "row_no"], "left")
+    headers = stage(headers.withColumn("facts", _header_fault(F.col("record"), schema)))
+    sound_files = headers.where("facts IS NULL").select("file_name", "facts")
+    data = lookup_join(records.where("row_no > 0"), sound_files, ["file_name"], salt=block_of("row_no"))
+    return parsed.union(_typed_records(data.unionByName(headers.where("facts IS NOT NULL")), ["file_name"], schema))
 
 
 def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:

@@ -29,7 +29,8 @@ class UnreadableSourceError(ValueError):
 
 def load_table(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """`load_text_table` with missing values as nulls and a type inferred for each column."""
-    return strict.typed(load_text_table(spark, path, separator), SOURCE_ROW)
+    table = load_text_table(spark, path, separator)
+    return table if table.isEmpty() else strict.typed(table, SOURCE_ROW)
 
 
 def load_text_table(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -41,7 +42,8 @@ def load_text_table(spark: SparkSession, path: str, separator: str = ",") -> Dat
         rows = _csv_rows(spark, path, separator)
     elif extension == ".xlsx":
         workbook = sheet_rows(read_files(spark, path, "xlsx").withColumnRenamed("file_name", "table_id"))
-        rows = workbook.selectExpr("table_id AS file_name", "row_no", "cells", "row_no > 0 OR n_rows IS NOT NULL AS is_sound")
+        is_sound = "row_no > 0 OR n_rows IS NOT NULL AS is_sound"
+        rows = workbook.selectExpr("table_id AS file_name", "row_no", "cells", is_sound)
     else:
         raise UnsupportedFormatError(f"Expected a .csv or .xlsx file, not {path}")
 
@@ -50,7 +52,7 @@ def load_text_table(spark: SparkSession, path: str, separator: str = ",") -> Dat
     if len(headers) != 1 or headers[0] is None:
         raise UnreadableSourceError(f"Expected exactly one header in {path}")
     if fault := rows.where(f"NOT is_sound OR size(cells) > {len(headers[0])}").select("file_name", "row_no").first():
-        raise UnreadableSourceError(f"Row {fault.row_no} of {fault.file_name} is damaged or longer than the header.")
+        raise UnreadableSourceError(f"{fault.file_name} is damaged or wider than its header near row {fault.row_no}.")
     columns = (f"nullif(get(cells, {no}), '') AS {quoted(name)}" for no, name in enumerate(_column_names(headers[0])))
     return rows.where("row_no > 0").selectExpr(f"struct(file_name, row_no) AS {SOURCE_ROW}", *columns)
 
@@ -64,7 +66,7 @@ def _csv_rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
         "file_name",
         "row_no",
         csv_text.fields(record, separator).alias("cells"),
-        (F.is_valid_utf8(record) & ~csv_text.ends_in_quote(record, separator)).alias("is_sound"),
+        (F.col("is_utf8") & ~csv_text.ends_in_quote(record, separator)).alias("is_sound"),
     )
 
 

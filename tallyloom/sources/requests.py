@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.cells import strip
-from tallyloom.operators.table_sets import OK, TableSet, fitted_cells
+from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, fitted_cells
 from tallyloom.sources.csv_documents import parse_documents, staged_set
 from tallyloom.specs import SPEC_FIELDS
 
 BAD_REQUEST = "bad_request"
-NO_DATA = "no_data"
 BAD_CSV = "bad_csv"
 
 _ENVELOPE = "bodies array<struct<csv: variant, charts: variant>>, complete boolean, corrupt string"
@@ -20,13 +19,16 @@ def load_requests(log: DataFrame, route: str | None = None) -> TableSet:
     """Each distinct request, of one route or of all, as a table with ``status``, ``received_at`` and ``charts``."""
     if route is not None:
         log = log.where(F.col("route") == route)
-    requests = log.select("request_id", "received_at", "body").dropDuplicates(["request_id"])
+    body = F.col("body")
     # Spark ignores whatever follows a JSON value, so the body is parsed inside an envelope that must close.
-    envelope = F.from_json(F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}')), _ENVELOPE, _STRICT_JSON)
-    bodies = requests.withColumn("envelope", envelope).withColumn(
-        "body", F.expr("if(envelope.corrupt IS NULL AND envelope.complete AND size(envelope.bodies) = 1, envelope.bodies[0], NULL)")
+    enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
+    is_one_value = "envelope.corrupt IS NULL AND envelope.complete AND size(envelope.bodies) = 1"
+    read = (
+        log.dropDuplicates(["request_id"])
+        .withColumn("envelope", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+        .withColumn("body", F.expr(f"if({is_one_value}, envelope.bodies[0], NULL)"))
+        .withColumns({"text": strip(_text(body["csv"])), "charts": F.transform(_entries(body["charts"]), _spec)})
     )
-    read = bodies.withColumns({"text": strip(_text(F.col("body.csv"))), "charts": F.transform(_entries(F.col("body.charts")), _spec)})
     documents = read.selectExpr(
         "request_id AS table_id",
         "text",
@@ -63,7 +65,9 @@ def _entries(value: Column) -> Column:
 
 def _spec(value: Column) -> Column:
     """A JSON chart spec with the field names of stored specs. A field of the wrong type counts as absent."""
-    fields = {stored: F.try_variant_get(value, f"$.{written}", "variant") for written, stored in SPEC_FIELDS.items()}
-    return F.struct(*(
-        (F.transform(_entries(field), _text) if name == "y_cols" else _text(field)).alias(name) for name, field in fields.items()
-    ))
+
+    def field(written: str) -> Column:
+        found = F.try_variant_get(value, f"$.{written}", "variant")
+        return F.transform(_entries(found), _text) if written == "y_cols" else _text(found)
+
+    return F.struct(*(field(written).alias(stored) for written, stored in SPEC_FIELDS.items()))

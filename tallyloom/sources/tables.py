@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.table_sets import TableSet
 
-_SPEC = "kind string, title string, x_col string, y_col string, y_cols array<string>, label_col string, value_col string"
+_SPEC = """kind string, title string, x_col string, y_col string, y_cols array<string>,
+    label_col string, value_col string"""
 _BUDGET_FIGURES = ", ".join(
     f"{version}_{measure}_{month:02d} {'bigint' if measure == 'units' else money}"
     for version, money in (("plan", "decimal(14,2)"), ("actual", "double"))

@@ -5,9 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.aggregates import row_count
 from tallyloom.operators.table_sets import TableSet
 from tallyloom.session import task_slots
-from tallyloom.sources.csv_documents import parse_documents, staged_set
+from tallyloom.sources.csv_documents import detect_separators, parse_documents, staged_set
 from tallyloom.sources.workbooks import UNREADABLE, parse_workbooks
 from tallyloom.staging import stage
 
@@ -44,17 +45,21 @@ def workbooks_among(files: DataFrame) -> DataFrame:
 
 def csv_texts_among(files: DataFrame) -> DataFrame:
     """The .csv files as text, in which bytes that are not UTF-8 stand as replacement characters."""
-    return files.where(reader_for("file_path") == "csv").selectExpr("file_id AS table_id", "make_valid_utf8(string(file_bytes)) AS text")
+    chosen = files.where(reader_for("file_path") == "csv")
+    return chosen.selectExpr("file_id AS table_id", "make_valid_utf8(string(file_bytes)) AS text")
 
 
-def load_files(files: DataFrame) -> TableSet:
+def load_files(files: DataFrame, detect_delimiters: bool = False) -> TableSet:
     """Every file as a table whose ``status`` is ok, unsupported or unreadable. A bad file stops nothing else."""
-    others = files.withColumn("reader", reader_for("file_path")).where("reader IS DISTINCT FROM 'xlsx'").selectExpr(
-        "file_id AS table_id",
-        "string(file_bytes) AS text",
-        f"CASE WHEN reader IS NULL THEN '{UNSUPPORTED}' WHEN NOT is_valid_utf8(text) THEN '{UNREADABLE}' END AS status",
+    reader, text = reader_for("file_path"), F.col("file_bytes").cast("string")
+    status = F.when(reader.isNull(), UNSUPPORTED).when(~F.is_valid_utf8(text), UNREADABLE)
+    texts = files.where(~reader.eqNullSafe("xlsx")).select(
+        F.col("file_id").alias("table_id"), text.alias("text"), status.alias("status")
     )
-    return staged_set(parse_workbooks(workbooks_among(files)).union(parse_documents(others, malformed=UNREADABLE)))
+    if detect_delimiters:
+        detected = detect_separators(csv_texts_among(files)).select("table_id", "delimiter")
+        texts = texts.join(detected, "table_id", "left")
+    return staged_set(parse_workbooks(workbooks_among(files)).union(parse_documents(texts, malformed=UNREADABLE)))
 
 
 def load_current(files: DataFrame) -> TableSet:
@@ -63,10 +68,12 @@ def load_current(files: DataFrame) -> TableSet:
 
 def load_sources(definitions: DataFrame, files: DataFrame) -> Sources:
     """Load the current version of every ``data_source`` once, however many definitions name it."""
-    named = definitions.where("data_source IS NOT NULL").groupBy("data_source").agg(F.count("*").alias("n_reports"))
-    located = stage(named.join(current_versions(files).withColumnRenamed("file_path", "data_source"), "data_source", "left"))
+    named = definitions.where("data_source IS NOT NULL").groupBy("data_source").agg(row_count("n_reports"))
+    current = current_versions(files).withColumnRenamed("file_path", "data_source")
+    located = stage(named.join(current, "data_source", "left"))
     loaded = load_files(only_versions(files, located))
     outcomes = loaded.tables.selectExpr("table_id AS file_id", "status", "n_rows", "array_size(headings) AS n_columns")
     absent = located.where("file_id IS NULL").withColumn("status", F.lit(NOT_FOUND))
     catalog = located.join(outcomes, "file_id").unionByName(absent, allowMissingColumns=True)
-    return Sources(catalog.withColumn("reader", reader_for("data_source")), loaded)
+    reader = reader_for("data_source").alias("reader")
+    return Sources(catalog.select(*located.columns, reader, "status", "n_rows", "n_columns"), loaded)

@@ -32,7 +32,7 @@ def sheet_rows(workbooks: DataFrame, n_aspects: int = 1) -> DataFrame:
     Row 0 is the header. It is as wide as the table and holds ``n_rows``, which is null if the
     file is no intact workbook. Empty rows above the last value are there too, without cells.
     """
-    ship_package(workbooks.sparkSession)
+    ship_package()
     aspects = ", ".join(f"{name} array<string>" for name in ASPECTS[:n_aspects])
     schema = f"table_id {dict(workbooks.dtypes)['table_id']}, row_no long, n_rows long, {aspects}"
     return workbooks.select("table_id", "content").mapInArrow(partial(_read_workbooks, n_aspects), schema)
@@ -87,7 +87,8 @@ def _read_workbooks(n_aspects: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for table_id, content in zip(batch["table_id"], batch["content"]):
             try:
-                yield from [_to_batch(table_id, block, n_aspects) for block in batched(_table_rows(content.as_py()), BLOCK_ROWS)]
+                blocks = batched(_table_rows(content.as_py()), BLOCK_ROWS)
+                yield from [_to_batch(table_id, block, n_aspects) for block in blocks]
             except xlsx.DAMAGE:
                 yield _to_batch(table_id, [(0, None, [])], n_aspects)
 
@@ -107,6 +108,11 @@ def _table_rows(content: bytes) -> Iterator[tuple[int, int | None, list[xlsx.Cel
 
 def _to_batch(table_id: pa.Scalar, rows: list[tuple], n_aspects: int) -> pa.RecordBatch:
     row_nos, sizes, cells = zip(*rows)
-    numbers = [pa.repeat(table_id, len(rows)), pa.array(row_nos, pa.int64()), pa.array(sizes, pa.int64())]
-    aspects = [pa.array([[cell[no] for cell in row] for row in cells], pa.list_(pa.string())) for no in range(n_aspects)]
-    return pa.record_batch(numbers + aspects, names=["table_id", "row_no", "n_rows", *ASPECTS[:n_aspects]])
+    columns = {
+        "table_id": pa.repeat(table_id, len(rows)),
+        "row_no": pa.array(row_nos, pa.int64()),
+        "n_rows": pa.array(sizes, pa.int64()),
+    }
+    for no, name in enumerate(ASPECTS[:n_aspects]):
+        columns[name] = pa.array([[cell[no] for cell in row] for row in cells], pa.list_(pa.string()))
+    return pa.record_batch(columns)

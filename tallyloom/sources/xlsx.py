@@ -40,18 +40,22 @@ class FirstSheet:
     """The first worksheet in tab order. Iterating gives its row numbers and cells as (text, kind, number format)."""
 
     def __init__(self, content: bytes):
+        self._column_number, self._shows_date = cache(_column_number), cache(_shows_date)
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         if damaged := self._archive.testzip():
             raise zipfile.BadZipFile(damaged)
         book_path = dict(self._links("").values())["officeDocument"]
         book, links = self._tree(book_path), self._links(book_path)
         self._ns = book.tag.removesuffix("workbook")
-        self._cell_tag, self._value_tag, self._inline_tag, self._text_tag = (self._ns + tag for tag in ("c", "v", "is", "t"))
-        tabs = [links[value] for tab in book.iter(f"{self._ns}sheet") for key, value in tab.items() if key.endswith("}id")]
-        self._path = [path for kind, path in tabs if kind == "worksheet"][0]
+        self._cell_tag, self._value_tag = f"{self._ns}c", f"{self._ns}v"
+        self._inline_tag, self._text_tag = f"{self._ns}is", f"{self._ns}t"
+
+        link_ids = [value for tab in book.iter(f"{self._ns}sheet") for key, value in tab.items() if key.endswith("}id")]
+        self._path = [path for kind, path in (links[link_id] for link_id in link_ids) if kind == "worksheet"][0]
         self._is_1904 = any(found.get("date1904") in ("1", "true") for found in book.iter(f"{self._ns}workbookPr"))
         parts = dict(links.values())
-        self._strings = [self._rich_text(item) for item in self._tree(parts["sharedStrings"])] if "sharedStrings" in parts else []
+        shared = self._tree(parts["sharedStrings"]) if "sharedStrings" in parts else []
+        self._strings = [self._rich_text(item) for item in shared]
         self._formats = self._number_formats(self._tree(parts["styles"])) if "styles" in parts else {}
 
     def __iter__(self) -> Iterator[tuple[int, list[Cell]]]:
@@ -70,7 +74,7 @@ class FirstSheet:
         cells, col_pos = [], 0
         for element in row.findall(self._cell_tag):
             address = element.get("r")
-            col_pos = _column_number(address.rstrip("0123456789")) if address else col_pos + 1
+            col_pos = self._column_number(address.rstrip("0123456789")) if address else col_pos + 1
             cell = self._cell(element)
             if cell[0] and col_pos == len(cells) + 1:
                 cells.append(cell)
@@ -99,7 +103,7 @@ class FirstSheet:
         code = self._formats.get(element.get("s", "0"), "General")
         if cell_type == "d":
             return _second_text(datetime.fromisoformat(stored).replace(tzinfo=None)), "date", code
-        if _shows_date(code) and (moment := self._moment(float(stored))):
+        if self._shows_date(code) and (moment := self._moment(float(stored))):
             return _second_text(moment), "date", code
         return stored, "number", code
 
@@ -139,7 +143,6 @@ class FirstSheet:
         return ElementTree.fromstring(self._archive.read(path))
 
 
-@cache
 def _column_number(letters: str) -> int:
     number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
     if not 1 <= number <= MAX_COLUMNS:
@@ -147,7 +150,6 @@ def _column_number(letters: str) -> int:
     return number
 
 
-@cache
 def _shows_date(code: str) -> bool:
     """Date letters outside literals make a date; bracketed ones, as in ``[h]:mm``, make a duration."""
     symbols = _FORMAT_LITERALS.sub("", code).lower()

@@ -1,6 +1,6 @@
 """What a user asks for: chart specs and report definitions."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 CHART_KINDS = ("bar", "line", "pie")
@@ -54,6 +54,14 @@ class ChartSpec:
         """Read a spec such as ``{"type": "bar", "x": "Region", "y": "Revenue"}``."""
         return cls.from_row({stored: config.get(written) for written, stored in SPEC_FIELDS.items()})
 
+    def error(self, columns: Collection[str], numeric: Collection[str]) -> str | None:
+        """Why a table with these columns cannot have this chart, if it cannot."""
+        if self.kind not in CHART_KINDS:
+            return UNKNOWN_TYPE
+        if self.key not in columns or not self.measures or any(name not in numeric for name in self.measures):
+            return BAD_COLUMN
+        return None
+
     def as_row(self) -> dict:
         """The spec as a table stores it."""
         columns = {

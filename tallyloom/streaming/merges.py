@@ -10,9 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import figures, total
+from tallyloom.functions.aggregates import figures, row_count, totals_of
 from tallyloom.functions.columns import column, interval, nan_to_null
 from tallyloom.operators import lenient, picks
+from tallyloom.operators.periods import PERIOD_BOUNDS
 from tallyloom.operators.table_sets import TableSet
 from tallyloom.plans import deliveries
 from tallyloom.plans.periodic import PeriodTotals, merged_months
@@ -32,43 +33,49 @@ def stream_period_totals(
     """
     time, key = column(spec.time), column(spec.key)
     # The window would drop undated rows, so they borrow their arrival time on the way to the side table.
-    timed = rows.withColumn("_period", spec.cadence.period(F.coalesce(time, column(arrival))))
-    is_too_late = column(arrival) >= F.col("_period.end") + interval(grace)
-    judged = timed.withColumn("reason", F.when(time.isNull(), "undated").when(key.isNull(), "no_key").when(is_too_late, "too_late"))
+    timed = rows.withColumn("period", spec.cadence.period(F.coalesce(time, column(arrival))))
+    is_too_late = column(arrival) >= F.col("period.end") + interval(grace)
+    reason = F.when(time.isNull(), "undated").when(key.isNull(), "no_key").when(is_too_late, "too_late")
     is_counted = F.col("reason").isNull()
+    counts = F.count_if(is_counted).alias("n_rows"), F.count("reason").alias("n_too_late")
 
     def write_batch(batch: DataFrame, store: Store) -> None:
-        placed = nan_to_null(batch).where(time.isNotNull() & key.isNotNull())
-        additions = placed.groupBy(F.expr("_period.start AS period_start"), F.expr("_period.end AS period_end"), key).agg(
-            F.count_if(is_counted).alias("n_rows"),
-            F.count("reason").alias("n_too_late"),
-            *figures(F.when(is_counted, column(spec.measure).cast("double"))),
+        additions = (
+            nan_to_null(batch)
+            .where(time.isNotNull() & key.isNotNull())
+            .groupBy("period", key)
+            .agg(*counts, *figures(F.when(is_counted, column(spec.measure).cast("double"))))
+            .selectExpr(*PERIOD_BOUNDS, "* EXCEPT (period)")
         )
         store.write(
-            append={"set_aside": batch.where(~is_counted).drop("_period")},
+            append={"set_aside": batch.where(~is_counted).drop("period")},
             patch={"totals": lambda: merged_months(store, additions, spec.key, ["n_rows", "n_too_late"])},
         )
 
-    return run_stream(judged, folder, write_batch, every)
+    return run_stream(timed.withColumn("reason", reason), folder, write_batch, every)
 
 
 def stream_delivery_totals(
-    drops: DataFrame, schema: Mapping[str, str], key: str, measures: Sequence[str], folder: str, every: str | None = None
+    drops: DataFrame,
+    schema: Mapping[str, str],
+    key: str,
+    measures: Sequence[str],
+    folder: str,
+    every: str | None = None,
 ) -> Store:
     """Keep ``totals`` by key over each file's current delivery.
 
     Only each delivery's subtotals are stored. The totals are summed afresh from those that are
     current, so withdrawing a file leaves no rounding residue and no empty group behind.
     """
-    sums = [total(column(name)).alias(name) for name in measures]
 
     def subtotals(records: DataFrame) -> DataFrame:
         keyed = records.where(column(key).isNotNull())
-        return keyed.groupBy("drop_id", column(key).alias("label")).agg(F.count("*").alias("n_rows"), *sums)
+        return keyed.groupBy("drop_id", column(key).alias("label")).agg(row_count(), *totals_of(*measures))
 
     def write_batch(batch: DataFrame, store: Store) -> None:
         current = deliveries.current_rows(deliveries.apply_deliveries(store, batch, schema, subtotals))
-        store.write({"totals": current.groupBy("label").agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"), *sums)})
+        store.write({"totals": current.groupBy("label").agg(row_count("n_files"), *totals_of("n_rows", *measures))})
 
     return run_stream(drops, folder, write_batch, every)
 
@@ -86,15 +93,21 @@ def stream_sheet_totals(changes: DataFrame, sheets: TableSet, folder: str, every
         offered = stage(picks.latest_picks(batch.where("selector IN ('category', 'value')"), sheets.tables))
         stored = store.touched("picks", offered, bucket)
         current = picks.newest(stored.unionByName(offered))
-        changed = current.join(stored, ["table_id", "selector", "col_pos"], "left_anti").select("table_id").distinct()
-        redrawn = TableSet(sheets.tables.join(changed, "table_id"), stage(sheets.rows_with(changed)))
+        repicked = current.join(stored, ["table_id", "selector", "col_pos"], "left_anti")
 
         def charts() -> DataFrame:
-            roles = picks.with_picks(lenient.default_roles(lenient.profile(redrawn)), current)
-            totals = lenient.totals(lenient.readings(lenient.kept_rows(redrawn, roles)), "category_pos", "value_pos")
+            changed = stage(repicked.select("table_id").distinct())
+            totals = _redrawn(sheets, changed, current)
             others = store.touched("charts", totals, bucket).join(changed, "table_id", "left_anti")
             return in_parts(totals.unionByName(others), bucket)
 
         store.write(patch={"picks": in_parts(current, bucket), "charts": charts})
 
     return run_stream(changes, folder, write_batch, every)
+
+
+def _redrawn(sheets: TableSet, changed: DataFrame, current_picks: DataFrame) -> DataFrame:
+    """The totals of the ``changed`` sheets alone."""
+    chosen = TableSet(sheets.tables.join(changed, "table_id"), stage(sheets.rows_with(changed)))
+    roles = picks.with_picks(lenient.default_roles(lenient.profile(chosen)), current_picks)
+    return lenient.totals(lenient.readings(lenient.kept_rows(chosen, roles)), "category_pos", "value_pos")

@@ -9,14 +9,20 @@ from tallyloom.sinks.store import Store
 from tallyloom.staging import staging_scope
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A growing folder of Parquet files as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def run_stream(
-    stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, Store], object], every: str | None, output_mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    write_batch: Callable[[DataFrame, Store], object],
+    every: str | None,
+    output_mode: str = "append",
 ) -> Store:
     """Hand each batch to ``write_batch`` and commit what it wrote together with the batch's number.
 

@@ -13,12 +13,13 @@ from tallyloom.operators.profile import numeric_stats
 from tallyloom.operators.table_sets import as_rows, heading_rows, single_heading_row
 from tallyloom.sinks.store import Store
 from tallyloom.specs import ChartSpec
-from tallyloom.staging import stage
 from tallyloom.streaming.runner import run_stream
 
 
-def refresh_statistics(rows: DataFrame, measures: Sequence[str], arrival: str, folder: str, every: str | None = None) -> Store:
-    """Keep ``statistics`` equal to a one-off run over all rows so far, ``as_of`` the latest arrival. The state is one row."""
+def refresh_statistics(
+    rows: DataFrame, measures: Sequence[str], arrival: str, folder: str, every: str | None = None
+) -> Store:
+    """Keep ``statistics`` of all rows so far, ``as_of`` the latest arrival. The state is one row."""
     return _republish(numeric_stats(rows, measures, as_of=F.max(column(arrival))), "statistics", folder, every)
 
 
@@ -30,7 +31,7 @@ def refresh_unique_counts(rows: DataFrame, names: Sequence[str], folder: str, ev
 def refresh_charts(rows: DataFrame, specs: Sequence[ChartSpec], folder: str, every: str | None = None) -> Store:
     """Keep grouped ``charts`` current, all published together. The state is one row per key value."""
     charts = ChartList(rows, specs)
-    return _republish(charts.sums(), "charts", folder, every, lambda sums: charts.points(stage(sums)))
+    return _republish(charts.sums(), "charts", folder, every, charts.points)
 
 
 def refresh_profile(rows: DataFrame, order: str, folder: str, every: str | None = None) -> Store:
@@ -49,6 +50,10 @@ def refresh_profile(rows: DataFrame, order: str, folder: str, every: str | None
 
 
 def _republish(
-    aggregate: DataFrame, name: str, folder: str, every: str | None, finish: Callable[[DataFrame], DataFrame] = lambda state: state
+    aggregate: DataFrame,
+    name: str,
+    folder: str,
+    every: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> Store:
     return run_stream(aggregate, folder, lambda state, store: store.write({name: finish(state)}), every, "complete")

@@ -64,5 +64,6 @@ def assert_rows(frame, expected, derived=None):
 
 def is_same(value, other, tolerance=1e-9):
     if isinstance(value, float) and other is not None:
-        return math.isclose(value, other, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(value) and math.isnan(other))
+        both_nan = math.isnan(value) and math.isnan(other)
+        return both_nan or math.isclose(value, other, rel_tol=tolerance, abs_tol=tolerance)
     return value == other

@@ -1,11 +1,12 @@
 """A small set of the service's tables in which nearly every row is a special case.
 
 All of it is made up for the tests, the addresses and the deliberately damaged files included.
+Each table is built by the function of its name, which draws values with a seeded ``pick``.
 """
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,24 +15,36 @@ import pyarrow.parquet as pq
 
 from tests.plain import workbook
 
-NAN = float("nan")
 BOM, NBSP = "\N{BYTE ORDER MARK}", "\N{NO-BREAK SPACE}"
 HEADER = "Month,Region,Category,Revenue,Expenses,Units"
 
-LABELS = [None, "", " ", "NA", "(blank)", "North", "north", "North ", "é", "e\N{COMBINING ACUTE ACCENT}", "Ｚ", "𝒵", 'a,"b"', "x\ny"]
+LABELS = [
+    None, "", " ", "NA", "(blank)", "North", "north", "North ", "é", "e\N{COMBINING ACUTE ACCENT}", "Ｚ", "𝒵",
+    'a,"b"', "x\ny",
+]
 NOTES = [
-    *LABELS, "=1+1", "a\\", '\\"', '"', '""', "#x", "cr\ronly", "cr\r\nlf", "\ttab ", "<&>]]>", "_x0041_", "_x005F_", "\x01\x0b",
-    "&row;", "a\N{LINE SEPARATOR}b", "📦" * 20, "long " * 3000,
+    *LABELS, "=1+1", "a\\", '\\"', '"', '""', "#x", "cr\ronly", "cr\r\nlf", "\ttab ", "<&>]]>", "_x0041_", "_x005F_",
+    "\x01\x0b", "a\x00b", "\x00", "&row;", "a\N{LINE SEPARATOR}b", f"{BOM}x", "📦" * 20, "long " * 3000,
 ]
 NUMBERS = ["1", " 12", "+7", "007", "-0", ".5", "5.", "3e3", "-2.25", "4\t", "", None, "NA"]
-NEAR_NUMBERS = ["12kg", "1d", "1,200", "1_000", "0x1A", "0B11", "0o17", "-0x1A", "0x", "1e", "2024-01-05", f"{NBSP}8{NBSP}", "", None]
+NEAR_NUMBERS = [
+    "12kg", "1d", "1,200", "1_000", "0x1A", "0B11", "0o17", "-0x1A", "0x", "1e", "2024-01-05", f"{NBSP}8{NBSP}",
+    "", None,
+]
 JUNK = ["$5", "inf", "NaN", "true", "TRUE", "True", "false", " true", " ", "١٢", ".", "-", "12\x1c", "N/A"]
+CELL_POOLS = [
+    LABELS, NUMBERS[:-1] + NEAR_NUMBERS, NUMBERS, NUMBERS[:5], JUNK + NEAR_NUMBERS, ["true", "FALSE", "NA"],
+    ["2024-01-05", ""], [None, ""],
+]
+AMOUNTS = [None, float("nan"), 0.0, 0.125, 1.005, 2.665, 2.675, 2.5, 999.96, 1234.55, 0.25, 0.005, 123456789.125]
+SIGNED_AMOUNTS = [*AMOUNTS, *(-amount for amount in AMOUNTS[1:]), -0.04]
+TRUTHS = [None, True, False]
 
-# Cut-offs, the instants beside them, and an hour that daylight saving skips in many zones.
+# Cut-offs, the instants beside them, and hours that daylight saving skips or repeats in many zones.
 TIMES = [
     datetime(2024, 1, 1, 8), datetime(2024, 1, 1, 7, 59, 59, 999999), datetime(2024, 1, 2, 8), datetime(2024, 1, 3, 8),
-    datetime(2024, 2, 29, 23, 59, 59, 500000), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11, 8), datetime(2023, 10, 31, 18),
-    datetime(2023, 11, 5, 1, 30), datetime(2024, 4, 29, 6),
+    datetime(2024, 2, 29, 23, 59, 59, 500000), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11, 8),
+    datetime(2023, 10, 31, 18), datetime(2023, 11, 5, 1, 30), datetime(2024, 4, 29, 6),
 ]
 
 CSV_TEXTS = [
@@ -42,14 +55,14 @@ CSV_TEXTS = [
     f"{BOM}{HEADER}\r\nJan,North,Food,1.5,2,3\r\n\r\n \t\r\nFeb,NA,,,,\r\n,,,,,\r\nFeb\r\n",
     f'{HEADER}\rJan,"No,rth","a""b"c"d,+7,.5,007\rMar,"two\r\n\r\nlines", "x",3e3,5., 12 ',
     f"{HEADER}\nJan,North,Food,1,2,3,4\nJan,North,Food,1,2,3\nJan,North,Food,1,2,3",
-    f"{HEADER}\nJan,North,Food,$5,2,3\nJan,South,Food,1,2,3.0\nJan,East,Toys,1,inf,3\nJan,West,Toys,1,2,9223372036854775808",
+    f"{HEADER}\nJan,North,Food,$5,2,3\nJan,South,Food,1,2,3.0\nJan,East,Toys,1,inf,3\nJan,West,Toys,1,2,{2**63}",
     f'{HEADER}\nJan,North,Food,8,2,3\nFeb,"open,Food,1,2,3\nMar,South,Food,1,2,3\n',
     f"{HEADER}\nJan,North,Food,-4,2,3\nFeb,north,Food,9,2,3\nFeb,,Toys,0,,\nNA,North,NA,-50,1,1",
     f"{HEADER}\nJan,North,Food,0,2,3\nJan,North,Toys,,2,3",
-    f"{HEADER}\n10,9007199254740993,1.0,1,2,3\n2,9007199254740992,1,1,2,3\n02,9007199254740993,-0,1,2,3\n2,1,0,1,2,3",
+    f"{HEADER}\n10,{2**53 + 1},1.0,1,2,3\n2,{2**53},1,1,2,3\n02,{2**53 + 1},-0,1,2,3\n2,1,0,1,2,3",
     '"Month","Region",Category,Revenue,Expenses,"Units"\n"Jan",a\\,"","1","2","3"\n""\n',
     "Revenue,,Revenue,Region,Revenue.1,Holiday\n1,x,y,North,2,true\n2,,z,(blank),3,FALSE\n3,,,,4,True",
-    "Region;Revenue\nNorth;1,5\n\"So;uth\";2",
+    'Region;Revenue\nNorth;1,5\n"So;uth";2',
     "a\tb|c\n1\t2|3\n1\t2\n\t\n",
     ",\n,\n",
     "only\nNA\n",
@@ -73,13 +86,74 @@ SPECS = [
 ]
 
 
+def with_ids(rows):
+    """The rows behind ids that are out of order, partly negative and partly beyond 32 bits."""
+    return [(no * 3 - 20 if no % 2 else 2**40 - no * 2**33, *row) for no, row in enumerate(rows)]
+
+
+def ledger(pick):
+    pools = [
+        TIMES, [None, *TIMES], ["main"] * 3 + LABELS[:4], [None, "", *"abcdefghijklmn"], LABELS, ["North"] * 9 + LABELS,
+        LABELS, AMOUNTS, SIGNED_AMOUNTS, [None, 0, 2, 10, -3, 2**40], SIGNED_AMOUNTS, TRUTHS, TRUTHS, NOTES,
+    ]
+    return [
+        *with_ids(map(pick, pools) for _ in range(240)),
+        (2**50, TIMES[0], datetime(1969, 12, 31, 7, 0, 0, 5), "lonely", *[None] * 11),
+        (2**50 + 1, TIMES[0], *[None] * 13),
+    ]
+
+
+def ledger_text(pick):
+    pools = [LABELS, LABELS, *CELL_POOLS]
+    return with_ids([pick(pool if no % 7 else [None, ""]) for pool in pools] for no in range(120))
+
+
+def budget_grid(pick):
+    money, units = [None, Decimal("0.01"), Decimal("999999999999.99")], [None, -3, 2**62]
+    plans = [money] * 24 + [units] * 12
+    actuals = ([SIGNED_AMOUNTS] * 11 + [[None]]) * 2 + [units] * 11 + [[None]]
+    pools = [LABELS, LABELS, LABELS, [True, False], TRUTHS, [None, *TIMES], *plans, *actuals]
+    return with_ids(map(pick, pools) for _ in range(12))
+
+
+def chart_specs(pick):
+    names = dict(zip(HEADER.split(","), ["month_name", "region_name", "category", "revenue", "expenses", "units"]))
+    names["Holiday"] = "taxed"
+    specs = [
+        *(spec or {} for spec in SPECS if spec != SPECS[3]),
+        {"x_col": "units", "y_col": "row_id"},
+        {"kind": "pie", "label_col": "taxed", "value_col": "revenue"},
+        {"kind": "pie", "label_col": "account", "value_col": "adjustment"},
+    ]
+
+    def in_ledger(value):
+        return list(map(in_ledger, value)) if isinstance(value, list) else names.get(value, value)
+
+    fields = "kind", "title", "x_col", "y_col", "y_cols", "label_col", "value_col"
+    return with_ids([in_ledger(spec.get(field)) for field in fields] for spec in specs)
+
+
+def ledger_drops(pick):
+    names = ["a.csv", "A.csv", "../up.csv", "_hidden.csv", "sp ace:*.txt", "", "é" * 200]
+    names += map(str, range(len(CSV_TEXTS) - len(names)))
+    drops = [(no, name, TIMES[3], text) for no, (name, text) in enumerate(zip(names[::-1], CSV_TEXTS), -3)]
+    return [
+        *drops,
+        *drops[4:9],
+        *((2**40 + no, "busy.csv", pick(TIMES[:3]), text) for no, text in enumerate(CSV_TEXTS[:11])),
+        (100, "emptied.csv", TIMES[2], ""),
+        (101, "emptied.csv", TIMES[0], f"{HEADER}\nJan,Gone,Food,1,1,1"),
+    ]
+
+
 def workbooks():
     sales = workbook.text_rows([HEADER.split(","), ["Jan", "North", "Food", "5", "NA", "1"]])
     typed = (
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="D1"><v>2024</v></c></row>'
         '<row r="2"><c r="A2" t="str"><f>A1</f><v> text </v></c><c r="B2" s="1"><v>45361.1041666</v></c>'
         '<c r="C2" s="2"><v>1.50</v></c><c r="D2" t="b"><v>1</v></c></row>'
-        '<row r="5"><c r="A5" t="s"><v>2</v></c><c r="C5" t="e"><v>#DIV/0!</v></c><c r="AB5"><f>1+1</f><v>2</v></c></row>'
+        '<row r="5"><c r="A5" t="s"><v>2</v></c><c r="C5" t="e"><v>#DIV/0!</v></c>'
+        '<c r="AB5"><f>1+1</f><v>2</v></c></row>'
         '<row r="9"><c r="A9" s="2"/><c r="AZ9" t="s"><v>2</v></c></row>'
     )
     shared = ["<t>Region</t>", "<r><t>Rev</t></r><r><rPr><b/></rPr><t>enue</t></r>", "<t></t>"]
@@ -97,127 +171,132 @@ def workbooks():
     ]
 
 
-def bodies():
+def uploads():
+    return {
+        **{f"in/{no}.{'csv' if no % 2 else 'CSV'}": text.encode() for no, text in enumerate(CSV_TEXTS)},
+        **{f"in/año {no}.{'xlsx' if no % 2 else 'XLSX'}": content for no, content in enumerate(workbooks())},
+        "latin.csv": "a;é\n1;2".encode("latin-1"),
+        "book.csv": workbooks()[0],
+        "old.xls": b"x",
+        "csv": b"a\n1",
+    }
+
+
+def source_files(pick):
+    busy = [(1000 + 3 * no + 1, "busy.csv", pick(TIMES), text.encode()) for no, text in enumerate(CSV_TEXTS * 2)]
+    return with_ids((path, pick(TIMES), content) for path, content in uploads().items()) + busy
+
+
+def report_configs(pick):
+    timings = [
+        None,
+        {},
+        {"run_mode": "once", "every_hours": 0},
+        {"run_mode": "Daily"},
+        {"run_mode": "daily", "at_time": "02:30", "week_day": "never", "every_hours": 0},
+        *({"run_mode": "daily", "at_time": time} for time in (None, "00:00", "8:00", "24:00", "08:00\n")),
+        {"run_mode": "weekly"},
+        {"run_mode": "weekly", "at_time": "23:59:30", "week_day": "sunday"},
+        {"run_mode": "weekly", "week_day": "Monday"},
+        {"run_mode": "interval", "at_time": "x"},
+        *({"run_mode": "interval", "every_hours": hours} for hours in (0, -1, 36, 2**31 - 1)),
+    ]
+    sender, recipient = "a@example.invalid", "b@example.invalid"
+    emails = [
+        None,
+        {"enabled": False},
+        {"enabled": True},
+        {"enabled": True, "sender": sender, "recipients": [None]},
+        {"enabled": True, "sender": "", "recipients": [""], "subject": "", "body": ""},
+        {"enabled": True, "sender": sender, "recipients": [recipient, None, recipient]},
+    ]
+    names, charts = [None, "", "Same  name", "../../up", "a:b"], [None, [], SPECS, SPECS, SPECS[2:4]]
+    sources = [*uploads()] * 2 + ["busy.csv"] * len(timings) + [None, "absent.csv", "absent.xls", "BUSY.csv"]
+    starts = [*TIMES, datetime(2024, 5, 1)]
+    return with_ids(
+        (pick(names), source, pick(charts), timings[no % len(timings)], pick(emails), pick(starts))
+        for no, source in enumerate(sources)
+    )
+
+
+def api_requests(pick):
     names = {"kind": "type", "x_col": "x", "y_col": "y", "label_col": "label", "value_col": "value"}
     specs = [spec and {names.get(key, key): value for key, value in spec.items()} for spec in SPECS]
-    mistyped = [7, "bar", [], {"type": 1, "title": [], "x": "Region", "y": "Revenue"}, {"type": "line", "x": "Month", "y_cols": "Units"}]
+    mistyped = [7, "bar", [], {"type": 1, "title": [], "x": "Region", "y": "Revenue"}]
+    mistyped.append({"type": "line", "x": "Month", "y_cols": "Units"})
+    odd_charts = [mistyped, [], None, {"type": "bar"}, json.dumps(specs)]
+    padded = [f"{NBSP}\n{text}\N{IDEOGRAPHIC SPACE}" for text in CSV_TEXTS]
     good = json.dumps({"csv": CSV_TEXTS[4]})
-    return [
-        *(json.dumps({"csv": text}) for text in CSV_TEXTS),
-        *(json.dumps({"csv": f"{NBSP}\n{text}\N{IDEOGRAPHIC SPACE}", "charts": specs}, ensure_ascii=False) for text in CSV_TEXTS),
-        *(json.dumps({"csv": CSV_TEXTS[9], "charts": charts}) for charts in (mistyped, [], None, {"type": "bar"}, json.dumps(specs))),
-        *(json.dumps({"csv": value}) for value in (None, 5, "5", True, ["a"], {"csv": "a"})),
-        None, "", "null", "{}", '"text"', f"[{good}]", good[:-1], good + "}", good + " x", f"{good},{good}", f" {good}\n",
-        "{'csv': 'a'}", '{"CSV": "a"}', '{"csv": "a", "csv": "b"}', '{"csv": "a\nb"}',
+    bodies = [
+        *(json.dumps({"csv": value}) for value in [*CSV_TEXTS, None, 5, "5", True, ["a"], {"csv": "a"}]),
+        *(json.dumps({"csv": text, "charts": specs}, ensure_ascii=False) for text in padded),
+        *(json.dumps({"csv": CSV_TEXTS[9], "charts": charts}) for charts in odd_charts),
+        f"[{good}]", good[:-1], good + "}", good + " x", f"{good},{good}", f" {good}\n",
+        None, "", "null", "{}", '"text"', "{'csv': 'a'}", '{"CSV": "a"}', '{"csv": "a", "csv": "b"}', '{"csv": "a\nb"}',
     ]
+    calls = [(route, body) for route in ("analyze", "export") for body in bodies] + [("sample", good)]
+    rows = with_ids((pick(TIMES), *call) for call in calls)
+    return rows + rows[::5]
 
 
-def odd_rows(schemas):
-    """Rows by table name, the same on every call."""
-    pick = random.Random(7).choice
+HEADINGS = [None, "", "Region", "Region", "Revenue", "updated_by", "WEEK", "wee\N{KELVIN SIGN}", "Fecha", "(none)"]
+SHEET_IDS = [sheet_id for (sheet_id,) in with_ids([()] * 40)]
+UNKNOWN_SHEET = 999
 
-    def ids(n):
-        return [no * 3 - 20 if no % 2 else 2**40 - no * 2**33 for no in range(n)]
 
-    amounts = [None, NAN, 0.0, 0.125, 1.005, 2.665, 2.675, 2.5, 999.96, 1234.55, 0.25, 0.005, 123456789.125]
-    signed = amounts + [-value for value in amounts if value is not None] + [-0.04]
-    ledger = [
-        (row_id, pick(TIMES), pick([None, *TIMES]), pick(["main"] * 3 + LABELS[:4]), pick([None, "", *"abcdefghijklmn"]), pick(LABELS),
-         pick(["North"] * 9 + LABELS), pick(LABELS), pick(amounts), pick(signed), pick([None, 0, 2, 10, -3, 2**40]), pick(signed),
-         pick([None, True, False]), pick([None, True, False]), pick(NOTES))
-        for row_id in ids(240)
+def sheets(pick):
+    drawn = [
+        (sheet_id, pick(TIMES), pick([None, "en", "es", "ES"]), [pick(HEADINGS) for _ in range(no % 6)])
+        for no, sheet_id in enumerate(SHEET_IDS)
     ]
-    ledger += [(2**50, TIMES[0], datetime(1969, 12, 31, 7, 0, 0, 5), "lonely", *[None] * 11), (2**50 + 1, TIMES[0], *[None] * 13)]
-    pools = [LABELS, LABELS, LABELS, NUMBERS[:-1] + NEAR_NUMBERS, NUMBERS, NUMBERS[:5], JUNK + NEAR_NUMBERS, ["true", "FALSE", "NA"]]
-    pools += [["2024-01-05", ""], [None, ""]]
-    ledger_text = [(row_id, *(pick(pool if no % 7 else [None, ""]) for pool in pools)) for no, row_id in enumerate(ids(120))]
-
-    def budget_value(field):
-        if field.name.startswith("actual") and field.name.endswith("12"):
-            return None
-        choices = {"string": LABELS, "bool": [True, False] + [None] * (field.name == "reviewed"), "timestamp[us]": [None, *TIMES]}
-        choices |= {"int64": [None, -3, 2**62], "double": signed}
-        return pick(choices.get(str(field.type), [None, Decimal("0.01"), Decimal("999999999999.99")]))
-
-    def for_ledger(spec):
-        names = {"Month": "month_name", "Region": "region_name", "Category": "category", "Revenue": "revenue", "Units": "units"}
-        names |= {"Holiday": "taxed"}
-        return {key: [names.get(item) for item in value] if key == "y_cols" else names.get(value, value) for key, value in spec.items()}
-
-    chart_specs = [for_ledger(spec or {}) for spec in SPECS if spec != SPECS[3]] + [
-        {"x_col": "units", "y_col": "row_id"},
-        {"kind": "pie", "label_col": "taxed", "value_col": "revenue"},
-        {"kind": "pie", "label_col": "account", "value_col": "adjustment"},
+    return [*drawn, (5000, TIMES[0], "es", ["Huge", "Edge"]), (5001, TIMES[0], "en", ["Only surplus"])]
+
+
+def sheet_rows(pick):
+    layouts = {sheet_id: [pick(CELL_POOLS) for _ in range(7)] for sheet_id in [*SHEET_IDS[3:], UNKNOWN_SHEET]}
+    owners = [pick([SHEET_IDS[5]] * 20 + list(layouts)) for _ in range(400)]
+    return [
+        *with_ids((owner, [pick(pool) for pool in layouts[owner][: pick(range(8))]]) for owner in owners),
+        (2**60, 5000, ["Infinity", str(2**63 - 1)]),
+        (2**60 + 1, 5000, ["1e999", "0"]),
+        (2**60 + 2, 5001, ["", "x"]),
     ]
 
-    file_names = ["a.csv", "A.csv", "../up.csv", "_hidden.csv", "sp ace:*.txt", "", "é" * 200, *map(str, range(len(CSV_TEXTS) - 7))]
-    drops = [(no, name, TIMES[3], text) for no, (name, text) in enumerate(zip(file_names[::-1], CSV_TEXTS), -3)]
-    drops += [(2**40 + no, "busy.csv", pick(TIMES[:3]), text) for no, text in enumerate(CSV_TEXTS[:11])]
-    drops += [(100, "emptied.csv", TIMES[2], ""), (101, "emptied.csv", TIMES[0], f"{HEADER}\nJan,Gone,Food,1,1,1"), *drops[4:9]]
 
-    contents = [(f"in/{no}.{pick(['csv', 'CSV'])}", text.encode()) for no, text in enumerate(CSV_TEXTS)]
-    contents += [(f"in/año {no}.{pick(['xlsx', 'XLSX'])}", content) for no, content in enumerate(workbooks())]
-    contents += [("latin.csv", "a;é\n1;2".encode("latin-1")), ("book.csv", workbooks()[0]), ("old.xls", b"x"), ("csv", b"a\n1")]
-    files = [(file_id, path, pick(TIMES), content) for file_id, (path, content) in zip(ids(99), contents)]
-    files += [(1000 + no, "busy.csv", pick(TIMES), text.encode()) for no, text in enumerate(CSV_TEXTS * 2)]
+def selector_changes(pick):
+    pools = [[*SHEET_IDS, UNKNOWN_SHEET], TIMES[:3], ["category", "value", "time", "colour"], HEADINGS]
+    rows = with_ids(map(pick, pools) for _ in range(300))
+    return rows + rows[::7]
 
-    timings = [
-        None, {}, {"run_mode": "daily"}, {"run_mode": "daily", "at_time": "02:30", "week_day": "never", "every_hours": 0},
-        {"run_mode": "weekly"}, {"run_mode": "weekly", "at_time": "23:59:30", "week_day": "sunday"}, {"run_mode": "Daily"},
-        {"run_mode": "weekly", "week_day": "Monday"}, {"run_mode": "daily", "at_time": "8:00"}, {"run_mode": "daily", "at_time": "24:00"},
-        {"run_mode": "daily", "at_time": "08:00\n"}, {"run_mode": "daily", "at_time": "00:00"}, {"run_mode": "interval", "at_time": "x"},
-        *({"run_mode": "interval", "every_hours": hours} for hours in (0, -1, 36, 2**31 - 1)), {"run_mode": "once", "every_hours": 0},
-    ]
-    emails = [
-        None, {"enabled": False}, {"enabled": True}, {"enabled": True, "sender": "a@example.invalid", "recipients": [None]},
-        {"enabled": True, "sender": "", "recipients": [""], "subject": "", "body": ""},
-        {"enabled": True, "sender": "a@example.invalid", "recipients": ["b@example.invalid", None, "b@example.invalid"]},
-    ]
-    sources = [path for path, _ in contents] * 2 + ["busy.csv"] * len(timings) + [None, "absent.csv", "absent.xls", "BUSY.csv"]
-    reports = [
-        (report_id, pick([None, "", "Same  name", "../../up", "a:b"]), source, pick([None, [], SPECS, SPECS, SPECS[2:4]]),
-         timings[no % len(timings)], pick(emails), pick([*TIMES, datetime(2024, 5, 1)]))
-        for no, (report_id, source) in enumerate(zip(ids(199), sources))
-    ]
 
-    calls = [(route, body) for route in ("analyze", "export") for body in bodies()] + [("sample", bodies()[4])]
-    requests = [(request_id, pick(TIMES), *call) for request_id, call in zip(ids(199), calls)]
-
-    headings = [None, "", "Region", "Region", "Revenue", "updated_by", "WEEK", "wee\N{KELVIN SIGN}", "Fecha", "(none)"]
-    sheets = [(sheet_id, pick(TIMES), pick([None, "en", "es", "ES"]), [pick(headings) for _ in range(no % 6)]) for no, sheet_id in enumerate(ids(40))]
-    layouts = {sheet[0]: [pick(pools[2:]) for _ in range(7)] for sheet in sheets[3:]} | {999: pools}
-    owners = [pick([sheets[5][0]] * 20 + list(layouts)) for _ in range(400)]
-    sheet_rows = [(line_id, owner, [pick(pool) for pool in layouts[owner][: pick(range(8))]]) for line_id, owner in zip(ids(400), owners)]
-    sheets += [(5000, TIMES[0], "es", ["Huge", "Edge"]), (5001, TIMES[0], "en", ["Only surplus"])]
-    sheet_rows += [(2**60, 5000, ["Infinity", "9223372036854775807"]), (2**60 + 1, 5000, ["1e999", "0"]), (2**60 + 2, 5001, ["", "x"])]
-    changes = [
-        (change_id, pick([999, *(sheet[0] for sheet in sheets)]), pick(TIMES[:3]), pick(["category", "value", "time", "colour"]), pick(headings))
-        for change_id in ids(300)
-    ]
+def region(pick):
+    return list(enumerate(["EAST", "WEST", "UNUSED"]))
 
-    return {
-        "ledger": ledger,
-        "ledger_text": ledger_text,
-        "budget_grid": [(budget_id, *map(budget_value, list(schemas["budget_grid"])[1:])) for budget_id in ids(12)],
-        "chart_specs": [spec | {"chart_id": chart_id} for chart_id, spec in zip(ids(99), chart_specs)],
-        "ledger_drops": drops,
-        "source_files": files,
-        "report_configs": reports,
-        "api_requests": requests + requests[::5],
-        "sheets": sheets,
-        "sheet_rows": sheet_rows,
-        "selector_changes": changes + changes[::7],
-        "region": [{"r_regionkey": no, "r_name": name} for no, name in enumerate(["EAST", "WEST", "UNUSED"])],
-        "nation": [{"n_nationkey": no, "n_regionkey": key} for no, key in enumerate([0, 0, 1, 9])],
-        "customer": [{"c_custkey": no, "c_nationkey": key} for no, key in enumerate([0, 1, 2, 3, 9, None])],
-        "orders": [{"o_orderkey": no, "o_custkey": pick([None, 99, *range(6)]), "o_totalprice": pick(amounts)} for no in range(60)],
-    }
+
+def nation(pick):
+    return [(no, None, region_key) for no, region_key in enumerate([0, 0, 1, 9])]
+
+
+def customer(pick):
+    return [(no, None, nation_key, None, None) for no, nation_key in enumerate([0, 1, 2, 3, 9, None])]
+
+
+def orders(pick):
+    return [(no, pick([None, 99, *range(6)]), None, pick(AMOUNTS), None, None) for no in range(60)]
+
+
+TABLES = (
+    ledger, ledger_text, budget_grid, chart_specs, ledger_drops, source_files, report_configs, api_requests,
+    sheets, sheet_rows, selector_changes, region, nation, customer, orders,
+)
 
 
 def write_tables(folder, like, is_empty=False):
     """Write the odd tables, or empty ones, with the schemas of the tables in the folder ``like``."""
-    schemas = {path.stem: pq.read_schema(path) for path in Path(like).glob("*.parquet")}
-    for name, rows in odd_rows(schemas).items():
-        records = [row if isinstance(row, dict) else dict(zip(schemas[name].names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist([] if is_empty else records, schemas[name]), Path(folder) / f"{name}.parquet")
+    for build in TABLES:
+        name = f"{build.__name__}.parquet"
+        schema = pq.read_schema(Path(like) / name)
+        rows = [] if is_empty else build(random.Random(7).choice)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), Path(folder) / name)
     return str(folder)

@@ -54,4 +54,5 @@ def reload_changed_drops(data_dir):
 def stream_drop_totals(data_dir):
     rows = [(*record, drop["file_name"]) for drop, _, records in current(data_dir) for record in records if record[1]]
     for label, group in grouped(rows, lambda row: row[1]).items():
-        yield label, len({row[-1] for row in group}), len(group), *(sum(row[no] or 0.0 for row in group) for no in (3, 4))
+        sums = [sum(row[no] or 0.0 for row in group) for no in (3, 4)]
+        yield label, len({row[-1] for row in group}), len(group), *sums

@@ -9,18 +9,19 @@ from tests.plain import grouped, read, text, workbook
 from tests.plain.table import Table
 
 UNTIL = datetime(2024, 5, 1)
+SEPARATORS = {"comma": ",", "tab": "\t", "bar": "|", "semicolon": ";"}
 
 
 def reader(path):
     return next((name for name in ("csv", "xlsx") if path.lower().endswith(f".{name}")), None)
 
 
-def load(path, content):
+def load(path, content, separator=","):
     """A file's status and table."""
     if reader(path) is None:
         return "unsupported", None
     try:
-        parsed = workbook.table(content) if reader(path) == "xlsx" else text.csv_table(content.decode())
+        parsed = workbook.table(content) if reader(path) == "xlsx" else text.csv_table(content.decode(), separator)
     except UnicodeDecodeError:
         parsed = None
     return ("ok", Table(*parsed)) if parsed else ("unreadable", None)
@@ -40,7 +41,8 @@ def version_at(data_dir, path, moment=datetime.max):
 
 
 def current_tables(data_dir):
-    return {history[-1]["file_id"]: history[-1]["table"] for history in versions(data_dir).values() if history[-1]["table"]}
+    latest = [history[-1] for history in versions(data_dir).values()]
+    return {version["file_id"]: version["table"] for version in latest if version["table"]}
 
 
 def size(table):
@@ -48,7 +50,8 @@ def size(table):
 
 
 def output_name(report):
-    return ("Automated Report" if report["report_name"] is None else report["report_name"]).replace(" ", "_") + "_20240501_080000"
+    name = "Automated Report" if report["report_name"] is None else report["report_name"]
+    return name.replace(" ", "_") + "_20240501_080000"
 
 
 def specs(report):
@@ -76,8 +79,9 @@ def detect_delimiters(data_dir):
     for row in read(data_dir, "source_files"):
         if reader(row["file_path"]) == "csv":
             attempts = []
-            for name, separator in {"comma": ",", "tab": "\t", "bar": "|", "semicolon": ";"}.items():
-                width, *others = map(len, text.split_csv(row["file_bytes"].decode(errors="surrogateescape"), separator)[0] or [[]])
+            for name, separator in SEPARATORS.items():
+                records, _ = text.split_csv(row["file_bytes"].decode(errors="surrogateescape"), separator)
+                width, *others = map(len, records or [[]])
                 attempts.append((name, width, len(others), others.count(width)))
             candidates = [attempt for attempt in attempts if attempt[1] > 1]
             yield row["file_id"], *max(candidates, key=lambda attempt: (attempt[3], attempt[1]), default=attempts[0])
@@ -126,20 +130,29 @@ def schema_drift(data_dir):
                 if old.get(name) != new.get(name):
                     change = "added" if name not in old else "removed" if name not in new else "retyped"
                     n_reports = sum(charts(report, name) for report in reports.get(path, []))
-                    yield after["file_id"], name, path, before["file_id"], change, old.get(name), new.get(name), n_reports
+                    found = change, old.get(name), new.get(name), n_reports
+                    yield after["file_id"], name, path, before["file_id"], *found
+
+
+def upload_report(file_id, status, table):
+    table = table and table.kept()
+    if not table or not table.rows:
+        return file_id, "no_data" if table else status, *[None] * 8
+    roles = table.default_roles()
+    totals = [value for _, _, value in table.totals(roles)]
+    positions = [None if no is None else no + 1 for no in roles.values()]
+    return file_id, "ok", *size(table), len(table.number_like), *positions, len(totals), sum(totals)
 
 
 def auto_report_uploads(data_dir):
     for history in versions(data_dir).values():
-        for version in history:
-            table = version["table"] and version["table"].kept()
-            if not table or not table.rows:
-                yield version["file_id"], "no_data" if table else version["status"], *[None] * 8
-                continue
-            roles = table.default_roles()
-            totals = [value for _, _, value in table.totals(roles)]
-            positions = [None if no is None else no + 1 for no in roles.values()]
-            yield version["file_id"], "ok", *size(table), len(table.number_like), *positions, len(totals), sum(totals)
+        yield from (upload_report(version["file_id"], version["status"], version["table"]) for version in history)
+
+
+def auto_report_delimited_uploads(data_dir):
+    separators = {file_id: SEPARATORS[name] for file_id, name, *_ in detect_delimiters(data_dir)}
+    for row in read(data_dir, "source_files"):
+        yield upload_report(row["file_id"], *load(row["file_path"], row["file_bytes"], separators.get(row["file_id"])))
 
 
 def run_configured_reports(data_dir):
@@ -148,7 +161,8 @@ def run_configured_reports(data_dir):
         figures = [None] * 6
         if table := version["table"]:
             errors = [table.chart(spec, is_grouped=False)[0] for spec in specs(report)]
-            figures = *size(table), len(table.numeric), errors.count(None), len(errors) - errors.count(None), output_name(report)
+            n_ok = errors.count(None)
+            figures = *size(table), len(table.numeric), n_ok, len(errors) - n_ok, output_name(report)
         yield report["report_id"], version["file_id"], version["status"], *figures
 
 
@@ -156,7 +170,8 @@ def configured_chart_data(data_dir):
     for report in read(data_dir, "report_configs"):
         table = version_at(data_dir, report["data_source"])["table"]
         for chart_pos, spec in enumerate(specs(report) if table else [], 1):
-            given = {"kind": "bar", "title": f"Chart {chart_pos}"} | {key: value for key, value in spec.items() if value is not None}
+            given = {"kind": "bar", "title": f"Chart {chart_pos}"}
+            given |= {key: value for key, value in spec.items() if value is not None}
             error, points = table.chart(spec, is_grouped=False)
             for series_pos, pos, *point in [(0, 0, None, None, None, None)] if error else points:
                 yield report["report_id"], chart_pos, series_pos, pos, given["kind"], given["title"], *point, error

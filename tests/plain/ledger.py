@@ -17,7 +17,8 @@ def known(value):
 def kept_text_rows(data_dir):
     """The ids of the text ledger's kept rows, and those rows as a table."""
     rows = sorted((row["row_id"], [row[name] for name in TEXT_COLUMNS]) for row in read(data_dir, "ledger_text"))
-    return [row_id for row_id, cells in rows if any(cells)], Table(TEXT_COLUMNS, [cells for _, cells in rows if any(cells)])
+    kept = {row_id: cells for row_id, cells in rows if any(cells)}
+    return list(kept), Table(TEXT_COLUMNS, kept.values())
 
 
 def round_measures(data_dir):
@@ -30,7 +31,8 @@ def format_locale(data_dir):
     for row in read(data_dir, "ledger"):
         for name in ("revenue", "adjustment"):
             value = row[name]
-            yield row["row_id"], name, text.grouped_text(value), text.grouped_text(value, 1, "es"), text.grouped_text(value, 3)
+            texts = text.grouped_text(value), text.grouped_text(value, 1, "es"), text.grouped_text(value, 3)
+            yield row["row_id"], name, *texts
 
 
 def simplify_trend_lines(data_dir):
@@ -44,7 +46,8 @@ def simplify_trend_lines(data_dir):
             depth += 1
             for left, right in pairwise(sorted(kept)):
                 slope = Fraction(units[right] - units[left], (right - left).days)
-                off = {day: abs(units[day] - units[left] - slope * (day - left).days) for day in units if left < day < right}
+                between = [day for day in units if left < day < right]
+                off = {day: abs(units[day] - units[left] - slope * (day - left).days) for day in between}
                 if off and max(off.values()) > allowance:
                     kept[max(off, key=off.get)] = depth
         yield from ((branch, day, units[day], level) for day, level in kept.items())
@@ -56,7 +59,8 @@ def infer_types(data_dir):
         kind = text.inferred_type([None, *(row[name] for row in rows)])
         reader = {"long": text.integer, "double": text.decimal, "boolean": text.boolean, "string": str}[kind]
         values = [reader(row[name]) for row in rows if text.present(row[name])]
-        yield pos, name, kind, len(rows) - len(values), len(set(values)), None if kind == "string" else float(sum(values))
+        total = None if kind == "string" else float(sum(values))
+        yield pos, name, kind, len(rows) - len(values), len(set(values)), total
 
 
 def coerce_number(data_dir):
@@ -106,8 +110,10 @@ def auto_report(data_dir):
 def stream_auto_profile(data_dir):
     ids, table = kept_text_rows(data_dir)
     for no, cells in enumerate(table.columns):
-        first_bad = next((row_id for row_id, cell in zip(ids, cells) if cell and not text.starts_like_number(cell)), None)
-        kind, figures = ("numeric", table.lenient_figures(no)) if no in table.number_like else ("categorical", [None] * 4)
+        bad = [row_id for row_id, cell in zip(ids, cells) if cell and not text.starts_like_number(cell)]
+        first_bad = min(bad, default=None)
+        kind = "numeric" if no in table.number_like else "categorical"
+        figures = table.lenient_figures(no) if kind == "numeric" else [None] * 4
         yield no + 1, TEXT_COLUMNS[no], kind, len(ids), sum(map(bool, cells)), first_bad, *figures
 
 

@@ -26,12 +26,16 @@ def parse(body):
     if not (parsed := text.csv_table(payload)):
         return "bad_csv", None, []
     asked = fields["charts"] if isinstance(fields.get("charts"), list) else []
-    return "ok", Table(*parsed), [stored_spec(spec if isinstance(spec, dict) else {}) for spec in asked or DEFAULT_SPECS]
+    return "ok", Table(*parsed), [stored_spec(spec) for spec in asked or DEFAULT_SPECS]
 
 
 def stored_spec(spec):
     names = {"type": "kind", "title": "title", "y_cols": "y_cols"}
-    return {names.get(key, f"{key}_col"): value for key, value in spec.items() if isinstance(value, list if key == "y_cols" else str)}
+    return {
+        names.get(key, f"{key}_col"): value
+        for key, value in (spec.items() if isinstance(spec, dict) else [])
+        if isinstance(value, list if key == "y_cols" else str)
+    }
 
 
 @cache
@@ -40,6 +44,10 @@ def logged(data_dir, route=None):
     return [(request_id, row["received_at"], *parse(row["body"])) for request_id, row in distinct.items()]
 
 
+def sizes(table):
+    return len(table.rows), len(table.headings), len(table.numeric)
+
+
 def parse_csv_text(data_dir):
     for request_id, _, status, table, _ in logged(data_dir):
         if not table:
@@ -62,13 +70,14 @@ def request_chart_data(data_dir):
     for request_id, _, _, table, specs in logged(data_dir, "analyze"):
         for chart_pos, spec in enumerate(specs, 1):
             error, points = table.chart(spec, is_grouped=True)
-            yield from ((request_id, chart_pos, *point, error) for point in ([(0, 0, None, None, None, None)] if error else points))
+            for point in [(0, 0, None, None, None, None)] if error else points:
+                yield request_id, chart_pos, *point, error
 
 
 def analyze_requests(data_dir):
     for request_id, _, status, table, specs in logged(data_dir, "analyze"):
         n_ok = [table.chart(spec, is_grouped=True)[0] for spec in specs].count(None)
-        figures = (len(table.rows), len(table.headings), len(table.numeric), n_ok, len(specs) - n_ok) if table else [None] * 5
+        figures = (*sizes(table), n_ok, len(specs) - n_ok) if table else [None] * 5
         yield request_id, status, *figures
 
 
@@ -79,14 +88,14 @@ def export_requests(data_dir):
             numbers = [value for no in table.numeric for value in text.numbers(table.columns[no])]
             n_filled = sum(bool(text.present(cell)) for row in table.rows for cell in row)
             name = f"report_{received_at:%Y%m%d_%H%M%S}.xlsx"
-            figures = name, len(table.rows), len(table.headings), len(numbers), n_filled - len(numbers), float(sum(numbers))
+            figures = name, *sizes(table)[:2], len(numbers), n_filled - len(numbers), float(sum(numbers))
         yield request_id, status, *figures
 
 
 def stream_request_answers(data_dir):
     for request_id, received_at, status, table, _ in logged(data_dir, "analyze"):
-        sizes = (len(table.rows), len(table.headings), len(table.numeric), min(len(table.rows), 10)) if table else [None] * 4
+        counts = (*sizes(table), min(len(table.rows), 10)) if table else [None] * 4
         first = None, None
         if table and table.numeric:
             first = table.numeric[0] + 1, float(sum(text.numbers(table.columns[table.numeric[0]])))
-        yield request_id, received_at, status, *sizes, *first
+        yield request_id, received_at, status, *counts, *first

@@ -1,6 +1,7 @@
 """Expected rows of the jobs on pasted sheets."""
 
 from functools import cache
+from operator import itemgetter
 
 from tests.plain import grouped, read, text
 from tests.plain.table import Table
@@ -22,7 +23,7 @@ def kept_tables(data_dir):
 
 def picks(data_dir):
     chosen = {sheet_id: {} for sheet_id in tables(data_dir)}
-    for change in sorted(read(data_dir, "selector_changes"), key=lambda change: (change["changed_at"], change["change_id"])):
+    for change in sorted(read(data_dir, "selector_changes"), key=itemgetter("changed_at", "change_id")):
         sheet_id, selector = change["sheet_id"], change["selector"]
         if sheet_id in chosen and (selector, change["picked"]) == ("time", "(none)"):
             chosen[sheet_id][selector] = None
@@ -33,7 +34,8 @@ def picks(data_dir):
 
 def charted(data_dir):
     chosen = picks(data_dir)
-    return [(sheet_id, table, table.default_roles() | chosen[sheet_id]) for sheet_id, table in kept_tables(data_dir).items()]
+    for sheet_id, table in kept_tables(data_dir).items():
+        yield sheet_id, table, table.default_roles() | chosen[sheet_id]
 
 
 def infer_sheet_types(data_dir):
@@ -76,10 +78,12 @@ def auto_report_sheets(data_dir):
 
 def export_sheet_reports(data_dir):
     for sheet_id, table, roles in charted(data_dir):
-        yield from ((sheet_id, "Summary", no + 1, table.headings[no], *table.lenient_figures(no)) for no in table.number_like)
+        for no in table.number_like:
+            yield sheet_id, "Summary", no + 1, table.headings[no], *table.lenient_figures(no)
         for pos, (label, _, value) in enumerate(table.totals(roles), 1):
             yield sheet_id, "Chart Data", pos, label, value, None, None, None
-        yield from ((sheet_id, "Raw Data", pos, row[0] or None, None, None, None, None) for pos, row in enumerate(table.rows, 1))
+        for pos, row in enumerate(table.rows, 1):
+            yield sheet_id, "Raw Data", pos, row[0] or None, None, None, None, None
 
 
 def stream_selector_charts(data_dir):

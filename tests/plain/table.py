@@ -28,16 +28,19 @@ class Table:
             "time": next((no for no, name in enumerate(self.headings) if is_time(name or "")), None),
         }
 
+    def amount(self, row, roles):
+        return text.lenient(row[roles["value"]]) or 0.0
+
     def totals(self, roles):
         """Label, row count and sum of each category, in order of appearance."""
         groups = grouped(self.rows, lambda row: row[roles["category"]] or "(blank)")
-        return [(label, len(rows), sum(text.lenient(row[roles["value"]]) or 0.0 for row in rows)) for label, rows in groups.items()]
+        return [(label, len(rows), sum(self.amount(row, roles) for row in rows)) for label, rows in groups.items()]
 
     def trend(self, roles):
         def label(pos, row):
             return (row[roles["category"]] or f"#{pos}") if roles["time"] is None else (row[roles["time"]] or None)
 
-        return [(pos, label(pos, row), text.lenient(row[roles["value"]]) or 0.0) for pos, row in enumerate(self.rows, 1)]
+        return [(pos, label(pos, row), self.amount(row, roles)) for pos, row in enumerate(self.rows, 1)]
 
     def lenient_figures(self, no):
         return text.figures(text.lenient_values(self.columns[no]))
@@ -57,7 +60,7 @@ class Table:
             if is_grouped:
                 read = {"long": int, "double": float}.get(text.inferred_type(self.columns[key]), str)
                 groups = grouped((pair for pair in pairs if pair[0]), lambda pair, read=read: read(pair[0]))
-                pairs = [(groups[value][0][0], sum(pair[1] or 0.0 for pair in groups[value])) for value in sorted(groups)]
+                pairs = [(group[0][0], sum(value or 0.0 for _, value in group)) for _, group in sorted(groups.items())]
             shares = text.shares([value for _, value in pairs]) if kind == "pie" else [None] * len(pairs)
             if shares is None:
                 return "bad_pie", []

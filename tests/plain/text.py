@@ -34,9 +34,9 @@ def split_csv(text, separator=","):
             state, field = "plain", field + character
 
 
-def csv_table(text):
+def csv_table(text, separator=","):
     """The header and padded rows, or None if the text is malformed."""
-    records, is_open = split_csv(text)
+    records, is_open = split_csv(text, separator)
     if is_open or not records or any(len(record) > len(records[0]) for record in records):
         return None
     return records[0], [padded(record, len(records[0])) for record in records[1:]]

@@ -16,11 +16,16 @@ def build(rows_xml, shared=(), formats=(), is_1904=False):
     """A workbook whose first tab is stored second. Style ``n`` has the n-th of ``formats``, an id or a code."""
 
     def links(*targets):
-        entries = (f'<Relationship Id="r{no}" Type="{LINKS}/{kind}" Target="{path}"/>' for no, (kind, path) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{no}" Type="{LINKS}/{kind}" Target="{path}"/>'
+            for no, (kind, path) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE_LINKS}">{"".join(entries)}</Relationships>'
 
     codes = "".join(f"<numFmt numFmtId='{200 + no}' formatCode='{code}'/>" for no, code in enumerate(formats))
-    styles = "".join(f'<xf numFmtId="{code if isinstance(code, int) else 200 + no}"/>' for no, code in enumerate(formats))
+    format_ids = [code if isinstance(code, int) else 200 + no for no, code in enumerate(formats)]
+    styles = "".join(f'<xf numFmtId="{format_id}"/>' for format_id in format_ids)
+    decoy = text_rows([["decoy"]])
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
@@ -31,9 +36,10 @@ def build(rows_xml, shared=(), formats=(), is_1904=False):
         ),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{int(is_1904)}"/><sheets>'
         '<sheet name="First" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets></workbook>',
-        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts><cellXfs><xf/>{styles}</cellXfs></styleSheet>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts>'
+        f"<cellXfs><xf/>{styles}</cellXfs></styleSheet>",
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(f"<si>{item}</si>" for item in shared)}</sst>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{text_rows([["decoy"]])}</sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{decoy}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>',
     }
     buffer = io.BytesIO()
@@ -48,7 +54,8 @@ def text_rows(rows):
         return f'<c r="{chr(65 + col_no)}{row_no}" t="inlineStr"><is><t>{text}</t></is></c>'
 
     return "".join(
-        f'<row r="{row_no}">{"".join(cell(row_no, no, text) for no, text in enumerate(row))}</row>' for row_no, row in enumerate(rows, 1)
+        f'<row r="{row_no}">{"".join(cell(row_no, no, text) for no, text in enumerate(row))}</row>'
+        for row_no, row in enumerate(rows, 1)
     )
 
 
@@ -70,7 +77,8 @@ def table(content, tab_no=0):
     if found is None:
         return None
     height, width = (max((address[axis] for address in found), default=0) for axis in (0, 1))
-    grid = [[found.get((row, col), (None, None))[1] for col in range(1, width + 1)] for row in range(1, max(height, 1) + 1)]
+    texts = {address: text for address, (_, text) in found.items()}
+    grid = [[texts.get((row, col)) for col in range(1, width + 1)] for row in range(1, max(height, 1) + 1)]
     return grid[0], grid[1:]
 
 
@@ -85,14 +93,16 @@ def _cells(archive, tab_no):
         return re.sub("_x([0-9A-Fa-f]{4})_", lambda found: chr(int(found[1], 16)), joined)
 
     link_id = elements("xl/workbook.xml", "sheet")[tab_no].getAttribute("r:id")
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si", is_optional=True)]
     date_ids = {str(no) for no in range(14, 23)} | {
         entry.getAttribute("numFmtId")
         for entry in elements("xl/styles.xml", "numFmt")
         if re.search("[ydh]", re.sub(r'".*?"|\[.*?\]', "", entry.getAttribute("formatCode")))
     }
-    is_date = [style.getAttribute("numFmtId") in date_ids for style in elements("xl/styles.xml", "cellXfs")[0].childNodes]
+    (styles,) = elements("xl/styles.xml", "cellXfs")
+    is_date = [style.getAttribute("numFmtId") in date_ids for style in styles.childNodes]
     is_1904 = any(entry.getAttribute("date1904") == "1" for entry in elements("xl/workbook.xml", "workbookPr"))
     epoch = datetime(1904, 1, 1) if is_1904 else datetime(1899, 12, 30)
     for cell in elements("xl/" + targets[link_id].removeprefix("/xl/"), "c"):

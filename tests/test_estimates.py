@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def test_suggestions_match_later_picks_as_well_as_the_most_picked_heading(spark,
     }
     popularity = Counter((selector, name) for (sheet_id, selector), name in picks.items() if not is_later[sheet_id])
     found = sorted(rows_of(learn_role_picks(spark, data_dir)))
-    assert [row[:2] for row in found] == [(no, selector) for no in sorted(tables) if is_later[no] for selector in selectors]
+    assert [row[:2] for row in found] == list(product(sorted(filter(is_later.get, tables)), selectors))
     margins = []
     for sheet_id, selector, col_pos, name, score in found:
         assert tables[sheet_id].headings[col_pos - 1] == name

@@ -61,7 +61,8 @@ def test_a_full_workbook_shard_goes_on_in_the_next(spark, tmp_path):
     kinds = [kind for (row_no, _), (kind, _) in workbook.cells(books[2]).items() if row_no > 1]
     assert kinds == ["number", "number", "boolean", "date", "text"]
     assert_rows(read_export(spark, tmp_path), [
-        (no, amount, flag, at.replace(microsecond=0), note, no // 2 + 1, no % 2 + 2) for no, amount, flag, at, note in rows
+        (no, amount, flag, at.replace(microsecond=0), note, no // 2 + 1, no % 2 + 2)
+        for no, amount, flag, at, note in rows
     ])
 
 
@@ -134,13 +135,15 @@ def assert_tab_holds(book, tab_no, headings, rows):
 
 
 def test_every_sheet_gets_a_workbook_of_three_tabs(spark, data_dir, tmp_path):
-    exported = auto.export_sheets(read_sheets(spark, data_dir), read_table(spark, data_dir, "selector_changes"), tmp_path)
+    changes = read_table(spark, data_dir, "selector_changes")
+    exported = auto.export_sheets(read_sheets(spark, data_dir), changes, tmp_path)
     store, listed = downloads.sheet_workbooks(exported), []
     for sheet_id, sheet, roles in sheets.charted(data_dir):
         name, totals = f"{sheet_id}-report.xlsx", sheet.totals(roles)
         book = Path(store.paths("workbooks")[0], name).read_bytes()
         assert workbook.tab_names(book) == list(auto.TABS)
-        assert [line[0] for line in workbook.table(book, 0)[1]] == [sheet.headings[no] or None for no in sheet.number_like]
+        summarised = [sheet.headings[no] or None for no in sheet.number_like]
+        assert [line[0] for line in workbook.table(book, 0)[1]] == summarised
         charted = [(label, float(value)) for label, value in workbook.table(book, 1)[1]]
         assert charted == [(label, pytest.approx(value)) for label, _, value in totals]
         assert_tab_holds(book, 2, sheet.headings, sheet.rows)

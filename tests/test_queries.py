@@ -10,7 +10,8 @@ from tests.plain import files, ledger, read, requests, sheets, text
 
 QUERIES = queries.ready_made()
 WITH_SQL = [name for name, query in QUERIES.items() if queries.equivalent_sql(query)]
-BRUTE_FORCE = {name: getattr(module, name) for module in (files, ledger, requests, sheets) for name in QUERIES if hasattr(module, name)}
+MODELS = files, ledger, requests, sheets
+BRUTE_FORCE = {name: getattr(model, name) for model in MODELS for name in QUERIES if hasattr(model, name)}
 
 
 def rounded_columns(name, data_dir):
@@ -25,7 +26,9 @@ def rounded_columns(name, data_dir):
 
     def summary(row):
         figures = [text.figure_text(row[figure]) for figure in ("total", "mean", "maximum")]
-        return "sum={} | avg={} | max={}".format(*figures) if row["n_unique"] is None else f"{row['n_unique']} unique values"
+        if row["n_unique"] is None:
+            return "sum={} | avg={} | max={}".format(*figures)
+        return f"{row['n_unique']} unique values"
 
     reported = {f"{figure}_2dp": as_reported(figure) for figure in ("total", "mean", "maximum", "minimum")}
     return {

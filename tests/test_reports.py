@@ -25,7 +25,7 @@ from tallyloom.sources.tables import read_table
 from tallyloom.specs import ChartSpec, NoDataWarning, ReportSpec, default_charts
 from tests.compare import assert_rows, plan_of, rows_of, table
 from tests.odd_tables import HEADER
-from tests.plain import grouped, ledger, requests, text
+from tests.plain import grouped, ledger, requests, text, workbook
 
 RUN_TIME = datetime(2024, 5, 1, 8)
 TEAMS = [("red", 10.0, True), ("blue", None, False), (None, 5.0, True), (None, None, None), ("red", 30.0, True)]
@@ -62,7 +62,7 @@ def test_a_rerun_supersedes_a_stopped_bundle_and_spares_other_runs(spark, teams,
     earlier = Path(publish(RUN_TIME - timedelta(days=1)).folder)
     earlier_files = sorted(earlier.rglob("*"))
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(reports, "_manifest", lambda *_: 1 / 0)
+        stopped.setattr(reports, "_manifest", lambda store, control: 1 / 0)
         publish(RUN_TIME)
     (half_written,) = set(tmp_path.iterdir()) - {earlier}
     assert "Data" not in Store(spark, half_written)
@@ -156,7 +156,7 @@ def test_every_request_gets_one_valid_response(spark, data_dir, tmp_path):
         for no in payload.numeric:
             exact = dict(zip(("sum", "mean", "min", "max"), text.figures(text.numbers(payload.columns[no]))))
             stats = response["stats"][names[no]]
-            assert stats == pytest.approx(exact, abs=0.00501, rel=1e-12)
+            assert stats == {name: value and pytest.approx(value, 1e-12, 0.00501) for name, value in exact.items()}
             assert all(value is None or value == round(value, 2) for value in stats.values())
         by_type = {"long": text.integer, "double": text.decimal, "boolean": text.boolean, "string": text.present}
         readers = [by_type[text.inferred_type(cells)] for cells in payload.columns]
@@ -208,10 +208,10 @@ def test_a_period_includes_its_start_but_not_its_end(spark, tmp_path):
         assert publish_periods(frame, "at", ["n"], cadence, tmp_path).read("periods").count() == 2
 
 
-@pytest.mark.parametrize("make", [lambda: Cadence.daily("8:00"), lambda: Cadence.weekly("Monday"), lambda: Cadence.every(0)])
-def test_a_bad_cadence_is_refused(make):
+@pytest.mark.parametrize(("make", "setting"), [(Cadence.daily, "8:00"), (Cadence.weekly, "Monday"), (Cadence.every, 0)])
+def test_a_bad_cadence_is_refused(make, setting):
     with pytest.raises(ValueError, match="Expected"):
-        make()
+        make(setting)
 
 
 def test_the_command_line_takes_a_file_to_each_output(spark, sample_dir, tmp_path, capsys):
@@ -223,8 +223,12 @@ def test_the_command_line_takes_a_file_to_each_output(spark, sample_dir, tmp_pat
     source.write_text(f"{HEADER}\nJan,North,Food,4,2,3\nFeb,North,Toys,12,NA,1\n")
     config.write_text(json.dumps({"data_source": str(source), "charts": [{"x": "Region", "y": "Revenue"}]}))
 
-    bundle = run("report", config, "--run-time", "2024-05-01T08:00")
+    bundle = run("report", config, "--run-time", "2024-05-01T08:00", "--workbook")
     assert bundle.folder.endswith("Automated_Report_20240501_080000")
+    book = Path(bundle.paths("workbooks")[0], "Automated_Report_20240501_080000.xlsx").read_bytes()
+    assert workbook.tab_names(book) == ["Summary", "Data", "Charts"]
+    assert workbook.table(book, 0)[1][3] == ["Revenue", "sum=16.00 | avg=8.00 | max=12.00"]
+    assert workbook.table(book, 1)[1][1] == ["Feb", "North", "Toys", "12", None, "1"]
     assert_rows(bundle.read("Charts").select("title", "pos", "value"), [("Chart 1", 1, 4), ("Chart 1", 2, 12)])
     assert [point["pct"] for point in document_of(run("analyze", source))["charts"][2]["points"]] == [25, 75]
     assert_rows(run("auto", source, "--category", "Region").read(auto.CHART_DATA), [(1, "North", 16)])

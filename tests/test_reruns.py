@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.cadence import Cadence
 from tallyloom.operators.periods import keyed_period_figures
-from tallyloom.plans import auto, catalog, configured, deliveries, periodic, scheduled
+from tallyloom.plans import auto, catalog, configured, deliveries, outbox, periodic, scheduled
 from tallyloom.queries.common import RUN_TIME
 from tallyloom.sinks.store import Store
 from tallyloom.sources.extracts import SALES_EXTRACT
@@ -51,10 +51,10 @@ def test_a_rerun_completes_the_missing_reports(definitions, files, odd_dir, tmp_
 
 
 def test_a_message_is_queued_once_per_run_time(definitions, files, odd_dir, tmp_path):
-    messages = configured.compose_messages(definitions, files, RUN_TIME)
+    messages = outbox.compose_messages(definitions, files, RUN_TIME)
     n_ready = sum(message[1] == "ready" for message in plain_files.report_outbox(odd_dir))
     run_times = [RUN_TIME, RUN_TIME, datetime(2024, 5, 2)]
-    sizes = [configured.queue_messages(messages, moment, tmp_path).read("outbox").count() for moment in run_times]
+    sizes = [outbox.queue_messages(messages, moment, tmp_path).read("outbox").count() for moment in run_times]
     assert n_ready
     assert sizes == [n_ready, n_ready, 2 * n_ready]
 

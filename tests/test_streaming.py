@@ -59,7 +59,8 @@ def test_statistics(spark, odd_dir, with_stops):
     store = with_stops("ledger", lambda rows, out: summaries.refresh_statistics(rows, MEASURES, "received_at", out))
     latest = max(row["received_at"] for row in read(odd_dir, "ledger"))
     at_once = numeric_stats(read_table(spark, odd_dir, "ledger"), MEASURES)
-    assert_rows(store.read("statistics").select(*at_once.columns, "as_of"), [(*row, latest) for row in rows_of(at_once)])
+    streamed = store.read("statistics").select(*at_once.columns, "as_of")
+    assert_rows(streamed, [(*row, latest) for row in rows_of(at_once)])
 
 
 def test_charts(spark, odd_dir, with_stops):
