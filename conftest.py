@@ -16,15 +16,17 @@ SPLIT = "+split"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"sf0.001,built-odd{SPLIT}",
-        help=f"Which tables whole jobs are checked on: folders of TEST_DATA_DIR, {' or '.join(BUILT_TABLES)}. "
+        help=f"Check whole jobs on these tables: folders of TEST_DATA_DIR, {' or '.join(BUILT_TABLES)}. "
         f"With {SPLIT} they take the plans meant for huge tables.",
     )
 
 
 def pytest_generate_tests(metafunc):
+    """``data_dir`` is the tables of the command line, else those of the test's ``tables`` mark, else the odd ones."""
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
+        asked, mark = metafunc.config.getoption("tables"), metafunc.definition.get_closest_marker("tables")
+        names = asked.split(",") if asked else mark.args if mark else ["built-odd"]
+        metafunc.parametrize("data_dir", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +59,11 @@ def built_dirs(sample_dir, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def odd_dir(built_dirs):
+    return built_dirs["built-odd"]
+
+
 @pytest.fixture
 def data_dir(request, sample_dir, built_dirs):
     if request.param.endswith(SPLIT):

@@ -54,7 +54,7 @@ def _general(value: Column) -> Column:
     """At most eleven characters, in scientific notation where those are too few."""
     size = F.abs(value)
     places = F.lit(9) - F.greatest(F.floor(F.log10(size)), F.lit(0))
-    plain = patterned(value, F.rtrim(F.concat(F.lit("0."), F.repeat(F.lit("#"), places.cast("int"))), F.lit(".")))
+    plain = patterned(value, F.when(places > 0, F.rpad(F.lit("0."), places.cast("int") + 2, "#")).otherwise("0"))
     return F.when((size >= 1e11) | ((size > 0) & (size < 1e-9)), _masked(value, F.lit("0.#####E+00"))).otherwise(plain)
 
 

@@ -111,12 +111,12 @@ def _whole_digits(whole: Column) -> Column:
     start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), leading_bits)
     limbs = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
     padded = F.array_join(F.transform(limbs, lambda limb: F.lpad(limb, _LIMB_DIGITS, "0")), "")
-    return F.when(whole < 2.0**63, whole.cast("long").cast("string")).otherwise(F.ltrim(padded, F.lit("0")))
+    return F.when(whole < 2.0**63, whole.cast("long").cast("string")).otherwise(F.regexp_replace(padded, r"\A0+", ""))
 
 
 def _shortest_whole_digits(size: Column) -> Column:
     """The fewest digits that identify a huge double, padded with zeros. Java 17 prints too many."""
-    spellings = [F.format_string(f"%.{places}e", size) for places in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == size, text) for text in spellings))
+    spellings = F.transform(F.lit(["%.14e", "%.15e", "%.16e"]), lambda pattern: F.printf(pattern, size))
+    shortest = F.get(F.filter(spellings, lambda text: text.try_cast("double") == size), 0)
     n_digits = F.substring_index(shortest, "e", -1).cast("int") + 1
     return F.rpad(F.regexp_replace(shortest, r"\.|e.*", ""), n_digits, "0")

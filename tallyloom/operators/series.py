@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.aggregates import pie_whole, row_count, share, totals_of, whole_of
 from tallyloom.functions.columns import WIDE_INTEGER, as_doubles, column, nan_to_null, slots
-from tallyloom.operators.windows import first_rows, group_min, group_sum, over_groups, position
+from tallyloom.operators.windows import first_rows, group_min, group_sum, over_groups, over_result, position
 from tallyloom.staging import stage
 
 REST_LABEL = "(other)"
@@ -33,8 +33,9 @@ def key_label(keys: Sequence[str]) -> Column:
 
 
 def with_shares(slices: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``pos`` and ``pct`` to rows that each hold the ``value`` of one slice of a pie."""
-    ranked = over_groups(slices, within, order, pos=position(), _sum=group_sum("value"), _min=group_min("value"))
+    """Add ``pos`` and ``pct`` to rows that each hold the ``value`` of a slice of their ``within`` group's pie."""
+    folds = {"pos": position(), "_sum": group_sum("value"), "_min": group_min("value")}
+    ranked = over_groups(slices, within, order, **folds) if within else over_result(slices, order, **folds)
     whole = pie_whole(F.col("_sum"), F.col("_min"))
     return ranked.withColumn("pct", share(F.col("value"), whole)).drop("_sum", "_min")
 

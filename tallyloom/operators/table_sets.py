@@ -37,8 +37,8 @@ class TableSet:
     @classmethod
     def of(cls, frame: DataFrame, order: str) -> "TableSet":
         """One DataFrame as a set of one table."""
-        head = frame.agg(row_count())
-        return cls(head.select(*single_heading_row(frame, order), "n_rows"), as_rows(frame, order))
+        head = single_table(frame, order).withColumn("n_rows", frame.agg(row_count()).scalar())
+        return cls(head, as_rows(frame, order))
 
     def columns(self, *keep: str) -> DataFrame:
         """One row per table and heading: ``table_id``, the ``keep`` columns, ``col_pos`` and ``column_name``."""
@@ -70,9 +70,10 @@ def rows_for_each(owners: DataFrame, owner: str, rows: DataFrame) -> DataFrame:
     return salted_join(wanted, blocks, ["table_id", "_block"], salt=F.col(owner)).drop("_block")
 
 
-def single_heading_row(frame: DataFrame, order: str) -> list[Column]:
+def single_table(frame: DataFrame, order: str) -> DataFrame:
     """The ``table_id`` and ``headings`` that go with `as_rows`."""
-    return [F.expr("0L AS table_id"), constant(data_columns(frame, order), "array<string>").alias("headings")]
+    headings = constant(data_columns(frame, order), "array<string>")
+    return frame.sparkSession.range(1).select(F.col("id").alias("table_id"), headings.alias("headings"))
 
 
 def as_rows(frame: DataFrame, order: str) -> DataFrame:

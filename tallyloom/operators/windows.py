@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.labels import PRECISE_TIMES
 from tallyloom.session import task_slots
-from tallyloom.staging import is_staged_within
+from tallyloom.staging import is_staged_within, stage
 
 # A staged table of this size, or any table of this many rows, is too small to be worth cutting.
 MAX_UNCUT_BYTES = 1 << 20
@@ -81,6 +81,11 @@ def over_groups(frame: DataFrame, within: Sequence[str], order: Sequence[str], /
     )
 
 
+def over_result(frame: DataFrame, order: Sequence[str], /, **folds: Fold) -> DataFrame:
+    """`over_groups` with the whole of a computed result as the one group. The result is staged first."""
+    return over_groups(stage(frame.withColumn("_group", F.lit(0))), ["_group"], order, **folds).drop("_group")
+
+
 def first_rows(frame: DataFrame, within: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered in ``pos``.
 
@@ -125,18 +130,20 @@ def _with_piece(frame: DataFrame, key: Column, cuts: Column, n_cuts: int) -> Dat
     the group of the cut below, ``3r + 2`` for that of the cut above, and ``3r + 1`` for the
     groups between, which it holds whole.
 
-    The search is one projection per step, which keeps it in generated code. Never filter on
-    ``_piece``: pushing a filter through the steps would inline each into the next.
+    The search is one projection per bit of the result, which keeps it in generated code. Its result
+    comes out of a one-row generator, because the optimizer would otherwise trace joins and filters
+    on it through all the steps and inline each into the next.
     """
     key_type = frame.select(cuts[0]).schema[0].dataType
-    found, own_key = F.col("_piece"), F.col("_key")
-    frame = frame.withColumns({"_key": key.cast(key_type), "_piece": F.lit(0)})
-    for step in (1 << bit for bit in reversed(range(n_cuts.bit_length()))):
-        is_past_cut = F.get(cuts, found + (step - 1)) <= own_key
-        frame = frame.withColumn("_piece", found + F.when(is_past_cut, step).otherwise(0))
+    found, own_key = F.col("_range"), F.col("_key")
+    searched = frame.withColumns({"_key": key.cast(key_type), "_range": F.lit(0)})
+    for bit in reversed(range(n_cuts.bit_length())):
+        probe = found.bitwiseOR(1 << bit)
+        is_past_probe = F.try_element_at(cuts, probe) <= own_key
+        searched = searched.withColumn("_range", F.when(is_past_probe, probe).otherwise(found))
     below, above, group = F.get(cuts, found - 1)["group"], F.get(cuts, found)["group"], own_key["group"]
     side = F.when(below == group, 0).when(above == group, 2).otherwise(1)
-    return frame.withColumn("_piece", found * 3 + side).drop("_key")
+    return searched.withColumn("_piece", F.explode(F.array(found * 3 + side))).drop("_key", "_range")
 
 
 def _carried(pieces: DataFrame, cuts: Column, folds: dict[str, Fold]) -> DataFrame:

@@ -25,7 +25,7 @@ def publish_branch_reports(
     store = Store(table.sparkSession, folder)
     rows = table.where(column(branch).isNotNull())
     store.write({
-        "Figures": lambda: store.by_key(_figures(rows, branch, measures, specs), branch),
+        "Figures": lambda: store.by_key(_figures(rows, branch, measures, specs), branch, "section", "series", "pos"),
         "Rows": store.by_key(rows, branch, order),
     })
     return store.write({"Manifest": store.read("Rows").groupBy(branch).agg(row_count())}).commit()

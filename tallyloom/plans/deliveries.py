@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.aggregates import row_count, totals_of
 from tallyloom.functions.columns import column, numeric_columns
 from tallyloom.functions.labels import file_stem
-from tallyloom.operators.windows import over_groups, position
+from tallyloom.operators.windows import over_result, position
 from tallyloom.session import task_slots
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
@@ -39,7 +39,7 @@ def land_current(deliveries: DataFrame, folder: str) -> None:
     A delivered name may be anything, so files are called by its rank and a harmless form of it.
     They therefore sort as the delivered names do.
     """
-    ranked = over_groups(stage(latest_deliveries(deliveries)), [], ["file_name"], rank=position())
+    ranked = over_result(latest_deliveries(deliveries), ["file_name"], rank=position())
     stem = file_stem(F.regexp_replace("file_name", r"(?i)\.csv\z", ""))
     names = ranked.select("drop_id", F.format_string("%012d-%s.csv", "rank", stem).alias("file_name"))
     texts = deliveries.dropDuplicates(["drop_id"]).selectExpr("drop_id", "csv_text AS content")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import total
+from tallyloom.functions.aggregates import sorted_list, total
 from tallyloom.functions.cells import present
 from tallyloom.functions.columns import constant
 from tallyloom.functions.labels import file_stamp, json_text, unique_names
@@ -14,12 +14,11 @@ from tallyloom.operators import set_charts, strict
 from tallyloom.operators.charts import Charts
 from tallyloom.operators.rows import ANALYSIS_PREVIEW_ROWS
 from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, keyed_as
-from tallyloom.session import in_parallel
 from tallyloom.sinks import documents, workbooks
 from tallyloom.sinks.shards import DATA_TAB
 from tallyloom.sinks.store import Store
 from tallyloom.sources.files import read_files
-from tallyloom.sources.requests import BAD_CSV, BAD_REQUEST, load_requests
+from tallyloom.sources.requests import BAD_CSV, BAD_REQUEST, distinct_requests, load_requests
 from tallyloom.sources.workbooks import workbook_cells
 from tallyloom.specs import default_charts
 from tallyloom.staging import stage, staging_scope
@@ -52,22 +51,12 @@ def answer_requests(log: DataFrame, folder: str) -> Store:
 @staging_scope()
 def write_answers(log: DataFrame, store: Store) -> Store:
     """`answer_requests` for a caller that commits by itself."""
-    requests = load_requests(store.unseen("answers", log, "request_id"), "analyze")
-    previews = requests.rows.where(F.col("row_no") <= ANALYSIS_PREVIEW_ROWS).groupBy("table_id").agg(
-        F.expr("sort_array(collect_list(struct(row_no, cells))).cells AS preview")
-    )
+    requests = load_requests(store.unseen("answers", distinct_requests(log, "analyze"), "request_id"))
+    first_rows = requests.rows.where(F.col("row_no") <= ANALYSIS_PREVIEW_ROWS)
+    previews = first_rows.groupBy("table_id").agg(sorted_list("row_no", "cells")["cells"].alias("preview"))
     tables = stage(strict.described(requests).join(previews, "table_id", "left"))
     charts = request_charts(requests, tables)
-
-    def write_responses() -> None:
-        analyses = documents.assemble(_heads(tables.where(F.col("status") == OK)), charts)
-        message = constant(MESSAGES, "map<string, string>")[F.col("status")]
-        refusal = json_text(F.struct(F.col("status").alias("error"), message.alias("message")))
-        refusals = tables.where(F.col("status") != OK).select("table_id", F.lit(0), refusal)
-        store.write(append={"responses": keyed_as("request_id", analyses.union(refusals))})
-
-    in_parallel(store.spark, [write_responses, lambda: store.write(append={"answers": _answers(tables, charts)})])
-    return store
+    return store.write(append={"responses": lambda: _responses(tables, charts), "answers": _answers(tables, charts)})
 
 
 @staging_scope()
@@ -78,7 +67,7 @@ def export_requests(log: DataFrame, folder: str) -> Store:
     log's cell counts and total are read back from the workbooks.
     """
     spark = log.sparkSession
-    requests = load_requests(log, "export")
+    requests = load_requests(distinct_requests(log, "export"))
     stem = F.when(F.col("status") == OK, F.concat(F.lit("report_"), file_stamp(F.col("received_at"))))
     tables = requests.tables.withColumn("file_name", F.concat(stem, F.lit(".xlsx")))
     books = tables.where(F.col("status") == OK).withColumn("book", F.concat_ws("-", "table_id", stem))
@@ -130,6 +119,14 @@ def _answers(tables: DataFrame, charts: Charts) -> DataFrame:
     )
 
 
+def _responses(tables: DataFrame, charts: Charts) -> DataFrame:
+    status = F.col("status")
+    analyses = documents.assemble(_heads(tables.where(status == OK)), charts)
+    refusal = F.struct(status.alias("error"), constant(MESSAGES, "map<string, string>")[status].alias("message"))
+    refusals = tables.where(status != OK).select("table_id", F.lit(0), json_text(refusal))
+    return keyed_as("request_id", analyses.union(refusals))
+
+
 def _heads(tables: DataFrame) -> DataFrame:
     def record(cells: Column) -> Column:
         def member(name: Column, no: Column) -> Column:

@@ -10,7 +10,6 @@ from tallyloom.operators import charts, series, trends
 from tallyloom.queries.common import BAR, LEDGER_START, LINE, PIE, ROW_ID, ledger
 from tallyloom.sources.tables import read_table
 from tallyloom.specs import ChartSpec
-from tallyloom.staging import stage
 
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ def warehouse_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name) for name in ("orders", "customer", "nation", "region")
     )
     regions = nation.join(region, F.expr("n_regionkey = r_regionkey")).where("r_name IS NOT NULL")
-    slices = stage(
+    slices = (
         nan_to_null(orders)
         .groupBy("o_custkey")
         .agg(row_count(), total("o_totalprice").alias("value"))
@@ -94,10 +93,10 @@ def warehouse_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("c_nationkey")
         .agg(*totals_of("n_rows", "value"))
         .join(regions, F.expr("c_nationkey = n_nationkey"))
-        .groupBy(F.lit(1).alias("chart_pos"), F.col("r_name").alias("label"))
+        .groupBy(F.col("r_name").alias("label"))
         .agg(*totals_of("n_rows", "value"))
     )
-    return series.with_shares(slices, ["chart_pos"], ["label"]).select("label", "pos", "n_rows", "value", "pct")
+    return series.with_shares(slices, [], ["label"]).select("label", "pos", "n_rows", "value", "pct")
 
 
 def _points(spark: SparkSession, data_dir: str, spec: ChartSpec) -> DataFrame:

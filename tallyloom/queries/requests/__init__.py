@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import profile, strict
-from tallyloom.operators.table_sets import keyed_as
+from tallyloom.operators.table_sets import TableSet, keyed_as
 from tallyloom.plans import requests
 from tallyloom.session import fresh_folder
-from tallyloom.sources.requests import load_requests, payload_cells
+from tallyloom.sources.requests import distinct_requests, load_requests, payload_cells
 from tallyloom.sources.tables import read_table
 from tallyloom.staging import stage
 
 
 def parse_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every request's payload, or one error row for a bad request."""
-    return keyed_as("request_id", payload_cells(load_requests(_log(spark, data_dir))))
+    return keyed_as("request_id", payload_cells(_payloads(spark, data_dir)))
 
 
 def request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every numeric column of every analysis request, exact and as reported."""
-    numeric = strict.profile(load_requests(_log(spark, data_dir), "analyze")).where("is_numeric")
+    numeric = strict.profile(_payloads(spark, data_dir, "analyze")).where("is_numeric")
     stats = keyed_as("request_id", numeric, "col_pos", "column_name", "n_values", *profile.STATISTICS)
     return profile.with_rounded(stats)
 
 
 def request_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped chart data that each analysis request asks of its payload. A bad spec gives an error row."""
-    payloads = load_requests(_log(spark, data_dir), "analyze")
+    payloads = _payloads(spark, data_dir, "analyze")
     charts = requests.request_charts(payloads, stage(strict.described(payloads)))
     return keyed_as("request_id", charts.points_and_errors().drop("kind", "title"))
 
@@ -43,3 +43,7 @@ def export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_requests")
+
+
+def _payloads(spark: SparkSession, data_dir: str, route: str | None = None) -> TableSet:
+    return load_requests(distinct_requests(_log(spark, data_dir), route))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyloom.folders import literal_path
+from tallyloom.functions.aggregates import row_count
 from tallyloom.functions.cells import filled
 from tallyloom.functions.columns import column, columns_of_type, nan_to_null
 from tallyloom.functions.labels import PRECISE_TIMES, preview_text
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.windows import over_groups, position, running_sum
+from tallyloom.operators.windows import over_result, position, running_sum
 from tallyloom.session import task_slots
 from tallyloom.sinks import xlsx
 from tallyloom.sinks.files import write_files
@@ -108,16 +109,16 @@ def _with_position(scan: DataFrame) -> DataFrame:
     """
     piece = F.struct("_metadata.file_name", "_metadata.file_block_start")
     rows = stage(scan.withColumns({"_piece": piece, "_id": F.monotonically_increasing_id()}))
-    pieces = stage(rows.groupBy("_piece").agg(F.count("*").alias("n_rows"), F.max("_id").alias("last_id")))
-    placed = over_groups(pieces, [], ["_piece"], last_pos=running_sum("n_rows"))
+    pieces = rows.groupBy("_piece").agg(row_count(), F.max("_id").alias("last_id"))
+    placed = over_result(pieces, ["_piece"], last_pos=running_sum("n_rows"))
     shifted = lookup_join(rows, placed.selectExpr("_piece", "last_pos - last_id AS _shift"), ["_piece"], F.col("_id"))
     return shifted.withColumn("pos", F.col("_id") + F.col("_shift")).drop("_piece", "_id", "_shift")
 
 
 def _read_workbook_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     files = read_files(spark, folder, "xlsx")
-    numbers = stage(over_groups(files.select("file_name"), [], ["file_name"], table_id=position()))
-    rows = sheet_rows(files.join(numbers, "file_name"))
+    numbers = over_result(files.select("file_name"), ["file_name"], table_id=position())
+    rows = sheet_rows(lookup_join(files, numbers, ["file_name"], F.col("file_name")))
     is_data = "if(row_no = 0 AND n_rows IS NULL, raise_error('Shard ' || table_id || ' is damaged.'), row_no > 0)"
     return rows.where(is_data).select(
         *(F.get("cells", no).cast(field.dataType).alias(field.name) for no, field in enumerate(schema)),

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tallyloom.folders import Folder, literal_path
 from tallyloom.functions import csv_text
 from tallyloom.functions.aggregates import sorted_list
+from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import group_sum, over_groups, running_max, running_sum
 from tallyloom.staging import stage
 
 # A prime, so that records of any regular number of lines cannot straddle every block's end.
 BLOCK_LINES = 251
 
+_BLOCK = ["file_name", "place"]
+
 
 def read_records(spark: SparkSession, path: str, names: Sequence[str], separator: str = ",") -> DataFrame:
     """``file_name``, ``row_no`` from 0 and ``record`` for one file, or for the named files of a folder.
@@ -35,7 +38,7 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str], separator
     }))
     if not blocks.where("opens").isEmpty():
         blocks = (
-            blocks.join(_chunk_numbers(blocks.drop("text")), ["file_name", "place"])
+            lookup_join(blocks, _chunk_numbers(blocks.drop("text")), _BLOCK, F.col("place"))
             .withColumn("text", F.concat(text, "ending"))
             .groupBy("file_name", "chunk_no")
             .agg(_joined_lines("place"), F.min("place").alias("place"))
@@ -43,9 +46,11 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str], separator
 
     chunks = blocks.withColumns({"records": csv_text.records(text, separator), "is_utf8": F.is_valid_utf8(text)})
     sized = stage(chunks.select("file_name", "place", "is_utf8", "records", F.size("records").alias("n_records")))
+    counted = over_groups(sized.select(*_BLOCK, "n_records"), ["file_name"], ["place"], so_far=running_sum("n_records"))
+    offsets = counted.selectExpr(*_BLOCK, "so_far - n_records AS offset")
     return (
-        over_groups(sized, ["file_name"], ["place"], so_far=running_sum("n_records"))
-        .selectExpr("file_name", "is_utf8", "so_far - n_records AS offset", "posexplode(records)")
+        lookup_join(sized, offsets, _BLOCK, F.col("place"))
+        .selectExpr("file_name", "is_utf8", "offset", "posexplode(records)")
         .selectExpr("file_name", "offset + pos AS row_no", "col AS record", "is_utf8")
     )
 

@@ -12,7 +12,7 @@ from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.table_sets import OK, block_of
 from tallyloom.sources.csv_documents import spread_records
 from tallyloom.sources.csv_files import read_records
-from tallyloom.sources.files import file_sizes, read_files
+from tallyloom.sources.files import file_sizes, read_listed
 from tallyloom.staging import stage
 
 # The header of a sales extract and the type of each column.
@@ -33,18 +33,12 @@ _READERS = {"string": present, "double": decimal_value, "long": integer_value, "
 
 def scan_extracts(spark: SparkSession, folder: str, schema: Mapping[str, str]) -> DataFrame:
     """`parse_extracts` of a folder's CSV files, keyed by ``file_name``. A large file is read by many tasks."""
-    small = read_files(spark, folder, "csv", MAX_WHOLE_FILE_BYTES)
-    parsed = parse_extracts(small.selectExpr("file_name", "string(content) AS csv_text"), ["file_name"], schema)
-    large = [name for name, size in file_sizes(spark, folder, "csv").items() if size > MAX_WHOLE_FILE_BYTES]
-    if not large:
-        return parsed
-    records = read_records(spark, folder, large)
-    listed = spark.createDataFrame(pa.table({"file_name": large, "row_no": [0] * len(large)}))
-    headers = listed.join(records, ["file_name", "row_no"], "left")
-    headers = stage(headers.withColumn("facts", _header_fault(F.col("record"), schema)))
-    sound_files = headers.where("facts IS NULL").select("file_name", "facts")
-    data = lookup_join(records.where("row_no > 0"), sound_files, ["file_name"], salt=block_of("row_no"))
-    return parsed.union(_typed_records(data.unionByName(headers.where("facts IS NOT NULL")), ["file_name"], schema))
+    sizes = file_sizes(spark, folder, "csv")
+    small = {name: size for name, size in sizes.items() if size <= MAX_WHOLE_FILE_BYTES}
+    texts = read_listed(spark, folder, "csv", small).selectExpr("file_name", "string(content) AS csv_text")
+    parsed = parse_extracts(texts, ["file_name"], schema)
+    large = sorted(sizes.keys() - small)
+    return parsed.union(_scan_in_splits(spark, folder, large, schema)) if large else parsed
 
 
 def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -71,6 +65,16 @@ def rejected(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return records.where(F.col("status") != OK).selectExpr(*keys, "record_no", "status AS reason", "rejected_text")
 
 
+def _scan_in_splits(spark: SparkSession, folder: str, names: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
+    records = read_records(spark, folder, names)
+    listed = spark.createDataFrame(pa.table({"file_name": names, "row_no": [0] * len(names)}))
+    headers = listed.join(records.where("row_no = 0"), ["file_name", "row_no"], "left")
+    headers = stage(headers.withColumn("facts", _header_fault(F.col("record"), schema)))
+    sound_files = headers.where("facts IS NULL").select("file_name", "facts")
+    data = lookup_join(records.where("row_no > 0"), sound_files, ["file_name"], salt=block_of("row_no"))
+    return _typed_records(data.unionByName(headers.where("facts IS NOT NULL")), ["file_name"], schema)
+
+
 def _header_fault(header: Column, schema: Mapping[str, str]) -> Column:
     return F.when(header.isNull(), "empty").when(csv_text.fields(header) != F.lit(list(schema)), "bad_header")
 

@@ -1,5 +1,7 @@
 """Whole files of a folder as rows."""
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +22,24 @@ def file_sizes(spark: SparkSession, path: str, extension: str) -> dict[str, int]
     return {entry.base_name: entry.size for entry in visible if entry.extension.lower() == extension}
 
 
-def read_files(spark: SparkSession, path: str, extension: str, max_bytes: int | None = None) -> DataFrame:
-    """The ``file_name`` and ``content`` of the `file_sizes` files; with ``max_bytes``, of those no larger.
+def read_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """The ``file_name`` and ``content`` of the files that `file_sizes` lists."""
+    return read_listed(spark, path, extension, file_sizes(spark, path, extension))
+
+
+def read_listed(spark: SparkSession, path: str, extension: str, sizes: Mapping[str, int]) -> DataFrame:
+    """`read_files` of the files that are no larger than the largest in ``sizes``.
 
     Spark's scan passes over files of zero bytes. They are added, so that jobs can report them. It
     would also start a task for every few small files, so its tasks are merged.
     """
-    empty = [name for name, size in file_sizes(spark, path, extension).items() if size == 0]
     any_case = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", any_case).load(literal_path(path))
-    if max_bytes is not None:
-        files = files.where(F.col("length") <= max_bytes)
-    named = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content").coalesce(task_slots(spark))
-    if empty:
+    named = (
+        spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=any_case)
+        .where(F.col("length") <= max(sizes.values(), default=0))
+        .select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+        .coalesce(task_slots(spark))
+    )
+    if empty := [name for name, size in sizes.items() if size == 0]:
         return named.union(spark.createDataFrame(pa.table({"file_name": empty, "content": [b""] * len(empty)})))
     return named

@@ -15,17 +15,19 @@ _ENVELOPE = "bodies array<struct<csv: variant, charts: variant>>, complete boole
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def load_requests(log: DataFrame, route: str | None = None) -> TableSet:
-    """Each distinct request, of one route or of all, as a table with ``status``, ``received_at`` and ``charts``."""
-    if route is not None:
-        log = log.where(F.col("route") == route)
+def distinct_requests(log: DataFrame, route: str | None = None) -> DataFrame:
+    """Each request of one route, or of all, once. Copies are already dropped before the shuffle."""
+    return (log if route is None else log.where(F.col("route") == route)).dropDuplicates(["request_id"])
+
+
+def load_requests(requests: DataFrame) -> TableSet:
+    """Each of the `distinct_requests` as a table with ``status``, ``received_at`` and ``charts``."""
     body = F.col("body")
     # Spark ignores whatever follows a JSON value, so the body is parsed inside an envelope that must close.
     enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
     is_one_value = "envelope.corrupt IS NULL AND envelope.complete AND size(envelope.bodies) = 1"
     read = (
-        log.dropDuplicates(["request_id"])
-        .withColumn("envelope", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+        requests.withColumn("envelope", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
         .withColumn("body", F.expr(f"if({is_one_value}, envelope.bodies[0], NULL)"))
         .withColumns({"text": strip(_text(body["csv"])), "charts": F.transform(_entries(body["charts"]), _spec)})
     )
@@ -42,15 +44,15 @@ def load_requests(log: DataFrame, route: str | None = None) -> TableSet:
 
 def payload_cells(requests: TableSet) -> DataFrame:
     """One row per record and header position, the header being row 0; one row with an ``error`` per bad request."""
-    readable = requests.tables.where(F.col("status") == OK)
-    headers = readable.selectExpr("table_id", "0L AS row_no", "headings AS cells")
-    records = requests.rows_with(readable.selectExpr("table_id", "size(headings) AS width"))
+    is_ok = F.col("status") == OK
+    widths = requests.tables.where(is_ok).selectExpr("table_id", "size(headings) AS width")
     cells = (
-        headers.union(records.select("table_id", "row_no", fitted_cells("width")))
-        .selectExpr("table_id", "row_no", "posexplode_outer(cells)")
+        TableSet(widths, requests.with_header_rows())
+        .rows_with(widths)
+        .select("table_id", "row_no", F.posexplode_outer(fitted_cells("width")))
         .selectExpr("table_id", "row_no", "pos + 1 AS col_pos", "nullif(col, '') AS cell", "string(NULL) AS error")
     )
-    return cells.union(requests.tables.where(F.col("status") != OK).selectExpr("table_id", "0L", "0", "NULL", "status"))
+    return cells.union(requests.tables.where(~is_ok).selectExpr("table_id", "0L", "0", "NULL", "status"))
 
 
 def _text(value: Column) -> Column:

@@ -4,7 +4,7 @@ A workbook is one compressed stream and cannot be split, but the format caps a w
 1,048,576 rows, so no task has more than that of any one table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -87,32 +87,35 @@ def _read_workbooks(n_aspects: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for table_id, content in zip(batch["table_id"], batch["content"]):
             try:
-                blocks = batched(_table_rows(content.as_py()), BLOCK_ROWS)
-                yield from [_to_batch(table_id, block, n_aspects) for block in blocks]
+                blocks = batched(_table_rows(content.as_py(), n_aspects), BLOCK_ROWS)
+                yield from [_to_batch(table_id, block) for block in blocks]
             except xlsx.DAMAGE:
-                yield _to_batch(table_id, [(0, None, [])], n_aspects)
+                yield _to_batch(table_id, [_row(0, [], n_aspects)])
 
 
-def _table_rows(content: bytes) -> Iterator[tuple[int, int | None, list[xlsx.Cell]]]:
+def _table_rows(content: bytes, n_aspects: int) -> Iterator[tuple]:
     header, width, n_rows = [], 0, 0
     for sheet_row, cells in xlsx.FirstSheet(content):
         width = max(width, len(cells))
         if sheet_row == 1:
             header = cells
             continue
-        yield from ((empty_row, None, []) for empty_row in range(n_rows + 1, sheet_row - 1))
+        for empty_row in range(n_rows + 1, sheet_row - 1):
+            yield _row(empty_row, [], n_aspects)
         n_rows = sheet_row - 1
-        yield n_rows, None, cells
-    yield 0, n_rows, header + [xlsx.EMPTY] * (width - len(header))
+        yield _row(n_rows, cells, n_aspects)
+    yield _row(0, header + [xlsx.EMPTY] * (width - len(header)), n_aspects, n_rows)
 
 
-def _to_batch(table_id: pa.Scalar, rows: list[tuple], n_aspects: int) -> pa.RecordBatch:
-    row_nos, sizes, cells = zip(*rows)
-    columns = {
+def _row(row_no: int, cells: list[xlsx.Cell], n_aspects: int, n_rows: int | None = None) -> tuple:
+    return row_no, n_rows, *([cell[no] for cell in cells] for no in range(n_aspects))
+
+
+def _to_batch(table_id: pa.Scalar, rows: Sequence[tuple]) -> pa.RecordBatch:
+    row_nos, sizes, *aspects = zip(*rows)
+    return pa.record_batch({
         "table_id": pa.repeat(table_id, len(rows)),
         "row_no": pa.array(row_nos, pa.int64()),
         "n_rows": pa.array(sizes, pa.int64()),
-    }
-    for no, name in enumerate(ASPECTS[:n_aspects]):
-        columns[name] = pa.array([[cell[no] for cell in row] for row in cells], pa.list_(pa.string()))
-    return pa.record_batch(columns)
+        **{name: pa.array(lists, pa.list_(pa.string())) for name, lists in zip(ASPECTS, aspects)},
+    })

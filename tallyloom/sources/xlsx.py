@@ -29,6 +29,7 @@ BUILT_IN_FORMATS = {
     39: "#,##0.00;(#,##0.00)", 40: "#,##0.00;[Red](#,##0.00)", 45: "mm:ss", 47: "mm:ss", 48: "##0.0E+0",
 } | dict.fromkeys([*range(27, 37), *range(50, 59)], "m/d/yy")
 
+_PIECE_BYTES = 1 << 14
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
@@ -59,15 +60,27 @@ class FirstSheet:
         self._formats = self._number_formats(self._tree(parts["styles"])) if "styles" in parts else {}
 
     def __iter__(self) -> Iterator[tuple[int, list[Cell]]]:
-        row_no, row_tag = 0, f"{self._ns}row"
-        for _, element in ElementTree.iterparse(self._archive.open(self._path)):
-            if element.tag == row_tag:
-                previous, row_no = row_no, int(element.get("r", row_no + 1))
-                if not previous < row_no <= MAX_ROWS:
-                    raise ValueError(f"Row {row_no} is out of place.")
-                if cells := self._cells(element):
-                    yield row_no, cells
-                element.clear()
+        row_no = 0
+        for element in self._row_elements():
+            previous, row_no = row_no, int(element.get("r", row_no + 1))
+            if not previous < row_no <= MAX_ROWS:
+                raise ValueError(f"Row {row_no} is out of place.")
+            if cells := self._cells(element):
+                yield row_no, cells
+
+    def _row_elements(self) -> Iterator[Element]:
+        """Parse the worksheet piece by piece, taking finished rows out of the growing tree."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+        with self._archive.open(self._path) as part:
+            while piece := part.read(_PIECE_BYTES):
+                parser.feed(piece)
+                for rows in document.iterfind(f"*/{self._ns}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.iterfind(f"*/{self._ns}sheetData/*")
 
     def _cells(self, row: Element) -> list[Cell]:
         """The row up to its last value, with gaps filled."""

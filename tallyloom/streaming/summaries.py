@@ -10,9 +10,10 @@ from tallyloom.operators import lenient
 from tallyloom.operators.charts import ChartList
 from tallyloom.operators.estimates import unique_counts
 from tallyloom.operators.profile import numeric_stats
-from tallyloom.operators.table_sets import as_rows, heading_rows, single_heading_row
+from tallyloom.operators.table_sets import as_rows, heading_rows, single_table
 from tallyloom.sinks.store import Store
 from tallyloom.specs import ChartSpec
+from tallyloom.staging import stage
 from tallyloom.streaming.runner import run_stream
 
 
@@ -41,9 +42,8 @@ def refresh_profile(rows: DataFrame, order: str, folder: str, every: str | None
     """
 
     def finish(tallies: DataFrame) -> DataFrame:
-        table = tallies.sparkSession.range(1).select(*single_heading_row(rows, order))
         figures = (f"if(kind = 'numeric', {name}, NULL) AS {name}" for name in lenient.STATISTICS)
-        columns = lenient.finish_profile(heading_rows(table), tallies)
+        columns = lenient.finish_profile(heading_rows(single_table(rows, order)), stage(tallies))
         return columns.selectExpr("col_pos", "column_name", "kind", "n_rows", "n_filled", "first_bad_row", *figures)
 
     return _republish(lenient.tally_cells(as_rows(rows, order)), "profile", folder, every, finish)

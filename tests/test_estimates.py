@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import estimates
@@ -16,6 +17,8 @@ from tests.compare import assert_rows, rows_of, table
 from tests.plain import grouped, read, sheets
 from tests.plain.ledger import known
 
+pytestmark = pytest.mark.tables("sf0.1", "built-odd")
+
 
 def is_close(estimate, values):
     exact = len(set(values) - {None})

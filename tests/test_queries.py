@@ -45,6 +45,7 @@ def assert_scalable(result):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+@pytest.mark.tables("sf0.001", "built-odd+split")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, data_dir, name):
     result, expected = QUERIES[name](spark, data_dir), run_sql(queries.equivalent_sql(QUERIES[name]), data_dir)
@@ -53,6 +54,7 @@ def test_matches_sql(spark, data_dir, name):
     assert_rows(result, arrow_rows(expected), rounded_columns(name, data_dir))
 
 
+@pytest.mark.tables("built-odd+split")
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_matches_brute_force(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)

@@ -19,11 +19,6 @@ from tests.plain import files as plain_files
 from tests.plain import read, sheets
 
 
-@pytest.fixture
-def odd_dir(built_dirs):
-    return built_dirs["built-odd"]
-
-
 @pytest.fixture
 def definitions(spark, odd_dir):
     return read_table(spark, odd_dir, "report_configs")

@@ -20,11 +20,6 @@ from tests.compare import assert_rows, rows_of
 from tests.plain import deliveries, grouped, ledger, read, requests, sheets
 
 
-@pytest.fixture
-def odd_dir(built_dirs):
-    return built_dirs["built-odd"]
-
-
 @pytest.fixture
 def with_stops(spark, odd_dir, tmp_path, monkeypatch):
     """Feed a table to a job in two files. The job dies before its first commit, and then just after it."""
