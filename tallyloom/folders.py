@@ -17,7 +17,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """Where an existing path really lies, behind any mount point."""
+        return self._files.resolvePath(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -20,13 +20,21 @@ PERIOD_BOUNDS = ("period.start AS period_start", "period.end AS period_end")
 
 def period_figures(frame: DataFrame, time: str, measures: Sequence[str], cadence: Cadence) -> DataFrame:
     """Each measure's figures per period, and the ``cum_`` figures a report run at the period's end would print."""
+    return with_cumulative(period_aggregates(frame, time, measures, cadence))
+
+
+def period_aggregates(frame: DataFrame, time: str, measures: Sequence[str], cadence: Cadence) -> DataFrame:
+    """The part of `period_figures` that reads the rows. Also runs on a stream."""
     per_measure = [F.struct(F.lit(name).alias("measure"), *figures(column(name).cast("double"))) for name in measures]
-    periods = (
+    return (
         nan_to_null(frame)
         .groupBy(cadence.period(column(time)).alias("period"))
         .agg(row_count(), F.array(*per_measure).alias("figures"))
         .selectExpr(*PERIOD_BOUNDS, "n_rows", "inline(figures)")
     )
+
+
+def with_cumulative(periods: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("measure").orderBy("period_start").rowsBetween(Window.unboundedPreceding, 0)
     cum_values, cum_total = F.sum("n_values").over(so_far), F.sum("total").over(so_far)
     return periods.select(

@@ -104,7 +104,8 @@ def cell_at(col_pos: str) -> Column:
 
 def fitted_cells(width: str) -> Column:
     """The row's cells, cut or padded with nulls to the table's width."""
-    return F.expr(f"slice(concat(cells, array_repeat(string(NULL), {width} - size(cells))), 1, {width})")
+    padded = f"concat(cells, array_repeat(string(NULL), {width} - size(cells)))"
+    return F.expr(f"if(size(cells) = {width}, cells, slice({padded}, 1, {width}))")
 
 
 def heading_pos(name: Column) -> Column:

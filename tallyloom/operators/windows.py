@@ -68,7 +68,7 @@ def over_groups(frame: DataFrame, within: Sequence[str], order: Sequence[str], /
         return frame.withColumns(_windowed(folds, within, order))
     group = F.struct(*within) if within else F.lit(0)
     key = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    cuts, n_cuts = _cut_points(frame.select(key.alias("key")), min_ranges=1 if within else 2)
+    cuts, n_cuts = _cut_points(frame.select(key.alias("key")), is_one_group=not within)
     if n_cuts == 0:
         return frame.withColumns(_windowed(folds, within, order))
 
@@ -102,20 +102,19 @@ def _windowed(folds: dict[str, Fold], partition: Sequence[str], order: Sequence[
     return {name: fold.aggregate(fold.value).over(so_far if fold.running else whole) for name, fold in folds.items()}
 
 
-def _cut_points(keys: DataFrame, min_ranges: int) -> tuple[Column | None, int]:
+def _cut_points(keys: DataFrame, is_one_group: bool) -> tuple[Column | None, int]:
     """Sorted keys at which to cut large groups, and how many there are.
 
-    The sample's size follows from the number of task slots, not from the data. Groups smaller
-    than half a range are never cut.
+    The sample's size follows from the number of task slots, not from the data. A whole table is
+    always cut; a group of it only if it fills at least half a range.
     """
     n_rows = keys.count()
-    max_ranges = RANGES_PER_SLOT * task_slots(keys.sparkSession)
-    n_ranges = max(min_ranges, min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), max_ranges))
-    if n_ranges == 1 or n_rows == 0:
+    n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), RANGES_PER_SLOT * task_slots(keys.sparkSession))
+    if n_ranges == 0 or (n_ranges == 1 and not is_one_group):
         return None, 0
 
     sample = keys.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
-    inside_large_group = f"key.group = get(sample, i - {SAMPLES_PER_RANGE // 2}).group"
+    inside_large_group = "true" if is_one_group else f"key.group = get(sample, i - {SAMPLES_PER_RANGE // 2}).group"
     chosen = sample.selectExpr("sort_array(collect_list(key)) AS sample").selectExpr(
         f"filter(sample, (key, i) -> i % {SAMPLES_PER_RANGE} = 0 AND {inside_large_group}) AS cuts"
     )

@@ -74,7 +74,7 @@ def publish_report(
         store.withdraw("Charts")
     heading = {"n_rows": F.lit(n_rows).cast("long"), "charts_ok": F.lit(charts_ok), "output_name": F.lit(output_name)}
     statistics = matrix_cells(summary.where("kind = 'numeric'"))
-    store.write({"Summary": summary.withColumns(heading), "Statistics": statistics})
+    store.write({"Summary": summary.orderBy("col_pos").withColumns(heading), "Statistics": statistics})
 
     manifest = _manifest(store, control=next(iter(numeric_columns(data)), None))
     store.write({"Manifest": manifest.withColumn("output_name", F.lit(output_name))})

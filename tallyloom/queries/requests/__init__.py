@@ -13,19 +13,19 @@ from tallyloom.staging import stage
 
 def parse_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every request's payload, or one error row for a bad request."""
-    return keyed_as("request_id", payload_cells(_payloads(spark, data_dir)))
+    return keyed_as("request_id", payload_cells(distinct_requests(_log(spark, data_dir))))
 
 
 def request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every numeric column of every analysis request, exact and as reported."""
-    numeric = strict.profile(_payloads(spark, data_dir, "analyze")).where("is_numeric")
+    numeric = strict.profile(_analyses(spark, data_dir)).where("is_numeric")
     stats = keyed_as("request_id", numeric, "col_pos", "column_name", "n_values", *profile.STATISTICS)
     return profile.with_rounded(stats)
 
 
 def request_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped chart data that each analysis request asks of its payload. A bad spec gives an error row."""
-    payloads = _payloads(spark, data_dir, "analyze")
+    payloads = _analyses(spark, data_dir)
     charts = requests.request_charts(payloads, stage(strict.described(payloads)))
     return keyed_as("request_id", charts.points_and_errors().drop("kind", "title"))
 
@@ -45,5 +45,5 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_requests")
 
 
-def _payloads(spark: SparkSession, data_dir: str, route: str | None = None) -> TableSet:
-    return load_requests(distinct_requests(_log(spark, data_dir), route))
+def _analyses(spark: SparkSession, data_dir: str) -> TableSet:
+    return load_requests(distinct_requests(_log(spark, data_dir), "analyze"))

@@ -22,16 +22,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("tallyloom").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(_SHUFFLE_WIDTH, task_slots(spark))
+    return spark
 
 
 def task_slots(spark: SparkSession) -> int:
     """How many tasks to spread work over: the cores, or the configured shuffle width if larger."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    configured = spark.conf.get(_SHUFFLE_WIDTH, None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
@@ -44,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
@@ -65,3 +70,7 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
 def ship_package() -> None:
     """Send this package's code along with the tasks that use it, so that executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import csv_text
 from tallyloom.functions.cells import filled
-from tallyloom.operators.table_sets import BLOCK_ROWS, OK, TableSet
+from tallyloom.operators.table_sets import BLOCK_ROWS, OK, TableSet, fitted_cells
 from tallyloom.session import task_slots
 from tallyloom.staging import stage
 
@@ -39,7 +39,7 @@ def spread_records(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame, malformed: str) -> DataFrame:
-    """Parse ``table_id``, ``text`` and ``status`` into the rows that `staged_set` takes.
+    """Parse ``table_id``, ``text`` and ``status`` into ``row_no``, ``cells`` and, on row 0, ``facts``.
 
     A document whose ``status`` is already set is not read. The others become ``ok`` or get the
     status ``malformed``. Commas separate fields unless a ``delimiter`` column names one of the
@@ -57,9 +57,10 @@ def parse_documents(documents: DataFrame, malformed: str) -> DataFrame:
         .withColumn("status", F.coalesce("status", verdict))
         .withColumns({name: F.when(is_ok, F.col(name)) for name in ("records", "headings")})
         .withColumn("facts", F.struct("status", "headings", F.expr("array_size(records) - 1L AS n_rows"), *extras))
+        .withColumn("width", F.array_size("headings"))
     )
-    cells = in_dialect(csv_text.fields, F.col("record"))
-    return spread_records(judged, keys).select("table_id", "row_no", cells.alias("cells"), "facts")
+    rows = spread_records(judged, [*keys, "width"]).withColumn("cells", in_dialect(csv_text.fields, F.col("record")))
+    return rows.select("table_id", "row_no", fitted_cells("width").alias("cells"), "facts")
 
 
 def staged_set(parsed: DataFrame) -> TableSet:

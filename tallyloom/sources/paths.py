@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.folders import Folder
 from tallyloom.functions import csv_text
-from tallyloom.functions.columns import quoted
+from tallyloom.functions.columns import column, quoted
 from tallyloom.operators import strict
+from tallyloom.operators.table_sets import keyed_as
 from tallyloom.sources.csv_files import read_records
 from tallyloom.sources.files import file_sizes, read_files
 from tallyloom.sources.workbooks import sheet_rows
@@ -28,28 +29,39 @@ class UnreadableSourceError(ValueError):
 
 
 def load_table(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """`load_text_table` with missing values as nulls and a type inferred for each column."""
-    table = load_text_table(spark, path, separator)
-    return table if table.isEmpty() else strict.typed(table, SOURCE_ROW)
+    """`load_text_table` with missing values as nulls and a type inferred for each column.
+
+    Dates in CSV stay text. A workbook's column of date cells becomes ``timestamp_ntz``.
+    """
+    rows = stage(_rows(spark, path, separator))
+    table = _text_table(rows, path)
+    if table.isEmpty():
+        return table
+    dates = [table.columns[col_pos] for col_pos in _date_positions(rows)] if "kinds" in rows.columns else []
+    return strict.typed(table, SOURCE_ROW).withColumns({name: column(name).cast("timestamp_ntz") for name in dates})
 
 
 def load_text_table(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """The source's cells as text, with `SOURCE_ROW` for their order. The extension, in any case, picks the reader."""
+    return _text_table(stage(_rows(spark, path, separator)), path)
+
+
+def _rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """``file_name``, ``row_no``, ``cells`` and ``is_sound`` of every row, the header being row 0."""
     source, extension = Folder(spark, path), PurePosixPath(path).suffix.lower()
     if not source.exists():
         raise FileNotFoundError(f"No such source: {path}")
     if source.is_folder() or extension == ".csv":
-        rows = _csv_rows(spark, path, separator)
-    elif extension == ".xlsx":
-        workbook = sheet_rows(read_files(spark, path, "xlsx").withColumnRenamed("file_name", "table_id"))
-        is_sound = "row_no > 0 OR n_rows IS NOT NULL AS is_sound"
-        rows = workbook.selectExpr("table_id AS file_name", "row_no", "cells", is_sound)
-    else:
-        raise UnsupportedFormatError(f"Expected a .csv or .xlsx file, not {path}")
-
-    rows = stage(rows)
+        return _csv_rows(spark, path, separator)
+    if extension == ".xlsx":
+        workbook = sheet_rows(read_files(spark, path, "xlsx").withColumnRenamed("file_name", "table_id"), n_aspects=2)
+        return keyed_as("file_name", workbook).withColumn("is_sound", F.expr("row_no > 0 OR n_rows IS NOT NULL"))
+    raise UnsupportedFormatError(f"Expected a .csv or .xlsx file, not {path}")
+
+
+def _text_table(rows: DataFrame, path: str) -> DataFrame:
     headers = [row.cells for row in rows.where("row_no = 0").select("cells").distinct().take(2)]
-    if len(headers) != 1 or headers[0] is None:
+    if len(headers) != 1:
         raise UnreadableSourceError(f"Expected exactly one header in {path}")
     if fault := rows.where(f"NOT is_sound OR size(cells) > {len(headers[0])}").select("file_name", "row_no").first():
         raise UnreadableSourceError(f"{fault.file_name} is damaged or wider than its header near row {fault.row_no}.")
@@ -57,6 +69,12 @@ def load_text_table(spark: SparkSession, path: str, separator: str = ",") -> Dat
     return rows.where("row_no > 0").selectExpr(f"struct(file_name, row_no) AS {SOURCE_ROW}", *columns)
 
 
+def _date_positions(rows: DataFrame) -> list[int]:
+    kinds = rows.where("row_no > 0").selectExpr("posexplode(kinds) AS (col_no, kind)").where("kind != 'error'")
+    per_column = kinds.groupBy("col_no").agg(F.expr("every(kind = 'date') AS holds_dates"))
+    return [row.col_no + 1 for row in per_column.where("holds_dates").collect()]
+
+
 def _csv_rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
     names = list(file_sizes(spark, path, "csv"))
     if not names:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.cells import strip
-from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, fitted_cells
+from tallyloom.operators.table_sets import NO_DATA, OK, TableSet
 from tallyloom.sources.csv_documents import parse_documents, staged_set
 from tallyloom.specs import SPEC_FIELDS
 
@@ -22,6 +22,18 @@ def distinct_requests(log: DataFrame, route: str | None = None) -> DataFrame:
 
 def load_requests(requests: DataFrame) -> TableSet:
     """Each of the `distinct_requests` as a table with ``status``, ``received_at`` and ``charts``."""
+    return staged_set(_parsed(requests))
+
+
+def payload_cells(requests: DataFrame) -> DataFrame:
+    """One row per record and header position, the header being row 0; one row with an ``error`` per bad request."""
+    rows = _parsed(requests).withColumn("error", F.nullif(F.col("facts.status"), F.lit(OK)))
+    return rows.selectExpr("table_id", "row_no", "error", "posexplode_outer(cells)").selectExpr(
+        "table_id", "row_no", "coalesce(pos + 1, 0) AS col_pos", "nullif(col, '') AS cell", "error"
+    )
+
+
+def _parsed(requests: DataFrame) -> DataFrame:
     body = F.col("body")
     # Spark ignores whatever follows a JSON value, so the body is parsed inside an envelope that must close.
     enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
@@ -39,20 +51,7 @@ def load_requests(requests: DataFrame) -> TableSet:
         "received_at",
         "charts",
     )
-    return staged_set(parse_documents(documents, malformed=BAD_CSV))
-
-
-def payload_cells(requests: TableSet) -> DataFrame:
-    """One row per record and header position, the header being row 0; one row with an ``error`` per bad request."""
-    is_ok = F.col("status") == OK
-    widths = requests.tables.where(is_ok).selectExpr("table_id", "size(headings) AS width")
-    cells = (
-        TableSet(widths, requests.with_header_rows())
-        .rows_with(widths)
-        .select("table_id", "row_no", F.posexplode_outer(fitted_cells("width")))
-        .selectExpr("table_id", "row_no", "pos + 1 AS col_pos", "nullif(col, '') AS cell", "string(NULL) AS error")
-    )
-    return cells.union(requests.tables.where(~is_ok).selectExpr("table_id", "0L", "0", "NULL", "status"))
+    return parse_documents(documents, malformed=BAD_CSV)
 
 
 def _text(value: Column) -> Column:

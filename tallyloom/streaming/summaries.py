@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import column
 from tallyloom.operators import lenient
 from tallyloom.operators.charts import ChartList
 from tallyloom.operators.estimates import unique_counts
+from tallyloom.operators.periods import period_aggregates, with_cumulative
 from tallyloom.operators.profile import numeric_stats
 from tallyloom.operators.table_sets import as_rows, heading_rows, single_table
 from tallyloom.sinks.store import Store
@@ -24,6 +26,13 @@ def refresh_statistics(
     return _republish(numeric_stats(rows, measures, as_of=F.max(column(arrival))), "statistics", folder, every)
 
 
+def refresh_periods(
+    rows: DataFrame, time: str, measures: Sequence[str], cadence: Cadence, folder: str, every: str | None = None
+) -> Store:
+    """Keep the daily, weekly or N-hour ``periods`` current, however late a row is. The state is one row per period."""
+    return _republish(period_aggregates(rows, time, measures, cadence), "periods", folder, every, with_cumulative)
+
+
 def refresh_unique_counts(rows: DataFrame, names: Sequence[str], folder: str, every: str | None = None) -> Store:
     """Keep estimated ``unique_counts`` current. The state is one fixed-size sketch per column."""
     return _republish(unique_counts(rows, names), "unique_counts", folder, every)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyloom.functions.cadence import Cadence
 from tallyloom.operators.charts import ChartList
+from tallyloom.operators.periods import period_figures
 from tallyloom.operators.profile import numeric_stats
 from tallyloom.plans.periodic import PeriodTotals
 from tallyloom.queries.common import LEDGER_CHARTS, MEASURES
@@ -58,6 +59,12 @@ def test_statistics(spark, odd_dir, with_stops):
     assert_rows(streamed, [(*row, latest) for row in rows_of(at_once)])
 
 
+def test_periods(spark, odd_dir, with_stops):
+    weekly = "booked_at", ["revenue", "units"], Cadence.weekly()
+    store = with_stops("ledger", lambda rows, out: summaries.refresh_periods(rows, *weekly, out))
+    assert_rows(store.read("periods"), rows_of(period_figures(read_table(spark, odd_dir, "ledger"), *weekly)))
+
+
 def test_charts(spark, odd_dir, with_stops):
     store = with_stops("ledger", lambda rows, out: summaries.refresh_charts(rows, LEDGER_CHARTS, out))
     at_once = ChartList(read_table(spark, odd_dir, "ledger"), LEDGER_CHARTS)
