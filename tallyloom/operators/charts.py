@@ -109,7 +109,7 @@ class ChartList:
         sums = stage(self.sums())
         slices = [F.when(F.col("key_no") == key_no, F.col(measure)) for key_no, measure in self._pies]
         wholes = sums.agg(_doubles([whole_of(value) for value in slices]).alias("wholes"))
-        return Charts(self._judged(wholes), self.points(sums).where("kind != 'pie' OR pct IS NOT NULL"))
+        return Charts(self._outcomes_given(wholes), self.points(sums).where("kind != 'pie' OR pct IS NOT NULL"))
 
     def ungrouped(self, order: str) -> Charts:
         """One point per measure and row, in source order. Repeated and null labels stay separate points."""
@@ -119,7 +119,8 @@ class ChartList:
         wholes = stage(rows.agg(_doubles([whole_of(measure) for _, measure in self._pies]).alias("wholes")))
         ranked = over_groups(rows, [], ["_order"], pos=position())
         points = self._spread(ranked, constant(self._series, _SERIES_TYPE), wholes.scalar())
-        return Charts(self._judged(wholes), points.where("kind != 'pie' OR whole IS NOT NULL").select(*POINT_COLUMNS))
+        drawn = points.where("kind != 'pie' OR whole IS NOT NULL")
+        return Charts(self._outcomes_given(wholes), drawn.select(*POINT_COLUMNS))
 
     def _add_series(self, chart: dict, key_no: int, names: Sequence[str], all_measures: Sequence[str]) -> None:
         for series_pos, name in enumerate(names, 1):
@@ -139,7 +140,7 @@ class ChartList:
         })
         return points.withColumn("pct", share(F.col("value"), F.col("whole")))
 
-    def _judged(self, wholes: DataFrame) -> DataFrame:
+    def _outcomes_given(self, wholes: DataFrame) -> DataFrame:
         """The outcomes, given one row that holds the ``wholes`` of the pies."""
         charts = wholes.select("wholes", F.inline(constant(self._outcomes, _OUTCOMES_TYPE)))
         error = f"if(pie_no IS NOT NULL AND wholes[pie_no] IS NULL, '{BAD_PIE}', error) AS error"
@@ -147,7 +148,8 @@ class ChartList:
 
     def _only_failures(self) -> Charts:
         one_row = self._rows.sparkSession.range(1)
-        return Charts(self._judged(one_row.select(_doubles([]).alias("wholes"))), _no_rows(one_row, POINT_COLUMNS))
+        no_wholes = one_row.select(_doubles([]).alias("wholes"))
+        return Charts(self._outcomes_given(no_wholes), _no_rows(one_row, POINT_COLUMNS))
 
 
 def _doubles(values: list[Column]) -> Column:

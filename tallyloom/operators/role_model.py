@@ -15,7 +15,7 @@ from tallyloom.operators import lenient
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import first_rows
 
-# How many observations the fallback rate is worth, and the chance given to a default that nobody has judged.
+# How many observations the fallback rate is worth, and the chance given to a default before any pick.
 PRIOR_WEIGHT = 2.0
 DEFAULT_CONFIDENCE = 0.5
 
@@ -69,11 +69,11 @@ def suggest(model: DataFrame, offered: DataFrame) -> DataFrame:
 def accuracy(suggestions: DataFrame, offered: DataFrame, picks: DataFrame) -> DataFrame:
     """Per selector, the share of picks whose heading the model matches, beside that of the defaults."""
     one_choice = ["table_id", "selector"]
-    judged = labelled(offered, picks).groupBy(*one_choice).agg(
+    names = labelled(offered, picks).groupBy(*one_choice).agg(
         F.expr("max(column_name) FILTER (WHERE is_picked) AS picked_name"),
         F.expr("max(column_name) FILTER (WHERE is_default) AS default_name"),
     )
-    return judged.join(suggestions, one_choice).groupBy("selector").agg(
+    return names.join(suggestions, one_choice).groupBy("selector").agg(
         F.count("*").alias("n_picks"),
         F.expr("avg(int(column_name <=> picked_name)) AS model_share"),
         F.expr("avg(int(default_name <=> picked_name)) AS default_share"),

@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.aggregates import total
+from tallyloom.functions.aggregates import row_count, total
 from tallyloom.functions.columns import column, nan_to_null, numeric_columns
 from tallyloom.functions.labels import run_name
 from tallyloom.operators.charts import ChartList
@@ -93,7 +93,7 @@ def _manifest(store: Store, control: str | None) -> DataFrame:
         nan_to_null(store.read(sheet)).agg(
             F.lit(pos).alias("sheet_pos"),
             F.lit(sheet).alias("sheet"),
-            F.count("*").alias("n_rows"),
+            row_count(),
             total(amount.cast("double")).alias("control_total"),
         )
         for pos, (sheet, amount) in enumerate(amounts.items(), 1)

@@ -18,6 +18,7 @@ from tallyloom.staging import stage
 # A document longer than this is stored in several parts, to be concatenated.
 PART_CHARACTERS = 32_000_000
 
+# Fragments are joined in this order. Brackets open at position 0 of their level and close at `_LAST`.
 _ORDER = ["chart_pos", "series_pos", "pos"]
 _LAST = 2**31 - 1
 
@@ -63,6 +64,6 @@ def _listed(item: Column, is_first: str) -> Column:
 
 
 def _enclosing(frame: DataFrame, opens_at: str, opening: Column, closes_at: str, closing: str) -> DataFrame:
-    """Two fragments per row, placed before and after everything that belongs inside them."""
+    """Two fragments per row, each placed at a SQL pair of chart and series position."""
     pair = f"stack(2, {opens_at}, 0L, opening, {closes_at}, 0L, {closing}) AS ({', '.join(_ORDER)}, text)"
     return frame.withColumn("opening", opening).selectExpr("table_id", pair)

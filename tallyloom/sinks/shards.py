@@ -112,7 +112,7 @@ def _with_position(scan: DataFrame) -> DataFrame:
     pieces = rows.groupBy("_piece").agg(row_count(), F.max("_id").alias("last_id"))
     placed = over_result(pieces, ["_piece"], last_pos=running_sum("n_rows"))
     shifted = lookup_join(rows, placed.selectExpr("_piece", "last_pos - last_id AS _shift"), ["_piece"], F.col("_id"))
-    return shifted.withColumn("pos", F.col("_id") + F.col("_shift")).drop("_piece", "_id", "_shift")
+    return shifted.selectExpr("*", "_id + _shift AS pos").drop("_piece", "_id", "_shift")
 
 
 def _read_workbook_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -50,7 +50,7 @@ def parse_documents(documents: DataFrame, malformed: str) -> DataFrame:
     in_dialect = _by_delimiter if "delimiter" in keys else lambda function, *arguments: function(*arguments)
     text, is_ok = F.col("text"), F.col("status") == OK
     verdict = F.when(in_dialect(csv_text.is_well_formed, text, F.array_size("headings")), OK).otherwise(malformed)
-    judged = (
+    checked = (
         documents.withColumn("text", F.when(F.col("status").isNull(), csv_text.without_bom(text)))
         .withColumn("records", in_dialect(csv_text.records, text))
         .withColumn("headings", F.transform(in_dialect(csv_text.fields, F.get("records", 0)), filled))
@@ -59,7 +59,7 @@ def parse_documents(documents: DataFrame, malformed: str) -> DataFrame:
         .withColumn("facts", F.struct("status", "headings", F.expr("array_size(records) - 1L AS n_rows"), *extras))
         .withColumn("width", F.array_size("headings"))
     )
-    rows = spread_records(judged, [*keys, "width"]).withColumn("cells", in_dialect(csv_text.fields, F.col("record")))
+    rows = spread_records(checked, [*keys, "width"]).withColumn("cells", in_dialect(csv_text.fields, F.col("record")))
     return rows.select("table_id", "row_no", fitted_cells("width").alias("cells"), "facts")
 
 

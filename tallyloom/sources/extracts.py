@@ -28,6 +28,10 @@ SALES_EXTRACT = {
 # Files up to this size are read in one piece, which needs no numbering across tasks.
 MAX_WHOLE_FILE_BYTES = 64 << 20
 
+# What a scan adds to each record. The underscore keeps them apart from the extract's own columns.
+STATUS = "_status"
+REJECTED_TEXT = "_rejected_text"
+
 _READERS = {"string": present, "double": decimal_value, "long": integer_value, "boolean": boolean_value}
 
 
@@ -42,11 +46,12 @@ def scan_extracts(spark: SparkSession, folder: str, schema: Mapping[str, str]) -
 
 
 def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
-    """One row per data record of each ``csv_text``: the ``keys``, ``record_no``, ``status`` and the typed columns.
+    """One row per data record of each ``csv_text``: the ``keys``, ``record_no``, `STATUS` and the typed columns.
 
-    A record that is ``too_long`` or has a ``bad_number`` keeps its text in ``rejected_text`` and
+    A record that is ``too_long`` or has a ``bad_number`` keeps its text in `REJECTED_TEXT` and
     has no values. A file that is ``empty`` or has a ``bad_header`` gives one such row, numbered 0.
     """
+    _check_schema(schema, keys)
     documents = (
         files.select(*keys, csv_text.records(csv_text.without_bom(F.col("csv_text"))).alias("records"))
         .withColumn("facts", _header_fault(F.get("records", 0), schema))
@@ -57,12 +62,13 @@ def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, s
 
 
 def accepted(records: DataFrame) -> DataFrame:
-    return records.where(F.col("status") == OK).drop("status", "rejected_text")
+    return records.where(F.col(STATUS) == OK).drop(STATUS, REJECTED_TEXT)
 
 
 def rejected(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The quarantine: where each rejected file or record came from, the ``reason``, and its text."""
-    return records.where(F.col("status") != OK).selectExpr(*keys, "record_no", "status AS reason", "rejected_text")
+    failed = records.where(F.col(STATUS) != OK)
+    return failed.selectExpr(*keys, "record_no", f"{STATUS} AS reason", f"{REJECTED_TEXT} AS text")
 
 
 def _scan_in_splits(spark: SparkSession, folder: str, names: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -75,6 +81,14 @@ def _scan_in_splits(spark: SparkSession, folder: str, names: Sequence[str], sche
     return _typed_records(data.unionByName(headers.where("facts IS NOT NULL")), ["file_name"], schema)
 
 
+def _check_schema(schema: Mapping[str, str], keys: Sequence[str]) -> None:
+    for name, kind in schema.items():
+        if kind not in _READERS:
+            raise ValueError(f"Expected the type of {name} to be one of {', '.join(_READERS)}, not {kind!r}.")
+        if name.lower() in (*keys, "record_no", STATUS, REJECTED_TEXT):
+            raise ValueError(f"The column name {name} is needed to say where a record came from.")
+
+
 def _header_fault(header: Column, schema: Mapping[str, str]) -> Column:
     return F.when(header.isNull(), "empty").when(csv_text.fields(header) != F.lit(list(schema)), "bad_header")
 
@@ -87,11 +101,11 @@ def _typed_records(records: DataFrame, keys: Sequence[str], schema: Mapping[str,
     for name, kind in schema.items():
         if kind != "string":
             status = status.when(F.col("values")[name].isNull() & present(cells[name]).isNotNull(), "bad_number")
-    judged = read.withColumn("status", status.otherwise(OK)).selectExpr(
+    checked = read.withColumn(STATUS, status.otherwise(OK)).selectExpr(
         *keys,
         "row_no AS record_no",
-        "status",
-        f"if(status = '{OK}', `values`, NULL) AS `values`",
-        f"if(status = '{OK}', NULL, record) AS rejected_text",
+        STATUS,
+        f"if({STATUS} = '{OK}', `values`, NULL) AS `values`",
+        f"if({STATUS} = '{OK}', NULL, record) AS {REJECTED_TEXT}",
     )
-    return judged.select(*keys, "record_no", "status", "values.*", "rejected_text")
+    return checked.select(*keys, "record_no", STATUS, "values.*", REJECTED_TEXT)

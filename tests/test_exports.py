@@ -86,7 +86,7 @@ def test_a_rerun_publishes_no_stale_shard(spark, tmp_path, file_format):
 
 
 def test_a_lone_column_keeps_its_null_rows(spark, tmp_path):
-    export_table(table(spark, "id int, n int", [(1, 5), (2, None), (3, 7)]), "id", tmp_path, keep_order=False)
+    export_table(table(spark, "id int, pos int", [(1, 5), (2, None), (3, 7)]), "id", tmp_path, keep_order=False)
     assert_rows(read_export(spark, tmp_path), [(5, 1), (None, 2), (7, 3)])
 
 

@@ -168,6 +168,15 @@ def test_every_request_gets_one_valid_response(spark, data_dir, tmp_path):
             assert [(point["series"], point["label"]) for point in chart.get("points", [])] == [p[2:4] for p in points]
 
 
+def test_columns_may_be_called_what_results_are_called(spark, tmp_path):
+    frame = table(spark, "id int, label string, value int, pos int, kind string", [(1, "a", 5, 9, "x")])
+    bar = ChartSpec("bar", "label", ("pos",))
+    bundle = reports.publish_report(frame, "id", "Names", [bar], RUN_TIME, tmp_path)
+    assert rows_of(bundle.read("Charts").select("pos", "kind", "label", "value")) == [(1, "bar", "a", 9)]
+    document = document_of(analyze_table(frame, "id", tmp_path / "analysis", [bar]).store)
+    assert document["preview"] == [{"label": "a", "value": 5, "pos": 9, "kind": "x"}]
+
+
 def test_one_branch_reads_alone(teams, tmp_path):
     bar = ChartSpec("bar", "active", ("net.amount",))
     store = publish_branch_reports(teams, "id", "team", ["net.amount"], [bar], tmp_path)

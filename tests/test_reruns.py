@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.__main__ import main
 from tallyloom.functions.cadence import Cadence
 from tallyloom.operators.periods import keyed_period_figures
 from tallyloom.plans import auto, catalog, configured, deliveries, outbox, periodic, scheduled
@@ -64,6 +65,16 @@ def test_catching_up_in_steps_records_each_firing_once(definitions, files, odd_d
     assert_rows(problems, zip(["unknown_mode", "bad_time", "bad_day", "bad_hours"]))
 
 
+def test_the_command_line_runs_and_catches_up_stored_definitions(spark, sample_dir, tmp_path, capsys):
+    def run(command, run_time):
+        main([command, sample_dir, "--run-time", run_time.isoformat(), "--output", str(tmp_path / command)])
+        return Store(spark, capsys.readouterr().out.strip())
+
+    assert_rows(run("run-all", RUN_TIME).read("RunLog"), plain_files.run_configured_reports(sample_dir))
+    assert "outbox" in Store(spark, tmp_path / "run-all" / "outbox")
+    assert_rows(run("catch-up", plain_files.UNTIL).read("history"), plain_files.scheduled_reports(sample_dir))
+
+
 def test_no_upload_is_reported_twice(files, odd_dir, tmp_path):
     auto.report_uploads(files.where("file_id < 1010"), tmp_path)
     store = auto.report_uploads(files, tmp_path)
