@@ -1,6 +1,8 @@
 """Profiles of one typed table. Every column of the given frame counts, so drop its order column first."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ STATISTICS = tuple(STAT_NAMES.values())
 # The rows of the printed statistics table, and the figure each one shows.
 MATRIX_ROWS = {"Sum": "total", "Mean": "mean", "Max": "maximum"}
 
+# Spark generates no whole-stage code for an aggregate of over 100 fields, which makes it several times slower.
+# A wide table is therefore aggregated in bands of columns.
+COLUMNS_PER_AGGREGATE = 20
+
 # Rows in the long form in which a whole report fits into one table.
 SECTIONS_TYPE = "array<struct<section: string, name: string, pos: bigint, label: string, value: double>>"
 
@@ -32,8 +38,8 @@ def numeric_stats(
 ) -> DataFrame:
     """One row per numeric (or named) column with ``n_rows``, ``n_values`` and the `STATISTICS`.
 
-    All figures come from one pass with one row of state (per ``within`` group), so this also runs
-    on a stream. ``whole_table`` adds aggregates to that pass.
+    Each column is read once, and the state is one row (per ``within`` group), so this also runs on
+    a stream. ``whole_table`` adds aggregates that are repeated in every row.
     """
 
     def figures(name: str) -> str:
@@ -42,7 +48,9 @@ def numeric_stats(
                    max({value}) AS maximum, min({value}) AS minimum"""
 
     names = numeric_columns(frame) if names is None else names
-    return _per_column(frame, names, figures, within, n_rows=row_count(), **whole_table).withColumn("mean", mean())
+    bands = [names] if frame.isStreaming or not names else batched(names, COLUMNS_PER_AGGREGATE)
+    stats = (_per_column(frame, band, figures, within, n_rows=row_count(), **whole_table) for band in bands)
+    return reduce(DataFrame.union, stats).withColumn("mean", mean())
 
 
 def with_rounded(stats: DataFrame) -> DataFrame:
