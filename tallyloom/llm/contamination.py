@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import bounded_ranges, code_points, expand, map_characters, offsets_of, strings, value_sizes
-from tallyloom.llm.frames import SLICE_SIZE, map_batches, row_key, settle, unused_name
+from tallyloom.llm.frames import ROW_KEY, SLICE_SIZE, map_batches, row_key, settle, unused_name
 
 BENCHMARK_CHARS_PER_PASS = 1 << 19
 HITS_AT_ONCE = 1 << 20
@@ -27,7 +27,7 @@ ALIGNMENTS_AT_ONCE = 1 << 13
 
 _SLOT_BITS = 21
 _LEAK = "struct<item_id bigint, start bigint, end bigint, edits int, coverage double>"
-_FOUND = "row binary, item_id bigint, start bigint, end bigint, edits int, coverage double"
+_FOUND = f"row {ROW_KEY}, item_id bigint, start bigint, end bigint, edits int, coverage double"
 
 
 @dataclass(frozen=True)
@@ -36,26 +36,26 @@ class Tolerance:
 
     Passages have ``passage_chars`` letters and digits, about thirteen words, and start every
     ``stride``. A shorter item is one passage. One under ``min_chars`` is no evidence and is ignored.
+    A passage is never allowed so many edits that none of its q-grams need survive; lower ``q`` for more.
     """
 
     passage_chars: int = 64
     stride: int = 16
     min_chars: int = 24
     edit_rate: float = 0.1
+    q: int = 8
+
+    def __post_init__(self):
+        if not self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("The shortest item must hold a q-gram and fit a passage.")
 
     def budgets(self, lengths: np.ndarray | int) -> np.ndarray:
-        return np.floor(self.edit_rate * lengths + 1e-9).astype(np.int64)
+        return np.minimum(np.floor(self.edit_rate * lengths + 1e-9).astype(np.int64), lengths // self.q - 1)
 
     @property
     def max_edits(self) -> int:
         return int(self.budgets(self.passage_chars))
 
-    @property
-    def q(self) -> int:
-        """The longest q-gram, up to 8, of which every match of every passage length must share one."""
-        lengths = np.arange(min(self.min_chars, self.passage_chars), self.passage_chars + 1)
-        return int(min(8, (lengths // (self.budgets(lengths) + 1)).min()))
-
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Add ``contaminated`` and the sorted ``leaks``, one per ``benchmark`` row (``item_id``, ``text``) found.

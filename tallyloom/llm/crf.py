@@ -15,14 +15,17 @@ SLOT_BITS = 16
 
 @dataclass(frozen=True)
 class ChainModel:
-    """``weights`` has a row per label and a column per slot; ``transitions[a, b]`` scores label b after a."""
+    """``weights`` has a row per slot and a column per label; ``transitions[a, b]`` scores label b after a."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
     def emissions(self, slots: np.ndarray) -> np.ndarray:
-        """A row per label, a column per token."""
-        return np.stack([sum(table.take(feature) for feature in slots) for table in self.weights])
+        """A row per token, a column per label."""
+        scores = self.weights.take(slots[0], axis=0)
+        for feature in slots[1:]:
+            scores += self.weights.take(feature, axis=0)
+        return scores
 
     def decode(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The labels of the highest-scoring path through each sequence.
@@ -32,11 +35,11 @@ class ChainModel:
         """
         emissions, moves = self.emissions(slots), self.transitions
         swing = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        undecided = np.flatnonzero((emissions[1:] + swing[1:, None] >= emissions[0]).any(axis=0))
+        undecided = np.flatnonzero((emissions[:, 1:] + swing[1:] >= emissions[:, :1]).any(axis=1))
         is_first = (np.diff(undecided, prepend=-2) > 1) | np.isin(undecided, offsets)
         stretches = np.append(np.flatnonzero(is_first), len(undecided))
         labels = np.zeros(slots.shape[1], np.int64)
-        labels[undecided] = viterbi(emissions[:, undecided].T, moves, stretches)
+        labels[undecided] = viterbi(emissions[undecided], moves, stretches)
         return labels
 
 
@@ -59,7 +62,7 @@ def fit_chain(
     slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int, n_steps: int = 240, batch_size: int = 96
 ) -> ChainModel:
     """Maximise the conditional likelihood of ``labels`` by AdaGrad on random batches of sequences."""
-    model = ChainModel(np.zeros((n_labels, 1 << SLOT_BITS), np.float32), np.zeros((n_labels, n_labels), np.float32))
+    model = ChainModel(np.zeros((1 << SLOT_BITS, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32))
     weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
     random, filled = np.random.default_rng(0), np.flatnonzero(np.diff(offsets))
     for _ in range(n_steps if len(filled) else 0):
@@ -69,9 +72,9 @@ def fit_chain(
         tokens = offsets[batch][member] + step
         errors, transition_errors = _residuals(model, slots[:, tokens], offsets_of(sizes), labels[tokens])
         seen, place = np.unique(slots[:, tokens].ravel(), return_inverse=True)
-        gradient = np.stack([np.bincount(place, np.tile(error, len(slots))) for error in errors.T])
-        weight_squares[:, seen] += gradient**2
-        model.weights[:, seen] += 0.5 * gradient / np.sqrt(weight_squares[:, seen])
+        gradient = np.column_stack([np.bincount(place, np.tile(error, len(slots))) for error in errors.T])
+        weight_squares[seen] += gradient**2
+        model.weights[seen] += 0.5 * gradient / np.sqrt(weight_squares[seen])
         transition_squares += transition_errors**2
         model.transitions[:] += 0.5 * transition_errors / np.sqrt(transition_squares)
     return model
@@ -79,7 +82,7 @@ def fit_chain(
 
 def _residuals(model: ChainModel, slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
     """Observed less expected counts, of each token's labels and of all transitions, by forward-backward."""
-    scores = model.emissions(slots).T.astype(float)
+    scores = model.emissions(slots).astype(float)
     factors, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(model.transitions.astype(float))
     steps, firsts, lasts = _lockstep(offsets), offsets[:-1], offsets[1:] - 1
     observed = np.eye(len(moves))[labels]

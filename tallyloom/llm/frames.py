@@ -1,6 +1,5 @@
 """Running array code on the columns of a DataFrame, and keeping intermediate tables small."""
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import copy_context
 from functools import wraps
@@ -17,6 +16,7 @@ from tallyloom.staging import stage, staging_scope
 
 SLICE_SIZE = 1 << 20
 ARROW_BATCH_BYTES = 8 << 20
+ROW_KEY = "struct<id bigint, text bigint>"
 
 _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -88,20 +88,17 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def row_key() -> Column:
-    """A 128-bit digest of a document's id and text: never null, and shared only by repeated rows."""
-    identity = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")
-    return F.unhex(F.md5(identity))
+    """Hashes of a document's id and text, of type `ROW_KEY`: never null, and shared only by repeated rows."""
+    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def let(body: str, **values: str) -> str:
-    """SQL for ``body`` with names bound to ``values``, each of which may use those before it.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is evaluated once per row.
 
-    A value is evaluated once per row. The optimizer would inline an ordinary column into the
-    lambdas that use it, where it is evaluated once per element.
+    The optimizer would inline an ordinary column into the lambdas that use it, where it is
+    evaluated once per element.
     """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return re.sub(r"\n\s*", " ", body)
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def _map_stream(frame: DataFrame, regroup: Callable, convert: Callable, schema: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tallyloom.operators.windows import first_rows
 from tallyloom.staging import stage
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.6
+MIN_LEAD = 0.1
 
 LONGEST_NGRAM = 4
 SNIPPET_CHARS = 64
@@ -40,19 +40,21 @@ class LanguageModel:
     weights: np.ndarray
     reliability: np.ndarray
 
-    def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each text's language and its score; -1 and 0 where there is no evidence."""
-        sums, sizes = _evidence(self.weights, texts)
+    def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each text's language, its score and its lead over the next; -1, 0 and 0 without evidence."""
         if not self.languages:
-            return np.full(len(texts), -1), np.zeros(len(texts))
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+        sums, sizes = _evidence(self.weights, texts)
         # A text longer than a snippet speaks as its average snippet, so a mix stays ambiguous at any length.
         margins = sums * (SNIPPET_CHARS / np.maximum(sizes, SNIPPET_CHARS))[:, None]
         losses = sum(
             np.logaddexp(0, -margins[:, [bit]] * self.code[:, bit]) * self.reliability[:, bit]
             for bit in range(len(self.weights))
         )
-        scores = 1 / np.exp(losses.min(axis=1, keepdims=True) - losses).sum(axis=1)
-        return np.where(sizes > 0, losses.argmin(axis=1), -1), np.where(sizes > 0, scores, 0.0)
+        odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
+        scores = odds / odds.sum(axis=1, keepdims=True) * (sizes > 0)[:, None]
+        second, first = np.sort(np.pad(scores, [(0, 0), (1, 0)]))[:, -2:].T
+        return np.where(sizes > 0, losses.argmin(axis=1), -1), first, first - second
 
 
 def fit_language_model(labelled: DataFrame, max_snippets: int = 32_000) -> LanguageModel:
@@ -74,23 +76,23 @@ def fit_language_model(labelled: DataFrame, max_snippets: int = 32_000) -> Langu
     return _fit(strings(sample["text"]), strings(sample["lang"]))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` if that is under ``min_score``.
+def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` if that leads the next by under ``min_lead``.
 
     Each row is judged by its whole text alone; a tie goes to the language that sorts first. A text
     that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     """
     schema = "lang_pred string, score double, ambiguous boolean"
-    return with_computed(documents, partial(_identify, model, min_score), schema, "text")
+    return with_computed(documents, partial(_identify, model, min_lead), schema, "text")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_unidentified(documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
     """The rows with an unambiguous language, unchanged. A model without languages only drops texts without letters."""
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    score = unused_name(documents, "score")
-    scored = with_computed(documents, lambda texts: {score: model.predict(strings(texts))[1]}, f"{score} double", "text")
-    return scored.where(F.col(score) >= min_score).drop(score)
+    lead = unused_name(documents, "lead")
+    scored = with_computed(documents, lambda texts: {lead: model.predict(strings(texts))[2]}, f"{lead} double", "text")
+    return scored.where(F.col(lead) >= min_lead).drop(lead)
 
 
 def output_code(n_languages: int) -> np.ndarray:
@@ -104,10 +106,10 @@ def output_code(n_languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
 
 
-def _identify(model: LanguageModel, min_score: float, texts: pa.Array) -> dict:
-    numbers, scores = model.predict(strings(texts))
+def _identify(model: LanguageModel, min_lead: float, texts: pa.Array) -> dict:
+    numbers, scores, leads = model.predict(strings(texts))
     names = pa.array([UNDETERMINED, *model.languages]).take(numbers + 1)
-    return {"lang_pred": names, "score": scores, "ambiguous": scores < min_score}
+    return {"lang_pred": names, "score": scores, "ambiguous": leads < min_lead}
 
 
 def _ngram_slots(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,13 +169,13 @@ def _fit(snippets: list[str], labels: list[str]) -> LanguageModel:
 def _descend(
     weights: np.ndarray, snippets: list[str], label_no: np.ndarray, code: np.ndarray, batch_size: int = 256
 ) -> None:
-    """Fit all bits by AdaGrad, on batches in which every language is equally likely."""
+    """Fit all bits by AdaGrad, on batches in which every language and every length is equally likely."""
     slots, offsets = _ngram_slots(snippets)
     random, squares = np.random.default_rng(0), np.ones_like(weights)
     chances = 1 / (len(code) * np.bincount(label_no)[label_no])
     for _ in range(max(len(snippets) // batch_size, 30)):
         batch = random.choice(len(snippets), batch_size, p=chances)
-        sizes = offsets[batch + 1] - offsets[batch]
+        sizes = np.minimum(offsets[batch + 1] - offsets[batch], random.integers(4, SNIPPET_CHARS + 1, batch_size))
         member, step = expand(sizes)
         seen = slots[:, offsets[batch][member] + step]
         targets = code[label_no[batch]]
@@ -181,4 +183,4 @@ def _descend(
         for bit, table in enumerate(weights):
             gradient = np.bincount(seen.ravel(), np.tile(errors[member, bit], LONGEST_NGRAM), len(table))
             squares[bit] += gradient**2
-            table += 0.05 * gradient / np.sqrt(squares[bit])
+            table += 0.1 * gradient / np.sqrt(squares[bit])

@@ -10,10 +10,11 @@ notices costs one pass and no shuffle.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import constant
@@ -22,11 +23,6 @@ from tallyloom.llm.license_notices import NOTICES
 from tallyloom.operators.joins import lookup_join
 from tallyloom.staging import stage
 
-_SHINGLES = let(
-    "transform(slice(words, 2, greatest(size(words) - 1, 0)), (word, no) -> xxhash64(words[no], word))",
-    words=r"regexp_extract_all(lower(coalesce(text, '')), r'[\p{L}\p{N}]+', 0)",
-)
-
 
 @dataclass(frozen=True)
 class Banding:
@@ -68,7 +64,7 @@ def scan_licenses(
     band_keys = _band_keys({size.stride: banding.n_bands(size.fewest, 3 * size.stride) for size in classes}, banding)
     rows = documents.select("doc_id", "text").withColumn("row", row_key())
 
-    windows = rows.select("row", F.inline(_dense_windows(classes, banding)))
+    windows = rows.select("row", F.inline(let(_shingles(), partial(_dense_windows, classes, banding))))
     index = templates.withColumnRenamed("wanted", "shingles").select("template", F.explode(band_keys).alias("band"))
     retrieved = lookup_join(windows.withColumn("band", F.explode(band_keys)), index, ["band"], F.col("row"))
     candidates = retrieved.select("row", "first", "shingles", "template").distinct()
@@ -87,7 +83,7 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
     rows = spark.range(1, numPartitions=1).select(
         F.inline(constant(numbered, "array<struct<template int, license string, text string>>"))
     )
-    return stage(rows.withColumn("shingles", F.expr(_SHINGLES)).where("size(shingles) > 0").selectExpr(
+    return stage(rows.withColumn("shingles", _shingles()).where("size(shingles) > 0").selectExpr(
         "template",
         "license",
         "array_distinct(shingles) AS wanted",
@@ -95,26 +91,37 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
     ))
 
 
-def _dense_windows(classes: Sequence, banding: Banding) -> Column:
+def _shingles() -> Column:
+    def pairs(words: Column) -> Column:
+        followers = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+        return F.transform(followers, lambda word, no: F.xxhash64(words[no], word))
+
+    return let(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+
+
+def _dense_windows(classes: Sequence[Row], banding: Banding, shingles: Column) -> Column:
     """The windows of each class that hold as many of its shingles as its smallest template needs."""
 
-    def is_known(shingles: Sequence[int]) -> str:
-        return f"all_shingles[at] IN ({', '.join(f'{shingle}L' for shingle in shingles)})"
-
-    def windows(stride: int, fewest: int, known: Sequence[int]) -> str:
-        firsts = f"""flatten(transform(hits, (at, no) -> filter(
-            transform(array(0, 1, 2), back -> at - at % {stride} - back * {stride}),
-            first -> first >= 0 AND get(hits, no + {banding.n_needed(fewest) - 1}) < first + {3 * stride})))"""
-        window = f"struct({stride} AS stride, first AS first, slice(all_shingles, first + 1, {3 * stride}) AS shingles)"
-        hits = f"filter(all_hits, at -> {is_known(known)})"
-        return let(f"transform(array_distinct({firsts}), first -> {window})", hits=hits)
-
-    any_class = is_known(sorted({shingle for size in classes for shingle in size.known}))
-    return F.expr(let(
-        f"concat({', '.join(windows(*size) for size in classes)})",
-        all_shingles=_SHINGLES,
-        all_hits=f"filter(sequence(0, size(all_shingles)), at -> at < size(all_shingles) AND {any_class})",
-    ))
+    def hits(places: Column, known: Iterable[int]) -> Column:
+        return F.filter(places, lambda at: F.get(shingles, at).isin(sorted(known)))
+
+    def windows(size: Row, own_hits: Column) -> Column:
+        stride, width = size.stride, 3 * size.stride
+
+        def dense_from(at: Column, no: Column) -> Column:
+            firsts = F.array(*(at - at % stride - back for back in range(0, width, stride)))
+            last_needed = F.get(own_hits, no + banding.n_needed(size.fewest) - 1)
+            return F.filter(firsts, lambda first: (first >= 0) & (last_needed < first + width))
+
+        return F.transform(F.array_distinct(F.flatten(F.transform(own_hits, dense_from))), lambda first: F.struct(
+            F.lit(stride).alias("stride"), first.alias("first"), F.slice(shingles, first + 1, width).alias("shingles")
+        ))
+
+    def all_windows(any_hits: Column) -> Column:
+        return F.concat(*(let(hits(any_hits, size.known), partial(windows, size)) for size in classes))
+
+    known_to_any = {shingle for size in classes for shingle in size.known}
+    return let(hits(F.sequence(F.lit(0), F.size(shingles)), known_to_any), all_windows)
 
 
 def _band_keys(n_bands: dict[int, int], banding: Banding) -> Column:

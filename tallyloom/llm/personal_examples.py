@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind string, start bigint, end bigint>>"
 
-# In a form, # is a digit, % a hexadecimal digit, ^ a capital, * a letter or digit, and @ a capitalised word.
+# In a form, # is a digit, % a hexadecimal digit, ^ a capital, * a letter or digit, _ a word and @ a capitalised one.
 FORMS = {
     "name": ["@ @", "@ @", "@", "@ @-@"],
     "address": ["## @ Street", "### @ Avenue", "# @ Road", "#### @ Lane", "## rue @", "Calle @ ##"],
@@ -42,7 +42,7 @@ HARMLESS = [
     "19##-20##", "## @", "### @ @", "@ @", "the @ @ @", "in @", "^^^", "^^ ^^-^^ #.#", "^#", "##kg", "# # #",
     "## ## ##", "ISBN ###-#-##-######-#", "the token", "a password", "the secret of", "the name is", "born in @",
     "call it", "the street", "dear", "commit %%%%%%%", 'title = "@"', "size = ###", "Note: @", "###.##.###.##",
-    "+# (###) ###-####", "@.##\\@mail#.example.com",
+    "+# (###) ###-####", "_.##\\@mail#.example.com", "_._", "_.@", "_-_", "_/_", "_'_", "_@", "@@", "___", "_____",
 ]
 
 
@@ -76,8 +76,12 @@ def _example(draw: random.Random) -> dict:
 
 
 def _filler(draw: random.Random, gaps: list[str]) -> str:
+    """Some prose, or now and then a headline or a list in which all words have one shape."""
+    if draw.random() < 0.06:
+        form = draw.choice(["@", "@", "@", "^^^^^", "_", "@,", "@.", "_._", "_-_", "@.@", "@_", "_@", "##", "####"])
+        return "".join(_filled(draw, form) + " " for _ in range(draw.randint(3, 24)))
     text, ending = "", draw.choice(["", "", "", "."])
-    for _ in range(draw.randint(0, 7)):
+    for _ in range(draw.randint(0, 6)):
         word = _word(draw).capitalize() if ending == "." else _word(draw)
         ending = draw.choice(["", "", "", "", "", ",", "."])
         text += word + ending + ("\n" if ending == "." and draw.random() < 0.3 else draw.choice(gaps))
@@ -99,8 +103,10 @@ def _filled(draw: random.Random, form: str) -> str:
     }
 
     def value(sign: re.Match) -> str:
+        if sign[0] == "_":
+            return _word(draw)
         if sign[0] == "@":
             return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10))).capitalize()
         return draw.choice(alphabets[sign[0]]) if sign[0] in alphabets else sign[0][1]
 
-    return re.sub(r"\\.|[#%^*@]", value, form)
+    return re.sub(r"\\.|[#%^*@_]", value, form)

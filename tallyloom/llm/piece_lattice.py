@@ -7,7 +7,7 @@ and minus infinity otherwise, so the best path is the BPE encoding.
 """
 
 import math
-from functools import lru_cache
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyloom.llm.arrays import binary_of, code_points, flat_bytes, lists_of, offsets_of, strings, value_sizes
 
-CACHED_RUNS = 1 << 18
+CACHE_ENTRIES = 400_000
 LONGEST_CACHED_RUN = 64
 
 # SentencePiece's conventions: its sign for a space, what an unknown id decodes to, and by how much
@@ -34,20 +34,22 @@ class Vocabulary:
         self.processor = processor = SentencePieceProcessor(model_proto=model)
         self.ids, self.scores, self.byte_ids, surfaces = {}, {}, {}, []
         for no in range(len(processor)):
-            piece = processor.id_to_piece(no)
+            piece, packed = processor.id_to_piece(no), no.to_bytes(4, "little")
             if processor.is_byte(no):
                 surfaces.append(bytes.fromhex(piece[3:5]))
-                self.byte_ids[surfaces[-1][0]] = no
+                self.byte_ids[surfaces[-1][0]] = packed
             elif processor.is_control(no) or processor.is_unknown(no):
                 surfaces.append(UNKNOWN_TEXT.encode() if processor.is_unknown(no) else b"")
             else:
                 surfaces.append(piece.replace(SPACE_MARK, " ").encode())
                 if not processor.is_unused(no):
-                    self.ids[piece], self.scores[piece] = no, processor.get_score(no)
+                    self.ids[piece], self.scores[piece] = packed, processor.get_score(no)
         if len(self.byte_ids) != 256:
             raise ValueError("The model must have byte fallback, or it could not spell every text.")
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.is_unigram = _ranks_alternatives(processor)
+        probe = "  " + "".join(chr(point) for point in range(0x10000) if not 0xD800 <= point < 0xE000) + " e\u0301  "
+        self.only_marks_spaces = processor.normalize(probe) == _marked(probe)
         self.longest = max(map(len, self.ids))
         self.unknown_weight = min(self.scores.values()) - UNKNOWN_PENALTY if self.is_unigram else 0.0
         self.weights = self._edge_weights()
@@ -57,7 +59,11 @@ class Vocabulary:
 
     def normalize(self, texts: pa.Array) -> list[str]:
         """Texts as the model segments them, with their spaces marked."""
-        return [self.processor.normalize(text) for text in strings(texts)]
+        return list(map(_marked if self.only_marks_spaces else self.processor.normalize, strings(texts)))
+
+    def packed_ids(self, piece: str) -> bytes:
+        """The 32-bit id of a piece, or those of an unknown character's bytes."""
+        return self.ids.get(piece) or b"".join(self.byte_ids[byte] for byte in piece.encode())
 
     def breaks(self, points: np.ndarray) -> np.ndarray:
         """For each position, both ends included, whether every path passes it because no piece can span it."""
@@ -65,6 +71,16 @@ class Vocabulary:
         is_break[1:-1] = ~self.joinable[_pair_slots(points)]
         return is_break
 
+    def edges_into(self, text: str, end: int) -> list[tuple[str, float]]:
+        """The pieces that end at a position, longest first, with their weights. A character is always one."""
+        weight_of, start = self.weights.get, end - 2
+        edges = [(text[end - 1], weight_of(text[end - 1], self.unknown_weight))]
+        while start >= 0 and (weight := weight_of(piece := text[start:end])) is not None:
+            if weight > -math.inf:
+                edges.append((piece, weight))
+            start -= 1
+        return edges[::-1]
+
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.processor.unk_id())
@@ -75,18 +91,30 @@ class Vocabulary:
         return pc.if_else(token_ids.is_valid(), texts, None)
 
     def _edge_weights(self) -> dict[str, float]:
-        """The weight of each piece. Mere beginnings of pieces are listed too, so that a search knows when to stop."""
-        beginnings = {piece[:end]: -math.inf for piece in self.ids for end in range(2, len(piece))}
-        return beginnings | (self.scores if self.is_unigram else dict.fromkeys(self.ids, 0.0))
+        """The weight of each piece. Mere endings of pieces are listed too, so that a search knows when to stop."""
+        endings = {piece[-size:]: -math.inf for piece in self.ids for size in range(2, len(piece))}
+        return endings | (self.scores if self.is_unigram else dict.fromkeys(self.ids, 0.0))
+
+
+class _Memo(dict):
+    """The results of a function by argument, forgotten whenever there are `CACHE_ENTRIES` of them."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
 
 
 class Lattice:
-    """Best paths under one vocabulary, with bounded caches for the runs and neighbours that recur."""
+    """Best paths under one vocabulary. Those through short runs are remembered, and shared by longer ones."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._may_follow = lru_cache(CACHED_RUNS)(self._stay_apart)
-        self._cached_run_ids = lru_cache(CACHED_RUNS)(self._run_ids)
+        self._may_follow, self._short_paths = _Memo(self._stay_apart), _Memo(self._short_path)
 
     def __reduce__(self):
         return Lattice, (self.vocabulary,)
@@ -97,23 +125,22 @@ class Lattice:
         is_break = self.vocabulary.breaks(points)
         is_break[offsets] = True
         breaks = np.flatnonzero(is_break)
-        runs = binary_of(breaks, points).dictionary_encode()
-        cached, uncached, limit = self._cached_run_ids, self._run_ids, LONGEST_CACHED_RUN * points.itemsize
-        solved = [cached(run) if len(run) <= limit else uncached(run) for run in runs.dictionary.to_numpy(False)]
+        utf8 = np.frombuffer("".join(texts).encode() + b" ", np.uint8)
+        runs = binary_of(np.flatnonzero(utf8 & 0xC0 != 0x80)[breaks], utf8).view(pa.large_string()).dictionary_encode()
+        solved = [
+            self._short_paths[run][2] if len(run) <= LONGEST_CACHED_RUN else self._backtrace(run)
+            for run in runs.dictionary.to_numpy(zero_copy_only=False)
+        ]
         data, run_offsets = flat_bytes(pa.array(solved, pa.large_binary()).take(runs.indices))
-        return lists_of(run_offsets[np.searchsorted(breaks, offsets)] // 4, data.view(np.int32))
+        return lists_of(run_offsets[np.searchsorted(breaks, offsets)] // 4, data.view("<i4"))
 
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:
         """The edges by which a path can reach or cross ``cut``. At an end of the text, one empty edge."""
         if cut in (0, len(text)):
             return [(cut, cut)]
-        longest = self.vocabulary.longest
-        return [
-            (start, end)
-            for start in range(max(cut - longest, 0), cut)
-            for end in range(cut, min(start + longest, len(text)) + 1)
-            if end - start == 1 or text[start:end] in self.vocabulary.ids
-        ]
+        ends = range(cut, min(cut + self.vocabulary.longest, len(text) + 1))
+        edges = [(end - len(piece), end) for end in ends for piece, _ in self.vocabulary.edges_into(text, end)]
+        return sorted(edge for edge in edges if edge[0] < cut)
 
     def transfer_matrix(self, text: str, first: int, end: int) -> list[list[float]]:
         """The best weight from each of the `states` at ``first`` to each at ``end``, up to a constant.
@@ -136,41 +163,45 @@ class Lattice:
         for start, end in exits:
             piece = text[start:end]
             weight = self.vocabulary.weights.get(piece, self.vocabulary.unknown_weight) if piece else 0.0
-            is_open = not piece or self._may_follow(last[start - origin], piece)
+            is_open = not piece or self._may_follow[last[start - origin], piece]
             weights.append(best[start - origin] + weight if is_open else -math.inf)
         return weights
 
     def _forward(self, text: str, previous: str = "") -> tuple[list[float], list[str]]:
         """For each position, the weight and the last piece of the best path to it."""
-        weight_of, unknown, may_follow = self.vocabulary.weights.get, self.vocabulary.unknown_weight, self._may_follow
-        size = len(text)
-        best, last = [0.0] + [-math.inf] * size, [previous] + [""] * size
-        for start, piece in enumerate(text):
-            reached, before, end, weight = best[start], last[start], start + 1, weight_of(piece, unknown)
-            while weight is not None and end <= size:
-                if reached + weight > best[end] and may_follow(before, piece):
-                    best[end], last[end] = reached + weight, piece
-                end += 1
-                weight = weight_of(piece := text[start:end])
+        best, last = [0.0] + [-math.inf] * len(text), [previous] + [""] * len(text)
+        for end in range(1, len(text) + 1):
+            for piece, weight in self.vocabulary.edges_into(text, end):
+                start = end - len(piece)
+                if best[start] + weight > best[end] and self._may_follow[last[start], piece]:
+                    best[end], last[end] = best[start] + weight, piece
         return best, last
 
-    def _run_ids(self, run: bytes) -> bytes:
-        """Backtrace the best path through a run of UTF-32 code points, giving packed 32-bit ids."""
-        text, vocabulary = run.decode("utf-32-le"), self.vocabulary
+    def _backtrace(self, text: str) -> bytes:
         last, at, ids = self._forward(text)[1], len(text), []
         while at:
-            piece = last[at]
-            if piece in vocabulary.ids:
-                ids.append(vocabulary.ids[piece])
-            else:
-                ids.extend(vocabulary.byte_ids[byte] for byte in reversed(piece.encode()))
-            at -= len(piece)
-        return np.array(ids[::-1], np.int32).tobytes()
-
-    def _stay_apart(self, left: str, right: str) -> bool:
+            ids.append(self.vocabulary.packed_ids(last[at]))
+            at -= len(last[at])
+        return b"".join(reversed(ids))
+
+    def _short_path(self, text: str) -> tuple[float, str, bytes]:
+        """The last step of `_forward`, from the remembered paths of shorter texts: weight, last piece and ids."""
+        if not text:
+            return 0.0, "", b""
+        path = (-math.inf, "", b"")
+        for piece, weight in self.vocabulary.edges_into(text, len(text)):
+            reached, before, ids = self._short_paths[text[: -len(piece)]]
+            if reached + weight > path[0] and self._may_follow[before, piece]:
+                path = (reached + weight, piece, ids + self.vocabulary.packed_ids(piece))
+                if not self.vocabulary.is_unigram:
+                    break
+        return path
+
+    def _stay_apart(self, pieces: tuple[str, str]) -> bool:
         """Whether the merge rules, applied to the characters of two pieces, end with just these pieces."""
         if self.vocabulary.is_unigram:
             return True
+        left, right = pieces
         score_of, never = self.vocabulary.scores.get, -math.inf
         symbols = list(left + right)
         scores = [score_of(one + other, never) for one, other in pairwise(symbols)]
@@ -202,6 +233,10 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) + 1 :]
 
 
+def _marked(text: str) -> str:
+    return text and SPACE_MARK + text.replace(" ", SPACE_MARK)
+
+
 def _pair_slots(points: np.ndarray) -> np.ndarray:
     return (points[:-1] * 1021 + points[1:]) % _PAIR_SLOTS
 

@@ -35,14 +35,17 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     shapes = map_characters(points, _shape, np.uint8)
     kinds = (shapes == _UPPER) * np.uint8(1) | (shapes == _LOWER) * np.uint8(2) | (shapes == _DIGIT) * np.uint8(4)
     is_plain = kinds > 0
-    is_connector = np.isin(np.arange(256), list(CONNECTORS))[shapes]
+    is_connector = np.isin(np.arange(256), list(CONNECTORS)).take(shapes)
     starts, ends = true_runs(is_plain | (is_connector & np.roll(is_plain, 1) & np.roll(is_plain, -1)))
     offsets = np.searchsorted(starts, bounds)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    has_tokens = np.diff(offsets) > 0
 
     def neighbour(values: np.ndarray, distance: int) -> np.ndarray:
-        other = np.arange(len(values)) + distance
-        return values.take(other, mode="clip") * ((other >= offsets[text]) & (other < offsets[text + 1]))
+        for _ in range(abs(distance)):
+            values = np.roll(values, 1 if distance < 0 else -1)
+            values[(offsets[:-1] if distance < 0 else offsets[1:] - 1)[has_tokens]] = 0
+        return values
 
     word = hash_spans(map_characters(points, lambda char: ord(char.lower()[0]) % 251, np.uint8), starts, ends)
     shape, before, after = _brief_shapes(shapes, starts, ends, bounds, text)
