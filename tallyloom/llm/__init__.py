@@ -4,7 +4,7 @@ A table of *documents* has an integer ``doc_id`` and a string ``text``. Its othe
 read, and a result column replaces any input column of the same name. Each operator's docstring says
 what it does with nulls and repeated rows; an empty table gives an empty result.
 
-Texts are processed whole. A task holds about a megabyte of them at a time, or one text if that is
+Texts are processed whole. A task holds a few megabytes of them at a time, or one text if that is
 larger. Intermediate tables are written under ``spark.checkpoint.dir``, so a lost executor loses no
 state; use the operators inside `tallyloom.staging.staging_scope` to have those tables removed.
 """

@@ -12,6 +12,9 @@ from tallyloom.llm.arrays import expand, offsets_of
 
 SLOT_BITS = 16
 
+# In training, every other label gets this head start on a background token, so false alarms cost more than misses.
+FALSE_ALARM_MARGIN = 3.0
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -59,7 +62,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray)
 
 
 def fit_chain(
-    slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int, n_steps: int = 240, batch_size: int = 96
+    slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int, n_steps: int = 300, batch_size: int = 96
 ) -> ChainModel:
     """Maximise the conditional likelihood of ``labels`` by AdaGrad on random batches of sequences."""
     model = ChainModel(np.zeros((1 << SLOT_BITS, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32))
@@ -83,6 +86,7 @@ def fit_chain(
 def _residuals(model: ChainModel, slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
     """Observed less expected counts, of each token's labels and of all transitions, by forward-backward."""
     scores = model.emissions(slots).astype(float)
+    scores[labels == 0, 1:] += FALSE_ALARM_MARGIN
     factors, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(model.transitions.astype(float))
     steps, firsts, lasts = _lockstep(offsets), offsets[:-1], offsets[1:] - 1
     observed = np.eye(len(moves))[labels]

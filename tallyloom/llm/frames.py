@@ -14,7 +14,7 @@ from tallyloom.llm.arrays import bounded_ranges, run_offsets, struct_of, value_s
 from tallyloom.session import ship_package
 from tallyloom.staging import stage, staging_scope
 
-SLICE_SIZE = 1 << 20
+SLICE_SIZE = 400_000
 ARROW_BATCH_BYTES = 8 << 20
 ROW_KEY = "struct<id bigint, text bigint>"
 

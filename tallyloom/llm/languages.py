@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import SPACE, bounded_ranges, code_points, expand, map_characters, offsets_of, strings
-from tallyloom.llm.frames import SLICE_SIZE, unused_name, with_computed
+from tallyloom.llm.arrays import SPACE, bounded_ranges, code_points, expand, map_characters, strings
+from tallyloom.llm.frames import unused_name, with_computed
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import first_rows
 from tallyloom.staging import stage
@@ -29,6 +29,7 @@ MIN_LEAD = 0.1
 LONGEST_NGRAM = 4
 SNIPPET_CHARS = 64
 SLOT_BITS = 16
+CHARS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ def _ngram_slots(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     kept = np.flatnonzero((points != SPACE) | (np.roll(points, 1) != SPACE))
     points, offsets = points[kept], np.searchsorted(kept, offsets)
     firsts = offsets[offsets < len(points)]
-    slots, hashes = np.empty((LONGEST_NGRAM, len(points)), np.intp), np.zeros(len(points), np.uint32)
+    slots, hashes = np.empty((LONGEST_NGRAM, len(points)), np.uint16), np.zeros(len(points), np.uint32)
     for length in range(LONGEST_NGRAM):
         hashes = (hashes + points) * 0x9E3779B1
         slots[length] = hashes >> (32 - SLOT_BITS)
@@ -134,15 +135,16 @@ def _ngram_slots(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def _weight_sums(weights: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = np.flatnonzero(np.diff(offsets))
     sums = np.zeros((len(offsets) - 1, len(weights)))
-    for bit, table in enumerate(weights):
-        for row in slots:
+    for row in slots:
+        row = row.astype(np.intp)
+        for bit, table in enumerate(weights):
             sums[filled, bit] += np.add.reduceat(table.take(row), offsets[filled])
     return sums
 
 
 def _evidence(weights: np.ndarray, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's summed weights per bit, and how many characters they come from. Long texts go in parts."""
-    width = SLICE_SIZE // 8
+    width = CHARS_AT_ONCE
     owners, steps = expand(np.array([math.ceil(len(text) / width) for text in texts], np.int64))
     parts = [texts[owner][step * width : (step + 1) * width] for owner, step in zip(owners, steps)]
     sums, sizes = np.zeros((len(texts), len(weights))), np.zeros(len(texts), np.int64)
@@ -170,16 +172,14 @@ def _descend(
     weights: np.ndarray, snippets: list[str], label_no: np.ndarray, code: np.ndarray, batch_size: int = 256
 ) -> None:
     """Fit all bits by AdaGrad, on batches in which every language and every length is equally likely."""
-    slots, offsets = _ngram_slots(snippets)
     random, squares = np.random.default_rng(0), np.ones_like(weights)
     chances = 1 / (len(code) * np.bincount(label_no)[label_no])
     for _ in range(max(len(snippets) // batch_size, 30)):
         batch = random.choice(len(snippets), batch_size, p=chances)
-        sizes = np.minimum(offsets[batch + 1] - offsets[batch], random.integers(4, SNIPPET_CHARS + 1, batch_size))
-        member, step = expand(sizes)
-        seen = slots[:, offsets[batch][member] + step]
-        targets = code[label_no[batch]]
-        errors = targets * np.exp(-np.logaddexp(0, targets * _weight_sums(weights, seen, offsets_of(sizes))))
+        lengths = random.integers(4, SNIPPET_CHARS + 1, batch_size)
+        seen, offsets = _ngram_slots([snippets[no][:length] for no, length in zip(batch, lengths)])
+        member, targets = expand(np.diff(offsets))[0], code[label_no[batch]]
+        errors = targets * np.exp(-np.logaddexp(0, targets * _weight_sums(weights, seen, offsets)))
         for bit, table in enumerate(weights):
             gradient = np.bincount(seen.ravel(), np.tile(errors[member, bit], LONGEST_NGRAM), len(table))
             squares[bit] += gradient**2

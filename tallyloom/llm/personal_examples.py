@@ -45,6 +45,9 @@ HARMLESS = [
     "+# (###) ###-####", "_.##\\@mail#.example.com", "_._", "_.@", "_-_", "_/_", "_'_", "_@", "@@", "___", "_____",
 ]
 
+# What looks like a title and a name, but has no title.
+LIKE_NAMES = ["@. @", "@. @ @", "@ @", "@ @ @", "@: @ @", "_ _ @ @", "by @ @", "By @", "is @", "@. @.", "@ @,"]
+
 
 def example_table(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
     """The same ``n_rows`` examples on every call."""
@@ -62,10 +65,10 @@ def _example(draw: random.Random) -> dict:
     is_shouted = draw.random() < 0.1
     for _ in range(draw.randint(1, 3)):
         text += _filler(draw, gaps)
-        if draw.random() < 0.5:
-            text += _filled(draw, draw.choice(HARMLESS))
+        if draw.random() < 0.55:
+            text += _filled(draw, draw.choice(HARMLESS if draw.random() < 0.65 else LIKE_NAMES))
         else:
-            kind = draw.choice(list(FORMS))
+            kind = draw.choice([*FORMS, "name", "name"])
             before, after = draw.choice(SETTINGS[kind]).split("{}")
             value = _filled(draw, draw.choice(FORMS[kind]))
             spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
@@ -77,9 +80,10 @@ def _example(draw: random.Random) -> dict:
 
 def _filler(draw: random.Random, gaps: list[str]) -> str:
     """Some prose, or now and then a headline or a list in which all words have one shape."""
-    if draw.random() < 0.06:
+    if draw.random() < 0.08:
         form = draw.choice(["@", "@", "@", "^^^^^", "_", "@,", "@.", "_._", "_-_", "@.@", "@_", "_@", "##", "####"])
-        return "".join(_filled(draw, form) + " " for _ in range(draw.randint(3, 24)))
+        words = [_filled(draw, form) + " " for _ in range(draw.choice([1, 24]))]
+        return "".join(draw.choices(words, k=draw.randint(3, 24)))
     text, ending = "", draw.choice(["", "", "", "."])
     for _ in range(draw.randint(0, 6)):
         word = _word(draw).capitalize() if ending == "." else _word(draw)

@@ -23,6 +23,7 @@ from tallyloom.llm.piece_lattice import Lattice, Vocabulary, boundary_states
 from tallyloom.session import task_slots
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+CHUNK_CHARS = 1 << 15
 
 _CHUNKS = "chunks array<struct<text string, first int, end int>>"
 _TRANSFER = "matrix array<array<double>>, entries array<int>, exits array<int>"
@@ -33,7 +34,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     return Vocabulary(Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Per row: ``doc_id`` and ``token_ids``, the ids that SentencePiece itself gives the whole text.
 
     A null text has null ids and an empty text has none. Every row is encoded by its own text,
@@ -58,9 +59,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(encoded, lambda ids: {"text": vocabulary.decode(ids)}, "text string", "token_ids")
 
 
-def encode_and_check(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_and_check(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and ``round_trip`` if these decode to the text again."""
-    return decode_documents(encode_documents(documents, vocabulary), vocabulary).selectExpr(
+    return decode_documents(encode_documents(documents, vocabulary, chunk_chars), vocabulary).selectExpr(
         "doc_id", "bigint(array_size(token_ids)) AS n_tokens", "token_ids", "xxhash64(text) = text_hash AS round_trip"
     )
 

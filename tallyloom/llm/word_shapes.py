@@ -29,7 +29,8 @@ def tokenize(texts: Sequence[str]) -> Tokens:
 
     A token is described by its brief shape (``Aa`` for a capitalised word, ``0-0`` for two numbers
     joined by a hyphen), its kinds of characters with its length, the punctuation around it, its
-    lower-cased spelling, and the shapes and spellings of its neighbours in the same text.
+    lower-cased spelling, the shapes and spellings of its neighbours in the same text, and whether
+    one of them repeats it.
     """
     points, bounds = code_points([f"\n{text}\n" for text in texts])
     shapes = map_characters(points, _shape, np.uint8)
@@ -58,6 +59,7 @@ def tokenize(texts: Sequence[str]) -> Tokens:
         [neighbour(make_up, -1), make_up, neighbour(make_up, 1)],
         [previous_word, before], [previous_word, before, shape], [neighbour(word, -2), previous_word, shape],
         [neighbour(word, -2), neighbour(shape, -1), shape], [shape, after, next_word], [shape, neighbour(word, 2)],
+        [neighbour(shape, distance) for distance in range(-2, 3)], [(word == previous_word) | (word == next_word)],
     ]
     slots = np.stack([_slots(no, parts) for no, parts in enumerate(features)])
     return Tokens(starts - bounds[text] - 1, ends - bounds[text] - 1, offsets, slots)
@@ -90,4 +92,4 @@ def _slots(feature_no: int, parts: list[np.ndarray]) -> np.ndarray:
     hashes = np.uint64((feature_no + 1) * GOLDEN % (1 << 64))
     for part in parts:
         hashes = (hashes ^ part) * GOLDEN
-    return (hashes >> (64 - SLOT_BITS)).view(np.int64)
+    return (hashes >> (64 - SLOT_BITS)).astype(np.uint16)
