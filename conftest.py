@@ -12,6 +12,15 @@ from tests.odd_tables import write_tables
 BUILT_TABLES = {"built-odd": False, "built-empty": True}
 SPLIT = "+split"
 
+# Tests read only task metrics from the event log, and these events would be most of its size.
+UNLOGGED_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+)
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -36,6 +45,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+        "spark.eventLog.rolling.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",

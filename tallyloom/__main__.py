@@ -12,9 +12,8 @@ from tallyloom.operators.picks import SELECTORS
 from tallyloom.plans import scheduled
 from tallyloom.plans.analysis import analyze_table
 from tallyloom.plans.auto import report_table
-from tallyloom.plans.configured import run_reports
 from tallyloom.plans.downloads import bundle_workbook, report_workbooks
-from tallyloom.plans.outbox import compose_messages, queue_messages
+from tallyloom.plans.outbox import dispatch
 from tallyloom.plans.reports import run_report
 from tallyloom.queries import ready_made
 from tallyloom.session import build_session
@@ -60,19 +59,16 @@ def export(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def run_all(spark: SparkSession, args: argparse.Namespace) -> Store:
-    """Run every stored report definition once and queue its message. Repeat the run time to resume."""
+    """Run every stored report definition once, and queue its message with its workbook. Repeat the run time to resume."""
     inputs = [read_table(spark, args.data_dir, name) for name in ("report_configs", "source_files")]
-    store = run_reports(*inputs, args.run_time, args.output)
-    if args.workbook:
-        report_workbooks(store)
-    queue_messages(compose_messages(*inputs, args.run_time), args.run_time, f"{args.output}/outbox")
-    return store
+    store, _ = dispatch(*inputs, args.run_time, args.output)
+    return report_workbooks(store) if args.workbook else store
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> Store:
-    """Run what the stored report definitions' schedules have made due since the last call."""
+    """Deliver the reports that the stored definitions' schedules have made due since the last call."""
     inputs = [read_table(spark, args.data_dir, name) for name in ("report_configs", "source_files")]
-    return scheduled.catch_up(*inputs, args.run_time, args.output)
+    return scheduled.deliver(*inputs, args.run_time, args.output)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -106,7 +102,7 @@ def parser() -> argparse.ArgumentParser:
             "--run-time", type=datetime.fromisoformat, default=datetime.now(), help="an ISO time; by default now"
         )
     for command in (report, run_all):
-        options[command].add_argument("--workbook", action="store_true", help="also write .xlsx files")
+        options[command].add_argument("--workbook", action="store_true", help="write every report as .xlsx too")
     return top
 
 

@@ -20,6 +20,11 @@ class Folder:
         """Where an existing path really lies, behind any mount point."""
         return self._files.resolvePath(self._path).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same to any other process."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

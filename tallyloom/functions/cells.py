@@ -104,14 +104,15 @@ def _is_word(cell: Column) -> Column:
 
 
 def _radix_value(literal: Column) -> Column:
-    """A lower-case 0x, 0o or 0b literal as a double. Digits beyond 64 bits only scale it."""
+    """A lower-case 0x, 0o or 0b literal as the nearest double."""
     digits = F.regexp_extract(literal, r"0[xob]0*(\w+)", 1)
-    n_digits = F.length(digits)
+
+    def value(base: int, width: int) -> Column:
+        # Digits beyond 64 bits can only break a tie in rounding, so half a unit stands in for all of them.
+        rest = F.substr(digits, F.lit(width + 1))
+        leading = F.concat_ws(".", F.conv(F.substring(digits, 1, width), base, 10), F.when(rest.rlike("[^0]"), "5"))
+        return leading.cast("double") * F.pow(float(base), F.length(rest))
+
     return F.coalesce(*(
-        F.when(
-            literal.rlike(rf"\A{_SPACES}0{letter}"),
-            F.conv(F.substring(digits, 1, width), base, 10).cast("double")
-            * F.pow(float(base), F.greatest(n_digits - width, F.lit(0))),
-        )
-        for letter, (base, width) in _RADIXES.items()
+        F.when(literal.rlike(rf"\A{_SPACES}0{letter}"), value(*radix)) for letter, radix in _RADIXES.items()
     ))

@@ -74,10 +74,13 @@ def file_stamp(moment: Column) -> Column:
     return F.translate(F.substring_index(moment.cast("string"), ".", 1), " -:", "_")
 
 
+def report_title(report_name: Column) -> Column:
+    return F.coalesce(report_name, F.lit(DEFAULT_REPORT_NAME))
+
+
 def output_name(report_name: Column, moment: Column) -> Column:
     """What the output of a report's run is called."""
-    name = F.coalesce(report_name, F.lit(DEFAULT_REPORT_NAME))
-    return F.concat(F.replace(name, F.lit(" "), F.lit("_")), F.lit("_"), file_stamp(moment))
+    return F.concat(F.replace(report_title(report_name), F.lit(" "), F.lit("_")), F.lit("_"), file_stamp(moment))
 
 
 def file_stem(name: Column) -> Column:

@@ -5,13 +5,15 @@ Chart data is a long table of points: ``chart_pos``, ``kind`` and ``title`` name
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import pie_whole, share, totals_of, whole_of
-from tallyloom.functions.columns import as_doubles, constant, nan_to_null, numeric_columns, slots
+from tallyloom.functions.columns import as_doubles, column, constant, nan_to_null, numeric_columns, slots
 from tallyloom.operators.series import by_each_key, key_label
 from tallyloom.operators.windows import group_min, group_sum, over_groups, position
 from tallyloom.specs import BAD_PIE, UNTITLED, ChartSpec
@@ -29,8 +31,8 @@ POINT_COLUMNS = {
     "pct": "double",
 }
 
-# Specs become part of a query plan, so a stored list of them has to be of a size written by hand.
-MAX_STORED_SPECS = 10_000
+# Specs become part of a query plan, so a stored list of them is evaluated in bands of this many.
+SPECS_PER_BAND = 2_000
 
 _CHART_FIELDS = "chart_pos int, kind string, title string"
 _OUTCOMES_TYPE = f"array<struct<{_CHART_FIELDS}, error string, pie_no int>>"
@@ -49,12 +51,14 @@ class Charts(NamedTuple):
         return self.points.unionByName(failed, allowMissingColumns=True)
 
 
-def stored_specs(specs: DataFrame, order: str) -> list[ChartSpec]:
-    """The chart list held in a table. A list too long to plan is refused, never cut."""
-    rows = specs.orderBy(order).take(MAX_STORED_SPECS + 1)
-    if len(rows) > MAX_STORED_SPECS:
-        raise ValueError(f"A chart list may hold at most {MAX_STORED_SPECS} specs.")
-    return [ChartSpec.from_row(row.asDict()) for row in rows]
+def stored_charts(frame: DataFrame, specs: DataFrame, order: str) -> Charts:
+    """The grouped charts of a list held in a table, of any length. Each band of specs is one pass over ``frame``."""
+    listed = (ChartSpec.from_row(row.asDict()) for row in specs.orderBy(column(order)).toLocalIterator())
+    bands = [
+        ChartList(frame, band, start=no * SPECS_PER_BAND + 1).grouped()
+        for no, band in enumerate(batched(listed, SPECS_PER_BAND))
+    ] or [ChartList(frame, []).grouped()]
+    return Charts(*(reduce(DataFrame.union, frames) for frames in zip(*bands)))
 
 
 class ChartList:
@@ -65,7 +69,7 @@ class ChartList:
     measure and pie each series is made of.
     """
 
-    def __init__(self, frame: DataFrame, specs: Sequence[ChartSpec], untitled: str = UNTITLED + " {}"):
+    def __init__(self, frame: DataFrame, specs: Sequence[ChartSpec], untitled: str = UNTITLED + " {}", start: int = 1):
         errors = [spec.error(frame.columns, numeric_columns(frame)) for spec in specs]
         usable = [spec for spec, error in zip(specs, errors) if error is None]
         keys = list(dict.fromkeys(spec.key for spec in usable))
@@ -76,8 +80,8 @@ class ChartList:
         self._keys, self._measures = list(key_slots), list(measure_slots)
         self._outcomes: list[dict] = []
         self._series: list[dict] = []
-        self._pies: list[tuple[int, str]] = []
-        for chart_pos, (spec, error) in enumerate(zip(specs, errors), 1):
+        self._pies: dict[tuple[int, str], int] = {}
+        for chart_pos, (spec, error) in enumerate(zip(specs, errors), start):
             title = untitled.format(chart_pos) if spec.title is None else spec.title
             chart = {"chart_pos": chart_pos, "kind": spec.kind, "title": title, "error": error}
             self._outcomes.append(chart)
@@ -85,7 +89,7 @@ class ChartList:
                 self._add_series(chart, keys.index(spec.key), spec.measures, measures)
 
     def sums(self, within: Sequence[str] = ()) -> DataFrame:
-        """Every measure summed by every key, as grouping sets of one aggregate. Also runs on a stream."""
+        """Every measure summed by every key, in one aggregate. Also runs on a stream."""
         if not self._series:
             raise ValueError("None of the chart specs fits the table.")
         return by_each_key(self._rows, within, self._keys, *totals_of(*self._measures))
@@ -115,7 +119,7 @@ class ChartList:
         """One point per measure and row, in source order. Repeated and null labels stay separate points."""
         if not self._series:
             return self._only_failures()
-        rows = self._rows.select(F.col(order).alias("_order"), *self._keys, *self._measures)
+        rows = self._rows.select(column(order).alias("_order"), *self._keys, *self._measures)
         wholes = stage(rows.agg(_doubles([whole_of(measure) for _, measure in self._pies]).alias("wholes")))
         ranked = over_groups(rows, [], ["_order"], pos=position())
         points = self._spread(ranked, constant(self._series, _SERIES_TYPE), wholes.scalar())
@@ -126,8 +130,7 @@ class ChartList:
         for series_pos, name in enumerate(names, 1):
             measure_no = all_measures.index(name)
             if chart["kind"] == "pie":
-                chart["pie_no"] = len(self._pies)
-                self._pies.append((key_no, self._measures[measure_no]))
+                chart["pie_no"] = self._pies.setdefault((key_no, self._measures[measure_no]), len(self._pies))
             series = {"series_pos": series_pos, "series": name, "key_no": key_no, "measure_no": measure_no}
             self._series.append(chart | series)
 

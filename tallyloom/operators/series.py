@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.aggregates import pie_whole, row_count, share, totals_of, whole_of
-from tallyloom.functions.columns import WIDE_INTEGER, as_doubles, column, nan_to_null, slots
+from tallyloom.functions.columns import WIDE_INTEGER, as_doubles, column, nan_to_null, quoted, slots
 from tallyloom.operators.windows import first_rows, group_min, group_sum, over_groups, over_result, position
 from tallyloom.staging import stage
 
@@ -20,10 +20,10 @@ def by_each_key(rows: DataFrame, within: Sequence[str], keys: Sequence[str], *ag
     ``key_no`` says which key a result row belongs to, and the other key columns are null. Rows
     without a value for a key are left out of that key's groups.
     """
-    key_no = ", ".join(f"nvl2({key}, {no}, NULL)" for no, key in enumerate(keys))
-    keyed = rows.where(" OR ".join(f"{key} IS NOT NULL" for key in keys))
-    groups = keyed.groupingSets([[*within, key] for key in keys], *within, *keys).agg(*aggregates)
-    return groups.selectExpr("*", f"coalesce({key_no}) AS key_no").where("key_no IS NOT NULL")
+    spread = rows.withColumn("key_no", F.expr(f"explode(sequence(0, {len(keys) - 1}))"))
+    alone = spread.withColumns({key: F.expr(f"if(key_no = {no}, {key}, NULL)") for no, key in enumerate(keys)})
+    keyed = alone.where(" OR ".join(f"{key} IS NOT NULL" for key in keys))
+    return keyed.groupBy(*within, *keys, "key_no").agg(*aggregates)
 
 
 def key_label(keys: Sequence[str]) -> Column:
@@ -57,7 +57,7 @@ def axis_positions(frame: DataFrame, order: str, keys: Sequence[str]) -> DataFra
 
 def row_series(frame: DataFrame, order: str, key: str, measures: Sequence[str]) -> DataFrame:
     """One point per row and measure that keeps the row's ``order`` value. Missing values stay as gaps."""
-    values = slots("measure", measures)
+    order, values = quoted(order), slots("measure", measures)
     rows = nan_to_null(frame).withColumns(values).select(order, column(key).cast("string").alias("label"), *values)
     points = F.arrays_zip(F.lit(list(measures)).alias("series"), as_doubles(list(values)).alias("value"))
     return (
@@ -70,7 +70,7 @@ def row_series(frame: DataFrame, order: str, key: str, measures: Sequence[str])
 def row_shares(frame: DataFrame, order: str, key: str, measure: str) -> DataFrame:
     """Each row's percentage of the measure's total. The total is a scalar, so no row is shuffled."""
     label, value = column(key).cast("string"), column(measure).cast("double")
-    rows = nan_to_null(frame).select(order, label.alias("label"), value.alias("value"))
+    rows = nan_to_null(frame).select(column(order), label.alias("label"), value.alias("value"))
     return rows.withColumn("pct", share(F.col("value"), rows.agg(whole_of("value")).scalar()))
 
 

@@ -14,7 +14,6 @@ from tallyloom.operators.profile import SECTIONS_TYPE, STATISTICS, numeric_stats
 from tallyloom.operators.rows import data_columns, json_records, preview
 from tallyloom.session import in_parallel
 from tallyloom.sinks import documents
-from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
 from tallyloom.specs import UNTITLED, ChartSpec, default_charts
 from tallyloom.staging import stage
@@ -56,8 +55,7 @@ class Analysis(NamedTuple):
 def analyze_table(table: DataFrame, order: str, folder: str, specs: Sequence[ChartSpec] = ()) -> Analysis:
     """Publish ``analysis.json``: the table's shape, statistics, first rows and grouped chart data.
 
-    Without ``specs`` the default charts are drawn. A chart that fails appears as its title and
-    error. A giant document continues in ``analysis.json.000001`` and so on.
+    Without ``specs`` the default charts are drawn. A chart that fails appears as its title and error.
     """
     n_rows, stats, charts, first_rows = in_parallel(table.sparkSession, [
         table.count,
@@ -66,9 +64,8 @@ def analyze_table(table: DataFrame, order: str, folder: str, specs: Sequence[Cha
         lambda: stage(preview(table, order, pos="_pos").drop(order)),
     ])
     analysis = Analysis(Store(table.sparkSession, folder), n_rows, stats, charts, first_rows)
-    suffix = "if(part_no = 0, '', format_string('.%06d', part_no))"
-    files = _document(analysis).selectExpr(f"'{DOCUMENT_NAME}' || {suffix} AS file_name", "text AS content")
-    analysis.store.write_files("document", partial(write_files, files)).commit()
+    analysis.store.write_files("document", partial(documents.write_document, _document(analysis), DOCUMENT_NAME))
+    analysis.store.commit()
     return analysis
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import row_count
 from tallyloom.operators import lenient
-from tallyloom.operators.picks import NO_TIME_COLUMN, latest_picks, with_picks
+from tallyloom.operators.picks import NO_TIME_COLUMN, SELECTORS, latest_picks, with_picks
 from tallyloom.operators.rows import AUTO_PREVIEW_ROWS, data_columns, drop_blank_rows, preview
 from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, fitted_cells, keyed_as
 from tallyloom.operators.windows import first_rows
 from tallyloom.sinks.store import Store
-from tallyloom.sources.uploads import load_files
+from tallyloom.sources.uploads import load_displayed, load_files
 from tallyloom.staging import stage, staging_scope
 
 SUMMARY, CHART_DATA, RAW_DATA = TABS = ("Summary", "Chart Data", "Raw Data")
@@ -105,20 +105,57 @@ def report_uploads(files: DataFrame, folder: str, detect_delimiters: bool = Fals
     ``uploads`` logs each file with its roles and figures, or with the ``status`` that says why it was rejected.
     """
     store = Store(files.sparkSession, folder)
-    loaded = load_files(store.unseen("uploads", files, "file_id"), detect_delimiters)
+    reports, log = _upload_reports(load_files(store.unseen("uploads", files, "file_id"), detect_delimiters))
+    return store.write(append=reports | {"uploads": log.drop("headings")}).commit()
+
+
+@staging_scope()
+def report_displayed(files: DataFrame, folder: str) -> Store:
+    """`report_uploads` for workbooks, on their cells as displayed. So ``12%`` looks like a number but has no value.
+
+    ``store.read_key(name, "file_id", id)`` reads a dataset of one report alone.
+    """
+    store = Store(files.sparkSession, folder)
+    reports, log = _upload_reports(load_displayed(store.unseen("uploads", files, "file_id")))
+    laid_out = {name: store.by_key(report, *report.columns[:2]) for name, report in reports.items()}
+    return store.write(append=laid_out | {"uploads": log}).commit()
+
+
+def report_sections(store: Store) -> DataFrame:
+    """The reports of `report_displayed` as one long table of ``section``, ``pos``, ``label`` and ``value``."""
+
+    def section(frame: DataFrame, name: str, pos: str = "1", label: str = "NULL", value: str = "NULL") -> DataFrame:
+        columns = f"bigint({pos}) AS pos", f"nullif(string({label}), '') AS label", f"double({value}) AS value"
+        return frame.selectExpr("file_id", f"{name} AS section", *columns).where("pos IS NOT NULL")
+
+    log, is_ok = store.read("uploads"), F.col("status") == OK
+    picked = ", ".join(f"'{role}', {role}_pos" for role in SELECTORS)
+    roles = log.selectExpr("*", f"stack({len(SELECTORS)}, {picked}) AS (role, col_pos)")
+    figures = "stack(4, 'sum', total, 'average', average, 'min', minimum, 'max', maximum) AS (statistic, figure)"
+    return reduce(DataFrame.union, [
+        section(log.where(~is_ok), "status"),
+        section(log.where(is_ok), "'rows'", value="n_rows"),
+        section(roles, "role", "col_pos", "get(headings, col_pos - 1)"),
+        section(store.read("statistics").selectExpr("*", figures), "statistic", "col_pos", "column_name", "figure"),
+        section(store.read("totals"), "'total'", "pos", "label", "value"),
+        section(store.read("trends"), "'trend'", "pos", "label", "value"),
+    ])
+
+
+def _upload_reports(loaded: TableSet) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The datasets of the files' reports, each led by ``file_id`` and the column that orders it, and their log."""
     columns = stage(lenient.profile(loaded))
     roles = stage(lenient.default_roles(columns))
     readings = stage(lenient.readings(lenient.kept_rows(loaded, roles)))
     first = first_rows(readings, ["table_id"], ["row_no"], AUTO_PREVIEW_ROWS)
     totals = lenient.totals(readings)
-    store.write(append={
+    reports = {
         "statistics": keyed_as("file_id", lenient.statistics(columns)),
         "previews": keyed_as("file_id", first.withColumn("cells", fitted_cells("n_columns")), "pos", "cells"),
-        "totals": keyed_as("file_id", totals),
-        "trends": lambda: keyed_as("file_id", lenient.trend(readings), "pos", "label", "value"),
-        "uploads": keyed_as("file_id", _upload_log(loaded.tables, roles, totals)),
-    })
-    return store.commit()
+        "totals": keyed_as("file_id", totals, "pos", "label", "n_rows", "value"),
+        "trends": keyed_as("file_id", lenient.trend(readings), "pos", "label", "value"),
+    }
+    return reports, keyed_as("file_id", _upload_log(loaded.tables, roles, totals))
 
 
 def _sheet_roles(columns: DataFrame, sheets: TableSet, changes: DataFrame) -> DataFrame:
@@ -146,5 +183,5 @@ def _surplus_rows(sheets: TableSet) -> DataFrame:
 
 def _upload_log(tables: DataFrame, roles: DataFrame, totals: DataFrame) -> DataFrame:
     figures = totals.groupBy("table_id").agg(row_count("n_groups"), F.sum("value").alias("total"))
-    log = tables.select("table_id", "status").join(roles.join(figures, "table_id"), "table_id", "left")
+    log = tables.select("table_id", "status", "headings").join(roles.join(figures, "table_id"), "table_id", "left")
     return log.withColumn("status", F.expr(f"if(status = '{OK}' AND n_rows IS NULL, '{NO_DATA}', status)"))

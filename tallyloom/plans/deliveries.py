@@ -16,7 +16,7 @@ from tallyloom.functions.labels import file_stem
 from tallyloom.operators.windows import over_result, position
 from tallyloom.session import task_slots
 from tallyloom.sinks.files import write_files
-from tallyloom.sinks.store import Store
+from tallyloom.sinks.store import Store, Upsert
 from tallyloom.sources.extracts import accepted, parse_extracts, rejected
 from tallyloom.staging import stage, staging_scope
 
@@ -46,29 +46,40 @@ def land_current(deliveries: DataFrame, folder: str) -> None:
     write_files(texts.join(names, "drop_id").repartition(task_slots(deliveries.sparkSession), "drop_id"), folder)
 
 
+@staging_scope()
 def reload(deliveries: DataFrame, schema: Mapping[str, str], folder: str) -> Store:
     """Apply a run's deliveries to the stored table. Their order, repeats and split into runs make no difference."""
-    return apply_deliveries(Store(deliveries.sparkSession, folder), deliveries, schema).commit()
+    store = Store(deliveries.sparkSession, folder)
+    apply_deliveries(store, deliveries, schema)
+    return store.commit()
 
 
-@staging_scope()
 def apply_deliveries(
     store: Store,
     deliveries: DataFrame,
     schema: Mapping[str, str],
     digest: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Store:
+) -> DataFrame:
     """Write, for the caller to commit, the deliveries that supersede what the store holds.
 
     Repeated deliveries are ignored, and stale ones are logged but never parsed. ``digest`` may
     reduce the accepted records before they are stored. Rejected ones go to ``quarantine``.
+    Only the delivered names are looked up in ``current``. Returns the ``drop_id`` of each delivery
+    that became or ceased to be current.
     """
     fresh = stage(store.unseen("log", deliveries.select(*_KEYS, "delivered_at").distinct(), "drop_id"))
-    log = fresh.union(store.read("log")) if "log" in store else fresh
-    winners = latest_deliveries(log).join(fresh, "drop_id", "left_semi")
+    held = stage(store.matching("current", fresh, "file_name"))
+    contenders = latest_deliveries(fresh.unionByName(held)).drop("n_deliveries")
+    winners = stage(contenders.join(held, ["file_name", "drop_id"], "left_anti"))
+    superseded = held.join(winners, "file_name", "left_semi").select("drop_id")
     texts = deliveries.dropDuplicates(["drop_id"]).join(winners, "drop_id", "left_semi")
     records = stage(parse_extracts(texts, _KEYS, schema))
-    return store.write(append={"log": fresh, "rows": digest(accepted(records)), "quarantine": rejected(records, _KEYS)})
+    rows, quarantine = digest(accepted(records)), rejected(records, _KEYS)
+    store.write(
+        append={"log": fresh, "superseded": superseded, "rows": rows, "quarantine": quarantine},
+        upsert={"current": Upsert(winners, ["file_name"])},
+    )
+    return winners.select("drop_id").union(superseded)
 
 
 def current_files(store: Store) -> DataFrame:
@@ -77,7 +88,7 @@ def current_files(store: Store) -> DataFrame:
 
 def current_rows(store: Store) -> DataFrame:
     """The stored table: the rows of each file's current delivery."""
-    return store.read("rows").join(current_files(store), "drop_id", "left_semi")
+    return store.read("rows").join(store.read("superseded"), "drop_id", "left_anti")
 
 
 def file_totals(store: Store) -> DataFrame:
@@ -91,4 +102,5 @@ def file_totals(store: Store) -> DataFrame:
 
 def compact(store: Store) -> Store:
     """Rewrite the stored rows without those of superseded deliveries."""
-    return store.write({"rows": current_rows(store), "log": store.read("log")}).commit()
+    none = store.read("superseded").limit(0)
+    return store.write({"rows": current_rows(store).orderBy("drop_id"), "superseded": none}).commit()

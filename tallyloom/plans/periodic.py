@@ -10,7 +10,7 @@ from tallyloom.functions.aggregates import mean, merged_figures, totals_of
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import column
 from tallyloom.operators.periods import keyed_period_figures, period_figures
-from tallyloom.sinks.store import Store, in_parts
+from tallyloom.sinks.store import Store, Upsert
 from tallyloom.staging import stage, staging_scope
 
 
@@ -31,36 +31,30 @@ def publish_periods(frame: DataFrame, time: str, measures: Sequence[str], cadenc
 
 @staging_scope()
 def merge_new_rows(source: DataFrame, row_id: str, arrival: str, spec: PeriodTotals, folder: str) -> Store:
-    """Merge the rows of an append-only source that arrived since the last run into the stored ``totals``.
+    """Merge the rows of ``source`` that no earlier run has seen into the stored ``totals``.
 
-    The store records the latest ``arrival`` it has merged, and in ``frontier`` the ids of that very
-    instant. So older rows are filtered out at the scan, a run may end in the middle of an instant,
-    and repeating a run changes nothing.
+    Rows are told apart by ``row_id``, so runs may overlap or be repeated, and a row counts however
+    late it becomes visible. The fact ``merged_through`` is the latest ``arrival`` so far; a caller
+    with a long history passes only the rows since some time before that.
     """
     store = Store(source.sparkSession, folder)
-    arrived, time_type = column(arrival), source.schema[arrival].dataType
-    mark = store.facts.get("merged_through")
-    new = source
-    if mark is not None:
-        merged_through = F.lit(mark).cast(time_type)
-        at_mark = store.unseen("frontier", source.where(arrived == merged_through), row_id)
-        new = source.where(arrived > merged_through).unionByName(at_mark)
-    latest = new.agg(F.max(arrived).cast("string")).first()[0]
-    if latest is None and "totals" in store:
+    needed = map(column, dict.fromkeys([row_id, arrival, spec.time, spec.key, spec.measure]))
+    new = stage(store.unseen("merged_ids", source.select(*needed), row_id))
+    mark = F.lit(store.facts.get("merged_through")).cast(source.schema[arrival].dataType)
+    n_new, latest = new.agg(F.count("*"), F.greatest(F.max(column(arrival)), mark).cast("string")).first()
+    if n_new == 0 and "totals" in store:
         return store
-
-    frontier = new.where(arrived == F.lit(latest).cast(time_type)).select(row_id)
     additions = keyed_period_figures(new, spec.time, spec.key, spec.measure, spec.cadence)
     return store.write(
-        replace={"frontier": frontier.union(store.read("frontier")) if mark and latest == mark else frontier},
-        patch={"totals": lambda: merged_months(store, additions, spec.key)},
+        append={"merged_ids": new.select(column(row_id)).sortWithinPartitions(column(row_id))},
+        upsert={"totals": merged_totals(store, additions, spec.key)},
     ).commit(merged_through=latest)
 
 
-def merged_months(store: Store, additions: DataFrame, key: str, counts: Sequence[str] = ("n_rows",)) -> DataFrame:
-    """The months of ``totals`` that ``additions`` fall into, with those merged in. Other months are not read."""
-    additions = stage(additions)
-    month = F.trunc(F.col("period_start").cast("date"), "month")
-    both = store.touched("totals", additions, month).select(*additions.columns).union(additions)
-    merged = both.groupBy("period_start", "period_end", key).agg(*totals_of(*counts), *merged_figures())
-    return in_parts(merged.withColumn("mean", mean()), month)
+def merged_totals(store: Store, additions: DataFrame, key: str, counts: Sequence[str] = ("n_rows",)) -> Upsert:
+    """The rows of ``totals`` that ``additions`` insert or update. They are found by the ``day`` a period starts on."""
+    additions = stage(additions.selectExpr("date(period_start) AS day", "*"))
+    keys = ["day", "period_start", "period_end", key]
+    both = store.matching("totals", additions, *keys).drop("mean").unionByName(additions)
+    merged = both.groupBy(*keys).agg(*totals_of(*counts), *merged_figures())
+    return Upsert(merged.withColumn("mean", mean()), keys)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.folders import literal_path
 from tallyloom.functions.aggregates import sorted_list, total
 from tallyloom.functions.cells import present
 from tallyloom.functions.columns import constant
@@ -14,6 +15,7 @@ from tallyloom.operators import set_charts, strict
 from tallyloom.operators.charts import Charts
 from tallyloom.operators.rows import ANALYSIS_PREVIEW_ROWS
 from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, keyed_as
+from tallyloom.session import in_parallel
 from tallyloom.sinks import documents, workbooks
 from tallyloom.sinks.shards import DATA_TAB
 from tallyloom.sinks.store import Store
@@ -42,8 +44,8 @@ def request_charts(requests: TableSet, tables: DataFrame) -> Charts:
 def answer_requests(log: DataFrame, folder: str) -> Store:
     """Answer every analysis request that the store has not answered yet, exactly once.
 
-    ``responses`` gets each JSON document, or an error for a rejected request. ``answers`` gets one
-    row per request that says what its response holds.
+    ``responses`` gets one line of JSON per request, whatever its size: the analysis, or an error.
+    ``answers`` gets one row per request that says what its response holds.
     """
     return write_answers(log, Store(log.sparkSession, folder)).commit()
 
@@ -56,15 +58,29 @@ def write_answers(log: DataFrame, store: Store) -> Store:
     previews = first_rows.groupBy("table_id").agg(sorted_list("row_no", "cells")["cells"].alias("preview"))
     tables = stage(strict.described(requests).join(previews, "table_id", "left"))
     charts = request_charts(requests, tables)
-    return store.write(append={"responses": lambda: _responses(tables, charts), "answers": _answers(tables, charts)})
+
+    def write_responses(folder: str) -> None:
+        documents.write_lines(_responses(tables, charts), "request_id", folder)
+
+    in_parallel(store.spark, [
+        lambda: store.write_files("responses", write_responses, append=True),
+        lambda: store.write(append={"answers": _answers(tables, charts)}),
+    ])
+    return store
+
+
+def read_responses(store: Store) -> DataFrame:
+    """The ``request_id`` and JSON ``response`` of every answered request."""
+    lines = store.spark.read.text([literal_path(path) for path in store.paths("responses")]).toDF("response")
+    return lines.select(F.regexp_extract("response", r"-?\d+", 0).cast("long").alias("request_id"), "response")
 
 
 @staging_scope()
 def export_requests(log: DataFrame, folder: str) -> Store:
     """Write each export request's payload as a workbook with typed cells, and log every request in ``exports``.
 
-    Files are called ``<request id>-<file name>``, so requests of the same second keep apart. The
-    log's cell counts and total are read back from the workbooks.
+    Files are called ``<request id>-<file name>``, so requests of the same second keep apart, and
+    ``volumes`` lists each with its rows. The log's cell counts and total are read back from them.
     """
     spark = log.sparkSession
     requests = load_requests(distinct_requests(log, "export"))
@@ -88,7 +104,8 @@ def export_requests(log: DataFrame, folder: str) -> Store:
         "array_size(headings) AS n_columns",
         *(f"if(status = '{OK}', coalesce({name}, 0), NULL) AS {name}" for name in tallies.columns[1:]),
     )
-    return store.write({"exports": exports}).commit()
+    volumes = keyed_as("request_id", workbooks.volumes(books), "file_name", "n_rows")
+    return store.write({"exports": exports, "volumes": volumes}).commit()
 
 
 def _written_cells(files: DataFrame) -> DataFrame:
@@ -124,7 +141,7 @@ def _responses(tables: DataFrame, charts: Charts) -> DataFrame:
     analyses = documents.assemble(_heads(tables.where(status == OK)), charts)
     refusal = F.struct(status.alias("error"), constant(MESSAGES, "map<string, string>")[status].alias("message"))
     refusals = tables.where(status != OK).select("table_id", F.lit(0), json_text(refusal))
-    return keyed_as("request_id", analyses.union(refusals))
+    return analyses.union(refusals)
 
 
 def _heads(tables: DataFrame) -> DataFrame:

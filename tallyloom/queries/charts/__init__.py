@@ -14,8 +14,8 @@ from tallyloom.specs import ChartSpec
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouped data of every stored chart spec, from one pass over the ledger. A bad spec gives an error row."""
-    specs = charts.stored_specs(read_table(spark, data_dir, "chart_specs"), "chart_id")
-    return charts.ChartList(ledger(spark, data_dir), specs).grouped().points_and_errors()
+    specs = read_table(spark, data_dir, "chart_specs")
+    return charts.stored_charts(ledger(spark, data_dir), specs, "chart_id").points_and_errors()
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on users' stored data files and the reports defined on them."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tallyloom.sources.tables import read_table
 from tallyloom.staging import stage
 
 CAUGHT_UP_TO = datetime(2024, 5, 1)
+UPLOAD_TABLES = ("source_files", "formatted_workbooks")
 
 
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,17 @@ def auto_report_delimited_uploads(spark: SparkSession, data_dir: str) -> DataFra
     return auto.report_uploads(_files(spark, data_dir), folder, detect_delimiters=True).read("uploads")
 
 
+def displayed_workbook_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a report without a config on every uploaded workbook's displayed text, and return their sections."""
+    uploaded = reduce(DataFrame.union, (
+        read_table(spark, data_dir, name).selectExpr(f"'{name}/' || file_id AS file_id", "file_path", "file_bytes")
+        for name in UPLOAD_TABLES
+    ))
+    sections = auto.report_sections(auto.report_displayed(uploaded, fresh_folder(spark, "displayed_reports")))
+    origin = "split_part(file_id, '/', 1) AS table_name", "bigint(split_part(file_id, '/', 2)) AS file_id"
+    return sections.selectExpr(*origin, "section", "pos", "label", "value")
+
+
 def run_configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report definition once, and return the run log."""
     folder = fresh_folder(spark, "configured_reports")
@@ -70,7 +83,7 @@ def report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report definition, write each finished report as a workbook, and list the workbooks' tabs."""
     folder = fresh_folder(spark, "report_workbooks")
     store = configured.run_reports(*_definitions_and_files(spark, data_dir), RUN_TIME, folder)
-    return downloads.report_workbooks(store).read("workbook_tabs")
+    return downloads.report_workbooks(store).read("workbook_tabs").drop("path")
 
 
 def configured_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +97,19 @@ def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduled.catch_up(*_definitions_and_files(spark, data_dir), CAUGHT_UP_TO, folder).read("history")
 
 
+def scheduled_report_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the whole report of every scheduled firing, and return the figures of its statistics and charts."""
+    folder = fresh_folder(spark, "delivered_reports")
+    store = scheduled.deliver(*_definitions_and_files(spark, data_dir), CAUGHT_UP_TO, folder)
+    return scheduled.delivered_figures(store)
+
+
+def dispatch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every report through to a queued message, and return what each one sends or why it sends nothing."""
+    stores = outbox.dispatch(*_definitions_and_files(spark, data_dir), RUN_TIME, fresh_folder(spark, "dispatch"))
+    return outbox.audit(*stores, RUN_TIME)
+
+
 def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a message for each finished report, and return those queued along with the incomplete ones."""
     messages = stage(outbox.compose_messages(*_definitions_and_files(spark, data_dir), RUN_TIME))

@@ -79,7 +79,7 @@ def sheet_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every sheet's three tabs as a workbook to download, and list the workbooks' tabs."""
     folder = fresh_folder(spark, "sheet_workbooks")
     store = auto.export_sheets(*_sheets_and_changes(spark, data_dir), folder)
-    return downloads.sheet_workbooks(store).read("workbook_tabs")
+    return downloads.sheet_workbooks(store).read("workbook_tabs").drop("path")
 
 
 def learn_role_picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The JSON document of an analysis, assembled from fragments so that its size is not limited by a task.
 
 A document has ``rows``, ``columns``, ``stats``, ``preview`` and ``charts``. Only the charts can
-grow with the data, so each of their points is a fragment of its own.
+grow with the data, so each of their points is a fragment of its own. Fragments are joined into
+parts in parallel, and the task that writes a document only streams its parts out in order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,11 @@ from tallyloom.functions.numbers import finite, round_scaled
 from tallyloom.operators.charts import Charts
 from tallyloom.operators.profile import STAT_NAMES
 from tallyloom.operators.windows import over_groups, running_sum
+from tallyloom.sinks.files import write_files
 from tallyloom.staging import stage
 
-# A document longer than this is stored in several parts, to be concatenated.
-PART_CHARACTERS = 32_000_000
+# How much of a document is held in memory at a time. It has no effect on what is written.
+PART_CHARACTERS = 1 << 20
 
 # Fragments are joined in this order. Brackets open at position 0 of their level and close at `_LAST`.
 _ORDER = ["chart_pos", "series_pos", "pos"]
@@ -59,6 +61,24 @@ def assemble(heads: DataFrame, charts: Charts) -> DataFrame:
     )
 
 
+def write_document(parts: DataFrame, file_name: str, folder: str) -> None:
+    """Write the one document of `assemble` as one file."""
+    in_order = parts.repartition(1).sortWithinPartitions("part_no")
+    write_files(in_order.select(F.lit(file_name).alias("file_name"), F.col("text").alias("content")), folder)
+
+
+def write_lines(parts: DataFrame, key: str, folder: str) -> None:
+    """Write documents as JSON Lines: each is one line, and has its ``table_id`` as the first member, called ``key``."""
+    keyed = F.concat(F.format_string(f'{{"{key}":%d,', "table_id"), F.substr("text", F.lit(2)))
+    own = F.struct("part_no", F.when(F.col("part_no") == 0, keyed).otherwise(F.col("text")).alias("text"))
+    line_end = F.struct(F.lit(_LAST).alias("part_no"), F.lit("\n").alias("text"))
+    pieces = F.when(F.col("part_no") == 0, F.array(own, line_end)).otherwise(F.array(own))
+    dealt = parts.select("table_id", F.inline(pieces)).repartition("table_id")
+    in_order = dealt.sortWithinPartitions("table_id", "part_no")
+    file_name = F.format_string("part-%07d.jsonl", F.spark_partition_id())
+    write_files(in_order.select(file_name.alias("file_name"), F.col("text").alias("content")), folder)
+
+
 def _listed(item: Column, is_first: str) -> Column:
     return F.concat(F.expr(f"if({is_first}, '', ',')"), item)
 

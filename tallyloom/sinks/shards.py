@@ -3,8 +3,12 @@
 An export is published through a `Store`, so a reader sees the shards of exactly one run.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -16,20 +20,21 @@ from tallyloom.functions.columns import column, columns_of_type, nan_to_null
 from tallyloom.functions.labels import PRECISE_TIMES, preview_text
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import over_result, position, running_sum
-from tallyloom.session import task_slots
+from tallyloom.session import ship_package, task_slots
 from tallyloom.sinks import xlsx
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
 from tallyloom.sinks.workbooks import MAX_DATA_ROWS, header_xml, typed_row_xml
 from tallyloom.sources.files import read_files
 from tallyloom.sources.workbooks import sheet_rows
-from tallyloom.staging import stage
+from tallyloom.staging import staging_scope
 
 FORMATS = ("csv", "parquet", "xlsx")
 DATA_TAB = "Data"
 
-# Spark numbers its output files with five digits, so more than this would not sort by name.
+# Spark numbers tasks with five digits and a task's files with three, so more would not sort by name.
 MAX_SHARDS = 100_000
+FULL_SHARDS_PER_TASK = 100
 
 # Standard CSV that keeps every character: doubled quotes, no trimming, line breaks inside quotes.
 _CSV_OPTIONS = {
@@ -44,6 +49,7 @@ _CSV_OPTIONS = {
 }
 
 
+@staging_scope()
 def export_table(
     frame: DataFrame,
     order: str,
@@ -56,17 +62,23 @@ def export_table(
     """Write all rows, in ascending ``order``, as CSV, Parquet or workbook shards.
 
     The order column itself is written unless ``keep_order`` is false. There is one shard per task
-    slot unless ``n_shards`` says otherwise; a workbook shard that would have more than
-    ``max_rows`` data rows is cut into several.
+    slot unless ``n_shards`` says otherwise; a shard that would have more than ``max_rows`` data
+    rows is cut into several. For CSV and Parquet, ``offsets`` says how many rows precede each.
     """
-    writers = {"csv": _write_csv, "parquet": _write_parquet, "xlsx": partial(_write_workbook_shards, max_rows=max_rows)}
+    writers = {"csv": _write_csv, "parquet": _write_parquet, "xlsx": _write_workbook_shards}
     if file_format not in writers:
         raise ValueError(f"Expected one of {', '.join(FORMATS)}, not {file_format!r}.")
     spark = frame.sparkSession
-    n_ranges = min(n_shards or task_slots(spark), MAX_SHARDS)
+    n_ranges = max(n_shards or task_slots(spark), math.ceil(frame.count() / (FULL_SHARDS_PER_TASK * max_rows)))
+    if n_ranges > MAX_SHARDS:
+        raise ValueError(f"More than {MAX_SHARDS} ranges would not sort by name; ask for fewer or larger shards.")
     ranged = nan_to_null(frame).repartitionByRange(n_ranges, column(order)).sortWithinPartitions(column(order))
     rows = ranged if keep_order else ranged.drop(order)
-    store = Store(spark, folder).write_files("shards", partial(writers[file_format], rows))
+    store = Store(spark, folder).cleared().write_files("shards", partial(writers[file_format], rows, max_rows))
+    if file_format != "xlsx":
+        sizes = _scan(spark, store.paths("shards")[0], rows.schema, file_format).groupBy("_shard").agg(row_count())
+        placed = over_result(sizes, ["_shard"], so_far=running_sum("n_rows"))
+        store.write({"offsets": placed.selectExpr("_shard AS file_name", "so_far - n_rows AS offset")})
     return store.commit(format=file_format, schema=rows.schema.jsonValue())
 
 
@@ -80,39 +92,49 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     (shards,), schema = store.paths("shards"), StructType.fromJson(store.facts["schema"])
     if store.facts["format"] == "xlsx":
         return _read_workbook_shards(spark, shards, schema)
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).format(store.facts["format"])
-    return _with_position(reader.load(literal_path(shards)))
+    rows = _scan(spark, shards, schema, store.facts["format"])
+    placed = lookup_join(rows, store.read("offsets").toDF("_shard", "_offset"), ["_shard"], F.col("_index"))
+    return placed.selectExpr("* EXCEPT (_shard, _offset, _index)", "_offset + _index + 1 AS pos")
 
 
-def _write_csv(rows: DataFrame, folder: str) -> None:
+def _write_csv(rows: DataFrame, max_rows: int, folder: str) -> None:
     texts = {name: filled(column(name)) for name in columns_of_type(rows, StringType)}
     if len(rows.columns) == 1:
         # A lone null would be a blank line, which is no record, so it is written as empty quotes.
         texts = {name: preview_text(column(name)) for name in rows.columns}
-    rows.withColumns(texts).write.options(**_CSV_OPTIONS).csv(folder)
+    rows.withColumns(texts).write.options(**_CSV_OPTIONS, maxRecordsPerFile=max_rows).csv(folder)
 
 
-def _write_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
+def _write_parquet(rows: DataFrame, max_rows: int, folder: str) -> None:
+    rows.write.options(maxRecordsPerFile=max_rows).parquet(folder)
 
 
-def _write_workbook_shards(rows: DataFrame, folder: str, max_rows: int) -> None:
+def _write_workbook_shards(rows: DataFrame, max_rows: int, folder: str) -> None:
     header = rows.sparkSession.range(1).select(header_xml(rows.columns)).first()[0]
     lines = rows.select(F.spark_partition_id().alias("partition"), typed_row_xml(rows, rows.columns).alias("xml"))
     write_files(lines, folder, partial(xlsx.pack_shards, DATA_TAB, header, max_rows))
 
 
-def _with_position(scan: DataFrame) -> DataFrame:
-    """Number rows from the sizes of the pieces they were read in, without sorting them.
-
-    A task numbers the rows of a piece consecutively. Staging pins those numbers down.
-    """
-    piece = F.struct("_metadata.file_name", "_metadata.file_block_start")
-    rows = stage(scan.withColumns({"_piece": piece, "_id": F.monotonically_increasing_id()}))
-    pieces = rows.groupBy("_piece").agg(row_count(), F.max("_id").alias("last_id"))
-    placed = over_result(pieces, ["_piece"], last_pos=running_sum("n_rows"))
-    shifted = lookup_join(rows, placed.selectExpr("_piece", "last_pos - last_id AS _shift"), ["_piece"], F.col("_id"))
-    return shifted.selectExpr("*", "_id + _shift AS pos").drop("_piece", "_id", "_shift")
+def _scan(spark: SparkSession, folder: str, schema: StructType, file_format: str) -> DataFrame:
+    """The rows with the name of their ``_shard`` and their ``_index`` in it."""
+    ship_package()
+    scan = spark.read.schema(schema).options(**_CSV_OPTIONS).format(file_format).load(literal_path(folder))
+    shard = F.col("_metadata.file_name")
+    counted = F.arrow_udf(_index_in_run, "long").asNondeterministic()(F.xxhash64(shard))
+    index = counted if file_format == "csv" else F.col("_metadata.row_index")
+    return scan.withColumns({"_shard": shard, "_index": index})
+
+
+def _index_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each row's index among its neighbours of equal value. One task reads a CSV shard whole and in order."""
+    previous, n_before = None, 0
+    for batch in batches:
+        values, places = batch.to_numpy(), np.arange(len(batch))
+        starts_run = np.append(values[:1] != previous, values[1:] != values[:-1])
+        indexes = places - np.maximum.accumulate(np.where(starts_run, places, -n_before))
+        if len(batch):
+            previous, n_before = values[-1], indexes[-1] + 1
+        yield pa.array(indexes)
 
 
 def _read_workbook_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

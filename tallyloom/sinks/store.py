@@ -4,26 +4,43 @@ Every write goes to a folder of its own, ``<dataset>/<attempt>/``, and becomes v
 numbered file in ``_commits/`` names it. So a stopped run leaves the previous results readable,
 a rerun never mixes with the leftovers of an earlier one, and nothing is overwritten or deleted.
 A store takes one writer at a time.
+
+An incremental job writes only its new or changed rows, and looks stored rows up by ranges of their
+first column, which Parquet's statistics prune. Its folders are merged in tiers, so their number
+grows with the logarithm of the runs.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.folders import Folder, literal_path
+from tallyloom.functions.columns import column
+from tallyloom.operators.joins import covering_ranges
 from tallyloom.session import in_parallel, task_slots
 
 PART = "_part"
+VERSION = "_version"
+FOLDERS_PER_TIER = 16
 
 # A dataset to write, or a function that plans it where planning itself runs jobs.
 Planned = DataFrame | Callable[[], DataFrame]
 
 
+class Upsert(NamedTuple):
+    """``rows`` that take the place of all stored rows with the same ``keys``, which are never null."""
+
+    rows: Planned
+    keys: Sequence[str]
+
+
 def in_parts(frame: DataFrame, part: Column, *order: str) -> DataFrame:
     """Lay a dataset out in one folder per value of ``part``, with its files sorted by ``order`` if there is one.
 
@@ -40,29 +57,32 @@ class Store:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._commits = Folder(spark, f"{self.folder}/_commits")
-        latest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
-        state = json.loads(self._commits.read_file(latest)) if latest else {"version": 0, "datasets": {}, "facts": {}}
-        self.version: int = state["version"]
-        self.facts: dict = state["facts"]
-        self._datasets: dict[str, dict] = state["datasets"]
+        self.version = self._latest_version()
+        state = json.loads(self._commits.read_file(_commit_name(self.version))) if self.version else {}
+        self.facts: dict = state.get("facts", {})
+        self._datasets: dict[str, dict] = state.get("datasets", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
 
     def paths(self, name: str, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold a dataset, or only the named parts of it."""
+        """The folders that hold a dataset, oldest first, or only the named parts of it."""
         stored = self._datasets[name]["folders"]
         return [f"{self.folder}/{path}" for path, part in stored.items() if parts is None or part in parts]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(self._datasets[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*map(literal_path, self.paths(name, parts)))
+        return self._current(name, self._scan(name, self.paths(name, parts))).drop(VERSION)
+
+    def matching(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
+        """The stored rows whose keys occur in ``frame``; of a dataset not yet written, none, in ``frame``'s columns."""
+        if name not in self:
+            return frame.limit(0)
+        wanted = self._near(name, frame, keys[0]).join(frame, list(keys), "left_semi")
+        return self._current(name, wanted).drop(VERSION)
 
     def unseen(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
         """The rows of ``frame`` whose keys the dataset does not hold yet."""
-        if name not in self:
-            return frame
-        return frame.join(self.read(name).select(*keys).distinct(), list(keys), "left_anti")
+        return frame.join(self._near(name, frame, keys[0]), list(keys), "left_anti") if name in self else frame
 
     def bucket(self, key: Column | str) -> Column:
         """The hash bucket of a key. Their number is set by the cluster that first writes the store."""
@@ -78,32 +98,26 @@ class Store:
         bucket = self.spark.range(1).select(self.bucket(wanted).cast("string")).first()[0]
         return self.read(name, {bucket}).where(F.col(key) == wanted)
 
-    def touched(self, name: str, updates: DataFrame, part: Column) -> DataFrame:
-        """The stored rows of every part that ``updates`` falls into; the other parts are not read."""
-        if name not in self:
-            return updates.limit(0)
-        return self.read(name, {row[0] for row in updates.select(part.cast("string")).distinct().collect()})
-
     def write(
         self,
         replace: Mapping[str, Planned] | None = None,
         append: Mapping[str, Planned] | None = None,
-        patch: Mapping[str, Planned] | None = None,
+        upsert: Mapping[str, Upsert] | None = None,
     ) -> "Store":
-        """Write datasets side by side. A patch, laid out `in_parts`, replaces the parts it holds."""
-        modes = {"replace": replace, "append": append, "patch": patch}
+        """Write datasets side by side. A dataset takes one upsert per commit."""
         in_parallel(self.spark, [
-            partial(self._write_dataset, name, frame, mode)
-            for mode, frames in modes.items()
-            for name, frame in (frames or {}).items()
+            *(partial(self._write_dataset, name, rows, False) for name, rows in (replace or {}).items()),
+            *(partial(self._write_dataset, name, rows, True) for name, rows in (append or {}).items()),
+            *(partial(self._write_dataset, name, rows, True, keys) for name, (rows, keys) in (upsert or {}).items()),
         ])
         return self
 
-    def write_files(self, name: str, writer: Callable[[str], None]) -> "Store":
-        """Replace a dataset of any format with what ``writer`` puts into the folder it is given."""
+    def write_files(self, name: str, writer: Callable[[str], None], append: bool = False) -> "Store":
+        """Replace, or add to, a dataset of any format with what ``writer`` puts into the folder it is given."""
         attempt = f"{name}/{uuid.uuid4().hex}"
         writer(f"{self.folder}/{attempt}")
-        self._datasets[name] = {"folders": {attempt: None}}
+        earlier = self._datasets[name]["folders"] if append and name in self else {}
+        self._datasets[name] = {"folders": earlier | {attempt: None}}
         return self
 
     def withdraw(self, name: str) -> None:
@@ -118,22 +132,69 @@ class Store:
     def commit(self, **facts: object) -> "Store":
         """Publish everything written so far in one step, with JSON ``facts`` such as a job's progress."""
         state = {"version": self.version + 1, "datasets": self._datasets, "facts": self.facts | facts}
-        self._commits.create_file(f"{state['version']:010d}.json", json.dumps(state, indent=1).encode())
+        self._commits.create_file(_commit_name(state["version"]), json.dumps(state, indent=1).encode())
         self.version, self.facts = state["version"], state["facts"]
         return self
 
-    def _write_dataset(self, name: str, planned: Planned, mode: str) -> None:
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by doubling and halving, without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not Folder(self.spark, f"{self.folder}/_commits/{_commit_name(version)}").exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._datasets[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+    def _near(self, name: str, frame: DataFrame, key: str) -> DataFrame:
+        return self._scan(name, self.paths(name)).where(covering_ranges(frame, key))
+
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of a dataset's rows that no later upsert among them has replaced."""
+        if not (keys := self._datasets[name].get("keys")):
+            return rows
+        latest = rows.groupBy(*map(column, keys)).agg(F.max(VERSION).alias(VERSION))
+        return rows.join(latest, [*keys, VERSION], "left_semi").select(*map(column, rows.columns))
+
+    def _write_dataset(self, name: str, planned: Planned, adds: bool, keys: Sequence[str] = ()) -> None:
         frame = planned if isinstance(planned, DataFrame) else planned()
+        if keys:
+            frame = frame.sortWithinPartitions(*map(column, keys)).withColumn(VERSION, F.lit(self.version + 1))
+        earlier = self._datasets[name] if adds and name in self else {}
+        self._datasets[name] = {
+            "schema": frame.drop(PART).schema.jsonValue(),
+            "keys": list(keys),
+            "folders": earlier.get("folders", {}) | self._write_folders(name, frame),
+            "n_writes": earlier.get("n_writes", 0) + 1,
+        }
+        if PART not in frame.columns:
+            self._merge_full_tiers(name)
+
+    def _write_folders(self, name: str, frame: DataFrame) -> dict[str, str | None]:
         attempt = f"{name}/{uuid.uuid4().hex}"
         target = f"{self.folder}/{attempt}"
-        if PART in frame.columns:
-            frame.write.partitionBy(PART).parquet(target)
-            entries = (entry for entry in Folder(self.spark, target).names() if entry.startswith(f"{PART}="))
-            written = {f"{attempt}/{entry}": entry.partition("=")[2] for entry in entries}
-        else:
+        if PART not in frame.columns:
             frame.write.parquet(target)
-            written = {attempt: None}
-        earlier = self._datasets[name]["folders"] if name in self and mode != "replace" else {}
-        superseded = set(written.values()) if mode == "patch" else set()
-        kept = {path: part for path, part in earlier.items() if part not in superseded}
-        self._datasets[name] = {"schema": frame.drop(PART).schema.jsonValue(), "folders": kept | written}
+            return {attempt: None}
+        frame.write.partitionBy(PART).parquet(target)
+        entries = (entry for entry in Folder(self.spark, target).names() if entry.startswith(f"{PART}="))
+        return {f"{attempt}/{entry}": entry.partition("=")[2] for entry in entries}
+
+    def _merge_full_tiers(self, name: str) -> None:
+        """Like carrying in a count: each full tier of the newest folders becomes one, sorted by the first column."""
+        dataset = self._datasets[name]
+        n_writes = dataset["n_writes"]
+        while n_writes % FOLDERS_PER_TIER == 0:
+            tier = self._current(name, self._scan(name, self.paths(name)[-FOLDERS_PER_TIER:]))
+            merged = self._write_folders(name, tier.orderBy(column(tier.columns[0])))
+            dataset["folders"] = dict.fromkeys(list(dataset["folders"])[:-FOLDERS_PER_TIER]) | merged
+            n_writes //= FOLDERS_PER_TIER
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,94 +1,130 @@
 """CSV files of any size, read in parallel even when quoted fields hold line breaks.
 
 Spark's own reader must choose: it either splits a file and tears such records apart, or gives the
-whole file to one task. Here a file is split into blocks of lines. Each block works out whether it
-would end inside a quote, both if it began outside one and if it began inside. Running aggregates
-over those two flags tell which blocks really do, and each of these is joined to the next.
+whole file to one task. Here each block of a file first works out how it would end, both if it
+began outside a quote and if it began inside. Running aggregates over those flags tell how each block
+really begins and how many records precede it. Only records that cross blocks are ever shuffled.
 """
 
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.folders import Folder, literal_path
+from tallyloom.folders import Folder, arrow_location
 from tallyloom.functions import csv_text
-from tallyloom.functions.aggregates import sorted_list
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.windows import group_sum, over_groups, running_max, running_sum
+from tallyloom.operators.windows import over_groups, running_max, running_sum
+from tallyloom.session import ship_package, task_slots
 from tallyloom.staging import stage
 
-# A prime, so that records of any regular number of lines cannot straddle every block's end.
-BLOCK_LINES = 251
+BLOCK_BYTES = 4 << 20
 
-_BLOCK = ["file_name", "place"]
+# A record is one value in one row, so it has to fit a task. Only a quote left open makes one this long.
+MAX_RECORD_BYTES = 256 << 20
 
+_BLOCK, _RECORD = ["file_name", "place"], ["file_name", "row_no"]
+_REST_OF_LINE = re.compile(rb"[^\r\n]*+[\r\n]?")
 
-def read_records(spark: SparkSession, path: str, names: Sequence[str], separator: str = ",") -> DataFrame:
-    """``file_name``, ``row_no`` from 0 and ``record`` for one file, or for the named files of a folder.
+
+def read_records(files: DataFrame, path: str, separator: str = ",") -> DataFrame:
+    """``file_name``, ``row_no`` from 0, ``record`` and ``is_utf8`` for some of the rows of `read_files` of ``path``.
 
     Bytes that are not UTF-8 become replacement characters, and ``is_utf8`` is false for their block.
+    A record of more than `MAX_RECORD_BYTES` is not put together: it is null, for the caller to report.
     """
-    paths = [f"{path}/{name}" for name in names] if Folder(spark, path).is_folder() else [path]
-    text = F.col("text")
-    blocks = stage(_line_blocks(spark, paths).withColumns({
-        "opens": csv_text.ends_in_quote(text, separator),
-        "stays_open": csv_text.ends_in_quote(F.concat(F.lit('"'), text), separator),
-        "n_bytes": F.octet_length(text) + 1,
-    }))
-    if not blocks.where("opens").isEmpty():
-        blocks = (
-            lookup_join(blocks, _chunk_numbers(blocks.drop("text")), _BLOCK, F.col("place"))
-            .withColumn("text", F.concat(text, "ending"))
-            .groupBy("file_name", "chunk_no")
-            .agg(_joined_lines("place"), F.min("place").alias("place"))
-        )
-
-    chunks = blocks.withColumns({"records": csv_text.records(text, separator), "is_utf8": F.is_valid_utf8(text)})
-    sized = stage(chunks.select("file_name", "place", "is_utf8", "records", F.size("records").alias("n_records")))
-    counted = over_groups(sized.select(*_BLOCK, "n_records"), ["file_name"], ["place"], so_far=running_sum("n_records"))
-    offsets = counted.selectExpr(*_BLOCK, "so_far - n_records AS offset")
-    return (
-        lookup_join(sized, offsets, _BLOCK, F.col("place"))
-        .selectExpr("file_name", "is_utf8", "offset", "posexplode(records)")
-        .selectExpr("file_name", "offset + pos AS row_no", "col AS record", "is_utf8")
-    )
+    places = files.selectExpr("file_name", f"explode(sequence(0L, greatest(length - 1, 0), {BLOCK_BYTES})) AS place")
+    blocks = stage(_numbered(stage(_flags(_with_text(places, path), separator))))
+    crossed = blocks.where("starts_inside OR ends_inside")
+    whole = _pieces(blocks, path, separator).where("NOT is_fragment").select(*_RECORD, "record", "is_utf8")
+    if crossed.isEmpty():
+        return whole
+    return whole.union(_joined(stage(_pieces(crossed, path, separator).where("is_fragment"))))
 
 
-def _line_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of each block, and its ``place`` in the file. A task numbers the lines of a split in order."""
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
-        "value AS text",
+def _flags(blocks: DataFrame, separator: str) -> DataFrame:
+    text = F.col("text")
+    continued = F.concat(F.lit('"'), text)
+    return blocks.select(
+        *_BLOCK,
+        csv_text.ends_in_quote(text, separator).alias("opens"),
+        csv_text.ends_in_quote(continued, separator).alias("stays_open"),
+        F.size(csv_text.records(text, separator)).alias("n_if_outside"),
+        (F.size(csv_text.records(continued, separator)) - 1).alias("n_if_inside"),
     )
-    place = F.expr(f"struct(split, line_id div {BLOCK_LINES} AS block) AS place")
-    return lines.groupBy("file_name", "file_size", place).agg(_joined_lines("line_id"))
-
 
-def _joined_lines(order: str) -> Column:
-    return F.array_join(sorted_list(order, "text")["text"], "\n").alias("text")
 
-
-def _chunk_numbers(flags: DataFrame) -> DataFrame:
-    """Number the runs of blocks that hold only whole records.
+def _numbered(flags: DataFrame) -> DataFrame:
+    """Whether each block starts and ends inside a quote, and the number of the record that it starts with.
 
     A block either keeps the state it begins in, flips it, or ends in the same state whatever it
     began in. So the state after a block is that of the last block of the third kind, flipped once
     for each block of the second kind since.
     """
     in_file = ["file_name"], ["place"]
-    flips = running_sum(F.expr("int(opens AND NOT stays_open)"))
-    counted = over_groups(flags, *in_file, flips=flips, read=running_sum("n_bytes"), in_all=group_sum("n_bytes"))
+    flipped = over_groups(flags, *in_file, flips=running_sum(F.expr("int(opens AND NOT stays_open)")))
     settles = F.expr("if(opens = stays_open, struct(place, int(opens) + flips AS parity), NULL)")
-    ends = over_groups(stage(counted), *in_file, known=running_max(settles)).selectExpr(
-        "file_name",
-        "place",
-        "1 - (coalesce(known.parity, 0) + flips) % 2 AS is_end",
-        # The line reader drops a byte-order mark and the file's last line break, which an open quote takes in.
-        r"if(read = in_all AND file_size - in_all IN (0, 3), '\n', '') AS ending",
+    followers = over_groups(stage(flipped), *in_file, known=running_max(settles)).selectExpr(
+        "file_name", f"place + {BLOCK_BYTES} AS place", "(coalesce(known.parity, 0) + flips) % 2 = 1 AS starts_inside"
+    )
+    states = flags.join(followers, _BLOCK, "left").fillna(False, ["starts_inside"]).selectExpr(
+        *_BLOCK,
+        "starts_inside",
+        "if(starts_inside, stays_open, opens) AS ends_inside",
+        "if(starts_inside, n_if_inside, n_if_outside) AS n_begun",
+    )
+    counted = over_groups(stage(states), *in_file, so_far=running_sum("n_begun"))
+    return counted.selectExpr("* EXCEPT (n_begun, so_far)", "so_far - n_begun - int(starts_inside) AS first_row")
+
+
+def _pieces(blocks: DataFrame, path: str, separator: str) -> DataFrame:
+    """Each block's records. The first and the last may be fragments of longer ones."""
+    records = csv_text.records(F.expr("""if(starts_inside, '"' || text, text)"""), separator)
+    split = _with_text(blocks, path).withColumns({"records": records, "is_utf8": F.is_valid_utf8("text")})
+    return split.withColumn("n_records", F.size("records")).selectExpr("*", "posexplode(records)").selectExpr(
+        *_BLOCK,
+        "first_row + pos AS row_no",
+        "if(starts_inside AND pos = 0, substr(col, 2), col) AS record",
+        "is_utf8",
+        "(starts_inside AND pos = 0) OR (ends_inside AND pos = n_records - 1) AS is_fragment",
     )
-    numbered = over_groups(stage(ends), *in_file, n_ends=running_sum("is_end"))
-    return numbered.selectExpr("file_name", "place", "n_ends - is_end AS chunk_no", "ending")
+
+
+def _joined(fragments: DataFrame) -> DataFrame:
+    sizes = fragments.groupBy(*_RECORD).agg((F.sum(F.octet_length("record")) <= MAX_RECORD_BYTES).alias("fits"))
+    record = F.expr("listagg(if(fits, record, NULL)) WITHIN GROUP (ORDER BY place)")
+    return lookup_join(fragments, sizes, _RECORD, F.col("place")).groupBy(*_RECORD).agg(record, F.every("is_utf8"))
+
+
+def _with_text(blocks: DataFrame, path: str) -> DataFrame:
+    ship_package()
+    source = Folder(blocks.sparkSession, path)
+    folder_uri = source.uri if source.is_folder() else source.uri.rpartition("/")[0]
+    schema = blocks.withColumn("text", F.lit(None).cast("binary")).schema
+    spread = blocks.repartition(task_slots(blocks.sparkSession), *_BLOCK)
+    read = spread.mapInArrow(partial(_read_blocks, folder_uri, BLOCK_BYTES), schema)
+    return read.withColumn("text", F.col("text").cast("string"))
+
+
+def _read_blocks(folder_uri: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, folder = arrow_location(folder_uri)
+    for batch in batches:
+        for no, (name, place) in enumerate(zip(*(batch[key].to_pylist() for key in _BLOCK))):
+            with filesystem.open_input_file(f"{folder}/{name}") as stream:
+                lines = _lines_beginning_in(stream, place, place + size)
+            yield batch[no : no + 1].append_column("text", pa.array([lines], pa.binary()))
+
+
+def _lines_beginning_in(stream: pa.NativeFile, start: int, end: int) -> bytes:
+    """The whole lines that begin in a range of bytes, with their own endings. Both CR and LF end a line."""
+    stream.seek(max(start - 1, 0))
+    lines = bytearray(stream.read(end - stream.tell()))
+    if start:
+        del lines[: _REST_OF_LINE.match(lines).end()]
+    while lines and lines[-1] not in b"\r\n" and (more := stream.read(1 << 16)):
+        lines += _REST_OF_LINE.match(more)[0]
+    return bytes(lines if start else lines.removeprefix(BOM_UTF8))

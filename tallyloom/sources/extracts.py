@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.table_sets import OK, block_of
 from tallyloom.sources.csv_documents import spread_records
 from tallyloom.sources.csv_files import read_records
-from tallyloom.sources.files import file_sizes, read_listed
+from tallyloom.sources.files import read_files
 from tallyloom.staging import stage
 
 # The header of a sales extract and the type of each column.
@@ -25,7 +24,7 @@ SALES_EXTRACT = {
     "Units": "long",
 }
 
-# Files up to this size are read in one piece, which needs no numbering across tasks.
+# Files up to this size are read in one piece, which saves numbering across tasks. The result is the same.
 MAX_WHOLE_FILE_BYTES = 64 << 20
 
 # What a scan adds to each record. The underscore keeps them apart from the extract's own columns.
@@ -36,13 +35,14 @@ _READERS = {"string": present, "double": decimal_value, "long": integer_value, "
 
 
 def scan_extracts(spark: SparkSession, folder: str, schema: Mapping[str, str]) -> DataFrame:
-    """`parse_extracts` of a folder's CSV files, keyed by ``file_name``. A large file is read by many tasks."""
-    sizes = file_sizes(spark, folder, "csv")
-    small = {name: size for name, size in sizes.items() if size <= MAX_WHOLE_FILE_BYTES}
-    texts = read_listed(spark, folder, "csv", small).selectExpr("file_name", "string(content) AS csv_text")
-    parsed = parse_extracts(texts, ["file_name"], schema)
-    large = sorted(sizes.keys() - small)
-    return parsed.union(_scan_in_splits(spark, folder, large, schema)) if large else parsed
+    """`parse_extracts` of a folder's CSV files, keyed by ``file_name``. A large file is read by many tasks.
+
+    A record too large for any task, as after a quote left open in a huge file, is set aside as ``oversized``.
+    """
+    files, is_large = read_files(spark, folder, "csv"), F.col("length") > MAX_WHOLE_FILE_BYTES
+    texts = files.where(~is_large).selectExpr("file_name", "string(content) AS csv_text")
+    parsed, large = parse_extracts(texts, ["file_name"], schema), files.where(is_large).drop("content")
+    return parsed.union(_scan_in_splits(large, folder, schema)) if large.count() else parsed
 
 
 def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -71,9 +71,9 @@ def rejected(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return failed.selectExpr(*keys, "record_no", f"{STATUS} AS reason", f"{REJECTED_TEXT} AS text")
 
 
-def _scan_in_splits(spark: SparkSession, folder: str, names: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
-    records = read_records(spark, folder, names)
-    listed = spark.createDataFrame(pa.table({"file_name": names, "row_no": [0] * len(names)}))
+def _scan_in_splits(files: DataFrame, folder: str, schema: Mapping[str, str]) -> DataFrame:
+    records = stage(read_records(files, folder))
+    listed = files.selectExpr("file_name", "0L AS row_no")
     headers = listed.join(records.where("row_no = 0"), ["file_name", "row_no"], "left")
     headers = stage(headers.withColumn("facts", _header_fault(F.col("record"), schema)))
     sound_files = headers.where("facts IS NULL").select("file_name", "facts")
@@ -97,7 +97,11 @@ def _typed_records(records: DataFrame, keys: Sequence[str], schema: Mapping[str,
     cells = {name: F.get("cells", no) for no, name in enumerate(schema)}
     values = F.struct(*(_READERS[kind](cells[name]).alias(name) for name, kind in schema.items()))
     read = records.withColumn("cells", csv_text.fields(F.col("record"))).withColumn("values", values)
-    status = F.when(F.col("facts").isNotNull(), F.col("facts")).when(F.size("cells") > len(schema), "too_long")
+    status = (
+        F.when(F.col("facts").isNotNull(), F.col("facts"))
+        .when(F.col("record").isNull(), "oversized")
+        .when(F.size("cells") > len(schema), "too_long")
+    )
     for name, kind in schema.items():
         if kind != "string":
             status = status.when(F.col("values")[name].isNull() & present(cells[name]).isNotNull(), "bad_number")

@@ -1,45 +1,32 @@
-"""Whole files of a folder as rows."""
+"""The files of a folder as rows. Spark lists them, once, and packs them into tasks by their size."""
 
-from collections.abc import Mapping
-
-import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.folders import Folder, arrow_location, literal_path
-from tallyloom.session import task_slots
+from tallyloom.folders import Folder, literal_path
 
 
-def file_sizes(spark: SparkSession, path: str, extension: str) -> dict[str, int]:
-    """The name and size of one file, or of a folder's visible files with this extension in any case."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        raise FileNotFoundError(f"No such source: {path}")
-    filesystem, location = arrow_location(folder.uri)
-    listed = filesystem.get_file_info(FileSelector(location) if folder.is_folder() else [location])
-    visible = (entry for entry in listed if entry.is_file and not entry.base_name.startswith(("_", ".")))
-    return {entry.base_name: entry.size for entry in visible if entry.extension.lower() == extension}
+def read_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """``file_name``, ``length`` and ``content`` of a file, or of a folder's visible files with this extension.
 
+    The extension may be in any case. Content is read only where a query uses it. Spark's scan passes
+    over files of zero bytes; they are added from its listing, so that jobs can report them.
+    """
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"No such source: {path}")
+    any_case = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    scan = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=any_case)
+    filled = scan.select(_name_in(F.col("_metadata.file_path")), "length", "content")
+    empty = _listing(scan).select(_name_in(F.col("value"))).join(filled, "file_name", "left_anti")
+    return filled.union(empty.select("file_name", F.lit(0), F.lit(b"")))
 
-def read_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of the files that `file_sizes` lists."""
-    return read_listed(spark, path, extension, file_sizes(spark, path, extension))
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The URIs in a scan's file index. They stay in the JVM, where ``inputFiles`` would copy them into Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
 
-def read_listed(spark: SparkSession, path: str, extension: str, sizes: Mapping[str, int]) -> DataFrame:
-    """`read_files` of the files that are no larger than the largest in ``sizes``.
 
-    Spark's scan passes over files of zero bytes. They are added, so that jobs can report them. It
-    would also start a task for every few small files, so its tasks are merged.
-    """
-    any_case = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    named = (
-        spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=any_case)
-        .where(F.col("length") <= max(sizes.values(), default=0))
-        .select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        .coalesce(task_slots(spark))
-    )
-    if empty := [name for name, size in sizes.items() if size == 0]:
-        return named.union(spark.createDataFrame(pa.table({"file_name": empty, "content": [b""] * len(empty)})))
-    return named
+def _name_in(uri: Column) -> Column:
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -13,7 +13,7 @@ from tallyloom.functions.columns import column, quoted
 from tallyloom.operators import strict
 from tallyloom.operators.table_sets import keyed_as
 from tallyloom.sources.csv_files import read_records
-from tallyloom.sources.files import file_sizes, read_files
+from tallyloom.sources.files import read_files
 from tallyloom.sources.workbooks import sheet_rows
 from tallyloom.staging import stage
 
@@ -76,15 +76,15 @@ def _date_positions(rows: DataFrame) -> list[int]:
 
 
 def _csv_rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    names = list(file_sizes(spark, path, "csv"))
-    if not names:
+    files = read_files(spark, path, "csv")
+    if files.isEmpty():
         raise FileNotFoundError(f"No CSV file in {path}")
     record = F.col("record")
-    return read_records(spark, path, names, separator).select(
+    return read_records(files, path, separator).select(
         "file_name",
         "row_no",
         csv_text.fields(record, separator).alias("cells"),
-        (F.col("is_utf8") & ~csv_text.ends_in_quote(record, separator)).alias("is_sound"),
+        (F.col("is_utf8") & record.isNotNull() & ~csv_text.ends_in_quote(record, separator)).alias("is_sound"),
     )
 
 

@@ -1,18 +1,28 @@
-"""Logged requests whose JSON ``body`` carries a CSV payload and, optionally, chart specs."""
+"""Logged requests whose JSON ``body`` carries a CSV payload and, optionally, chart specs.
 
-from pyspark.sql import Column, DataFrame
+Bodies are decoded in one Arrow-batched step, because Spark's JSON functions limit the length of a
+string, refuse repeated keys and ignore text after a value. The payloads are parsed in the JVM.
+"""
+
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.cells import strip
 from tallyloom.operators.table_sets import NO_DATA, OK, TableSet
+from tallyloom.session import ship_package
 from tallyloom.sources.csv_documents import parse_documents, staged_set
 from tallyloom.specs import SPEC_FIELDS
 
 BAD_REQUEST = "bad_request"
 BAD_CSV = "bad_csv"
 
-_ENVELOPE = "bodies array<struct<csv: variant, charts: variant>>, complete boolean, corrupt string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SPEC = ", ".join(f"{name} {'array<string>' if name == 'y_cols' else 'string'}" for name in SPEC_FIELDS.values())
+_DECODED = f"csv string, charts array<struct<{_SPEC}>>"
 
 
 def distinct_requests(log: DataFrame, route: str | None = None) -> DataFrame:
@@ -34,41 +44,48 @@ def payload_cells(requests: DataFrame) -> DataFrame:
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    body = F.col("body")
-    # Spark ignores whatever follows a JSON value, so the body is parsed inside an envelope that must close.
-    enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
-    is_one_value = "envelope.corrupt IS NULL AND envelope.complete AND size(envelope.bodies) = 1"
-    read = (
-        requests.withColumn("envelope", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-        .withColumn("body", F.expr(f"if({is_one_value}, envelope.bodies[0], NULL)"))
-        .withColumns({"text": strip(_text(body["csv"])), "charts": F.transform(_entries(body["charts"]), _spec)})
-    )
-    documents = read.selectExpr(
+    ship_package()
+    fields = StructType.fromDDL(_DECODED)
+
+    def decode(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_decoded, bodies.to_pylist()), to_arrow_type(fields))
+
+    # Marked as nondeterministic only so that the optimizer never copies the call.
+    decoded = F.arrow_udf(decode, fields).asNondeterministic()(F.col("body").cast("binary"))
+    documents = requests.withColumn("body", decoded).withColumn("text", strip(F.col("body.csv"))).selectExpr(
         "request_id AS table_id",
         "text",
-        f"""CASE WHEN body IS NULL OR (body.csv IS NOT NULL AND text IS NULL) THEN '{BAD_REQUEST}'
-                 WHEN coalesce(text, '') = '' THEN '{NO_DATA}' END AS status""",
+        f"CASE WHEN text IS NULL THEN '{BAD_REQUEST}' WHEN text = '' THEN '{NO_DATA}' END AS status",
         "received_at",
-        "charts",
+        "body.charts",
     )
     return parse_documents(documents, malformed=BAD_CSV)
 
 
-def _text(value: Column) -> Column:
-    """A JSON value if it is a string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _decoded(body: bytes | None) -> dict:
+    """The ``csv`` and ``charts`` of a body. An absent ``csv`` is empty, and a bad request has none."""
+    try:
+        members = json.loads((body or b"").decode(), parse_int=float, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return {}
+    if not isinstance(members, dict):
+        return {}
+    charts = members.get("charts")
+    return {"csv": _text(members.get("csv", "")), "charts": [*map(_spec, charts)] if isinstance(charts, list) else None}
 
 
-def _entries(value: Column) -> Column:
-    """A JSON value if it is a list, else null."""
-    return value.try_cast("array<variant>")
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
 
 
-def _spec(value: Column) -> Column:
-    """A JSON chart spec with the field names of stored specs. A field of the wrong type counts as absent."""
+def _text(value: object) -> bytes | None:
+    """A JSON value as UTF-8 if it is a string. Half a surrogate pair becomes a question mark."""
+    return value.encode(errors="replace") if isinstance(value, str) else None
 
-    def field(written: str) -> Column:
-        found = F.try_variant_get(value, f"$.{written}", "variant")
-        return F.transform(_entries(found), _text) if written == "y_cols" else _text(found)
 
-    return F.struct(*(field(written).alias(stored) for written, stored in SPEC_FIELDS.items()))
+def _spec(value: object) -> dict:
+    """A JSON chart spec with the field names of stored specs. A field of the wrong type counts as absent."""
+    members = value if isinstance(value, dict) else {}
+    measures = members.get("y_cols")
+    texts = {stored: _text(members.get(written)) for written, stored in SPEC_FIELDS.items()}
+    return texts | {"y_cols": [*map(_text, measures)] if isinstance(measures, list) else None}

@@ -25,6 +25,7 @@ SCHEMAS = {
         reviewed boolean, revised_at timestamp_ntz, {_BUDGET_FIGURES}""",
     "chart_specs": f"chart_id bigint, {_SPEC}",
     "source_files": "file_id bigint, file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "formatted_workbooks": "file_id bigint, file_path string, file_bytes binary",
     "report_configs": f"""report_id bigint, report_name string, data_source string, charts array<struct<{_SPEC}>>,
         timing struct<run_mode string, at_time string, week_day string, every_hours int>,
         email struct<enabled boolean, sender string, recipients array<string>, subject string, body string>,

@@ -1,5 +1,6 @@
 """Users' data files, stored as versions with ``file_id``, ``file_path``, ``modified_at`` and ``file_bytes``."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,29 +52,45 @@ def csv_texts_among(files: DataFrame) -> DataFrame:
 
 def load_files(files: DataFrame, detect_delimiters: bool = False) -> TableSet:
     """Every file as a table whose ``status`` is ok, unsupported or unreadable. A bad file stops nothing else."""
-    reader, text = reader_for("file_path"), F.col("file_bytes").cast("string")
-    status = F.when(reader.isNull(), UNSUPPORTED).when(~F.is_valid_utf8(text), UNREADABLE)
-    texts = files.where(~reader.eqNullSafe("xlsx")).select(
-        F.col("file_id").alias("table_id"), text.alias("text"), status.alias("status")
-    )
-    if detect_delimiters:
-        detected = detect_separators(csv_texts_among(files)).select("table_id", "delimiter")
-        texts = texts.join(detected, "table_id", "left")
-    return staged_set(parse_workbooks(workbooks_among(files)).union(parse_documents(texts, malformed=UNREADABLE)))
+    return staged_set(_parsed(files, detect_delimiters))
+
+
+def load_displayed(files: DataFrame) -> TableSet:
+    """`load_files` of the workbooks alone, with their cells as a spreadsheet displays them."""
+    return staged_set(parse_workbooks(workbooks_among(files), as_displayed=True))
+
+
+def check_files(files: DataFrame) -> TableSet:
+    """`load_files` for a caller that needs only each table's status and size. No data row is kept."""
+    return staged_set(_parsed(files).where("row_no = 0"))
 
 
 def load_current(files: DataFrame) -> TableSet:
     return load_files(only_versions(files, current_versions(files)))
 
 
-def load_sources(definitions: DataFrame, files: DataFrame) -> Sources:
+def load_sources(
+    definitions: DataFrame, files: DataFrame, load: Callable[[DataFrame], TableSet] = load_files
+) -> Sources:
     """Load the current version of every ``data_source`` once, however many definitions name it."""
     named = definitions.where("data_source IS NOT NULL").groupBy("data_source").agg(row_count("n_reports"))
     current = current_versions(files).withColumnRenamed("file_path", "data_source")
     located = stage(named.join(current, "data_source", "left"))
-    loaded = load_files(only_versions(files, located))
+    loaded = load(only_versions(files, located))
     outcomes = loaded.tables.selectExpr("table_id AS file_id", "status", "n_rows", "array_size(headings) AS n_columns")
     absent = located.where("file_id IS NULL").withColumn("status", F.lit(NOT_FOUND))
     catalog = located.join(outcomes, "file_id").unionByName(absent, allowMissingColumns=True)
     reader = reader_for("data_source").alias("reader")
     return Sources(catalog.select(*located.columns, reader, "status", "n_rows", "n_columns"), loaded)
+
+
+def _parsed(files: DataFrame, detect_delimiters: bool = False) -> DataFrame:
+    reader, text = reader_for("file_path"), F.col("file_bytes").cast("string")
+    status = F.when(reader.isNull(), UNSUPPORTED).when(~F.is_valid_utf8(text), UNREADABLE)
+    texts = files.where(~reader.eqNullSafe("xlsx")).select(
+        F.col("file_id").alias("table_id"), text.alias("text"), status.alias("status")
+    )
+    if detect_delimiters:
+        detected = detect_separators(csv_texts_among(files)).select("table_id", "delimiter")
+        texts = texts.join(detected, "table_id", "left")
+    return parse_workbooks(workbooks_among(files)).union(parse_documents(texts, malformed=UNREADABLE))

@@ -26,24 +26,32 @@ UNREADABLE = "unreadable"
 ASPECTS = ("cells", "kinds", "formats")
 
 
-def sheet_rows(workbooks: DataFrame, n_aspects: int = 1) -> DataFrame:
-    """The first worksheet of each ``table_id`` and ``content``: ``row_no`` and the first ``n_aspects`` `ASPECTS`.
+def sheet_rows(workbooks: DataFrame, n_aspects: int = 1, tab: str | None = None) -> DataFrame:
+    """A worksheet of each ``table_id`` and ``content``: ``row_no`` and the first ``n_aspects`` `ASPECTS`.
 
-    Row 0 is the header. It is as wide as the table and holds ``n_rows``, which is null if the
-    file is no intact workbook. Empty rows above the last value are there too, without cells.
+    That is the first in tab order unless ``tab`` names one. Row 0 is the header. It is as wide as the
+    table and holds ``n_rows``, which is null if the file is no intact workbook with such a sheet.
+    Empty rows above the last value are there too, without cells.
     """
     ship_package()
     aspects = ", ".join(f"{name} array<string>" for name in ASPECTS[:n_aspects])
     schema = f"table_id {dict(workbooks.dtypes)['table_id']}, row_no long, n_rows long, {aspects}"
-    return workbooks.select("table_id", "content").mapInArrow(partial(_read_workbooks, n_aspects), schema)
+    return workbooks.select("table_id", "content").mapInArrow(partial(_read_workbooks, n_aspects, tab), schema)
 
 
-def parse_workbooks(workbooks: DataFrame) -> DataFrame:
+def displayed_rows(workbooks: DataFrame) -> DataFrame:
+    """`sheet_rows` with the ``cells`` as a spreadsheet displays them."""
+    shown = F.transform(F.arrays_zip(*ASPECTS), lambda cell: displayed(cell["cells"], cell["kinds"], cell["formats"]))
+    return sheet_rows(workbooks, len(ASPECTS)).select("table_id", "row_no", "n_rows", shown.alias("cells"))
+
+
+def parse_workbooks(workbooks: DataFrame, as_displayed: bool = False) -> DataFrame:
     """Workbooks as the rows that `csv_documents.staged_set` takes."""
+    rows = displayed_rows(workbooks) if as_displayed else sheet_rows(workbooks)
     facts = f"""struct(
         nvl2(n_rows, '{OK}', '{UNREADABLE}') AS status, nvl2(n_rows, cells, NULL) AS headings, n_rows
     )"""
-    return sheet_rows(workbooks).selectExpr("table_id", "row_no", "cells", f"if(row_no = 0, {facts}, NULL) AS facts")
+    return rows.selectExpr("table_id", "row_no", "cells", f"if(row_no = 0, {facts}, NULL) AS facts")
 
 
 def workbook_cells(workbooks: DataFrame) -> DataFrame:
@@ -71,8 +79,7 @@ def display_lines(workbooks: DataFrame) -> DataFrame:
 
     An unreadable file gives one row with that ``status`` and no line.
     """
-    shown = F.transform(F.arrays_zip(*ASPECTS), lambda cell: displayed(cell["cells"], cell["kinds"], cell["formats"]))
-    rows = stage(sheet_rows(workbooks, 3).select("table_id", "row_no", "n_rows", shown.alias("cells")))
+    rows = stage(displayed_rows(workbooks))
     tables = rows.where("row_no = 0").selectExpr("table_id", "size(cells) AS width", "n_rows IS NOT NULL AS is_intact")
     return TableSet(tables, rows).rows_with(tables).select(
         "table_id",
@@ -82,20 +89,20 @@ def display_lines(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def _read_workbooks(n_aspects: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_workbooks(n_aspects: int, tab: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A workbook's rows are held back, as compact Arrow batches, until all of it has proved intact."""
     for batch in batches:
         for table_id, content in zip(batch["table_id"], batch["content"]):
             try:
-                blocks = batched(_table_rows(content.as_py(), n_aspects), BLOCK_ROWS)
+                blocks = batched(_table_rows(xlsx.Worksheet(content.as_py(), tab), n_aspects), BLOCK_ROWS)
                 yield from [_to_batch(table_id, block) for block in blocks]
             except xlsx.DAMAGE:
                 yield _to_batch(table_id, [_row(0, [], n_aspects)])
 
 
-def _table_rows(content: bytes, n_aspects: int) -> Iterator[tuple]:
+def _table_rows(sheet: xlsx.Worksheet, n_aspects: int) -> Iterator[tuple]:
     header, width, n_rows = [], 0, 0
-    for sheet_row, cells in xlsx.FirstSheet(content):
+    for sheet_row, cells in sheet:
         width = max(width, len(cells))
         if sheet_row == 1:
             header = cells

@@ -1,4 +1,4 @@
-"""Unpacking the first worksheet of one .xlsx file. This runs inside tasks, as Spark has no reader for the format."""
+"""Unpacking a worksheet of one .xlsx file. This runs inside tasks, as Spark has no reader for the format."""
 
 import io
 import posixpath
@@ -24,9 +24,10 @@ DAMAGE = (
 # The number formats that a workbook may use without spelling them out (ECMA-376, part 1, 18.8.30).
 BUILT_IN_FORMATS = {
     0: "General", 1: "0", 2: "0.00", 3: "#,##0", 4: "#,##0.00", 9: "0%", 10: "0.00%", 11: "0.00E+00",
-    14: "m/d/yy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 18: "h:mm AM/PM", 19: "h:mm:ss AM/PM",
-    20: "h:mm", 21: "h:mm:ss", 22: "m/d/yy h:mm", 37: "#,##0 ;(#,##0)", 38: "#,##0 ;[Red](#,##0)",
-    39: "#,##0.00;(#,##0.00)", 40: "#,##0.00;[Red](#,##0.00)", 45: "mm:ss", 47: "mm:ss", 48: "##0.0E+0",
+    12: "# ?/?", 13: "# ??/??", 14: "m/d/yy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 18: "h:mm AM/PM",
+    19: "h:mm:ss AM/PM", 20: "h:mm", 21: "h:mm:ss", 22: "m/d/yy h:mm", 37: "#,##0 ;(#,##0)",
+    38: "#,##0 ;[Red](#,##0)", 39: "#,##0.00;(#,##0.00)", 40: "#,##0.00;[Red](#,##0.00)", 45: "mm:ss",
+    46: "[h]:mm:ss", 47: "mm:ss", 48: "##0.0E+0", 49: "@",
 } | dict.fromkeys([*range(27, 37), *range(50, 59)], "m/d/yy")
 
 _PIECE_BYTES = 1 << 14
@@ -37,10 +38,10 @@ Cell = tuple[str | None, str | None, str | None]
 EMPTY: Cell = (None, None, None)
 
 
-class FirstSheet:
-    """The first worksheet in tab order. Iterating gives its row numbers and cells as (text, kind, number format)."""
+class Worksheet:
+    """The ``tab`` of that name, or the first. Iterating gives row numbers and cells as (text, kind, number format)."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, tab: str | None = None):
         self._column_number, self._shows_date = cache(_column_number), cache(_shows_date)
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         if damaged := self._archive.testzip():
@@ -51,7 +52,8 @@ class FirstSheet:
         self._cell_tag, self._value_tag = f"{self._ns}c", f"{self._ns}v"
         self._inline_tag, self._text_tag = f"{self._ns}is", f"{self._ns}t"
 
-        link_ids = [value for tab in book.iter(f"{self._ns}sheet") for key, value in tab.items() if key.endswith("}id")]
+        tabs = [found for found in book.iter(f"{self._ns}sheet") if tab in (None, found.get("name"))]
+        link_ids = [value for found in tabs for key, value in found.items() if key.endswith("}id")]
         self._path = [path for kind, path in (links[link_id] for link_id in link_ids) if kind == "worksheet"][0]
         self._is_1904 = any(found.get("date1904") in ("1", "true") for found in book.iter(f"{self._ns}workbookPr"))
         parts = dict(links.values())
@@ -97,23 +99,22 @@ class FirstSheet:
         return cells
 
     def _cell(self, element: Element) -> Cell:
-        cell_type = element.get("t")
+        cell_type, code = element.get("t"), self._formats.get(element.get("s", "0"), "General")
         if cell_type == "inlineStr":
             item = element.find(self._inline_tag)
-            return EMPTY if item is None else (self._rich_text(item), "text", None)
+            return EMPTY if item is None else (self._rich_text(item), "text", code)
         stored = element.findtext(self._value_tag)
         if not stored:
             return EMPTY
         match cell_type:
             case "s":
-                return self._strings[int(stored)], "text", None
+                return self._strings[int(stored)], "text", code
             case "str":
-                return _unescaped(stored), "text", None
+                return _unescaped(stored), "text", code
             case "b":
                 return "true" if stored in ("1", "true") else "false", "boolean", None
             case "e":
                 return "#N/A", "error", stored
-        code = self._formats.get(element.get("s", "0"), "General")
         if cell_type == "d":
             return _second_text(datetime.fromisoformat(stored).replace(tzinfo=None)), "date", code
         if self._shows_date(code) and (moment := self._moment(float(stored))):

@@ -1,7 +1,8 @@
 """Stored tables that each batch is merged into.
 
 Their inputs may be late or repeated without limit, so no watermark could ever expire their state.
-It is therefore kept in the store's own tables and not in executor memory.
+It is therefore kept in the store's own tables and not in executor memory, and a batch reads and
+writes only the keys that it holds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 from tallyloom.functions.aggregates import figures, row_count, totals_of
 from tallyloom.functions.columns import column, interval, nan_to_null
 from tallyloom.operators import lenient, picks
+from tallyloom.operators.joins import covering_ranges
 from tallyloom.operators.periods import PERIOD_BOUNDS
 from tallyloom.operators.table_sets import TableSet
 from tallyloom.plans import deliveries
-from tallyloom.plans.periodic import PeriodTotals, merged_months
+from tallyloom.plans.periodic import PeriodTotals, merged_totals
 from tallyloom.plans.requests import write_answers
-from tallyloom.sinks.store import Store, in_parts
+from tallyloom.sinks.store import Store, Upsert
 from tallyloom.staging import stage
 from tallyloom.streaming.runner import run_stream
 
+# Subtotals are kept per stretch of this many delivery ids.
+DELIVERIES_PER_STRETCH = 1 << 16
+
 
 def stream_period_totals(
     rows: DataFrame, arrival: str, spec: PeriodTotals, grace: timedelta, folder: str, every: str | None = None
@@ -49,7 +54,7 @@ def stream_period_totals(
         )
         store.write(
             append={"set_aside": batch.where(~is_counted).drop("period")},
-            patch={"totals": lambda: merged_months(store, additions, spec.key, ["n_rows", "n_too_late"])},
+            upsert={"totals": merged_totals(store, additions, spec.key, ["n_rows", "n_too_late"])},
         )
 
     return run_stream(timed.withColumn("reason", reason), folder, write_batch, every)
@@ -65,8 +70,8 @@ def stream_delivery_totals(
 ) -> Store:
     """Keep ``totals`` by key over each file's current delivery.
 
-    Only each delivery's subtotals are stored. The totals are summed afresh from those that are
-    current, so withdrawing a file leaves no rounding residue and no empty group behind.
+    Only subtotals are stored, per delivery and per stretch of deliveries. The stretches that a batch
+    touches are summed afresh, so withdrawing a file leaves no rounding residue and no empty group.
     """
 
     def subtotals(records: DataFrame) -> DataFrame:
@@ -74,8 +79,10 @@ def stream_delivery_totals(
         return keyed.groupBy("drop_id", column(key).alias("label")).agg(row_count(), *totals_of(*measures))
 
     def write_batch(batch: DataFrame, store: Store) -> None:
-        current = deliveries.current_rows(deliveries.apply_deliveries(store, batch, schema, subtotals))
-        store.write({"totals": current.groupBy("label").agg(row_count("n_files"), *totals_of("n_rows", *measures))})
+        changed = deliveries.apply_deliveries(store, batch, schema, subtotals)
+        store.write({"stretches": _resummed_stretches(store, changed, measures)})
+        figures_by_label = store.read("stretches").groupBy("label").agg(*totals_of("n_files", "n_rows", *measures))
+        store.write({"totals": figures_by_label})
 
     return run_stream(drops, folder, write_batch, every)
 
@@ -86,28 +93,51 @@ def stream_answers(log: DataFrame, folder: str, every: str | None = None) -> Sto
 
 
 def stream_sheet_totals(changes: DataFrame, sheets: TableSet, folder: str, every: str | None = None) -> Store:
-    """Keep users' ``picks``, and redraw the stored ``charts`` of the sheets whose category or value pick changed."""
+    """Keep users' ``picks``, and replace the stored ``charts`` of the sheets whose category or value pick changed.
+
+    Each sheet is profiled once and copied into the store in id order, where a batch finds it alone.
+    """
 
     def write_batch(batch: DataFrame, store: Store) -> None:
-        bucket = store.bucket("table_id")
-        offered = stage(picks.latest_picks(batch.where("selector IN ('category', 'value')"), sheets.tables))
-        stored = store.touched("picks", offered, bucket)
-        current = picks.newest(stored.unionByName(offered))
+        named = stage(batch.where("selector IN ('category', 'value')").withColumn("table_id", F.col("sheet_id")))
+        _adopt_new_sheets(store, sheets, named)
+        tables = stage(store.matching("sheets", named, "table_id"))
+        offered = stage(picks.latest_picks(named, tables))
+        stored = stage(store.matching("picks", offered, "table_id"))
+        current = stage(picks.newest(stored.unionByName(offered)))
         repicked = current.join(stored, ["table_id", "selector", "col_pos"], "left_anti")
-
-        def charts() -> DataFrame:
-            changed = stage(repicked.select("table_id").distinct())
-            totals = _redrawn(sheets, changed, current)
-            others = store.touched("charts", totals, bucket).join(changed, "table_id", "left_anti")
-            return in_parts(totals.unionByName(others), bucket)
-
-        store.write(patch={"picks": in_parts(current, bucket), "charts": charts})
+        roles = stage(picks.with_picks(tables.where("n_rows > 0").join(repicked, "table_id", "left_semi"), current))
+        chosen = TableSet(roles, store.read("sheet_rows").where(covering_ranges(roles, "table_id")))
+        charts = lenient.totals(lenient.readings(lenient.kept_rows(chosen, roles)), "category_pos", "value_pos")
+        store.write(upsert={"picks": Upsert(current, ["table_id"]), "charts": Upsert(charts, ["table_id"])})
 
     return run_stream(changes, folder, write_batch, every)
 
 
-def _redrawn(sheets: TableSet, changed: DataFrame, current_picks: DataFrame) -> DataFrame:
-    """The totals of the ``changed`` sheets alone."""
-    chosen = TableSet(sheets.tables.join(changed, "table_id"), stage(sheets.rows_with(changed)))
-    roles = picks.with_picks(lenient.default_roles(lenient.profile(chosen)), current_picks)
-    return lenient.totals(lenient.readings(lenient.kept_rows(chosen, roles)), "category_pos", "value_pos")
+def _resummed_stretches(store: Store, changed: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The subtotals per ``stretch`` and label, those of the ``changed`` deliveries' stretches made anew."""
+    stretch = F.expr(f"drop_id - pmod(drop_id, {DELIVERIES_PER_STRETCH})")
+    touched = stage(changed.select(stretch.alias("stretch")).distinct())
+    is_near = covering_ranges(touched.toDF("drop_id"), "drop_id", reach=DELIVERIES_PER_STRETCH - 1)
+    current = store.read("rows").where(is_near).join(store.read("superseded").where(is_near), "drop_id", "left_anti")
+    in_touched = current.withColumn("stretch", stretch).join(touched, "stretch", "left_semi")
+    resummed = in_touched.groupBy("stretch", "label").agg(row_count("n_files"), *totals_of("n_rows", *measures))
+    if "stretches" not in store:
+        return resummed
+    return store.read("stretches").join(touched, "stretch", "left_anti").unionByName(resummed)
+
+
+def _adopt_new_sheets(store: Store, sheets: TableSet, named: DataFrame) -> None:
+    """If a ``named`` sheet is not in the store yet, add all that are not, with their default roles."""
+    headings = sheets.tables.select("table_id", "headings")
+    if "sheets" in store:
+        unknown = stage(store.unseen("sheets", named, "table_id"))
+        if headings.where(covering_ranges(unknown, "table_id")).join(unknown, "table_id", "left_semi").isEmpty():
+            return
+    tables = stage(store.unseen("sheets", headings, "table_id"))
+    rows = TableSet(tables, sheets.rows.where(covering_ranges(tables, "table_id"))).rows_with(tables.select("table_id"))
+    roles = lenient.default_roles(lenient.profile(TableSet(tables, rows)))
+    store.write(append={
+        "sheets": tables.join(roles, "table_id", "left").sortWithinPartitions("table_id"),
+        "sheet_rows": rows.orderBy("table_id", "row_no"),
+    })

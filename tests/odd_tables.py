@@ -187,6 +187,21 @@ def source_files(pick):
     return with_ids((path, pick(TIMES), content) for path, content in uploads().items()) + busy
 
 
+def formatted_workbooks(pick):
+    formats = [0, 2, 4, 9, 11, 13, 37, 46, 49, "000000", '0.0;-0.0;;"/"@', '[>=1000]0.0,"K";0', '"$"* #,##0.00_)']
+    numbers = ["0", "-0", "1.005", "0.3", "2", "999.96", "1234567.5", "1E-3", "12.25"]
+
+    def cell(address, style):
+        value = pick([f"><v>{pick(numbers)}</v>"] * 8 + [' t="str"><v>7</v>', ">"])
+        return f'<c r="{address}" s="{style}"{value}</c>'
+
+    def book(style):
+        rows = (f'<row r="{no}">{cell(f"A{no}", style)}{cell(f"B{no}", style - 1)}</row>' for no in range(2, 30))
+        return workbook.build(workbook.text_rows([[pick(["Day", "Item"]), "Amount"]]) + "".join(rows), formats=formats)
+
+    return with_ids([*(("a.xlsx", book(no + 1)) for no in range(len(formats))), ("b.XLSX", b"x"), ("c.xls", book(1))])
+
+
 def report_configs(pick):
     timings = [
         None,
@@ -287,7 +302,7 @@ def orders(pick):
 
 TABLES = (
     ledger, ledger_text, budget_grid, chart_specs, ledger_drops, source_files, report_configs, api_requests,
-    sheets, sheet_rows, selector_changes, region, nation, customer, orders,
+    sheets, sheet_rows, selector_changes, formatted_workbooks, region, nation, customer, orders,
 )
 
 

@@ -215,3 +215,60 @@ def report_outbox(data_dir):
                 f"{output_name(report)}.xlsx",
                 f"{output_name(report)}.pdf",
             )
+
+
+def dispatch_reports(data_dir):
+    messages = {message[0]: message for message in report_outbox(data_dir)}
+    for report in read(data_dir, "report_configs"):
+        table, message = version_at(data_dir, report["data_source"])["table"], messages.get(report["report_id"])
+        if not message or message[1] != "ready":
+            yield report["report_id"], message[1] if message else "disabled" if table else "no_report", *[None] * 6
+            continue
+        title = "Automated Report" if report["report_name"] is None else report["report_name"] or None
+        total = float(sum(value for no in table.numeric for value in text.numbers(table.columns[no])))
+        yield report["report_id"], "queued", message[3], message[6], title, *size(table), total
+
+
+def scheduled_report_contents(data_dir):
+    def measured(table, no):
+        values = text.numbers(table.columns[no])
+        total, mean, _, maximum = text.figures(values)
+        return table.headings[no], len(values), total, mean, maximum, None
+
+    def lines(report, file_id, table):
+        yield from (("stats", no + 1, 1, file_id, *measured(table, no)) for no in table.numeric)
+        for pos, spec in enumerate(specs(report), 1):
+            error, points = table.chart(spec, is_grouped=False)
+            if error:
+                yield "chart", pos, 0, file_id, *[None] * 5, error
+            for series_pos, name in {point[0]: point[2] for point in points}.items():
+                yield "chart", pos, series_pos, file_id, *measured(table, table.find(name))
+
+    for report in read(data_dir, "report_configs"):
+        seen = [(moment, version_at(data_dir, report["data_source"], moment)) for moment in firing_times(report)]
+        for file_id, firings in grouped(seen, lambda firing: firing[1]["file_id"]).items():
+            table = firings[0][1]["table"]
+            for line in lines(report, file_id, table) if table else []:
+                yield from ((report["report_id"], moment, *line) for moment, _ in firings)
+
+
+def displayed_workbook_reports(data_dir):
+    def sections(content):
+        parsed = workbook.table(content, as_displayed=True)
+        table = parsed and Table(*parsed).kept()
+        if not table or not table.rows:
+            yield "no_data" if table else "unreadable", 1, None, None
+            return
+        roles = table.default_roles()
+        yield "rows", 1, None, float(len(table.rows))
+        yield from ((role, no + 1, table.headings[no] or None, None) for role, no in roles.items() if no is not None)
+        for no in table.number_like:
+            for name, figure in zip(("sum", "average", "min", "max"), table.lenient_figures(no)):
+                yield name, no + 1, table.headings[no] or None, figure
+        yield from (("total", pos, label, value) for pos, (label, _, value) in enumerate(table.totals(roles), 1))
+        yield from (("trend", *point) for point in table.trend(roles))
+
+    for name in ("source_files", "formatted_workbooks"):
+        for row in read(data_dir, name):
+            if reader(row["file_path"]) == "xlsx":
+                yield from ((name, row["file_id"], *section) for section in sections(row["file_bytes"]))

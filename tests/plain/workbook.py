@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+from tests.plain import display
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -64,16 +66,16 @@ def tab_names(content):
     return [tab.getAttribute("name") for tab in book.getElementsByTagName("sheet")]
 
 
-def cells(content, tab_no=0):
+def cells(content, tab_no=0, as_displayed=False):
     """A tab's filled cells as {(row, column): (kind, text)}, or None if the file is no intact workbook."""
     try:
-        return dict(_cells(zipfile.ZipFile(io.BytesIO(content)), tab_no))
+        return dict(_cells(zipfile.ZipFile(io.BytesIO(content)), tab_no, as_displayed))
     except (zipfile.BadZipFile, ExpatError, LookupError):
         return None
 
 
-def table(content, tab_no=0):
-    found = cells(content, tab_no)
+def table(content, tab_no=0, as_displayed=False):
+    found = cells(content, tab_no, as_displayed)
     if found is None:
         return None
     height, width = (max((address[axis] for address in found), default=0) for axis in (0, 1))
@@ -82,7 +84,7 @@ def table(content, tab_no=0):
     return grid[0], grid[1:]
 
 
-def _cells(archive, tab_no):
+def _cells(archive, tab_no, as_displayed):
     def elements(path, tag, is_optional=False):
         if is_optional and path not in archive.namelist():
             return []
@@ -103,6 +105,9 @@ def _cells(archive, tab_no):
     }
     (styles,) = elements("xl/styles.xml", "cellXfs")
     is_date = [style.getAttribute("numFmtId") in date_ids for style in styles.childNodes]
+    spelt_out = elements("xl/styles.xml", "numFmt")
+    codes = display.BUILT_IN | {int(one.getAttribute("numFmtId")): one.getAttribute("formatCode") for one in spelt_out}
+    formats = [codes.get(int(style.getAttribute("numFmtId") or 0)) for style in styles.childNodes]
     is_1904 = any(entry.getAttribute("date1904") == "1" for entry in elements("xl/workbook.xml", "workbookPr"))
     epoch = datetime(1904, 1, 1) if is_1904 else datetime(1899, 12, 30)
     for cell in elements("xl/" + targets[link_id].removeprefix("/xl/"), "c"):
@@ -121,9 +126,13 @@ def _cells(archive, tab_no):
             value = "date", stored.replace("T", " ")
         elif cell_type in ("str", "inlineStr"):
             value = "text", stored
-        elif is_date[int(cell.getAttribute("s") or 0)]:
+        elif is_date[int(cell.getAttribute("s") or 0)] and not as_displayed:
             value = "date", str(epoch + timedelta(seconds=round(float(stored) * 86400)))
         else:
             value = "number", stored
-        if value[1]:
+        if as_displayed and value[1]:
+            kind, code = value[0], formats[int(cell.getAttribute("s") or 0)]
+            shown = display.shown(kind, value[1] if kind == "text" else stored, code, is_1904)
+            yield (int(row_no), col_pos), (kind, shown)
+        elif value[1]:
             yield (int(row_no), col_pos), value

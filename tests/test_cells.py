@@ -23,6 +23,7 @@ def random_texts(pieces, n, longest):
 def test_cells_read_as_the_rules_say(spark):
     pieces = [*"0179.eE+-xXobf_ \t\n\x0b\x1c\x85~", NBSP, "0x", "Infinity", "true", "FALSE", "NA", "ſ"]
     extremes = ["0x" + "f" * 40, "0b" + "1" * 70, "0o" + "0" * 30 + "7", "1e999", str(2**63), str(-(2**63))]
+    extremes += ["0x20000000000001001", "0x20000000000001000", oct(2**70 + 2**17 + 1), bin(2**70 + 2**17 + 1)]
     samples = [*NUMBERS, *NEAR_NUMBERS, *JUNK, *cells.MISSING_TOKENS, *extremes, *random_texts(pieces, 20_000, 5)]
     readers = {
         cells.present: text.present,

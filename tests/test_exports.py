@@ -4,6 +4,7 @@ import csv
 import json
 import math
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from tallyloom.queries.reports import export_workbook_shards
 from tallyloom.sinks import workbooks
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.shards import FORMATS, export_table, read_export
-from tallyloom.sources.tables import read_sheets, read_table
+from tallyloom.sources.tables import SCHEMAS, pasted_sheets, read_sheets, read_table
 from tests.compare import assert_rows, rows_of, table
 from tests.odd_tables import NOTES
 from tests.plain import files, grouped, read, sheets, text, workbook
@@ -78,13 +79,20 @@ def test_csv_shards_are_standard_csv_in_name_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
-def test_a_rerun_publishes_no_stale_shard(spark, tmp_path, file_format):
-    export_table(spark.range(100), "id", tmp_path, file_format, n_shards=4)
-    store = export_table(spark.range(3), "id", tmp_path, file_format, n_shards=1)
-    assert len(files_of(store, "shards")) == 1
+def test_a_rerun_publishes_only_its_own_shards_and_removes_none(spark, tmp_path, file_format):
+    earlier = files_of(export_table(spark.range(100), "id", tmp_path, file_format, n_shards=4), "shards")
+    (latest,) = files_of(export_table(spark.range(3), "id", tmp_path, file_format, n_shards=1), "shards")
+    assert set(tmp_path.glob("shards/*/part-*")) == {*earlier, latest}
     assert_rows(read_export(spark, tmp_path).select("id"), zip(range(3)))
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_shards_have_a_bounded_size_and_number_their_rows(spark, tmp_path, file_format):
+    store = export_table(spark.range(50_000), "id", tmp_path, file_format, n_shards=1, max_rows=12_000)
+    assert len(files_of(store, "shards")) == 5
+    assert read_export(spark, tmp_path).where("pos = id + 1 AND id % 2 = 1").count() == 25_000
+
+
 def test_a_lone_column_keeps_its_null_rows(spark, tmp_path):
     export_table(table(spark, "id int, pos int", [(1, 5), (2, None), (3, 7)]), "id", tmp_path, keep_order=False)
     assert_rows(read_export(spark, tmp_path), [(5, 1), (None, 2), (7, 3)])
@@ -121,17 +129,21 @@ def test_requests_of_one_second_get_typed_workbooks_of_their_own(spark, tmp_path
     }
 
 
-def values_of(rows):
+def exact_number(cell):
+    return None if text.decimal(cell) is None else Decimal(cell)
+
+
+def values_of(rows, number):
     """Cells by what they mean, so that a number or boolean equals its other spellings."""
-    readers = text.decimal, text.boolean, lambda cell: cell or ""
+    readers = number, text.boolean, lambda cell: cell or ""
     return [[next(value for read in readers if (value := read(cell)) is not None) for cell in row] for row in rows]
 
 
-def assert_tab_holds(book, tab_no, headings, rows):
+def assert_tab_holds(book, tab_no, headings, rows, number=text.decimal):
     """Empty cells at the edges of a table leave no trace in a worksheet."""
     header, lines = workbook.table(book, tab_no)
     found = [text.padded(line, len(headings)) for line in [header, *lines, *[[]] * (len(rows) - len(lines))]]
-    assert values_of(found) == values_of([headings, *rows])
+    assert values_of(found, number) == values_of([headings, *rows], number)
 
 
 def test_every_sheet_gets_a_workbook_of_three_tabs(spark, data_dir, tmp_path):
@@ -146,10 +158,25 @@ def test_every_sheet_gets_a_workbook_of_three_tabs(spark, data_dir, tmp_path):
         assert [line[0] for line in workbook.table(book, 0)[1]] == summarised
         charted = [(label, float(value)) for label, value in workbook.table(book, 1)[1]]
         assert charted == [(label, pytest.approx(value)) for label, _, value in totals]
-        assert_tab_holds(book, 2, sheet.headings, sheet.rows)
+        assert_tab_holds(book, 2, sheet.headings, sheet.rows, exact_number)
         sizes = map(len, (sheet.number_like, totals, sheet.rows))
-        listed += [(sheet_id, name, pos, *tab) for pos, tab in enumerate(zip(auto.TABS, sizes), 1)]
-    assert_rows(store.read("workbook_tabs"), listed)
+        listed += [(sheet_id, name, pos, *tab, 1) for pos, tab in enumerate(zip(auto.TABS, sizes), 1)]
+    assert_rows(store.read("workbook_tabs").drop("path"), listed)
+
+
+def test_long_ids_keep_their_digits_and_every_volume_is_listed(spark, tmp_path):
+    cells = dict.fromkeys(["12345678901234567890123", "9007199254740993", "1e999"], "text")
+    cells["0.30000000000000004"] = "number"
+    pasted = pasted_sheets(
+        table(spark, SCHEMAS["sheets"], [(1, None, "en", ["Id"])]),
+        table(spark, SCHEMAS["sheet_rows"], [(no, 1, [cell]) for no, cell in enumerate(cells)]),
+    )
+    exported = auto.export_sheets(pasted, table(spark, SCHEMAS["selector_changes"], []), tmp_path)
+    listed = downloads.sheet_workbooks(exported, max_rows=3).read("workbook_tabs").where("tab = 'Raw Data'")
+    assert_rows(listed.select("file_name", "n_rows"), [("1-report.xlsx", 3), ("1-report.2.xlsx", 1)])
+    second, first = (workbook.cells(path.read_bytes(), -1) for path in files_of(exported, "workbooks"))
+    written = [cell for volume in (first, second) for (row_no, _), cell in volume.items() if row_no > 1]
+    assert written == [(kind, cell) for cell, kind in cells.items()]
 
 
 def test_every_finished_report_gets_a_workbook(spark, data_dir, tmp_path):
@@ -164,7 +191,7 @@ def test_every_finished_report_gets_a_workbook(spark, data_dir, tmp_path):
         if source:
             book = Path(store.paths("workbooks")[0], names[report_id]).read_bytes()
             assert workbook.tab_names(book) == ["Summary", "Data", "Charts"][: 2 + (report_id in points)]
-            assert [line[0] for line in workbook.table(book, 0)[1]] == source.headings
+            assert [line[0] for line in workbook.table(book, 0)[1][4:]] == source.headings
             assert_tab_holds(book, 1, source.headings, [list(map(text.present, row)) for row in source.rows])
         if report_id in points:
             assert [line[3] for line in workbook.table(book, 2)[1]] == [point[7] for point in points[report_id]]

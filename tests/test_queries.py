@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom import queries
 from tests.compare import arrow_rows, assert_rows, plan_of, run_sql
@@ -45,6 +46,18 @@ def assert_scalable(result):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+@pytest.fixture(autouse=True)
+def scalable_writes(monkeypatch):
+    """Also check the plan of every table that a job stages or publishes on the way."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+
+
 @pytest.mark.tables("sf0.001", "built-odd+split")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, data_dir, name):
@@ -60,3 +73,7 @@ def test_matches_brute_force(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert_scalable(result)
     assert_rows(result, BRUTE_FORCE[name](data_dir), rounded_columns(name, data_dir))
+
+
+def test_formatted_workbooks_are_reported_as_displayed(spark, sample_dir):
+    assert_rows(QUERIES["displayed_workbook_reports"](spark, sample_dir), files.displayed_workbook_reports(sample_dir))

@@ -8,20 +8,21 @@ import pytest
 
 from tallyloom.__main__ import main
 from tallyloom.functions.cadence import Cadence
-from tallyloom.operators import periods, profile, rows
+from tallyloom.operators import charts, periods, profile, rows, series
 from tallyloom.operators.charts import ChartList
 from tallyloom.plans import auto, reports
 from tallyloom.plans.analysis import analyze_table
 from tallyloom.plans.branches import publish_branch_reports
 from tallyloom.plans.periodic import publish_periods
-from tallyloom.plans.requests import answer_requests
+from tallyloom.plans.requests import answer_requests, read_responses
+from tallyloom.queries import profiles
 from tallyloom.queries.charts import row_share
 from tallyloom.queries.reports import write_report_bundle
 from tallyloom.sinks import documents
 from tallyloom.sinks.shards import read_export
 from tallyloom.sinks.store import Store
 from tallyloom.sources.extracts import SALES_EXTRACT
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import SCHEMAS, read_table
 from tallyloom.specs import ChartSpec, NoDataWarning, ReportSpec, default_charts
 from tests.compare import assert_rows, plan_of, rows_of, table
 from tests.odd_tables import HEADER
@@ -40,8 +41,8 @@ def teams(spark):
 
 
 def document_of(store):
-    parts = sorted(Path(store.paths("document")[0]).iterdir())
-    return json.loads("".join(path.read_text(encoding="utf-8") for path in parts), parse_constant=pytest.fail)
+    (path,) = Path(store.paths("document")[0]).iterdir()
+    return json.loads(path.read_text(encoding="utf-8"), parse_constant=pytest.fail)
 
 
 def test_the_manifest_agrees_with_the_ledger(spark, data_dir):
@@ -120,6 +121,30 @@ def test_all_charts_share_one_pruned_scan(spark, sample_dir):
     assert "partial_sum" in plan
 
 
+def test_a_stored_chart_list_may_have_any_length_and_any_number_of_keys(spark):
+    frame = spark.range(2).selectExpr("id AS amount", *(f"id + {no} AS key{no}" for no in range(66)))
+    specs = [(no, "bar", None, f"key{no % 66}", "amount", None, None, None) for no in range(10_001)]
+    points = charts.stored_charts(frame, table(spark, SCHEMAS["chart_specs"], specs), "chart_id").points
+    expected = [(no + 1, f"Chart {no + 1}", str(no % 66 + row), row) for no in range(10_001) for row in range(2)]
+    assert_rows(points.select("chart_pos", "title", "label", "value"), expected)
+
+
+def test_the_order_column_may_have_any_name(teams):
+    frame = teams.withColumnRenamed("id", "row id.1")
+    points = series.row_series(frame, "row id.1", "team", ["net.amount"])
+    assert_rows(points.select("pos", "label", "value"), [(pos, *row[:2]) for pos, row in enumerate(TEAMS, 1)])
+    assert series.row_shares(frame, "row id.1", "team", "net.amount").count() == len(TEAMS)
+
+
+def test_the_published_matrix_has_a_row_per_statistic(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiles, "fresh_folder", lambda spark, label: tmp_path)
+    cells = sorted(rows_of(profiles.stats_matrix(spark, sample_dir).select("stat_pos", "col_pos", "shown")))
+    assert_rows(Store(spark, tmp_path).read("matrix"), [
+        (pos, name, *(shown for stat_pos, _, shown in cells if stat_pos == pos))
+        for pos, name in enumerate(("Sum", "Mean", "Max"), 1)
+    ])
+
+
 def test_row_shares_shuffle_no_rows(spark, sample_dir):
     assert "hashpartitioning" not in plan_of(row_share(spark, sample_dir))
 
@@ -141,9 +166,10 @@ def test_an_analysis_is_one_json_document(teams, tmp_path, monkeypatch, part_cha
     }
 
 
-def test_every_request_gets_one_valid_response(spark, data_dir, tmp_path):
-    stored = rows_of(answer_requests(read_table(spark, data_dir, "api_requests"), tmp_path).read("responses"))
-    responses = {request_id: json.loads(response, parse_constant=pytest.fail) for request_id, _, response in stored}
+def test_every_request_gets_one_valid_response(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "PART_CHARACTERS", 40)
+    stored = rows_of(read_responses(answer_requests(read_table(spark, data_dir, "api_requests"), tmp_path)))
+    responses = {request_id: json.loads(response, parse_constant=pytest.fail) for request_id, response in stored}
     assert len(stored) == len(requests.logged(data_dir, "analyze"))
     for request_id, _, status, payload, specs in requests.logged(data_dir, "analyze"):
         response = responses[request_id]
@@ -236,7 +262,11 @@ def test_the_command_line_takes_a_file_to_each_output(spark, sample_dir, tmp_pat
     assert bundle.folder.endswith("Automated_Report_20240501_080000")
     book = Path(bundle.paths("workbooks")[0], "Automated_Report_20240501_080000.xlsx").read_bytes()
     assert workbook.tab_names(book) == ["Summary", "Data", "Charts"]
-    assert workbook.table(book, 0)[1][3] == ["Revenue", "sum=16.00 | avg=8.00 | max=12.00"]
+    title, lines = workbook.table(book, 0)
+    assert [line[0] for line in (title, *lines[:4])] == [
+        "Automated Report", "Generated: 2024-05-01 08:00", "Rows processed: 2", None, "Column"
+    ]
+    assert lines[7] == ["Revenue", "sum=16.00 | avg=8.00 | max=12.00"]
     assert workbook.table(book, 1)[1][1] == ["Feb", "North", "Toys", "12", None, "1"]
     assert_rows(bundle.read("Charts").select("title", "pos", "value"), [("Chart 1", 1, 4), ("Chart 1", 2, 12)])
     assert [point["pct"] for point in document_of(run("analyze", source))["charts"][2]["points"]] == [25, 75]

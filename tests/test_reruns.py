@@ -55,6 +55,38 @@ def test_a_message_is_queued_once_per_run_time(definitions, files, odd_dir, tmp_
     assert sizes == [n_ready, n_ready, 2 * n_ready]
 
 
+def test_a_dispatch_attaches_every_volume_and_survives_a_rerun(definitions, files, odd_dir, tmp_path):
+    for share in (definitions.where("report_id < 100"), definitions):
+        reports, mail = outbox.dispatch(share, files, RUN_TIME, tmp_path, max_rows=2)
+    expected = list(plain_files.dispatch_reports(odd_dir))
+    assert_rows(outbox.audit(reports, mail, RUN_TIME), expected)
+    attachments = rows_of(mail.read("outbox").select("report_id", "attachments"))
+    assert len(attachments) == sum(row[1] == "queued" for row in expected)
+    assert max(len(paths) for _, paths in attachments) > 1
+    for report_id, paths in attachments:
+        books = [Path(path.removeprefix("file:")) for path in paths]
+        assert all(book.is_file() and book.name.startswith(f"{report_id}-") for book in books)
+
+
+def test_firings_are_delivered_once_and_read_alone(definitions, files, odd_dir, tmp_path):
+    for until in (datetime(2024, 3, 11, 8), plain_files.UNTIL):
+        store = scheduled.deliver(definitions, files, until, tmp_path)
+    expected = list(plain_files.scheduled_report_contents(odd_dir))
+    assert_rows(scheduled.delivered_figures(store), expected)
+
+    report_id, fired_at = next(row[:2] for row in expected if row[2] == "chart" and row[-1] is None)
+    (report,) = (report for report in read(odd_dir, "report_configs") if report["report_id"] == report_id)
+    source = plain_files.version_at(odd_dir, report["data_source"], fired_at)["table"]
+    firing = scheduled.read_firing(store, report_id, fired_at)
+    assert (firing.generated_at, firing.n_rows) == (fired_at, len(source.rows))
+    assert firing.title in (report["report_name"], "Automated Report")
+    assert firing.sheets["Data"].count() == len(source.rows) + 1
+    n_points = sum(len(source.chart(spec, is_grouped=False)[1]) for spec in plain_files.specs(report))
+    assert firing.sheets["Charts"].count() == n_points
+    with pytest.raises(LookupError, match="not due"):
+        scheduled.read_firing(store, report_id, datetime(2000, 1, 1))
+
+
 def test_catching_up_in_steps_records_each_firing_once(definitions, files, odd_dir, tmp_path):
     for until in (datetime(2024, 3, 11, 8), plain_files.UNTIL, plain_files.UNTIL):
         store = scheduled.catch_up(definitions, files, until, tmp_path)
@@ -125,7 +157,7 @@ def test_merging_survives_cuts_inside_an_instant_and_repeats(spark, odd_dir, tmp
     for source in (ledger.limit(0), partly, partly, ledger, partly, ledger):
         store = periodic.merge_new_rows(source, "row_id", "received_at", spec, tmp_path)
     at_once = keyed_period_figures(ledger, "booked_at", "branch", "revenue", spec.cadence)
-    assert_rows(store.read("totals").drop("mean"), rows_of(at_once))
+    assert_rows(store.read("totals").drop("day", "mean"), rows_of(at_once))
     assert store.facts["merged_through"] == "2024-04-29 06:00:00"
 
 
@@ -136,4 +168,13 @@ def test_merging_takes_runs_that_hold_only_their_own_rows(spark, odd_dir, tmp_pa
     for source in (first, second, first):
         store = periodic.merge_new_rows(source, "row_id", "received_at", spec, tmp_path)
     at_once = keyed_period_figures(same_instant, "booked_at", "branch", "revenue", spec.cadence)
-    assert_rows(store.read("totals").drop("mean"), rows_of(at_once))
+    assert_rows(store.read("totals").drop("day", "mean"), rows_of(at_once))
+
+
+def test_a_row_counts_though_it_becomes_visible_after_later_ones(spark, tmp_path):
+    spec = periodic.PeriodTotals("at", "key", "amount", Cadence.daily())
+    for row in ((2, datetime(2024, 1, 1, 12), "a"), (1, datetime(2024, 1, 1, 9), "a")):
+        source = table(spark, "id long, at timestamp_ntz, key string", [row]).withColumn("amount", F.lit(1.5))
+        store = periodic.merge_new_rows(source, "id", "at", spec, tmp_path)
+    assert_rows(store.read("totals").select("n_rows", "total"), [(2, 3.0)])
+    assert store.facts["merged_through"] == "2024-01-01 12:00:00"

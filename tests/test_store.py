@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.session import shared_folder
-from tallyloom.sinks.store import Store, in_parts
+from tallyloom.sinks import store as stores
+from tallyloom.sinks.store import Store, Upsert
 from tallyloom.staging import stage, staging_scope
 from tests.compare import assert_rows
 
@@ -30,15 +31,16 @@ def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
     assert Store(spark, tmp_path).facts == {"by": "first"}
 
 
-def test_a_patch_rewrites_only_its_parts(spark, tmp_path):
-    part = F.col("id") % 3
-    store = Store(spark, tmp_path).write(patch={"numbers": in_parts(spark.range(6), part)})
-    untouched, update = store.paths("numbers", {"0", "2"}), spark.range(7, 8)
-    assert_rows(store.touched("numbers", update, part), zip([1, 4]))
-
-    store.write(patch={"numbers": in_parts(update, part)})
-    assert_rows(store.read("numbers"), zip([0, 2, 3, 5, 7]))
-    assert store.paths("numbers", {"0", "2"}) == untouched
+def test_upserts_replace_their_keys_and_full_tiers_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_TIER", 2)
+    for run in range(5):
+        rows = spark.range(run, run + 2).withColumn("run", F.lit(run))
+        store = Store(spark, tmp_path).write(append={"log": rows}, upsert={"latest": Upsert(rows, ["id"])}).commit()
+        assert len(store.paths("log")) == len(store.paths("latest")) == (run + 1).bit_count()
+    assert (store.version, store.read("log").count()) == (5, 10)
+    assert_rows(store.read("latest"), [(no, min(no, 4)) for no in range(6)])
+    assert_rows(store.matching("latest", spark.range(1, 9, 3), "id"), [(1, 1), (4, 4)])
+    assert_rows(store.unseen("log", spark.range(1, 9, 3), "id"), [(7,)])
 
 
 def test_one_key_is_read_from_its_bucket_alone(spark, tmp_path):

@@ -11,6 +11,7 @@ from tallyloom.operators.charts import ChartList
 from tallyloom.operators.periods import period_figures
 from tallyloom.operators.profile import numeric_stats
 from tallyloom.plans.periodic import PeriodTotals
+from tallyloom.plans.requests import read_responses
 from tallyloom.queries.common import LEDGER_CHARTS, MEASURES
 from tallyloom.sinks.store import Store
 from tallyloom.sources.extracts import SALES_EXTRACT
@@ -100,7 +101,9 @@ def test_period_totals(odd_dir, with_stops):
     ])
 
 
-def test_delivery_totals(odd_dir, with_stops):
+def test_delivery_totals(odd_dir, with_stops, monkeypatch):
+    monkeypatch.setattr(merges, "DELIVERIES_PER_STRETCH", 16)
+
     def job(drops, out):
         return merges.stream_delivery_totals(drops, SALES_EXTRACT, "Region", ["Revenue", "Expenses"], out)
 
@@ -110,7 +113,7 @@ def test_delivery_totals(odd_dir, with_stops):
 def test_answers(odd_dir, with_stops):
     store = with_stops("api_requests", merges.stream_answers)
     assert_rows(store.read("answers").drop("charts_ok", "charts_failed"), requests.stream_request_answers(odd_dir))
-    assert store.read("responses").count() == store.read("answers").count()
+    assert read_responses(store).count() == store.read("answers").count()
 
 
 def test_sheet_totals(spark, odd_dir, with_stops):
