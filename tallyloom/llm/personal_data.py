@@ -29,7 +29,7 @@ _SPANS = "array<struct<kind string, start bigint, end bigint>>"
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label ``n`` of the chain is ``kinds[n - 1]``. Neighbouring tokens of one kind form one span."""
+    """In the chain, label ``2n + 1`` begins a span of ``kinds[n]`` and label ``2n + 2`` continues it."""
 
     kinds: tuple[str, ...]
     chain: ChainModel
@@ -37,12 +37,13 @@ class Tagger:
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         tokens = tokenize(texts)
         labels = self.chain.decode(tokens.slots, tokens.offsets)
-        edges = np.union1d(run_offsets(labels), tokens.offsets)
+        kind_no = (labels - 1) // 2
+        edges = np.unique(np.concatenate([run_offsets(kind_no), np.flatnonzero(labels % 2), tokens.offsets]))
         is_tagged = labels[edges[:-1]] > 0
         firsts, ends = edges[:-1][is_tagged], edges[1:][is_tagged]
         found: list[list[Span]] = [[] for _ in texts]
         for text, first, end in zip(np.searchsorted(tokens.offsets, firsts, side="right") - 1, firsts, ends):
-            found[text].append((self.kinds[labels[first] - 1], int(tokens.starts[first]), int(tokens.ends[end - 1])))
+            found[text].append((self.kinds[kind_no[first]], int(tokens.starts[first]), int(tokens.ends[end - 1])))
         return found
 
 
@@ -65,8 +66,9 @@ def fit_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
     labels = np.zeros(len(tokens.starts), np.int64)
     for row, kind, start, end in spans:
         own = slice(*tokens.offsets[row : row + 2])
-        labels[own][(tokens.starts[own] < end) & (tokens.ends[own] > start)] = kinds.index(kind) + 1
-    return Tagger(kinds, fit_chain(tokens.slots, tokens.offsets, labels, len(kinds) + 1))
+        inside = np.flatnonzero((tokens.starts[own] < end) & (tokens.ends[own] > start))
+        labels[own][inside] = 2 * kinds.index(kind) + 1 + (inside > inside[:1])
+    return Tagger(kinds, fit_chain(tokens.slots, tokens.offsets, labels, 2 * len(kinds) + 1))
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:

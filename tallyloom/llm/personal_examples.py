@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind string, start bigint, end bigint>>"
 
-# In a form, # is a digit, % a hexadecimal digit, ^ a capital, * a letter or digit, _ a word and @ a capitalised one.
+# In a form, # is a digit, % a hexadecimal digit, ^ a capital, ~ a small letter, * a letter or digit,
+# _ a word and @ a capitalised one.
 FORMS = {
     "name": ["@ @", "@ @", "@", "@ @-@"],
     "address": ["## @ Street", "### @ Avenue", "# @ Road", "#### @ Lane", "## rue @", "Calle @ ##"],
@@ -30,26 +31,37 @@ SETTINGS = {
         "my name is {}", "signed by {}", "Herr {}", "Frau {}", "Madame {}", "Monsieur {}", "Señor {}", "Señora {}",
     ],
     "address": ["{}", "lives at {}", "Address: {}", "send it to {}"],
-    "birth_date": ["born {}", "born on {}", "DOB: {}", "date of birth: {}", "geboren am {}", "né le {}", "nacido el {}"],
+    "birth_date": [
+        "born {}", "born on {}", "DOB: {}", "date of birth: {}", "geboren am {}", "né le {}", "nacido el {}",
+    ],
     "id_number": ["{}", "{}", "SSN {}", "account {}", "IBAN: {}", "card number {}"],
     "telephone": ["call {}", "call me at {}", "Phone: {}", "Tel. {}", "mobile {}", "Telefon {}"],
-    "secret": ['token = "{}"', "token: {}", 'password = "{}"', "password: {}", "api_key={}", "secret: '{}'", "Bearer {}"],
+    "secret": [
+        'token = "{}"', "token: {}", 'password = "{}"', "password: {}", "api_key={}", "secret: '{}'", "Bearer {}",
+    ],
 }
 
+# Numbers that give themselves away without a cue, also where several stand side by side, as in a table row.
+BARE = [
+    ("telephone", "+", "# (###) ###-####"), ("telephone", "+", "## ## #### ####"), ("telephone", "+", "#-###-###-####"),
+    ("id_number", "", "#" * 16), ("id_number", "", "#" * 15), ("id_number", "", "####-####-####-####"),
+]
+
 HARMLESS = [
     "#", "##", "###", "19##", "20##", "#####", "######", "#.#", "#.#.#", "##.##", "#,###", "#,###,###", "$##.##",
     "version #.#", "version #.", "page ##", "chapter #", "20##-0#-1#", "on 20##-0#-1#", "on 1#/0#/20##", "1#:##",
     "19##-20##", "## @", "### @ @", "@ @", "the @ @ @", "in @", "^^^", "^^ ^^-^^ #.#", "^#", "##kg", "# # #",
     "## ## ##", "ISBN ###-#-##-######-#", "the token", "a password", "the secret of", "the name is", "born in @",
     "call it", "the street", "dear", "commit %%%%%%%", 'title = "@"', "size = ###", "Note: @", "###.##.###.##",
-    "+# (###) ###-####", "_.##\\@mail#.example.com", "_._", "_.@", "_-_", "_/_", "_'_", "_@", "@@", "___", "_____",
+    "_.##\\@mail#.example.com", "_._", "_.@", "_-_", "_/_", "_'_", "_@", "@@", "___", "_____",
 ]
 
 # What looks like a title and a name, but has no title.
 LIKE_NAMES = ["@. @", "@. @ @", "@ @", "@ @ @", "@: @ @", "_ _ @ @", "by @ @", "By @", "is @", "@. @.", "@ @,"]
+LIKE_NAMES += ["^~. @", "^~~. @", "^~~~. @", "^~ @", "^~~ @"]
 
 
-def example_table(spark: SparkSession, n_rows: int = 6000) -> DataFrame:
+def example_table(spark: SparkSession, n_rows: int = 10_000) -> DataFrame:
     """The same ``n_rows`` examples on every call."""
     return spark.createDataFrame(pa.Table.from_pylist(make_examples(n_rows)), EXAMPLES_SCHEMA)
 
@@ -65,19 +77,27 @@ def _example(draw: random.Random) -> dict:
     is_shouted = draw.random() < 0.1
     for _ in range(draw.randint(1, 3)):
         text += _filler(draw, gaps)
-        if draw.random() < 0.55:
-            text += _filled(draw, draw.choice(HARMLESS if draw.random() < 0.65 else LIKE_NAMES))
-        else:
-            kind = draw.choice([*FORMS, "name", "name"])
-            before, after = draw.choice(SETTINGS[kind]).split("{}")
-            value = _filled(draw, draw.choice(FORMS[kind]))
-            spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
-            text += before + value + after
-        text += draw.choice(["", "", "", ",", "."]) + draw.choice(gaps)
+        for kind, before, form, after in _mentions(draw):
+            value = _filled(draw, form)
+            if kind:
+                spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
+            text += before + value + after + draw.choice(["", "", "", ",", "."]) + draw.choice(gaps)
     text = (text + _filler(draw, gaps)).rstrip()
     return {"text": text.upper() if is_shouted else text, "spans": spans}
 
 
+def _mentions(draw: random.Random) -> list[tuple[str | None, str, str, str]]:
+    """One value, or a few neighbours: the kind if it is personal, the text before, the form and the text after."""
+    harmless = (None, "", draw.choice(HARMLESS if draw.random() < 0.6 else LIKE_NAMES), "")
+    chance, kind = draw.random(), draw.choice([*FORMS, "name", "name"])
+    if chance < 0.52:
+        return [harmless]
+    if chance < 0.62:
+        return draw.sample([harmless, *((*bare, "") for bare in draw.choices(BARE, k=2))], draw.randint(1, 3))
+    before, after = draw.choice(SETTINGS[kind]).split("{}")
+    return [(kind, before, draw.choice(FORMS[kind]), after)]
+
+
 def _filler(draw: random.Random, gaps: list[str]) -> str:
     """Some prose, or now and then a headline or a list in which all words have one shape."""
     if draw.random() < 0.08:
@@ -103,6 +123,7 @@ def _filled(draw: random.Random, form: str) -> str:
         "#": string.digits,
         "%": string.hexdigits[:16],
         "^": string.ascii_uppercase,
+        "~": string.ascii_lowercase,
         "*": string.ascii_letters + string.digits,
     }
 
@@ -113,4 +134,4 @@ def _filled(draw: random.Random, form: str) -> str:
             return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10))).capitalize()
         return draw.choice(alphabets[sign[0]]) if sign[0] in alphabets else sign[0][1]
 
-    return re.sub(r"\\.|[#%^*@_]", value, form)
+    return re.sub(r"\\.|[#%^~*@_]", value, form)

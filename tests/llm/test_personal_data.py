@@ -15,6 +15,8 @@ from tallyloom.llm.personal_patterns import pattern_spans
 from tests.compare import rows_of, table
 from tests.llm.corpus import SYLLABLES, documents, in_any_order, prose, with_clashes
 
+PIECES = [*"a_@.-+ (é٣07", "@b.c", "1.2.", "255", "256", "0003", "4111 1111 1111 1111"]
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
@@ -34,11 +36,12 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (form, passes) in rules.items() for hit in re.finditer(form, text) if passes(hit[0])]
+    hits = ((kind, hit, passes) for kind, (form, passes) in rules.items() for hit in re.finditer(form, text))
+    return [(kind, *hit.span()) for kind, hit, passes in hits if passes(hit[0])]
 
 
 @settings(deadline=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"a_@.-+ (é٣07", "@b.c", "1.2.", "255", "256", "0003", "4111 1111 1111 1111"]), max_size=30))
+@given(st.lists(st.sampled_from(PIECES), max_size=30))
 def test_patterns_equal_their_plain_forms(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -56,7 +59,8 @@ def test_decoding_finds_the_best_of_all_labellings(seed):
 
     def best(first, end):
         def score(labels):
-            return emissions[range(first, end), labels].sum() + sum(model.transitions[move] for move in pairwise((0, *labels, 0)))
+            moves = sum(model.transitions[move] for move in pairwise((0, *labels, 0)))
+            return emissions[range(first, end), labels].sum() + moves
 
         return max(product(range(3), repeat=end - first), key=score)
 
@@ -76,6 +80,14 @@ def test_plain_prose_and_headlines_have_no_spans(tagger):
     assert tagger.spans(texts) == [[]] * len(texts)
 
 
+def test_neighbouring_numbers_that_defeat_the_patterns_are_tagged_apart(tagger):
+    text = "sent by +1 (555) 010-9999 4111111111111111 5500005555555559 last week"
+    assert pattern_spans(text) == []
+    assert [(kind, text[start:end]) for kind, start, end in tagger.spans([text])[0]] == [
+        ("telephone", "1 (555) 010-9999"), ("id_number", "4111111111111111"), ("id_number", "5500005555555559")
+    ]
+
+
 def test_redaction_of_odd_rows(spark, tagger):
     long = prose(1, 100_000)
     expected = [
