@@ -60,9 +60,15 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_check(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and ``round_trip`` if these decode to the text again."""
+    """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and ``round_trip`` if these decode to the text again.
+
+    For a null text all three are null.
+    """
     return decode_documents(encode_documents(documents, vocabulary, chunk_chars), vocabulary).selectExpr(
-        "doc_id", "bigint(array_size(token_ids)) AS n_tokens", "token_ids", "xxhash64(text) = text_hash AS round_trip"
+        "doc_id",
+        "bigint(array_size(token_ids)) AS n_tokens",
+        "token_ids",
+        "nvl2(text, xxhash64(text) = text_hash, NULL) AS round_trip",
     )
 
 
