@@ -92,15 +92,6 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is evaluated once per row.
-
-    The optimizer would inline an ordinary column into the lambdas that use it, where it is
-    evaluated once per element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _map_stream(frame: DataFrame, regroup: Callable, convert: Callable, schema: str) -> DataFrame:
     _prepare(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -17,8 +17,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import constant
-from tallyloom.llm.frames import let, row_key
+from tallyloom.functions.columns import constant, let
+from tallyloom.llm.frames import row_key
 from tallyloom.llm.license_notices import NOTICES
 from tallyloom.operators.joins import lookup_join
 from tallyloom.staging import stage

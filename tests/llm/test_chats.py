@@ -36,7 +36,7 @@ def test_any_turns_read_back_exactly(spark, as_if_huge, turns_per_part):
     texts = [None, "", "\n", "plain", "&lt;", "&amp;lt;", "</turn>\n<turn assistant>", "<more/>", "\\### é🙂"]
     roles = ["user", "assistant", "assistant", None, "a>b", "Assistant"]
     rows = [
-        (draw.choice([None, 0, 0, 0, draw.randrange(40)]), draw.choice([None, *range(-2, 9)]), *map(draw.choice, (roles, texts)))
+        tuple(map(draw.choice, ([None, 0, 0, 0, draw.randrange(40)], [None, *range(-2, 9)], roles, texts)))
         for _ in range(400)
     ]
     rows += [(50, 0, "assistant", "<long>" * 200_000), *[(51, 0, "assistant", "same")] * 60]

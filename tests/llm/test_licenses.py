@@ -9,7 +9,10 @@ from tests.llm.corpus import documents, in_any_order, prose, with_clashes
 
 def test_every_notice_is_found_at_any_place_and_not_its_siblings(spark):
     planted = [(name, text, n_before) for name, texts in NOTICES.items() for text in texts for n_before in (0, 7, 31)]
-    rows = [(no, f"{prose(no, before)}\n{text.upper()} {prose(-no, no % 3)}") for no, (_, text, before) in enumerate(planted)]
+    rows = [
+        (no, f"{prose(no, before)}\n{text.upper()} {prose(-no, no % 3)}")
+        for no, (_, text, before) in enumerate(planted)
+    ]
     result = scan_licenses(documents(spark, rows))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
     for doc_id, licenses, matches in rows_of(result):
@@ -24,7 +27,8 @@ def test_containment_of_edited_notices_equals_brute_force(spark, as_if_huge):
     copies = [["other" if at in edit else word for at, word in enumerate(notice)] for edit in edits]
     shares = [len({*zip(copy, copy[1:])} & {*zip(notice, notice[1:])}) / 40 for copy in copies]
     rows = [(no, f"{prose(no, no)} {' '.join(copy)} {prose(-no, 50)}") for no, copy in enumerate(copies)]
-    found = scan_licenses(documents(spark, rows), {"Own": [" ".join(notice), "one"]}).select("doc_id", "matches.containment")
+    notices = {"Own": [" ".join(notice), "one"]}
+    found = scan_licenses(documents(spark, rows), notices).select("doc_id", "matches.containment")
     assert sorted(rows_of(found)) == [(no, [share] * (share >= 0.8)) for no, share in enumerate(shares)]
 
 

@@ -34,7 +34,7 @@ def family(seed, size):
     """Edited copies of one text, whose similarities lie on both sides of the threshold."""
     draw, base = random.Random(seed), words(seed, 90)
     edits = (draw.sample(range(90), draw.randrange(4)) for _ in range(size))
-    return [" ".join(f"new{draw.randrange(3)}" if at in edit else word for at, word in enumerate(base)) for edit in edits]
+    return [" ".join(f"new{draw.randrange(3)}" if at in edit else base[at] for at in range(90)) for edit in edits]
 
 
 def corpus():

@@ -38,9 +38,10 @@ def check(frame, rows, window):
 def test_removals_equal_brute_force(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BLOCK", block_bytes)
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", block_bytes)
-    draw, vocabulary = random.Random(1), ["a", "A", "é", "a\u00a0b", "a\0", "longer-than-16-bytes", "longer-than-16-byteS"]
+    draw, gaps = random.Random(1), [" ", "\n", "\t ", "\x0b"]
+    vocabulary = ["a", "A", "é", "a\u00a0b", "a\0", "longer-than-16-bytes", "longer-than-16-byteS"]
     texts = [
-        "".join(word + draw.choice([" ", "\n", "\t ", "\x0b"]) for word in draw.choices(vocabulary, k=draw.randrange(40)))
+        "".join(word + draw.choice(gaps) for word in draw.choices(vocabulary, k=draw.randrange(40)))
         for _ in range(80)
     ]
     rows = list(zip(draw.sample(range(-(2**61), 2**61), 80), texts))
