@@ -59,7 +59,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def run_all(spark: SparkSession, args: argparse.Namespace) -> Store:
-    """Run every stored report definition once, and queue its message with its workbook. Repeat the run time to resume."""
+    """Run every stored definition once, and queue its message and workbook. Repeat the run time to resume."""
     inputs = [read_table(spark, args.data_dir, name) for name in ("report_configs", "source_files")]
     store, _ = dispatch(*inputs, args.run_time, args.output)
     return report_workbooks(store) if args.workbook else store
