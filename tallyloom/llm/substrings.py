@@ -3,14 +3,13 @@
 Every window of consecutive words gets a Rabin-Karp fingerprint. A task first settles the repeats
 among its own documents, so a passage sends one entry per block of text however often it occurs.
 The entries are shuffled in packed arrays to buckets of bounded size, where equal fingerprints are
-counted off against the smallest document id. The repeated windows go back to their documents and
-merge into maximal intervals.
+counted off against the smallest document id. The repeated windows go back to their documents, packed
+in the same way, and merge into maximal intervals.
 
 A second, independent fingerprint picks the bucket. Two different windows are confused only if they
 share a bucket and all 64 bits, so the chance per window stays near 1e-13 at any corpus size.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -69,10 +68,10 @@ def _repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = task_slots(documents.sparkSession)
-    n_buckets = max(n_tasks, math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET))
+    n_buckets = n_tasks * (n_bytes // (n_tasks * TEXT_BYTES_PER_BUCKET) + 1)
     entries = map_batches(texts, partial(_entries, window, n_buckets), _ENTRIES).repartitionById(n_tasks, "bucket")
-    repeats = map_groups(entries, "bucket", _count_off, "doc_id bigint, fingerprints array<bigint>")
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("fingerprints")).alias("fingerprints"))
+    repeats = map_groups(entries, "bucket", partial(_count_off, n_buckets), _ENTRIES).repartitionById(n_tasks, "bucket")
+    return map_groups(repeats, "bucket", _by_document, "doc_id bigint, fingerprints array<bigint>")
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +100,12 @@ def _entries(window: int, n_buckets: int, batch: pa.RecordBatch) -> Iterator[dic
         homes = mix(rabin_karp(word_hashes, starts[distinct], starts[distinct] + window, _BUCKET_BASE))
         yield _packed(homes % n_buckets, False, earliest[distinct], fingerprints[distinct])
         later = doc_ids > earliest
-        yield _packed(mix(doc_ids[later].view(np.uint64)) % n_buckets, True, doc_ids[later], fingerprints[later])
+        yield _homeward(n_buckets, doc_ids[later], fingerprints[later])
+
+
+def _homeward(n_buckets: int, doc_ids: np.ndarray, fingerprints: np.ndarray) -> dict:
+    """Known repeats, addressed to the buckets of their documents."""
+    return _packed(mix(doc_ids.view(np.uint64)) % n_buckets, True, doc_ids, fingerprints)
 
 
 def _packed(buckets: np.ndarray, are_repeats: bool, doc_ids: np.ndarray, fingerprints: np.ndarray) -> dict:
@@ -116,15 +120,25 @@ def _packed(buckets: np.ndarray, are_repeats: bool, doc_ids: np.ndarray, fingerp
     }
 
 
-def _count_off(buckets: pa.Table) -> Iterator[dict]:
+def _unpacked(buckets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per bucket, each entry's document, its fingerprint and whether it is known to be a repeat."""
     for first, end in pairwise(run_offsets(buckets["bucket"].to_numpy())):
         bucket = buckets[first:end]
         doc_ids, fingerprints = (pc.list_flatten(bucket[name]).to_numpy() for name in ("doc_ids", "fingerprints"))
-        known = np.repeat(bucket["are_repeats"].to_numpy(), value_sizes(bucket["doc_ids"]))
-        repeats = np.flatnonzero(known | (doc_ids > _earliest(fingerprints, doc_ids)[0]))
-        pairs = pa.table({"doc_id": doc_ids[repeats], "fingerprint": fingerprints[repeats]})
-        grouped = pairs.group_by("doc_id", use_threads=False).aggregate([("fingerprint", "distinct")])
-        yield {"doc_id": grouped["doc_id"].to_numpy(), "fingerprints": grouped["fingerprint_distinct"].combine_chunks()}
+        yield doc_ids, fingerprints, np.repeat(bucket["are_repeats"].to_numpy(), value_sizes(bucket["doc_ids"]))
+
+
+def _count_off(n_buckets: int, buckets: pa.Table) -> Iterator[dict]:
+    for doc_ids, fingerprints, is_known in _unpacked(buckets):
+        is_repeat = is_known | (doc_ids > _earliest(fingerprints, doc_ids)[0])
+        yield _homeward(n_buckets, doc_ids[is_repeat], fingerprints[is_repeat])
+
+
+def _by_document(buckets: pa.Table) -> Iterator[dict]:
+    for doc_ids, fingerprints, _ in _unpacked(buckets):
+        order = np.argsort(doc_ids)
+        offsets = run_offsets(doc_ids[order])
+        yield {"doc_id": doc_ids[order[offsets[:-1]]], "fingerprints": lists_of(offsets, fingerprints[order])}
 
 
 def _cut_repeats(window: int, texts: pa.Array, repeats: pa.ListArray) -> dict:
