@@ -15,6 +15,8 @@ SLOT_BITS = 16
 # In training, every other label gets this head start on a background token, so false alarms cost more than misses.
 FALSE_ALARM_MARGIN = 3.0
 
+_HOPELESS, _ROUNDING = 1e3, 1e-3
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -33,12 +35,16 @@ class ChainModel:
     def decode(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The labels of the highest-scoring path through each sequence.
 
-        Where a token favours the background by more than any two transitions could make up, the
-        best path is known. Viterbi runs on the stretches between such tokens, all at once.
+        The best path leaves the background only for runs of tokens that gain on it in total. A token
+        that lies in no such run, even if each token took its best label and transition, is therefore
+        background. Viterbi runs on the stretches between these tokens, all at once.
         """
         emissions, moves = self.emissions(slots), self.transitions
-        swing = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        undecided = np.flatnonzero((emissions[:, 1:] + swing[1:] >= emissions[:, :1]).any(axis=1))
+        best_moves = moves.max(axis=0) - moves[0, 0] + np.maximum(moves[:, 0] - moves[0, 0], 0)
+        gains = (emissions[:, 1:] + best_moves[1:]).max(axis=1, initial=-_HOPELESS) - emissions[:, 0]
+        totals = np.append(0, np.cumsum(gains, dtype=float))
+        best_run = np.maximum.accumulate(totals[:0:-1])[::-1] - np.minimum.accumulate(totals[:-1])
+        undecided = np.flatnonzero(best_run >= -_ROUNDING)
         is_first = (np.diff(undecided, prepend=-2) > 1) | np.isin(undecided, offsets)
         stretches = np.append(np.flatnonzero(is_first), len(undecided))
         labels = np.zeros(slots.shape[1], np.int64)
