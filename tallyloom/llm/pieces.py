@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,9 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_chars:
     whether or not its id is null or repeated. ``text_hash`` is Spark's ``xxhash64`` of the text, by
     which a decoded copy can be checked without the original.
     """
-    if chunk_chars < 2 * vocabulary.longest:
-        raise ValueError(f"A chunk must hold two pieces: {2 * vocabulary.longest} characters.")
     lattice = Lattice(vocabulary)
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    is_giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
-    whole = _backtraced(rows.where(~is_giant), lattice, vocabulary.normalize)
-    return whole.unionByName(_encode_in_chunks(rows.where(is_giant), lattice, chunk_chars))
+    short, giant = _split_by_size(documents, vocabulary, chunk_chars)
+    return _backtraced(short, lattice, vocabulary.normalize).unionByName(_encode_in_chunks(giant, lattice, chunk_chars))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -64,12 +61,28 @@ def encode_and_check(documents: DataFrame, vocabulary: Vocabulary, chunk_chars:
 
     For a null text all three are null.
     """
-    return decode_documents(encode_documents(documents, vocabulary, chunk_chars), vocabulary).selectExpr(
-        "doc_id",
-        "bigint(array_size(token_ids)) AS n_tokens",
-        "token_ids",
-        "nvl2(text, xxhash64(text) = text_hash, NULL) AS round_trip",
+    lattice = Lattice(vocabulary)
+    short, giant = _split_by_size(documents, vocabulary, chunk_chars)
+
+    # Both directions share one call, since a second one would keep a second Python worker per task.
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = _token_ids(lattice, vocabulary.normalize, texts)
+        return {"token_ids": ids, "round_trip": pc.equal(vocabulary.decode(ids), texts)}
+
+    decoded = decode_documents(_encode_in_chunks(giant, lattice, chunk_chars), vocabulary)
+    checked = with_computed(short, there_and_back, "token_ids array<int>, round_trip boolean", "text").unionByName(
+        decoded.withColumn("round_trip", F.xxhash64("text") == F.col("text_hash"))
     )
+    return checked.selectExpr("doc_id", "bigint(array_size(token_ids)) AS n_tokens", "token_ids", "round_trip")
+
+
+def _split_by_size(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that are a single chunk, and the others."""
+    if chunk_chars < 2 * vocabulary.longest:
+        raise ValueError(f"A chunk must hold two pieces: {2 * vocabulary.longest} characters.")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    is_giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
+    return rows.where(~is_giant), rows.where(is_giant)
 
 
 @settled
@@ -91,10 +104,15 @@ def _encode_in_chunks(rows: DataFrame, lattice: Lattice, chunk_chars: int) -> Da
 
 
 def _backtraced(rows: DataFrame, lattice: Lattice, normalize: Callable[[pa.Array], list[str]]) -> DataFrame:
-    encoded = with_computed(
-        rows, lambda texts: {"token_ids": lattice.encode(normalize(texts))}, "token_ids array<int>", "text"
-    )
-    return encoded.withColumn("token_ids", F.when(F.isnotnull("text"), F.col("token_ids"))).drop("text")
+    def encode(texts: pa.Array) -> dict:
+        return {"token_ids": _token_ids(lattice, normalize, texts)}
+
+    return with_computed(rows, encode, "token_ids array<int>", "text").drop("text")
+
+
+def _token_ids(lattice: Lattice, normalize: Callable[[pa.Array], list[str]], texts: pa.Array) -> pa.ListArray:
+    ids = lattice.encode(normalize(texts))
+    return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
 
 def _cut(vocabulary: Vocabulary, chunk_chars: int, texts: pa.Array) -> dict:
