@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import binary_of, expand, flat_bytes, lists_of, mix, offsets_of, rabin_karp, split_words
 from tallyloom.llm.frames import settle, settled, unused_name, with_computed
 from tallyloom.llm.linking import connected_components, link_within_groups
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup_join
+from tallyloom.staging import is_staged_within
 
 SKETCHES_PER_BLOCK = 1024
 SETS_PER_BLOCK = 512
@@ -94,11 +95,17 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps. Of those that share an id, one with the greatest text stays."""
-    place = unused_name(documents, "place")
-    kept = documents.where("doc_id IS NOT NULL").join(_duplicate_ids(documents, similarity), "doc_id", "left_anti")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
-    return documents.where("doc_id IS NULL").unionByName(numbered.where(F.col(place) == 1).drop(place))
+    """The rows that `group_near_duplicates` keeps. Of those that share an id, one with the greatest text stays.
+
+    Texts are shuffled only if ids repeat, or if the ids to drop are too many to broadcast.
+    """
+    identified, dropped = documents.where("doc_id IS NOT NULL"), _duplicate_ids(documents, similarity)
+    is_small = is_staged_within(dropped, MAX_BROADCAST_BYTES)
+    kept = identified.join(F.broadcast(dropped) if is_small else dropped, "doc_id", "left_anti")
+    if not identified.groupBy("doc_id").count().where("count > 1").isEmpty():
+        place, by_text = unused_name(documents, "place"), Window.partitionBy("doc_id").orderBy(F.desc("text"))
+        kept = kept.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
+    return documents.where("doc_id IS NULL").unionByName(kept)
 
 
 @settled
