@@ -15,7 +15,7 @@ from tallyloom.session import ship_package
 from tallyloom.staging import stage, staging_scope
 
 SLICE_SIZE = 400_000
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 3 << 20
 ROW_KEY = "struct<id bigint, text bigint>"
 
 _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -35,6 +35,7 @@ def with_computed(frame: DataFrame, compute: Callable[..., dict], schema: str, *
     def in_slices(*columns: pa.Array) -> pa.Array:
         ranges = bounded_ranges(value_sizes(columns[0]), SLICE_SIZE)
         results = [compute(*(column[start:end] for column in columns)) for start, end in ranges]
+        _release_freed_memory()
         return pa.concat_arrays([struct_of(**result).cast(result_type) for result in results])
 
     name = unused_name(frame, "computed")
@@ -100,6 +101,7 @@ def _map_stream(frame: DataFrame, regroup: Callable, convert: Callable, schema:
         for batch in regroup(batch for batch in batches if batch.num_rows):
             for columns in convert(batch):
                 yield pa.record_batch(columns).cast(arrow_schema)
+        _release_freed_memory()
 
     return frame.mapInArrow(convert_all, schema)
 
@@ -116,6 +118,12 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and numpy's allocators would each keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the code, and keep Arrow batches small unless the session has chosen their size."""
     ship_package()

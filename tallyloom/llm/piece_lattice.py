@@ -17,7 +17,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyloom.llm.arrays import binary_of, code_points, flat_bytes, lists_of, offsets_of, strings, value_sizes
 
-CACHE_ENTRIES = 400_000
+# Just under the size at which a dict doubles its table.
+CACHE_ENTRIES = 340_000
 LONGEST_CACHED_RUN = 64
 
 # SentencePiece's conventions: its sign for a space, what an unknown id decodes to, and by how much
@@ -46,6 +47,7 @@ class Vocabulary:
                     self.ids[piece], self.scores[piece] = packed, processor.get_score(no)
         if len(self.byte_ids) != 256:
             raise ValueError("The model must have byte fallback, or it could not spell every text.")
+        self.pieces = {packed: piece for piece, packed in self.ids.items()}
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.is_unigram = _ranks_alternatives(processor)
         probe = "  " + "".join(chr(point) for point in range(0x10000) if not 0xD800 <= point < 0xE000) + " e\u0301  "
@@ -65,6 +67,10 @@ class Vocabulary:
         """The 32-bit id of a piece, or those of an unknown character's bytes."""
         return self.ids.get(piece) or b"".join(self.byte_ids[byte] for byte in piece.encode())
 
+    def last_piece(self, text: str, packed_ids: bytes) -> str:
+        """The piece, or the unknown character, with which these ids of a text end."""
+        return self.pieces.get(packed_ids[-4:]) or text[-1:]
+
     def breaks(self, points: np.ndarray) -> np.ndarray:
         """For each position, both ends included, whether every path passes it because no piece can span it."""
         is_break = np.ones(len(points) + 1, bool)
@@ -128,7 +134,7 @@ class Lattice:
         utf8 = np.frombuffer("".join(texts).encode() + b" ", np.uint8)
         runs = binary_of(np.flatnonzero(utf8 & 0xC0 != 0x80)[breaks], utf8).view(pa.large_string()).dictionary_encode()
         solved = [
-            self._short_paths[run][2] if len(run) <= LONGEST_CACHED_RUN else self._backtrace(run)
+            self._short_paths[run] if len(run) <= LONGEST_CACHED_RUN else self._backtrace(run)
             for run in runs.dictionary.to_numpy(zero_copy_only=False)
         ]
         data, run_offsets = flat_bytes(pa.array(solved, pa.large_binary()).take(runs.indices))
@@ -184,18 +190,15 @@ class Lattice:
             at -= len(last[at])
         return b"".join(reversed(ids))
 
-    def _short_path(self, text: str) -> tuple[float, str, bytes]:
-        """The last step of `_forward`, from the remembered paths of shorter texts: weight, last piece and ids."""
-        if not text:
-            return 0.0, "", b""
-        path = (-math.inf, "", b"")
-        for piece, weight in self.vocabulary.edges_into(text, len(text)):
-            reached, before, ids = self._short_paths[text[: -len(piece)]]
-            if reached + weight > path[0] and self._may_follow[before, piece]:
-                path = (reached + weight, piece, ids + self.vocabulary.packed_ids(piece))
-                if not self.vocabulary.is_unigram:
-                    break
-        return path
+    def _short_path(self, text: str) -> bytes:
+        """`_backtrace` for a short run. Under BPE only one last edge has a finite weight, after a remembered path."""
+        vocabulary = self.vocabulary
+        if text and not vocabulary.is_unigram:
+            for piece, _ in vocabulary.edges_into(text, len(text)):
+                ids = self._short_paths[before := text[: -len(piece)]]
+                if self._may_follow[vocabulary.last_piece(before, ids), piece]:
+                    return ids + vocabulary.packed_ids(piece)
+        return self._backtrace(text)
 
     def _stay_apart(self, pieces: tuple[str, str]) -> bool:
         """Whether the merge rules, applied to the characters of two pieces, end with just these pieces."""

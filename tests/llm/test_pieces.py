@@ -46,6 +46,12 @@ def test_best_paths_are_the_bpe_encoding(bpe, texts):
     assert Lattice(bpe).encode(bpe.normalize(pa.array(texts))).to_pylist() == bpe.processor.encode(texts)
 
 
+def test_paths_that_are_forgotten_or_end_in_unknown_characters_keep_their_ids(bpe, monkeypatch):
+    monkeypatch.setattr("tallyloom.llm.piece_lattice.CACHE_ENTRIES", 50)
+    texts = [prose(1, 200, "cc"), "a🙂b 🙂🙂ing \0the 日本語のテキスト", "=" * 64]
+    assert Lattice(bpe).encode(bpe.normalize(pa.array(texts))).to_pylist() == bpe.processor.encode(texts)
+
+
 def test_chunks_may_be_cut_inside_pieces_and_unbroken_runs(spark, bpe):
     draw = random.Random(0)
     texts = [prose(1, 300, "cc"), "日本語のテキスト🙂" * 30, "international" * 40, *(" " * n for n in (33, 48, 301))]
