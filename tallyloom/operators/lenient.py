@@ -165,8 +165,8 @@ def totals(rows: DataFrame, *keep: str) -> DataFrame:
     return over_groups(stage(sums), ["table_id"], ["first_row"], pos=position()).drop("first_row")
 
 
-def trend(rows: DataFrame, within: Sequence[str] = ("table_id",)) -> DataFrame:
+def trend(rows: DataFrame, within: Sequence[str] = ("table_id",), n_rows: int | None = None) -> DataFrame:
     """Line data from `readings`: one point per row, labelled by its time cell, else by category or position."""
-    numbered = over_groups(rows, within, ["row_no"], pos=position())
+    numbered = over_groups(rows, within, ["row_no"], n_rows, pos=position())
     label = F.when(F.col("has_time"), filled(F.col("time"))).otherwise(sequence_label(F.col("category"), F.col("pos")))
     return numbered.withColumn("label", label).withColumnRenamed("amount", "value").drop("category", "time", "has_time")

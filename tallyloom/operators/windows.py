@@ -58,17 +58,21 @@ def group_min(value: Column | str) -> Fold:
     return Fold(F.min, value, False, F.coalesce)
 
 
-def over_groups(frame: DataFrame, within: Sequence[str], order: Sequence[str], /, **folds: Fold) -> DataFrame:
+def over_groups(
+    frame: DataFrame, within: Sequence[str], order: Sequence[str], n_rows: int | None = None, /, **folds: Fold
+) -> DataFrame:
     """Add one column per fold, computed inside each ``within`` group in ascending ``order``.
 
     ``order`` must tell the rows of a group apart. The rows are shuffled once, but their key
-    columns are read up to three more times, so stage a frame that is costly to compute.
+    columns are read up to three more times, so stage a frame that is costly to compute. Giving
+    ``n_rows`` saves one of these reads; it only sizes the ranges, so an estimate will do.
     """
     if within and is_staged_within(frame, MAX_UNCUT_BYTES):
         return frame.withColumns(_windowed(folds, within, order))
     group = F.struct(*within) if within else F.lit(0)
     key = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    cuts, n_cuts = _cut_points(frame.select(key.alias("key")), is_one_group=not within)
+    keys = frame.select(key.alias("key"))
+    cuts, n_cuts = _cut_points(keys, keys.count() if n_rows is None else n_rows, is_one_group=not within)
     if n_cuts == 0:
         return frame.withColumns(_windowed(folds, within, order))
 
@@ -102,13 +106,12 @@ def _windowed(folds: dict[str, Fold], partition: Sequence[str], order: Sequence[
     return {name: fold.aggregate(fold.value).over(so_far if fold.running else whole) for name, fold in folds.items()}
 
 
-def _cut_points(keys: DataFrame, is_one_group: bool) -> tuple[Column | None, int]:
+def _cut_points(keys: DataFrame, n_rows: int, is_one_group: bool) -> tuple[Column | None, int]:
     """Sorted keys at which to cut large groups, and how many there are.
 
     The sample's size follows from the number of task slots, not from the data. A whole table is
     always cut; a group of it only if it fills at least half a range.
     """
-    n_rows = keys.count()
     n_ranges = min(math.ceil(n_rows / MIN_ROWS_PER_RANGE), RANGES_PER_SLOT * task_slots(keys.sparkSession))
     if n_ranges == 0 or (n_ranges == 1 and not is_one_group):
         return None, 0

@@ -51,7 +51,7 @@ def report_table(
         SUMMARY: lenient.statistics(columns).drop("table_id"),
         CHART_DATA: lambda: lenient.totals(readings).select("pos", "label", "value"),
         RAW_DATA: kept.orderBy(order),
-        "Trend": lambda: lenient.trend(readings, within=[]).select("pos", "label", "value"),
+        "Trend": lambda: lenient.trend(readings, within=[], n_rows=guessed.n_rows).select("pos", "label", "value"),
         "Preview": preview(kept, order, AUTO_PREVIEW_ROWS, pos="preview_row"),
     })
     return store.commit(status=OK, n_rows=guessed.n_rows, **roles)

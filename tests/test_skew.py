@@ -108,3 +108,9 @@ def test_as_of_join_takes_the_latest_version_not_after_the_event(spark, as_if_hu
     frames = table(spark, "event int, key string, at int", events), table(spark, "id int, key string, at int", versions)
     joined = joins.as_of_join(*frames, "key", "at", "event", "id")
     assert_rows(joined, [(*event, latest(*event[1:])) for event in events])
+
+
+@pytest.mark.parametrize("estimate", [0, 50, 500, 50_000])
+def test_positions_do_not_depend_on_the_estimated_row_count(spark, as_if_huge, estimate):
+    numbered = over_groups(spark.range(500), [], ["id"], estimate, pos=position())
+    assert sorted(rows_of(numbered)) == [(no, no + 1) for no in range(500)]
