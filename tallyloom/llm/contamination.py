@@ -10,7 +10,7 @@ banded alignment. The filter therefore loses no match.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import bounded_ranges, code_points, expand, map_characters, offsets_of, strings, value_sizes
-from tallyloom.llm.frames import ROW_KEY, SLICE_SIZE, map_batches, row_key, settle, unused_name
+from tallyloom.llm.arrays import (
+    bounded_ranges,
+    code_points,
+    expand,
+    lists_of,
+    map_characters,
+    offsets_of,
+    strings,
+    struct_of,
+)
+from tallyloom.llm.frames import row_key, settle, unused_name, with_computed
 
 BENCHMARK_CHARS_PER_PASS = 1 << 19
 HITS_AT_ONCE = 1 << 20
 ALIGNMENTS_AT_ONCE = 1 << 13
 
 _SLOT_BITS = 21
-_LEAK = "struct<item_id bigint, start bigint, end bigint, edits int, coverage double>"
-_FOUND = f"row {ROW_KEY}, item_id bigint, start bigint, end bigint, edits int, coverage double"
+_LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits int, coverage double>>"
 
 
 @dataclass(frozen=True)
@@ -67,50 +75,56 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, tolerance: To
     Null texts match nothing, on either side, and repeated benchmark rows count once. Every document
     is judged by its own text, whether or not its id is null or repeated.
     """
-    key, found = unused_name(documents, "row"), unused_name(documents, "found")
-    leak = F.struct("item_id", "start", "end", "edits", "coverage")
-    leaks = _leaks(documents, benchmark, tolerance).groupBy("row").agg(F.array_sort(F.collect_set(leak)))
-    joined = documents.withColumn(key, row_key()).join(leaks.toDF(key, found), key, "left")
-    no_leaks = F.array().cast(f"array<{_LEAK}>")
-    marked = joined.withColumns({"contaminated": F.isnotnull(found), "leaks": F.coalesce(found, no_leaks)})
-    return marked.drop(key, found)
+    found = unused_name(documents, "found")
+    marked = _with_leaks(documents, found, benchmark, tolerance)
+    leaks = F.array_sort(F.array_distinct(found))
+    return marked.withColumns({"contaminated": F.size(found) > 0, "leaks": leaks}).drop(found)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, unchanged."""
-    key = unused_name(documents, "row")
-    leaking = _leaks(documents, benchmark, tolerance).select(F.col("row").alias(key))
-    return documents.withColumn(key, row_key()).join(leaking, key, "left_anti").drop(key)
+    found = unused_name(documents, "found")
+    return _with_leaks(documents, found, benchmark, tolerance).where(F.size(found) == 0).drop(found)
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The benchmark goes to the documents as an index of bounded size; a larger one takes several passes."""
+def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Add each row's leaks as the column ``name``.
+
+    The benchmark goes to the documents as an index of bounded size, and is searched as they are
+    read, without a shuffle. A larger benchmark takes one more pass for each further index, and the
+    leaks of those passes are joined back.
+    """
     items = settle(benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text").distinct())
     n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / BENCHMARK_CHARS_PER_PASS)
-    rows = documents.select(row_key().alias("row"), "text")
 
-    def one_pass(no: int) -> DataFrame:
+    def searched(no: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == no).toArrow()
-        index = PassageIndex(strings(share["text"]), tolerance)
-        return settle(map_batches(rows, partial(_find, index, share["item_id"].combine_chunks()), _FOUND))
-
-    return reduce(lambda so_far, more: so_far.union(more), map(one_pass, range(n_passes)))
-
-
-def _find(index: "PassageIndex", item_ids: pa.Array, batch: pa.RecordBatch) -> Iterator[dict]:
-    for first, end in bounded_ranges(value_sizes(batch["text"]), SLICE_SIZE):
-        matches = pa.table(index.search(strings(batch["text"][first:end])))
-        summary = [("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")]
-        leaks = matches.group_by(["text", "item"], use_threads=False).aggregate(summary)
-        item = leaks["item"].to_numpy()
-        yield {
-            "row": batch["row"].take(first + leaks["text"].to_numpy()),
-            "item_id": item_ids.take(item),
-            "start": leaks["start_min"].to_numpy(),
-            "end": leaks["end_max"].to_numpy(),
-            "edits": leaks["edits_min"].to_numpy(),
-            "coverage": leaks["passage_count_distinct"].to_numpy() / index.passages_per_item[item],
-        }
+        find = partial(_find, PassageIndex(strings(share["text"]), tolerance), share["item_id"].combine_chunks())
+        return with_computed(documents, lambda texts: {name: find(texts)}, f"{name} {_LEAKS}", "text")
+
+    if n_passes == 1:
+        return searched(0)
+    key, more = unused_name(documents, "row"), unused_name(documents, "more")
+    passes = (settle(searched(no).select(row_key(), F.explode(name)).toDF(key, more)) for no in range(1, n_passes))
+    others = reduce(lambda so_far, leaks: so_far.union(leaks), passes).groupBy(key).agg(F.collect_set(more).alias(more))
+    joined = searched(0).withColumn(key, row_key()).join(others, key, "left")
+    return joined.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(key, more)
+
+
+def _find(index: "PassageIndex", item_ids: pa.Array, texts: pa.Array) -> pa.ListArray:
+    """Each text's matching passages, summed up by item."""
+    matches = pa.table(index.search(strings(texts)))
+    summary = [("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")]
+    by_item = matches.group_by(["text", "item"], use_threads=False).aggregate(summary).sort_by("text")
+    item = by_item["item"].to_numpy()
+    leaks = struct_of(
+        item_id=item_ids.take(item),
+        start=by_item["start_min"].to_numpy(),
+        end=by_item["end_max"].to_numpy(),
+        edits=by_item["edits_min"].to_numpy(),
+        coverage=by_item["passage_count_distinct"].to_numpy() / index.passages_per_item[item],
+    )
+    return lists_of(np.searchsorted(by_item["text"].to_numpy(), np.arange(len(texts) + 1)), leaks)
 
 
 class _Letters(NamedTuple):
@@ -189,11 +203,16 @@ class PassageIndex:
             "edits": edits,
         }
 
+    @cached_property
+    def _gram_of_slot(self) -> np.ndarray:
+        """The number of each slot's postings, or -1. Built in the task, since most of it is empty."""
+        numbers = np.full(1 << _SLOT_BITS, -1, np.int32)
+        numbers[self.slots] = np.arange(len(self.slots))
+        return numbers
+
     def _dense_bands(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Each passage and lowest diagonal whose band holds as many q-grams as the lemma demands."""
-        gram_of_slot = np.full(1 << _SLOT_BITS, -1, np.int32)
-        gram_of_slot[self.slots] = np.arange(len(self.slots))
-        grams = gram_of_slot.take(_gram_slots(values, self.q))
+        grams = self._gram_of_slot.take(_gram_slots(values, self.q))
         positions = np.flatnonzero((grams >= 0) & (values[: len(grams)] > 0))
         firsts = self.posting_offsets[grams[positions]]
         counts = self.posting_offsets[grams[positions] + 1] - firsts

@@ -16,7 +16,6 @@ from tallyloom.staging import stage, staging_scope
 
 SLICE_SIZE = 400_000
 ARROW_BATCH_BYTES = 3 << 20
-ROW_KEY = "struct<id bigint, text bigint>"
 
 _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -89,7 +88,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def row_key() -> Column:
-    """Hashes of a document's id and text, of type `ROW_KEY`: never null, and shared only by repeated rows."""
+    """Hashes of a document's id and text: never null, and shared only by repeated rows."""
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 

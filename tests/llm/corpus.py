@@ -10,7 +10,7 @@ DOCUMENTS = "doc_id bigint, text string"
 CLASHING = (
     "row", "node", "root", "group", "label", "payload", "bucket", "repeats", "repeats_of", "computed", "found",
     "place", "lead", "changed", "page", "winner", "chunk", "first", "shingles", "part", "turns", "distance", "draw",
-    "Score", "kept", "n_words", "leaks", "token_ids", "pattern_spans", "host", "verdict", "odd.name",
+    "Score", "kept", "n_words", "leaks", "token_ids", "pattern_spans", "host", "verdict", "more", "odd.name",
 )
 
 SYLLABLES = {

@@ -1,10 +1,12 @@
 import random
+import re
 
 import pytest
 
 from tallyloom.llm import contamination
 from tallyloom.llm.contamination import PassageIndex, Tolerance, drop_contaminated, find_contamination
-from tests.compare import rows_of, table
+from tallyloom.staging import stage
+from tests.compare import plan_of, rows_of, table
 from tests.llm.corpus import documents, in_any_order, prose, with_clashes
 
 BENCHMARK = "item_id bigint, text string"
@@ -59,7 +61,9 @@ def test_reformatted_and_partial_quotes_are_located(spark, monkeypatch):
     assert 0 < leaks[3][0]["coverage"] < 0.5 and leaks[4] == []
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("chars_per_pass", [100, 10_000])
+def test_odd_rows(spark, monkeypatch, chars_per_pass):
+    monkeypatch.setattr(contamination, "BENCHMARK_CHARS_PER_PASS", chars_per_pass)
     item, unnamed = prose("item", 20, "bb"), prose("unnamed", 20, "cc")
     benchmark = table(spark, BENCHMARK, [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "Yes.")])
     clean = [(1, None), (2, ""), (3, "Yes."), (None, "fine"), (4, "fine"), (4, "fine")]
@@ -71,6 +75,22 @@ def test_odd_rows(spark):
     assert kept.columns == frame.columns and in_any_order(row[:2] for row in rows_of(kept)) == in_any_order(clean)
 
 
+def test_the_leaks_of_several_passes_add_up(spark, monkeypatch):
+    items = [(no, prose(no, 20)) for no in range(8)]
+    frame = documents(spark, [(1, " ".join(text for _, text in items))])
+    at_once = rows_of(find_contamination(frame, table(spark, BENCHMARK, items)))
+    assert [leak["item_id"] for leak in at_once[0][-1]] == list(range(8))
+    monkeypatch.setattr(contamination, "BENCHMARK_CHARS_PER_PASS", 500)
+    assert rows_of(find_contamination(frame, table(spark, BENCHMARK, items))) == at_once
+
+
+@pytest.mark.parametrize("apply", [find_contamination, drop_contaminated])
+def test_documents_are_read_once_and_not_shuffled(spark, apply):
+    result = apply(stage(documents(spark, [(1, prose(1, 40))])), table(spark, BENCHMARK, [(1, prose(2, 40))]))
+    steps = re.findall(r"^\(\d+\) (Scan|ArrowEvalPython|\w*Exchange)", plan_of(result), re.MULTILINE)
+    assert steps == ["Scan", "ArrowEvalPython"]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1, 40))]), table(spark, BENCHMARK, [])).count() == 1
     assert find_contamination(documents(spark, []), table(spark, BENCHMARK, [(1, prose(1, 40))])).isEmpty()
