@@ -14,6 +14,7 @@ from tallyloom.llm.frames import map_groups, settle
 from tallyloom.session import task_slots
 
 LINKS_PER_TASK = 500_000
+HANDS_PER_BLOCK = 8
 
 # Given the payloads of some tiles and the tiles' offsets, yields linked rows as two arrays of positions.
 LinkFinder = Callable[[pa.Array, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -52,13 +53,13 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, find_links: Link
     Members are compared inside tasks, in tiles of one or two blocks of about ``block_load``, and
     only a spanning forest of their links leaves a task.
 
-    A group larger than a block is first dealt into blocks twice over, which connects the bulk of a
-    group of near copies at linear cost. Only the members outside that bulk then meet all the others.
-    No link that could change a component is left untried.
+    A group larger than a block is first dealt twice over into hands, each a fraction of a block. That
+    connects the bulk of a group of near copies at linear cost, in many small tasks. Only the members
+    outside that bulk then meet all the others. No link that could change a component is left untried.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum("load") / block_load).alias("n_blocks"))
     members = settle(members.join(settle(sizes.where("n > 1").drop("n")), "group"))
-    components = connected_components(_forest(_overlapping_blocks(members), payloads, find_links))
+    components = connected_components(_forest(_first_tiles(members), payloads, find_links))
     large = members.where("n_blocks > 1")
     if large.isEmpty():
         return components
@@ -66,11 +67,14 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, find_links: Link
     return connected_components(components.union(_forest(_open_tiles(labelled, block_load), payloads, find_links)))
 
 
-def _overlapping_blocks(members: DataFrame) -> DataFrame:
-    def tile(deal: int) -> Column:
-        return F.xxhash64("group", F.lit(deal), F.pmod(F.xxhash64("group", "node", F.lit(deal)), F.col("n_blocks")))
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """A group that fits a block is one tile. Each member of a larger one is in a hand of either deal."""
 
-    tiles = F.when(F.col("n_blocks") > 1, F.array(tile(0), tile(1))).otherwise(F.array(tile(0)))
+    def hand(deal: int) -> Column:
+        number = F.pmod(F.xxhash64("group", "node", F.lit(deal)), F.col("n_blocks") * HANDS_PER_BLOCK)
+        return F.xxhash64("group", F.lit(deal), number)
+
+    tiles = F.when(F.col("n_blocks") > 1, F.array(hand(0), hand(1))).otherwise(F.array(F.xxhash64("group")))
     return members.select("node", F.col("node").alias("label"), tiles.alias("tiles"))
 
 
