@@ -28,7 +28,8 @@ from tallyloom.llm.arrays import (
     strings,
     struct_of,
 )
-from tallyloom.llm.frames import row_key, settle, unused_name, with_computed
+from tallyloom.llm.frames import row_key, unused_name, with_computed
+from tallyloom.staging import stage
 
 BENCHMARK_CHARS_PER_PASS = 1 << 19
 HITS_AT_ONCE = 1 << 20
@@ -94,7 +95,7 @@ def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, tolerance
     read, without a shuffle. A larger benchmark takes one more pass for each further index, and the
     leaks of those passes are joined back.
     """
-    items = settle(benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text").distinct())
+    items = stage(benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text").distinct())
     n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / BENCHMARK_CHARS_PER_PASS)
 
     def searched(no: int) -> DataFrame:
@@ -105,7 +106,7 @@ def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, tolerance
     if n_passes == 1:
         return searched(0)
     key, more = unused_name(documents, "row"), unused_name(documents, "more")
-    passes = (settle(searched(no).select(row_key(), F.explode(name)).toDF(key, more)) for no in range(1, n_passes))
+    passes = (stage(searched(no).select(row_key(), F.explode(name)).toDF(key, more)) for no in range(1, n_passes))
     others = reduce(lambda so_far, leaks: so_far.union(leaks), passes).groupBy(key).agg(F.collect_set(more).alias(more))
     joined = searched(0).withColumn(key, row_key()).join(others, key, "left")
     return joined.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(key, more)

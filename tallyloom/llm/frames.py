@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import copy_context
 from functools import wraps
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,10 +16,6 @@ from tallyloom.session import ship_package
 from tallyloom.staging import stage, staging_scope
 
 SLICE_SIZE = 400_000
-ARROW_BATCH_BYTES = 3 << 20
-
-_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def with_computed(frame: DataFrame, compute: Callable[..., dict], schema: str, *inputs: Column | str) -> DataFrame:
@@ -27,7 +24,7 @@ def with_computed(frame: DataFrame, compute: Callable[..., dict], schema: str, *
     It is called on slices in which the first input has about `SLICE_SIZE` bytes or list elements.
     Only the inputs travel to Python.
     """
-    _prepare(frame.sparkSession)
+    ship_package()
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
 
@@ -43,9 +40,24 @@ def with_computed(frame: DataFrame, compute: Callable[..., dict], schema: str, *
     return packed.withColumns({field: packed[name][field] for field in fields.names}).drop(name)
 
 
+def map_partitions(
+    frame: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Replace a task's rows by those that ``convert`` yields, as columns by name, for its non-empty batches."""
+    ship_package()
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in convert(batch for batch in batches if batch.num_rows):
+            yield pa.record_batch(columns).cast(arrow_schema)
+        _release_freed_memory()
+
+    return frame.mapInArrow(convert_all, schema)
+
+
 def map_batches(frame: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
     """Replace each batch of rows by those that ``convert`` yields, as columns by name."""
-    return _map_stream(frame, lambda batches: batches, convert, schema)
+    return map_partitions(frame, lambda batches: chain.from_iterable(map(convert, batches)), schema)
 
 
 def map_groups(frame: DataFrame, key: str, convert: Callable[[pa.Table], Iterable[dict]], schema: str) -> DataFrame:
@@ -54,28 +66,21 @@ def map_groups(frame: DataFrame, key: str, convert: Callable[[pa.Table], Iterabl
     The caller partitions ``frame`` by that key and bounds the size of a group. Many small groups
     share a call.
     """
-    return _map_stream(frame.sortWithinPartitions(key), lambda batches: _whole_groups(batches, key), convert, schema)
 
+    def convert_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return chain.from_iterable(map(convert, _whole_groups(batches, key)))
 
-def settle(frame: DataFrame) -> DataFrame:
-    """`stage` a frame, and have Spark release the shuffle files that went into it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return stage(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    return map_partitions(frame.sortWithinPartitions(key), convert_groups, schema)
 
 
 def settled(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a function so that its result is settled and the tables it staged on the way are removed."""
+    """Decorate a function so that its result is staged and the tables it staged on the way are removed."""
 
     @wraps(build)
     def build_and_settle(*args, **kwargs) -> DataFrame:
         callers_scope = copy_context()
         with staging_scope():
-            return callers_scope.run(settle, build(*args, **kwargs).select("*"))
+            return callers_scope.run(stage, build(*args, **kwargs).select("*"))
 
     return build_and_settle
 
@@ -92,19 +97,6 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def _map_stream(frame: DataFrame, regroup: Callable, convert: Callable, schema: str) -> DataFrame:
-    _prepare(frame.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regroup(batch for batch in batches if batch.num_rows):
-            for columns in convert(batch):
-                yield pa.record_batch(columns).cast(arrow_schema)
-        _release_freed_memory()
-
-    return frame.mapInArrow(convert_all, schema)
-
-
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -121,10 +113,3 @@ def _release_freed_memory() -> None:
     """Workers outlive their tasks, and Arrow's and numpy's allocators would each keep the most they ever held."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
-
-
-def _prepare(spark: SparkSession) -> None:
-    """Ship the code, and keep Arrow batches small unless the session has chosen their size."""
-    ship_package()
-    if spark.conf.get(_ARROW_BATCH, None) is None:
-        spark.conf.set(_ARROW_BATCH, ARROW_BATCH_BYTES)

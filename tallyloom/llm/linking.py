@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import run_offsets
-from tallyloom.llm.frames import map_groups, settle
+from tallyloom.llm.frames import map_groups
 from tallyloom.session import task_slots
+from tallyloom.staging import stage
 
 LINKS_PER_TASK = 500_000
 HANDS_PER_BLOCK = 8
@@ -30,16 +31,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     component never meet at its root.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    links = settle(ends.where("node != root"))
+    links = stage(ends.where("node != root"))
     n_shares = math.ceil(links.count() / LINKS_PER_TASK)
     if n_shares == 0:
         return links
     links = _contracted(_dealt(links, n_shares, "node", "root"), n_shares)
     while n_shares > 1:
-        parents = settle(links.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("n_roots")))
+        parents = stage(links.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("n_roots")))
         own = _dealt(links, math.ceil(links.count() / LINKS_PER_TASK), "node")
         asked = own.select("share", F.col("root").alias("node"), F.lit(False).alias("is_own")).distinct()
-        onward = settle(asked.join(parents.drop("n_roots"), "node"))
+        onward = stage(asked.join(parents.drop("n_roots"), "node"))
         if onward.isEmpty() and parents.where("n_roots > 1").isEmpty():
             break
         links = _contracted(own.unionByName(onward), n_shares)
@@ -58,12 +59,12 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, find_links: Link
     outside that bulk then meet all the others. No link that could change a component is left untried.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum("load") / block_load).alias("n_blocks"))
-    members = settle(members.join(settle(sizes.where("n > 1").drop("n")), "group"))
+    members = stage(members.join(stage(sizes.where("n > 1").drop("n")), "group"))
     components = connected_components(_forest(_first_tiles(members), payloads, find_links))
     large = members.where("n_blocks > 1")
     if large.isEmpty():
         return components
-    labelled = settle(large.join(components, "node", "left").withColumn("label", F.coalesce("root", "node")))
+    labelled = stage(large.join(components, "node", "left").withColumn("label", F.coalesce("root", "node")))
     return connected_components(components.union(_forest(_open_tiles(labelled, block_load), payloads, find_links)))
 
 
@@ -91,7 +92,7 @@ def _open_tiles(labelled: DataFrame, block_load: int) -> DataFrame:
     block = "IF(label = bulk_label, n_rest + pmod(xxhash64(node), n_bulk), pmod(xxhash64(node), n_rest))"
     partners = "sequence(0L, n_rest + IF(label = bulk_label, 0, n_bulk) - 1)"
     tiles = f"transform({partners}, other -> xxhash64(group, least(block, other), greatest(block, other))) AS tiles"
-    return labelled.join(settle(layouts), "group").withColumn("block", F.expr(block)).selectExpr("node", "label", tiles)
+    return labelled.join(stage(layouts), "group").withColumn("block", F.expr(block)).selectExpr("node", "label", tiles)
 
 
 def _forest(placed: DataFrame, payloads: DataFrame, find_links: LinkFinder) -> DataFrame:
@@ -104,7 +105,7 @@ def _span_tiles(find_links: LinkFinder, tiles: pa.Table) -> Iterator[dict]:
     labels, label_no = np.unique(tiles["label"].to_numpy(), return_inverse=True)
     roots = np.arange(len(labels))
     for left, right in find_links(tiles["payload"].combine_chunks(), run_offsets(tiles["tile"].to_numpy())):
-        roots = _united(roots, label_no[left], label_no[right])
+        roots = united(roots, label_no[left], label_no[right])
     moved = np.flatnonzero(roots != np.arange(len(labels)))
     yield {"node": labels[moved], "root": labels[roots[moved]]}
 
@@ -115,20 +116,20 @@ def _dealt(links: DataFrame, n_shares: int, *by: str) -> DataFrame:
 
 def _contracted(links: DataFrame, n_shares: int) -> DataFrame:
     dealt = links.repartition(min(n_shares, task_slots(links.sparkSession)), "share")
-    return settle(map_groups(dealt, "share", _stars, _LINKS).distinct())
+    return stage(map_groups(dealt, "share", _stars, _LINKS).distinct())
 
 
 def _stars(shares: pa.Table) -> Iterator[dict]:
     """Link both ends of a task's own links to the smallest id that it can see them reach."""
     ends = np.concatenate([shares["node"].to_numpy(), shares["root"].to_numpy()])
     ids, numbers = np.unique(ends, return_inverse=True)
-    roots = _united(np.arange(len(ids)), *numbers.reshape(2, -1))
+    roots = united(np.arange(len(ids)), *numbers.reshape(2, -1))
     own = np.unique(numbers[np.tile(shares["is_own"].to_numpy(), 2)])
     moved = own[roots[own] != own]
     yield {"node": ids[moved], "root": ids[roots[moved]]}
 
 
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on arrays: ``roots`` after adding links, each set named by its smallest member."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import binary_of, expand, flat_bytes, lists_of, mix, offsets_of, rabin_karp, split_words
-from tallyloom.llm.frames import settle, settled, unused_name, with_computed
+from tallyloom.llm.frames import settled, unused_name, with_computed
 from tallyloom.llm.linking import connected_components, link_within_groups
 from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup_join
-from tallyloom.staging import is_staged_within
+from tallyloom.staging import is_staged_within, stage
 
 SKETCHES_PER_BLOCK = 1024
 SETS_PER_BLOCK = 512
@@ -119,7 +119,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def _signatures(documents: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "n_shingles bigint, digest binary, bands array<bigint>, sketch binary"
-    return settle(with_computed(_texts(documents), partial(sign, similarity), schema, "text").drop("text"))
+    return stage(with_computed(_texts(documents), partial(sign, similarity), schema, "text").drop("text"))
 
 
 @settled
@@ -127,7 +127,7 @@ def _components(documents: DataFrame, signatures: DataFrame, similarity: Similar
     signatures = signatures.where("node IS NOT NULL AND n_shingles > 0")
     firsts = signatures.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("n_copies"))
     # Equal sets have equal signatures, so which copy supplies one makes no difference.
-    representatives = settle(firsts.join(signatures.drop("node").dropDuplicates(["digest"]), "digest"))
+    representatives = stage(firsts.join(signatures.drop("node").dropDuplicates(["digest"]), "digest"))
     originals = representatives.where("n_copies > 1").selectExpr("digest", "node AS root")
     copies = lookup_join(signatures.select("digest", "node"), originals, ["digest"], F.col("node"))
     confirmed = _confirmed(documents, representatives, _families(representatives, similarity), similarity)
@@ -147,11 +147,11 @@ def _confirmed(
     documents: DataFrame, representatives: DataFrame, families: DataFrame, similarity: Similarity
 ) -> DataFrame:
     load = F.least(F.greatest("n_shingles", F.lit(SHINGLES_PER_BLOCK // SETS_PER_BLOCK)), F.lit(SHINGLES_PER_BLOCK))
-    members = settle(families.join(representatives, "node").select("group", "node", load.alias("load")))
+    members = stage(families.join(representatives, "node").select("group", "node", load.alias("load")))
     texts = _texts(documents).join(members, "node", "left_semi")
     sets = with_computed(texts, partial(_packed_sets, similarity.shingle_words), "payload binary", "text").drop("text")
     find_links = partial(_similar_sets, similarity.percent)
-    return link_within_groups(members, settle(sets.distinct()), find_links, SHINGLES_PER_BLOCK)
+    return link_within_groups(members, stage(sets.distinct()), find_links, SHINGLES_PER_BLOCK)
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import run_offsets, strings
-from tallyloom.llm.frames import map_batches, map_groups, settle, settled, with_computed
+from tallyloom.llm.frames import map_batches, map_groups, settled, with_computed
 from tallyloom.llm.piece_lattice import Lattice, Vocabulary, boundary_states
 from tallyloom.session import task_slots
+from tallyloom.staging import stage
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 15
@@ -92,10 +93,10 @@ def _encode_in_chunks(rows: DataFrame, lattice: Lattice, chunk_chars: int) -> Da
     numbered = cut.select("doc_id", "text_hash", "chunks", F.monotonically_increasing_id().alias("row"))
     chunks = numbered.select("row", "doc_id", "text_hash", F.posexplode("chunks").alias("chunk", "part"))
     # Written before any shuffle, so that a row's number cannot change under a retry.
-    chunks = settle(chunks.select("row", "chunk", "doc_id", "text_hash", "part.*")).repartition(n_tasks, "row", "chunk")
+    chunks = stage(chunks.select("row", "chunk", "doc_id", "text_hash", "part.*")).repartition(n_tasks, "row", "chunk")
     transfers = with_computed(chunks, partial(_transfers, lattice), _TRANSFER, "text", "first", "end")
     transfers = transfers.select("row", "chunk", "matrix", "entries", "exits").repartition("row")
-    spans = settle(map_groups(transfers, "row", _scan, "row bigint, chunk int, start int, stop int"))
+    spans = stage(map_groups(transfers, "row", _scan, "row bigint, chunk int, start int, stop int"))
     own_text = F.expr("substring(text, start + 1, stop - start)")
     encoded = _backtraced(chunks.join(spans, ["row", "chunk"]).withColumn("text", own_text), lattice, strings)
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "token_ids")))

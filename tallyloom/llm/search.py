@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import expand, run_offsets, value_sizes
-from tallyloom.llm.frames import map_batches, settle, with_computed
+from tallyloom.llm.frames import map_batches, with_computed
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import first_rows
 from tallyloom.session import task_slots
+from tallyloom.staging import stage
 
 VECTORS_PER_SHARD = 2048
 VECTORS_PER_ANNULUS = 256
@@ -83,14 +84,14 @@ def build_index(vectors: DataFrame, max_pivots: int = 256, sample_size: int = 81
     the result. Rows with a null id, vector or component take no part. Shorter vectors are padded
     with zeros. Of rows that share an id, one with the greatest vector counts.
     """
-    vectors = settle(_usable(vectors))
+    vectors = stage(_usable(vectors))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     n_rows, n_dimensions, largest_square = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks()
     n_pivots = min(max_pivots, math.ceil(n_rows / VECTORS_PER_SHARD))
     sphere = _fit_sphere(_matrix(sample, n_dimensions or 1), math.sqrt(largest_square or 1), n_pivots)
     shards = map_batches(_in_key_order(vectors, sphere, sphere.vector_distances), partial(_shards, sphere), _SHARDS)
-    return PivotIndex(sphere, settle(shards.withColumn("shard", F.monotonically_increasing_id())))
+    return PivotIndex(sphere, stage(shards.withColumn("shard", F.monotonically_increasing_id())))
 
 
 def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -103,7 +104,7 @@ def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     at_home = _search(index, queries.withColumn("floor", F.lit(-math.inf)), k, stay_home=True)
     floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
     bounded = queries.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
-    return _search(index, settle(bounded), k, stay_home=False)
+    return _search(index, stage(bounded), k, stay_home=False)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, stay_home: bool) -> D
     sphere, shards = index.sphere, index.shards
     ordered = _in_key_order(queries, sphere, sphere.query_distances)
     blocks = map_batches(ordered, partial(_blocks, sphere, stay_home), _BLOCKS)
-    blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
     rings = shards.select("pivot", "inner", "outer", "shard")
     meetings = lookup_join(blocks.select("block", F.inline("reach")), rings, ["pivot"], F.col("block"))
     meetings = meetings.where("near <= `outer` AND far >= `inner`").select("block", "shard")
