@@ -1,5 +1,6 @@
 """Ready-made jobs on a corpus's tables. Each takes a session and the folder that holds them.
 
+A job first lets the session adopt the `tallyloom.llm.settings` that it has not chosen itself.
 Where plain SQL can state a result, a ``.sql`` file of the same name does so in DuckDB's dialect.
 """
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import constant
+from tallyloom.llm.collocations import Phrasing, mine_collocations, top_collocations
 from tallyloom.llm.contamination import find_contamination
 from tallyloom.llm.languages import fit_language_model, identify_languages
 from tallyloom.llm.licenses import scan_licenses
@@ -15,9 +17,14 @@ from tallyloom.llm.personal_data import find_personal_data, fit_tagger
 from tallyloom.llm.personal_examples import example_table
 from tallyloom.llm.personal_patterns import PATTERN_KINDS
 from tallyloom.llm.pieces import encode_and_check, load_vocabulary
-from tallyloom.llm.search import build_index, quantized, top_matches
+from tallyloom.llm.search import build_index, top_matches
+from tallyloom.llm.settings import adopt_settings
+from tallyloom.llm.sign_tables import Closeness
+from tallyloom.llm.similar_vectors import group_similar_vectors
 from tallyloom.llm.substrings import remove_repeated_passages
 from tallyloom.llm.urls import ALLOW, BLOCK, judge_urls
+from tallyloom.llm.vector_codes import compress_vectors, with_group_error
+from tallyloom.llm.vectors import quantized
 from tallyloom.sources.tables import read_table
 
 URL_RULES = [
@@ -31,49 +38,49 @@ URL_RULES = [
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once the 13-word passages of earlier documents are removed."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
+    cleaned = remove_repeated_passages(_table(spark, data_dir, "documents"), window=13)
     kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80% similarity of 4-word shingles."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=80))
+    return group_near_duplicates(_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=80))
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under `URL_RULES`; a page that no rule fits is allowed."""
     listed = constant(URL_RULES, "array<struct<verdict string, host string, path string>>")
-    judged = judge_urls(read_table(spark, data_dir, "pages"), spark.range(1).select(F.inline(listed)))
+    judged = judge_urls(_table(spark, data_dir, "pages"), spark.range(1).select(F.inline(listed)))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings of every fiftieth one, by quantised inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return top_matches(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    return encode_and_check(read_table(spark, data_dir, "documents"), load_vocabulary())
+    return encode_and_check(_table(spark, data_dir, "documents"), load_vocabulary())
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares, and where."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(_table(spark, data_dir, "documents"))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds text of the benchmark, and of which items."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.selectExpr("doc_id", "contaminated", "bigint(size(leaks)) AS n_items", "leaks")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth of them that is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    documents = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
     identified = identify_languages(documents, fit_language_model(documents.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
@@ -87,10 +94,39 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelled(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    found = find_personal_data(read_table(spark, data_dir, "documents"), fit_tagger(example_table(spark)))
+    found = find_personal_data(_table(spark, data_dir, "documents"), fit_tagger(example_table(spark)))
     return found.select(
         "doc_id",
         *map(count, PATTERN_KINDS),
         F.sha2(spelled(F.col("pattern_spans")), 256).alias("base_sha256"),
         spelled(F.concat("pattern_spans", "tagged_spans")).alias("spans"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, among those that occur ten times."""
+    phrasing = Phrasing(max_words=3, min_count=10, nested_percent=50)
+    return top_collocations(mine_collocations(_table(spark, data_dir, "documents"), phrasing), 2000)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group of near copies, at a cosine of 0.9."""
+    return group_similar_vectors(_table(spark, data_dir, "embeddings"), Closeness(min_cosine=0.9))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with its squared error and that of all rows with its label."""
+    vector = quantized(F.col("embedding")).alias("vector")
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", vector)
+    codebooks, coded = compress_vectors(vectors, n_parts=16, n_entries=64, n_rounds=2)
+    return with_group_error(coded.drop("vector"), "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(adopt_settings(spark), data_dir, name)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyloom.llm import queries
 from tallyloom.llm.pieces import load_vocabulary
-from tallyloom.queries import equivalent_sql
+from tallyloom.queries import equivalent_sql, public_jobs
 from tests.compare import arrow_rows, assert_rows, rows_of, run_sql
 
 
@@ -16,7 +16,7 @@ def texts_of(sample_dir, name="documents"):
     return dict(row[:2] for row in arrow_rows(pq.read_table(Path(sample_dir, f"{name}.parquet"))))
 
 
-@pytest.mark.parametrize("job", [queries.substring_dedup, queries.near_dedup, queries.url_filter, queries.top_k_search])
+@pytest.mark.parametrize("job", [job for job in public_jobs(queries).values() if equivalent_sql(job)])
 def test_a_job_equals_its_sql(spark, sample_dir, job):
     result, expected = job(spark, sample_dir), run_sql(equivalent_sql(job), sample_dir)
     assert result.columns == expected.column_names
