@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import json
 import os
 from pathlib import Path
 
@@ -60,6 +61,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def task_metrics(spark):
+    """Runs an action and returns the metrics of its tasks, from the event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    bus = spark.sparkContext._jsc.sc().listenerBus()
+
+    def measure(action):
+        with log.open("rb") as events:
+            bus.waitUntilEmpty()
+            events.seek(0, os.SEEK_END)
+            action()
+            bus.waitUntilEmpty()
+            ends = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        return [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

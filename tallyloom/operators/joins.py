@@ -4,16 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
 
-from tallyloom.functions.columns import column, quoted
 from tallyloom.operators.windows import over_groups, running_max
 from tallyloom.session import task_slots
 from tallyloom.staging import is_staged_within, stage
 
 LANES_PER_SLOT = 4
 MAX_BROADCAST_BYTES = 4 << 20
-COVERING_RANGES = 64
 
 
 def lookup_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
@@ -42,32 +39,6 @@ def salted_join(heavy: DataFrame, light: DataFrame, on: Sequence[str], salt: Col
     return heavy.repartition(n_tasks, *keys).join(copies.hint("merge"), keys, how).drop("_lane")
 
 
-def covering_ranges(frame: DataFrame, key: str, reach: int = 0) -> Column:
-    """A filter of a few ranges that every ``key`` of ``frame`` passes, and that a Parquet scan can skip data by.
-
-    Put on the other side of a join, it keeps a small frame from costing a scan of a large sorted
-    table. Keys far from the rest, such as those of late rows, get ranges of their own. With a
-    ``reach``, the values up to that far above each key pass too.
-    """
-    key_type = frame.schema[key].dataType
-    value = column(key)
-    if isinstance(key_type, DateType):
-        place = F.unix_date(value)
-    else:
-        place = value if isinstance(key_type, NumericType) else F.xxhash64(value)
-    keys = frame.where(value.isNotNull()).select(value.alias("key"), place.cast("double").alias("place"))
-    spanned = keys.withColumn("span", keys.agg(F.array(F.min("place"), F.max("place"))).scalar())
-    stretches = spanned.groupBy(F.expr(f"width_bucket(place, span[0], span[1], {COVERING_RANGES})"))
-    ends = F.min("key"), F.max("key") + reach if reach else F.max("key")
-    bounds = stretches.agg(*(F.hex(end.cast("string")) for end in ends)).collect()
-
-    def literal(in_hex: str) -> str:
-        return f"CAST(string(X'{in_hex}') AS {key_type.simpleString()})"
-
-    ranges = (f"({quoted(key)} >= {literal(low)} AND {quoted(key)} <= {literal(high)})" for _, low, high in bounds)
-    return F.expr(" OR ".join(ranges) or "false")
-
-
 def as_of_join(
     events: DataFrame, versions: DataFrame, key: str, moment: str, event_id: str, version_id: str
 ) -> DataFrame:

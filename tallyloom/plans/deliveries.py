@@ -16,7 +16,7 @@ from tallyloom.functions.labels import file_stem
 from tallyloom.operators.windows import over_result, position
 from tallyloom.session import task_slots
 from tallyloom.sinks.files import write_files
-from tallyloom.sinks.store import Store, Upsert
+from tallyloom.sinks.store import Keyed, Store, Upsert
 from tallyloom.sources.extracts import accepted, parse_extracts, rejected
 from tallyloom.staging import stage, staging_scope
 
@@ -58,14 +58,14 @@ def apply_deliveries(
     store: Store,
     deliveries: DataFrame,
     schema: Mapping[str, str],
-    digest: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    digest: Callable[[DataFrame], DataFrame | Keyed] = lambda rows: rows,
 ) -> DataFrame:
     """Write, for the caller to commit, the deliveries that supersede what the store holds.
 
     Repeated deliveries are ignored, and stale ones are logged but never parsed. ``digest`` may
     reduce the accepted records before they are stored. Rejected ones go to ``quarantine``.
-    Only the delivered names are looked up in ``current``. Returns the ``drop_id`` of each delivery
-    that became or ceased to be current.
+    Only the delivered ids and names are looked up. Returns the ``drop_id`` of each delivery that
+    became current, with ``sign`` 1, or ceased to be, with -1.
     """
     fresh = stage(store.unseen("log", deliveries.select(*_KEYS, "delivered_at").distinct(), "drop_id"))
     held = stage(store.matching("current", fresh, "file_name"))
@@ -76,10 +76,10 @@ def apply_deliveries(
     records = stage(parse_extracts(texts, _KEYS, schema))
     rows, quarantine = digest(accepted(records)), rejected(records, _KEYS)
     store.write(
-        append={"log": fresh, "superseded": superseded, "rows": rows, "quarantine": quarantine},
+        append={"log": Keyed(fresh, ["drop_id"]), "superseded": superseded, "rows": rows, "quarantine": quarantine},
         upsert={"current": Upsert(winners, ["file_name"])},
     )
-    return winners.select("drop_id").union(superseded)
+    return winners.selectExpr("drop_id", "1 AS sign").union(superseded.selectExpr("drop_id", "-1"))
 
 
 def current_files(store: Store) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyloom.functions.aggregates import mean, merged_figures, totals_of
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import column
 from tallyloom.operators.periods import keyed_period_figures, period_figures
-from tallyloom.sinks.store import Store, Upsert
+from tallyloom.sinks.store import Keyed, Store, Upsert
 from tallyloom.staging import stage, staging_scope
 
 
@@ -46,13 +46,13 @@ def merge_new_rows(source: DataFrame, row_id: str, arrival: str, spec: PeriodTot
         return store
     additions = keyed_period_figures(new, spec.time, spec.key, spec.measure, spec.cadence)
     return store.write(
-        append={"merged_ids": new.select(column(row_id)).sortWithinPartitions(column(row_id))},
+        append={"merged_ids": Keyed(new.select(column(row_id)), [row_id])},
         upsert={"totals": merged_totals(store, additions, spec.key)},
     ).commit(merged_through=latest)
 
 
 def merged_totals(store: Store, additions: DataFrame, key: str, counts: Sequence[str] = ("n_rows",)) -> Upsert:
-    """The rows of ``totals`` that ``additions`` insert or update. They are found by the ``day`` a period starts on."""
+    """The rows of ``totals`` that ``additions`` insert or update. They are found by starting ``day`` and key."""
     additions = stage(additions.selectExpr("date(period_start) AS day", "*"))
     keys = ["day", "period_start", "period_end", key]
     both = store.matching("totals", additions, *keys).drop("mean").unionByName(additions)

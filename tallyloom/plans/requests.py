@@ -18,7 +18,7 @@ from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, keyed_as
 from tallyloom.session import in_parallel
 from tallyloom.sinks import documents, workbooks
 from tallyloom.sinks.shards import DATA_TAB
-from tallyloom.sinks.store import Store
+from tallyloom.sinks.store import Keyed, Store
 from tallyloom.sources.files import read_files
 from tallyloom.sources.requests import BAD_CSV, BAD_REQUEST, distinct_requests, load_requests
 from tallyloom.sources.workbooks import workbook_cells
@@ -64,7 +64,7 @@ def write_answers(log: DataFrame, store: Store) -> Store:
 
     in_parallel(store.spark, [
         lambda: store.write_files("responses", write_responses, append=True),
-        lambda: store.write(append={"answers": _answers(tables, charts)}),
+        lambda: store.write(append={"answers": Keyed(stage(_answers(tables, charts)), ["request_id"])}),
     ])
     return store
 

@@ -5,12 +5,12 @@ numbered file in ``_commits/`` names it. So a stopped run leaves the previous re
 a rerun never mixes with the leftovers of an earlier one, and nothing is overwritten or deleted.
 A store takes one writer at a time.
 
-An incremental job writes only its new or changed rows, and looks stored rows up by ranges of their
-first column, which Parquet's statistics prune. Its folders are merged in tiers, so their number
-grows with the logarithm of the runs.
+An incremental job writes only its new or changed rows, and finds stored rows by `operators.lookups`.
+Its folders are merged in tiers, so their number grows with the logarithm of the runs.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -23,22 +23,29 @@ from pyspark.sql.types import StructType
 
 from tallyloom.folders import Folder, literal_path
 from tallyloom.functions.columns import column
-from tallyloom.operators.joins import covering_ranges
+from tallyloom.operators.lookups import in_key_order, lookup_options, rows_near
 from tallyloom.session import in_parallel, task_slots
 
 PART = "_part"
 VERSION = "_version"
 FOLDERS_PER_TIER = 16
 
+_ATTEMPT = re.compile("[0-9a-f]{32}")
+
 # A dataset to write, or a function that plans it where planning itself runs jobs.
 Planned = DataFrame | Callable[[], DataFrame]
 
 
-class Upsert(NamedTuple):
-    """``rows`` that take the place of all stored rows with the same ``keys``, which are never null."""
+class Keyed(NamedTuple):
+    """``rows`` to be laid out for lookups by ``keys``. A further ``order`` lets tasks share a key with many rows."""
 
     rows: Planned
     keys: Sequence[str]
+    order: Sequence[str] = ()
+
+
+class Upsert(Keyed):
+    """`Keyed` rows that take the place of all stored rows with the same keys, which are never null."""
 
 
 def in_parts(frame: DataFrame, part: Column, *order: str) -> DataFrame:
@@ -73,16 +80,27 @@ class Store:
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         return self._current(name, self._scan(name, self.paths(name, parts))).drop(VERSION)
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders that earlier or stopped runs wrote for a dataset. No reader of the latest commit needs them."""
+        current = {path.split("/")[1] for path in self._datasets.get(name, {}).get("folders", ())}
+        attempts = filter(_ATTEMPT.fullmatch, Folder(self.spark, f"{self.folder}/{name}").names())
+        return [f"{self.folder}/{name}/{attempt}" for attempt in attempts if attempt not in current]
+
+    def near(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
+        """The written rows whose keys occur in ``frame``, and perhaps others. Upserts are not yet applied."""
+        paths = self.paths(name)
+        return rows_near(self._scan(name, paths), frame, keys, sum(Folder(self.spark, path).size() for path in paths))
+
     def matching(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
         """The stored rows whose keys occur in ``frame``; of a dataset not yet written, none, in ``frame``'s columns."""
         if name not in self:
             return frame.limit(0)
-        wanted = self._near(name, frame, keys[0]).join(frame, list(keys), "left_semi")
+        wanted = self.near(name, frame, *keys).join(frame, list(keys), "left_semi")
         return self._current(name, wanted).drop(VERSION)
 
     def unseen(self, name: str, frame: DataFrame, *keys: str) -> DataFrame:
         """The rows of ``frame`` whose keys the dataset does not hold yet."""
-        return frame.join(self._near(name, frame, keys[0]), list(keys), "left_anti") if name in self else frame
+        return frame.join(self.near(name, frame, *keys), list(keys), "left_anti") if name in self else frame
 
     def bucket(self, key: Column | str) -> Column:
         """The hash bucket of a key. Their number is set by the cluster that first writes the store."""
@@ -100,15 +118,15 @@ class Store:
 
     def write(
         self,
-        replace: Mapping[str, Planned] | None = None,
-        append: Mapping[str, Planned] | None = None,
+        replace: Mapping[str, Planned | Keyed] | None = None,
+        append: Mapping[str, Planned | Keyed] | None = None,
         upsert: Mapping[str, Upsert] | None = None,
     ) -> "Store":
         """Write datasets side by side. A dataset takes one upsert per commit."""
         in_parallel(self.spark, [
             *(partial(self._write_dataset, name, rows, False) for name, rows in (replace or {}).items()),
             *(partial(self._write_dataset, name, rows, True) for name, rows in (append or {}).items()),
-            *(partial(self._write_dataset, name, rows, True, keys) for name, (rows, keys) in (upsert or {}).items()),
+            *(partial(self._write_dataset, name, rows, True) for name, rows in (upsert or {}).items()),
         ])
         return self
 
@@ -151,9 +169,6 @@ class Store:
         schema = StructType.fromJson(self._datasets[name]["schema"])
         return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
-    def _near(self, name: str, frame: DataFrame, key: str) -> DataFrame:
-        return self._scan(name, self.paths(name)).where(covering_ranges(frame, key))
-
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of a dataset's rows that no later upsert among them has replaced."""
         if not (keys := self._datasets[name].get("keys")):
@@ -161,37 +176,41 @@ class Store:
         latest = rows.groupBy(*map(column, keys)).agg(F.max(VERSION).alias(VERSION))
         return rows.join(latest, [*keys, VERSION], "left_semi").select(*map(column, rows.columns))
 
-    def _write_dataset(self, name: str, planned: Planned, adds: bool, keys: Sequence[str] = ()) -> None:
-        frame = planned if isinstance(planned, DataFrame) else planned()
-        if keys:
-            frame = frame.sortWithinPartitions(*map(column, keys)).withColumn(VERSION, F.lit(self.version + 1))
+    def _write_dataset(self, name: str, rows: Planned | Keyed, adds: bool) -> None:
+        planned, keys, order = rows if isinstance(rows, Keyed) else (rows, (), ())
+        frame, sorted_by = planned if isinstance(planned, DataFrame) else planned(), [*keys, *order]
+        if sorted_by:
+            frame = in_key_order(frame, sorted_by)
+        if isinstance(rows, Upsert):
+            frame = frame.withColumn(VERSION, F.lit(self.version + 1))
         earlier = self._datasets[name] if adds and name in self else {}
         self._datasets[name] = {
             "schema": frame.drop(PART).schema.jsonValue(),
-            "keys": list(keys),
-            "folders": earlier.get("folders", {}) | self._write_folders(name, frame),
+            "keys": list(keys) if isinstance(rows, Upsert) else [],
+            "sorted_by": sorted_by,
+            "folders": earlier.get("folders", {}) | self._write_folders(name, frame, sorted_by),
             "n_writes": earlier.get("n_writes", 0) + 1,
         }
         if PART not in frame.columns:
             self._merge_full_tiers(name)
 
-    def _write_folders(self, name: str, frame: DataFrame) -> dict[str, str | None]:
+    def _write_folders(self, name: str, frame: DataFrame, sorted_by: Sequence[str]) -> dict[str, str | None]:
         attempt = f"{name}/{uuid.uuid4().hex}"
         target = f"{self.folder}/{attempt}"
         if PART not in frame.columns:
-            frame.write.parquet(target)
+            frame.write.options(**lookup_options(sorted_by) if sorted_by else {}).parquet(target)
             return {attempt: None}
         frame.write.partitionBy(PART).parquet(target)
         entries = (entry for entry in Folder(self.spark, target).names() if entry.startswith(f"{PART}="))
         return {f"{attempt}/{entry}": entry.partition("=")[2] for entry in entries}
 
     def _merge_full_tiers(self, name: str) -> None:
-        """Like carrying in a count: each full tier of the newest folders becomes one, sorted by the first column."""
+        """Like carrying in a count: each full tier of the newest folders becomes one, which is sorted."""
         dataset = self._datasets[name]
-        n_writes = dataset["n_writes"]
+        n_writes, sorted_by = dataset["n_writes"], dataset["sorted_by"]
         while n_writes % FOLDERS_PER_TIER == 0:
             tier = self._current(name, self._scan(name, self.paths(name)[-FOLDERS_PER_TIER:]))
-            merged = self._write_folders(name, tier.orderBy(column(tier.columns[0])))
+            merged = self._write_folders(name, in_key_order(tier, sorted_by or tier.columns[:1]), sorted_by)
             dataset["folders"] = dict.fromkeys(list(dataset["folders"])[:-FOLDERS_PER_TIER]) | merged
             n_writes //= FOLDERS_PER_TIER
 

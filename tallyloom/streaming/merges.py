@@ -13,20 +13,18 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import figures, row_count, totals_of
 from tallyloom.functions.columns import column, interval, nan_to_null
-from tallyloom.operators import lenient, picks
-from tallyloom.operators.joins import covering_ranges
+from tallyloom.operators import balances, lenient, picks
+from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.lookups import rows_near
 from tallyloom.operators.periods import PERIOD_BOUNDS
 from tallyloom.operators.table_sets import TableSet
 from tallyloom.plans import deliveries
 from tallyloom.plans.periodic import PeriodTotals, merged_totals
 from tallyloom.plans.requests import write_answers
-from tallyloom.sinks.store import Store, Upsert
+from tallyloom.sinks.store import Keyed, Store, Upsert
 from tallyloom.staging import stage
 from tallyloom.streaming.runner import run_stream
 
-# Subtotals are kept per stretch of this many delivery ids.
-DELIVERIES_PER_STRETCH = 1 << 16
-
 
 def stream_period_totals(
     rows: DataFrame, arrival: str, spec: PeriodTotals, grace: timedelta, folder: str, every: str | None = None
@@ -70,19 +68,22 @@ def stream_delivery_totals(
 ) -> Store:
     """Keep ``totals`` by key over each file's current delivery.
 
-    Only subtotals are stored, per delivery and per stretch of deliveries. The stretches that a batch
-    touches are summed afresh, so withdrawing a file leaves no rounding residue and no empty group.
+    Only each delivery's subtotals are stored. A batch books those of its new deliveries and withdraws
+    those that they supersede, exactly, so that neither rounding residue nor an empty group remains.
     """
+    names = ["n_files", "n_rows", *measures]
 
-    def subtotals(records: DataFrame) -> DataFrame:
-        keyed = records.where(column(key).isNotNull())
-        return keyed.groupBy("drop_id", column(key).alias("label")).agg(row_count(), *totals_of(*measures))
+    def subtotals(records: DataFrame) -> Keyed:
+        groups = records.where(column(key).isNotNull()).groupBy("drop_id", column(key).alias("label"))
+        return Keyed(groups.agg(F.lit(1).alias("n_files"), row_count(), *totals_of(*measures)), ["drop_id"], ["label"])
 
     def write_batch(batch: DataFrame, store: Store) -> None:
-        changed = deliveries.apply_deliveries(store, batch, schema, subtotals)
-        store.write({"stretches": _resummed_stretches(store, changed, measures)})
-        figures_by_label = store.read("stretches").groupBy("label").agg(*totals_of("n_files", "n_rows", *measures))
-        store.write({"totals": figures_by_label})
+        changed = stage(deliveries.apply_deliveries(store, batch, schema, subtotals))
+        moved = lookup_join(store.near("rows", changed, "drop_id"), changed, ["drop_id"], F.col("label"))
+        booked = balances.bookings(moved, "label", names, F.col("sign"))
+        so_far = store.read("balances") if "balances" in store else booked.limit(0)
+        store.write({"balances": balances.settle(so_far.union(booked), "label")})
+        store.write({"totals": balances.sums(store.read("balances"), "label", [moved.schema[name] for name in names])})
 
     return run_stream(drops, folder, write_batch, every)
 
@@ -107,37 +108,29 @@ def stream_sheet_totals(changes: DataFrame, sheets: TableSet, folder: str, every
         current = stage(picks.newest(stored.unionByName(offered)))
         repicked = current.join(stored, ["table_id", "selector", "col_pos"], "left_anti")
         roles = stage(picks.with_picks(tables.where("n_rows > 0").join(repicked, "table_id", "left_semi"), current))
-        chosen = TableSet(roles, store.read("sheet_rows").where(covering_ranges(roles, "table_id")))
-        charts = lenient.totals(lenient.readings(lenient.kept_rows(chosen, roles)), "category_pos", "value_pos")
-        store.write(upsert={"picks": Upsert(current, ["table_id"]), "charts": Upsert(charts, ["table_id"])})
 
-    return run_stream(changes, folder, write_batch, every)
+        def charts() -> DataFrame:
+            chosen = TableSet(roles, store.near("sheet_rows", roles, "table_id"))
+            return lenient.totals(lenient.readings(lenient.kept_rows(chosen, roles)), "category_pos", "value_pos")
 
+        store.write(upsert={"picks": Upsert(current, ["table_id"]), "charts": Upsert(charts, ["table_id"], ["pos"])})
 
-def _resummed_stretches(store: Store, changed: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The subtotals per ``stretch`` and label, those of the ``changed`` deliveries' stretches made anew."""
-    stretch = F.expr(f"drop_id - pmod(drop_id, {DELIVERIES_PER_STRETCH})")
-    touched = stage(changed.select(stretch.alias("stretch")).distinct())
-    is_near = covering_ranges(touched.toDF("drop_id"), "drop_id", reach=DELIVERIES_PER_STRETCH - 1)
-    current = store.read("rows").where(is_near).join(store.read("superseded").where(is_near), "drop_id", "left_anti")
-    in_touched = current.withColumn("stretch", stretch).join(touched, "stretch", "left_semi")
-    resummed = in_touched.groupBy("stretch", "label").agg(row_count("n_files"), *totals_of("n_rows", *measures))
-    if "stretches" not in store:
-        return resummed
-    return store.read("stretches").join(touched, "stretch", "left_anti").unionByName(resummed)
+    return run_stream(changes, folder, write_batch, every)
 
 
 def _adopt_new_sheets(store: Store, sheets: TableSet, named: DataFrame) -> None:
-    """If a ``named`` sheet is not in the store yet, add all that are not, with their default roles."""
-    headings = sheets.tables.select("table_id", "headings")
+    """Copy sheets into the store with their default roles: all at first, later the ``named`` ones that it lacks."""
+    tables, rows = sheets.tables.select("table_id", "headings"), sheets.rows
     if "sheets" in store:
         unknown = stage(store.unseen("sheets", named, "table_id"))
-        if headings.where(covering_ranges(unknown, "table_id")).join(unknown, "table_id", "left_semi").isEmpty():
+        tables = rows_near(tables, unknown, ["table_id"]).join(unknown, "table_id", "left_semi")
+        if tables.isEmpty():
             return
-    tables = stage(store.unseen("sheets", headings, "table_id"))
-    rows = TableSet(tables, sheets.rows.where(covering_ranges(tables, "table_id"))).rows_with(tables.select("table_id"))
+        rows = rows_near(rows, unknown, ["table_id"])
+    tables = stage(tables)
+    rows = TableSet(tables, rows).rows_with(tables.select("table_id"))
     roles = lenient.default_roles(lenient.profile(TableSet(tables, rows)))
     store.write(append={
-        "sheets": tables.join(roles, "table_id", "left").sortWithinPartitions("table_id"),
-        "sheet_rows": rows.orderBy("table_id", "row_no"),
+        "sheets": Keyed(tables.join(roles, "table_id", "left"), ["table_id"]),
+        "sheet_rows": Keyed(rows, ["table_id"], ["row_no"]),
     })

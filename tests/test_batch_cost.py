@@ -1,55 +1,53 @@
 """One small batch costs about the same whether the store holds some history or ten times as much."""
 
-import json
+import random
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import wall_clock
+from tallyloom.operators.lookups import ROWS_PER_PAGE
 from tallyloom.plans import deliveries, periodic
 from tallyloom.plans.requests import answer_requests
+from tallyloom.sinks.store import Store, Upsert
 from tallyloom.sources.extracts import SALES_EXTRACT
 from tallyloom.sources.tables import pasted_sheets
 from tallyloom.staging import stage
 from tallyloom.streaming import merges
 from tallyloom.streaming.runner import watch_folder
+from tests.compare import table
 from tests.odd_tables import HEADER
 
 SMALL, TENFOLD = 2_000, 20_000
 
 
 @pytest.fixture
-def records_moved(spark):
-    """Counts the records that an action's tasks read and write, from the event log, with tiny row groups."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+def records_moved(task_metrics):
+    """Counts the records that an action's tasks read and write."""
 
     def count(action):
-        bus = spark.sparkContext._jsc.sc().listenerBus()
-        with log.open("rb") as events:
-            bus.waitUntilEmpty()
-            events.seek(0, 2)
-            action()
-            bus.waitUntilEmpty()
-            ends = [json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-        tasks = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+        tasks = task_metrics(action)
         return sum(task["Input Metrics"]["Records Read"] + task["Output Metrics"]["Records Written"] for task in tasks)
 
-    spark.conf.set("parquet.page.row.count.limit", "100")
-    yield count
-    spark.conf.unset("parquet.page.row.count.limit")
+    return count
 
 
 def dated(ids):
     return ids.withColumn("at", wall_clock(datetime(2024, 1, 1)) + F.expr("make_dt_interval(0, 0, int(id) * 20)"))
 
 
-def drops(ids):
+def scattered(spark, size, offset=0):
+    """500 ids from all over a history of this size."""
+    return table(spark, "id bigint", [(offset + no,) for no in random.Random(0).sample(range(size), 500)])
+
+
+def drops(ids, n_names):
+    """An id beyond ``n_names`` delivers an earlier file again."""
     text = F.lit(f"{HEADER}\nJan,North,Food,4,2,3")
-    named = dated(ids).selectExpr("id AS drop_id", "format_string('%07d.csv', id) AS file_name", "at AS delivered_at")
-    return named.withColumn("csv_text", text)
+    name = f"hex(xxhash64(id % {n_names})) || '.csv' AS file_name"
+    return dated(ids).selectExpr("id AS drop_id", name, "at AS delivered_at").withColumn("csv_text", text)
 
 
 def fed(rows, folder):
@@ -61,18 +59,20 @@ def daily_totals(spark, size):
     spec = periodic.PeriodTotals("at", "branch", "id", Cadence.daily())
 
     def job(ids, folder):
-        periodic.merge_new_rows(dated(ids).withColumn("branch", ids.id), "id", "at", spec, folder)
+        rows = dated(ids.selectExpr("id AS row_id", f"id % {size} AS id")).withColumn("branch", F.hex("id"))
+        periodic.merge_new_rows(rows, "row_id", "at", spec, folder)
 
     return job
 
 
 def reloads(spark, size):
-    return lambda ids, folder: deliveries.reload(drops(ids), SALES_EXTRACT, folder)
+    return lambda ids, folder: deliveries.reload(drops(ids, size), SALES_EXTRACT, folder)
 
 
 def delivery_totals(spark, size):
     def job(ids, folder):
-        merges.stream_delivery_totals(fed(drops(ids), folder), SALES_EXTRACT, "Region", ["Revenue"], folder / "out")
+        feed = fed(drops(ids, size), folder)
+        merges.stream_delivery_totals(feed, SALES_EXTRACT, "Region", ["Revenue"], folder / "out")
 
     return job
 
@@ -100,8 +100,7 @@ def sheet_totals(spark, size):
 
 
 @pytest.mark.parametrize("make_job", [daily_totals, reloads, delivery_totals, answers, sheet_totals])
-def test_a_batch_does_not_pay_for_the_history(spark, tmp_path, records_moved, monkeypatch, make_job):
-    monkeypatch.setattr(merges, "DELIVERIES_PER_STRETCH", 500)
+def test_a_batch_does_not_pay_for_the_history(spark, tmp_path, records_moved, make_job):
     costs = []
     for size in (SMALL, TENFOLD):
         job, folder = make_job(spark, size), tmp_path / str(size)
@@ -109,3 +108,23 @@ def test_a_batch_does_not_pay_for_the_history(spark, tmp_path, records_moved, mo
         late_and_new = spark.range(1).union(spark.range(size, size + 3))
         costs.append(records_moved(lambda: job(late_and_new, folder)))
     assert 0 < costs[1] < costs[0] + (TENFOLD - SMALL) / 10
+
+
+@pytest.mark.parametrize("key", ["id * 7", "hex(xxhash64(id))"])
+def test_scattered_keys_cost_a_page_each_in_a_store_of_any_size(spark, tmp_path, records_moved, key):
+    for size in (200_000, 2_000_000):
+        rows = Upsert(spark.range(size).selectExpr(f"{key} AS key", "id"), ["key"])
+        store = Store(spark, tmp_path / str(size)).write(upsert={"rows": rows}).commit()
+        wanted = scattered(spark, size).selectExpr(f"{key} AS key")
+        found = store.near("rows", wanted, "key")
+        assert found.count() == 500 <= records_moved(found.collect) <= 500 * ROWS_PER_PAGE
+
+
+@pytest.mark.parametrize("make_job", [daily_totals, reloads, delivery_totals, sheet_totals])
+def test_a_batch_of_scattered_changes_does_not_pay_for_the_history(spark, tmp_path, records_moved, make_job):
+    costs = []
+    for size in (200_000, 600_000):
+        job, folder = make_job(spark, size), tmp_path / str(size)
+        job(spark.range(size), folder)
+        costs.append(records_moved(lambda: job(scattered(spark, size, offset=size), folder)))
+    assert 0 < costs[1] < 1.1 * costs[0]
