@@ -1,107 +1,71 @@
 """Finding benchmark text in documents, also where it was reformatted, edited or quoted in part.
 
-Texts are compared by their letters and digits, regardless of case. Each benchmark item is cut into
-overlapping passages. By the q-gram lemma, a passage of m characters that occurs with at most k edits
-shares at least m + 1 - (k + 1) q of its q-grams with the text, all on k + 1 neighbouring diagonals.
-Shared q-grams are counted in every such band, and the bands that reach the bound are verified by
-banded alignment. The filter therefore loses no match.
+Texts are compared by their letters and digits, regardless of case. The benchmark goes to the executors
+as one `PassageIndex`, and documents are searched as they are read: in one scan, without a shuffle.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import (
-    bounded_ranges,
-    code_points,
-    expand,
-    lists_of,
-    map_characters,
-    offsets_of,
-    strings,
-    struct_of,
-)
+from tallyloom.llm.arrays import lists_of, strings, struct_of
 from tallyloom.llm.frames import row_key, unused_name, with_computed
+from tallyloom.llm.passages import PassageIndex, Tolerance
 from tallyloom.staging import stage
 
-BENCHMARK_CHARS_PER_PASS = 1 << 19
-HITS_AT_ONCE = 1 << 20
-ALIGNMENTS_AT_ONCE = 1 << 13
+# The most benchmark that one index holds. Every Python worker then needs about 350 MB for it.
+BENCHMARK_CHARS_PER_PASS = 1 << 25
 
-_SLOT_BITS = 21
 _LEAKS = "array<struct<item_id bigint, start bigint, end bigint, edits int, coverage double>>"
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """What counts as a leak: a passage of an item, with at most ``edit_rate`` edits per character.
-
-    Passages have ``passage_chars`` letters and digits, about thirteen words, and start every
-    ``stride``. A shorter item is one passage. One under ``min_chars`` is no evidence and is ignored.
-    A passage is never allowed so many edits that none of its q-grams need survive; lower ``q`` for more.
-    """
-
-    passage_chars: int = 64
-    stride: int = 16
-    min_chars: int = 24
-    edit_rate: float = 0.1
-    q: int = 8
-
-    def __post_init__(self):
-        if not self.q <= self.min_chars <= self.passage_chars:
-            raise ValueError("The shortest item must hold a q-gram and fit a passage.")
-
-    def budgets(self, lengths: np.ndarray | int) -> np.ndarray:
-        return np.minimum(np.floor(self.edit_rate * lengths + 1e-9).astype(np.int64), lengths // self.q - 1)
-
-    @property
-    def max_edits(self) -> int:
-        return int(self.budgets(self.passage_chars))
-
-
-def find_contamination(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def find_contamination(
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_chars: int | None = None
+) -> DataFrame:
     """Add ``contaminated`` and the sorted ``leaks``, one per ``benchmark`` row (``item_id``, ``text``) found.
 
     A leak runs from the ``start`` of the item's first matching passage to the ``end`` of its last,
     in code points. ``edits`` is the fewest that any passage needs, and ``coverage`` the share of
     the item's passages that match.
 
-    Null texts match nothing, on either side, and repeated benchmark rows count once. Every document
-    is judged by its own text, whether or not its id is null or repeated.
+    Every item with a letter or digit is sought, however short, so leave bare answers such as "Yes" out
+    of the benchmark. Null texts match nothing, on either side, and repeated benchmark rows count once.
+    Every document is judged by its own whole text, whether or not its id is null or repeated.
+
+    A benchmark of more than ``index_chars`` characters, by default `BENCHMARK_CHARS_PER_PASS`, takes a
+    further index and scan for each such share. Raise it as far as the executors' memory allows.
     """
     found = unused_name(documents, "found")
-    marked = _with_leaks(documents, found, benchmark, tolerance)
+    marked = _with_leaks(documents, found, benchmark, tolerance, index_chars)
     leaks = F.array_sort(F.array_distinct(found))
     return marked.withColumns({"contaminated": F.size(found) > 0, "leaks": leaks}).drop(found)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_chars: int | None = None
+) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, unchanged."""
     found = unused_name(documents, "found")
-    return _with_leaks(documents, found, benchmark, tolerance).where(F.size(found) == 0).drop(found)
-
+    return _with_leaks(documents, found, benchmark, tolerance, index_chars).where(F.size(found) == 0).drop(found)
 
-def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Add each row's leaks as the column ``name``.
 
-    The benchmark goes to the documents as an index of bounded size, and is searched as they are
-    read, without a shuffle. A larger benchmark takes one more pass for each further index, and the
-    leaks of those passes are joined back.
-    """
+def _with_leaks(
+    documents: DataFrame, name: str, benchmark: DataFrame, tolerance: Tolerance, index_chars: int | None
+) -> DataFrame:
+    """Add each row's leaks as the column ``name``. Those of any further passes are joined back."""
     items = stage(benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text").distinct())
-    n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / BENCHMARK_CHARS_PER_PASS)
+    n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / (index_chars or BENCHMARK_CHARS_PER_PASS))
 
     def searched(no: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == no).toArrow()
-        find = partial(_find, PassageIndex(strings(share["text"]), tolerance), share["item_id"].combine_chunks())
-        return with_computed(documents, lambda texts: {name: find(texts)}, f"{name} {_LEAKS}", "text")
+        index = PassageIndex.of(strings(share["text"]), tolerance)
+        shipped = documents.sparkSession.sparkContext.broadcast((index.arrays(), share["item_id"].combine_chunks()))
+        return with_computed(documents, partial(_find, name, tolerance, shipped), f"{name} {_LEAKS}", "text")
 
     if n_passes == 1:
         return searched(0)
@@ -112,138 +76,22 @@ def _with_leaks(documents: DataFrame, name: str, benchmark: DataFrame, tolerance
     return joined.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(key, more)
 
 
-def _find(index: "PassageIndex", item_ids: pa.Array, texts: pa.Array) -> pa.ListArray:
+def _find(name: str, tolerance: Tolerance, shipped: Broadcast, texts: pa.Array) -> dict:
     """Each text's matching passages, summed up by item."""
-    matches = pa.table(index.search(strings(texts)))
-    summary = [("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")]
-    by_item = matches.group_by(["text", "item"], use_threads=False).aggregate(summary).sort_by("text")
+    arrays, item_ids = shipped.value
+    index = PassageIndex(tolerance, **arrays)
+    pieces = (_summed_up(pa.table(found), "text", "item", "passage") for found in index.search(strings(texts)))
+    by_item = _summed_up(pa.concat_tables(pieces), "text", "item").sort_by("text")
     item = by_item["item"].to_numpy()
     leaks = struct_of(
         item_id=item_ids.take(item),
-        start=by_item["start_min"].to_numpy(),
-        end=by_item["end_max"].to_numpy(),
-        edits=by_item["edits_min"].to_numpy(),
-        coverage=by_item["passage_count_distinct"].to_numpy() / index.passages_per_item[item],
+        **{field: by_item[field].to_numpy() for field in ("start", "end", "edits")},
+        coverage=by_item["n_passages"].to_numpy() / index.passages_per_item[item],
     )
-    return lists_of(np.searchsorted(by_item["text"].to_numpy(), np.arange(len(texts) + 1)), leaks)
-
-
-class _Letters(NamedTuple):
-    """The folded letters and digits of some texts, with runs of zeros around each text."""
-
-    values: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    origins: np.ndarray
-
-
-def _letters(texts: list[str], gap: int) -> _Letters:
-    """``origins`` gives each value's position in its own text. A character whose case folds to two counts twice."""
-    points, offsets = code_points(texts)
-    counts = map_characters(points, lambda char: len(char.casefold()) * char.isalnum(), np.uint8)
-    kept = np.repeat(np.arange(len(points), dtype=np.int32), counts)
-    bounds = np.searchsorted(kept, offsets)
-    gaps, lengths = np.repeat(bounds, gap), np.diff(bounds)
-    values = map_characters(points[kept], lambda char: ord(char.casefold()[0]))
-    origins = kept - np.repeat(offsets[:-1].astype(np.int32), lengths)
-    starts = bounds[:-1] + gap * np.arange(1, len(bounds))
-    return _Letters(np.insert(values, gaps, 0), starts, lengths, np.insert(origins, gaps, 0))
-
-
-def _gram_slots(values: np.ndarray, q: int) -> np.ndarray:
-    """A table slot for the q-gram at each position. Different q-grams that share one only add candidates."""
-    hashes = np.zeros(len(values) - q + 1, np.uint32)
-    for shift in range(q):
-        hashes += values[shift : shift + len(hashes)]
-        hashes *= 0x9E3779B1
-    return hashes >> (32 - _SLOT_BITS)
-
-
-class PassageIndex:
-    """The passages of some benchmark items, and where each q-gram occurs in them."""
-
-    def __init__(self, items: list[str], tolerance: Tolerance):
-        self.q, self.max_edits, width = tolerance.q, tolerance.max_edits, tolerance.passage_chars
-        # No alignment within the budget is long enough to bridge two texts, or to run off the ends.
-        self.gap = width + 2 * self.max_edits + 1
-        letters = _letters(items, self.gap)
-        spare = np.maximum(letters.lengths - width, 0)
-        self.passages_per_item = (-(-spare // tolerance.stride) + 1) * (letters.lengths >= tolerance.min_chars)
-        self.items, step = expand(self.passages_per_item)
-        starts = letters.starts[self.items] + np.minimum(step * tolerance.stride, spare[self.items])
-        self.lengths = np.minimum(letters.lengths[self.items], width)
-        self.budgets = tolerance.budgets(self.lengths)
-        self.thresholds = self.lengths + 1 - (self.budgets + 1) * self.q
-        self.characters = letters.values[starts + np.arange(width)[:, None]]
-
-        passage, at = expand(self.lengths - self.q + 1)
-        slots = _gram_slots(letters.values, self.q)[starts[passage] + at]
-        order = np.argsort(slots)
-        # Adding a text position to a posting gives the passage in the high half and the diagonal in the low.
-        self.postings = ((passage << 32) - at)[order]
-        self.slots, counts = np.unique(slots, return_counts=True)
-        self.posting_offsets = offsets_of(counts)
-
-    def search(self, texts: list[str]) -> dict[str, np.ndarray]:
-        """Every occurrence of a passage: its text, item and passage by number, its span and its edits."""
-        letters = _letters(texts, self.gap)
-        found = [np.empty((4, 0), np.int64)]
-        for bands in self._dense_bands(letters.values):
-            for first in range(0, len(bands), ALIGNMENTS_AT_ONCE):
-                found.append(self._align(letters.values, bands[first : first + ALIGNMENTS_AT_ONCE]))
-        passage, start, end, edits = np.hstack(found)
-        text = np.searchsorted(letters.starts, end - 1, side="right") - 1
-        start = np.maximum(start, letters.starts[text])
-        end = np.minimum(end, letters.starts[text] + letters.lengths[text])
-        return {
-            "text": text,
-            "item": self.items[passage],
-            "passage": passage,
-            "start": letters.origins[start],
-            "end": letters.origins[end - 1] + 1,
-            "edits": edits,
-        }
-
-    @cached_property
-    def _gram_of_slot(self) -> np.ndarray:
-        """The number of each slot's postings, or -1. Built in the task, since most of it is empty."""
-        numbers = np.full(1 << _SLOT_BITS, -1, np.int32)
-        numbers[self.slots] = np.arange(len(self.slots))
-        return numbers
-
-    def _dense_bands(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        """Each passage and lowest diagonal whose band holds as many q-grams as the lemma demands."""
-        grams = self._gram_of_slot.take(_gram_slots(values, self.q))
-        positions = np.flatnonzero((grams >= 0) & (values[: len(grams)] > 0))
-        firsts = self.posting_offsets[grams[positions]]
-        counts = self.posting_offsets[grams[positions] + 1] - firsts
-        for first, end in bounded_ranges(counts, HITS_AT_ONCE):
-            part = slice(first, np.searchsorted(positions, positions[end - 1] + self.gap))
-            no, step = expand(counts[part])
-            hits = np.sort(self.postings[firsts[part][no] + step] + positions[part][no])
-            passage = hits >> 32
-            last = np.arange(len(hits)) + self.thresholds[passage] - 1
-            is_dense = (last < len(hits)) & (hits.take(last, mode="clip") - hits <= self.budgets[passage])
-            yield np.unique(hits[is_dense])
-
-    def _align(self, values: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Passage, start, end and edits of the bands in which the passage aligns within its budget.
-
-        All bands advance together, a passage character at a time. A cell holds its edits times
-        the band's width plus the lane in which its alignment began.
-        """
-        passage, lowest = bands >> 32, (bands & 0xFFFFFFFF) - self.max_edits
-        edit = 2 * self.max_edits + 1
-        lengths, characters = self.lengths[passage], self.characters[:, passage]
-        window = values[lowest + np.arange(len(characters) + edit - 1)[:, None]]
-        cells = np.repeat(np.arange(edit, dtype=np.int32)[:, None], len(bands), axis=1)
-        final = np.empty_like(cells)
-        for no, character in enumerate(characters):
-            above, cells = cells, cells + np.int32(edit) * (window[no : no + edit] != character)
-            np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
-            for lane in range(1, edit):
-                np.minimum(cells[lane], cells[lane - 1] + edit, out=cells[lane])
-            final[:, lengths == no + 1] = cells[:, lengths == no + 1]
-        edits, first_lane = np.divmod(final.min(axis=0), edit)
-        found = np.stack([passage, lowest + first_lane, lowest + lengths + final.argmin(axis=0), edits])
-        return found[:, edits <= self.budgets[passage]]
+    return {name: lists_of(np.searchsorted(by_item["text"].to_numpy(), np.arange(len(texts) + 1)), leaks)}
+
+
+def _summed_up(matches: pa.Table, *keys: str) -> pa.Table:
+    summary = [("start", "min"), ("end", "max"), ("edits", "min"), ("passage", "count_distinct")]
+    names = {"start_min": "start", "end_max": "end", "edits_min": "edits", "passage_count_distinct": "n_passages"}
+    return matches.group_by(list(keys), use_threads=False).aggregate(summary).rename_columns(names)

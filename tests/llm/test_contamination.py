@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
+from itertools import product
 
 import pytest
 
-from tallyloom.llm import contamination
-from tallyloom.llm.contamination import PassageIndex, Tolerance, drop_contaminated, find_contamination
+from tallyloom.llm import contamination, passages
+from tallyloom.llm.contamination import drop_contaminated, find_contamination
+from tallyloom.llm.passages import PassageIndex, Tolerance
 from tallyloom.staging import stage
 from tests.compare import plan_of, rows_of, table
 from tests.llm.corpus import documents, in_any_order, prose, with_clashes
@@ -31,7 +34,7 @@ def edited(draw, text, n_edits):
 
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(edit_rate=0.2, q=3)])
 def test_the_filter_loses_no_match_of_the_full_alignment(monkeypatch, tolerance):
-    monkeypatch.setattr(contamination, "HITS_AT_ONCE", 50)
+    monkeypatch.setattr(passages, "HITS_AT_ONCE", 50)
     draw = random.Random(0)
 
     def noise(n):
@@ -43,13 +46,59 @@ def test_the_filter_loses_no_match_of_the_full_alignment(monkeypatch, tolerance)
         for _ in range(150)
     ]
     distances = {(no, item): fewest_edits(items[item], text) for no, text in enumerate(texts) for item in range(5)}
-    found, best = PassageIndex(items, tolerance).search(texts), {}
+    (found,), best = PassageIndex.of(items, tolerance).search(texts), {}
     for text, item, edits in sorted(zip(found["text"], found["item"], found["edits"]), reverse=True):
         best[text, item] = edits
     assert best == {pair: n for pair, n in distances.items() if n <= tolerance.budgets(len(items[pair[1]]))}
     assert 30 < len(best) < 150
 
 
+def test_items_of_many_passages_equal_full_alignment_in_pieces_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CHARS_AT_ONCE", 100)
+    draw = random.Random(1)
+    items = ["".join(draw.choices("abcd", k=n)) for n in (9, 17, 23, 65, 230)]
+    tails = (item[draw.randrange(len(item) // 20 + 1) ** 2 :] for item in items * 6)
+    quotes = (edited(draw, tail, draw.randrange(len(tail) // 6 + 1)) for tail in tails)
+    rows = [(no, "z" * draw.randrange(100) + quote) for no, quote in enumerate(quotes)]
+    expected = []
+    for (doc_id, text), (item_id, item) in product(rows, enumerate(items)):
+        spare = max(len(item) - 64, 0)
+        needed = [fewest_edits(item[at : at + 64], text) for at in {*range(0, spare, 16), spare}]
+        if matching := [n for n in needed if n <= Tolerance().budgets(min(len(item), 64))]:
+            expected.append((doc_id, item_id, min(matching), len(matching) / len(needed)))
+    found = find_contamination(documents(spark, rows), table(spark, BENCHMARK, enumerate(items)))
+    assert sorted(rows_of(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end"))) == expected
+    assert 10 < len(expected) < 30 and any(0 < row[-1] < 1 for row in expected)
+
+
+def test_short_items_are_found(spark):
+    items = ["Who wrote the play Hamlet?", "中国的首都是哪里？", "你几岁？", "2 + 2 = ?", "Ω"]
+    texts = {
+        "Quiz: WHO wrote the play 'Hamlet'": [0], "who wrote the play Hamlett": [0], "Who wrote the play Macbeth?": [],
+        "他问中国的首都是哪里呢": [1], "请问你几岁了": [2], "so 2+2 is 4": [3], "in 1922 or 2+20": [], "5 ω": [4], "ωμέγα": [],
+    }
+    found = find_contamination(documents(spark, enumerate(texts)), table(spark, BENCHMARK, enumerate(items)))
+    assert dict(rows_of(found.select("text", "leaks.item_id"))) == texts
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark, task_metrics):
+    benchmark = spark.range(160_000).selectExpr("id AS item_id", "sha2(string(id), 512) AS text")
+    quoting = stage(benchmark.where("item_id % 1000 = 7").selectExpr("item_id AS doc_id", "substr(text, 20) AS text"))
+    found = find_contamination(quoting, benchmark).where("leaks.item_id = array(doc_id)")
+    assert sum(task["Input Metrics"]["Records Read"] for task in task_metrics(found.collect)) == found.count() == 160
+    assert "Join" not in plan_of(found)
+
+
+def test_memory_does_not_grow_with_a_text():
+    item = prose("item", 20, "bb")
+    index, text = PassageIndex.of([item], Tolerance()), prose(1, 1000) * 1000 + item
+    tracemalloc.start()
+    ends = [end for found in index.search([text]) for end in found["end"]]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(ends) == len(text) > 8e6 and peak < 30e6
+
+
 def test_reformatted_and_partial_quotes_are_located(spark, monkeypatch):
     monkeypatch.setattr(contamination, "BENCHMARK_CHARS_PER_PASS", 300)
     long, sharp = prose("item", 60), "Die große Straße heißt bloß Weißer Fluß"
@@ -66,8 +115,8 @@ def test_odd_rows(spark, monkeypatch, chars_per_pass):
     monkeypatch.setattr(contamination, "BENCHMARK_CHARS_PER_PASS", chars_per_pass)
     item, unnamed = prose("item", 20, "bb"), prose("unnamed", 20, "cc")
     benchmark = table(spark, BENCHMARK, [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "Yes.")])
-    clean = [(1, None), (2, ""), (3, "Yes."), (None, "fine"), (4, "fine"), (4, "fine")]
-    leaking = [(None, item), (4, unnamed), (5, item), (5, item), (6, f"{prose(1, 100_000)} {item}")]
+    clean = [(1, None), (2, ""), (3, "Eyes."), (None, "fine"), (4, "fine"), (4, "fine")]
+    leaking = [(7, "Yes."), (None, item), (4, unnamed), (5, item), (5, item), (6, f"{prose(1, 100_000)} {item}")]
     frame = with_clashes(documents(spark, clean + leaking))
     found = find_contamination(frame, benchmark).where("contaminated AND size(leaks) = 1")
     assert in_any_order(rows_of(found.select("doc_id", "text"))) == in_any_order(leaking)
