@@ -13,7 +13,7 @@ marker, and the turns can be read back exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.windows import over_groups, position
+from tallyloom.operators.windows import over_groups, position, running_sum
 from tallyloom.staging import stage
 
 OPEN, OPEN_END, MORE, CLOSE = "<turn ", ">", "<more/>", "</turn>\n"
@@ -25,10 +25,11 @@ _ORDER = ["turn", "role", "text"]
 def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part`` (from 0), ``n_parts``, the ``formatted`` text and its
-    ``loss_spans``: ``start`` and ``end`` in code points of each text of ``loss_role``. A conversation
-    is one row, unless it has more than ``turns_per_part`` turns; then it continues in further parts,
-    which are formatted side by side.
+    Returns ``conv_id``, ``part`` (from 0), ``n_parts``, ``offset``, the ``formatted`` text and its
+    ``loss_spans``: ``start`` and ``end`` of each text of ``loss_role``. A conversation is one row, unless
+    it has more than ``turns_per_part`` turns; then its text is formatted side by side in parts, each
+    starting at its ``offset``. Offsets and spans count code points of the whole conversation, so the
+    parts put together are the same whatever their size.
 
     A null role or text counts as empty. Null turn numbers come first, equal ones are ordered by
     role and then text, and repeated rows all stay. Rows with a null id form one conversation.
@@ -38,14 +39,19 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
     long = stage(sizes.where("n_parts > 1"))
     is_same = F.col("conv_id").eqNullSafe(F.col("long_id"))
     whole = rows.join(long, is_same, "left_anti").groupBy("conv_id").agg(_sorted_turns())
-    parts = whole.selectExpr("conv_id", "0L AS part", "1L AS n_parts", "turns")
+    whole = whole.selectExpr("*", "0L AS part", "1L AS n_parts", "string(NULL) AS role_before")
+    parts = _rendered(whole, loss_role).withColumn("offset", F.expr("0L"))
     if not long.isEmpty():
-        parts = parts.unionByName(_in_parts(rows.join(long, is_same), turns_per_part))
-    return _rendered(parts, loss_role)
+        cut = _rendered(_in_parts(rows.join(long, is_same), turns_per_part), loss_role)
+        sized = stage(cut.withColumn("size", F.length("formatted")))
+        placed = over_groups(sized, ["conv_id"], ["part"], offset=running_sum("size"))
+        parts = parts.unionByName(placed.withColumn("offset", F.expr("offset - size")).drop("size"))
+    spans = "transform(loss_spans, span -> struct(offset + span.start AS start, offset + span.end AS end)) AS loss_spans"
+    return parts.selectExpr("conv_id", "part", "n_parts", "offset", "formatted", spans)
 
 
 def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn in a formatted text, as they were given."""
+    """The ``role`` and ``text`` of each turn in a whole formatted conversation, as they were given."""
 
     def block_turns(block: Column) -> Column:
         opening = F.substring_index(block, OPEN_END, 1)
@@ -56,11 +62,13 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.array_remove(F.split(formatted, CLOSE), ""), block_turns))
 
 
-def masked_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The texts under the loss mask, as they were given."""
-    return F.transform(
-        loss_spans, lambda span: _unescaped(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    )
+def masked_texts(formatted: Column, loss_spans: Column, offset: Column) -> Column:
+    """The texts under the loss mask of a part that starts at ``offset``, as they were given."""
+
+    def text(span: Column) -> Column:
+        return _unescaped(F.substr(formatted, span["start"] - offset + 1, span["end"] - span["start"]))
+
+    return F.transform(loss_spans, text)
 
 
 def digest_conversations(parts: DataFrame) -> DataFrame:
@@ -70,73 +78,73 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     masked texts with nothing between. A digest needs its text in one piece, so the parts of a long
     conversation meet here; the other conversations are not shuffled.
     """
-    turns = read_turns(F.col("formatted"))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = parts.withColumn("turns", turns).withColumns({
-        "n_turns": F.size("turns").cast("bigint"),
-        "lines": F.array_join(lines, ""),
-        "masked": F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
-        "formatted_chars": F.length("formatted").cast("bigint"),
-    })
-    joined = read_back.where("n_parts > 1").groupBy("conv_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
-        *(F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part)").alias(name) for name in ("lines", "masked")),
+    masked = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans"), F.col("offset")), "")
+    texts = parts.withColumn("masked", masked)
+    joined = texts.where("n_parts > 1").groupBy("conv_id").agg(
+        *(F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part)").alias(name) for name in ("formatted", "masked"))
     )
-    return read_back.where("n_parts = 1").select(joined.columns).union(joined).selectExpr(
+    wholes = texts.where("n_parts = 1").select(joined.columns).union(joined)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return wholes.withColumn("turns", read_turns(F.col("formatted"))).withColumn("lines", lines).selectExpr(
         "conv_id",
-        "n_turns",
-        "sha2(lines, 256) AS turns_sha256",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(lines, ''), 256) AS turns_sha256",
         "bigint(length(masked)) AS loss_chars",
         "sha2(masked, 256) AS loss_sha256",
-        "formatted_chars",
+        "bigint(length(formatted)) AS formatted_chars",
     )
 
 
 def _sorted_turns() -> Column:
-    return F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+    return F.sort_array(F.collect_list(F.when(F.isnotnull("text"), F.struct(*_ORDER)))).alias("turns")
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's ``turns`` and ``role_before``, which the last turn of the part before sends on without its text."""
     # The copy number lets even a run of equal rows be cut.
     told_apart = stage(rows.drop("long_id").withColumn("copy", F.monotonically_increasing_id()))
     numbered = over_groups(told_apart, ["conv_id"], [*_ORDER, "copy"], place=position())
-    part = F.expr(f"(place - 1) div {turns_per_part}").alias("part")
-    return numbered.groupBy("conv_id", part, "n_parts").agg(_sorted_turns())
+    own, following = f"(place - 1) div {turns_per_part}", f"least(place div {turns_per_part}, n_parts - 1)"
+    sent = numbered.selectExpr("*", f"explode(sequence({own}, {following})) AS part")
+    sent = sent.withColumn("text", F.expr(f"if(part = {own}, text, NULL)"))
+    role_before = F.expr("max(role) FILTER (WHERE text IS NULL) AS role_before")
+    return sent.groupBy("conv_id", "part", "n_parts").agg(_sorted_turns(), role_before)
 
 
 def _rendered(parts: DataFrame, loss_role: str) -> DataFrame:
-    """Fold the sorted turns into their layout: the marker that leads each text, and where that text ends.
-
-    A turn that continues the role before it is led by `MORE`, which merges it into that block.
-    """
-    escaped = F.transform("turns", lambda turn: F.struct(
-        _escaped(turn["role"]).alias("role"),
-        _escaped(turn["text"]).alias("text"),
-        (turn["role"] == loss_role).alias("is_masked"),
+    """Each turn's piece is its text after a marker. `MORE` merges it into the block of the same role before it."""
+
+    def piece(turn: Column, no: Column) -> Column:
+        before = F.coalesce(F.get("turns", no - 1)["role"], "role_before")
+        opening = F.concat(F.lit(OPEN), _escaped(turn["role"]), F.lit(OPEN_END))
+        lead = F.when(before.isNull(), opening).when(before == turn["role"], MORE)
+        return F.concat(lead.otherwise(F.concat(F.lit(CLOSE), opening)), turn["text"])
+
+    escaped = F.transform("turns", lambda turn: turn.withField("text", _escaped(turn["text"])))
+    ends = _running_sums(F.transform("pieces", lambda text: F.length(text)), F.size("pieces"))
+    spans = F.zip_with("turns", ends, lambda turn, end: F.when(
+        turn["role"] == loss_role, F.struct((end - F.length(turn["text"])).alias("start"), end.alias("end"))
     ))
-
-    def place(layout: Column, turn: Column) -> Column:
-        before, opening = F.get(layout, F.size(layout) - 1), F.concat(F.lit(OPEN), turn["role"], F.lit(OPEN_END))
-        lead = (
-            F.when(before.isNull(), opening)
-            .when(before["role"] == turn["role"], MORE)
-            .otherwise(F.concat(F.lit(CLOSE), opening))
-        )
-        end = F.coalesce(before["end"], F.lit(0)) + F.length(lead) + F.length(turn["text"])
-        return F.concat(layout, F.array(F.struct(turn["role"].alias("role"), lead.alias("lead"), end.alias("end"))))
-
-    layout = F.aggregate("turns", F.array().cast("array<struct<role string, lead string, end int>>"), place)
-    pieces = F.zip_with("layout", "turns", lambda placed, turn: F.concat(placed["lead"], turn["text"]))
-    span = "IF(turn.is_masked, struct(placed.end - length(turn.text) AS start, placed.end AS end), NULL)"
-    return parts.withColumn("turns", escaped).withColumn("layout", layout).select(
+    closing = F.when(F.col("part") == F.col("n_parts") - 1, CLOSE)
+    return parts.withColumn("turns", escaped).withColumn("pieces", F.transform("turns", piece)).select(
         "conv_id",
         "part",
         "n_parts",
-        F.concat(F.array_join(pieces, ""), F.lit(CLOSE)).alias("formatted"),
-        F.expr(f"array_compact(zip_with(layout, turns, (placed, turn) -> {span}))").alias("loss_spans"),
+        F.concat_ws("", "pieces", closing).alias("formatted"),
+        F.array_compact(spans).alias("loss_spans"),
     )
 
 
+def _running_sums(values: Column, size: Column) -> Column:
+    """Prefix sums by doubling: each pass adds the sum that ends twice as far back as in the pass before."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, no: own + F.zeroifnull(F.get(sums, no - distance)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(size)) - 1), values, doubled)
+
+
 def _escaped(text: Column) -> Column:
     for char, entity in ESCAPES:
         text = F.replace(text, F.lit(char), F.lit(entity))

@@ -45,5 +45,15 @@ def test_any_turns_read_back_exactly(spark, as_if_huge, turns_per_part):
     assert parts.selectExpr("max(regexp_count(formatted, '<turn |<more/>'))").first()[0] <= turns_per_part
 
 
+def test_the_size_of_parts_does_not_show(spark):
+    rows = [(1, no, "user" if no % 400 == 7 else "assistant", f"<{no}é") for no in range(1025)]
+    results = []
+    for turns_per_part in (1, 8, 1024, 2000):
+        parts = format_conversations(table(spark, TURNS, rows), turns_per_part=turns_per_part)
+        _, texts, spans = zip(*sorted(rows_of(parts.select("part", "formatted", "loss_spans"))))
+        results.append(("".join(texts), sum(spans, []), rows_of(digest_conversations(parts))))
+    assert results[1:] == results[:-1] and results[0][0].count("<turn assistant>") == 4
+
+
 def test_an_empty_table(spark):
     assert digest_conversations(format_conversations(table(spark, TURNS, []))).isEmpty()
