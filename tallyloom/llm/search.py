@@ -2,12 +2,15 @@
 
 Vectors are scaled by the largest norm and given one more coordinate that lifts them onto the unit
 sphere. There a higher inner product is a smaller distance, so the triangle inequality applies.
-Each vector is keyed by its nearest pivot and its distance from it, and the keys are sorted and cut
-into shards: rings around a pivot, made of thinner annuli.
-
-A query first searches the rings that its own key falls in, which tells it a score that its k-th
-best reaches. It then goes only to the rings that could hold such a score, takes their annuli
-nearest first, and skips every annulus that the bound rules out. Queries travel in blocks.
+Each vector is keyed by its nearest pivot and its distance from it. A pivot's vectors are its *cell*,
+and a run of them in key order is an annulus. The sorted keys are cut into shards, and the cells that
+share shards form a *district*.
+
+Two bounds say how far a query is at least from an annulus: the difference of their distances from
+the pivot, and the query's distance from the plane halfway between that pivot and its own nearest.
+A query searches its nearest cell, then the next few, then all others. What it has found limits the
+radius of each later round, and it goes only where both bounds lie within that radius. No pair is
+scored twice.
 """
 
 import math
@@ -18,31 +21,34 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import expand, run_offsets, value_sizes
+from tallyloom.llm.arrays import expand, lists_of, offsets_of, run_offsets
 from tallyloom.llm.frames import map_batches, with_computed
+from tallyloom.llm.vectors import matrix_of
 from tallyloom.operators.joins import lookup_join
 from tallyloom.operators.windows import first_rows
 from tallyloom.session import task_slots
 from tallyloom.staging import stage
 
 VECTORS_PER_SHARD = 2048
-VECTORS_PER_ANNULUS = 256
-QUERIES_PER_BLOCK = 1024
+VECTORS_PER_ANNULUS = 128
+QUERIES_PER_BLOCK = 512
+SAMPLES_PER_PIVOT = 24
+
+# Where each round but the last ends in a query's list of cells, nearest first.
+ROUND_ENDS = (1, 8)
 
 # Widens every bound by far more than the rounding error of distances on the unit sphere.
 _SLACK = 1e-6
-_SHARDS = "pivot int, inner double, outer double, ids binary, distances binary, vectors binary"
-_BLOCKS = "reach array<struct<pivot int, near double, far double>>, query_ids binary, floors binary, queries binary"
-_MATCHES = "query_id bigint, vec_id bigint, score bigint"
-
 
-def quantized(embedding: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null if any is null or not finite."""
-    is_finite = F.forall(embedding, lambda x: F.abs(x) < float("inf"))
-    return F.when(is_finite, F.transform(embedding, lambda x: F.floor(scale * x.cast("double"))))
+# A key is a pivot's number times this, which exceeds any distance, plus the distance.
+_CELL_WIDTH = 4
+_SHARDS = "district int, low double, high double, ids binary, pivots binary, distances binary, vectors binary"
+_PARCELS = """district int, near double, far double, first_pivot int,
+    query_ids binary, floors binary, bounds binary, queries binary"""
+_MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -71,14 +77,30 @@ class Sphere:
         return _chord(floors / (self.largest_norm * _norms(queries))) + _SLACK
 
 
+@dataclass(frozen=True)
+class Cells:
+    """For each pivot, the least and greatest distance of its vectors, and its district. An empty cell is out of reach."""
+
+    inner: np.ndarray
+    outer: np.ndarray
+    districts: np.ndarray
+
+    def bounds(self, sphere: Sphere, distances: np.ndarray) -> np.ndarray:
+        """How far each query is at least from each cell, given its ``distances`` from the pivots."""
+        pivot_gaps = _chord(sphere.pivots[distances.argmin(axis=1)] @ sphere.pivots.T) + _SLACK
+        past_halfway = (distances**2 - distances.min(axis=1, keepdims=True) ** 2) / (2 * pivot_gaps)
+        return np.maximum(past_halfway, np.maximum(self.inner - distances, distances - self.outer))
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     sphere: Sphere
+    cells: Cells
     shards: DataFrame
 
 
-def build_index(vectors: DataFrame, max_pivots: int = 256, sample_size: int = 8192) -> PivotIndex:
-    """Index every row of ``vec_id`` and ``vector``, an array of integers.
+def build_index(vectors: DataFrame, max_pivots: int = 4096, sample_size: int = 65_536) -> PivotIndex:
+    """Index every row of ``vec_id`` and ``vector``, an array of integers, by about the root of their number of pivots.
 
     Only the pivots come from a sample, of at most ``sample_size`` rows; they affect speed and never
     the result. Rows with a null id, vector or component take no part. Shorter vectors are padded
@@ -87,11 +109,16 @@ def build_index(vectors: DataFrame, max_pivots: int = 256, sample_size: int = 81
     vectors = stage(_usable(vectors))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     n_rows, n_dimensions, largest_square = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks()
-    n_pivots = min(max_pivots, math.ceil(n_rows / VECTORS_PER_SHARD))
-    sphere = _fit_sphere(_matrix(sample, n_dimensions or 1), math.sqrt(largest_square or 1), n_pivots)
-    shards = map_batches(_in_key_order(vectors, sphere, sphere.vector_distances), partial(_shards, sphere), _SHARDS)
-    return PivotIndex(sphere, stage(shards.withColumn("shard", F.monotonically_increasing_id())))
+    n_pivots = min(max_pivots, math.isqrt(n_rows))
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(min(SAMPLES_PER_PIVOT * n_pivots, sample_size)).toArrow()
+    points = matrix_of(sample["vector"].combine_chunks(), n_dimensions or 1)
+    sphere = _fit_sphere(points, math.sqrt(largest_square or 1), n_pivots)
+
+    keyed = stage(with_computed(vectors, partial(_keys, sphere), "pivot int, distance double", "vector"))
+    cells, order = _cells(keyed, len(sphere.pivots)), ["pivot", "distance", "vec_id"]
+    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = map_batches(in_order, partial(_shards, sphere, cells), _SHARDS)
+    return PivotIndex(sphere, cells, stage(shards.withColumn("shard", F.monotonically_increasing_id())))
 
 
 def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -100,11 +127,14 @@ def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     ``queries`` are read as in `build_index`. A query never matches the vector with its own id, and
     ties go to the smaller id. Scores are exact, and stop at the limits of a 64-bit integer.
     """
-    queries = _usable(queries)
-    at_home = _search(index, queries.withColumn("floor", F.lit(-math.inf)), k, stay_home=True)
-    floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
-    bounded = queries.join(floors, "vec_id", "left").fillna(-math.inf, ["floor"])
-    return _search(index, stage(bounded), k, stay_home=False)
+    listed = with_computed(_usable(queries), partial(_nearest_cells, index.sphere), "nearest array<int>", "vector")
+    queries = stage(listed.withColumnRenamed("vec_id", "query_id"))
+    best = queries.limit(0).selectExpr("query_id", "0L AS vec_id", "0L AS score", "0 AS pos")
+    for first, end in pairwise((0, *ROUND_ENDS, math.inf)):
+        floors = best.where(F.col("pos") == k).selectExpr("query_id", "double(score) AS floor")
+        found = _search(index, queries.join(floors, "query_id", "left").fillna(-math.inf, ["floor"]), k, first, end)
+        best = stage(first_rows(best.drop("pos").union(found), ["query_id"], [F.desc("score"), "vec_id"], k))
+    return best.selectExpr("query_id", "pos AS rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -122,66 +152,89 @@ def _fit_sphere(sample: np.ndarray, largest_norm: float, n_pivots: int, n_passes
     pivots = points[:n_pivots]
     for _ in range(n_passes):
         sums = pivots * _SLACK
-        np.add.at(sums, (points @ pivots.T).argmax(axis=1), points)
+        for block in np.array_split(points, math.ceil(len(points) / VECTORS_PER_SHARD)):
+            np.add.at(sums, (block @ pivots.T).argmax(axis=1), block)
         pivots = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     return Sphere(largest_norm, pivots)
 
 
-def _in_key_order(rows: DataFrame, sphere: Sphere, measure) -> DataFrame:
-    def keys(vectors: pa.ListArray) -> dict:
-        distances = measure(_matrix(vectors, sphere.n_dimensions))
-        return {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1)}
+def _blocks(vectors: pa.ListArray, sphere: Sphere) -> list[np.ndarray]:
+    """Matrices so short that their distances from all pivots are small too."""
+    return np.array_split(matrix_of(vectors, sphere.n_dimensions), math.ceil(len(vectors) / QUERIES_PER_BLOCK))
 
-    order = ["pivot", "distance", "vec_id"]
-    keyed = with_computed(rows, keys, "pivot int, distance double", "vector")
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order)
 
+def _keys(sphere: Sphere, vectors: pa.ListArray) -> dict:
+    measured = map(sphere.vector_distances, _blocks(vectors, sphere))
+    pivots, distances = zip(*((found.argmin(axis=1), found.min(axis=1)) for found in measured))
+    return {"pivot": np.concatenate(pivots), "distance": np.concatenate(distances)}
 
-def _shards(sphere: Sphere, batch: pa.RecordBatch) -> Iterator[dict]:
-    for first, end in pairwise(run_offsets(batch["pivot"].to_numpy())):
-        for start in range(first, end, VECTORS_PER_SHARD):
-            shard = batch[start : min(start + VECTORS_PER_SHARD, end)]
-            yield {
-                "pivot": shard["pivot"][:1],
-                "inner": shard["distance"][:1],
-                "outer": shard["distance"][-1:],
-                "ids": [shard["vec_id"].to_numpy().tobytes()],
-                "distances": [shard["distance"].to_numpy().tobytes()],
-                "vectors": [_matrix(shard["vector"], sphere.n_dimensions).tobytes()],
-            }
 
+def _nearest_cells(sphere: Sphere, queries: pa.ListArray) -> dict:
+    ranked = (sphere.query_distances(block).argsort(axis=1) for block in _blocks(queries, sphere))
+    nearest = np.vstack([order[:, : ROUND_ENDS[-1]].copy() for order in ranked])
+    return {"nearest": lists_of(nearest.shape[1] * np.arange(len(nearest) + 1), nearest.ravel())}
 
-def _blocks(sphere: Sphere, stay_home: bool, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Blocks of queries, each with the distances from every pivot between which its matches can lie."""
+
+def _cells(keyed: DataFrame, n_pivots: int) -> Cells:
+    sizes, inner, outer = np.zeros(n_pivots, np.int64), np.full(n_pivots, np.inf), np.zeros(n_pivots)
+    for pivot, *figures in keyed.groupBy("pivot").agg(F.count("*"), F.min("distance"), F.max("distance")).collect():
+        sizes[pivot], inner[pivot], outer[pivot] = figures
+    return Cells(inner, outer, offsets_of(sizes)[:-1] // VECTORS_PER_SHARD)
+
+
+def _runs(values: np.ndarray, max_size: int) -> Iterator[slice]:
+    """The runs of equal values, the long ones cut."""
+    for first, end in pairwise(run_offsets(values)):
+        yield from (slice(start, min(start + max_size, end)) for start in range(first, end, max_size))
+
+
+def _shards(sphere: Sphere, cells: Cells, batch: pa.RecordBatch) -> Iterator[dict]:
+    ids, pivots, distances = (batch[name].to_numpy() for name in ("vec_id", "pivot", "distance"))
+    keys, districts = _CELL_WIDTH * pivots + distances, cells.districts[pivots]
+    vectors = matrix_of(batch["vector"], sphere.n_dimensions)
+    held = {"ids": ids, "pivots": pivots, "distances": distances, "vectors": vectors}
+    for rows in _runs(districts, VECTORS_PER_SHARD):
+        place = {"district": districts[rows][:1], "low": keys[rows][:1], "high": keys[rows][-1:]}
+        yield place | {name: [values[rows].tobytes()] for name, values in held.items()}
+
+
+def _search(index: PivotIndex, queries: DataFrame, k: int, first: int, end: float) -> DataFrame:
+    """One round: each query's matches in the cells from ``first`` to ``end`` in its list."""
+    sphere, shards, order = index.sphere, index.shards, [F.col("nearest")[0], "query_id"]
+    in_order = queries.repartitionByRange(*order).sortWithinPartitions(*order)
+    parcels = map_batches(in_order, partial(_parcels, sphere, index.cells, first, end), _PARCELS)
+    parcels = stage(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+    addresses = shards.select("district", "low", "high", "shard")
+    meetings = lookup_join(parcels.select("parcel", "district", "near", "far"), addresses, ["district"], F.col("parcel"))
+    meetings = meetings.where("near <= high AND far >= low").select("parcel", "shard")
+    visits = meetings.join(parcels, "parcel").repartition(task_slots(queries.sparkSession), "shard")
+    return map_batches(visits.drop("district").join(shards, "shard"), partial(_visit_all, sphere, k), _MATCHES)
+
+
+def _parcels(sphere: Sphere, cells: Cells, first: int, end: float, batch: pa.RecordBatch) -> Iterator[dict]:
+    """For each block of queries and each district, those that must go there, with their bounds for its cells."""
     for start in range(0, batch.num_rows, QUERIES_PER_BLOCK):
         block = batch[start : start + QUERIES_PER_BLOCK]
-        queries, floors = _matrix(block["vector"], sphere.n_dimensions), block["floor"].to_numpy()
-        distances = sphere.query_distances(queries)
-        if stay_home:
-            radii = np.where(block["pivot"].to_numpy()[:, None] == np.arange(len(sphere.pivots)), _SLACK, -np.inf)
-        else:
-            radii = sphere.radii(queries, floors)[:, None]
-        near, far = (distances - radii).min(axis=0), (distances + radii).max(axis=0)
-        yield {
-            "reach": [[{"pivot": no, "near": near[no], "far": far[no]} for no in np.flatnonzero(near <= far)]],
-            "query_ids": [block["vec_id"].to_numpy().tobytes()],
-            "floors": [floors.tobytes()],
-            "queries": [queries.tobytes()],
-        }
-
-
-def _search(index: PivotIndex, queries: DataFrame, k: int, stay_home: bool) -> DataFrame:
-    sphere, shards = index.sphere, index.shards
-    ordered = _in_key_order(queries, sphere, sphere.query_distances)
-    blocks = map_batches(ordered, partial(_blocks, sphere, stay_home), _BLOCKS)
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    rings = shards.select("pivot", "inner", "outer", "shard")
-    meetings = lookup_join(blocks.select("block", F.inline("reach")), rings, ["pivot"], F.col("block"))
-    meetings = meetings.where("near <= `outer` AND far >= `inner`").select("block", "shard")
-    visits = meetings.join(blocks.drop("reach"), "block").repartition(task_slots(queries.sparkSession), "shard")
-    found = map_batches(visits.join(shards, "shard"), partial(_visit_all, sphere, k), _MATCHES)
-    best = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "pos AS rank", "vec_id", "score")
+        ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
+        queries = matrix_of(block["vector"], sphere.n_dimensions)
+        distances, radii = sphere.query_distances(queries), sphere.radii(queries, floors)[:, None]
+        nearest = block["nearest"].flatten().to_numpy().reshape(len(ids), -1)
+        ranks = np.full(distances.shape, ROUND_ENDS[-1])
+        np.put_along_axis(ranks, nearest, np.arange(nearest.shape[1]), axis=1)
+        bounds = np.where((first <= ranks) & (ranks < end), cells.bounds(sphere, distances), np.inf)
+        is_needed, cell_keys = bounds < radii, _CELL_WIDTH * np.arange(len(sphere.pivots))
+        near, far = (cell_keys + np.clip(distances + reach, 0, _CELL_WIDTH - 1) for reach in (-radii, radii))
+        for district in np.unique(cells.districts[is_needed.any(axis=0)]):
+            own = slice(*np.searchsorted(cells.districts, [district, district + 1]))
+            needed = is_needed[:, own]
+            sent = {"query_ids": ids, "floors": floors, "bounds": bounds[:, own], "queries": queries}
+            yield {
+                "district": [district],
+                "near": [near[:, own][needed].min()],
+                "far": [far[:, own][needed].max()],
+                "first_pivot": [own.start],
+                **{name: [values[needed.any(axis=1)].tobytes()] for name, values in sent.items()},
+            }
 
 
 def _visit_all(sphere: Sphere, k: int, visits: pa.RecordBatch) -> Iterator[dict]:
@@ -189,18 +242,20 @@ def _visit_all(sphere: Sphere, k: int, visits: pa.RecordBatch) -> Iterator[dict]
 
 
 def _visit(sphere: Sphere, k: int, visit: dict) -> dict:
-    """The best matches in one shard, of a block of queries, that reach their floors."""
+    """The best matches in one shard, of a parcel of queries, that reach their floors."""
     ids, query_ids = np.frombuffer(visit["ids"], np.int64), np.frombuffer(visit["query_ids"], np.int64)
     vectors = np.frombuffer(visit["vectors"], np.int64).reshape(len(ids), -1)
     queries = np.frombuffer(visit["queries"], np.int64).reshape(len(query_ids), -1)
     best = np.repeat(np.frombuffer(visit["floors"])[:, None], k, axis=1)
-    found = [np.empty((3, 0), np.int64)]
-    for annulus, gaps in _annuli(np.frombuffer(visit["distances"]), sphere.query_distances(queries, visit["pivot"])):
-        active = np.flatnonzero(gaps <= sphere.radii(queries, best.min(axis=1)))
+    radii, found = sphere.radii(queries, best[:, 0]), [np.empty((3, 0), np.int64)]
+    for annulus, gaps in _annuli(sphere, visit, queries):
+        active = np.flatnonzero(gaps < radii)
         scores = _inner_products(queries[active], vectors[annulus])
         is_other = query_ids[active, None] != ids[annulus]
         best[active] = np.partition(np.hstack([best[active], np.where(is_other, scores, -np.inf)]), -k)[:, -k:]
-        query, vector = np.nonzero(is_other & (scores >= best[active].min(axis=1, keepdims=True)))
+        floors = best[active].min(axis=1)
+        radii[active] = sphere.radii(queries[active], floors)
+        query, vector = np.nonzero(is_other & (scores >= floors[:, None]))
         found.append(np.stack([query_ids[active[query]], ids[annulus][vector], scores[query, vector]]))
     query_id, vec_id, score = np.hstack(found)
     order = np.lexsort((vec_id, ~score, query_id))
@@ -208,11 +263,16 @@ def _visit(sphere: Sphere, k: int, visit: dict) -> dict:
     return {"query_id": query_id[top], "vec_id": vec_id[top], "score": score[top]}
 
 
-def _annuli(distances: np.ndarray, query_distances: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+def _annuli(sphere: Sphere, visit: dict, queries: np.ndarray) -> list[tuple[slice, np.ndarray]]:
     """A shard's annuli, nearest first, with the least distance that each query can have from their vectors."""
-    annuli = [slice(start, start + VECTORS_PER_ANNULUS) for start in range(0, len(distances), VECTORS_PER_ANNULUS)]
-    gaps = [np.maximum(distances[rows][0] - query_distances, query_distances - distances[rows][-1]) for rows in annuli]
-    return sorted(zip(annuli, gaps), key=lambda pair: pair[1].mean())
+    pivots, distances = np.frombuffer(visit["pivots"], np.int32), np.frombuffer(visit["distances"])
+    bounds, annuli = np.frombuffer(visit["bounds"]).reshape(len(queries), -1), []
+    for rows in _runs(pivots, VECTORS_PER_ANNULUS):
+        pivot = pivots[rows.start]
+        from_pivot = sphere.query_distances(queries, pivot)
+        across = np.maximum(distances[rows][0] - from_pivot, from_pivot - distances[rows][-1])
+        annuli.append((rows, np.maximum(across, bounds[:, pivot - visit["first_pivot"]])))
+    return sorted(annuli, key=lambda annulus: annulus[1].min())
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -223,13 +283,6 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.clip(queries.astype(object) @ vectors.astype(object).T, limits.min, limits.max).astype(np.int64)
 
 
-def _matrix(vectors: pa.ListArray, n_dimensions: int) -> np.ndarray:
-    sizes = value_sizes(vectors)
-    matrix = np.zeros((len(vectors), sizes.max(initial=n_dimensions)), np.int64)
-    matrix[expand(sizes)] = vectors.flatten().to_numpy()
-    return matrix[:, :n_dimensions]
-
-
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """The zero vector counts as a unit vector at right angles to all others."""
     return np.maximum(np.linalg.norm(vectors.astype(float), axis=1), 1)

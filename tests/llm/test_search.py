@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import search
-from tallyloom.llm.search import build_index, quantized, top_matches
+from tallyloom.llm.search import build_index, top_matches
+from tallyloom.llm.vectors import quantized
 from tests.compare import rows_of, table
 from tests.llm.corpus import with_clashes
 
@@ -35,12 +36,20 @@ def test_matches_equal_brute_force(spark, small_shards, n_dimensions, spread):
     assert sorted(rows_of(found)) == list(brute_force(vectors, vectors[::10], 5))
 
 
-def test_bounds_rule_out_distant_annuli():
-    sphere = search.Sphere(100.0, np.array([[1.0, 0.0, 0.0]]))
-    query, vectors = np.array([[100, 0]]), np.array([[99, 5]] * 256 + [[0, 100]] * 256)
-    annuli = search._annuli(sphere.vector_distances(vectors)[:, 0], sphere.query_distances(query, 0))
-    radius = sphere.radii(query, np.array([9900.0]))
-    assert [bool(gaps <= radius) for _, gaps in annuli] == [True, False]
+@pytest.mark.parametrize("cluster_spread, max_share", [(32, 0.05), (0, 1.0)])
+def test_bounds_spare_distant_vectors_and_no_pair_is_scored_twice(spark, monkeypatch, cluster_spread, max_share):
+    random, n_scored, products = np.random.default_rng(1), spark.sparkContext.accumulator(0), search._inner_products
+    monkeypatch.setattr(search, "_inner_products", lambda a, b: n_scored.add(len(a) * len(b)) or products(a, b))
+    centres = random.normal(0, cluster_spread, (64, 64))
+    points = (centres[random.integers(64, size=40_000)] + random.normal(0, 4, (40_000, 64))).astype(np.int64)
+    vectors = table(spark, VECTORS, enumerate(points.tolist()))
+    found = top_matches(build_index(vectors), vectors.where("vec_id % 200 = 0"), k=5)
+
+    scores = points[::200] @ points.T
+    scores[np.arange(200), np.arange(0, 40_000, 200)] = scores.min() - 1
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [vec_id for _, _, vec_id, _ in sorted(rows_of(found))] == expected.ravel().tolist()
+    assert 0 < n_scored.value <= max_share * scores.size
 
 
 def test_odd_rows(spark):
