@@ -1,53 +1,116 @@
-"""The wording by which texts usually declare common licences, by SPDX identifier."""
+"""The wording by which texts declare common licences, by SPDX identifier.
 
-NOTICES = {
-    "AGPL-3.0": [
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License",
-    ],
+Braces mark the phrase that tells a licence from its siblings and must occur word for word. Three dots
+stand for a few other words. Identifiers that start with ``LicenseRef`` are notices without a version.
+"""
+
+from collections.abc import Iterator
+from itertools import product
+
+# Each element of a Creative Commons licence, as its versions spell it out.
+_CC_ELEMENTS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+_CC_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+_CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+
+# The GNU licences with their titles and versions.
+_GNU = [
+    ("GPL", "GNU General Public License", ["1", "2", "3"]),
+    ("LGPL", "GNU Library General Public License", ["2"]),
+    ("LGPL", "GNU Lesser General Public License", ["2", "2.1", "3"]),
+    ("AGPL", "GNU Affero General Public License", ["3"]),
+    ("GFDL", "GNU Free Documentation License", ["1.2", "1.3"]),
+]
+
+_OTHERS = {
+    "0BSD": ["distribute this software for any purpose with or without {fee is hereby granted. The software}"],
+    "Apache-1.1": ["{Apache Software License, Version 1.1}"],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "{Apache License, Version 2.0}",
+        "{Apache License 2.0}",
+        "{Apache 2.0 License}",
+        "{apache.org/licenses/LICENSE-2.0}",
+        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at",
     ],
+    "Artistic-2.0": ["{Artistic License 2.0}"],
     "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "{BSD 2-Clause}",
+        "{2-Clause BSD}",
+        "Redistribution and use in source and binary forms, {with or without modification, are permitted} provided "
         "that the following conditions are met",
     ],
     "BSD-3-Clause": [
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "licensed under a Creative Commons Attribution 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "{BSD 3-Clause}",
+        "{3-Clause BSD}",
+        "be used {to endorse or promote products} derived from this software without specific prior written permission",
     ],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation; "
-        "either version 2 of the License",
+    "BSD-4-Clause": [
+        "{BSD 4-Clause}",
+        "{All advertising materials} mentioning features or use of this software must display the following",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License",
+    "BSL-1.0": ["{Boost Software License, Version 1.0}"],
+    "BUSL-1.1": ["{Business Source License 1.1}"],
+    "CC0-1.0": ["{CC0 1.0}", "{creativecommons.org/publicdomain/zero/1.0}"],
+    "EPL-1.0": ["{Eclipse Public License v1.0}", "{Eclipse Public License - v 1.0}"],
+    "EPL-2.0": ["{Eclipse Public License 2.0}", "{Eclipse Public License v2.0}", "{Eclipse Public License - v 2.0}"],
+    "ISC": [
+        "under the {ISC License}",
+        "distribute this software for any purpose with or without {fee is hereby granted, provided that}",
     ],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+    "LicenseRef-All-Rights-Reserved": ["{All rights reserved}"],
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "under the {MIT License}",
+        "terms of the {MIT License}",
+        "Permission is hereby granted, free of charge, {to any person obtaining a copy of this software} and "
         "associated documentation files",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "MIT-0": ["{MIT No Attribution}"],
+    "MPL-1.1": ["{Mozilla Public License Version 1.1}"],
+    "MPL-2.0": ["{Mozilla Public License, v. 2.0}", "{Mozilla Public License Version 2.0}", "{Mozilla Public License 2.0}"],
+    "OFL-1.1": ["{Open Font License, Version 1.1}"],
+    "SSPL-1.0": ["{Server Side Public License}"],
+    "Unlicense": ["This is {free and unencumbered software} released into the public domain."],
+    "Zlib": ["{The origin of this software must not be misrepresented}; you must not claim that you wrote the original"],
 }
+
+# Licences whose whole text is the beginning of stricter ones.
+EXTENDED_BY = {"BSD-2-Clause": ["BSD-3-Clause", "BSD-4-Clause"], "BSD-3-Clause": ["BSD-4-Clause"]}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for kind in _CC_KINDS:
+        titles = ["-".join(words) for words in product(*(_CC_ELEMENTS[element] for element in kind.split("-")))]
+        names = [f"CC {kind}", f"creativecommons.org/licenses/{kind.lower()}", *titles]
+        if kind == "BY":
+            names[-1] = "Creative Commons Attribution"
+            yield "CC-BY-4.0", "{Attribution 4.0 International}"
+        else:
+            yield f"LicenseRef-CC-{kind}", f"{{CC {kind}}}"
+        yield from ((f"CC-{kind}-{version}", f"{{{name} {version}}}") for version in _CC_VERSIONS for name in names)
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    published = "as published by the Free Software Foundation"
+    for (family, title, versions), lead in product(_GNU, ["under the", "under the terms of the"]):
+        yield f"LicenseRef-{family}", f"{{{lead} {title}}}"
+        for version, said in product(versions, ["v", "version ", f"{published}, version ", f"{published}, either version "]):
+            yield f"{family}-{float(version)}", f"{{{lead} {title} {said}{version}}}"
+
+
+def _notices() -> dict[str, list[str]]:
+    notices = {name: list(texts) for name, texts in _OTHERS.items()}
+    for name, text in (*_creative_commons(), *_gnu()):
+        notices.setdefault(name, []).append(text)
+    for name, texts in notices.items():
+        if not name.startswith("LicenseRef"):
+            texts.append(f"{{SPDX-License-Identifier: {name}}}")
+            texts += [f"SPDX-License-Identifier: ... {{{operator} {name}}}" for operator in ("AND", "OR")]
+    return notices
+
+
+NOTICES = _notices()

@@ -3,26 +3,32 @@
 Texts and templates are read as shingles of two words, regardless of case and punctuation. Templates
 fall into size classes by powers of two. For each class a text is covered by overlapping windows,
 one of which holds any notice of that size whole. MinHash bands of a window retrieve templates, and
-the share of a template's shingles that the window really contains decides the match.
+the share of a template's shingles that the window really contains decides the match. As sibling licences
+differ in one word, a template may also mark a phrase that has to be there in full.
 
 A window with too few of its class's shingles to match any template is never hashed, so text without
 notices costs one pass and no shuffle.
 """
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import constant, let
 from tallyloom.llm.frames import row_key
-from tallyloom.llm.license_notices import NOTICES
+from tallyloom.llm.license_notices import EXTENDED_BY, NOTICES
 from tallyloom.operators.joins import lookup_join
 from tallyloom.staging import stage
 
+# The words that a template's three dots allow for, and those within which a stricter licence's clause follows.
+GAP_WORDS = 8
+EXTENSION_WORDS = 200
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -48,9 +54,10 @@ def scan_licenses(
     """Per row: ``doc_id``, its sorted ``licenses`` and the ``matches`` behind them.
 
     A match gives a template's ``license``, its best ``containment`` in the text, and the words from
-    ``start`` to ``end`` (from 0, exclusive) where that is first reached. Where matches overlap, only
-    those with the highest containment and then the most shingles count, so one version of a licence
-    does not also report its siblings; ties all count.
+    ``start`` to ``end`` (from 0, exclusive) where that is first reached. Of marked phrases that begin at
+    one word only the longest counts, so version 2.1 is not also version 2. Where matches of one licence,
+    or of unmarked templates, overlap, only those with the highest containment and then the most shingles
+    count; ties all count. A licence is left out where the clause of one that it is `EXTENDED_BY` follows.
 
     Null and empty texts have no licence, and templates of under two words match nothing. Every row
     is scanned by its own text, whether or not its id is null or repeated.
@@ -64,7 +71,7 @@ def scan_licenses(
     band_keys = _band_keys({size.stride: banding.n_bands(size.fewest, 3 * size.stride) for size in classes}, banding)
     rows = documents.select("doc_id", "text").withColumn("row", row_key())
 
-    windows = rows.select("row", F.inline(let(_shingles(), partial(_dense_windows, classes, banding))))
+    windows = rows.select("row", F.inline(let(_shingles(F.col("text")), partial(_dense_windows, classes, banding))))
     index = templates.withColumnRenamed("wanted", "shingles").select("template", F.explode(band_keys).alias("band"))
     retrieved = lookup_join(windows.withColumn("band", F.explode(band_keys)), index, ["band"], F.col("row"))
     candidates = retrieved.select("row", "first", "shingles", "template").distinct()
@@ -78,25 +85,32 @@ def scan_licenses(
 
 def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each notice's distinct shingles, and its class's stride: two strides hold it, three make a window."""
-    listed = [{"license": name, "text": text} for name, texts in notices.items() for text in texts]
+    listed = [
+        {"license": name, "runs": text.split("..."), "mark": re.search(r"(?s)\{.*\}|\Z", text)[0]}
+        for name, texts in notices.items()
+        for text in texts
+    ]
     numbered = [notice | {"template": no} for no, notice in enumerate(listed)]
     rows = spark.range(1, numPartitions=1).select(
-        F.inline(constant(numbered, "array<struct<template int, license string, text string>>"))
+        F.inline(constant(numbered, "array<struct<template int, license string, runs array<string>, mark string>>"))
     )
-    return stage(rows.withColumn("shingles", _shingles()).where("size(shingles) > 0").selectExpr(
+    shingled = rows.withColumns({"shingles": F.flatten(F.transform("runs", _shingles)), "mark": _shingles(F.col("mark"))})
+    length = f"size(shingles) + {GAP_WORDS} * (size(runs) - 1)"
+    return stage(shingled.where("size(shingles) > 0").selectExpr(
         "template",
         "license",
+        "mark",
         "array_distinct(shingles) AS wanted",
-        "shiftleft(1, greatest(length(bin(size(shingles) - 1)) - 1, 0)) AS stride",
+        f"shiftleft(1, greatest(length(bin({length} - 1)) - 1, 0)) AS stride",
     ))
 
 
-def _shingles() -> Column:
+def _shingles(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         followers = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
         return F.transform(followers, lambda word, no: F.xxhash64(words[no], word))
 
-    return let(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+    return let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
 
 
 def _dense_windows(classes: Sequence[Row], banding: Banding, shingles: Column) -> Column:
@@ -140,16 +154,29 @@ def _best_matches(compared: DataFrame, percent: int) -> DataFrame:
     verified = compared.withColumn("n_shared", F.size(F.array_intersect("wanted", "shingles"))).where(
         f"100 * n_shared >= {percent} * size(wanted)"
     )
-    located = verified.withColumn("places", F.expr(places)).selectExpr(
+    located = _with_marks(verified.withColumn("places", F.expr(places))).selectExpr(
         "row",
         "template",
-        """struct(-n_shared / size(wanted) AS shortfall, -n_shared AS fewer,
-            first + array_min(places) AS start, first + array_max(places) + 2 AS end, license) AS ranked""",
+        """struct(-n_shared / size(wanted) AS shortfall, -n_shared AS fewer, first + array_min(places) AS start,
+            first + array_max(places) + 2 AS end, license, size(mark) > 0 AS is_marked) AS ranked""",
     )
     best = located.groupBy("row", "template").agg(F.min("ranked").alias("ranked"))
     is_outdone = """exists(all_ranked, other -> other.start < own.end AND own.start < other.end
+        AND (other.license = own.license OR NOT own.is_marked)
         AND (other.shortfall, other.fewer) < (own.shortfall, own.fewer))"""
+    is_extended = f"""exists(all_ranked, other -> other.start - own.start BETWEEN 0 AND {EXTENSION_WORDS}
+        AND array_contains(stricter[own.license], other.license) IS TRUE)"""
     match = "struct(own.start AS start, own.end AS end, own.license AS license, -own.shortfall AS containment)"
-    return best.groupBy("row").agg(F.collect_list("ranked").alias("all_ranked")).selectExpr(
-        "row", f"array_sort(transform(filter(all_ranked, own -> NOT {is_outdone}), own -> {match})) AS matches"
-    )
+    counting = f"filter(all_ranked, own -> NOT {is_outdone} AND NOT {is_extended})"
+    listed = best.groupBy("row").agg(F.collect_list("ranked").alias("all_ranked"))
+    listed = listed.withColumn("stricter", constant(EXTENDED_BY, "map<string, array<string>>"))
+    return listed.selectExpr("row", f"array_sort(transform({counting}, own -> {match})) AS matches")
+
+
+def _with_marks(verified: DataFrame) -> DataFrame:
+    """The matches whose template marks no phrase, or whose phrase is there and is not the start of a longer one."""
+    starts = "filter(places, at -> size(mark) > 0 AND slice(shingles, at + 1, size(mark)) = mark)"
+    marked = verified.selectExpr("*", f"explode_outer({starts}) AS mark_start")
+    present = marked.where("size(mark) = 0 OR mark_start IS NOT NULL")
+    longest = F.max(F.size("mark")).over(Window.partitionBy("row", F.expr("first + mark_start")))
+    return present.withColumn("longest", longest).where("size(mark) = longest")

@@ -1,11 +1,77 @@
 import random
 import re
+from itertools import pairwise
 
-from tallyloom.llm.license_notices import NOTICES
+from tallyloom.llm.license_notices import EXTENDED_BY, NOTICES
 from tallyloom.llm.licenses import scan_licenses
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, in_any_order, prose, with_clashes
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice."""
+NO_ENDORSEMENT = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General
+Public License as published by the Free Software Foundation; either version {1} of the License, or (at your option)
+any later version. See the GNU {0}General Public License for more details."""
+DECLARED = {
+    "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+    "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": ["CC-BY-ND-4.0"],
+    "licensed under a Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+    "Licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+    "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["CC-BY-NC-SA-4.0"],
+    "https://creativecommons.org/licenses/by-nc-sa/3.0/de/": ["CC-BY-NC-SA-3.0"],
+    "Text: CC BY 3.0, images: CC BY-SA 4.0": ["CC-BY-3.0", "CC-BY-SA-4.0"],
+    "shared as CC BY-NC-ND": ["LicenseRef-CC-BY-NC-ND"],
+    GNU.format("Lesser ", 3): ["LGPL-3.0"],
+    GNU.format("Lesser ", 2.1): ["LGPL-2.1"],
+    GNU.format("Affero ", 3): ["AGPL-3.0"],
+    GNU.format("", 2): ["GPL-2.0"],
+    BSD: ["BSD-2-Clause"],
+    BSD + NO_ENDORSEMENT: ["BSD-3-Clause"],
+    BSD.replace("are permitted", "are not permitted"): [],
+    "// SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0"],
+    "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "SPDX-License-Identifier: (LGPL-2.1-or-later OR MIT)": ["LGPL-2.1", "MIT"],
+    "They studied at Harvard or MIT, by version 2.0 of the story.": [],
+}
+
+
+def brute_force(text):
+    """The licences of a text, from the containment of every template in every one of its windows."""
+
+    def shingles(part):
+        return list(pairwise(re.findall(r"[^\W_]+", part.lower())))
+
+    own, found = shingles(text), []
+    for name, template in ((name, template) for name, templates in NOTICES.items() for template in templates):
+        runs, mark = [shingles(run) for run in template.split("...")], shingles(re.search("{.*}", template)[0])
+        wanted = {shingle for run in runs for shingle in run}
+        stride = max(1 << (sum(map(len, runs)) + 8 * len(runs[1:]) - 1).bit_length() >> 1, 1)
+        for at in (at for at, shingle in enumerate(own) if shingle == mark[0] and own[at : at + len(mark)] == mark):
+            firsts = (first for first in range(0, at + 1, stride) if at + len(mark) <= first + 3 * stride)
+            if any(100 * len(wanted & {*own[first : first + 3 * stride]}) >= 80 * len(wanted) for first in firsts):
+                found.append((at, len(mark), name))
+    return sorted({name for at, size, name in found if size == max(n for start, n, _ in found if start == at)})
+
+
+def test_each_licence_is_told_from_its_siblings(spark):
+    found = scan_licenses(documents(spark, enumerate(DECLARED))).select("doc_id", "licenses")
+    assert dict(zip(DECLARED, (licenses for _, licenses in sorted(rows_of(found))))) == DECLARED
+
+
+def test_garbled_notices_equal_brute_force_over_all_templates(spark):
+    draw = random.Random(1)
+    templates = [text for name, texts in NOTICES.items() if name not in EXTENDED_BY for text in texts]
+    long_ones = [text for text in templates if not text.startswith(("{", "SPDX"))]
+    texts = []
+    for no in range(300):
+        planted = re.findall(r"\w+", f"{draw.choice(templates)} {prose(no, no % 9)} {draw.choice(long_ones)}")
+        texts.append(" ".join(word if draw.random() < 0.94 else draw.choice(["", "not", "3"]) for word in planted))
+    expected = [(no, brute_force(text)) for no, text in enumerate(texts)]
+    assert sorted(rows_of(scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses"))) == expected
+    assert {len(licenses) for _, licenses in expected} >= {0, 1, 2}
+
 
 def test_every_notice_is_found_at_any_place_and_not_its_siblings(spark):
     planted = [(name, text, n_before) for name, texts in NOTICES.items() for text in texts for n_before in (0, 7, 31)]
@@ -38,7 +104,7 @@ def test_odd_rows(spark):
         (1, None, []), (2, "", []), (3, "license", []), (None, mit, ["MIT"]), (None, "none", []), (4, mit, ["MIT"]),
         (4, mit, ["MIT"]), (4, "all rights " + prose(1, 9) + " rights reserved", []),
         (5, f"{mit * 50} {prose(1, 100_000)} All rights reserved", [reserved, "MIT"]),
-        (6, "This work is licensed under the GNU General Public License, version", ["GPL-2.0", "GPL-3.0"]),
+        (6, "This work is licensed under the GNU General Public License, version", ["LicenseRef-GPL"]),
     ]
     found = scan_licenses(with_clashes(documents(spark, [row[:2] for row in expected]))).select("doc_id", "licenses")
     assert in_any_order(rows_of(found)) == in_any_order((doc_id, licenses) for doc_id, _, licenses in expected)
