@@ -68,7 +68,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray)
 
 
 def fit_chain(
-    slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int, n_steps: int = 400, batch_size: int = 96
+    slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_labels: int, n_steps: int = 600, batch_size: int = 96
 ) -> ChainModel:
     """Maximise the conditional likelihood of ``labels`` by AdaGrad on random batches of sequences."""
     model = ChainModel(np.zeros((1 << SLOT_BITS, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32))

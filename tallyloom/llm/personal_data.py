@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import run_offsets, strings
+from tallyloom.llm.arrays import bounded_ranges, run_offsets, strings
 from tallyloom.llm.crf import ChainModel, fit_chain
 from tallyloom.llm.frames import unused_name, with_computed
 from tallyloom.llm.personal_patterns import pattern_spans
@@ -24,6 +24,9 @@ from tallyloom.llm.word_shapes import tokenize
 
 Span = tuple[str, int, int]
 
+CHARS_AT_ONCE = 1 << 18
+CONTEXT_CHARS = 1 << 12
+
 _SPANS = "array<struct<kind string, start bigint, end bigint>>"
 
 
@@ -35,6 +38,18 @@ class Tagger:
     chain: ChainModel
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
+        """Each text's spans in order. A long text is tagged in pieces, each with `CONTEXT_CHARS` on both sides."""
+        cuts = [(no, at) for no, text in enumerate(texts) for at in range(0, len(text), CHARS_AT_ONCE)]
+        found: list[list[Span]] = [[] for _ in texts]
+        for first, end in bounded_ranges([min(len(texts[no]) - at, CHARS_AT_ONCE) for no, at in cuts], CHARS_AT_ONCE):
+            own = [(no, at, max(at - CONTEXT_CHARS, 0)) for no, at in cuts[first:end]]
+            pieces = [texts[no][skipped : at + CHARS_AT_ONCE + CONTEXT_CHARS] for no, at, skipped in own]
+            for (no, at, skipped), spans in zip(own, self._spans_of_pieces(pieces)):
+                placed = ((kind, skipped + start, skipped + stop) for kind, start, stop in spans)
+                found[no] += [span for span in placed if at <= span[1] < at + CHARS_AT_ONCE]
+        return found
+
+    def _spans_of_pieces(self, texts: Sequence[str]) -> list[list[Span]]:
         tokens = tokenize(texts)
         labels = self.chain.decode(tokens.slots, tokens.offsets)
         kind_no = (labels - 1) // 2

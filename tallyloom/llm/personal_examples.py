@@ -1,24 +1,35 @@
 """A small labelled table to train the personal-data tagger on. Every value in it is made up.
 
 Sentence patterns are filled with random values and set in random words, so that the tagger learns
-shapes and cues and not a vocabulary. Harmless numbers, dates and capitalised words are the contrast.
+shapes, cues and `word_classes`, and not a vocabulary. Values stand with and without a cue. Harmless
+numbers, dates, digests, greetings, places and capitalised words are the contrast.
 """
 
 import random
 import re
 import string
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.llm.word_classes import WORD_CLASSES
+
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind string, start bigint, end bigint>>"
 
 # In a form, # is a digit, % a hexadecimal digit, ^ a capital, ~ a small letter, * a letter or digit,
-# _ a word and @ a capitalised one.
+# _ a word and @ a capitalised one. <street> is a word of that class, <Street> a capitalised one and
+# <STREET> one in capitals.
 FORMS = {
-    "name": ["@ @", "@ @", "@", "@ @-@"],
-    "address": ["## @ Street", "### @ Avenue", "# @ Road", "#### @ Lane", "## rue @", "Calle @ ##"],
-    "birth_date": ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##"],
+    "name": ["@ @", "@ @", "@", "@ @-@", "<Given> @", "<Given>", "@ ^'@"],
+    "address": [
+        "# @ <Street>", "## @ <Street>", "### @ <Street>", "#### @ <Street>", "###^ @ <Street>", "##~ @ <Street>",
+        "## @ @ <Street>", "#### @ @ <Street>", "### #th <Street>", "## <street_first> @", "<Street_first> @ ##",
+    ],
+    "birth_date": [
+        "19##-0#-1#", "1#/0#/19##", "0#/2#/19##", "2#.0#.19##", "<Month> #, 19##", "<Month> 2#, 19##", "# <Month> 19##",
+        "1# <Month> 200#", "<Month> #th, 200#",
+    ],
     "id_number": ["###-##-####", "#" * 16, "#### #### #### ####", "####-####-####-####", "^^" + "#" * 20],
     "telephone": ["###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"],
     "secret": ["%" * 32, "%" * 40, "*#" + "*" * 22, "*#" + "*" * 38],
@@ -27,24 +38,31 @@ FORMS = {
 # The sentences that a value of each kind stands in.
 SETTINGS = {
     "name": [
-        "Mr {}", "Mr. {}", "Mrs {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Dr {}", "Prof. {}", "Dear {},", "Name: {}",
-        "my name is {}", "signed by {}", "Herr {}", "Frau {}", "Madame {}", "Monsieur {}", "Señor {}", "Señora {}",
+        "<Title> {}", "<Title> {}", "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "Name: {}",
+        "my name is {}", "signed by {}",
     ],
-    "address": ["{}", "lives at {}", "Address: {}", "send it to {}"],
+    "address": ["{}", "{}", "at {}", "Address: {}", "to {}", "{}, @"],
     "birth_date": [
-        "born {}", "born on {}", "DOB: {}", "date of birth: {}", "geboren am {}", "né le {}", "nacido el {}",
-    ],
-    "id_number": ["{}", "{}", "SSN {}", "account {}", "IBAN: {}", "card number {}"],
-    "telephone": ["call {}", "call me at {}", "Phone: {}", "Tel. {}", "mobile {}", "Telefon {}"],
-    "secret": [
-        'token = "{}"', "token: {}", 'password = "{}"', "password: {}", "api_key={}", "secret: '{}'", "Bearer {}",
+        "<birth> {}", "born on {}", "<BIRTH>: {}", "<birth>: {}", "<birth> is {}", "geboren am {}", "né le {}",
+        "nacido el {}",
     ],
+    "id_number": ["SSN {}", "account {}", "IBAN: {}", "card number {}"],
+    "telephone": ["<phone> {}", "call me at {}", "<Phone>: {}", "Tel. {}", "<phone> _ {}"],
+    "secret": ['<secret> = "{}"', "<secret>: {}", "<SECRET>={}", "<secret>: '{}'", "<Secret> {}", "<secret> is {}"],
 }
 
+# Values that need no cue.
+EVIDENT = [
+    *[("name", "<Given> @")] * 8, ("name", "<Given> @-@"), ("name", "<Given> ^. @"), ("name", "<Given> <Given> @"),
+    ("name", "<Given> <particle> @"), ("name", "<Given> ^'@"), ("name", "<Given> <Given>"), ("name", "<Given> ^~@"),
+    ("id_number", "###-##-####"), ("id_number", "#### #### #### ####"), ("id_number", "^^" + "#" * 20),
+    ("id_number", "4" + "#" * 15), ("id_number", "5" + "#" * 15), ("telephone", "###-###-####"),
+]
+
 # Numbers that give themselves away without a cue, also where several stand side by side, as in a table row.
 BARE = [
     ("telephone", "+", "# (###) ###-####"), ("telephone", "+", "## ## #### ####"), ("telephone", "+", "#-###-###-####"),
-    ("id_number", "", "#" * 16), ("id_number", "", "#" * 15), ("id_number", "", "####-####-####-####"),
+    ("id_number", "", "6" + "#" * 15), ("id_number", "", "3" + "#" * 14), ("id_number", "", "####-####-####-####"),
 ]
 
 HARMLESS = [
@@ -56,12 +74,24 @@ HARMLESS = [
     "_.##\\@mail#.example.com", "_._", "_.@", "_-_", "_/_", "_'_", "_@", "@@", "___", "_____",
 ]
 
+# What has the form of personal data, or one of its cues, and is none.
+LOOKALIKES = [
+    "Dear <Role>,", "Dear <Role> <Role>,", "Dear <Role>", "<When> 20## @ <Street>", "<when> 19## @ <Street>", "@ <Street>",
+    "on <Month> #, 19##", "<Month> 2#, 20##", "1# <Month> 19##", "born in 19##", "<digest> " + "%" * 32,
+    "<DIGEST>: " + "%" * 32, '<digest> = "' + "%" * 40 + '"', "<digest> is " + "%" * 32, "%" * 32, "%" * 40, "%" * 64,
+    "1" + "#" * 9, "1" + "#" * 12, "1" + "#" * 15, "1" + "#" * 15, "20" + "#" * 14, "20" + "#" * 12, "<Given>", "<Given>. @",
+    "<Given>, @", "<given> _", "<Place_first> <Given>", "<Place_first> <Given> @", "<Given> @ <Body>", "<Given> <Body>",
+    "<Given> <Street>", "## _ <street>", "<Place_first> @ @",
+]
+
 # What looks like a title and a name, but has no title.
 LIKE_NAMES = ["@. @", "@. @ @", "@ @", "@ @ @", "@: @ @", "_ _ @ @", "by @ @", "By @", "is @", "@. @.", "@ @,"]
 LIKE_NAMES += ["^~. @", "^~~. @", "^~~~. @", "^~ @", "^~~ @"]
 
+_CLASS_SIGN = r"<\w+>"
 
-def example_table(spark: SparkSession, n_rows: int = 10_000) -> DataFrame:
+
+def example_table(spark: SparkSession, n_rows: int = 16_000) -> DataFrame:
     """The same ``n_rows`` examples on every call."""
     return spark.createDataFrame(pa.Table.from_pylist(make_examples(n_rows)), EXAMPLES_SCHEMA)
 
@@ -88,13 +118,16 @@ def _example(draw: random.Random) -> dict:
 
 def _mentions(draw: random.Random) -> list[tuple[str | None, str, str, str]]:
     """One value, or a few neighbours: the kind if it is personal, the text before, the form and the text after."""
-    harmless = (None, "", draw.choice(HARMLESS if draw.random() < 0.6 else LIKE_NAMES), "")
+    harmless = (None, "", draw.choice(draw.choice([HARMLESS, HARMLESS, LIKE_NAMES, LOOKALIKES, LOOKALIKES])), "")
     chance, kind = draw.random(), draw.choice([*FORMS, "name", "name"])
     if chance < 0.52:
         return [harmless]
-    if chance < 0.62:
+    if chance < 0.59:
         return draw.sample([harmless, *((*bare, "") for bare in draw.choices(BARE, k=2))], draw.randint(1, 3))
-    before, after = draw.choice(SETTINGS[kind]).split("{}")
+    if chance < 0.71:
+        kind, form = draw.choice(EVIDENT)
+        return [(kind, _filled(draw, draw.choice(["", "", "", "", "@: ", "@, ", "@ "])), form, "")]
+    before, after = re.sub(_CLASS_SIGN, partial(_class_word, draw), draw.choice(SETTINGS[kind])).split("{}")
     return [(kind, before, draw.choice(FORMS[kind]), after)]
 
 
@@ -128,10 +161,18 @@ def _filled(draw: random.Random, form: str) -> str:
     }
 
     def value(sign: re.Match) -> str:
+        if sign[0].startswith("<"):
+            return _class_word(draw, sign)
         if sign[0] == "_":
             return _word(draw)
         if sign[0] == "@":
             return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10))).capitalize()
         return draw.choice(alphabets[sign[0]]) if sign[0] in alphabets else sign[0][1]
 
-    return re.sub(r"\\.|[#%^~*@_]", value, form)
+    return re.sub(rf"\\.|{_CLASS_SIGN}|[#%^~*@_]", value, form)
+
+
+def _class_word(draw: random.Random, sign: re.Match) -> str:
+    name = sign[0].strip("<>")
+    word = draw.choice(WORD_CLASSES[name.lower()])
+    return word if name.islower() else word.upper() if name.isupper() else word.capitalize()

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyloom.llm.arrays import GOLDEN, code_points, hash_spans, map_characters, true_runs
 from tallyloom.llm.crf import SLOT_BITS
+from tallyloom.llm.word_classes import WORD_CLASSES
 
 # Between two letters or digits, these do not end a token.
 CONNECTORS = b".-_/@+'"
@@ -29,8 +32,8 @@ def tokenize(texts: Sequence[str]) -> Tokens:
 
     A token is described by its brief shape (``Aa`` for a capitalised word, ``0-0`` for two numbers
     joined by a hyphen), its kinds of characters with its length, the punctuation around it, its
-    lower-cased spelling, the shapes and spellings of its neighbours in the same text, and whether
-    one of them repeats it.
+    lower-cased spelling and its class of words, the same of its neighbours in the same text, and
+    whether one of them repeats it.
     """
     points, bounds = code_points([f"\n{text}\n" for text in texts])
     shapes = map_characters(points, _shape, np.uint8)
@@ -48,12 +51,18 @@ def tokenize(texts: Sequence[str]) -> Tokens:
             values[(offsets[:-1] if distance < 0 else offsets[1:] - 1)[has_tokens]] = 0
         return values
 
-    word = hash_spans(map_characters(points, lambda char: ord(char.lower()[0]) % 251, np.uint8), starts, ends)
+    word = _spellings(points, starts, ends)
     shape, before, after = _brief_shapes(shapes, starts, ends, bounds, text)
     length_class = np.searchsorted(_LENGTH_CLASSES, ends - starts, side="right")
     make_up = (np.bitwise_or.reduceat(kinds, starts) + 8 * length_class).astype(np.uint64)
     previous_word, next_word = neighbour(word, -1), neighbour(word, 1)
+    # Years and timestamps start with 1 or 2, which card numbers and most house numbers do not.
+    group = np.where(np.isin(points[starts], list(b"12")), make_up << 8, _classes(word))
+    kind, marked = (group << 32) ^ shape, (group << 32) ^ shape ^ (before >> 1)
+    kinds_before, marked_after = [neighbour(kind, -n) for n in (1, 2, 3)], [neighbour(marked, n) for n in (1, 2, 3)]
     features = [
+        [kind], [kinds_before[0], marked], [kind, marked_after[0]], [kinds_before[0], marked, marked_after[0]],
+        [*kinds_before[:2], marked], [kind, *marked_after[:2]], [*kinds_before, kind], [kind, *marked_after],
         [make_up], [shape, make_up], [word], [before, shape], [shape, after],
         [neighbour(shape, -1), before, shape], [shape, after, neighbour(shape, 1)],
         [neighbour(make_up, -1), make_up, neighbour(make_up, 1)],
@@ -65,6 +74,18 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     return Tokens(starts - bounds[text] - 1, ends - bounds[text] - 1, offsets, slots)
 
 
+def _spellings(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return hash_spans(map_characters(points, lambda char: ord(char.lower()[0]) % 251, np.uint8), starts, ends)
+
+
+def _classes(spellings: np.ndarray) -> np.ndarray:
+    """The number, from 1, of each word's entry in `WORD_CLASSES`; 0 for any other word."""
+    words, numbers = zip(*((word, no) for no, listed in enumerate(WORD_CLASSES.values(), 1) for word in listed))
+    points, offsets = code_points(words)
+    places = pc.index_in(spellings, pa.array(_spellings(points, offsets[:-1], offsets[1:]))).fill_null(-1)
+    return np.array([*numbers, 0], np.uint64)[places.to_numpy()]
+
+
 def _shape(char: str) -> int:
     if char.isalnum():
         return _DIGIT if char.isdigit() else _UPPER if char.isupper() else _LOWER

@@ -1,6 +1,8 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import re
+import tracemalloc
+from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm import personal_data, queries
 from tallyloom.llm.crf import ChainModel
 from tallyloom.llm.personal_data import find_personal_data, fit_tagger, redact_personal_data
 from tallyloom.llm.personal_examples import EXAMPLES_SCHEMA, example_table, make_examples
 from tallyloom.llm.personal_patterns import pattern_spans
 from tests.compare import rows_of, table
 from tests.llm.corpus import SYLLABLES, documents, in_any_order, prose, with_clashes
+from tests.llm.sentences import labelled
 
 PIECES = [*"a_@.-+ (é٣07", "@b.c", "1.2.", "255", "256", "0003", "4111 1111 1111 1111"]
 
@@ -74,6 +78,47 @@ def test_held_out_precision_and_recall(tagger):
     assert len(found & wanted) >= 0.93 * max(len(found), len(wanted))
 
 
+def test_precision_and_recall_on_sentences_written_by_hand(tagger):
+    texts, wanted = labelled()
+    found = {(no, *span) for no, spans in enumerate(tagger.spans(texts)) for span in spans}
+    assert len(found & wanted) >= 0.85 * len(found) and len(found & wanted) >= 0.75 * len(wanted)
+
+
+def test_values_need_no_cue_and_lookalikes_stay(tagger):
+    expected = {
+        "Maria Gonzalez met John Smith": ["Maria Gonzalez", "John Smith"],
+        "Contact: Jane Doe, 221B Baker St": ["Jane Doe", "221B Baker St"],
+        "born on March 5, 1984": ["March 5, 1984"],
+        "Dear Customer, thank you": [],
+        "In 2019 Wall Street fell": [],
+        "MD5 0f3a9c1e5b7d2468ace013579bdf8642 at 1714550400123456": [],
+    }
+    found = tagger.spans(list(expected))
+    assert {text: [text[start:end] for _, start, end in spans] for text, spans in zip(expected, found)} == expected
+
+
+def test_a_long_text_is_tagged_in_pieces_that_do_not_show(tagger, monkeypatch):
+    text = " ".join(row["text"] for row in make_examples(1000, seed=2))
+    whole = tagger.spans([text])
+    monkeypatch.setattr(personal_data, "CHARS_AT_ONCE", 1000)
+    tracemalloc.start()
+    in_pieces, peak = tagger.spans([text]), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert in_pieces == whole and peak < 15 * len(text)
+
+
+def test_the_job_equals_the_plain_patterns(spark, sample_dir, tmp_path):
+    texts = [text for (text,) in rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet").select("text"))]
+    texts += [None, "", *("".join(np.random.default_rng(no).choice(PIECES, 30)) for no in range(200))]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(rows_of(queries.pii_spans(spark, tmp_path)))
+    for text, (_, *counts, digest, spans) in zip(texts, rows, strict=True):
+        base = [":".join(map(str, span)) for span in plain_spans(text or "")]
+        assert counts == [sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone")]
+        assert digest == sha256(",".join(base).encode()).hexdigest() and spans.startswith(",".join(base))
+    assert all(any(row[no] for row in rows) for no in range(1, 5))
+
+
 def test_plain_prose_and_headlines_have_no_spans(tagger):
     texts = [prose(1, 3000, language) for language in SYLLABLES]
     texts += [texts[0].upper(), texts[1].title(), texts[2].replace(" ", ". ").title(), "Buy " * 500, "Version 2.0."]
