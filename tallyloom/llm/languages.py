@@ -5,12 +5,18 @@ n-grams that tells one half of the languages from the other. A text goes to the
 least loss over its classifiers' margins, each bit weighted by how well it knows that language
 (loss-weighted decoding: Escalera, Pujol and Radeva, 2010). A text that is about as near to a second
 codeword is ambiguous.
+
+Classifiers only choose among the languages that they know. So a text is also measured against the
+n-gram frequencies of the one chosen, and is *unfamiliar* if it fits them far worse than that language's
+held-out snippets do, as junk and other languages do.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,40 @@ SNIPPET_CHARS = 64
 SLOT_BITS = 16
 CHARS_AT_ONCE = 1 << 16
 
+# One snippet in this many is held out of the frequencies. A language needs some to reject anything.
+HELD_OUT_EVERY = 5
+MIN_HELD_OUT = 20
+
+# A fit is too low once it is this many deviations below the usual, and this share of the way to that of noise.
+TOLERATED_DEVIATIONS = 3
+TOLERATED_DECLINE = 0.3
+
+
+class Prediction(NamedTuple):
+    """Per text: its language's number, that one's score and lead over the next, and whether the text fits it."""
+
+    numbers: np.ndarray
+    scores: np.ndarray
+    leads: np.ndarray
+    is_familiar: np.ndarray
+
+
+@dataclass(frozen=True)
+class Profiles:
+    """Per language: the log frequencies of its longest n-grams, and the ``usual`` mean of a snippet with its ``deviation``."""
+
+    log_frequencies: np.ndarray
+    usual: np.ndarray
+    deviation: np.ndarray
+
+    def admit(self, numbers: np.ndarray, log_sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether each text fits the language of its number. One shorter than a snippet may stray further."""
+        sizes = np.maximum(sizes, 1)
+        above_noise = self.usual - self.log_frequencies.mean(axis=1)
+        tolerance = np.maximum(TOLERATED_DEVIATIONS * self.deviation, TOLERATED_DECLINE * above_noise)[numbers]
+        shortfall = self.usual[numbers] - log_sums[np.arange(len(numbers)), numbers] / sizes
+        return shortfall <= tolerance * np.sqrt(np.maximum(SNIPPET_CHARS / sizes, 1))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -40,12 +80,13 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    profiles: Profiles
 
-    def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The number of each text's language, its score and its lead over the next; -1, 0 and 0 without evidence."""
+    def predict(self, texts: Sequence[str]) -> Prediction:
+        """A text without evidence gets language -1 and zeros, and is unfamiliar."""
         if not self.languages:
-            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-        sums, sizes = _evidence(self.weights, texts)
+            return Prediction(np.full(len(texts), -1), *np.zeros((2, len(texts))), np.zeros(len(texts), bool))
+        sums, log_sums, sizes = _evidence(self.weights, self.profiles.log_frequencies, texts)
         # A text longer than a snippet speaks as its average snippet, so a mix stays ambiguous at any length.
         margins = sums * (SNIPPET_CHARS / np.maximum(sizes, SNIPPET_CHARS))[:, None]
         losses = sum(
@@ -55,15 +96,19 @@ class LanguageModel:
         odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
         scores = odds / odds.sum(axis=1, keepdims=True) * (sizes > 0)[:, None]
         second, first = np.sort(np.pad(scores, [(0, 0), (1, 0)]))[:, -2:].T
-        return np.where(sizes > 0, losses.argmin(axis=1), -1), first, first - second
+        numbers = losses.argmin(axis=1)
+        is_familiar = (sizes > 0) & self.profiles.admit(numbers, log_sums, sizes)
+        return Prediction(np.where(sizes > 0, numbers, -1), first, first - second, is_familiar)
 
 
 def fit_language_model(labelled: DataFrame, max_snippets: int = 32_000) -> LanguageModel:
     """Learn from the rows whose ``lang`` is not null and whose ``text`` has a letter.
 
     Whole texts are cut into snippets, of which a repeatable sample of at most ``max_snippets``, in
-    equal shares per language, is fitted. Without such rows the model knows no language.
+    equal shares per language, is fitted. Without such rows, or that column, the model knows no language.
     """
+    if "lang" not in map(str.lower, labelled.columns):
+        return _fit([], [])
     rows = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{SNIPPET_CHARS - 1}}}"), 0)
     snippets = rows.select("lang", F.explode(cut).alias("text")).withColumn("draw", F.xxhash64("text"))
@@ -78,22 +123,27 @@ def fit_language_model(labelled: DataFrame, max_snippets: int = 32_000) -> Langu
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous`` if that leads the next by under ``min_lead``.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, ``ambiguous`` and ``unfamiliar``.
 
+    A text is ambiguous if its score leads the next by under ``min_lead``.
     Each row is judged by its whole text alone; a tie goes to the language that sorts first. A text
     that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     """
-    schema = "lang_pred string, score double, ambiguous boolean"
+    schema = "lang_pred string, score double, ambiguous boolean, unfamiliar boolean"
     return with_computed(documents, partial(_identify, model, min_lead), schema, "text")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
-    """The rows with an unambiguous language, unchanged. A model without languages only drops texts without letters."""
+    """The rows that are neither ambiguous nor unfamiliar. A model without languages only drops texts without letters."""
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    lead = unused_name(documents, "lead")
-    scored = with_computed(documents, lambda texts: {lead: model.predict(strings(texts))[2]}, f"{lead} double", "text")
-    return scored.where(F.col(lead) >= min_lead).drop(lead)
+    is_clear = unused_name(documents, "is_clear")
+
+    def judge(texts: pa.Array) -> dict:
+        predicted = model.predict(strings(texts))
+        return {is_clear: (predicted.leads >= min_lead) & predicted.is_familiar}
+
+    return with_computed(documents, judge, f"{is_clear} boolean", "text").where(F.col(is_clear)).drop(is_clear)
 
 
 def output_code(n_languages: int) -> np.ndarray:
@@ -108,9 +158,9 @@ def output_code(n_languages: int) -> np.ndarray:
 
 
 def _identify(model: LanguageModel, min_lead: float, texts: pa.Array) -> dict:
-    numbers, scores, leads = model.predict(strings(texts))
+    numbers, scores, leads, is_familiar = model.predict(strings(texts))
     names = pa.array([UNDETERMINED, *model.languages]).take(numbers + 1)
-    return {"lang_pred": names, "score": scores, "ambiguous": leads < min_lead}
+    return {"lang_pred": names, "score": scores, "ambiguous": leads < min_lead, "unfamiliar": ~is_familiar}
 
 
 def _ngram_slots(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,17 +192,19 @@ def _weight_sums(weights: np.ndarray, slots: np.ndarray, offsets: np.ndarray) ->
     return sums
 
 
-def _evidence(weights: np.ndarray, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's summed weights per bit, and how many characters they come from. Long texts go in parts."""
+def _evidence(weights: np.ndarray, log_frequencies: np.ndarray, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """Each text's summed weights per bit, summed log frequencies per language, and size. Long texts go in parts."""
     width = CHARS_AT_ONCE
     owners, steps = expand(np.array([math.ceil(len(text) / width) for text in texts], np.int64))
     parts = [texts[owner][step * width : (step + 1) * width] for owner, step in zip(owners, steps)]
     sums, sizes = np.zeros((len(texts), len(weights))), np.zeros(len(texts), np.int64)
+    log_sums = np.zeros((len(texts), len(log_frequencies)))
     for first, end in bounded_ranges([len(part) for part in parts], width):
         slots, offsets = _ngram_slots(parts[first:end])
         np.add.at(sums, owners[first:end], _weight_sums(weights, slots, offsets))
+        np.add.at(log_sums, owners[first:end], _weight_sums(log_frequencies, slots[-1:], offsets))
         np.add.at(sizes, owners[first:end], np.diff(offsets))
-    return sums, sizes
+    return sums, log_sums, sizes
 
 
 def _fit(snippets: list[str], labels: list[str]) -> LanguageModel:
@@ -161,11 +213,28 @@ def _fit(snippets: list[str], labels: list[str]) -> LanguageModel:
     weights = np.zeros((code.shape[1], 1 << SLOT_BITS), np.float32)
     if len(languages) > 1:
         _descend(weights, snippets, label_no, code)
-    is_right = _evidence(weights, snippets)[0] * code[label_no] > 0
+    is_right = _evidence(weights, weights[:0], snippets)[0] * code[label_no] > 0
     n_right = np.ones(code.shape)
     np.add.at(n_right, label_no, is_right)
     # Scaled so that two codewords which differ in half their bits are one classifier's margin apart.
-    return LanguageModel(tuple(languages), code, weights, 2 * n_right / n_right.sum(axis=1, keepdims=True))
+    reliability = 2 * n_right / n_right.sum(axis=1, keepdims=True)
+    return LanguageModel(tuple(languages), code, weights, reliability, _profiles(snippets, label_no, len(languages)))
+
+
+def _profiles(snippets: list[str], label_no: np.ndarray, n_languages: int) -> Profiles:
+    """Medians and quartiles set the limits, so that junk among the labelled texts does not loosen them."""
+    log_frequencies = np.zeros((n_languages, 1 << SLOT_BITS), np.float32)
+    usual, deviation = np.zeros(n_languages), np.full(n_languages, np.inf)
+    for no in range(n_languages):
+        slots, offsets = _ngram_slots([snippets[at] for at in np.flatnonzero(label_no == no)])
+        sizes, is_held_out = np.diff(offsets), np.arange(1, len(offsets)) % HELD_OUT_EVERY == 0
+        counts = np.bincount(slots[-1, np.repeat(~is_held_out, sizes)], minlength=1 << SLOT_BITS) + 0.5
+        log_frequencies[no] = np.log(counts / counts.sum())
+        if is_held_out.sum() >= MIN_HELD_OUT:
+            fits = _weight_sums(log_frequencies[[no]], slots[-1:], offsets)[:, 0] / np.maximum(sizes, 1)
+            lower, usual[no], upper = np.quantile(fits[is_held_out], [0.25, 0.5, 0.75])
+            deviation[no] = (upper - lower) / (2 * NormalDist().inv_cdf(0.75))
+    return Profiles(log_frequencies, usual, deviation)
 
 
 def _descend(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import constant
+from tallyloom.llm.chats import digest_conversations, format_conversations
 from tallyloom.llm.collocations import Phrasing, mine_collocations, top_collocations
 from tallyloom.llm.contamination import find_contamination
 from tallyloom.llm.languages import fit_language_model, identify_languages
@@ -82,7 +83,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     documents = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
     identified = identify_languages(documents, fit_language_model(documents.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous", "unfamiliar")
 
 
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,11 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digests of each conversation's turns and loss mask, read back from its formatted text."""
+    return digest_conversations(format_conversations(_table(spark, data_dir, "conversations")))
+
+
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 strongest phrases of two or three words, among those that occur ten times."""
     phrasing = Phrasing(max_words=3, min_count=10, nested_percent=50)
