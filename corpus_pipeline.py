@@ -1,8 +1,11 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, what the stage before it kept, and the folder of the corpus's tables.
-All but the last return the columns that they were given. Texts that are null or have no letter go
-in the first stage, repeated rows in the second, and rows with a null id pass through every stage.
+All but the last return the columns that they were given, extra ones too. Texts that are null or have
+no letter go in the first stage, repeated rows in the second, and rows with a null id pass through
+every stage. Texts of any length are judged whole, and an empty table stays empty.
+
+A stage first lets the session adopt the `tallyloom.llm.settings` that it has not chosen itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,32 +18,44 @@ from tallyloom.llm.near_duplicates import drop_near_duplicates
 from tallyloom.llm.personal_data import fit_tagger, redact_personal_data
 from tallyloom.llm.personal_examples import example_table
 from tallyloom.llm.pieces import encode_and_check, load_vocabulary
+from tallyloom.llm.settings import adopt_settings
 from tallyloom.sources.tables import read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
+
+    Junk, other languages and ties between two go. Without labels in ``lang``, only texts without letters go.
+    """
+    adopt_settings(spark)
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, at 80% similarity of 5-word shingles."""
+    """Keep the smallest id of each group of near copies, at 80% similarity of 5-word shingles.
+
+    Of rows that share an id, one with the greatest text stays.
+    """
+    adopt_settings(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the benchmark."""
+    """Keep the documents that hold no passage of the benchmark. An empty benchmark keeps all."""
+    adopt_settings(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, one for spans that overlap, and bring any ``n_chars`` up to date."""
+    adopt_settings(spark)
     redacted = redact_personal_data(docs, fit_tagger(example_table(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return redacted.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, checked by decoding them again."""
+    """Each document's token ids, checked by decoding them again. No other column is kept."""
+    adopt_settings(spark)
     return encode_and_check(docs, load_vocabulary())
 
 
