@@ -1,8 +1,7 @@
 """Workbook cells as a spreadsheet displays them in US English, following their number format.
 
 A format has up to four sections: positive, negative, zero and text, or sections with conditions.
-The chosen section is cut into tokens, and each token shows its part of the cell. Numbers are rounded
-as they are spelt in the file, halves away from zero, so no binary error can tip a digit.
+`masks` shows a number in the chosen section. A date's section is cut into tokens, each showing its part.
 """
 
 from functools import partial
@@ -11,24 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import let
+from tallyloom.functions.masks import LITERAL, between, laid_out, layout, literal_text, literals_around
+from tallyloom.functions.numbers import finite, shortest_text
 
-_LITERAL = r'"[^"]*+"|[\\_*].|\[[^\]]*+\]'
-_MASK = r"[#0?][#0?,]*+(?:\.[#0?]*+)?+,*+(?:[Ee][+-]0++)?+|\.[#0?]++"
-_FRACTION = r"([#0?]++ ++)?+([#0?]++)/([#0?]{1,3}+|[1-9]\d{0,8}+)"
-_SECTION = rf"(?:\A|;)((?:{_LITERAL}|[^;])*+)"
+_SECTION = rf"((?:{LITERAL}|[^;])*+)"
 _CONDITION = r"\[([<>=]++)([^\]]++)\]"
 _ELAPSED = r"\[(?i:h++|m++|s++)\]"
-_NUMBER_TOKEN = rf"(?s){_LITERAL}|(?i:General)|{_FRACTION}|{_MASK}|."
-_DATE_TOKEN = rf"(?is){_LITERAL}|AM/PM|y++|m++|d++|h++|s++|."
+_DATE_TOKEN = rf"(?is){LITERAL}|AM/PM|y++|m++|d++|h++|s++|."
 
-_GENERAL_DIGITS = 10
 _SECONDS_PER_DAY = 86_400
 
 
+def formatted(number: Column, code: str) -> Column:
+    """A column of any numeric type in a number format, such as ``000-0000``, ``#,##0;(#,##0)`` or ``##0.0E+0``.
+
+    The number's shortest decimal form is what gets rounded. Null, NaN and the infinities give null.
+    """
+    sections, value = _sections(F.lit(code)), finite(number.cast("double"))
+    layouts = F.array(*(layout(F.get(sections, no)) for no in range(code.count(";") + 1)))
+
+    def text(choice: Column) -> Column:
+        own_layout = F.element_at(layouts, F.array_position(sections, choice["section"]).cast("int"))
+        return _signed(choice, laid_out(shortest_text(number), own_layout))
+
+    return F.when(value.isNotNull(), let(_choice(value, sections), text))
+
+
 def displayed(cell: Column, kind: Column, code: Column) -> Column:
     """The text shown for a cell of this ``kind``. ``code`` is its number format or, for an error, its own text.
 
-    A number that needs more than 38 digits in its format is shown as it is stored.
+    A number that its format cannot show, such as one beyond the range of doubles, is shown as it is stored.
     """
     return (
         F.when(kind == "number", F.coalesce(_number_text(cell, code), cell))
@@ -41,25 +52,28 @@ def displayed(cell: Column, kind: Column, code: Column) -> Column:
 
 
 def _sections(code: Column) -> Column:
-    return F.regexp_extract_all(code, F.lit(_SECTION), 1)
+    return F.regexp_extract_all(F.concat(code, F.lit(";")), F.lit(f"{_SECTION};"), 1)
 
 
-def _tokens(section: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(section, F.lit(pattern), 0)
+def _string_text(text: Column, section: Column) -> Column:
+    return between(literals_around("@", section), text)
 
 
-def _string_text(text: Column, section: Column) -> Column:
-    def piece(token: Column) -> Column:
-        return F.when(token == "@", text).otherwise(_literal(token))
+def _number_text(cell: Column, code: Column) -> Column:
+    value = finite(cell.try_cast("double"))
+    seconds = F.round(F.abs(value) * _SECONDS_PER_DAY).try_cast("long")
+    on_the_clock = F.timestamp_add("SECOND", seconds % _SECONDS_PER_DAY, F.lit("1970-01-01").cast("timestamp_ntz"))
 
-    return F.array_join(F.transform(_tokens(section, _NUMBER_TOKEN), piece), "")
+    def text(choice: Column) -> Column:
+        section = choice["section"]
+        duration = F.when(section.rlike(_ELAPSED), _date_text(on_the_clock, section, seconds))
+        return _signed(choice, duration.otherwise(laid_out(cell, layout(section))))
 
+    return F.when(value.isNotNull(), let(let(_sections(code), partial(_choice, value)), text))
 
-def _number_text(cell: Column, code: Column) -> Column:
-    def signed(choice: Column) -> Column:
-        return F.concat(F.when(choice["has_minus"], "-").otherwise(""), _unsigned_text(cell, choice["section"]))
 
-    return let(let(_sections(code), partial(_choice, cell.try_cast("double"))), signed)
+def _signed(choice: Column, text: Column) -> Column:
+    return F.concat(F.when(choice["has_minus"], "-").otherwise(""), text)
 
 
 def _choice(value: Column, sections: Column) -> Column:
@@ -82,102 +96,9 @@ def _choice(value: Column, sections: Column) -> Column:
     )
 
 
-def _unsigned_text(cell: Column, section: Column) -> Column:
-    size = F.abs(cell.try_cast("double"))
-    shift = 2 * F.regexp_count(F.regexp_replace(section, _LITERAL, ""), F.lit("%"))
-
-    def piece(token: Column) -> Column:
-        return (
-            F.when(token.rlike(r"\A(?i:General|@)\z"), _general(cell, size))
-            .when(~token.rlike(r"\A\.?[#0?]"), _literal(token))
-            .when(token.contains("/"), _fraction(size, token))
-            .when(token.rlike("[Ee]"), _scientific(cell, size, token))
-            .otherwise(_fixed(cell, shift, token))
-        )
-
-    seconds = F.round(size * _SECONDS_PER_DAY).try_cast("long")
-    on_the_clock = F.timestamp_add("SECOND", seconds % _SECONDS_PER_DAY, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.when(section.rlike(_ELAPSED), _date_text(on_the_clock, section, seconds)).otherwise(
-        F.aggregate(_tokens(section, _NUMBER_TOKEN), F.lit(""), lambda text, token: F.concat(text, piece(token)))
-    )
-
-
-def _digits(cell: Column, shift: Column) -> Column:
-    """The digits of a stored number's size times ten to the ``shift``, rounded to a whole number."""
-    exponent = F.zeroifnull(F.regexp_extract(cell, "[Ee](.+)", 1).try_cast("int")) + shift.cast("long")
-    shifted = F.concat_ws("E", F.regexp_extract(cell, r"[\d.]+", 0), exponent)
-    return shifted.try_cast("decimal(38,0)").cast("string")
-
-
-def _general(cell: Column, size: Column) -> Column:
-    """At most ten digits, in scientific notation where those are too few."""
-    places = _GENERAL_DIGITS - 1 - F.greatest(F.floor(F.log10(size)), F.lit(0)).cast("int")
-    plain = _fixed(cell, F.lit(0), F.concat(F.lit("0."), F.repeat(F.lit("#"), places)))
-    is_extreme = (size >= 1e11) | ((size > 0) & (size < 1e-9))
-    text = F.when(is_extreme, _scientific(cell, size, F.lit("0.#####E+00"))).otherwise(plain)
-    return F.regexp_replace(text, r"\.(?!\d)", "")
-
-
-def _fixed(cell: Column, shift: Column, mask: Column) -> Column:
-    """A number in a digit mask. Each comma after the last digit divides it by a thousand."""
-    thousands = F.length(F.regexp_extract(mask, r",++\z", 0))
-    return let(_digits(cell, shift - 3 * thousands + F.length(_decimals(mask))), partial(_in_mask, mask))
-
-
-def _scientific(cell: Column, size: Column, mask: Column) -> Column:
-    places, magnitude = F.length(_decimals(mask)), F.zeroifnull(F.floor(F.log10(size)).try_cast("int"))
-
-    def written(digits: Column) -> Column:
-        exponent = magnitude + (F.length(digits) > places + 1).cast("int")
-        mantissa = _in_mask(F.substring_index(F.upper(mask), "E", 1), F.left(digits, places + 1))
-        return F.concat(mantissa, F.format_string("E%+03d", exponent))
-
-    return let(_digits(cell, places - magnitude), written)
-
-
-def _decimals(mask: Column) -> Column:
-    return F.regexp_extract(mask, r"\.([#0?]*)", 1)
-
-
-def _in_mask(mask: Column, digits: Column) -> Column:
-    """Lay out ``digits``, the last of which belong after the point. Unneeded zeros follow the mask: 0, # or ?."""
-    whole_mask, decimals = F.replace(F.substring_index(mask, ".", 1), F.lit(",")), _decimals(mask)
-    whole = F.regexp_replace(F.left(digits, F.length(digits) - F.length(decimals)), r"\A0+", "")
-    fraction = F.regexp_replace(F.lpad(F.right(digits, F.length(decimals)), F.length(decimals), "0"), r"0+\z", "")
-    unused_before = F.left(whole_mask, F.length(whole_mask) - F.length(whole))
-    unused_after = F.substr(decimals, F.length(fraction) + 1)
-    padded = F.concat(unused_before, whole)
-    grouped = F.when(mask.rlike(r",[#0?]"), F.regexp_replace(padded, r"(?<=\d)(?=(?:\d{3})+\z)", ",")).otherwise(padded)
-    return F.translate(F.concat(grouped, F.regexp_extract(mask, r"\.", 0), fraction, unused_after), "?#", " ")
-
-
-def _fraction(size: Column, mask: Column) -> Column:
-    """The nearest fraction whose denominator fits its mask or is given by it, after the whole part if there is one."""
-    whole_mask, top_mask, bottom_mask = (F.regexp_extract(mask, _FRACTION, no) for no in (1, 2, 3))
-    given = F.nullif(bottom_mask.try_cast("int"), F.lit(0))
-    largest = F.coalesce(given, F.pow(10, F.length(bottom_mask)).cast("int") - 1)
-
-    def nearest_over(bottom: Column) -> Column:
-        top = F.round(size * bottom)
-        return F.struct(F.abs(size - top / bottom), bottom.alias("bottom"), top.try_cast("long").alias("top"))
-
-    def written(best: Column) -> Column:
-        top = F.when(whole_mask == "", best["top"]).otherwise(best["top"] % best["bottom"])
-        whole = F.call_function("div", best["top"], best["bottom"]).cast("string")
-        padded_top = F.lpad(top.cast("string"), F.greatest(F.length(top_mask), F.length(top)), " ")
-        part = F.concat(padded_top, F.lit("/"), F.rpad(best["bottom"].cast("string"), F.length(bottom_mask), " "))
-        return (
-            F.when(whole_mask == "", part)
-            .when(top == 0, F.concat(whole, F.repeat(F.lit(" "), F.length(part) + 1)))
-            .otherwise(F.concat(F.when(whole == "0", "").otherwise(whole), F.lit(" "), part))
-        )
-
-    return let(F.array_min(F.transform(F.sequence(F.coalesce(given, F.lit(1)), largest), nearest_over)), written)
-
-
 def _date_text(moment: Column, section: Column, elapsed_seconds: Column | None = None) -> Column:
     """A date or time; with ``elapsed_seconds``, a duration whose bracketed unit counts all of them."""
-    tokens, day = _tokens(section, _DATE_TOKEN), moment.cast("date")
+    tokens, day = F.regexp_extract_all(section, F.lit(_DATE_TOKEN), 0), moment.cast("date")
     hour = F.when(section.rlike("(?i)AM/PM"), (F.hour(moment) + 11) % 12 + 1).otherwise(F.hour(moment))
 
     def piece(token: Column, i: Column) -> Column:
@@ -199,7 +120,7 @@ def _date_text(moment: Column, section: Column, elapsed_seconds: Column | None =
             .when(letter == "s", padded(F.second(moment)))
         )
         if elapsed_seconds is not None:
-            return clock.when(token.rlike(_ELAPSED), _elapsed(elapsed_seconds, token)).otherwise(_literal(token))
+            return clock.when(token.rlike(_ELAPSED), _elapsed(elapsed_seconds, token)).otherwise(literal_text(token))
         return (
             clock.when((letter == "y") & (width > 2), F.lpad(F.year(day), 4, "0"))
             .when(letter == "y", F.lpad(F.year(day) % 100, 2, "0"))
@@ -208,7 +129,7 @@ def _date_text(moment: Column, section: Column, elapsed_seconds: Column | None =
             .when((letter == "d") & (width > 2), named("EEE"))
             .when(letter == "d", padded(F.day(day)))
             .when(F.upper(token) == "AM/PM", F.when(F.hour(moment) < 12, "AM").otherwise("PM"))
-            .otherwise(_literal(token))
+            .otherwise(literal_text(token))
         )
 
     return F.array_join(F.transform(tokens, piece), "")
@@ -218,9 +139,3 @@ def _elapsed(seconds: Column, token: Column) -> Column:
     unit = F.when(token.rlike("[Hh]"), 3600).when(token.rlike("[Mm]"), 60).otherwise(1)
     count = F.call_function("div", seconds, unit).cast("string")
     return F.lpad(count, F.greatest(F.length(count), F.length(token) - 2), "0")
-
-
-def _literal(token: Column) -> Column:
-    """What a token without digits shows: quoted or escaped text, a currency sign, padding, or itself."""
-    shown = F.regexp_replace(token, r'(?s)\A(?:"(.*)"|\\(.)|\[\$([^-\]]*+).*|[\[*].+)\z', "$1$2$3")
-    return F.when(token.startswith("_"), " ").otherwise(shown)

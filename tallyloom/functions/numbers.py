@@ -23,6 +23,9 @@ _SPANISH_MARKS = "\u00a0,"
 # From here on doubles lie more than a cent apart, so rounding to cents changes nothing.
 _COARSER_THAN_CENTS = 2.0**46
 
+# Any decimal of this many digits survives a round trip through a double.
+_SAFE_DIGITS = 15
+
 # A double has at most 309 whole digits, which fit into 18 limbs of 18 digits.
 _LIMBS = 18
 _LIMB_DIGITS = 18
@@ -77,6 +80,13 @@ def grouped_text(value: Column, max_places: int = 1) -> Column:
     return F.concat(_sign(value), F.when(size < 2.0**53, usual).when(size.isNotNull(), huge))
 
 
+def shortest_text(number: Column) -> Column:
+    """The shortest decimal form of a finite number of any type, perhaps with an exponent or trailing zeros."""
+    text = number.cast("string")
+    may_be_too_long = (F.typeof(number) == "double") & (F.length(text) > _SAFE_DIGITS)
+    return F.when(may_be_too_long, _shortest_scientific(number.cast("double"))).otherwise(text)
+
+
 def in_spanish(english_number: Column) -> Column:
     """Rewrite `grouped_text` for Costa Rican readers."""
     return F.translate(english_number, _ENGLISH_MARKS, _SPANISH_MARKS)
@@ -115,8 +125,13 @@ def _whole_digits(whole: Column) -> Column:
 
 
 def _shortest_whole_digits(size: Column) -> Column:
-    """The fewest digits that identify a huge double, padded with zeros. Java 17 prints too many."""
-    spellings = F.transform(F.lit(["%.14e", "%.15e", "%.16e"]), lambda pattern: F.printf(pattern, size))
-    shortest = F.get(F.filter(spellings, lambda text: text.try_cast("double") == size), 0)
+    """The fewest digits that identify a huge double, padded with zeros."""
+    shortest = _shortest_scientific(size)
     n_digits = F.substring_index(shortest, "e", -1).cast("int") + 1
     return F.rpad(F.regexp_replace(shortest, r"\.|e.*", ""), n_digits, "0")
+
+
+def _shortest_scientific(value: Column) -> Column:
+    """A double with 15, 16 or 17 digits, whichever first identify it. Java 17 prints too many."""
+    spellings = F.transform(F.lit(["%.14e", "%.15e", "%.16e"]), lambda pattern: F.printf(pattern, value))
+    return F.get(F.filter(spellings, lambda text: text.try_cast("double") == value), 0)

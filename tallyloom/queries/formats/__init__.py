@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import labels, numbers
 from tallyloom.functions.columns import nan_to_null
+from tallyloom.functions.display import formatted
 from tallyloom.operators.rows import json_records, melt
 from tallyloom.queries.common import ROW_ID, ledger
 from tallyloom.sources.tables import read_table
@@ -37,6 +38,20 @@ def format_locale(spark: SparkSession, data_dir: str) -> DataFrame:
     }).drop("value")
 
 
+def format_digit_masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers as a spreadsheet shows them under phone, postcode and spaced masks, and in engineering notation."""
+    formats = {
+        "phone_text": (ROW_ID, "(000) 000-0000"),
+        "postcode_text": (ROW_ID, "00000-0000"),
+        "units_text": ("units", "0 000 000"),
+        "expenses_text": ("expenses", "# ##0.00"),
+        "revenue_text": ("revenue", "##0.0E+0"),
+        "adjustment_text": ("adjustment", "##0.0E+0"),
+    }
+    texts = (formatted(F.col(source), code).alias(name) for name, (source, code) in formats.items())
+    return ledger(spark, data_dir).select(ROW_ID, *texts)
+
+
 def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of several types as preview text, chart keys and narrow headings."""
     value = F.col("value")

@@ -1,5 +1,6 @@
 """What a spreadsheet shows for a cell, worked out with exact fractions."""
 
+import math
 import operator
 import re
 from datetime import datetime, timedelta
@@ -87,3 +88,27 @@ def moment_text(days, parts, is_1904):
 
     texts = (f"{at:%M}" if is_minutes(no) else units.get(part, literal(part)) for no, part in enumerate(parts))
     return "".join(map(str, texts))
+
+
+def in_digit_mask(number, code):
+    """A number under one section of placeholders and plain literals, with an exponent if it ends in ``E+0``."""
+    if number is None or not math.isfinite(number):
+        return None
+    mask, marker, _ = code.partition("E")
+    before, point, after = mask.partition(".")
+    period, places = (len(re.findall("[#0?]", side)) for side in (before, after))
+    with localcontext(rounding=ROUND_HALF_UP, prec=400):
+        size = abs(Decimal(str(number)))
+        exponent = size.adjusted() // period * period if marker and size else 0
+        if marker and round(size.scaleb(-exponent), places) >= 10**period:
+            exponent += period
+        whole, _, fraction = f"{size.scaleb(-exponent):.{places}f}".partition(".")
+
+    def filled(side, digits):
+        unfilled = {"0": "0", "#": "", "?": " "}
+        return re.sub("[#0?]", lambda slot: digits.pop(0) if digits else unfilled[slot[0]], side)
+
+    backwards = whole.lstrip("0")[::-1]
+    from_right = [*backwards[: period - 1], *filter(None, [backwards[period - 1 :]])]
+    shown = filled(before[::-1], from_right)[::-1] + point + filled(after, list(fraction.rstrip("0")))
+    return "-" * (number < 0) + shown + (f"E{exponent:+d}" if marker else "")

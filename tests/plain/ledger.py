@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 from itertools import pairwise
 
-from tests.plain import grouped, read, text
+from tests.plain import display, grouped, read, text
 from tests.plain.table import Table
 
 TEXT_COLUMNS = "month_name region_name category revenue expenses units discount paid entry_date spare".split()
@@ -134,3 +134,12 @@ def analyze(data_dir):
     for pos, row in enumerate(rows[:10], 1):
         yield from (("preview", name, pos, row[name], None) for name in labels)
         yield from (("preview", name, pos, None, known(row[name])) for name in measures)
+
+
+def format_digit_masks(data_dir):
+    formats = [
+        ("row_id", "(000) 000-0000"), ("row_id", "00000-0000"), ("units", "0 000 000"), ("expenses", "# ##0.00"),
+        ("revenue", "##0.0E+0"), ("adjustment", "##0.0E+0"),
+    ]
+    for row in read(data_dir, "ledger"):
+        yield row["row_id"], *(display.in_digit_mask(row[name], code) for name, code in formats)
