@@ -6,7 +6,7 @@ Chart data is a long table of points: ``chart_pos``, ``kind`` and ``title`` name
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import pie_whole, share, totals_of, whole_of
 from tallyloom.functions.columns import as_doubles, column, constant, nan_to_null, numeric_columns, slots
-from tallyloom.operators.series import by_each_key, key_label
+from tallyloom.operators.series import by_each_key, slot_label, type_slots
 from tallyloom.operators.windows import group_min, group_sum, over_groups, position
 from tallyloom.specs import BAD_PIE, UNTITLED, ChartSpec
 from tallyloom.staging import stage
@@ -36,7 +36,9 @@ SPECS_PER_BAND = 2_000
 
 _CHART_FIELDS = "chart_pos int, kind string, title string"
 _OUTCOMES_TYPE = f"array<struct<{_CHART_FIELDS}, error string, pie_no int>>"
-_SERIES_TYPE = f"array<struct<{_CHART_FIELDS}, series_pos int, series string, key_no int, measure_no int, pie_no int>>"
+_SERIES_TYPE = f"""array<struct<
+    {_CHART_FIELDS}, series_pos int, series string, key_no int, measure_no int, sum_no int, pie_no int
+>>"""
 
 
 class Charts(NamedTuple):
@@ -66,7 +68,8 @@ class ChartList:
 
     The table is reduced to the distinct key and measure columns that the specs use. Only at the
     end is each row spread into one point per series, by a literal list that says which key,
-    measure and pie each series is made of.
+    measure and pie each series is made of. Grouped, each key sums only the measures that are
+    charted by it, and ``sum_no`` is a measure's place among those.
     """
 
     def __init__(self, frame: DataFrame, specs: Sequence[ChartSpec], untitled: str = UNTITLED + " {}", start: int = 1):
@@ -80,6 +83,7 @@ class ChartList:
         self._keys, self._measures = list(key_slots), list(measure_slots)
         self._outcomes: list[dict] = []
         self._series: list[dict] = []
+        self._summed: list[list[str]] = [[] for _ in keys]
         self._pies: dict[tuple[int, str], int] = {}
         for chart_pos, (spec, error) in enumerate(zip(specs, errors), start):
             title = untitled.format(chart_pos) if spec.title is None else spec.title
@@ -89,21 +93,28 @@ class ChartList:
                 self._add_series(chart, keys.index(spec.key), spec.measures, measures)
 
     def sums(self, within: Sequence[str] = ()) -> DataFrame:
-        """Every measure summed by every key, in one aggregate. Also runs on a stream."""
+        """Each key's measures summed by it, in one aggregate. Also runs on a stream."""
         if not self._series:
             raise ValueError("None of the chart specs fits the table.")
-        return by_each_key(self._rows, within, self._keys, *totals_of(*self._measures))
+        terms = dict(zip(self._sum_names(), zip_longest(*self._summed, fillvalue="NULL")))
+        return by_each_key(self._rows, within, self._keys, *totals_of(*terms), **terms)
 
     def points(self, sums: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """`sums` as points ranked in their key's own type. A pie that cannot be drawn has no ``pct``."""
+        slot_names, sliced = list(type_slots(self._rows, self._keys).values()), self._sliced_sums()
         folds = {"pos": position()}
-        for _, measure in self._pies:
-            folds |= {f"sum{measure}": group_sum(measure), f"min{measure}": group_min(measure)}
-        ranked = over_groups(stage(sums), [*within, "key_no"], self._keys, **folds)
-        wholes = _doubles([pie_whole(F.col(f"sum{measure}"), F.col(f"min{measure}")) for _, measure in self._pies])
+        for name in sliced.values():
+            folds |= {f"sum{name}": group_sum(name), f"min{name}": group_min(name)}
+        ranked = over_groups(stage(sums), [*within, "key_no"], slot_names, **folds)
+        wholes = _at_places({no: pie_whole(F.col(f"sum{name}"), F.col(f"min{name}")) for no, name in sliced.items()})
         by_key = [[series for series in self._series if series["key_no"] == no] for no in range(len(self._keys))]
-        own_series = F.get(constant(by_key, f"array<{_SERIES_TYPE}>"), "own_key_no")
-        points = self._spread(ranked.withColumnRenamed("key_no", "own_key_no"), own_series, wholes)
+        points = _spread(
+            ranked.withColumnRenamed("key_no", "own_key_no"),
+            series=F.get(constant(by_key, f"array<{_SERIES_TYPE}>"), "own_key_no"),
+            label=slot_label(slot_names),
+            value=F.get(as_doubles(self._sum_names()), "sum_no"),
+            whole=F.when(F.col("kind") == "pie", F.get(wholes, "sum_no")),
+        )
         return points.select(*within, *POINT_COLUMNS)
 
     def grouped(self) -> Charts:
@@ -111,9 +122,12 @@ class ChartList:
         if not self._series:
             return self._only_failures()
         sums = stage(self.sums())
-        slices = [F.when(F.col("key_no") == key_no, F.col(measure)) for key_no, measure in self._pies]
-        wholes = sums.agg(_doubles([whole_of(value) for value in slices]).alias("wholes"))
-        return Charts(self._outcomes_given(wholes), self.points(sums).where("kind != 'pie' OR pct IS NOT NULL"))
+        own_wholes = _at_places({no: whole_of(name) for no, name in self._sliced_sums().items()})
+        by_key = sums.groupBy("key_no").agg(own_wholes.alias("own"))
+        listed = by_key.selectExpr("map_from_entries(collect_list(struct(key_no, own))) AS by_key")
+        pies = [F.expr(f"by_key[{key_no}][{self._summed[key_no].index(measure)}]") for key_no, measure in self._pies]
+        outcomes = self._outcomes_given(listed.select(_doubles(pies).alias("wholes")))
+        return Charts(outcomes, self.points(sums).where("kind != 'pie' OR pct IS NOT NULL"))
 
     def ungrouped(self, order: str) -> Charts:
         """One point per measure and row, in source order. Repeated and null labels stay separate points."""
@@ -121,27 +135,36 @@ class ChartList:
             return self._only_failures()
         rows = self._rows.select(column(order).alias("_order"), *self._keys, *self._measures)
         wholes = stage(rows.agg(_doubles([whole_of(measure) for _, measure in self._pies]).alias("wholes")))
-        ranked = over_groups(rows, [], ["_order"], pos=position())
-        points = self._spread(ranked, constant(self._series, _SERIES_TYPE), wholes.scalar())
+        labels = ", ".join(f"string({key})" for key in self._keys)
+        points = _spread(
+            over_groups(rows, [], ["_order"], pos=position()),
+            series=constant(self._series, _SERIES_TYPE),
+            label=F.expr(f"elt(key_no + 1, {labels})"),
+            value=F.get(as_doubles(self._measures), "measure_no"),
+            whole=F.get(wholes.scalar(), "pie_no"),
+        )
         drawn = points.where("kind != 'pie' OR whole IS NOT NULL")
         return Charts(self._outcomes_given(wholes), drawn.select(*POINT_COLUMNS))
 
     def _add_series(self, chart: dict, key_no: int, names: Sequence[str], all_measures: Sequence[str]) -> None:
+        summed = self._summed[key_no]
         for series_pos, name in enumerate(names, 1):
             measure_no = all_measures.index(name)
+            measure = self._measures[measure_no]
+            if measure not in summed:
+                summed.append(measure)
             if chart["kind"] == "pie":
-                chart["pie_no"] = self._pies.setdefault((key_no, self._measures[measure_no]), len(self._pies))
-            series = {"series_pos": series_pos, "series": name, "key_no": key_no, "measure_no": measure_no}
-            self._series.append(chart | series)
-
-    def _spread(self, ranked: DataFrame, series: Column, wholes: Column) -> DataFrame:
-        """Turn each ranked row into one point for every entry of ``series``. ``wholes`` has one entry per pie."""
-        points = ranked.select("*", F.inline(series)).withColumns({
-            "label": key_label(self._keys),
-            "value": F.get(as_doubles(self._measures), "measure_no"),
-            "whole": F.get(wholes, "pie_no"),
-        })
-        return points.withColumn("pct", share(F.col("value"), F.col("whole")))
+                chart["pie_no"] = self._pies.setdefault((key_no, measure), len(self._pies))
+            numbers = {"key_no": key_no, "measure_no": measure_no, "sum_no": summed.index(measure)}
+            self._series.append(chart | numbers | {"series_pos": series_pos, "series": name})
+
+    def _sum_names(self) -> list[str]:
+        return [f"_sum_{no}" for no in range(max(map(len, self._summed)))]
+
+    def _sliced_sums(self) -> dict[int, str]:
+        """The sums that some pie is drawn from, by their number."""
+        names = self._sum_names()
+        return {series["sum_no"]: names[series["sum_no"]] for series in self._series if series["kind"] == "pie"}
 
     def _outcomes_given(self, wholes: DataFrame) -> DataFrame:
         """The outcomes, given one row that holds the ``wholes`` of the pies."""
@@ -155,6 +178,16 @@ class ChartList:
         return Charts(self._outcomes_given(no_wholes), _no_rows(one_row, POINT_COLUMNS))
 
 
+def _spread(ranked: DataFrame, series: Column, **point: Column) -> DataFrame:
+    """Make each ranked row a point for every entry of ``series``, given its ``label``, ``value`` and ``whole``."""
+    points = ranked.select("*", F.inline(series)).withColumns(point)
+    return points.withColumn("pct", share(F.col("value"), F.col("whole")))
+
+
+def _at_places(values: Mapping[int, Column]) -> Column:
+    return _doubles([values.get(no, F.lit(None)) for no in range(max(values, default=-1) + 1)])
+
+
 def _doubles(values: list[Column]) -> Column:
     return F.array(*values).cast("array<double>")
 

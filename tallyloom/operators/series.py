@@ -1,6 +1,6 @@
 """Single series of chart points, and the steps that lists of charts share with them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +14,35 @@ from tallyloom.staging import stage
 REST_LABEL = "(other)"
 
 
-def by_each_key(rows: DataFrame, within: Sequence[str], keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def type_slots(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """The name of a slot for each type that the key columns have, by that type."""
+    types = dict.fromkeys(rows.schema[key].dataType.simpleString() for key in keys)
+    return {kind: f"_slot_{no}" for no, kind in enumerate(types)}
+
+
+def by_each_key(
+    rows: DataFrame, within: Sequence[str], keys: Sequence[str], *aggregates: Column, **own_values: Sequence[str]
+) -> DataFrame:
     """Aggregate by each key column in turn, in one pass.
 
-    ``key_no`` says which key a result row belongs to, and the other key columns are null. Rows
-    without a value for a key are left out of that key's groups.
+    Each row becomes one narrow row per key: its ``key_no``, its value in that one of the `type_slots`
+    which has its type, and for each of ``own_values`` the expression listed for that key. So the work
+    grows in line with the keys. Rows without a value for a key are left out of that key's groups.
     """
-    spread = rows.withColumn("key_no", F.expr(f"explode(sequence(0, {len(keys) - 1}))"))
-    alone = spread.withColumns({key: F.expr(f"if(key_no = {no}, {key}, NULL)") for no, key in enumerate(keys)})
-    keyed = alone.where(" OR ".join(f"{key} IS NOT NULL" for key in keys))
-    return keyed.groupBy(*within, *keys, "key_no").agg(*aggregates)
+    slot_names = type_slots(rows, keys)
+    cells = []
+    for key_no, key in enumerate(keys):
+        own_type = rows.schema[key].dataType.simpleString()
+        cells += [str(key_no), *(key if kind == own_type else "NULL" for kind in slot_names)]
+        cells += [listed[key_no] for listed in own_values.values()]
+    narrow = F.expr(f"stack({len(keys)}, {', '.join(cells)})").alias("key_no", *slot_names.values(), *own_values)
+    keyed = rows.drop("key_no").select("*", narrow).dropna(how="all", subset=list(slot_names.values()))
+    return keyed.groupBy(*within, *slot_names.values(), "key_no").agg(*aggregates)
 
 
-def key_label(keys: Sequence[str]) -> Column:
-    """The text of the key column that ``key_no`` points to."""
-    texts = ", ".join(f"string({key})" for key in keys)
-    return F.expr(f"elt(key_no + 1, {texts})")
+def slot_label(slot_names: Iterable[str]) -> Column:
+    """The text of the one slot that a row of `by_each_key` fills."""
+    return F.coalesce(*(F.col(name).cast("string") for name in slot_names))
 
 
 def with_shares(slices: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,10 +58,11 @@ def axis_positions(frame: DataFrame, order: str, keys: Sequence[str]) -> DataFra
     key_slots = slots("key", keys)
     rows = nan_to_null(frame.withColumns(key_slots))
     groups = stage(by_each_key(rows, [], list(key_slots), row_count(), F.min(column(order)).alias("first_row")))
-    by_key = over_groups(groups, ["key_no"], list(key_slots), sorted_pos=position())
+    slot_names = list(type_slots(rows, list(key_slots)).values())
+    by_key = over_groups(groups, ["key_no"], slot_names, sorted_pos=position())
     return over_groups(by_key, ["key_no"], ["first_row"], first_seen_pos=position()).select(
         F.get(F.lit(list(keys)), "key_no").alias("key_column"),
-        key_label(list(key_slots)).alias("label"),
+        slot_label(slot_names).alias("label"),
         "n_rows",
         "sorted_pos",
         "first_seen_pos",
