@@ -65,14 +65,14 @@ def stacked_statistics(stats: DataFrame, *keep: str, names: Mapping[str, str] =
     return stacked.selectExpr(*keep, "section", "column_name AS name", "1L AS pos", "string(NULL) AS label", "value")
 
 
-def distinct_counts(frame: DataFrame) -> DataFrame:
+def distinct_counts(frame: DataFrame, **whole_table: Column) -> DataFrame:
     """One row per text or time column with ``n_unique``, its exact number of distinct non-null values.
 
     Values are deduplicated before the shuffle and shuffled by value, so a dominant one is harmless.
     """
     summable = _summable_columns(frame)
     names = [name for name in columns_of_type(frame, AtomicType) if name not in summable]
-    return _per_column(frame, names, lambda name: f"count(DISTINCT {name}) AS n_unique")
+    return _per_column(frame, names, lambda name: f"count(DISTINCT {name}) AS n_unique", **whole_table)
 
 
 def column_contents(frame: DataFrame) -> DataFrame:
@@ -88,11 +88,13 @@ def column_contents(frame: DataFrame) -> DataFrame:
     return _per_column(frame, frame.columns, contents)
 
 
-def column_summary(frame: DataFrame) -> DataFrame:
+def column_summary(frame: DataFrame, with_size: bool = False) -> DataFrame:
     """A report's Summary sheet: figures for measured columns, ``n_unique`` for the rest, and a ``summary`` line.
 
     A boolean column is measured as ones and zeros only if it has no null. Nested columns are left out.
+    ``with_size`` adds the table's ``n_rows``, from the same pass.
     """
+    size = {"n_rows": row_count()} if with_size else {}
     kind = (
         F.when(~F.col("column_name").isin(columns_of_type(frame, BooleanType)), "numeric")
         .when(F.col("n_values") == F.col("n_rows"), "boolean")
@@ -104,8 +106,9 @@ def column_summary(frame: DataFrame) -> DataFrame:
         "kind",
         *(f"if(kind = 'other', NULL, {name}) AS {name}" for name in MATRIX_ROWS.values()),
         "if(kind = 'other', coalesce(bigint(maximum - minimum) + 1, 0), NULL) AS n_unique",
+        *size,
     )
-    counted = distinct_counts(frame).withColumn("kind", F.lit("other"))
+    counted = distinct_counts(frame, **size).withColumn("kind", F.lit("other"))
     return with_summary_line(measured.unionByName(counted, allowMissingColumns=True))
 
 

@@ -2,16 +2,32 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.session import task_slots
+from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
 from tallyloom.sources.extracts import accepted, rejected, scan_extracts
 from tallyloom.staging import stage, staging_scope
 
 
 @staging_scope()
-def ingest_extracts(spark: SparkSession, source: str, schema: Mapping[str, str], folder: str) -> Store:
-    """Publish the ``records`` that fit ``schema``, and a ``quarantine`` of the rest with file and reason."""
-    records = stage(scan_extracts(spark, source, schema))
+def ingest_extracts(
+    spark: SparkSession, source: str, schema: Mapping[str, str], folder: str, max_record_bytes: int | None = None
+) -> Store:
+    """Publish the ``records`` that fit ``schema``, and a ``quarantine`` of the rest with file, reason and text."""
+    records = stage(scan_extracts(spark, source, schema, max_record_bytes))
     datasets = {"records": accepted(records), "quarantine": rejected(records, ["file_name"])}
     return Store(spark, folder).write(datasets).commit()
+
+
+def restore_fragments(quarantine: DataFrame, folder: str) -> None:
+    """Write each record that a quarantine holds in fragments as the file ``<file_name>.<record_no>``, for repair.
+
+    The fragments are streamed into their file, so a record of any size fits.
+    """
+    name = F.concat_ws(".", "file_name", "record_no").alias("file_name")
+    fragments = quarantine.where("fragment_no > 0").select(name, "fragment_no", F.col("text").alias("content"))
+    by_record = fragments.repartition(task_slots(quarantine.sparkSession), "file_name")
+    write_files(by_record.sortWithinPartitions("file_name", "fragment_no"), folder)

@@ -22,16 +22,18 @@ from tallyloom.staging import stage, staging_scope
 
 
 @staging_scope()
-def run_report(spark: SparkSession, spec: ReportSpec, run_time: datetime, output: str) -> Store:
+def run_report(
+    spark: SparkSession, spec: ReportSpec, run_time: datetime, output: str, max_record_bytes: int | None = None
+) -> Store:
     """Load a report's source and `publish_report` with ungrouped charts.
 
     Without a declared schema, the source is whatever `load_table` reads. With one, files and
-    records that do not fit go to the bundle's ``Quarantine`` with a reason. A source that does not
-    exist raises `FileNotFoundError`.
+    records that do not fit go to the bundle's ``Quarantine`` with a reason and their whole text, as in
+    `scan_extracts`. A source that does not exist raises `FileNotFoundError`.
     """
     if spec.schema is None:
         return publish_report(load_table(spark, spec.source), SOURCE_ROW, spec.name, spec.charts, run_time, output)
-    records = stage(scan_extracts(spark, spec.source, spec.schema))
+    records = stage(scan_extracts(spark, spec.source, spec.schema, max_record_bytes))
     table = accepted(records).select(F.struct("file_name", "record_no").alias(SOURCE_ROW), *map(column, spec.schema))
     quarantine = rejected(records, ["file_name"])
     return publish_report(table, SOURCE_ROW, spec.name, spec.charts, run_time, output, Quarantine=quarantine)
@@ -64,9 +66,13 @@ def publish_report(
         store.write({"ChartLog": outcomes, "Charts": points})
         return store.read("ChartLog").where("error IS NULL").count()
 
-    summary, n_rows, charts_ok, _ = in_parallel(spark, [
-        lambda: stage(column_summary(data)),
-        table.count,
+    def summarise() -> tuple[DataFrame, int]:
+        summary = stage(column_summary(data, with_size=True))
+        counted = summary.select("n_rows").first()
+        return summary.drop("n_rows"), counted.n_rows if counted else table.count()
+
+    (summary, n_rows), charts_ok, _ = in_parallel(spark, [
+        summarise,
         write_charts,
         lambda: store.write({"Data": table.orderBy(column(order)), **attachments}),
     ])

@@ -24,26 +24,29 @@ from tallyloom.staging import stage
 
 BLOCK_BYTES = 4 << 20
 
-# A record is one value in one row, so it has to fit a task. Only a quote left open makes one this long.
-MAX_RECORD_BYTES = 256 << 20
+# A row holds under 2 GiB, and a record stands in its row three times: as text, as cells and as values.
+MAX_RECORD_BYTES = 680 << 20
 
 _BLOCK, _RECORD = ["file_name", "place"], ["file_name", "row_no"]
 _REST_OF_LINE = re.compile(rb"[^\r\n]*+[\r\n]?")
 
 
-def read_records(files: DataFrame, path: str, separator: str = ",") -> DataFrame:
-    """``file_name``, ``row_no`` from 0, ``record`` and ``is_utf8`` for some of the rows of `read_files` of ``path``.
+def read_records(files: DataFrame, path: str, separator: str = ",", max_record_bytes: int | None = None) -> DataFrame:
+    """``file_name``, ``row_no`` from 0, ``record``, ``is_utf8`` and ``fragment_no`` for some `read_files` of ``path``.
 
     Bytes that are not UTF-8 become replacement characters, and ``is_utf8`` is false for their block.
-    A record of more than `MAX_RECORD_BYTES` is not put together: it is null, for the caller to report.
+    A whole record is fragment 0. One of more than ``max_record_bytes``, by default all that a row can
+    hold, is not put together: it takes a row per fragment, with ascending numbers from 1.
     """
     places = files.selectExpr("file_name", f"explode(sequence(0L, greatest(length - 1, 0), {BLOCK_BYTES})) AS place")
     blocks = stage(_numbered(stage(_flags(_with_text(places, path), separator))))
     crossed = blocks.where("starts_inside OR ends_inside")
-    whole = _pieces(blocks, path, separator).where("NOT is_fragment").select(*_RECORD, "record", "is_utf8")
+    whole = _pieces(blocks, path, separator).where("NOT is_fragment")
+    whole = whole.selectExpr(*_RECORD, "record", "is_utf8", "0L AS fragment_no")
     if crossed.isEmpty():
         return whole
-    return whole.union(_joined(stage(_pieces(crossed, path, separator).where("is_fragment"))))
+    fragments = stage(_pieces(crossed, path, separator).where("is_fragment"))
+    return whole.union(_joined(fragments, max_record_bytes or MAX_RECORD_BYTES))
 
 
 def _flags(blocks: DataFrame, separator: str) -> DataFrame:
@@ -94,10 +97,14 @@ def _pieces(blocks: DataFrame, path: str, separator: str) -> DataFrame:
     )
 
 
-def _joined(fragments: DataFrame) -> DataFrame:
-    sizes = fragments.groupBy(*_RECORD).agg((F.sum(F.octet_length("record")) <= MAX_RECORD_BYTES).alias("fits"))
-    record = F.expr("listagg(if(fits, record, NULL)) WITHIN GROUP (ORDER BY place)")
-    return lookup_join(fragments, sizes, _RECORD, F.col("place")).groupBy(*_RECORD).agg(record, F.every("is_utf8"))
+def _joined(fragments: DataFrame, max_bytes: int) -> DataFrame:
+    fits = F.sum(F.octet_length("record")) <= max_bytes
+    sizes = fragments.groupBy(*_RECORD).agg(fits.alias("fits"), F.min("place").alias("first_place"))
+    sized = lookup_join(fragments, sizes, _RECORD, F.col("place"))
+    record = F.expr("listagg(record) WITHIN GROUP (ORDER BY place)")
+    joined = sized.where("fits").groupBy(*_RECORD).agg(record, F.every("is_utf8"), F.lit(0))
+    fragment_no = f"(place - first_place) div {BLOCK_BYTES} + 1"
+    return joined.union(sized.where("NOT fits").selectExpr(*_RECORD, "record", "is_utf8", fragment_no))
 
 
 def _with_text(blocks: DataFrame, path: str) -> DataFrame:

@@ -30,19 +30,27 @@ MAX_WHOLE_FILE_BYTES = 64 << 20
 # What a scan adds to each record. The underscore keeps them apart from the extract's own columns.
 STATUS = "_status"
 REJECTED_TEXT = "_rejected_text"
+FRAGMENT = "_fragment_no"
 
 _READERS = {"string": present, "double": decimal_value, "long": integer_value, "boolean": boolean_value}
 
 
-def scan_extracts(spark: SparkSession, folder: str, schema: Mapping[str, str]) -> DataFrame:
+def scan_extracts(
+    spark: SparkSession, folder: str, schema: Mapping[str, str], max_record_bytes: int | None = None
+) -> DataFrame:
     """`parse_extracts` of a folder's CSV files, keyed by ``file_name``. A large file is read by many tasks.
 
-    A record too large for any task, as after a quote left open in a huge file, is set aside as ``oversized``.
+    A record that no row can hold, as after a quote left open in a huge file, is ``oversized``. All of
+    its text is kept, in rows whose `FRAGMENT` ascends from 1; that column is 0 for any other record.
+    Putting a record together takes many times its size in memory, so give small executors a lower
+    ``max_record_bytes``.
     """
-    files, is_large = read_files(spark, folder, "csv"), F.col("length") > MAX_WHOLE_FILE_BYTES
+    files = read_files(spark, folder, "csv")
+    is_large = F.col("length") > min(MAX_WHOLE_FILE_BYTES, max_record_bytes or MAX_WHOLE_FILE_BYTES)
     texts = files.where(~is_large).selectExpr("file_name", "string(content) AS csv_text")
-    parsed, large = parse_extracts(texts, ["file_name"], schema), files.where(is_large).drop("content")
-    return parsed.union(_scan_in_splits(large, folder, schema)) if large.count() else parsed
+    parsed = parse_extracts(texts, ["file_name"], schema).withColumn(FRAGMENT, F.expr("0L"))
+    large = files.where(is_large).drop("content")
+    return parsed.unionByName(_scan_in_splits(large, folder, schema, max_record_bytes)) if large.count() else parsed
 
 
 def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -62,30 +70,32 @@ def parse_extracts(files: DataFrame, keys: Sequence[str], schema: Mapping[str, s
 
 
 def accepted(records: DataFrame) -> DataFrame:
-    return records.where(F.col(STATUS) == OK).drop(STATUS, REJECTED_TEXT)
+    return records.where(F.col(STATUS) == OK).drop(STATUS, REJECTED_TEXT, FRAGMENT)
 
 
 def rejected(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The quarantine: where each rejected file or record came from, the ``reason``, and its text."""
+    """The quarantine: where each rejected file or record came from, the ``reason``, its text and any `FRAGMENT`."""
     failed = records.where(F.col(STATUS) != OK)
-    return failed.selectExpr(*keys, "record_no", f"{STATUS} AS reason", f"{REJECTED_TEXT} AS text")
+    fragment_no = [f"{FRAGMENT} AS fragment_no"] if FRAGMENT in records.columns else []
+    return failed.selectExpr(*keys, "record_no", f"{STATUS} AS reason", f"{REJECTED_TEXT} AS text", *fragment_no)
 
 
-def _scan_in_splits(files: DataFrame, folder: str, schema: Mapping[str, str]) -> DataFrame:
-    records = stage(read_records(files, folder))
+def _scan_in_splits(files: DataFrame, folder: str, schema: Mapping[str, str], max_bytes: int | None) -> DataFrame:
+    records = stage(read_records(files, folder, max_record_bytes=max_bytes)).withColumnRenamed("fragment_no", FRAGMENT)
     listed = files.selectExpr("file_name", "0L AS row_no")
-    headers = listed.join(records.where("row_no = 0"), ["file_name", "row_no"], "left")
-    headers = stage(headers.withColumn("facts", _header_fault(F.col("record"), schema)))
+    headers = listed.join(records.where("row_no = 0"), ["file_name", "row_no"], "left").fillna(0, [FRAGMENT])
+    fault = F.when(F.col(FRAGMENT) > 0, "bad_header").otherwise(_header_fault(F.col("record"), schema))
+    headers = stage(headers.withColumn("facts", fault))
     sound_files = headers.where("facts IS NULL").select("file_name", "facts")
-    data = lookup_join(records.where("row_no > 0"), sound_files, ["file_name"], salt=block_of("row_no"))
-    return _typed_records(data.unionByName(headers.where("facts IS NOT NULL")), ["file_name"], schema)
+    data = lookup_join(records.where("row_no > 0"), sound_files, ["file_name"], F.struct(block_of("row_no"), FRAGMENT))
+    return _typed_records(data.unionByName(headers.where("facts IS NOT NULL")), ["file_name", FRAGMENT], schema)
 
 
 def _check_schema(schema: Mapping[str, str], keys: Sequence[str]) -> None:
     for name, kind in schema.items():
         if kind not in _READERS:
             raise ValueError(f"Expected the type of {name} to be one of {', '.join(_READERS)}, not {kind!r}.")
-        if name.lower() in (*keys, "record_no", STATUS, REJECTED_TEXT):
+        if name.lower() in (*keys, "record_no", STATUS, REJECTED_TEXT, FRAGMENT):
             raise ValueError(f"The column name {name} is needed to say where a record came from.")
 
 
@@ -99,7 +109,7 @@ def _typed_records(records: DataFrame, keys: Sequence[str], schema: Mapping[str,
     read = records.withColumn("cells", csv_text.fields(F.col("record"))).withColumn("values", values)
     status = (
         F.when(F.col("facts").isNotNull(), F.col("facts"))
-        .when(F.col("record").isNull(), "oversized")
+        .when(F.col(FRAGMENT) > 0 if FRAGMENT in keys else F.lit(False), "oversized")
         .when(F.size("cells") > len(schema), "too_long")
     )
     for name, kind in schema.items():

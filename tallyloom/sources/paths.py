@@ -84,7 +84,7 @@ def _csv_rows(spark: SparkSession, path: str, separator: str) -> DataFrame:
         "file_name",
         "row_no",
         csv_text.fields(record, separator).alias("cells"),
-        (F.col("is_utf8") & record.isNotNull() & ~csv_text.ends_in_quote(record, separator)).alias("is_sound"),
+        (F.expr("is_utf8 AND fragment_no = 0") & ~csv_text.ends_in_quote(record, separator)).alias("is_sound"),
     )
 
 

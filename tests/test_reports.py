@@ -86,7 +86,7 @@ def test_a_report_quarantines_bad_input_and_survives_a_bad_chart(spark, tmp_path
     (source / "c.csv").write_text("Other\n1")
     bundle = reports.run_report(spark, spec, RUN_TIME, tmp_path)
     assert_rows(bundle.read("Quarantine"), [
-        ("b.csv", 2, "bad_number", "Feb,South,Food,lots,1,1"), ("c.csv", 0, "bad_header", "Other")
+        ("b.csv", 2, "bad_number", "Feb,South,Food,lots,1,1", 0), ("c.csv", 0, "bad_header", "Other", 0)
     ])
     assert_rows(bundle.read("ChartLog").select("kind", "error"), [("bar", None), ("line", None), ("pie", "bad_pie")])
     bars = bundle.read("Charts").where("kind != 'line'").select("pos", "label", "value")
