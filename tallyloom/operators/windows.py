@@ -99,6 +99,18 @@ def first_rows(frame: DataFrame, within: Sequence[str], order: Sequence[Column |
     return frame.withColumn("pos", F.row_number().over(window)).where(F.col("pos") <= n)
 
 
+def with_range(frame: DataFrame, order: Column, n_ranges: int, n_rows: int, samples_per_range: int = 64) -> DataFrame:
+    """Add the row's ``_range``, from 0, among at most ``n_ranges`` of about equal size in ascending ``order``.
+
+    Unlike Spark's own range partitioning, this gives a row the same range in every job that reads the result.
+    """
+    key = F.struct(order.alias("order"))
+    sample = frame.select(key.alias("key")).sample(min(1.0, n_ranges * samples_per_range / max(n_rows, 1)), seed=0)
+    starts_range = f"bigint(i) * {n_ranges} div size(sample) > bigint(i - 1) * {n_ranges} div size(sample)"
+    searched = _searched(frame, key, *_chosen_cuts(sample, f"i > 0 AND {starts_range}"))
+    return searched.withColumn("_range", F.explode(F.array("_range"))).drop("_key")
+
+
 def _windowed(folds: dict[str, Fold], partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     window = Window.partitionBy(*partition).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -118,9 +130,13 @@ def _cut_points(keys: DataFrame, n_rows: int, is_one_group: bool) -> tuple[Colum
 
     sample = keys.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
     inside_large_group = "true" if is_one_group else f"key.group = get(sample, i - {SAMPLES_PER_RANGE // 2}).group"
-    chosen = sample.selectExpr("sort_array(collect_list(key)) AS sample").selectExpr(
-        f"filter(sample, (key, i) -> i % {SAMPLES_PER_RANGE} = 0 AND {inside_large_group}) AS cuts"
-    )
+    return _chosen_cuts(sample, f"i % {SAMPLES_PER_RANGE} = 0 AND {inside_large_group}")
+
+
+def _chosen_cuts(sample: DataFrame, is_cut: str) -> tuple[Column, int]:
+    """Each ``key`` whose place ``i`` in the sorted ``sample`` meets a condition, as one literal; and their number."""
+    listed = sample.selectExpr("sort_array(collect_list(key)) AS sample")
+    chosen = listed.selectExpr(f"filter(sample, (key, i) -> {is_cut}) AS cuts")
     text, n_cuts = chosen.select(F.to_json("cuts", PRECISE_TIMES), F.size("cuts")).first()
     return F.from_json(F.lit(text), chosen.schema["cuts"].dataType, PRECISE_TIMES), n_cuts
 
@@ -136,16 +152,22 @@ def _with_piece(frame: DataFrame, key: Column, cuts: Column, n_cuts: int) -> Dat
     comes out of a one-row generator, because the optimizer would otherwise trace joins and filters
     on it through all the steps and inline each into the next.
     """
+    found = F.col("_range")
+    below, above, group = F.get(cuts, found - 1)["group"], F.get(cuts, found)["group"], F.col("_key.group")
+    side = F.when(below == group, 0).when(above == group, 2).otherwise(1)
+    searched = _searched(frame, key, cuts, n_cuts)
+    return searched.withColumn("_piece", F.explode(F.array(found * 3 + side))).drop("_key", "_range")
+
+
+def _searched(frame: DataFrame, key: Column, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add the row's ``_key`` and, as ``_range``, the number of cuts at or below it."""
     key_type = frame.select(cuts[0]).schema[0].dataType
-    found, own_key = F.col("_range"), F.col("_key")
     searched = frame.withColumns({"_key": key.cast(key_type), "_range": F.lit(0)})
     for bit in reversed(range(n_cuts.bit_length())):
-        probe = found.bitwiseOR(1 << bit)
-        is_past_probe = F.try_element_at(cuts, probe) <= own_key
-        searched = searched.withColumn("_range", F.when(is_past_probe, probe).otherwise(found))
-    below, above, group = F.get(cuts, found - 1)["group"], F.get(cuts, found)["group"], own_key["group"]
-    side = F.when(below == group, 0).when(above == group, 2).otherwise(1)
-    return searched.withColumn("_piece", F.explode(F.array(found * 3 + side))).drop("_key", "_range")
+        probe = F.col("_range").bitwiseOR(1 << bit)
+        is_past_probe = F.try_element_at(cuts, probe) <= F.col("_key")
+        searched = searched.withColumn("_range", F.when(is_past_probe, probe).otherwise(F.col("_range")))
+    return searched
 
 
 def _carried(pieces: DataFrame, cuts: Column, folds: dict[str, Fold]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Exporting a table of any size as shards whose file names sort in row order, and reading them back.
 
-An export is published through a `Store`, so a reader sees the shards of exactly one run.
+An export is published through a `Store`, so a reader sees the shards of exactly one run. Those of
+earlier runs stay for readers who are still at them; `Store.superseded` lists their folders for expiry.
 """
 
 import math
@@ -19,8 +20,8 @@ from tallyloom.functions.cells import filled
 from tallyloom.functions.columns import column, columns_of_type, nan_to_null
 from tallyloom.functions.labels import PRECISE_TIMES, preview_text
 from tallyloom.operators.joins import lookup_join
-from tallyloom.operators.windows import over_result, position, running_sum
-from tallyloom.session import ship_package, task_slots
+from tallyloom.operators.windows import over_result, position, running_sum, with_range
+from tallyloom.session import in_parallel, ship_package, task_slots
 from tallyloom.sinks import xlsx
 from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
@@ -68,17 +69,18 @@ def export_table(
     writers = {"csv": _write_csv, "parquet": _write_parquet, "xlsx": _write_workbook_shards}
     if file_format not in writers:
         raise ValueError(f"Expected one of {', '.join(FORMATS)}, not {file_format!r}.")
-    spark = frame.sparkSession
-    n_ranges = max(n_shards or task_slots(spark), math.ceil(frame.count() / (FULL_SHARDS_PER_TASK * max_rows)))
+    spark, n_rows = frame.sparkSession, frame.count()
+    n_ranges = max(n_shards or task_slots(spark), math.ceil(n_rows / (FULL_SHARDS_PER_TASK * max_rows)))
     if n_ranges > MAX_SHARDS:
         raise ValueError(f"More than {MAX_SHARDS} ranges would not sort by name; ask for fewer or larger shards.")
-    ranged = nan_to_null(frame).repartitionByRange(n_ranges, column(order)).sortWithinPartitions(column(order))
-    rows = ranged if keep_order else ranged.drop(order)
-    store = Store(spark, folder).cleared().write_files("shards", partial(writers[file_format], rows, max_rows))
-    if file_format != "xlsx":
-        sizes = _scan(spark, store.paths("shards")[0], rows.schema, file_format).groupBy("_shard").agg(row_count())
-        placed = over_result(sizes, ["_shard"], so_far=running_sum("n_rows"))
-        store.write({"offsets": placed.selectExpr("_shard AS file_name", "so_far - n_rows AS offset")})
+    ranged = with_range(nan_to_null(frame), column(order), n_ranges, n_rows)
+    rows = ranged.repartitionById(n_ranges, "_range").sortWithinPartitions(column(order)).drop("_range")
+    rows = rows if keep_order else rows.drop(order)
+    store, offsets = Store(spark, folder).cleared(), partial(_offsets, ranged, max_rows)
+    in_parallel(spark, [
+        lambda: store.write_files("shards", partial(writers[file_format], rows, max_rows)),
+        lambda: store.write({} if file_format == "xlsx" else {"offsets": offsets}),
+    ])
     return store.commit(format=file_format, schema=rows.schema.jsonValue())
 
 
@@ -93,10 +95,18 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     if store.facts["format"] == "xlsx":
         return _read_workbook_shards(spark, shards, schema)
     rows = _scan(spark, shards, schema, store.facts["format"])
-    placed = lookup_join(rows, store.read("offsets").toDF("_shard", "_offset"), ["_shard"], F.col("_index"))
+    offsets = store.read("offsets").selectExpr("struct(task_no, file_no) AS _shard", "offset AS _offset")
+    placed = lookup_join(rows, offsets, ["_shard"], F.col("_index"))
     return placed.selectExpr("* EXCEPT (_shard, _offset, _index)", "_offset + _index + 1 AS pos")
 
 
+def _offsets(ranged: DataFrame, max_rows: int) -> DataFrame:
+    """How many rows precede each shard, by the two numbers in its name. Only the order column is read for this."""
+    placed = over_result(ranged.groupBy("_range").agg(row_count()), ["_range"], so_far=running_sum("n_rows"))
+    files = placed.selectExpr("*", f"explode(sequence(0, int((n_rows - 1) div {max_rows}))) AS file_no")
+    return files.selectExpr("_range AS task_no", "file_no", f"so_far - n_rows + file_no * {max_rows}L AS offset")
+
+
 def _write_csv(rows: DataFrame, max_rows: int, folder: str) -> None:
     texts = {name: filled(column(name)) for name in columns_of_type(rows, StringType)}
     if len(rows.columns) == 1:
@@ -122,7 +132,9 @@ def _scan(spark: SparkSession, folder: str, schema: StructType, file_format: str
     shard = F.col("_metadata.file_name")
     counted = F.arrow_udf(_index_in_run, "long").asNondeterministic()(F.xxhash64(shard))
     index = counted if file_format == "csv" else F.col("_metadata.row_index")
-    return scan.withColumns({"_shard": shard, "_index": index})
+    task_no, file_no = F.substring(shard, len("part-") + 1, 5), F.substring(F.substring_index(shard, "-c", -1), 1, 3)
+    numbers = F.struct(task_no.cast("int").alias("task_no"), file_no.cast("int").alias("file_no"))
+    return scan.withColumns({"_shard": numbers, "_index": index})
 
 
 def _index_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

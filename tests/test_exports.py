@@ -81,7 +81,9 @@ def test_csv_shards_are_standard_csv_in_name_order(spark, tmp_path):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_a_rerun_publishes_only_its_own_shards_and_removes_none(spark, tmp_path, file_format):
     earlier = files_of(export_table(spark.range(100), "id", tmp_path, file_format, n_shards=4), "shards")
-    (latest,) = files_of(export_table(spark.range(3), "id", tmp_path, file_format, n_shards=1), "shards")
+    store = export_table(spark.range(3), "id", tmp_path, file_format, n_shards=1)
+    (latest,) = files_of(store, "shards")
+    assert len(earlier) == 4 and store.superseded("shards") == [str(earlier[0].parent)]
     assert set(tmp_path.glob("shards/*/part-*")) == {*earlier, latest}
     assert_rows(read_export(spark, tmp_path).select("id"), zip(range(3)))
 
