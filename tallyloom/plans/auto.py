@@ -11,6 +11,7 @@ from tallyloom.operators.picks import NO_TIME_COLUMN, SELECTORS, latest_picks, w
 from tallyloom.operators.rows import AUTO_PREVIEW_ROWS, data_columns, drop_blank_rows, preview
 from tallyloom.operators.table_sets import NO_DATA, OK, TableSet, fitted_cells, keyed_as
 from tallyloom.operators.windows import first_rows
+from tallyloom.session import in_parallel
 from tallyloom.sinks.store import Store
 from tallyloom.sources.uploads import load_displayed, load_files
 from tallyloom.staging import stage, staging_scope
@@ -46,14 +47,21 @@ def report_table(
     roles = {role: name_at.get(guessed[f"{role}_pos"]) if pick is None else pick for role, pick in picks.items()}
     if time == NO_TIME_COLUMN:
         roles["time"] = None
-    kept, readings = drop_blank_rows(frame, order), lenient.table_readings(frame, order, **roles)
-    store.write({
+
+    def write_charts() -> None:
+        readings, point = stage(lenient.table_readings(frame, order, **roles)), ["pos", "label", "value"]
+        store.write({
+            CHART_DATA: lambda: lenient.totals(readings).select(point),
+            "Trend": lambda: lenient.trend(readings, within=[], n_rows=guessed.n_rows).select(point),
+        })
+
+    kept = drop_blank_rows(frame, order)
+    tables = {
         SUMMARY: lenient.statistics(columns).drop("table_id"),
-        CHART_DATA: lambda: lenient.totals(readings).select("pos", "label", "value"),
         RAW_DATA: kept.orderBy(order),
-        "Trend": lambda: lenient.trend(readings, within=[], n_rows=guessed.n_rows).select("pos", "label", "value"),
         "Preview": preview(kept, order, AUTO_PREVIEW_ROWS, pos="preview_row"),
-    })
+    }
+    in_parallel(store.spark, [write_charts, lambda: store.write(tables)])
     return store.commit(status=OK, n_rows=guessed.n_rows, **roles)
 
 
