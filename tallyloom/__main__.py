@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +14,7 @@ from tallyloom.plans import scheduled
 from tallyloom.plans.analysis import analyze_table
 from tallyloom.plans.auto import report_table
 from tallyloom.plans.downloads import bundle_workbook, report_workbooks
-from tallyloom.plans.outbox import dispatch
+from tallyloom.plans.outbox import dispatch, dispatch_due
 from tallyloom.plans.reports import run_report
 from tallyloom.queries import ready_made
 from tallyloom.session import build_session
@@ -55,7 +56,10 @@ def auto(spark: SparkSession, args: argparse.Namespace) -> Store:
 def export(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Convert a table to ordered, typed shards."""
     table = load_table(spark, args.source, SEPARATORS[args.separator])
-    return export_table(table, SOURCE_ROW, args.output, args.format, keep_order=False)
+    store = export_table(table, SOURCE_ROW, args.output, args.format, keep_order=False)
+    for folder in store.superseded("shards"):
+        print(f"Superseded, and safe to expire: {folder}", file=sys.stderr)
+    return store
 
 
 def run_all(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -68,7 +72,7 @@ def run_all(spark: SparkSession, args: argparse.Namespace) -> Store:
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Deliver the reports that the stored definitions' schedules have made due since the last call."""
     inputs = [read_table(spark, args.data_dir, name) for name in ("report_configs", "source_files")]
-    return scheduled.deliver(*inputs, args.run_time, args.output)
+    return (dispatch_due if args.mail else scheduled.deliver)(*inputs, args.run_time, args.output)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -90,6 +94,7 @@ def parser() -> argparse.ArgumentParser:
     options[query].add_argument("name", choices=sorted(ready_made()), metavar="name", help="one of: %(choices)s")
     options[analyze].add_argument("--charts", type=json.loads, default=[], help="a JSON list of chart specs")
     options[export].add_argument("--format", choices=FORMATS, default="xlsx")
+    options[catch_up].add_argument("--mail", action="store_true", help="queue each firing's workbook and message")
     for role in SELECTORS:
         options[auto].add_argument(f"--{role}", help=f"the {role} column, instead of the guessed one")
     for command in (analyze, auto, export):

@@ -57,8 +57,8 @@ def rows_near(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], n_bytes
     n_worthwhile = MAX_KEYS if n_bytes is None else min(n_bytes // PAGE_BYTES, MAX_KEYS)
     values = wanted.select(*(column(key).try_cast(kind).alias(key) for key, kind in types.items()))
     points = values.toDF(*(f"key{no}" for no in range(len(types)))).dropna().distinct()
-    spelt = points.orderBy(*points.columns).limit(n_worthwhile + 1).select(*map(_literal, points.columns, types.values()))
-    literals = spelt.collect()
+    first_points = points.orderBy(*points.columns).limit(n_worthwhile + 1)
+    literals = first_points.select(*map(_literal, points.columns, types.values())).collect()
     if len(literals) > n_worthwhile:
         is_small = n_bytes is not None and n_bytes <= SMALL_TABLE_BYTES
         return stored if is_small else stored.where(covering_ranges(values, next(iter(types))))
@@ -88,7 +88,7 @@ def _literal(name: str, kind: DataType) -> Column:
     if isinstance(kind, IntegralType):
         return F.col(name).cast("string")
     text = F.concat(F.lit("string(X'"), F.hex(F.col(name).cast("string")), F.lit("')"))
-    return text if isinstance(kind, StringType) else F.concat(F.lit("CAST("), text, F.lit(f" AS {kind.simpleString()})"))
+    return text if isinstance(kind, StringType) else F.format_string(f"CAST(%s AS {kind.simpleString()})", text)
 
 
 def _is_any(keys: Sequence[str], points: Sequence[Sequence[str]], list_size: int) -> str:

@@ -107,7 +107,15 @@ def scheduled_report_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every report through to a queued message, and return what each one sends or why it sends nothing."""
     stores = outbox.dispatch(*_definitions_and_files(spark, data_dir), RUN_TIME, fresh_folder(spark, "dispatch"))
-    return outbox.audit(*stores, RUN_TIME)
+    found = "title", "n_rows", "n_columns", "number_total"
+    return outbox.audit(*stores, RUN_TIME).select("report_id", "status", "to_line", "attachment_name", *found)
+
+
+def dispatch_scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every scheduled firing its own workbook and message, and return what it sends or why it sends nothing."""
+    store = outbox.dispatch_due(*_definitions_and_files(spark, data_dir), CAUGHT_UP_TO, fresh_folder(spark, "mailings"))
+    sent = "file_id", "subject", "attachment_name", "generated", "n_rows", "number_total"
+    return outbox.audit_firings(store).select("report_id", "fired_at", "status", *sent)
 
 
 def report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,6 +229,31 @@ def dispatch_reports(data_dir):
         yield report["report_id"], "queued", message[3], message[6], title, *size(table), total
 
 
+def dispatch_scheduled_reports(data_dir):
+    for report in read(data_dir, "report_configs"):
+        email = {name: value for name, value in (report["email"] or {}).items() if value is not None}
+        is_complete = "sender" in email and any(address is not None for address in email.get("recipients", []))
+        name = ("Automated Report" if report["report_name"] is None else report["report_name"]).replace(" ", "_")
+        for moment in firing_times(report):
+            version = version_at(data_dir, report["data_source"], moment)
+            table = version["table"]
+            if not (table and email.get("enabled") and is_complete):
+                status = "no_report" if not table else "incomplete" if email.get("enabled") else "disabled"
+                yield report["report_id"], moment, status, *[None] * 6
+                continue
+            yield (
+                report["report_id"],
+                moment,
+                "queued",
+                version["file_id"],
+                email.get("subject", f"Automated Report — {moment:%Y-%m-%d}"),
+                f"{name}_{moment:%Y%m%d_%H%M%S}.xlsx",
+                f"Generated: {moment:%Y-%m-%d %H:%M}",
+                len(table.rows),
+                float(sum(value for no in table.numeric for value in text.numbers(table.columns[no]))),
+            )
+
+
 def scheduled_report_contents(data_dir):
     def measured(table, no):
         values = text.numbers(table.columns[no])

@@ -40,7 +40,8 @@ def test_lookups_are_exact_under_every_plan(spark, tmp_path, monkeypatch, keys,
 
 def test_withdrawn_terms_leave_no_trace(spark):
     staying = [("a", 2**62, 0.1), ("a", 1, 0.25), ("b", None, 5e-324), ("c", 0, math.inf), ("d", 1, None)]
-    leaving = [("a", -9, 1.7e308), ("a", 2**62, math.inf), ("a", 0, math.nan), ("b", 1, -1e17), ("e", 1, 0.3), ("e", 0, 0.0)]
+    leaving = [("a", -9, 1.7e308), ("a", 2**62, math.inf), ("a", 0, math.nan), ("b", 1, -1e17)]
+    leaving += [("e", 1, 0.3), ("e", 0, 0.0)]
     schema, figures = "label string, n bigint, amount double", ["n", "amount"]
     booked = balances.bookings(table(spark, schema, staying + leaving), "label", figures, F.lit(1))
     withdrawn = table(spark, schema, leaving)

@@ -18,7 +18,7 @@ from tallyloom.sources.tables import SCHEMAS, read_sheets, read_table
 from tests.compare import assert_rows, rows_of, table
 from tests.plain import deliveries as plain_deliveries
 from tests.plain import files as plain_files
-from tests.plain import read, sheets
+from tests.plain import read, sheets, workbook
 
 
 @pytest.fixture
@@ -60,7 +60,8 @@ def test_a_dispatch_attaches_every_volume_and_survives_a_rerun(definitions, file
     for share in (definitions.where("report_id < 100"), definitions):
         reports, mail = outbox.dispatch(share, files, RUN_TIME, tmp_path, max_rows=2)
     expected = list(plain_files.dispatch_reports(odd_dir))
-    assert_rows(outbox.audit(reports, mail, RUN_TIME), expected)
+    found = "to_line", "attachment_name", "title", "n_rows", "n_columns", "number_total"
+    assert_rows(outbox.audit(reports, mail, RUN_TIME).select("report_id", "status", *found), expected)
     attachments = rows_of(mail.read("outbox").select("report_id", "attachments"))
     assert len(attachments) == sum(row[1] == "queued" for row in expected)
     assert max(len(paths) for _, paths in attachments) > 1
@@ -69,6 +70,30 @@ def test_a_dispatch_attaches_every_volume_and_survives_a_rerun(definitions, file
         assert all(book.is_file() and book.name.startswith(f"{report_id}-") for book in books)
 
 
+def test_each_firing_is_mailed_once_whatever_ran_before(definitions, files, odd_dir, tmp_path, monkeypatch):
+    def stop(store, **facts):
+        raise InterruptedError
+
+    scheduled.deliver(definitions, files, datetime(2024, 3, 10), tmp_path)
+    outbox.dispatch_due(definitions, files, datetime(2024, 3, 11, 8), tmp_path, max_rows=2)
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(Store, "commit", stop)
+        outbox.dispatch_due(definitions, files, datetime(2024, 3, 14), tmp_path)
+    store = outbox.dispatch_due(definitions, files, plain_files.UNTIL, tmp_path)
+    expected = list(plain_files.dispatch_scheduled_reports(odd_dir))
+    sent = "file_id", "subject", "attachment_name", "generated", "n_rows", "number_total"
+    assert_rows(outbox.audit_firings(store).select("report_id", "fired_at", "status", *sent), expected)
+
+    reports = {report["report_id"]: report for report in read(odd_dir, "report_configs")}
+    messages = rows_of(store.read("outbox").select("report_id", "fired_at", "attachments"))
+    assert len(messages) == len({paths[0] for *_, paths in messages}) == sum(row[2] == "queued" for row in expected) > 0
+    for report_id, fired_at, paths in messages:
+        source = plain_files.version_at(odd_dir, reports[report_id]["data_source"], fired_at)["table"]
+        is_charted = any(source.chart(spec, is_grouped=False)[1] for spec in plain_files.specs(reports[report_id]))
+        tabs = workbook.tab_names(Path(paths[0].removeprefix("file:")).read_bytes())
+        assert tabs == ["Summary", "Data", *["Charts"] * is_charted]
+
+
 def test_firings_are_delivered_once_and_read_alone(definitions, files, odd_dir, tmp_path):
     for until in (datetime(2024, 3, 11, 8), plain_files.UNTIL):
         store = scheduled.deliver(definitions, files, until, tmp_path)
