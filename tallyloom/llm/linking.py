@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,8 @@ from tallyloom.session import task_slots
 from tallyloom.staging import stage
 
 LINKS_PER_TASK = 500_000
-HANDS_PER_BLOCK = 8
+HANDS_PER_BLOCK = 16
+MAX_OPEN_BLOCKS = 4
 
 # Given the payloads of some tiles and the tiles' offsets, yields linked rows as two arrays of positions.
 LinkFinder = Callable[[pa.Array, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -47,58 +49,86 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, find_links: LinkFinder, block_load: int) -> DataFrame:
-    """`connected_components` of all the links that ``find_links`` sees between members of one group.
+@dataclass(frozen=True)
+class Linker:
+    """Finds links between the members of groups, and returns their `connected_components`.
 
-    ``members`` has ``group``, ``node`` and ``load``; ``payloads`` has ``node`` and ``payload``.
-    Members are compared inside tasks, in tiles of one or two blocks of about ``block_load``, and
-    only a spanning forest of their links leaves a task.
-
-    A group larger than a block is first dealt twice over into hands, each a fraction of a block. That
-    connects the bulk of a group of near copies at linear cost, in many small tasks. Only the members
-    outside that bulk then meet all the others. No link that could change a component is left untried.
+    Members have ``group``, ``node`` and ``load``, and ``payloads`` has ``node`` and ``payload``. They are
+    compared inside tasks, in tiles of one or two blocks of about ``block_load``, and only a spanning
+    forest of their links leaves a task. No link that could change a component is left untried.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum("load") / block_load).alias("n_blocks"))
-    members = stage(members.join(stage(sizes.where("n > 1").drop("n")), "group"))
-    components = connected_components(_forest(_first_tiles(members), payloads, find_links))
-    large = members.where("n_blocks > 1")
-    if large.isEmpty():
-        return components
-    labelled = stage(large.join(components, "node", "left").withColumn("label", F.coalesce("root", "node")))
-    return connected_components(components.union(_forest(_open_tiles(labelled, block_load), payloads, find_links)))
 
+    payloads: DataFrame
+    find_links: LinkFinder
+    block_load: int
+
+    def within_groups(self, members: DataFrame, link_scattered: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A group that fits a hand, a fraction of a block, is one tile. A larger one is dealt twice over into hands.
+
+        That connects the bulk of a group of near copies at linear cost, in many small tasks. The rest is
+        left to `across_components`.
+        """
+        n_hands = F.ceil(F.sum("load") * HANDS_PER_BLOCK / self.block_load).alias("n_hands")
+        sizes = members.groupBy("group").agg(F.count("*").alias("n"), n_hands)
+        members = stage(members.join(stage(sizes.where("n > 1").drop("n")), "group"))
+        components = connected_components(self._forest(_first_tiles(members)))
+        return self.across_components(members.where("n_hands > 1"), components, link_scattered)
+
+    def across_components(
+        self, members: DataFrame, components: DataFrame, link_scattered: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Have the members outside a group's largest known component meet all the others.
+
+        That is linear while they fill a few blocks. A group with more is *scattered*; its members, with their
+        component as ``label``, go to ``link_scattered`` if there is one, which returns their links.
+        """
+        labelled = stage(members.join(components, "node", "left").withColumn("label", F.coalesce("root", "node")))
+        layouts = stage(_layouts(labelled, self.block_load))
+        widest = layouts.agg(F.max("n_rest")).first()[0]
+        if widest is None:
+            return components
+        if link_scattered and widest > MAX_OPEN_BLOCKS:
+            is_scattered = F.col("n_rest") > MAX_OPEN_BLOCKS
+            scattered = labelled.join(layouts.where(is_scattered), "group", "left_semi")
+            components, layouts = components.union(link_scattered(stage(scattered))), layouts.where(~is_scattered)
+        return connected_components(components.union(self._forest(_open_tiles(labelled, layouts))))
+
+    def _forest(self, placed: DataFrame) -> DataFrame:
+        tiles = placed.join(self.payloads, "node").select(F.explode("tiles").alias("tile"), "label", "payload")
+        dealt = tiles.repartition(task_slots(placed.sparkSession), "tile")
+        return map_groups(dealt, "tile", partial(_span_tiles, self.find_links), _LINKS)
 
-def _first_tiles(members: DataFrame) -> DataFrame:
-    """A group that fits a block is one tile. Each member of a larger one is in a hand of either deal."""
 
+def _first_tiles(members: DataFrame) -> DataFrame:
     def hand(deal: int) -> Column:
-        number = F.pmod(F.xxhash64("group", "node", F.lit(deal)), F.col("n_blocks") * HANDS_PER_BLOCK)
-        return F.xxhash64("group", F.lit(deal), number)
+        return F.xxhash64("group", F.lit(deal), F.pmod(F.xxhash64("group", "node", F.lit(deal)), "n_hands"))
 
-    tiles = F.when(F.col("n_blocks") > 1, F.array(hand(0), hand(1))).otherwise(F.array(F.xxhash64("group")))
+    tiles = F.when(F.col("n_hands") > 1, F.array(hand(0), hand(1))).otherwise(F.array(F.xxhash64("group")))
     return members.select("node", F.col("node").alias("label"), tiles.alias("tiles"))
 
 
-def _open_tiles(labelled: DataFrame, block_load: int) -> DataFrame:
-    """Every pairing of two blocks of a group, except those within its largest known component."""
+def _layouts(labelled: DataFrame, block_load: int) -> DataFrame:
+    """For each group of several components: the largest, and the number of blocks in it and in the rest.
+
+    The bulk's blocks are no larger than the rest needs, so that a few stragglers make many small tiles.
+    """
     loads = labelled.groupBy("group", "label").agg(F.sum("load").alias("load"))
     totals = loads.groupBy("group").agg(F.max(F.struct("load", "label")).alias("bulk"), F.sum("load").alias("total"))
-    layouts = totals.where("total > bulk.load").selectExpr(
+    bulk_block = f"least(greatest(total - bulk.load, {block_load / HANDS_PER_BLOCK}), {block_load})"
+    return totals.where("total > bulk.load").selectExpr(
         "group",
         "bulk.label AS bulk_label",
-        f"ceil(bulk.load / {block_load}) AS n_bulk",
+        f"bigint(ceil(bulk.load / {bulk_block})) AS n_bulk",
         f"ceil((total - bulk.load) / {block_load}) AS n_rest",
     )
-    block = "IF(label = bulk_label, n_rest + pmod(xxhash64(node), n_bulk), pmod(xxhash64(node), n_rest))"
-    partners = "sequence(0L, n_rest + IF(label = bulk_label, 0, n_bulk) - 1)"
-    tiles = f"transform({partners}, other -> xxhash64(group, least(block, other), greatest(block, other))) AS tiles"
-    return labelled.join(stage(layouts), "group").withColumn("block", F.expr(block)).selectExpr("node", "label", tiles)
 
 
-def _forest(placed: DataFrame, payloads: DataFrame, find_links: LinkFinder) -> DataFrame:
-    tiles = placed.join(payloads, "node").select(F.explode("tiles").alias("tile"), "label", "payload")
-    dealt = tiles.repartition(task_slots(placed.sparkSession), "tile")
-    return map_groups(dealt, "tile", partial(_span_tiles, find_links), _LINKS)
+def _open_tiles(labelled: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every pairing of two blocks of a group, except those within its bulk. A tile compares all its members."""
+    block = "IF(label = bulk_label, n_rest + pmod(xxhash64(node), n_bulk), pmod(xxhash64(node), n_rest))"
+    partners = "array_remove(sequence(0L, n_rest + IF(label = bulk_label, 0, n_bulk) - 1), block)"
+    tiles = f"transform({partners}, other -> xxhash64(group, least(block, other), greatest(block, other))) AS tiles"
+    return labelled.join(layouts, "group").withColumn("block", F.expr(block)).selectExpr("node", "label", tiles)
 
 
 def _span_tiles(find_links: LinkFinder, tiles: pa.Table) -> Iterator[dict]:

@@ -4,7 +4,8 @@ Documents with equal sets collapse to one representative. Representatives that s
 are candidates, and are verified by odd sketches (Mitzenmacher, Pagh and Pham, 2014): each MinHash
 sample flips one bit of a small bitmap, so the population count of two bitmaps' XOR tells how many
 samples differ. Verified candidates connect into families. Each full shingle set then travels to its
-family, where the links are confirmed exactly.
+family, where the links are confirmed exactly. In a large family with few true links, such as pages
+that share a template, a prefix filter first rules out nearly all pairs.
 """
 
 import hashlib
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import binary_of, expand, flat_bytes, lists_of, mix, offsets_of, rabin_karp, split_words
 from tallyloom.llm.frames import settled, unused_name, with_computed
-from tallyloom.llm.linking import connected_components, link_within_groups
+from tallyloom.llm.linking import Linker, connected_components
+from tallyloom.llm.prefix_filter import prefix_groups
 from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from tallyloom.staging import is_staged_within, stage
 
@@ -139,10 +141,16 @@ def _families(representatives: DataFrame, similarity: Similarity) -> DataFrame:
     members = representatives.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("load"))
     sketches = representatives.selectExpr("node", "sketch AS payload")
     is_close = similarity.estimate(np.arange(similarity.sketch_bits + 1)) >= similarity.lowest_estimate()
-    links = link_within_groups(members, sketches, partial(_close_sketches, is_close), SKETCHES_PER_BLOCK)
+    links = Linker(sketches, partial(_close_sketches, is_close), SKETCHES_PER_BLOCK).within_groups(members, _as_family)
     return links.union(links.selectExpr("root AS node", "root").distinct()).withColumnRenamed("root", "group")
 
 
+def _as_family(members: DataFrame) -> DataFrame:
+    """Links that make each group one family, for bands too crowded to compare all their sketches."""
+    firsts = members.groupBy("group").agg(F.min("node").alias("first"))
+    return lookup_join(members, firsts, ["group"], F.col("node")).select("node", "first")
+
+
 def _confirmed(
     documents: DataFrame, representatives: DataFrame, families: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -150,8 +158,20 @@ def _confirmed(
     members = stage(families.join(representatives, "node").select("group", "node", load.alias("load")))
     texts = _texts(documents).join(members, "node", "left_semi")
     sets = with_computed(texts, partial(_packed_sets, similarity.shingle_words), "payload binary", "text").drop("text")
-    find_links = partial(_similar_sets, similarity.percent)
-    return link_within_groups(members, stage(sets.distinct()), find_links, SHINGLES_PER_BLOCK)
+    linker = Linker(stage(sets.distinct()), partial(_similar_sets, similarity.percent), SHINGLES_PER_BLOCK)
+    return linker.within_groups(members, partial(_links_by_prefixes, linker, similarity.percent))
+
+
+def _links_by_prefixes(linker: Linker, percent: int, members: DataFrame) -> DataFrame:
+    """Each member meets the smallest set of its `prefix_groups`. Only those that this leaves apart meet the others."""
+    sets = stage(linker.payloads.join(members, "node", "left_semi"))
+    groups = stage(prefix_groups(sets, percent))
+    others = groups.where("node != group")
+    smallest = sets.selectExpr("node AS group", "payload AS smallest").join(others, "group", "left_semi")
+    pairs = lookup_join(others.join(sets, "node"), smallest, ["group"], F.col("node"))
+    compared = with_computed(pairs, partial(_similar_pairs, percent), "is_similar boolean", "payload", "smallest")
+    links = compared.where("is_similar").select("node", "group").union(members.select("node", "label"))
+    return linker.across_components(groups.join(members.select("node", "load"), "node"), connected_components(links))
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -220,6 +240,15 @@ def _similar_sets(percent: int, payloads: pa.Array, offsets: np.ndarray) -> Iter
         yield first + left, first + right
 
 
+def _similar_pairs(percent: int, payloads: pa.Array, others: pa.Array) -> dict:
+    def is_similar(one: bytes, other: bytes) -> bool:
+        both = np.sort(np.frombuffer(one + other, np.uint64))
+        n_shared = np.count_nonzero(both[1:] == both[:-1])
+        return 100 * n_shared >= percent * (len(both) - n_shared)
+
+    return {"is_similar": list(map(is_similar, payloads.to_pylist(), others.to_pylist()))}
+
+
 def _intersection_sizes(hashes: np.ndarray, sizes: np.ndarray, columns_at_once: int = 4096) -> np.ndarray:
     """The product of the sets' incidence matrix with itself, over the shingles that two of them have."""
     order = np.argsort(hashes)

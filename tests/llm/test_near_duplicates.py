@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyloom.llm import linking, near_duplicates
 from tallyloom.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, sign
@@ -44,8 +45,41 @@ def corpus():
     return list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
 
 
-def test_components_equal_brute_force(spark):
-    assert in_any_order(rows_of(group_near_duplicates(documents(spark, corpus())))) == brute_force(corpus())
+def template_pages(spark, n_pages):
+    """Pages of 100 shingles, any two of which have a similarity of 0.695."""
+    own = "array_join(transform(sequence(1, 18), no -> id || '-' || no), ' ')"
+    template = " ".join(f"word{no}" for no in range(85))
+    return spark.range(n_pages).selectExpr("id AS doc_id", f"'{template} ' || {own} AS text")
+
+
+@pytest.mark.parametrize("width", [4, 5])
+def test_components_equal_brute_force(spark, width):
+    grouped = group_near_duplicates(documents(spark, corpus()), Similarity(shingle_words=width))
+    assert in_any_order(rows_of(grouped)) == brute_force(corpus(), width)
+
+
+def test_scattered_families_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(linking, "MAX_OPEN_BLOCKS", 1)
+    draw, texts = random.Random(2), []
+    for no in range(240):
+        snippets = [prose(f"snippet {kind}", 8) for kind in sorted(draw.sample(range(9), draw.randrange(4)))]
+        texts.append(" ".join([prose(no % 2, 70), *snippets, prose(f"own {no}", draw.randrange(2 + 8 * (no % 2), 25))]))
+    rows = [*enumerate(texts, 1000), *corpus()]
+    expected = brute_force(rows, 4)
+    assert in_any_order(rows_of(group_near_duplicates(documents(spark, rows), Similarity(4)))) == expected
+    assert 60 < sum(kept for doc_id, *_, kept in expected if doc_id >= 1000) < 220
+
+
+def test_pages_that_share_a_template_cost_in_line_with_their_number(spark, task_metrics):
+    def shuffled(n_pages):
+        def run():
+            assert group_near_duplicates(template_pages(spark, n_pages), Similarity(4)).where("NOT kept").isEmpty()
+
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(run))
+
+    assert shuffled(32_000) < 10 * shuffled(4_000)
 
 
 def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch, as_if_huge):

@@ -1,5 +1,7 @@
 """The documents and the address in them are made up for the tests."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -8,7 +10,8 @@ from tallyloom.llm.pieces import load_vocabulary
 from tallyloom.session import shared_folder
 from tallyloom.staging import stage
 from tests.compare import rows_of, table
-from tests.llm.corpus import SYLLABLES, in_any_order, prose, with_clashes
+from tests.llm.corpus import SYLLABLES, documents, in_any_order, prose, with_clashes
+from tests.llm.test_near_duplicates import brute_force
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
@@ -39,6 +42,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     assert in_any_order((doc_id, decode(ids)) for doc_id, _, ids, _ in rows_of(docs)) == in_any_order(expected)
 
 
+def test_the_sample_corpus_comes_out_clean(spark, sample_dir):
+    texts = dict(rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")))
+    items = [item.upper() for _, item in rows_of(spark.read.parquet(f"{sample_dir}/benchmark.parquet"))]
+    unique = {doc_id for doc_id, *_, is_kept in brute_force(texts.items()) if is_kept}
+    expected = {doc_id for doc_id in unique if not any(item in texts[doc_id].upper() for item in items)}
+    decode = load_vocabulary().processor.decode
+    encoded = {doc_id: decode(ids) for doc_id, _, ids, _ in rows_of(corpus_pipeline.run(spark, sample_dir))}
+    assert encoded.keys() <= expected and len(encoded) >= 0.97 * len(expected)
+    assert not any("@" in text for text in encoded.values())
+    assert all(text == texts[doc_id] for doc_id, text in encoded.items() if not re.search("[0-9]", texts[doc_id]))
+
+
+def test_stages_need_only_an_id_and_a_text(spark, corpus_dir):
+    docs = documents(spark, [(1, "some words"), (2, "123")])
+    for apply in (corpus_pipeline.filter_languages, corpus_pipeline.redact):
+        docs = apply(spark, docs, corpus_dir)
+    assert rows_of(docs) == [(1, "some words")]
+
+
 def test_an_empty_corpus_runs_and_leaves_only_its_result(spark, corpus_dir):
     table(spark, DOCUMENTS, []).write.parquet(f"{corpus_dir}/documents.parquet")
     shared = Folder(spark, shared_folder(spark))
