@@ -6,9 +6,9 @@ least loss over its classifiers' margins, each bit weighted by how well it knows
 (loss-weighted decoding: Escalera, Pujol and Radeva, 2010). A text that is about as near to a second
 codeword is ambiguous.
 
-Classifiers only choose among the languages that they know. So a text is also measured against the
-n-gram frequencies of the one chosen, and is *unfamiliar* if it fits them far worse than that language's
-held-out snippets do, as junk and other languages do.
+Classifiers only choose among the languages that they know. So each snippet of a text is also measured
+against the n-gram frequencies of the language that suits it best. The text is *unfamiliar* if on
+average its snippets fit far worse than held-out ones do, as those of junk and other languages do.
 """
 
 import math
@@ -55,38 +55,25 @@ class Prediction(NamedTuple):
     is_familiar: np.ndarray
 
 
-@dataclass(frozen=True)
-class Profiles:
-    """Per language: the log frequencies of its longest n-grams, and the ``usual`` mean of a snippet with its ``deviation``."""
-
-    log_frequencies: np.ndarray
-    usual: np.ndarray
-    deviation: np.ndarray
-
-    def admit(self, numbers: np.ndarray, log_sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Whether each text fits the language of its number. One shorter than a snippet may stray further."""
-        sizes = np.maximum(sizes, 1)
-        above_noise = self.usual - self.log_frequencies.mean(axis=1)
-        tolerance = np.maximum(TOLERATED_DEVIATIONS * self.deviation, TOLERATED_DECLINE * above_noise)[numbers]
-        shortfall = self.usual[numbers] - log_sums[np.arange(len(numbers)), numbers] / sizes
-        return shortfall <= tolerance * np.sqrt(np.maximum(SNIPPET_CHARS / sizes, 1))
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` (of 1 and -1) and ``reliability`` have a row per language; ``weights`` has a row per bit."""
+    """``code`` (of 1 and -1) and ``reliability`` have a row per language; ``weights`` has a row per bit.
+
+    ``profiles`` has a row for each language that ``has_profile``. No text of the others is unfamiliar.
+    """
 
     languages: tuple[str, ...]
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
-    profiles: Profiles
+    has_profile: np.ndarray
+    profiles: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> Prediction:
         """A text without evidence gets language -1 and zeros, and is unfamiliar."""
         if not self.languages:
             return Prediction(np.full(len(texts), -1), *np.zeros((2, len(texts))), np.zeros(len(texts), bool))
-        sums, log_sums, sizes = _evidence(self.weights, self.profiles.log_frequencies, texts)
+        sums, fits, sizes = _evidence(self.weights, self.profiles, texts)
         # A text longer than a snippet speaks as its average snippet, so a mix stays ambiguous at any length.
         margins = sums * (SNIPPET_CHARS / np.maximum(sizes, SNIPPET_CHARS))[:, None]
         losses = sum(
@@ -97,7 +84,9 @@ class LanguageModel:
         scores = odds / odds.sum(axis=1, keepdims=True) * (sizes > 0)[:, None]
         second, first = np.sort(np.pad(scores, [(0, 0), (1, 0)]))[:, -2:].T
         numbers = losses.argmin(axis=1)
-        is_familiar = (sizes > 0) & self.profiles.admit(numbers, log_sums, sizes)
+        # The mean of a text shorter than a snippet varies more, so it may stray further.
+        is_within_limit = fits >= -np.sqrt(np.maximum(sizes, SNIPPET_CHARS) * sizes)
+        is_familiar = (sizes > 0) & (is_within_limit | ~self.has_profile[numbers])
         return Prediction(np.where(sizes > 0, numbers, -1), first, first - second, is_familiar)
 
 
@@ -125,16 +114,16 @@ def fit_language_model(labelled: DataFrame, max_snippets: int = 32_000) -> Langu
 def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, ``ambiguous`` and ``unfamiliar``.
 
-    A text is ambiguous if its score leads the next by under ``min_lead``.
-    Each row is judged by its whole text alone; a tie goes to the language that sorts first. A text
-    that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
+    A text is ambiguous if its score leads the next by under ``min_lead``, and a tie goes to the language
+    that sorts first. Each row is judged by its whole text alone. A text that is null or has no letter
+    is ``und`` with score 0, as is any text if the model knows no language.
     """
     schema = "lang_pred string, score double, ambiguous boolean, unfamiliar boolean"
     return with_computed(documents, partial(_identify, model, min_lead), schema, "text")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
-    """The rows that are neither ambiguous nor unfamiliar. A model without languages only drops texts without letters."""
+    """The rows that are neither ambiguous nor unfamiliar. Without languages, only texts without letters go."""
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     is_clear = unused_name(documents, "is_clear")
@@ -192,19 +181,21 @@ def _weight_sums(weights: np.ndarray, slots: np.ndarray, offsets: np.ndarray) ->
     return sums
 
 
-def _evidence(weights: np.ndarray, log_frequencies: np.ndarray, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Each text's summed weights per bit, summed log frequencies per language, and size. Long texts go in parts."""
+def _evidence(weights: np.ndarray, profiles: np.ndarray, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """Each text's summed weights per bit, its snippets' summed best fits, and its size. Long texts go in parts."""
     width = CHARS_AT_ONCE
     owners, steps = expand(np.array([math.ceil(len(text) / width) for text in texts], np.int64))
     parts = [texts[owner][step * width : (step + 1) * width] for owner, step in zip(owners, steps)]
     sums, sizes = np.zeros((len(texts), len(weights))), np.zeros(len(texts), np.int64)
-    log_sums = np.zeros((len(texts), len(log_frequencies)))
+    fits = np.zeros(len(texts))
     for first, end in bounded_ranges([len(part) for part in parts], width):
         slots, offsets = _ngram_slots(parts[first:end])
         np.add.at(sums, owners[first:end], _weight_sums(weights, slots, offsets))
-        np.add.at(log_sums, owners[first:end], _weight_sums(log_frequencies, slots[-1:], offsets))
+        part, step = expand(-(-np.diff(offsets) // SNIPPET_CHARS))
+        by_snippet = _weight_sums(profiles, slots[-1:], np.append(offsets[part] + SNIPPET_CHARS * step, offsets[-1]))
+        np.add.at(fits, owners[first + part], by_snippet.max(axis=1, initial=-np.inf))
         np.add.at(sizes, owners[first:end], np.diff(offsets))
-    return sums, log_sums, sizes
+    return sums, fits, sizes
 
 
 def _fit(snippets: list[str], labels: list[str]) -> LanguageModel:
@@ -218,23 +209,23 @@ def _fit(snippets: list[str], labels: list[str]) -> LanguageModel:
     np.add.at(n_right, label_no, is_right)
     # Scaled so that two codewords which differ in half their bits are one classifier's margin apart.
     reliability = 2 * n_right / n_right.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(languages), code, weights, reliability, _profiles(snippets, label_no, len(languages)))
-
-
-def _profiles(snippets: list[str], label_no: np.ndarray, n_languages: int) -> Profiles:
-    """Medians and quartiles set the limits, so that junk among the labelled texts does not loosen them."""
-    log_frequencies = np.zeros((n_languages, 1 << SLOT_BITS), np.float32)
-    usual, deviation = np.zeros(n_languages), np.full(n_languages, np.inf)
-    for no in range(n_languages):
-        slots, offsets = _ngram_slots([snippets[at] for at in np.flatnonzero(label_no == no)])
-        sizes, is_held_out = np.diff(offsets), np.arange(1, len(offsets)) % HELD_OUT_EVERY == 0
-        counts = np.bincount(slots[-1, np.repeat(~is_held_out, sizes)], minlength=1 << SLOT_BITS) + 0.5
-        log_frequencies[no] = np.log(counts / counts.sum())
-        if is_held_out.sum() >= MIN_HELD_OUT:
-            fits = _weight_sums(log_frequencies[[no]], slots[-1:], offsets)[:, 0] / np.maximum(sizes, 1)
-            lower, usual[no], upper = np.quantile(fits[is_held_out], [0.25, 0.5, 0.75])
-            deviation[no] = (upper - lower) / (2 * NormalDist().inv_cdf(0.75))
-    return Profiles(log_frequencies, usual, deviation)
+    has_profile = np.bincount(label_no) >= HELD_OUT_EVERY * MIN_HELD_OUT
+    profiles = [_profile([snippets[at] for at in np.flatnonzero(label_no == no)]) for no in np.flatnonzero(has_profile)]
+    return LanguageModel(tuple(languages), code, weights, reliability, has_profile, np.array(profiles, np.float32))
+
+
+def _profile(snippets: list[str]) -> np.ndarray:
+    """The log frequencies of a language's longest n-grams, scaled to average 0 in a usual snippet, -1 at the limit.
+
+    Quartiles set the limit, so that junk among the labelled texts does not loosen it.
+    """
+    slots, offsets = _ngram_slots(snippets)
+    sizes, is_held_out = np.diff(offsets), np.arange(len(snippets)) % HELD_OUT_EVERY == 0
+    logs = np.log(np.bincount(slots[-1, np.repeat(~is_held_out, sizes)], minlength=1 << SLOT_BITS) + 0.5)
+    means = _weight_sums(logs[None], slots[-1:], offsets)[:, 0] / np.maximum(sizes, 1)
+    lower, usual, upper = np.quantile(means[is_held_out], [0.25, 0.5, 0.75])
+    deviation = (upper - lower) / (2 * NormalDist().inv_cdf(0.75))
+    return (logs - usual) / max(TOLERATED_DEVIATIONS * deviation, TOLERATED_DECLINE * abs(usual - logs.mean()))
 
 
 def _descend(
