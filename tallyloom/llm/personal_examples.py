@@ -56,7 +56,7 @@ EVIDENT = [
     *[("name", "<Given> @")] * 8, ("name", "<Given> @-@"), ("name", "<Given> ^. @"), ("name", "<Given> <Given> @"),
     ("name", "<Given> <particle> @"), ("name", "<Given> ^'@"), ("name", "<Given> <Given>"), ("name", "<Given> ^~@"),
     ("id_number", "###-##-####"), ("id_number", "#### #### #### ####"), ("id_number", "^^" + "#" * 20),
-    ("id_number", "4" + "#" * 15), ("id_number", "5" + "#" * 15), ("telephone", "###-###-####"),
+    ("id_number", "4" + "#" * 15), ("id_number", "#" * 16), ("telephone", "###-###-####"),
 ]
 
 # Numbers that give themselves away without a cue, also where several stand side by side, as in a table row.
@@ -76,12 +76,14 @@ HARMLESS = [
 
 # What has the form of personal data, or one of its cues, and is none.
 LOOKALIKES = [
-    "Dear <Role>,", "Dear <Role> <Role>,", "Dear <Role>", "<When> 20## @ <Street>", "<when> 19## @ <Street>", "@ <Street>",
-    "on <Month> #, 19##", "<Month> 2#, 20##", "1# <Month> 19##", "born in 19##", "<digest> " + "%" * 32,
-    "<DIGEST>: " + "%" * 32, '<digest> = "' + "%" * 40 + '"', "<digest> is " + "%" * 32, "%" * 32, "%" * 40, "%" * 64,
-    "1" + "#" * 9, "1" + "#" * 12, "1" + "#" * 15, "1" + "#" * 15, "20" + "#" * 14, "20" + "#" * 12, "<Given>", "<Given>. @",
-    "<Given>, @", "<given> _", "<Place_first> <Given>", "<Place_first> <Given> @", "<Given> @ <Body>", "<Given> <Body>",
-    "<Given> <Street>", "## _ <street>", "<Place_first> @ @",
+    "Dear <Role>,", "Dear <Role> <Role>,", "Dear <Role>",
+    "<When> 20## @ <Street>", "<when> 19## @ <Street>", "@ <Street>",
+    "on <Month> #, 19##", "<Month> 2#, 20##", "1# <Month> 19##", "born in 19##",
+    "<digest> " + "%" * 32, "<DIGEST>: " + "%" * 32, '<digest> = "' + "%" * 40 + '"', "<digest> is " + "%" * 32,
+    "%" * 32, "%" * 40, "%" * 64,
+    "15" + "#" * 8, "16" + "#" * 11, "17" + "#" * 14, "18" + "#" * 14, "20" + "#" * 14, "20" + "#" * 12,
+    "<Given>", "<Given>. @", "<Given>, @", "<given> _", "<Place_first> <Given>", "<Place_first> <Given> @",
+    "<Given> @ <Body>", "<Given> <Body>", "<Given> <Street>", "## _ <street>", "<Place_first> @ @",
 ]
 
 # What looks like a title and a name, but has no title.

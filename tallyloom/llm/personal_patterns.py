@@ -36,8 +36,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         floor = domain.end() if start < domain.start() else domain.start()
 
 
-def _digits(text: str) -> list[int]:
-    return [int(char) for char in text if char.isdigit()]
+def _n_digits(text: str) -> int:
+    return sum(map(text.count, string.digits))
 
 
 def _is_ip(text: str) -> bool:
@@ -47,10 +47,12 @@ def _is_ip(text: str) -> bool:
 
 def _is_card(text: str) -> bool:
     """13 to 19 digits that pass the Luhn check."""
-    digits = _digits(text)[::-1]
+    if not 13 <= _n_digits(text) <= 19:
+        return False
+    digits = [int(char) for char in reversed(text) if char.isdigit()]
     doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and (sum(digits[0::2]) + sum(doubled)) % 10 == 0
+    return (sum(digits[0::2]) + sum(doubled)) % 10 == 0
 
 
 def _is_phone(text: str) -> bool:
-    return 9 <= len(_digits(text)) <= 15
+    return 9 <= _n_digits(text) <= 15

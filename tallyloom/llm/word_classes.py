@@ -2,18 +2,18 @@
 
 # Common given names in several languages, leaving out those that are also everyday words.
 GIVEN_NAMES = """
-    aaron abdul adam ahmed aisha alejandro alex alexander ali alice amanda amit amy ana andrea andreas andrew angela anna
-    anne anthony antonio ashley barbara ben benjamin bob brian camille carlos carmen carol catherine charles charlotte
-    chris christine christopher claire claudia daniel david deborah diego dmitri donald edward elena elizabeth emily emma
-    eric eva fatima felix fernando francisco françois gabriel gary george giovanni giulia hannah hans hassan heather helen
-    henry hiroshi ibrahim isabel isabelle ivan jack jacob jacques james jan jane jason javier jean jeffrey jennifer jessica
-    joe johan john jonathan jorge jose josé joseph joshua juan julia julie jürgen karen karl kate katherine kenneth kevin
-    klaus lars laura linda lisa louis lucas lucia lucy luis manuel marco margaret maria maría marie mario marta martin
-    mary matthew mehmet melissa michael michel michelle miguel mike mohamed mohammed monika muhammad nancy natalia nathan
-    nicholas nicolas nicole olga oliver olivia omar pablo patricia patrick paul paula pedro peter philippe pierre priya
-    rachel rafael rahul raj rebecca richard robert roberto ronald ruth ryan sabine sam samuel sandra sara sarah scott
-    sergei sharon simon sofia sophie stefan stephanie stephen steve steven susan thomas timothy tom ursula wei william
-    wolfgang yuki
+    aaron abdul adam ahmed aisha alejandro alex alexander ali alice amanda amit amy ana andrea andreas andrew angela
+    anna anne anthony antonio ashley barbara ben benjamin bob brian camille carlos carmen carol catherine charles
+    charlotte chris christine christopher claire claudia daniel david deborah diego dmitri donald edward elena
+    elizabeth emily emma eric eva fatima felix fernando francisco françois gabriel gary george giovanni giulia
+    hannah hans hassan heather helen henry hiroshi ibrahim isabel isabelle ivan jack jacob jacques james jan jane
+    jason javier jean jeffrey jennifer jessica joe johan john jonathan jorge jose josé joseph joshua juan julia
+    julie jürgen karen karl kate katherine kenneth kevin klaus lars laura linda lisa louis lucas lucia lucy luis
+    manuel marco margaret maria maría marie mario marta martin mary matthew mehmet melissa michael michel michelle
+    miguel mike mohamed mohammed monika muhammad nancy natalia nathan nicholas nicolas nicole olga oliver olivia
+    omar pablo patricia patrick paul paula pedro peter philippe pierre priya rachel rafael rahul raj rebecca richard
+    robert roberto ronald ruth ryan sabine sam samuel sandra sara sarah scott sergei sharon simon sofia sophie
+    stefan stephanie stephen steve steven susan thomas timothy tom ursula wei william wolfgang yuki
 """.split()
 
 WORD_CLASSES = {

@@ -14,6 +14,9 @@ from tallyloom.llm.word_classes import WORD_CLASSES
 # Between two letters or digits, these do not end a token.
 CONNECTORS = b".-_/@+'"
 
+# How years begin, and how seconds since 1970 do in our time.
+_TIME_OPENINGS = (b"19", b"20"), (b"15", b"16", b"17", b"18")
+
 _UPPER, _LOWER, _DIGIT, _OTHER = b"Aa0~"
 _LENGTH_CLASSES = np.array([1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 13, 20, 32])
 
@@ -56,8 +59,10 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     length_class = np.searchsorted(_LENGTH_CLASSES, ends - starts, side="right")
     make_up = (np.bitwise_or.reduceat(kinds, starts) + 8 * length_class).astype(np.uint64)
     previous_word, next_word = neighbour(word, -1), neighbour(word, 1)
-    # Years and timestamps start with 1 or 2, which card numbers and most house numbers do not.
-    group = np.where(np.isin(points[starts], list(b"12")), make_up << 8, _classes(word))
+    opening = points[starts] << 8 | points[starts + 1]
+    group = _classes(word)
+    for no, openings in enumerate(_TIME_OPENINGS):
+        group = np.where(np.isin(opening, list(map(int.from_bytes, openings))), make_up << 8 | no, group)
     kind, marked = (group << 32) ^ shape, (group << 32) ^ shape ^ (before >> 1)
     kinds_before, marked_after = [neighbour(kind, -n) for n in (1, 2, 3)], [neighbour(marked, n) for n in (1, 2, 3)]
     features = [
