@@ -42,6 +42,7 @@ _STEPS_BETWEEN_KEYS = 1 << 10
 _KEYS_PER_RANGE = 256
 _NGRAMS_PER_KEY = 8
 _TEXT_PER_KEY = 256
+_TEXT_PER_SLICE = 2048
 _TRANSDUCERS = "range_no bigint, transducer binary"
 
 
@@ -137,7 +138,10 @@ def _prefix_ranges(texts: DataFrame, max_words: int, sample_size: int) -> Prefix
         for keys in map(_sort_keys, _shards(max_words, batches)):
             yield {"key": keys[mix(keys.view(np.uint64)) % _NGRAMS_PER_KEY == 0]}
 
-    drawn = map_partitions(texts.sample(min(n_keys * _TEXT_PER_KEY / n_bytes, 1.0), seed=0), drawn_keys, "key bigint")
+    # Slices are drawn and not texts, so that a few huge texts weigh as much as their size.
+    cut = f"transform(sequence(0, length(text), {_TEXT_PER_SLICE}), at -> substr(text, at + 1, {_TEXT_PER_SLICE}))"
+    slices = texts.selectExpr("lang", f"explode({cut}) AS text")
+    drawn = map_partitions(slices.sample(min(n_keys * _TEXT_PER_KEY / n_bytes, 1.0), seed=0), drawn_keys, "key bigint")
     keys = drawn.distinct().orderBy(F.xxhash64("key")).limit(n_keys).toArrow()["key"].to_numpy()
     return PrefixRanges(np.union1d(keys, [0, 1 << _KEY_BITS]), n_ranges)
 
@@ -203,7 +207,8 @@ def _longest_ngrams(stretches: list[_Stretch], max_words: int) -> Ngrams:
     stretch = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
     piece = np.append(np.searchsorted(np.flatnonzero(is_break), starts), np.full(max_words, -1))
     own = np.flatnonzero(starts < (offsets[:-1] + n_own)[stretch])
-    spelt = (np.where(piece[own + no] == piece[own], labels.take(own + no, mode="clip"), END) for no in range(max_words))
+    places = (own + no for no in range(max_words))
+    spelt = (np.where(piece[at] == piece[own], labels.take(at, mode="clip"), END) for at in places)
     return Ngrams(symbols, np.stack([labels[len(words) + stretch[own]], *spelt]), np.ones(len(own), np.int64))
 
 
@@ -236,7 +241,8 @@ def _listed(transducers: pa.RecordBatch) -> Iterator[dict]:
     for packed in transducers["transducer"].to_pylist():
         symbols, paths, counts = CountTransducer.from_bytes(packed).ngrams()
         is_symbol = paths.T != END
-        yield {"path": lists_of(offsets_of(is_symbol.sum(axis=1)), symbols.take(paths.T[is_symbol] - 1)), "count": counts}
+        spelt = symbols.take(paths.T[is_symbol] - 1)
+        yield {"path": lists_of(offsets_of(is_symbol.sum(axis=1)), spelt), "count": counts}
 
 
 def _ngrams_of(spelt: pa.ListArray, depth: int) -> Ngrams:

@@ -53,7 +53,7 @@ def brute_force(rows, phrasing, n_phrases):
             if not any(100 * f >= phrasing.nested_percent * a for f in around):
                 ngram = tuple(phrase.split(" "))
                 cuts = [(k, counts[ngram[:k]], counts[ngram[k:]]) for k in range(1, len(ngram))]
-                score, _, left, right = min((10**6 * a * a // (left * right), k, left, right) for k, left, right in cuts)
+                score, _, left, right = min((10**6 * a * a // (one * other), k, one, other) for k, one, other in cuts)
                 scored.append((phrase, a, left, right, n, score))
         scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         yield from ((lang, rank, *row) for rank, row in enumerate(scored[:n_phrases], 1))
@@ -61,7 +61,8 @@ def brute_force(rows, phrasing, n_phrases):
 
 def corpus():
     draw = random.Random(0)
-    units = [*words(0, 12), "the", "the", "THE", "new york", "new york city", "la la la la", "É é", "a b", "🙂 ￿"]
+    units = [*words(0, 12), "the", "the", "THE", "new york", "new york city", "la la la la"]
+    units += ["É é", "a\u00a0b", "🙂 \uffff"]
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\x0b", "?!"]
     texts = ("".join(draw.choice(units) + draw.choice(gaps) for _ in range(draw.randrange(120))) for _ in range(150))
     return [(draw.choice(["en", "en", "de", "", None, "und"]), text) for text in texts]
@@ -113,6 +114,13 @@ def test_ranges_cut_through_the_followers_of_a_frequent_pair(spark, monkeypatch)
     assert sorted(count for _, count in rows_of(counts.look_up(asked))) == [0, 0, 50_000]
 
 
+def test_one_huge_text_is_spread_over_all_ranges(spark):
+    text = "array_join(transform(sequence(1, 600000), no -> 'w' || no), ' ') AS text"
+    counts = count_ngrams(spark.range(1).selectExpr("'en' AS lang", text), max_words=2)
+    sizes = [len(CountTransducer.from_bytes(packed).ngrams().counts) for _, packed in rows_of(counts.transducers)]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 1.3 * sum(sizes) / counts.ranges.n_ranges
+
+
 def test_odd_rows(spark):
     rows = [(None, None), ("en", ""), ("en", " . "), ("rare", "one two"), ("long", "to and fro " * 150_000)]
     rows += [("en", "b a. a b"), (None, "X y")] * 10
