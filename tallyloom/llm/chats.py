@@ -46,8 +46,8 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
         sized = stage(cut.withColumn("size", F.length("formatted")))
         placed = over_groups(sized, ["conv_id"], ["part"], offset=running_sum("size"))
         parts = parts.unionByName(placed.withColumn("offset", F.expr("offset - size")).drop("size"))
-    spans = "transform(loss_spans, span -> struct(offset + span.start AS start, offset + span.end AS end)) AS loss_spans"
-    return parts.selectExpr("conv_id", "part", "n_parts", "offset", "formatted", spans)
+    spans = "transform(loss_spans, span -> struct(offset + span.start AS start, offset + span.end AS end))"
+    return parts.selectExpr("conv_id", "part", "n_parts", "offset", "formatted", f"{spans} AS loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:

@@ -59,7 +59,8 @@ def _with_leaks(
 ) -> DataFrame:
     """Add each row's leaks as the column ``name``. Those of any further passes are joined back."""
     items = stage(benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text").distinct())
-    n_passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / (index_chars or BENCHMARK_CHARS_PER_PASS))
+    n_chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
+    n_passes = math.ceil(n_chars / (index_chars or BENCHMARK_CHARS_PER_PASS))
 
     def searched(no: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == no).toArrow()

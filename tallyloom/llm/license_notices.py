@@ -71,11 +71,15 @@ _OTHERS = {
     ],
     "MIT-0": ["{MIT No Attribution}"],
     "MPL-1.1": ["{Mozilla Public License Version 1.1}"],
-    "MPL-2.0": ["{Mozilla Public License, v. 2.0}", "{Mozilla Public License Version 2.0}", "{Mozilla Public License 2.0}"],
+    "MPL-2.0": [
+        "{Mozilla Public License, v. 2.0}",
+        "{Mozilla Public License Version 2.0}",
+        "{Mozilla Public License 2.0}",
+    ],
     "OFL-1.1": ["{Open Font License, Version 1.1}"],
     "SSPL-1.0": ["{Server Side Public License}"],
     "Unlicense": ["This is {free and unencumbered software} released into the public domain."],
-    "Zlib": ["{The origin of this software must not be misrepresented}; you must not claim that you wrote the original"],
+    "Zlib": ["{The origin of this software must not be misrepresented}; you must not claim that you wrote"],
 }
 
 # Licences whose whole text is the beginning of stricter ones.
@@ -96,9 +100,10 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
 
 def _gnu() -> Iterator[tuple[str, str]]:
     published = "as published by the Free Software Foundation"
+    before_version = ["v", "version ", f"{published}, version ", f"{published}, either version "]
     for (family, title, versions), lead in product(_GNU, ["under the", "under the terms of the"]):
         yield f"LicenseRef-{family}", f"{{{lead} {title}}}"
-        for version, said in product(versions, ["v", "version ", f"{published}, version ", f"{published}, either version "]):
+        for version, said in product(versions, before_version):
             yield f"{family}-{float(version)}", f"{{{lead} {title} {said}{version}}}"
 
 

@@ -94,7 +94,8 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
     rows = spark.range(1, numPartitions=1).select(
         F.inline(constant(numbered, "array<struct<template int, license string, runs array<string>, mark string>>"))
     )
-    shingled = rows.withColumns({"shingles": F.flatten(F.transform("runs", _shingles)), "mark": _shingles(F.col("mark"))})
+    shingles = F.flatten(F.transform("runs", _shingles))
+    shingled = rows.withColumns({"shingles": shingles, "mark": _shingles(F.col("mark"))})
     length = f"size(shingles) + {GAP_WORDS} * (size(runs) - 1)"
     return stage(shingled.where("size(shingles) > 0").selectExpr(
         "template",

@@ -231,7 +231,7 @@ def _packed_letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(values), np.concatenate(sizes)
 
 
-def _postings(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, tolerance: Tolerance) -> tuple[np.ndarray, ...]:
+def _postings(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, tolerance: Tolerance) -> tuple:
     """For segments of ``letters``: the sizes of their q-grams, each slot's offset and use, and the postings."""
     gram_sizes = np.minimum(ends - starts, tolerance.q)
     counts = ends - starts - gram_sizes + 1

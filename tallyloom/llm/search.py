@@ -79,7 +79,7 @@ class Sphere:
 
 @dataclass(frozen=True)
 class Cells:
-    """For each pivot, the least and greatest distance of its vectors, and its district. An empty cell is out of reach."""
+    """Per pivot, the least and greatest distance of its vectors, and its district. Empty cells lie at infinity."""
 
     inner: np.ndarray
     outer: np.ndarray
@@ -205,7 +205,8 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, first: int, end: floa
     parcels = map_batches(in_order, partial(_parcels, sphere, index.cells, first, end), _PARCELS)
     parcels = stage(parcels.withColumn("parcel", F.monotonically_increasing_id()))
     addresses = shards.select("district", "low", "high", "shard")
-    meetings = lookup_join(parcels.select("parcel", "district", "near", "far"), addresses, ["district"], F.col("parcel"))
+    reaches = parcels.select("parcel", "district", "near", "far")
+    meetings = lookup_join(reaches, addresses, ["district"], F.col("parcel"))
     meetings = meetings.where("near <= high AND far >= low").select("parcel", "shard")
     visits = meetings.join(parcels, "parcel").repartition(task_slots(queries.sparkSession), "shard")
     return map_batches(visits.drop("district").join(shards, "shard"), partial(_visit_all, sphere, k), _MATCHES)

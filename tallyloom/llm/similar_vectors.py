@@ -183,7 +183,8 @@ def _candidates(tables: SignTables, tiles: pa.Table) -> Iterator[tuple[slice, np
     """The rows of each tile that has candidates, and the pairs by their places in it. No pair comes twice."""
     signs = matrix_of(tiles["signs"].combine_chunks(), SIGN_WORDS)
     table, side, hub = (tiles[name].to_numpy() for name in ("table", "side", "hub"))
-    for rows in (slice(first, end) for first, end in pairwise(run_offsets(tiles["tile"].to_numpy())) if end > first + 1):
+    bounds = pairwise(run_offsets(tiles["tile"].to_numpy()))
+    for rows in (slice(first, end) for first, end in bounds if end - first > 1):
         left, right = tables.new_candidates(signs[rows], table[rows.start])
         if len(left):
             in_one_clique = (hub[rows][left] == hub[rows][right]) & (hub[rows][left] != _NO_HUB)

@@ -7,10 +7,10 @@ from tallyloom.llm.licenses import scan_licenses
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, in_any_order, prose, with_clashes
 
-BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-following conditions are met: 1. Redistributions of source code must retain the above copyright notice."""
-NO_ENDORSEMENT = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
-promote products derived from this software without specific prior written permission."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice."""
+NO_ENDORSEMENT = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written permission."""
 GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General
 Public License as published by the Free Software Foundation; either version {1} of the License, or (at your option)
 any later version. See the GNU {0}General Public License for more details."""
