@@ -4,20 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.folders import Folder, literal_path
+from tallyloom.staging import stage
 
 
 def read_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """``file_name``, ``length`` and ``content`` of a file, or of a folder's visible files with this extension.
 
     The extension may be in any case. Content is read only where a query uses it. Spark's scan passes
-    over files of zero bytes; they are added from its listing, so that jobs can report them.
+    over files of zero bytes; any are added from its listing, so that jobs can report them.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"No such source: {path}")
     any_case = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
     scan = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=any_case)
     filled = scan.select(_name_in(F.col("_metadata.file_path")), "length", "content")
-    empty = _listing(scan).select(_name_in(F.col("value"))).join(filled, "file_name", "left_anti")
+    if filled.count() == len(scan._jdf.inputFiles()):
+        return filled
+    empty = stage(_listing(scan).select(_name_in(F.col("value"))).join(filled, "file_name", "left_anti"))
     return filled.union(empty.select("file_name", F.lit(0), F.lit(b"")))
 
 

@@ -5,6 +5,7 @@ string, refuse repeated keys and ignore text after a value. The payloads are par
 """
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ BAD_REQUEST = "bad_request"
 BAD_CSV = "bad_csv"
 
 _SPEC = ", ".join(f"{name} {'array<string>' if name == 'y_cols' else 'string'}" for name in SPEC_FIELDS.values())
+_BRACKET_OR_OTHER = re.compile(r'[\[\]{}]|(?:"(?:[^"\\]++|\\.?)*+"?|[^"\[\]{}]++)++', re.DOTALL)
+_LEVELS_AT_ONCE = 100
 _DECODED = f"csv string, charts array<struct<{_SPEC}>>"
 
 
@@ -65,8 +68,8 @@ def _parsed(requests: DataFrame) -> DataFrame:
 def _decoded(body: bytes | None) -> dict:
     """The ``csv`` and ``charts`` of a body. An absent ``csv`` is empty, and a bad request has none."""
     try:
-        members = json.loads((body or b"").decode(), parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        members = _json_value((body or b"").decode())
+    except ValueError:
         return {}
     if not isinstance(members, dict):
         return {}
@@ -74,6 +77,27 @@ def _decoded(body: bytes | None) -> dict:
     return {"csv": _text(members.get("csv", "")), "charts": [*map(_spec, charts)] if isinstance(charts, list) else None}
 
 
+def _json_value(text: str) -> object:
+    """JSON of any depth. Where that exceeds the decoder's stack, deep parts are checked apart and read as null."""
+    decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse).decode
+    try:
+        return decode(text)
+    except RecursionError:
+        kept, open_at = [], []
+        for token in _BRACKET_OR_OTHER.findall(text):
+            if token in ("[", "{"):
+                open_at.append(len(kept))
+            kept.append(token)
+            if token in ("]", "}") and open_at:
+                start = open_at.pop()
+                if open_at and len(open_at) % _LEVELS_AT_ONCE == 0:
+                    decode("".join(kept[start:]))
+                    kept[start:] = ["null"]
+        if open_at:
+            raise ValueError("A bracket is left open.") from None
+        return decode("".join(kept))
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON.")
 
