@@ -81,7 +81,7 @@ def _choice(value: Column, sections: Column) -> Column:
 
     def holds(section: Column) -> Column:
         relation, bound = (F.regexp_extract(section, _CONDITION, no) for no in (1, 2))
-        difference = value - bound.try_cast("double")
+        difference = value - F.nullif(bound, F.lit("")).try_cast("double")
         return relation.contains(F.when(difference < 0, "<").when(difference > 0, ">").when(difference == 0, "="))
 
     def choice(section: Column, shows_sign: Column) -> Column:

@@ -80,7 +80,7 @@ def literal_text(code: Column) -> Column:
 def _decimal(spelt: Column) -> Column:
     """A number's ``digits`` without leading zeros, and the power of ten of the first, its ``magnitude``."""
     mantissa = F.substring_index(F.upper(spelt), "E", 1)
-    exponent = F.zeroifnull(F.split_part(F.upper(spelt), F.lit("E"), F.lit(2)).try_cast("int"))
+    exponent = F.zeroifnull(F.get(F.split(spelt, "[Ee]"), 1).try_cast("int"))
     scale = exponent - F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
     return let(F.ltrim(F.replace(mantissa, F.lit(".")), F.lit(" +-0")), lambda digits: F.struct(
         digits.alias("digits"), F.when(digits != "", F.length(digits) - 1 + scale).alias("magnitude")
@@ -162,7 +162,7 @@ def _exponent_text(exponent: Column, mask: Column) -> Column:
 def _fraction(size: Column, mask: Column) -> Column:
     """The nearest fraction whose denominator fits its mask or is given by it, after the whole part if there is one."""
     whole_mask, top_mask, bottom_mask = (F.regexp_extract(mask, _FRACTION, no) for no in (1, 2, 3))
-    given = F.nullif(bottom_mask.try_cast("double"), F.lit(0))
+    given = F.when(bottom_mask.rlike("[1-9]"), bottom_mask).cast("double")
 
     def nearest_over(bottom: Column) -> Column:
         top = F.round(size * bottom)
