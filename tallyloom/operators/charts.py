@@ -36,9 +36,7 @@ SPECS_PER_BAND = 2_000
 
 _CHART_FIELDS = "chart_pos int, kind string, title string"
 _OUTCOMES_TYPE = f"array<struct<{_CHART_FIELDS}, error string, pie_no int>>"
-_SERIES_TYPE = f"""array<struct<
-    {_CHART_FIELDS}, series_pos int, series string, key_no int, measure_no int, sum_no int, pie_no int
->>"""
+_SERIES_TYPE = f"array<struct<{_CHART_FIELDS}, series_pos int, series string, sum_no int, pie_no int>>"
 
 
 class Charts(NamedTuple):
@@ -108,14 +106,11 @@ class ChartList:
         ranked = over_groups(stage(sums), [*within, "key_no"], slot_names, **folds)
         wholes = _at_places({no: pie_whole(F.col(f"sum{name}"), F.col(f"min{name}")) for no, name in sliced.items()})
         by_key = [[series for series in self._series if series["key_no"] == no] for no in range(len(self._keys))]
-        points = _spread(
-            ranked.withColumnRenamed("key_no", "own_key_no"),
-            series=F.get(constant(by_key, f"array<{_SERIES_TYPE}>"), "own_key_no"),
-            label=slot_label(slot_names),
-            value=F.get(as_doubles(self._sum_names()), "sum_no"),
-            whole=F.when(F.col("kind") == "pie", F.get(wholes, "sum_no")),
-        )
-        return points.select(*within, *POINT_COLUMNS)
+        own_series = F.get(constant(by_key, f"array<{_SERIES_TYPE}>"), "key_no")
+        named = ranked.select("*", slot_label(slot_names).alias("label"), F.inline(own_series))
+        valued = named.withColumn("value", F.get(as_doubles(self._sum_names()), "sum_no"))
+        whole = F.when(F.col("kind") == "pie", F.get(wholes, "sum_no"))
+        return _with_share(valued, whole).select(*within, *POINT_COLUMNS)
 
     def grouped(self) -> Charts:
         """One point per measure and distinct key. Rows without a key are left out, also from a pie's whole."""
@@ -135,27 +130,26 @@ class ChartList:
             return self._only_failures()
         rows = self._rows.select(column(order).alias("_order"), *self._keys, *self._measures)
         wholes = stage(rows.agg(_doubles([whole_of(measure) for _, measure in self._pies]).alias("wholes")))
-        labels = ", ".join(f"string({key})" for key in self._keys)
-        points = _spread(
-            over_groups(rows, [], ["_order"], pos=position()),
-            series=constant(self._series, _SERIES_TYPE),
-            label=F.expr(f"elt(key_no + 1, {labels})"),
-            value=F.get(as_doubles(self._measures), "measure_no"),
-            whole=F.get(wholes.scalar(), "pie_no"),
+        cells = ", ".join(
+            f"{no}, string({self._keys[series['key_no']]}), {self._summed[series['key_no']][series['sum_no']]}"
+            for no, series in enumerate(self._series)
         )
+        spread = f"stack({len(self._series)}, {cells}) AS (series_no, label, value)"
+        values = over_groups(rows, [], ["_order"], pos=position()).selectExpr("pos", spread)
+        named = values.withColumn("own", F.get(constant(self._series, _SERIES_TYPE), "series_no")).select("*", "own.*")
+        points = _with_share(named, F.get(wholes.scalar(), "pie_no"))
         drawn = points.where("kind != 'pie' OR whole IS NOT NULL")
         return Charts(self._outcomes_given(wholes), drawn.select(*POINT_COLUMNS))
 
     def _add_series(self, chart: dict, key_no: int, names: Sequence[str], all_measures: Sequence[str]) -> None:
         summed = self._summed[key_no]
         for series_pos, name in enumerate(names, 1):
-            measure_no = all_measures.index(name)
-            measure = self._measures[measure_no]
+            measure = self._measures[all_measures.index(name)]
             if measure not in summed:
                 summed.append(measure)
             if chart["kind"] == "pie":
                 chart["pie_no"] = self._pies.setdefault((key_no, measure), len(self._pies))
-            numbers = {"key_no": key_no, "measure_no": measure_no, "sum_no": summed.index(measure)}
+            numbers = {"key_no": key_no, "sum_no": summed.index(measure)}
             self._series.append(chart | numbers | {"series_pos": series_pos, "series": name})
 
     def _sum_names(self) -> list[str]:
@@ -178,10 +172,8 @@ class ChartList:
         return Charts(self._outcomes_given(no_wholes), _no_rows(one_row, POINT_COLUMNS))
 
 
-def _spread(ranked: DataFrame, series: Column, **point: Column) -> DataFrame:
-    """Make each ranked row a point for every entry of ``series``, given its ``label``, ``value`` and ``whole``."""
-    points = ranked.select("*", F.inline(series)).withColumns(point)
-    return points.withColumn("pct", share(F.col("value"), F.col("whole")))
+def _with_share(points: DataFrame, whole: Column) -> DataFrame:
+    return points.withColumn("whole", whole).withColumn("pct", share(F.col("value"), F.col("whole")))
 
 
 def _at_places(values: Mapping[int, Column]) -> Column:
