@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import batched, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType
 
@@ -18,10 +18,13 @@ from tallyloom.staging import is_staged_within
 
 ROWS_PER_PAGE = 64
 ROW_GROUP_BYTES = 8 << 20
+INDEXED_KEY_BYTES = 1024
 
-# Keys become part of a query plan. A batch with more than these is narrowed by `covering_ranges` instead.
+# Keys become part of a query plan, and a scan's filter must fit into one generated method. A batch
+# that needs more keys or scans than these is narrowed by `covering_ranges` instead.
 MAX_KEYS = 1 << 15
-KEYS_PER_SCAN = 1 << 12
+MAX_SCANS = 16
+COMPARISONS_PER_SCAN = 512
 COVERING_RANGES = 64
 
 # About what a page takes at least. With a key for every page, looking them up would save nothing.
@@ -30,6 +33,7 @@ SMALL_TABLE_BYTES = 1 << 20
 
 _PRUNABLE = IntegralType | StringType | DateType
 _LONGEST_LIST = 128
+_SETS_PER_SCAN = 32
 
 
 def in_key_order(frame: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -42,8 +46,12 @@ def in_key_order(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def lookup_options(keys: Sequence[str]) -> dict[str, object]:
     """Parquet options for a table that is searched by ``keys``. A dictionary of them would be decoded once per key."""
-    sizes = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.row.count.limit": ROWS_PER_PAGE}
-    return sizes | {f"parquet.enable.dictionary#{key}": False for key in keys}
+    return {
+        "parquet.block.size": ROW_GROUP_BYTES,
+        "parquet.page.row.count.limit": ROWS_PER_PAGE,
+        "parquet.columnindex.truncate.length": INDEXED_KEY_BYTES,
+        **{f"parquet.enable.dictionary#{key}": False for key in keys},
+    }
 
 
 def rows_near(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], n_bytes: int | None = None) -> DataFrame:
@@ -54,7 +62,8 @@ def rows_near(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], n_bytes
     types = {key: stored.schema[key].dataType for key in keys if isinstance(stored.schema[key].dataType, _PRUNABLE)}
     if not types:
         return stored
-    n_worthwhile = MAX_KEYS if n_bytes is None else min(n_bytes // PAGE_BYTES, MAX_KEYS)
+    list_size, keys_per_scan = _filter_sizes(stored.sparkSession, len(types))
+    n_worthwhile = min(MAX_KEYS, MAX_SCANS * keys_per_scan, MAX_KEYS if n_bytes is None else n_bytes // PAGE_BYTES)
     values = wanted.select(*(column(key).try_cast(kind).alias(key) for key, kind in types.items()))
     points = values.toDF(*(f"key{no}" for no in range(len(types)))).dropna().distinct()
     first_points = points.orderBy(*points.columns).limit(n_worthwhile + 1)
@@ -62,9 +71,7 @@ def rows_near(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], n_bytes
     if len(literals) > n_worthwhile:
         is_small = n_bytes is not None and n_bytes <= SMALL_TABLE_BYTES
         return stored if is_small else stored.where(covering_ranges(values, next(iter(types))))
-    # Spark hands Parquet a longer list than this as a whole, and Parquet then prunes only by its two ends.
-    list_size = min(int(stored.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")), _LONGEST_LIST)
-    scans = [stored.where(_is_any(list(types), own, max(list_size, 1))) for own in batched(literals, KEYS_PER_SCAN)]
+    scans = [stored.where(_is_any(list(types), own, list_size)) for own in batched(literals, keys_per_scan)]
     return reduce(DataFrame.union, scans) if scans else stored.limit(0)
 
 
@@ -83,6 +90,17 @@ def covering_ranges(frame: DataFrame, key: str) -> Column:
     return F.expr(_either([f"{quoted(key)} >= {low} AND {quoted(key)} <= {high}" for low, high in bounds] or ["false"]))
 
 
+def _filter_sizes(spark: SparkSession, n_columns: int) -> tuple[int, int]:
+    """How many keys go into one IN list, and how many into one scan.
+
+    Beyond the session's threshold Parquet prunes by a list's two ends only. A list that is long enough
+    to become a hash set is one comparison, so a session that allows such lists needs fewer scans.
+    """
+    list_size = min(max(int(spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")), 1), _LONGEST_LIST)
+    uses_sets = n_columns == 1 and list_size > int(spark.conf.get("spark.sql.optimizer.inSetConversionThreshold"))
+    return list_size, _SETS_PER_SCAN * list_size if uses_sets else max(COMPARISONS_PER_SCAN // n_columns, 1)
+
+
 def _literal(name: str, kind: DataType) -> Column:
     """A column's value as SQL text. Hexadecimal keeps any character from meaning something to the parser."""
     if isinstance(kind, IntegralType):

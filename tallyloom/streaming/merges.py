@@ -101,8 +101,7 @@ def stream_sheet_totals(changes: DataFrame, sheets: TableSet, folder: str, every
 
     def write_batch(batch: DataFrame, store: Store) -> None:
         named = stage(batch.where("selector IN ('category', 'value')").withColumn("table_id", F.col("sheet_id")))
-        _adopt_new_sheets(store, sheets, named)
-        tables = stage(store.matching("sheets", named, "table_id"))
+        tables = _stored_sheets(store, sheets, named)
         offered = stage(picks.latest_picks(named, tables))
         stored = stage(store.matching("picks", offered, "table_id"))
         current = stage(picks.newest(stored.unionByName(offered)))
@@ -118,15 +117,21 @@ def stream_sheet_totals(changes: DataFrame, sheets: TableSet, folder: str, every
     return run_stream(changes, folder, write_batch, every)
 
 
-def _adopt_new_sheets(store: Store, sheets: TableSet, named: DataFrame) -> None:
-    """Copy sheets into the store with their default roles: all at first, later the ``named`` ones that it lacks."""
-    tables, rows = sheets.tables.select("table_id", "headings"), sheets.rows
-    if "sheets" in store:
-        unknown = stage(store.unseen("sheets", named, "table_id"))
-        tables = rows_near(tables, unknown, ["table_id"]).join(unknown, "table_id", "left_semi")
-        if tables.isEmpty():
-            return
-        rows = rows_near(rows, unknown, ["table_id"])
+def _stored_sheets(store: Store, sheets: TableSet, named: DataFrame) -> DataFrame:
+    """The ``named`` sheets with their default roles. The store adopts all sheets at first, and later those it lacks."""
+    headings = sheets.tables.select("table_id", "headings")
+    if "sheets" not in store:
+        _adopt(store, headings, sheets.rows)
+    known = stage(store.matching("sheets", named, "table_id"))
+    unknown = named.join(known, "table_id", "left_anti")
+    pasted_since = rows_near(headings, unknown, ["table_id"]).join(unknown, "table_id", "left_semi")
+    if pasted_since.isEmpty():
+        return known
+    _adopt(store, pasted_since, rows_near(sheets.rows, unknown, ["table_id"]))
+    return stage(store.matching("sheets", named, "table_id"))
+
+
+def _adopt(store: Store, tables: DataFrame, rows: DataFrame) -> None:
     tables = stage(tables)
     rows = TableSet(tables, rows).rows_with(tables.select("table_id"))
     roles = lenient.default_roles(lenient.profile(TableSet(tables, rows)))

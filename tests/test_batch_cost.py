@@ -110,7 +110,7 @@ def test_a_batch_does_not_pay_for_the_history(spark, tmp_path, records_moved, ma
     assert 0 < costs[1] < costs[0] + (TENFOLD - SMALL) / 10
 
 
-@pytest.mark.parametrize("key", ["id * 7", "hex(xxhash64(id))"])
+@pytest.mark.parametrize("key", ["id * 7", "repeat('folder/', 12) || hex(xxhash64(id))"])
 def test_scattered_keys_cost_a_page_each_in_a_store_of_any_size(spark, tmp_path, records_moved, key):
     for size in (200_000, 2_000_000):
         rows = Upsert(spark.range(size).selectExpr(f"{key} AS key", "id"), ["key"])

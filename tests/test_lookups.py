@@ -21,7 +21,8 @@ NAMES = ["odd.name", "no", "day"]
 @pytest.mark.parametrize("max_keys", [2, 1000])
 @pytest.mark.parametrize("keys", [["odd.name"], ["no"], ["day", "odd.name", "no"]])
 def test_lookups_are_exact_under_every_plan(spark, tmp_path, monkeypatch, keys, max_keys):
-    for name, value in {"MAX_KEYS": max_keys, "KEYS_PER_SCAN": 4, "PAGE_BYTES": 1, "SMALL_TABLE_BYTES": 0}.items():
+    limits = {"MAX_KEYS": max_keys, "COMPARISONS_PER_SCAN": 6, "PAGE_BYTES": 1, "SMALL_TABLE_BYTES": 0}
+    for name, value in limits.items():
         monkeypatch.setattr(lookups, name, value)
     schema = "`odd.name` string, no bigint, day date"
     asked = [*ROWS[::14], ROWS[-1], ("absent", 5, date(2000, 1, 1)), (None, None, None)]
