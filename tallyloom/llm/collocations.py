@@ -7,7 +7,7 @@ that given the other. A phrase is as strong as its weakest cut. All counts come
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import settled
@@ -19,6 +19,7 @@ from tallyloom.session import task_slots
 from tallyloom.staging import stage
 
 PERFECT_SCORE = 1_000_000
+LEVELS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,19 @@ def mine_collocations(documents: DataFrame, phrasing: Phrasing = Phrasing()) ->
 def top_collocations(collocations: DataFrame, n_phrases: int) -> DataFrame:
     """Each language's first ``n_phrases`` by highest score, then highest count, then bytes, with their ``rank``.
 
-    Lanes of a language are ranked first, so that no task sees more of it than their leaders.
+    A histogram of scores rules out most phrases where they lie. The others, which may be many if scores
+    tie, are ranked in lanes first, so that no task sees more of a language than the lanes' leaders.
     """
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.col("score") + 1))
+    levels = collocations.groupBy("lang", level.alias("level")).count()
+    n_ahead = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level"))) - F.col("count")
+    open_levels = levels.withColumn("n_ahead", n_ahead).where(F.col("n_ahead") < n_phrases)
+    lowest = open_levels.groupBy("lang").agg(F.min("level").alias("lowest"))
+    contenders = lookup_join(collocations, lowest, ["lang"], F.col("phrase")).where(level >= F.col("lowest"))
+
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    dealt = collocations.withColumn("lane", F.pmod(F.xxhash64("phrase"), F.lit(task_slots(collocations.sparkSession))))
-    leaders = first_rows(dealt, ["lang", "lane"], order, n_phrases).drop("lane", "pos")
+    dealt = contenders.withColumn("lane", F.pmod(F.xxhash64("phrase"), F.lit(task_slots(collocations.sparkSession))))
+    leaders = first_rows(dealt, ["lang", "lane"], order, n_phrases).drop("lowest", "lane", "pos")
     ranked = first_rows(leaders, ["lang"], order, n_phrases)
     return ranked.selectExpr("lang", "bigint(pos) AS rank", "* EXCEPT (lang, pos)")
 
