@@ -1,3 +1,5 @@
+"""The notices here are made up for the tests, and some are deliberately garbled."""
+
 import random
 import re
 from itertools import pairwise
