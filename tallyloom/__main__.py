@@ -36,7 +36,7 @@ from tallyloom.staging import staging_scope
 def report(spark: SparkSession, args: argparse.Namespace) -> Store:
     """Run the report that a JSON config defines."""
     spec = ReportSpec.from_config(json.loads(args.config.read_text(encoding="utf-8")))
-    bundle = run_report(spark, spec, args.run_time, args.output)
+    bundle = run_report(spark, spec, args.run_time, args.output, args.max_record_bytes)
     return bundle_workbook(bundle) if args.workbook else bundle
 
 
@@ -91,6 +91,7 @@ def parser() -> argparse.ArgumentParser:
         options[command].set_defaults(command=command)
 
     options[report].add_argument("config", type=Path, help="a JSON file with data_source, report_name and charts")
+    options[report].add_argument("--max-record-bytes", type=int, help="quarantine longer records in fragments")
     options[query].add_argument("name", choices=sorted(ready_made()), metavar="name", help="one of: %(choices)s")
     options[analyze].add_argument("--charts", type=json.loads, default=[], help="a JSON list of chart specs")
     options[export].add_argument("--format", choices=FORMATS, default="xlsx")
