@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import binary_of, expand, lists_of, mix, offsets_of, run_offsets, true_runs, value_sizes
 from tallyloom.llm.automata import END, CountTransducer, Ngrams, symbol_hashes, symbol_table
 from tallyloom.llm.frames import map_batches, map_groups, map_partitions, with_computed
-from tallyloom.operators.joins import lookup_join
+from tallyloom.operators.joins import LANES_PER_SLOT, lookup_join
 from tallyloom.session import task_slots
 from tallyloom.staging import stage
 
@@ -31,7 +31,7 @@ BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 
 TEXT_PER_SHARD = 3 << 20
 TEXT_PER_RANGE = 6 << 20
-RANGES_PER_TASK = 4
+RANGES_PER_TASK = 2
 LOOKUPS_PER_LANE = 200_000
 
 # N-grams are dealt into this many transducers at most, so that none is tiny. More ranges take more passes.
@@ -90,7 +90,9 @@ class NgramCounts:
 
         lane_key, salt = ["range_no", "lane"], F.xxhash64(*rows.columns)
         routed = stage(with_computed(rows, route, "range_no bigint", "path"))
-        lanes = stage(routed.groupBy("range_no").agg(F.ceil(F.count("*") / LOOKUPS_PER_LANE).alias("n_lanes")))
+        even_share = routed.count() // (LANES_PER_SLOT * task_slots(rows.sparkSession)) + 1
+        n_lanes = F.ceil(F.count("*") / min(even_share, LOOKUPS_PER_LANE))
+        lanes = stage(routed.groupBy("range_no").agg(n_lanes.alias("n_lanes")))
         dealt = lookup_join(routed, lanes, ["range_no"], salt).withColumn("lane", F.pmod(salt, "n_lanes"))
         copies = self.transducers.join(lanes, "range_no").selectExpr("*", "explode(sequence(0L, n_lanes - 1)) AS lane")
         schema = routed.drop("range_no").withColumn("count", F.lit(None).cast("bigint")).schema
@@ -105,12 +107,12 @@ def count_ngrams(texts: DataFrame, max_words: int, min_count: int = 1, sample_si
     """
     texts = texts.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
     ranges = _prefix_ranges(texts, max_words, sample_size)
-    n_tasks = max(task_slots(texts.sparkSession), ranges.n_ranges // RANGES_PER_TASK)
+    n_tasks = max(task_slots(texts.sparkSession), math.ceil(ranges.n_ranges / RANGES_PER_TASK))
 
     def gathered(dealt: DataFrame, width: int) -> DataFrame:
         """Transducers that span ``width`` ranges go to as many groups, so a group is always about one range's work."""
         group = F.col("range_no") + F.spark_partition_id() % width
-        return dealt.withColumn("range_no", group).repartition(n_tasks, "range_no")
+        return dealt.withColumn("range_no", group).repartitionById(n_tasks, F.expr(f"int(range_no % {n_tasks})"))
 
     width = math.ceil(ranges.n_ranges / FAN_OUT)
     groups = gathered(map_partitions(texts, partial(_deal_shards, max_words, ranges, width), _TRANSDUCERS), width)
