@@ -26,6 +26,9 @@ _SLOT = rf"{_GENERAL}|{_FRACTION}|{_EXPONENT}|[#0?],*+"
 _SLOT_MARK = "\uffff"
 _GENERAL_DIGITS, _GENERAL_MANTISSA_PLACES = 10, 5
 
+# Any smaller number shows as zero too, and its exponent could overflow.
+_LEAST_EXPONENT = -(10**9)
+
 # A continued fraction's denominators grow at least as fast as the Fibonacci numbers.
 _TERMS_PER_DIGIT = 5
 
@@ -79,10 +82,11 @@ def literal_text(code: Column) -> Column:
 
 def _decimal(spelt: Column) -> Column:
     """A number's ``digits`` without leading zeros, and the power of ten of the first, its ``magnitude``."""
-    mantissa = F.substring_index(F.upper(spelt), "E", 1)
-    exponent = F.zeroifnull(F.get(F.split(spelt, "[Ee]"), 1).try_cast("int"))
+    mantissa = F.regexp_extract(spelt, r"[\d.]++", 0)
+    stated = F.zeroifnull(F.get(F.split(spelt, "[Ee]"), 1).try_cast("double"))
+    exponent = F.greatest(stated, F.lit(_LEAST_EXPONENT)).try_cast("int")
     scale = exponent - F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
-    return let(F.ltrim(F.replace(mantissa, F.lit(".")), F.lit(" +-0")), lambda digits: F.struct(
+    return let(F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0")), lambda digits: F.struct(
         digits.alias("digits"), F.when(digits != "", F.length(digits) - 1 + scale).alias("magnitude")
     ))
 

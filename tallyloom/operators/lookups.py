@@ -11,7 +11,7 @@ from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, StringType
 
 from tallyloom.functions.columns import column, quoted
 from tallyloom.staging import is_staged_within
@@ -31,7 +31,7 @@ COVERING_RANGES = 64
 PAGE_BYTES = 512
 SMALL_TABLE_BYTES = 1 << 20
 
-_PRUNABLE = IntegralType | StringType | DateType
+_PRUNABLE = IntegralType | DecimalType | StringType | DateType
 _LONGEST_LIST = 128
 _SETS_PER_SCAN = 32
 

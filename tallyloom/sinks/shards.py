@@ -73,8 +73,9 @@ def export_table(
     n_ranges = max(n_shards or task_slots(spark), math.ceil(n_rows / (FULL_SHARDS_PER_TASK * max_rows)))
     if n_ranges > MAX_SHARDS:
         raise ValueError(f"More than {MAX_SHARDS} ranges would not sort by name; ask for fewer or larger shards.")
-    ranged = with_range(nan_to_null(frame), column(order), n_ranges, n_rows)
-    rows = ranged.repartitionById(n_ranges, "_range").sortWithinPartitions(column(order)).drop("_range")
+    packed = nan_to_null(frame).select(column(order).alias("place"), F.struct("*").alias("row"))
+    ranged = with_range(packed, F.col("place"), n_ranges, n_rows)
+    rows = ranged.repartitionById(n_ranges, "_range").sortWithinPartitions("place").select("row.*")
     rows = rows if keep_order else rows.drop(order)
     store, offsets = Store(spark, folder).cleared(), partial(_offsets, ranged, max_rows)
     in_parallel(spark, [

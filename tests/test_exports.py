@@ -95,6 +95,12 @@ def test_shards_have_a_bounded_size_and_number_their_rows(spark, tmp_path, file_
     assert read_export(spark, tmp_path).where("pos = id + 1 AND id % 2 = 1").count() == 25_000
 
 
+def test_columns_may_have_the_names_of_working_ones(spark, tmp_path):
+    frame = spark.range(9).selectExpr("-id AS _key", "id AS _range", "id AS row", "id AS `odd.name`")
+    export_table(frame, "_key", tmp_path, n_shards=3)
+    assert_rows(read_export(spark, tmp_path), [(-no, no, no, no, 9 - no) for no in range(9)])
+
+
 def test_a_lone_column_keeps_its_null_rows(spark, tmp_path):
     export_table(table(spark, "id int, pos int", [(1, 5), (2, None), (3, 7)]), "id", tmp_path, keep_order=False)
     assert_rows(read_export(spark, tmp_path), [(5, 1), (None, 2), (7, 3)])

@@ -46,6 +46,8 @@ BY_HAND = [
     ("0", "1e40", "1" + "0" * 40),
     ("0.0", "0." + "9" * 60, "1.0"),
     ("0.00", "1e999", "1e999"),
+    ("0.00", "1.25e-2147483648", "0.00"),
+    ("0-0", " +12 ", "1-2"),
 ]
 
 
