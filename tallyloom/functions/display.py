@@ -1,7 +1,7 @@
 """Workbook cells as a spreadsheet displays them in US English, following their number format.
 
 A format has up to four sections: positive, negative, zero and text, or sections with conditions.
-`masks` shows a number in the chosen section. A date's section is cut into tokens, each showing its part.
+`masks` shows a number in the chosen section, and `time_masks` a date, time of day or duration.
 """
 
 from functools import partial
@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import let
-from tallyloom.functions.masks import LITERAL, between, laid_out, layout, literal_text, literals_around
+from tallyloom.functions.masks import LITERAL, between, laid_out, layout, literals_around
 from tallyloom.functions.numbers import finite, shortest_text
+from tallyloom.functions.time_masks import DAY, SECOND, shows_date, shows_time, time_text
 
 _SECTION = rf"((?:{LITERAL}|[^;])*+)"
 _CONDITION = r"\[([<>=]++)([^\]]++)\]"
-_ELAPSED = r"\[(?i:h++|m++|s++)\]"
-_DATE_TOKEN = rf"(?is){LITERAL}|AM/PM|y++|m++|d++|h++|s++|."
 
-_SECONDS_PER_DAY = 86_400
+# More days than these would overflow a count of microseconds.
+_MAX_DAYS = 10**8
 
 
 def formatted(number: Column, code: str) -> Column:
@@ -36,14 +36,37 @@ def formatted(number: Column, code: str) -> Column:
     return F.when(value.isNotNull(), let(_choice(value, sections), text))
 
 
+def formatted_time(moment: Column, code: str) -> Column:
+    """A column of dates or times in the first section of a format, such as ``d mmm yyyy`` or ``h:mm:ss.000 AM/PM``.
+
+    Null, and a date outside the years 1 to 9999, give null.
+    """
+    day_zero = F.lit("1970-01-01").cast("date")
+    elapsed = moment.cast("timestamp_ntz") - day_zero.cast("timestamp_ntz")
+    return time_text(_in_micros(elapsed), _sections(F.lit(code))[0], day_zero)
+
+
+def formatted_duration(length: Column, code: str) -> Column:
+    """A column of day-time intervals in a format, such as ``[h]:mm`` or ``mm:ss.0;(mm:ss.0);"on time"``.
+
+    As in a spreadsheet, the bound of a condition counts days. Null gives null.
+    """
+
+    def text(micros: Column) -> Column:
+        days = micros / DAY
+        return let(_choice(days, _sections(F.lit(code))), partial(_time_text, micros, _day_zero(days, F.lit(False))))
+
+    return let(_in_micros(length), text)
+
+
 def displayed(cell: Column, kind: Column, code: Column) -> Column:
     """The text shown for a cell of this ``kind``. ``code`` is its number format or, for an error, its own text.
 
-    A number that its format cannot show, such as one beyond the range of doubles, is shown as it is stored.
+    A date is a ``number`` of days, or a ``number_1904`` in a workbook that counts them from 1904. A number
+    that its format cannot show, such as one beyond the range of doubles or the calendar, is shown as it is stored.
     """
     return (
-        F.when(kind == "number", F.coalesce(_number_text(cell, code), cell))
-        .when(kind == "date", _date_text(cell.cast("timestamp_ntz"), F.regexp_extract(code, _SECTION, 1)))
+        F.when(kind.startswith("number"), F.coalesce(_number_text(cell, code, kind == "number_1904"), cell))
         .when(kind == "boolean", F.upper(cell))
         .when(kind == "error", code)
         .when(code.contains(";"), F.coalesce(_string_text(cell, F.get(_sections(code), 3)), cell))
@@ -59,19 +82,35 @@ def _string_text(text: Column, section: Column) -> Column:
     return between(literals_around("@", section), text)
 
 
-def _number_text(cell: Column, code: Column) -> Column:
+def _number_text(cell: Column, code: Column, is_1904: Column) -> Column:
     value = finite(cell.try_cast("double"))
-    seconds = F.round(F.abs(value) * _SECONDS_PER_DAY).try_cast("long")
-    on_the_clock = F.timestamp_add("SECOND", seconds % _SECONDS_PER_DAY, F.lit("1970-01-01").cast("timestamp_ntz"))
+    micros = F.when(F.abs(value) < _MAX_DAYS, F.rint(value * DAY).cast("long"))
 
     def text(choice: Column) -> Column:
-        section = choice["section"]
-        duration = F.when(section.rlike(_ELAPSED), _date_text(on_the_clock, section, seconds))
-        return _signed(choice, duration.otherwise(laid_out(cell, layout(section))))
+        in_digits = _signed(choice, laid_out(cell, layout(choice["section"])))
+        as_time = _time_text(micros, _day_zero(value, is_1904), choice)
+        return F.when(shows_time(choice["section"]), as_time).otherwise(in_digits)
 
     return F.when(value.isNotNull(), let(let(_sections(code), partial(_choice, value)), text))
 
 
+def _time_text(micros: Column, day_zero: Column, choice: Column) -> Column:
+    """A negative time takes a minus like any number, but a negative date is one before ``day_zero``."""
+    is_early_date = choice["has_minus"] & shows_date(choice["section"])
+    text = time_text(F.when(is_early_date, micros).otherwise(F.abs(micros)), choice["section"], day_zero)
+    return F.concat(F.when(choice["has_minus"] & ~is_early_date, "-").otherwise(""), text)
+
+
+def _day_zero(days: Column, is_1904: Column) -> Column:
+    """The date from which ``days`` count. The 1900 system has a 29 February 1900, which the calendar lacks."""
+    from_1900 = F.when((days >= 0) & (days < 60), "1899-12-31").otherwise("1899-12-30")
+    return F.when(is_1904, "1904-01-01").otherwise(from_1900).cast("date")
+
+
+def _in_micros(length: Column) -> Column:
+    return (length.cast("interval second").cast("decimal(19,6)") * SECOND).cast("long")
+
+
 def _signed(choice: Column, text: Column) -> Column:
     return F.concat(F.when(choice["has_minus"], "-").otherwise(""), text)
 
@@ -94,48 +133,3 @@ def _choice(value: Column, sections: Column) -> Column:
     return F.when(sections[0].rlike(_CONDITION), choice(fitting, fitting.contains("[<0]"))).otherwise(
         choice(F.coalesce(own, sections[0]), own.isNotNull())
     )
-
-
-def _date_text(moment: Column, section: Column, elapsed_seconds: Column | None = None) -> Column:
-    """A date or time; with ``elapsed_seconds``, a duration whose bracketed unit counts all of them."""
-    tokens, day = F.regexp_extract_all(section, F.lit(_DATE_TOKEN), 0), moment.cast("date")
-    hour = F.when(section.rlike("(?i)AM/PM"), (F.hour(moment) + 11) % 12 + 1).otherwise(F.hour(moment))
-
-    def piece(token: Column, i: Column) -> Column:
-        letter, width = F.lower(F.substring(token, 1, 1)), F.length(token)
-
-        def padded(number: Column) -> Column:
-            return F.when(width > 1, F.lpad(number, 2, "0")).otherwise(number.cast("string"))
-
-        def named(short: str) -> Column:
-            return F.when(width == 3, F.date_format(day, short)).otherwise(F.date_format(day, short + short[0]))
-
-        def is_near(offset: int, neighbour: str) -> Column:
-            next_two = F.concat_ws("", F.get(tokens, i + offset), F.get(tokens, i + 2 * offset))
-            return next_two.rlike(rf"(?i)\A[^ymdhs]*{neighbour}")
-
-        clock = (
-            F.when((letter == "m") & (width <= 2) & (is_near(-1, "h") | is_near(1, "s")), padded(F.minute(moment)))
-            .when(letter == "h", padded(hour))
-            .when(letter == "s", padded(F.second(moment)))
-        )
-        if elapsed_seconds is not None:
-            return clock.when(token.rlike(_ELAPSED), _elapsed(elapsed_seconds, token)).otherwise(literal_text(token))
-        return (
-            clock.when((letter == "y") & (width > 2), F.lpad(F.year(day), 4, "0"))
-            .when(letter == "y", F.lpad(F.year(day) % 100, 2, "0"))
-            .when((letter == "m") & (width > 2), named("MMM"))
-            .when(letter == "m", padded(F.month(day)))
-            .when((letter == "d") & (width > 2), named("EEE"))
-            .when(letter == "d", padded(F.day(day)))
-            .when(F.upper(token) == "AM/PM", F.when(F.hour(moment) < 12, "AM").otherwise("PM"))
-            .otherwise(literal_text(token))
-        )
-
-    return F.array_join(F.transform(tokens, piece), "")
-
-
-def _elapsed(seconds: Column, token: Column) -> Column:
-    unit = F.when(token.rlike("[Hh]"), 3600).when(token.rlike("[Mm]"), 60).otherwise(1)
-    count = F.call_function("div", seconds, unit).cast("string")
-    return F.lpad(count, F.greatest(F.length(count), F.length(token) - 2), "0")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import labels, numbers
 from tallyloom.functions.columns import nan_to_null
-from tallyloom.functions.display import formatted
+from tallyloom.functions.display import formatted, formatted_duration, formatted_time
 from tallyloom.operators.rows import json_records, melt
 from tallyloom.queries.common import ROW_ID, ledger
 from tallyloom.sources.tables import read_table
@@ -52,6 +52,18 @@ def format_digit_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger(spark, data_dir).select(ROW_ID, *texts)
 
 
+def format_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each entry was booked and received, and the delay between, in a spreadsheet's date and time formats."""
+    booked_at, received_at = F.col("booked_at"), F.col("received_at")
+    return ledger(spark, data_dir).select(
+        ROW_ID,
+        formatted_time(booked_at, "dddd, mmmm d, yyyy").alias("booked_day_text"),
+        formatted_time(booked_at, "h:mm AM/PM").alias("booked_time_text"),
+        formatted_time(received_at, "yyyy-mm-dd hh:mm:ss.000").alias("received_text"),
+        formatted_duration(received_at - booked_at, "[h]:mm:ss.0").alias("delay_text"),
+    )
+
+
 def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of several types as preview text, chart keys and narrow headings."""
     value = F.col("value")

@@ -31,7 +31,8 @@ def sheet_rows(workbooks: DataFrame, n_aspects: int = 1, tab: str | None = None)
 
     That is the first in tab order unless ``tab`` names one. Row 0 is the header. It is as wide as the
     table and holds ``n_rows``, which is null if the file is no intact workbook with such a sheet.
-    Empty rows above the last value are there too, without cells.
+    Empty rows above the last value are there too, without cells. Where ``formats`` are read, dates
+    stay the numbers that their formats show.
     """
     ship_package()
     aspects = ", ".join(f"{name} array<string>" for name in ASPECTS[:n_aspects])
@@ -94,8 +95,8 @@ def _read_workbooks(n_aspects: int, tab: str | None, batches: Iterator[pa.Record
     for batch in batches:
         for table_id, content in zip(batch["table_id"], batch["content"]):
             try:
-                blocks = batched(_table_rows(xlsx.Worksheet(content.as_py(), tab), n_aspects), BLOCK_ROWS)
-                yield from [_to_batch(table_id, block) for block in blocks]
+                sheet = xlsx.Worksheet(content.as_py(), tab, dates_as_numbers="formats" in ASPECTS[:n_aspects])
+                yield from [_to_batch(table_id, block) for block in batched(_table_rows(sheet, n_aspects), BLOCK_ROWS)]
             except xlsx.DAMAGE:
                 yield _to_batch(table_id, [_row(0, [], n_aspects)])
 

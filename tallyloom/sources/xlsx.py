@@ -27,7 +27,7 @@ BUILT_IN_FORMATS = {
     12: "# ?/?", 13: "# ??/??", 14: "m/d/yy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 18: "h:mm AM/PM",
     19: "h:mm:ss AM/PM", 20: "h:mm", 21: "h:mm:ss", 22: "m/d/yy h:mm", 37: "#,##0 ;(#,##0)",
     38: "#,##0 ;[Red](#,##0)", 39: "#,##0.00;(#,##0.00)", 40: "#,##0.00;[Red](#,##0.00)", 45: "mm:ss",
-    46: "[h]:mm:ss", 47: "mm:ss", 48: "##0.0E+0", 49: "@",
+    46: "[h]:mm:ss", 47: "mm:ss.0", 48: "##0.0E+0", 49: "@",
 } | dict.fromkeys([*range(27, 37), *range(50, 59)], "m/d/yy")
 
 _PIECE_BYTES = 1 << 14
@@ -39,9 +39,14 @@ EMPTY: Cell = (None, None, None)
 
 
 class Worksheet:
-    """The ``tab`` of that name, or the first. Iterating gives row numbers and cells as (text, kind, number format)."""
+    """The ``tab`` of that name, or the first. Iterating gives row numbers and cells as (text, kind, number format).
 
-    def __init__(self, content: bytes, tab: str | None = None):
+    A date is its time to the second. With ``dates_as_numbers`` it stays a count of days, for its format
+    to show, and the numbers of a workbook that counts from 1904 have the kind ``number_1904``.
+    """
+
+    def __init__(self, content: bytes, tab: str | None = None, dates_as_numbers: bool = False):
+        self._dates_as_numbers = dates_as_numbers
         self._column_number, self._shows_date = cache(_column_number), cache(_shows_date)
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         if damaged := self._archive.testzip():
@@ -115,8 +120,12 @@ class Worksheet:
                 return "true" if stored in ("1", "true") else "false", "boolean", None
             case "e":
                 return "#N/A", "error", stored
-        if cell_type == "d":
-            return _second_text(datetime.fromisoformat(stored).replace(tzinfo=None)), "date", code
+        spelt_date = datetime.fromisoformat(stored).replace(tzinfo=None) if cell_type == "d" else None
+        if self._dates_as_numbers:
+            kind = "number_1904" if self._is_1904 else "number"
+            return repr(self._serial(spelt_date)) if spelt_date else stored, kind, code
+        if spelt_date:
+            return _second_text(spelt_date), "date", code
         if self._shows_date(code) and (moment := self._moment(float(stored))):
             return _second_text(moment), "date", code
         return stored, "number", code
@@ -129,6 +138,12 @@ class Worksheet:
         except (OverflowError, ValueError):
             return None
 
+    def _serial(self, moment: datetime) -> float:
+        """The inverse of `_moment`."""
+        is_before_leap_day = datetime(1899, 12, 31) <= moment < datetime(1900, 3, 1)
+        epoch = datetime(1904, 1, 1) if self._is_1904 else datetime(1899, 12, 31 if is_before_leap_day else 30)
+        return (moment - epoch) / timedelta(days=1)
+
     def _rich_text(self, item: Element) -> str:
         """Plain text, or its runs joined; phonetic guides are no part of it."""
         plain = item.findtext(self._text_tag)
