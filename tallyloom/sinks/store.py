@@ -48,15 +48,6 @@ class Upsert(Keyed):
     """`Keyed` rows that take the place of all stored rows with the same keys, which are never null."""
 
 
-def in_parts(frame: DataFrame, part: Column, *order: str) -> DataFrame:
-    """Lay a dataset out in one folder per value of ``part``, with its files sorted by ``order`` if there is one.
-
-    Both the sort's ranges and rebalancing split a part that is too large for one task.
-    """
-    labelled = frame.withColumn(PART, part)
-    return labelled.orderBy(PART, *order) if order else labelled.hint("rebalance", PART)
-
-
 class Store:
     """The datasets and facts of the folder's latest commit, plus what this object has written since."""
 
@@ -82,7 +73,7 @@ class Store:
 
     def superseded(self, name: str) -> list[str]:
         """The folders that earlier or stopped runs wrote for a dataset. No reader of the latest commit needs them."""
-        current = {path.split("/")[1] for path in self._datasets.get(name, {}).get("folders", ())}
+        current = set(map(_attempt_of, self._datasets.get(name, {}).get("folders", ())))
         attempts = filter(_ATTEMPT.fullmatch, Folder(self.spark, f"{self.folder}/{name}").names())
         return [f"{self.folder}/{name}/{attempt}" for attempt in attempts if attempt not in current]
 
@@ -107,8 +98,12 @@ class Store:
         return F.pmod(F.xxhash64(key), F.lit(self.facts.setdefault("buckets", task_slots(self.spark))))
 
     def by_key(self, frame: DataFrame, key: str, *order: str) -> DataFrame:
-        """Lay a dataset out so that `read_key` finds one key's rows without reading the rest."""
-        return in_parts(frame, self.bucket(key), key, *order)
+        """Lay a dataset out in a folder per bucket, so that `read_key` finds one key's rows without reading the rest.
+
+        The sort's ranges split a bucket that is too large for one task.
+        """
+        part = self.bucket(key).alias(PART, metadata={"order": [key, *order]})
+        return frame.select("*", part).orderBy(PART, key, *order)
 
     def read_key(self, name: str, key: str, value: object) -> DataFrame:
         """One key's rows of a dataset laid out `by_key`: one bucket is opened and its row groups are pruned."""
@@ -184,15 +179,18 @@ class Store:
         if isinstance(rows, Upsert):
             frame = frame.withColumn(VERSION, F.lit(self.version + 1))
         earlier = self._datasets[name] if adds and name in self else {}
+        written = self._write_folders(name, frame, sorted_by)
         self._datasets[name] = {
             "schema": frame.drop(PART).schema.jsonValue(),
             "keys": list(keys) if isinstance(rows, Upsert) else [],
             "sorted_by": sorted_by,
-            "folders": earlier.get("folders", {}) | self._write_folders(name, frame, sorted_by),
-            "n_writes": earlier.get("n_writes", 0) + 1,
+            "folders": earlier.get("folders", {}) | written,
+            "n_writes": earlier.get("n_writes", 0) + bool(written),
         }
         if PART not in frame.columns:
-            self._merge_full_tiers(name)
+            self._merge_full_tiers(name, lambda tier: in_key_order(tier, sorted_by or tier.columns[:1]))
+        elif written:
+            self._merge_full_tiers(name, lambda tier: self.by_key(tier, *frame.schema[PART].metadata["order"]))
 
     def _write_folders(self, name: str, frame: DataFrame, sorted_by: Sequence[str]) -> dict[str, str | None]:
         attempt = f"{name}/{uuid.uuid4().hex}"
@@ -204,16 +202,21 @@ class Store:
         entries = (entry for entry in Folder(self.spark, target).names() if entry.startswith(f"{PART}="))
         return {f"{attempt}/{entry}": entry.partition("=")[2] for entry in entries}
 
-    def _merge_full_tiers(self, name: str) -> None:
-        """Like carrying in a count: each full tier of the newest folders becomes one, which is sorted."""
+    def _merge_full_tiers(self, name: str, lay_out: Callable[[DataFrame], DataFrame]) -> None:
+        """Like carrying in a count: each full tier of the newest writes becomes one, which is laid out anew."""
         dataset = self._datasets[name]
-        n_writes, sorted_by = dataset["n_writes"], dataset["sorted_by"]
+        n_writes = dataset["n_writes"]
         while n_writes % FOLDERS_PER_TIER == 0:
-            tier = self._current(name, self._scan(name, self.paths(name)[-FOLDERS_PER_TIER:]))
-            merged = self._write_folders(name, in_key_order(tier, sorted_by or tier.columns[:1]), sorted_by)
-            dataset["folders"] = dict.fromkeys(list(dataset["folders"])[:-FOLDERS_PER_TIER]) | merged
+            newest = list(dict.fromkeys(map(_attempt_of, dataset["folders"])))[-FOLDERS_PER_TIER:]
+            older = {path: part for path, part in dataset["folders"].items() if _attempt_of(path) not in newest}
+            tier = self._current(name, self._scan(name, self.paths(name)[len(older) :]))
+            dataset["folders"] = older | self._write_folders(name, lay_out(tier), dataset["sorted_by"])
             n_writes //= FOLDERS_PER_TIER
 
 
+def _attempt_of(path: str) -> str:
+    return path.split("/")[1]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

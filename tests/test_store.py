@@ -53,6 +53,20 @@ def test_one_key_is_read_from_its_bucket_alone(spark, tmp_path):
     assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
 
 
+def test_buckets_are_merged_in_tiers_and_empty_writes_add_no_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_TIER", 2)
+    n_rows = 0
+    for size in (0, 100, 100, 0, 100, 100, 100):
+        store, rows = Store(spark, tmp_path), spark.range(n_rows, n_rows + size).withColumn("key", F.col("id") % 50)
+        store.write(append={"rows": store.by_key(rows, "key", "id")}).commit()
+        n_rows += size
+        assert len({Path(path).parent for path in store.paths("rows")}) == (n_rows // 100).bit_count()
+    assert_rows(store.read("rows"), [(no, no % 50) for no in range(n_rows)])
+    found = store.read_key("rows", "key", 7)
+    assert_rows(found.select("id"), zip(range(7, n_rows, 50)))
+    assert len({Path(file).parent for file in found.inputFiles()}) == 2
+
+
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     outside = stage(spark.range(3))
     before = set(Path(shared_folder(spark)).iterdir())
