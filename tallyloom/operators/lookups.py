@@ -5,13 +5,14 @@ row group and page, and Spark hands it the batch's keys as equalities. So each k
 however the keys are scattered, and a key beyond the stored ones costs none.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
 from tallyloom.functions.columns import column, quoted
 from tallyloom.staging import is_staged_within
@@ -78,18 +79,33 @@ def rows_near(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], n_bytes
 def covering_ranges(frame: DataFrame, key: str) -> Column:
     """A filter of a few ranges that every ``key`` of ``frame`` passes, and that a Parquet scan can skip data by.
 
-    Numbers and dates far from the rest, such as those of late rows, get ranges of their own. Text gets one range.
+    Keys far from the rest, such as those of late rows, get ranges of their own.
     """
     kind, value = frame.schema[key].dataType, column(key)
-    place = F.unix_date(value) if isinstance(kind, DateType) else value if isinstance(kind, NumericType) else F.lit(0)
-    keys = frame.where(value.isNotNull()).select(value.alias("key"), place.cast("double").alias("place"))
-    spanned = keys.withColumn("span", keys.agg(F.array(F.min("place"), F.max("place"))).scalar())
-    stretches = spanned.groupBy(F.expr(f"width_bucket(place, span[0], span[1], {COVERING_RANGES})"))
-    ends = stretches.agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    keys = frame.where(value.isNotNull()).select(value.alias("key"))
+    stretch = _telling_prefix(keys) if isinstance(kind, StringType) else _equal_stretch(keys, kind)
+    ends = keys.groupBy(stretch).agg(F.min("key").alias("low"), F.max("key").alias("high"))
     bounds = ends.select(_literal("low", kind), _literal("high", kind)).collect()
     return F.expr(_either([f"{quoted(key)} >= {low} AND {quoted(key)} <= {high}" for low, high in bounds] or ["false"]))
 
 
+def _equal_stretch(keys: DataFrame, kind: DataType) -> Column:
+    """In which of `COVERING_RANGES` equal stretches, from the least to the greatest, a number or date ``key`` lies."""
+    place = (F.unix_date("key") if isinstance(kind, DateType) else F.col("key")).cast("double")
+    low, high = (F.lit(end).cast("double") for end in keys.agg(F.min(place), F.max(place)).first())
+    return F.width_bucket(place, low, high, COVERING_RANGES)
+
+
+def _telling_prefix(keys: DataFrame) -> Column:
+    """The longest start of a text ``key`` that takes at most `COVERING_RANGES` values. Its groups never overlap."""
+
+    def has_too_many(length: int) -> bool:
+        return keys.select(F.substring("key", 1, length)).distinct().count() > COVERING_RANGES
+
+    longest = min(keys.agg(F.max(F.length("key"))).first()[0] or 0, INDEXED_KEY_BYTES)
+    return F.substring("key", 1, bisect_left(range(1, longest + 1), True, key=has_too_many))
+
+
 def _filter_sizes(spark: SparkSession, n_columns: int) -> tuple[int, int]:
     """How many keys go into one IN list, and how many into one scan.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.cadence import Cadence
 from tallyloom.functions.columns import wall_clock
-from tallyloom.operators.lookups import ROWS_PER_PAGE
+from tallyloom.operators.lookups import COVERING_RANGES, MAX_KEYS, ROWS_PER_PAGE
 from tallyloom.plans import deliveries, periodic
 from tallyloom.plans.requests import answer_requests
 from tallyloom.sinks.store import Store, Upsert
@@ -120,6 +120,15 @@ def test_scattered_keys_cost_a_page_each_in_a_store_of_any_size(spark, tmp_path,
         assert found.count() == 500 <= records_moved(found.collect) <= 500 * ROWS_PER_PAGE
 
 
+def test_a_few_late_names_do_not_make_a_huge_batch_read_the_history(spark, tmp_path, records_moved):
+    size, n_recent = 600_000, MAX_KEYS + 1
+    name = "'drops/' || date_add(DATE'2022-01-01', int(id div 1000)) || '/' || lpad(id, 7, '0') || '.csv' AS key"
+    store = Store(spark, tmp_path).write(upsert={"rows": Upsert(spark.range(size).selectExpr(name), ["key"])})
+    wanted = spark.range(size - n_recent, size).union(spark.range(0, 500_000, 25_000)).selectExpr(name)
+    assert store.matching("rows", wanted, "key").count() == n_recent + 20
+    assert records_moved(store.near("rows", wanted, "key").count) <= n_recent + COVERING_RANGES * ROWS_PER_PAGE
+
+
 @pytest.mark.parametrize("make_job", [daily_totals, reloads, delivery_totals, sheet_totals])
 def test_a_batch_of_scattered_changes_does_not_pay_for_the_history(spark, tmp_path, records_moved, make_job):
     costs = []
