@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import binary_of, flat_bytes, lists_of
@@ -30,6 +30,7 @@ from tallyloom.operators.joins import lookup_join
 from tallyloom.staging import stage
 
 MAX_ERROR = (1 << 63) - 1
+N_PIVOTS = 6
 
 # Pivot distances are kept in single precision. Bounds are loosened by many times its relative error.
 _ROUNDING = 1e-6
@@ -42,6 +43,27 @@ class Codebooks:
     entries: np.ndarray
     pivots: np.ndarray
 
+    @classmethod
+    def of(cls, entries: np.ndarray, n_pivots: int) -> "Codebooks":
+        return cls(entries, np.stack([spread_pivots(book, n_pivots) for book in entries]))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, n_pivots: int = N_PIVOTS) -> "Codebooks":
+        """The codebooks that `to_table` listed. Pivots are chosen anew, which changes no code."""
+        listed = table.orderBy("part", "index").select("part", "entry").toArrow()
+        n_parts, entries = len(listed["part"].unique()) or 1, listed["entry"].combine_chunks()
+        width = len(entries[0]) if len(entries) else 1
+        components = entries.flatten().to_numpy()
+        integers = _exact_integers([components.min(initial=0), components.max(initial=0)], n_parts * width)
+        return cls.of(components.astype(integers).reshape(n_parts, -1, width), n_pivots)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The ``entry`` of each ``part`` and ``index``. Store it with the codes, which mean nothing without it."""
+        n_parts, n_entries, width = self.entries.shape
+        part, index = np.indices((n_parts, n_entries), np.int32).reshape(2, -1)
+        entry = lists_of(width * np.arange(len(part) + 1), self.entries.ravel().astype(np.int64))
+        return spark.createDataFrame(pa.table({"part": part, "index": index, "entry": entry}))
+
     def parts_of(self, vectors: pa.ListArray) -> np.ndarray:
         """A matrix per part, with a row per vector."""
         n_parts, _, width = self.entries.shape
@@ -58,7 +80,7 @@ class Compressed(NamedTuple):
 
 
 def compress_vectors(
-    vectors: DataFrame, n_parts: int = 16, n_entries: int = 64, n_rounds: int = 2, n_pivots: int = 6
+    vectors: DataFrame, n_parts: int = 16, n_entries: int = 64, n_rounds: int = 2, n_pivots: int = N_PIVOTS
 ) -> Compressed:
     """Add to rows of ``vec_id`` and ``vector``, an array of integers, their ``code`` and its squared ``error``.
 
@@ -72,8 +94,7 @@ def compress_vectors(
     """
     if not (1 <= n_entries <= 256 and n_parts >= 1 and n_pivots >= 1):
         raise ValueError("A code needs at least one part and one pivot, and 1 to 256 entries.")
-    rows = vectors.withColumn("vector", F.col("vector").cast("array<bigint>"))
-    rows = rows.where("forall(vector, x -> x IS NOT NULL)")
+    rows = _complete(vectors)
     books, measured = _seeded(rows, n_parts, n_entries, n_pivots), unused_name(rows, "pivot_distances")
     rows = stage(with_computed(rows, partial(_measure, books, measured), f"{measured} binary", "vector"))
     for _ in range(n_rounds):
@@ -82,6 +103,20 @@ def compress_vectors(
     return Compressed(books, coded.drop(measured))
 
 
+def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Add ``code`` and ``error`` to new rows under earlier codebooks. This takes one pass, so it suits streams.
+
+    Rows are dropped and padded as in `compress_vectors`. Both columns are null for a vector that is
+    longer than a code can stand for, and for all vectors if the codebooks are empty.
+    """
+    rows, (n_parts, n_entries, width) = _complete(vectors), codebooks.entries.shape
+    if not n_entries:
+        return rows.withColumns({"code": F.lit(None).cast("binary"), "error": F.lit(None).cast("bigint")})
+    coded = with_computed(rows, partial(_measure_and_encode, codebooks), "code binary, error bigint", "vector")
+    fits = F.size("vector") <= n_parts * width
+    return coded.withColumns({name: F.when(fits, F.col(name)) for name in ("code", "error")})
+
+
 def decompress_vectors(rows: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add the ``decoded`` vector that each ``code`` stands for; an empty one for a null code."""
     n_parts, _, width = codebooks.entries.shape
@@ -144,6 +179,17 @@ def _squared_distances(one: np.ndarray, other: np.ndarray | int) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)
 
 
+def _complete(vectors: DataFrame) -> DataFrame:
+    rows = vectors.withColumn("vector", F.col("vector").cast("array<bigint>"))
+    return rows.where("forall(vector, x -> x IS NOT NULL)")
+
+
+def _exact_integers(extremes: Iterable[int], n_dimensions: int) -> np.dtype:
+    """64-bit integers, or Python's own if a squared distance between such components could overflow them."""
+    largest = max(abs(int(value)) for value in extremes)
+    return np.dtype(object if (2 * largest) ** 2 * n_dimensions > MAX_ERROR else np.int64)
+
+
 def _cut(vectors: pa.ListArray, n_parts: int, width: int, integers: np.dtype) -> np.ndarray:
     matrix = matrix_of(vectors, n_parts * width).reshape(len(vectors), n_parts, width)
     return matrix.swapaxes(0, 1).astype(integers, order="C")
@@ -153,10 +199,9 @@ def _seeded(rows: DataFrame, n_parts: int, n_entries: int, n_pivots: int) -> Cod
     extents = F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
     longest, lowest, highest = (value or 0 for value in rows.agg(*extents).first())
     width = max(math.ceil(longest / n_parts), 1)
-    may_overflow = (2 * max(-lowest, highest)) ** 2 * n_parts * width > MAX_ERROR
+    integers = _exact_integers([lowest, highest], n_parts * width)
     seeds = rows.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(n_entries).select("vector").toArrow()
-    entries = _cut(seeds["vector"].combine_chunks(), n_parts, width, np.dtype(object if may_overflow else np.int64))
-    return Codebooks(entries, np.stack([spread_pivots(book, n_pivots) for book in entries]))
+    return Codebooks.of(_cut(seeds["vector"].combine_chunks(), n_parts, width, integers), n_pivots)
 
 
 def _measure(books: Codebooks, name: str, vectors: pa.ListArray) -> dict:
@@ -197,5 +242,14 @@ def _encode(books: Codebooks, vectors: pa.ListArray, measured: pa.Array) -> dict
     return {"code": _packed_rows(nearest.T.astype(np.uint8)), "error": error}
 
 
+def _measure_and_encode(books: Codebooks, vectors: pa.ListArray) -> dict:
+    """New vectors may be larger than those that the codebooks were fitted on, so each batch picks its integers."""
+    arrays, (n_parts, _, width) = (vectors.flatten().to_numpy(), books.entries, books.pivots), books.entries.shape
+    extremes = [extreme(array, initial=0) for array in arrays for extreme in (np.min, np.max)]
+    integers = _exact_integers(extremes, n_parts * width)
+    books = Codebooks(books.entries.astype(integers), books.pivots.astype(integers))
+    return _encode(books, vectors, **_measure(books, "measured", vectors))
+
+
 def _packed_rows(matrix: np.ndarray) -> pa.Array:
     return binary_of(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())

@@ -6,7 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.llm import queries, vector_codes
-from tallyloom.llm.vector_codes import MAX_ERROR, compress_vectors, decompress_vectors, with_group_error
+from tallyloom.llm.vector_codes import (
+    MAX_ERROR,
+    Codebooks,
+    compress_vectors,
+    decompress_vectors,
+    encode_vectors,
+    with_group_error,
+)
 from tests.compare import arrow_rows, rows_of, table
 from tests.llm.corpus import in_any_order, with_clashes
 
@@ -95,3 +102,51 @@ def test_fewer_rows_than_entries(spark):
 
 def test_an_empty_table(spark):
     assert compressed(table(spark, VECTORS, []), 16, 64) == ([], sha256().hexdigest())
+
+
+def stored_and_read(spark, codebooks, folder):
+    codebooks.to_table(spark).repartition(3).write.parquet(str(folder / "codebooks"))
+    return Codebooks.from_table(spark.read.parquet(str(folder / "codebooks")))
+
+
+@pytest.mark.parametrize("fitted_spread, new_spread", [(2, 2), (40, 2**62), (2**62, 40), (40, 10**9)])
+def test_stored_codebooks_encode_new_rows_like_brute_force(spark, tmp_path, fitted_spread, new_spread):
+    random = np.random.default_rng(1)
+    fitted, new = (random.integers(-spread, spread + 1, (60, 6)).tolist() for spread in (fitted_spread, new_spread))
+    codebooks, coded = compress_vectors(table(spark, VECTORS, enumerate(fitted)), 3, 10)
+    restored = stored_and_read(spark, codebooks, tmp_path)
+    assert restored.sha256() == codebooks.sha256()
+
+    def encoded(vector):
+        found = [
+            min(((vector[2 * part] - x) ** 2 + (vector[2 * part + 1] - y) ** 2, no) for no, (x, y) in enumerate(book))
+            for part, book in enumerate(codebooks.entries.tolist())
+        ]
+        return bytes(no for _, no in found), min(sum(error for error, _ in found), MAX_ERROR)
+
+    rows = list(enumerate(fitted + new))
+    again = sorted(rows_of(encode_vectors(table(spark, VECTORS, rows), restored)))
+    assert again == [(no, vector, *encoded(vector)) for no, vector in rows]
+    assert again[: len(fitted)] == sorted(rows_of(coded))
+
+
+def test_new_rows_of_any_shape_have_a_defined_code(spark, tmp_path):
+    fitted = table(spark, VECTORS, [(0, [0, 0]), (1, [4, 4])])
+    rows = [(1, None), (2, [1, None]), (3, []), (4, [5]), (4, [5]), (5, [2, 3]), (6, [1, 2, 3])]
+    new, codebooks = with_clashes(table(spark, VECTORS, rows)), compress_vectors(fitted, 2).codebooks
+    assert sorted(rows_of(encode_vectors(new, codebooks).select("vec_id", "code", "error"))) == [
+        (3, bytes([0, 0]), 0), (4, bytes([1, 0]), 1), (4, bytes([1, 0]), 1), (5, bytes([0, 1]), 5), (6, None, None)
+    ]
+    assert encode_vectors(new.limit(0), codebooks).isEmpty()
+    empty = stored_and_read(spark, compress_vectors(fitted.limit(0), 2).codebooks, tmp_path)
+    assert rows_of(encode_vectors(new, empty).select("code", "error")) == [(None, None)] * 5
+
+
+def test_a_stream_of_vectors_is_encoded(spark, tmp_path):
+    vectors = table(spark, VECTORS, [(no, [no, -no]) for no in range(9)])
+    codebooks, coded = compress_vectors(vectors, 2, 3)
+    vectors.write.parquet(str(tmp_path / "feed"))
+    stream = encode_vectors(spark.readStream.schema(VECTORS).parquet(str(tmp_path / "feed")), codebooks)
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    assert writer.start(str(tmp_path / "out")).awaitTermination(60)
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "out")))) == sorted(rows_of(coded))
