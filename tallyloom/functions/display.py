@@ -4,6 +4,7 @@ A format has up to four sections: positive, negative, zero and text, or sections
 `masks` shows a number in the chosen section, and `time_masks` a date, time of day or duration.
 """
 
+import re
 from functools import partial
 
 from pyspark.sql import Column
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import let
 from tallyloom.functions.masks import LITERAL, between, laid_out, layout, literals_around
 from tallyloom.functions.numbers import finite, shortest_text
-from tallyloom.functions.time_masks import DAY, SECOND, shows_date, shows_time, time_text
+from tallyloom.functions.time_masks import DAY, SECOND, fixed_time_text, shows_date, shows_time, time_text
 
 _SECTION = rf"((?:{LITERAL}|[^;])*+)"
 _CONDITION = r"\[([<>=]++)([^\]]++)\]"
@@ -43,7 +44,7 @@ def formatted_time(moment: Column, code: str) -> Column:
     """
     day_zero = F.lit("1970-01-01").cast("date")
     elapsed = moment.cast("timestamp_ntz") - day_zero.cast("timestamp_ntz")
-    return time_text(_in_micros(elapsed), _sections(F.lit(code))[0], day_zero)
+    return fixed_time_text(_in_micros(elapsed), re.match(_SECTION, code)[0], day_zero)
 
 
 def formatted_duration(length: Column, code: str) -> Column:

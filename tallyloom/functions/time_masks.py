@@ -5,6 +5,9 @@ time is rounded once, to the second or to the fraction of one that the section s
 reaches the minute, the day and the year. Units that no field shows are then cut off.
 """
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +22,21 @@ DAY = 24 * HOUR
 
 _FINEST_PLACES = 6
 _FIELD = r"\[(?:h++|m++|s++)\]|y++|m++|d++|h++|s++"
-_TOKEN = rf"(?is)({_FIELD})|(?<=s|s\])\.(0{{1,{_FINEST_PLACES}}})|(AM/PM|A/P)|{LITERAL}|."
+_TOKEN = rf"(?is)({_FIELD})|(?:(?<=s)|(?<=s\]))\.(0{{1,{_FINEST_PLACES}}})|(AM/PM|A/P)|{LITERAL}|."
 _FIELDS, _PLACES, _HALF_DAY = 1, 2, 3
 
+# A short m means minutes after hours or before seconds. This is sought in all fields, with that one in angle brackets.
+_AS_MINUTES = r"h\]?<mm?>|<mm?>\[?s"
+
+
+class _Time(NamedTuple):
+    """Microseconds since day zero and since midnight, the date, and whether the clock has twelve hours."""
+
+    elapsed: Column
+    of_day: Column
+    day: Column
+    has_half_days: Column
+
 
 def shows_time(section: Column) -> Column:
     """Whether a section has any field."""
@@ -39,66 +54,116 @@ def time_text(micros: Column, section: Column, day_zero: Column) -> Column:
     A date outside the years 1 to 9999 gives null.
     """
 
-    def text(rounded: Column) -> Column:
-        of_day = F.pmod(rounded, F.lit(DAY))
-        day = F.date_add(day_zero, _whole(rounded - of_day, DAY).cast("int"))
-        time = F.struct(
-            rounded.alias("elapsed"),
-            of_day.alias("of_day"),
-            day.alias("day"),
-            (_only(_HALF_DAY, section) != "").alias("has_half_days"),
-            F.regexp_extract_all(section, F.lit(_TOKEN), 0).alias("tokens"),
-            F.regexp_extract_all(F.lower(section), F.lit(_TOKEN), _FIELDS).alias("fields"),
-        )
-        return F.when(F.year(day).between(1, 9999) | ~shows_date(section), let(time, _joined_tokens))
+    def text(known: Column) -> Column:
+        time = _Time(*(known[name] for name in _Time._fields))
+        pieces = F.transform(known["tokens"], lambda token, no: _any_token(time, token, known["fields"], no))
+        return _within_calendar(time, section, F.array_join(pieces, ""))
 
-    half_step = F.pow(10, _FINEST_PLACES - F.length(_only(_PLACES, section))) / 2
-    return F.when(micros.isNotNull(), let(micros + half_step.cast("long"), text))
+    parts = (part.alias(name) for name, part in _rounded(micros, section, day_zero)._asdict().items())
+    tokens = F.regexp_extract_all(section, F.lit(_TOKEN), 0).alias("tokens")
+    fields = F.regexp_extract_all(F.lower(section), F.lit(_TOKEN), _FIELDS).alias("fields")
+    return let(F.struct(*parts, tokens, fields), text)
+
+
+def fixed_time_text(micros: Column, section: str, day_zero: Column) -> Column:
+    """`time_text` for a section that all rows share. It is read once, so the result stays in generated code."""
+    time, tokens = _rounded(micros, F.lit(section), day_zero), list(re.finditer(_TOKEN, section))
+    fields = [(token[_FIELDS] or "").lower() for token in tokens]
+
+    def piece(no: int, token: re.Match) -> Column:
+        if not token.lastindex:
+            return literal_text(F.lit(token[0]))
+        is_minute = re.search(_AS_MINUTES, "".join([*fields[:no], f"<{fields[no]}>", *fields[no + 1 :]]))
+        return (_minute if is_minute else _BY_INITIAL[token[0][0].lower()])(time, F.lit(token[0]))
+
+    return _within_calendar(time, F.lit(section), F.concat(*(piece(no, token) for no, token in enumerate(tokens))))
 
 
 def _only(group: int, section: Column) -> Column:
     return F.regexp_replace(section, _TOKEN, f"${group}")
 
 
-def _whole(micros: Column, unit: Column | int) -> Column:
-    return F.call_function("div", micros, F.lit(unit))
+def _rounded(micros: Column, section: Column, day_zero: Column) -> _Time:
+    half_step = F.pow(10, _FINEST_PLACES - F.length(_only(_PLACES, section))) / 2
+    elapsed = micros + half_step.cast("long")
+    of_day = F.pmod(elapsed, F.lit(DAY))
+    day = F.date_add(day_zero, _whole(elapsed - of_day, DAY).cast("int"))
+    return _Time(elapsed, of_day, day, _only(_HALF_DAY, section) != "")
+
+
+def _within_calendar(time: _Time, section: Column, text: Column) -> Column:
+    return F.when(time.day.isNotNull() & (F.year(time.day).between(1, 9999) | ~shows_date(section)), text)
+
+
+def _any_token(time: _Time, token: Column, fields: Column, no: Column) -> Column:
+    before, after = F.slice(fields, 1, no), F.slice(fields, no + 2, F.size(fields))
+    is_minute = F.concat_ws("", before, F.lit("<"), fields[no], F.lit(">"), after).rlike(_AS_MINUTES)
+    initial = F.lower(F.substring(token, 1, 1))
+    is_literal = (fields[no] == "") & ((F.length(token) == 1) | ~initial.isin(".", "a"))
+    text = F.when(is_literal, literal_text(token)).when((initial == "m") & is_minute, _minute(time, token))
+    for letter, show in _BY_INITIAL.items():
+        text = text.when(initial == letter, show(time, token))
+    return text
+
+
+def _year(time: _Time, token: Column) -> Column:
+    return F.right(F.lpad(F.year(time.day), 4, "0"), F.when(F.length(token) > 2, 4).otherwise(2))
+
+
+def _month(time: _Time, token: Column) -> Column:
+    initial = F.substring(F.monthname(time.day), 1, 1)
+    return F.when(F.length(token) == 5, initial).otherwise(_number_or_name(F.month(time.day), time, "M", token))
+
 
+def _day(time: _Time, token: Column) -> Column:
+    return _number_or_name(F.day(time.day), time, "E", token)
 
-def _joined_tokens(time: Column) -> Column:
-    day, fields, hour = time["day"], time["fields"], _whole(time["of_day"], HOUR)
-
-    def piece(token: Column, i: Column) -> Column:
-        field = fields[i]
-        letter, width = F.substring(field, 1, 1), F.length(F.btrim(field, F.lit("[]")))
-
-        def padded(number: Column, places: Column = F.least(width, F.lit(2))) -> Column:
-            return F.lpad(number, F.greatest(F.length(number), places), "0")
-
-        def named(short: str) -> Column:
-            return F.when(width == 3, F.date_format(day, short)).otherwise(F.date_format(day, short + short[0]))
-
-        follows_hours = F.array_join(F.slice(fields, 1, i), "").rlike(r"h\]?\z")
-        precedes_seconds = F.array_join(F.slice(fields, i + 2, F.size(fields)), "").rlike(r"\A\[?s")
-        month_or_minute = (
-            F.when(width == 5, F.substring(named("MMM"), 1, 1))
-            .when(width > 2, named("MMM"))
-            .when(follows_hours | precedes_seconds, padded(_whole(time["of_day"] % HOUR, MINUTE)))
-            .otherwise(padded(F.month(day)))
-        )
-        unit = F.when(field.contains("h"), HOUR).when(field.contains("m"), MINUTE).otherwise(SECOND)
-        fraction = F.concat(F.lit("."), F.lpad(time["of_day"] % SECOND, _FINEST_PLACES, "0"))
-        return (
-            F.when(letter == "m", month_or_minute)
-            .when((letter == "y") & (width > 2), padded(F.year(day), F.lit(4)))
-            .when(letter == "y", padded(F.year(day) % 100, F.lit(2)))
-            .when(letter == "d", F.when(width > 2, named("EEE")).otherwise(padded(F.day(day))))
-            .when(letter == "h", padded(F.when(time["has_half_days"], (hour + 11) % 12 + 1).otherwise(hour)))
-            .when(letter == "s", padded(_whole(time["of_day"] % MINUTE, SECOND)))
-            .when(letter == "[", padded(_whole(time["elapsed"], unit), width))
-            .when(token.startswith(".0"), F.left(fraction, F.length(token)))
-            .when(F.upper(token) == "AM/PM", F.when(hour < 12, "AM").otherwise("PM"))
-            .when(F.upper(token) == "A/P", F.substring(token, F.when(hour < 12, 1).otherwise(3), 1))
-            .otherwise(literal_text(token))
-        )
-
-    return F.array_join(F.transform(time["tokens"], piece), "")
+
+def _hour(time: _Time, token: Column) -> Column:
+    hour = _whole(time.of_day, HOUR)
+    return _two_digits(F.when(time.has_half_days, (hour + 11) % 12 + 1).otherwise(hour), token)
+
+
+def _minute(time: _Time, token: Column) -> Column:
+    return _two_digits(_whole(time.of_day % HOUR, MINUTE), token)
+
+
+def _second(time: _Time, token: Column) -> Column:
+    return _two_digits(_whole(time.of_day % MINUTE, SECOND), token)
+
+
+def _fraction(time: _Time, token: Column) -> Column:
+    return F.left(F.concat(F.lit("."), F.lpad(time.of_day % SECOND, _FINEST_PLACES, "0")), F.length(token))
+
+
+def _half_day(time: _Time, token: Column) -> Column:
+    """``AM/PM`` always shows capitals, while ``a/p`` keeps its case."""
+    spelt, is_morning = F.when(F.length(token) > 3, F.upper(token)).otherwise(token), time.of_day < DAY // 2
+    return F.when(is_morning, F.substring_index(spelt, "/", 1)).otherwise(F.substring_index(spelt, "/", -1))
+
+
+def _elapsed(time: _Time, token: Column) -> Column:
+    letter = F.lower(F.substring(token, 2, 1))
+    count = _whole(time.elapsed, F.when(letter == "h", HOUR).when(letter == "m", MINUTE).otherwise(SECOND))
+    return F.lpad(count, F.greatest(F.length(count), F.length(token) - 2), "0")
+
+
+_BY_INITIAL = {
+    "y": _year, "m": _month, "d": _day, "h": _hour, "s": _second, ".": _fraction, "a": _half_day, "[": _elapsed,
+}
+
+
+def _number_or_name(number: Column, time: _Time, pattern_letter: str, token: Column) -> Column:
+    return (
+        F.when(F.length(token) <= 2, _two_digits(number, token))
+        .when(F.length(token) == 3, F.date_format(time.day, pattern_letter * 3))
+        .otherwise(F.date_format(time.day, pattern_letter * 4))
+    )
+
+
+def _two_digits(number: Column, token: Column) -> Column:
+    return F.when(F.length(token) > 1, F.lpad(number, 2, "0")).otherwise(number.cast("string"))
+
+
+def _whole(micros: Column, unit: Column | int) -> Column:
+    return F.call_function("div", micros, F.lit(unit))

@@ -7,7 +7,7 @@ from xml.sax.saxutils import escape
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.functions.display import formatted_duration, formatted_time
+from tallyloom.functions.display import displayed, formatted_duration, formatted_time
 from tallyloom.sources.workbooks import displayed_rows, sheet_rows
 from tests.compare import rows_of, table
 from tests.plain import workbook
@@ -96,6 +96,15 @@ def test_time_columns_show_as_the_calendar_has_them(spark):
     assert rows_of(days) == [("1/1/0001 0:00",), ("31/12/9999 0:00",)]
 
 
+def test_a_time_column_shows_like_a_cell_of_the_same_time(spark):
+    codes = ["", *(code for code, _, _ in IN_1900[1:] if "[" not in code and ";" not in code)]
+    moments = datetime(2024, 3, 5, 12, 45), datetime(2023, 12, 31, 23, 59, 59, 991_360)
+    frame = table(spark, "serial string, at timestamp_ntz", zip(["45356.53125", "45291.9999999"], moments))
+    as_cells = F.transform(F.lit(codes), lambda code: displayed(F.col("serial"), F.lit("number"), code))
+    as_column = F.array(*(formatted_time(F.col("at"), code) for code in codes))
+    assert rows_of(frame.select(as_column)) == rows_of(frame.select(as_cells))
+
+
 def test_durations_take_their_section(spark):
     lengths = [None, timedelta(0), timedelta(seconds=-59.95), timedelta(days=400, minutes=5)]
     frame = table(spark, "length interval day to second", zip(lengths))
