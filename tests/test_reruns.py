@@ -1,7 +1,7 @@
 """Jobs that are run again, resumed after a stop, or fed their input in several runs."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -94,6 +94,49 @@ def test_each_firing_is_mailed_once_whatever_ran_before(definitions, files, odd_
         assert tabs == ["Summary", "Data", *["Charts"] * is_charted]
 
 
+def hourly_report(spark, amounts):
+    """A mailed report on one column of amounts, from 1 January 2024. Its addresses are made up for the test."""
+    source = "\n".join(["Name,Amount", *(f"n{amount},{amount}" for amount in amounts)]).encode()
+    start = datetime(2024, 1, 1)
+    report = {
+        "report_id": 1,
+        "report_name": "Año 100%",
+        "data_source": "a.csv",
+        "charts": [{"kind": "bar", "x_col": "Name", "y_col": "Amount"}],
+        "timing": {"run_mode": "interval", "every_hours": 1},
+        "email": {"enabled": True, "sender": "a@example.com", "recipients": ["b@example.com"]},
+        "started_at": start,
+    }
+    return (
+        table(spark, SCHEMAS["report_configs"], [report.values()]),
+        table(spark, SCHEMAS["source_files"], [(1, "a.csv", start, source)]),
+    )
+
+
+def test_more_firings_do_not_shuffle_the_rows_of_their_source_again(spark, task_metrics, tmp_path):
+    amounts, folder = random.Random(1).sample(range(10**9), 1000), tmp_path / "mail 100%"
+    inputs = hourly_report(spark, amounts)
+    tasks = task_metrics(lambda: outbox.dispatch_due(*inputs, datetime(2024, 1, 13, 13), folder))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 300 * len(amounts) / 10
+
+    store, found = Store(spark, folder), []
+    audit = outbox.audit_firings(store).select("fired_at", "title", "generated", "n_rows", "number_total")
+    tasks = task_metrics(lambda: found.extend(sorted(rows_of(audit))))
+    moments = [datetime(2024, 1, 1) + timedelta(hours=no) for no in range(1, 301)]
+    assert found == [(at, "Año 100%", f"Generated: {at:%Y-%m-%d %H:%M}", 1000, sum(amounts)) for at in moments]
+    books = sorted(Path(store.paths("workbooks")[0]).iterdir())
+    assert len(books) == 300
+    assert sum(task["Input Metrics"]["Bytes Read"] for task in tasks) < sum(book.stat().st_size for book in books) / 10
+    for book in (books[0], books[-1]):
+        assert [line[3] for line in workbook.table(book.read_bytes(), 2)[1]] == [f"n{amount}" for amount in amounts]
+
+    # One attachment is lost and one is damaged on purpose.
+    books[0].unlink()
+    books[1].write_bytes(b"no workbook")
+    after = sorted(rows_of(outbox.audit_firings(store).select(*audit.columns)))
+    assert after == [(moments[0], None, None, None, None), (moments[1], None, None, None, 0), *found[2:]]
+
+
 def test_firings_are_delivered_once_and_read_alone(definitions, files, odd_dir, tmp_path):
     for until in (datetime(2024, 3, 11, 8), plain_files.UNTIL):
         store = scheduled.deliver(definitions, files, until, tmp_path)
