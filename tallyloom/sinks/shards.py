@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyloom.folders import literal_path
+from tallyloom.folders import Folder, literal_path
 from tallyloom.functions.aggregates import row_count
 from tallyloom.functions.cells import filled
 from tallyloom.functions.columns import column, columns_of_type, nan_to_null
@@ -27,7 +27,7 @@ from tallyloom.sinks.files import write_files
 from tallyloom.sinks.store import Store
 from tallyloom.sinks.workbooks import MAX_DATA_ROWS, header_xml, typed_row_xml
 from tallyloom.sources.files import read_files
-from tallyloom.sources.workbooks import sheet_rows
+from tallyloom.sources.workbooks import streamed_sheet_rows
 from tallyloom.staging import staging_scope
 
 FORMATS = ("csv", "parquet", "xlsx")
@@ -151,9 +151,9 @@ def _index_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _read_workbook_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    files = read_files(spark, folder, "xlsx")
+    files = read_files(spark, folder, "xlsx").select("file_name", F.lit(Folder(spark, folder).uri).alias("folder"))
     numbers = over_result(files.select("file_name"), ["file_name"], table_id=position())
-    rows = sheet_rows(lookup_join(files, numbers, ["file_name"], F.col("file_name")))
+    rows = streamed_sheet_rows(lookup_join(files, numbers, ["file_name"], F.col("file_name")))
     is_data = "if(row_no = 0 AND n_rows IS NULL, raise_error('Shard ' || table_id || ' is damaged.'), row_no > 0)"
     return rows.where(is_data).select(
         *(F.get("cells", no).cast(field.dataType).alias(field.name) for no, field in enumerate(schema)),
